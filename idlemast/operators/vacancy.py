@@ -8,7 +8,7 @@ read off those flags.
 then be one of those columns instead of a date.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,8 +46,20 @@ def vacant_sites(
     A tower is out if it has an active lease, a pending lease, a recent start together with any lease, no web
     listing, or a recent stacked notice.
     """
+    return sites_passing(sites, leases, _CANDIDATE_RULES, as_of, rules, by)
+
+
+def sites_passing(
+    sites: DataFrame,
+    leases: DataFrame,
+    exclusions: Iterable[str],
+    as_of: AsOf,
+    rules: Rules = DEFAULT_RULES,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """The rows of built cluster heads that pass the named ``EXCLUSIONS``, from ``active_lease`` to ``open_ended_lease``."""
     rows = _rows_with_evidence(sites, leases, as_of, rules, by)
-    return rows.where(_passes(_CANDIDATE_RULES)).selectExpr(*map(quoted, sites.columns))
+    return rows.where(_passes(exclusions)).selectExpr(*map(quoted, sites.columns))
 
 
 def vacancy_duration(
@@ -188,8 +200,8 @@ def _summarize(flags: DataFrame, keys: list[str], names: Sequence[str]) -> DataF
     )
 
 
-def _passes(tests: Mapping[str, str]) -> str:
-    return f"({' OR '.join(tests.values())}) IS NOT TRUE"
+def _passes(exclusions: Iterable[str]) -> str:
+    return f"({' OR '.join(_REPORT_RULES[name] for name in exclusions)}) IS NOT TRUE"
 
 
 def _is_reported() -> Column:
