@@ -11,8 +11,8 @@ AsOf = date | Column
 # The forms in which exports write a date: ISO, or month first with a 24-hour or a 12-hour clock.
 _YEAR = r"(?!0000)\d{4}"
 _MINUTES = r":[0-5]\d(:[0-5]\d)?"
-_ISO_FORM = rf"\A{_YEAR}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
-_MONTH_FIRST_FORM = rf"\A\d\d?/\d\d?/{_YEAR}( ([01]?\d|2[0-3]){_MINUTES}| (0?[1-9]|1[0-2]){_MINUTES} [AP]M)?\z"
+_ISO_FORM = rf"{_YEAR}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
+_MONTH_FIRST_FORM = rf"\d\d?/\d\d?/{_YEAR}( ([01]?\d|2[0-3]){_MINUTES}| (0?[1-9]|1[0-2]){_MINUTES} [AP]M)?"
 
 _SERIAL_EPOCH = date(1899, 12, 30)
 _SECONDS_PER_DAY = 86_400
@@ -36,19 +36,11 @@ def lookback_cutoff(as_of: AsOf, months: int) -> Column:
 def parse_mixed_date(raw: Column) -> Column:
     """Read text as a timestamp, each value in its own form. Anything but a real date in a known form gives null."""
     text = F.trim(raw)
-    iso = text.try_cast("timestamp_ntz")
-    return F.when(text.rlike(_ISO_FORM), iso).when(text.rlike(_MONTH_FIRST_FORM), _month_first(text))
-
-
-def _month_first(text: Column) -> Column:
-    def numbers(part: Column, separator: str) -> list[Column]:
-        return [F.split_part(part, F.lit(separator), F.lit(place)).try_cast("int") for place in (1, 2, 3)]
-
-    month, day, year = numbers(F.substring_index(text, " ", 1), "/")
-    hour, minute, second = map(F.zeroifnull, numbers(F.split_part(text, F.lit(" "), F.lit(2)), ":"))
-    hours_on_clock = F.when(text.endswith("M"), 12).otherwise(24)
-    afternoon = F.when(text.endswith("PM"), 12).otherwise(0)
-    return F.try_make_timestamp_ntz(year, month, day, hour % hours_on_clock + afternoon, minute, second)
+    year_first = F.regexp_replace(text, r"\A(\d+)/(\d+)/(\d+)( [\d:]+)?.*", "$3-$1-$2$4")
+    # On a 12-hour clock PM adds half a day, and the hour 12 stands for 0.
+    half_days = text.endswith("PM").cast("int") - text.like("% 12:%M").cast("int")
+    moment = year_first.try_cast("timestamp_ntz") + half_days * F.expr("INTERVAL 12 HOURS")
+    return F.when(text.rlike(rf"\A({_ISO_FORM}|{_MONTH_FIRST_FORM})\z"), moment)
 
 
 def parse_outcome(raw: Column, parsed: Column) -> Column:

@@ -137,7 +137,7 @@ class VacancyTable(KeyedTable):
         return self._compare(self.read(before=1), self.read())
 
     def _judge(self, sites: DataFrame, leases: DataFrame) -> DataFrame:
-        return vacancy.report_sites(sites, leases, self.as_of, self.rules).select("site_no", *self._VALUES)
+        return vacancy.report_durations(sites, leases, self.as_of, self.rules).select("site_no", *self._VALUES)
 
     def _towers_of_repeated_leases(self) -> DataFrame:
         """The lease table keeps one row per lease, which by itself can change the towers of the other rows."""

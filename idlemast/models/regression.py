@@ -1,19 +1,23 @@
-"""Regularized linear models that give an answer for any row, also when there is little or nothing to learn from."""
+"""Regularized linear models that give an answer for any row, also when there is little or nothing to learn from.
 
-from collections.abc import Sequence
+Spark ML fits them. A fitted model is then applied as a plain SQL expression, which needs no vectors.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idlemast.operators.keyed import top_per_group
 from idlemast.workspace import together
 
-_HASH_BUCKETS = 512
+_LEVELS_PER_CATEGORY = 80
 _PENALTY = 0.01
 _FOLDS = 4
 
@@ -22,19 +26,49 @@ _FOLDS = 4
 class Features:
     """The columns that a model reads.
 
-    A missing number counts as 0, so numbers should be centered on a typical value. Categories are hashed, which
-    needs no vocabulary and bounds the model's size whatever the number of distinct values.
+    A missing number counts as 0, so numbers should be centered on a typical value. Each of a category's most
+    frequent values gets a weight of its own, while rare, unseen and missing values share the baseline. That
+    bounds a model's size whatever the number of distinct values.
     """
 
     numbers: Sequence[str]
     categories: Sequence[str]
 
-    def assemble(self, rows: DataFrame) -> DataFrame:
-        """Add the vector column ``features``."""
-        numbers = {f"_{name}": F.expr(f"coalesce(double({name}), 0)") for name in self.numbers}
-        hasher = FeatureHasher(inputCols=list(self.categories), outputCol="_hashed", numFeatures=_HASH_BUCKETS)
-        assembler = VectorAssembler(inputCols=[*numbers, "_hashed"], outputCol="features")
-        return assembler.transform(hasher.transform(rows.withColumns(numbers))).drop("_hashed", *numbers)
+
+@dataclass(frozen=True)
+class _Encoding:
+    """Features as numbers: the numeric columns, then an indicator for each of the ``levels`` of each category."""
+
+    numbers: Sequence[str]
+    levels: Mapping[str, list[str]]
+
+    @classmethod
+    def learn(cls, rows: DataFrame, features: Features) -> "_Encoding":
+        values = rows.unpivot([], list(features.categories), "category", "value").dropna()
+        counted = values.groupBy("category", "value").count()
+        levels = {}
+        for row in sorted(top_per_group(counted, ["category"], [F.desc("count"), "value"], _LEVELS_PER_CATEGORY).collect()):
+            levels.setdefault(row.category, []).append(row.value)
+        return cls([f"coalesce(double({name}), 0)" for name in features.numbers], levels)
+
+    def with_levels(self, rows: DataFrame) -> DataFrame:
+        """Add each category's level as a number from 1, or 0 for the baseline."""
+        places = {name: F.array_position(F.lit(values), F.col(name)) for name, values in self.levels.items()}
+        return rows.withColumns({f"_{name}": F.zeroifnull(place).cast("int") for name, place in places.items()})
+
+    def examples(self, rows: DataFrame, label: str) -> DataFrame:
+        """Rows that have their levels, as Spark ML wants them."""
+        indicators = [f"double(_{name} = {n + 1})" for name, values in self.levels.items() for n in range(len(values))]
+        vector = array_to_vector(F.expr(f"array({', '.join([*self.numbers, *indicators])})"))
+        return rows.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
+
+    def margin(self, model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+        """The model's linear term, for rows that have their levels."""
+        weights = (f"({weight!r}D)" for weight in [model.intercept, *model.coefficients.toArray().tolist()])
+        terms = [next(weights), *[f"{next(weights)} * {number}" for number in self.numbers]]
+        for name, values in self.levels.items():
+            terms.append(f"array(0D, {', '.join(islice(weights, len(values)))})[_{name}]")
+        return F.expr(" + ".join(terms))
 
 
 def with_probability(rows: DataFrame, examples: DataFrame, features: Features, outcome: str, name: str) -> DataFrame:
@@ -42,28 +76,33 @@ def with_probability(rows: DataFrame, examples: DataFrame, features: Features, o
 
     Unless the examples hold both outcomes, every row gets their smoothed share.
     """
-    total, positive = examples.agg(F.count(outcome), F.count_if(outcome)).first()
+    (total, positive), encoding = together(
+        rows.sparkSession,
+        examples.agg(F.count(outcome), F.count_if(outcome)).first,
+        partial(_Encoding.learn, examples, features),
+    )
     if positive in (0, total):
         return rows.withColumn(name, F.lit((positive + 1) / (total + 2)))
-    labelled = features.assemble(examples).select("features", F.col(outcome).cast("double").alias("label"))
-    model = LogisticRegression(regParam=_PENALTY, maxIter=50, tol=1e-4).fit(labelled)
-    scored = model.transform(features.assemble(rows))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    learner = LogisticRegression(regParam=_PENALTY, maxIter=50, tol=1e-4)
+    margin = encoding.margin(learner.fit(encoding.examples(encoding.with_levels(examples), outcome)))
+    return encoding.with_levels(rows).select(*rows.columns, (1 / (1 + F.exp(-margin))).alias(name))
 
 
 def with_held_out_estimate(rows: DataFrame, features: Features, target: str, name: str, default: float) -> DataFrame:
-    """Add a ridge estimate of ``target`` from a model that has never seen the row's own tower.
+    """Add a ridge estimate of ``target`` from a model that has never seen the target of the row's own tower.
 
     Towers are dealt to folds by a hash of ``site_no``, and each fold is estimated from the others' known
     targets, or as ``default`` if they have none. ``rows`` is read once per fold, so it should be materialized.
     """
-    dealt = features.assemble(rows.withColumn("_fold", F.expr(f"pmod(xxhash64(site_no), {_FOLDS})")))
+    encoding = _Encoding.learn(rows, features)
+    dealt = encoding.with_levels(rows).withColumn("_fold", F.expr(f"pmod(xxhash64(site_no), {_FOLDS})"))
     known = dealt.where(F.isnotnull(target))
     filled = {row[0] for row in known.select("_fold").distinct().collect()}
-    folds = [fold for fold in range(_FOLDS) if filled - {fold}]
-    ridge = partial(LinearRegression, labelCol=target, regParam=_PENALTY, solver="normal")
-    fits = [partial(ridge(predictionCol=f"_fold_{fold}").fit, known.where(f"_fold <> {fold}")) for fold in folds]
-    for model in together(rows.sparkSession, *fits):
-        dealt = model.transform(dealt)
-    own_fold = [F.expr(f"if(_fold = {fold}, _fold_{fold}, NULL)") for fold in folds]
-    return dealt.select(*rows.columns, F.coalesce(*own_fold, F.lit(default)).alias(name))
+
+    def estimate(fold: int) -> Column:
+        others = encoding.examples(known.where(f"_fold <> {fold}"), target)
+        model = LinearRegression(regParam=_PENALTY, solver="normal").fit(others)
+        return F.when(F.col("_fold") == fold, encoding.margin(model))
+
+    estimates = together(rows.sparkSession, *[partial(estimate, fold) for fold in range(_FOLDS) if filled - {fold}])
+    return dealt.select(*rows.columns, F.coalesce(*estimates, F.lit(default)).alias(name))

@@ -48,9 +48,7 @@ def _settle(points: DataFrame, centers: Points, count: int) -> tuple[Points, Poi
         moved, total = sum(group.moved for group in groups), sum(group.towers for group in groups)
         if not groups or (complete and moved <= _SETTLED_SHARE * total):
             return previous, centers
-        # While territories are lacking, the outermost towers of the widest ones found new ones.
-        divisible = sorted((group.outermost for group in groups if group.is_divisible), reverse=True)
-        founded = [outermost.point for outermost in divisible[: count - len(groups)]]
+        founded = _outermost(points, centers)[: count - len(groups)] if len(groups) < count else []
         previous, complete = [centers[group.center] for group in groups], not founded
         centers = [group.mean for group in groups] + founded
     raise RuntimeError(f"The territories did not settle in {_MAX_ITERATIONS} iterations.")
@@ -100,13 +98,17 @@ def _nearest(centers: Points) -> Column:
 
 def _describe_groups(points: DataFrame, centers: Points, previous: Points) -> list[Row]:
     """One row for each center that is some tower's nearest."""
-    gap = f"array_min({_squared_distances(centers)})"
-    assigned = points.withColumns({"center": _nearest(centers), "was": _nearest(previous), "point": F.array(*AXES)})
-    groups = assigned.groupBy("center").agg(
-        F.expr("count(*) AS towers"),
-        F.expr("count_if(center <> was) AS moved"),
+    groups = points.groupBy(_nearest(centers).alias("center")).agg(
+        F.count("*").alias("towers"),
+        F.count_if(_nearest(centers) != _nearest(previous)).alias("moved"),
         F.array(*map(F.avg, AXES)).alias("mean"),
-        F.expr("min(point) <> max(point) AS is_divisible"),
-        F.expr(f"max(struct({gap} AS gap, point)) AS outermost"),
     )
     return sorted(groups.collect())
+
+
+def _outermost(points: DataFrame, centers: Points) -> Points:
+    """Where new territories can be founded: the farthest point of each group that has several, widest group first."""
+    groups = points.withColumn("point", F.array(*AXES)).groupBy(_nearest(centers))
+    farthest = F.expr(f"max(struct(array_min({_squared_distances(centers)}) AS gap, point)) AS farthest")
+    divisible = groups.agg(farthest, F.expr("min(point) <> max(point) AS divisible")).where("divisible")
+    return [row.point for row in sorted(divisible.select("farthest.*").collect(), reverse=True)]

@@ -7,14 +7,13 @@ from idlemast.functions import predicates
 from idlemast.operators.graph import follow_links
 from idlemast.operators.keyed import first_per_key
 from idlemast.operators.tenancy import leased_towers
-from idlemast.workspace import materialize
 
 
 def cluster_roots(sites: DataFrame) -> DataFrame:
     """Resolve each tower to the head of its cluster. ``outcome`` is ``rooted``, ``dangling`` or ``cycle``."""
-    links = first_per_key(sites, "site_no").selectExpr("site_no AS node", "site_cluster_name AS parent")
-    return follow_links(materialize(links)).selectExpr(
-        "node AS site_no",
+    links = first_per_key(sites, "site_no").select("site_no", "site_cluster_name")
+    return follow_links(links, "site_no", "site_cluster_name").selectExpr(
+        "site_no",
         "outcome",
         "if(outcome = 'rooted', last, NULL) AS root_site_no",
         "if(outcome = 'rooted', depth, NULL) AS depth",
@@ -44,9 +43,8 @@ def with_origin(leases: DataFrame) -> DataFrame:
 
     Both are null for a lease whose renewal links end in a loop.
     """
-    unique = materialize(first_per_key(leases, "lease_id"))
-    paths = follow_links(unique.selectExpr("lease_id AS node", "coalesce(renews_lease_id, lease_id) AS parent"))
-    return unique.join(paths.selectExpr("node AS lease_id", "last AS origin_lease_id", "depth AS renewals"), "lease_id")
+    traced = follow_links(first_per_key(leases, "lease_id"), "lease_id", "renews_lease_id")
+    return traced.withColumnsRenamed({"last": "origin_lease_id", "depth": "renewals"}).drop("outcome")
 
 
 def renewal_chains(traced: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idlemast.workspace import materialize_counting
+from idlemast.workspace import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -19,48 +19,53 @@ _JUMPS_PER_PASS = 3
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def follow_links(links: DataFrame) -> DataFrame:
+def follow_links(links: DataFrame, node: str, parent: str) -> DataFrame:
     """Follow each ``node``'s ``parent`` to any depth, by pointer jumping. Nodes must be unique and not null.
 
-    ``outcome`` is ``rooted`` if the path ends at a node that is its own parent, ``dangling`` if it ends at a
+    Adds ``outcome``: ``rooted`` if the path ends at a node that is its own parent, ``dangling`` if it ends at a
     node whose parent is null or unknown, and ``cycle`` if it never ends. ``last`` is the node at which it ends
     and ``depth`` the number of links to there.
 
-    Both sides of every join come straight from a scan or a shuffle, so adaptive execution splits a node that
-    very many paths lead to.
+    Each pass reads only the paths that were still open before the last one. Both sides of its joins come
+    straight from a shuffle, so adaptive execution splits a node that very many paths lead to.
     """
-    known = links.selectExpr("node AS parent", "true AS parent_exists")
-    paths, unfinished = materialize_counting(
-        links.join(known, "parent", "left").selectExpr(
-            "node",
-            "CASE WHEN parent = node THEN 'rooted' WHEN parent_exists IS NULL THEN 'dangling' END AS outcome",
-            "if(parent_exists, parent, node) AS last",
-            "if(parent_exists AND parent <> node, 1L, 0L) AS depth",
-        ),
-        "outcome IS NULL",
-    )
-    finished = []
-    while unfinished:
-        onward = reduce(DataFrame.union, finished, paths).toDF("last", "next_outcome", "next_last", "next_depth")
-        finished.append(paths.where("outcome IS NOT NULL"))
-        paths = paths.where("outcome IS NULL")
+    outcome = f"CASE WHEN {parent} = {node} THEN 'rooted' WHEN {parent} IS NULL THEN 'dangling' END"
+    paths = materialize(links.withColumn("_path", F.expr(_path(outcome, node, "0L", f"coalesce({parent}, {node})"))))
+    finished, open_before = [], None
+    # If any open path has an end, the shortest such path reaches it in the next pass. So no progress means cycles.
+    while (still_open := paths.where("_path.outcome IS NULL").count()) not in (0, open_before):
+        onward = paths.selectExpr(f"{node} AS _next", "_path AS _onward")
+        finished.append(paths.where("_path.outcome IS NOT NULL"))
+        paths, open_before = paths.where("_path.outcome IS NULL"), still_open
         for _ in range(_JUMPS_PER_PASS):
-            paths = paths.join(onward, "last").selectExpr(
-                "node", "next_outcome AS outcome", "next_last AS last", "depth + next_depth AS depth"
-            )
-        before = unfinished
-        paths, unfinished = materialize_counting(paths, "outcome IS NULL")
-        # If any open path had an end, the shortest such path would have reached it in this pass.
-        if unfinished == before:
-            break
+            paths = _advance(paths, onward, node, jump=True)
+        # A last step without a jump leaves every open path pointing at a node of the table that is written now.
+        paths = materialize(_advance(paths, onward, node, jump=False))
     return reduce(DataFrame.union, finished, paths).selectExpr(
-        "node",
-        "coalesce(outcome, 'cycle') AS outcome",
-        "if(outcome IS NULL, NULL, last) AS last",
-        "if(outcome IS NULL, NULL, depth) AS depth",
+        "* EXCEPT (_path)",
+        "coalesce(_path.outcome, 'cycle') AS outcome",
+        "if(_path.outcome IS NULL, NULL, _path.last) AS last",
+        "if(_path.outcome IS NULL, NULL, _path.depth) AS depth",
     )
 
 
+def _path(outcome: str, last: str, depth: str, next_node: str) -> str:
+    return f"struct({outcome} AS outcome, {last} AS last, {depth} AS depth, {next_node} AS next)"
+
+
+def _advance(paths: DataFrame, onward: DataFrame, node: str, jump: bool) -> DataFrame:
+    """Extend each open path by the path of its next node. A finished path points at its own node, which can't be hot."""
+    depth = "_path.depth + 1 + _onward.depth"
+    extended = f"""
+        CASE WHEN _path.outcome IS NOT NULL THEN _path
+             WHEN _onward IS NULL THEN {_path("'dangling'", "_path.last", "_path.depth", node)}
+             WHEN _onward.outcome IS NOT NULL THEN {_path("_onward.outcome", "_onward.last", depth, node)}
+             ELSE {_path("NULL", "_onward.last", depth, "_onward.next") if jump else "_path"} END
+    """
+    joined = paths.withColumn("_next", F.col("_path.next")).join(onward, "_next", "left")
+    return joined.withColumn("_path", F.expr(extended)).drop("_next", "_onward")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that an edge touches with a ``component``, which is one of that component's nodes.
 
@@ -72,10 +77,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         merged = edges.hint("rebalance", "tile").mapInArrow(_merge_edges, "node bigint, leader bigint")
         # A node has at most one leader per task.
-        leaders = merged.groupBy("node").agg(F.expr("sort_array(collect_set(leader)) AS leaders"))
-        leaders, shared = materialize_counting(leaders, "size(leaders) > 1")
+        leaders = materialize(merged.groupBy("node").agg(F.expr("sort_array(collect_set(leader)) AS leaders")))
         mappings.append(leaders.selectExpr("node", "leaders[0] AS component"))
-        if not shared:
+        if leaders.where("size(leaders) > 1").isEmpty():
             return reduce(_relabel, reversed(mappings))
         edges = leaders.selectExpr("leaders[0] AS a", "explode(leaders) AS b", "leaders[0] AS tile").where("a <> b")
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from idlemast.functions.geo import POSITION, has_position
 from idlemast.operators.grid import CELL, located, pairs_within, tile, with_cell
 from idlemast.operators.keyed import top_per_group
-from idlemast.workspace import materialize, materialize_counting
+from idlemast.workspace import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -45,8 +45,8 @@ def greedy_cover(points: DataFrame, key: str, radius_miles: float) -> DataFrame:
         # Kept points stand apart, so only a few of them cover any one point.
         covered = pairs_within(keepers, points, radius_miles, "key").select("key", "keeper")
         covers.append(materialize(covered))
-        undecided, remaining = materialize_counting(undecided.join(covers[-1], "key", "left_anti"))
-        if not remaining:
+        undecided = materialize(undecided.join(covers[-1], "key", "left_anti"))
+        if undecided.isEmpty():
             break
     earliest = reduce(DataFrame.union, covers).groupBy("key").agg(F.expr("min(keeper).key AS keeper"))
     return points.join(earliest, "key", "left").selectExpr(
@@ -67,9 +67,8 @@ def greedy_matching(pairs: DataFrame, order: Sequence[str | Column]) -> DataFram
         placed = by_left.join(by_right.select("left", "right", "right_place"), ["left", "right"])
         accepted = _sweep(placed, order, _accept_pairs).drop("left_place", "right_place")
         matches.append(accepted)
-        free = pairs.join(accepted, "left", "left_anti").join(accepted, "right", "left_anti")
-        pairs, remaining = materialize_counting(free)
-        if not remaining:
+        pairs = materialize(pairs.join(accepted, "left", "left_anti").join(accepted, "right", "left_anti"))
+        if pairs.isEmpty():
             return reduce(DataFrame.unionByName, matches)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SALT = "_salt"
 SLICE_ROWS = 50_000
 MAX_SLICES = 10_000
 MAX_HOT_KEYS = 10_000
@@ -50,30 +51,42 @@ def salted_join(
     """Join on ``keys``, cutting the keys that are hot in ``rows`` into slices that run as separate tasks.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate on the same key, which is the
-    usual case here. So a counting pass finds the hot keys, their rows are dealt to slices by a hash of
-    ``spread_by``, and their partners in ``other`` are copied to each slice. Other keys are not copied.
-
-    Only the list of hot keys is broadcast, and it has at most ``MAX_HOT_KEYS`` rows. A key that misses the list
-    is joined whole, and holds less than one ``MAX_HOT_KEYS``-th of the rows.
+    usual case here. See ``with_salt`` for the arguments.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched copies of a hot key.")
-    slice_rows = slice_rows or SLICE_ROWS
+    dealt, copied = with_salt(rows, other, keys, spread_by, slice_rows)
+    return dealt.join(copied, [*keys, SALT], how).drop(SALT)
+
+
+def with_salt(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str], slice_rows: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Add a column ``SALT`` to both tables, so that a key and a salt hold about ``slice_rows`` of ``rows`` at most.
+
+    A counting pass finds the hot keys. Their rows are dealt to slices by a hash of ``spread_by``, and their
+    partners in ``other`` are copied to each slice. Other keys are not copied.
+
+    Only the list of hot keys is broadcast, and it has at most ``MAX_HOT_KEYS`` rows. A key that misses the list
+    stays whole, and holds less than one ``MAX_HOT_KEYS``-th of the rows.
+    """
     hot_keys = F.broadcast(
         with_keys(rows, *keys)
         .groupBy(*keys)
-        .agg(F.expr(f"ceil(count(*) / {slice_rows}) AS _slices"))
+        .agg(F.expr(f"ceil(count(*) / {slice_rows or SLICE_ROWS}) AS _slices"))
         .where("_slices > 1")
         .orderBy(F.desc("_slices"), *keys)
         .limit(MAX_HOT_KEYS)
     )
     slices = f"least(coalesce(_slices, 1), {MAX_SLICES})"
     spread = f"xxhash64({', '.join(spread_by)})"
+
+    def salted(table: DataFrame, salt: str) -> DataFrame:
+        return table.join(hot_keys, list(keys), "left").selectExpr("*", f"{salt} AS {SALT}").drop("_slices")
+
     # Rows with a null key match nothing, so they may go to any task.
-    salt = F.expr(f"if({_all_present(keys)}, pmod({spread}, {slices}), {spread})")
-    dealt = rows.join(hot_keys, list(keys), "left").withColumn("_salt", salt)
-    copied = other.join(hot_keys, list(keys), "left").selectExpr("*", f"explode(sequence(0L, {slices} - 1)) AS _salt")
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt", "_slices")
+    dealt = salted(rows, f"if({_all_present(keys)}, pmod({spread}, {slices}), {spread})")
+    return dealt, salted(other, f"explode(sequence(0L, {slices} - 1))")
 
 
 def _all_present(keys: Sequence[str]) -> str:

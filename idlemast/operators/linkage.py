@@ -15,7 +15,7 @@ from idlemast.functions.geo import AXES, bounding_box, box_gap, box_span, chord_
 from idlemast.operators.graph import connected_components
 from idlemast.operators.grid import CELL, SLACK_MILES, located, tile, with_cell, with_cells_in_reach
 from idlemast.operators.keyed import salted_join
-from idlemast.workspace import materialize, materialize_counting
+from idlemast.workspace import materialize
 
 # Two cubes are compared point by point only if that takes at most this many comparisons.
 DIRECT_COMPARISONS = 4096
@@ -61,11 +61,11 @@ def _cube_links(cubes: DataFrame, spots: DataFrame, side: float, reach: float, b
     pairs, links = _neighboring_cubes(cubes, reach, by), []
     while True:
         possible = pairs.where(box_gap("a_box", "b_box") <= reach).withColumn("span", box_span("a_box", "b_box"))
-        pairs, crowded_pairs = materialize_counting(possible.drop("a_box", "b_box"), crowded)
+        pairs = materialize(possible.drop("a_box", "b_box"))
         links.append(pairs.where(f"NOT {undecided}").select("a", "b", "tile"))
         links.append(_compare_points(pairs.where(f"{undecided} AND NOT ({crowded})"), spots, side, reach, by))
         found = reduce(DataFrame.union, links)
-        if not crowded_pairs:
+        if pairs.where(crowded).isEmpty():
             return found
         links = [materialize(found.distinct())]
         side /= 2

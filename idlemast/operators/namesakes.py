@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from idlemast.functions.geo import POSITION
 from idlemast.operators.grid import CELL, home_cells, search_cells, within_radius
 from idlemast.operators.keyed import salted_join
-from idlemast.workspace import materialize, materialize_counting
+from idlemast.workspace import materialize
 
 CROWDED_CUBE = 64
 
@@ -29,14 +29,15 @@ def namesake_pairs(towers: DataFrame, radius_miles: float) -> DataFrame:
     named = materialize(towers.selectExpr("site_no", "lower(trim(site_name)) AS name", *POSITION).where("name <> ''"))
     a = search_cells(named.toDF("site_a", "name_a", *POSITION), radius_miles)
     b = home_cells(named.toDF("site_b", "name_b", *POSITION), radius_miles)
-    crowded, any_crowded = materialize_counting(b.groupBy(*CELL).count().where(f"count > {CROWDED_CUBE}").drop("count"))
-    if any_crowded:
+    crowded = b.groupBy(*CELL).count().where(f"count > {CROWDED_CUBE}").drop("count")
+    if crowded.isEmpty():
+        candidates = a.join(b, list(CELL))
+    else:
+        crowded = materialize(crowded)
         sparse = salted_join(a, salted_join(b, crowded, CELL, "left_anti", ["site_b"]), CELL, spread_by=["site_a"])
         crowded_a = materialize(salted_join(a, crowded, CELL, "left_semi", ["site_a"]))
         crowded_b = materialize(salted_join(b, crowded, CELL, "left_semi", ["site_b"]))
         candidates = sparse.unionByName(_join_on_signatures(crowded_a, crowded_b))
-    else:
-        candidates = a.join(b, list(CELL))
     pairs = _similar(within_radius(candidates.where("site_a < site_b"), radius_miles))
     return pairs.select("site_a", "site_b", "distance", "name_edits")
 

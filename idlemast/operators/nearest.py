@@ -6,7 +6,7 @@ walks down through the cubes within that bound, tightening it on the way, until
 probe far from everything never meets a whole continent's targets, nor one beside a dense spot all of that spot.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from idlemast.functions.geo import AXES, POSITION, bounding_box, box_gap, box_span, haversine_miles, point_box
 from idlemast.operators.grid import CELL, SLACK_MILES, located, with_cells_in_reach
 from idlemast.operators.keyed import salted_join, top_per_group
-from idlemast.workspace import materialize, materialize_counting
+from idlemast.workspace import materialize, together
 
 # A cube with at most this many targets is searched point by point.
 LEAF_SIZE = 128
@@ -34,10 +34,10 @@ def nearest_neighbors(probes: DataFrame, targets: DataFrame, count: int, probe_k
     Keys must be unique, and equal distances go to the lesser target key. Points without a usable position take
     no part.
     """
-    probes = materialize(located(probes.select(probe_key, *POSITION)))
+    probes = located(probes.select(probe_key, *POSITION))
     # Of the targets at one point, only the first few can be anyone's neighbors.
-    distinct = top_per_group(located(targets.select(target_key, *POSITION)), POSITION, [target_key], count)
-    targets = materialize(distinct.drop("place"))
+    targets = located(top_per_group(targets.select(target_key, *POSITION), POSITION, [target_key], count).drop("place"))
+    probes, targets = together(probes.sparkSession, partial(materialize, probes), partial(materialize, targets))
     depth = _depth(targets)
     stacked = _on_levels(targets, 1, depth)
     cubes = materialize(stacked.groupBy(*_NODE).agg(F.count("*").alias("size"), bounding_box().alias("box")))
@@ -90,7 +90,7 @@ def _descend(searches: DataFrame, cubes: DataFrame, depth: int, count: int, prob
     crowded = f"size > {LEAF_SIZE} AND level < {depth}"
     leaves = []
     while True:
-        reached = (
+        reached = materialize(
             searches.join(parts, list(_NODE))
             .withColumn("point", point_box())
             .withColumn("gap", box_gap("point", "box"))
@@ -99,8 +99,7 @@ def _descend(searches: DataFrame, cubes: DataFrame, depth: int, count: int, prob
             .where("gap <= reach")
             .selectExpr(probe_key, *POSITION, *AXES, "reach", "size", "part.*")
         )
-        reached, still_crowded = materialize_counting(reached, crowded)
         leaves.append(reached.where(f"NOT ({crowded})").select(probe_key, *POSITION, *_NODE))
-        if not still_crowded:
-            return reduce(DataFrame.union, leaves)
         searches = reached.where(crowded).drop("size")
+        if searches.isEmpty():
+            return reduce(DataFrame.union, leaves)

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from idlemast.operators.keyed import with_keys
+from idlemast.operators.keyed import SALT, with_keys, with_salt
 from idlemast.workspace import materialize
 
 Order = Sequence[str | Column]
@@ -74,12 +74,19 @@ def asof_join(
     ``time``. Of several events at one time the least wins. Null keys and times match nothing. No pairs are
     formed: rows and events are merged in time order, and each row looks back to the last event.
     """
-    candidates = with_keys(events, *keys, time).select(*keys, time, F.col(event).alias("_event"))
-    merged = rows.unionByName(with_keys(candidates, "_event"), allowMissingColumns=True)
-    order = [F.desc_nulls_first(time) if forward else F.asc_nulls_first(time), F.desc_nulls_last("_event")]
-    # The hash lets a cut fall between rows that share their key and their time.
-    order.append(F.xxhash64(*rows.columns))
-    return with_previous(merged, keys, order, "_event", event).where("_event IS NULL").drop("_event")
+    candidates = with_keys(events, *keys, time, event).groupBy(*keys, time).agg(F.min(event).alias("_event"))
+    order = [F.desc_nulls_first(time) if forward else F.asc_nulls_first(time), F.isnull("_event")]
+    if dict(events.dtypes)[time] == "date":
+        # A key has at most one event per calendar day, few enough to copy to each slice of a hot key's rows.
+        dealt, copied = with_salt(rows, candidates, keys, spread_by=rows.columns)
+        so_far = Window.partitionBy(*keys, SALT).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        merged = dealt.unionByName(copied, allowMissingColumns=True)
+        matched = merged.withColumn(event, F.last("_event", ignorenulls=True).over(so_far)).drop(SALT)
+    else:
+        # The hash lets a cut fall between rows that share their key and their time.
+        merged = rows.unionByName(candidates, allowMissingColumns=True)
+        matched = with_previous(merged, keys, [*order, F.xxhash64(*rows.columns)], "_event", event)
+    return matched.where("_event IS NULL").drop("_event")
 
 
 def _blocks(rows: DataFrame, keys: Sequence[str], order: Order, numbered: bool = False) -> DataFrame:

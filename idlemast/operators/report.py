@@ -12,10 +12,10 @@ from idlemast.rules import DEFAULT_RULES, Rules
 from idlemast.schemas import FINANCIAL_HEADERS, NEED_HEADERS, SITE_HEADERS, require_columns
 
 # Site columns that only serve the rules.
-_RULE_COLUMNS = ("src_order", "site_name", "status_of_progress", "site_cluster_name", "othvr_date", "display_on_web")
+_RULE_COLUMNS = ("src_order", "status_of_progress", "site_cluster_name", "othvr_date", "display_on_web")
 
 # Site columns that only the back office uses, in the order of the tower list.
-BACK_OFFICE_COLUMNS = (
+_BACK_OFFICE_COLUMNS = (
     "address_line_2",
     "ground_elevation_feet",
     "owner_site_id",
@@ -85,13 +85,16 @@ def vacancy_report(
     Site columns that the library doesn't know pass through. All joins share the site number as their key, so
     each input is shuffled once and the joins add no further shuffle.
     """
-    require_columns(inputs._asdict())
-    return enriched(vacancy.report_sites(inputs.sites, inputs.leases, as_of, rules, by), inputs, rules, by)
+    return enriched_sites(inputs, as_of, rules, by).drop("site_name")
 
 
-def enriched(vacant: DataFrame, inputs: ReportInputs, rules: Rules = DEFAULT_RULES, by: Sequence[str] = ()) -> DataFrame:
-    """The report for a result of ``report_sites`` that the caller already has."""
-    report = without_internal_columns(vacant)
+def enriched_sites(
+    inputs: ReportInputs, as_of: AsOf, rules: Rules = DEFAULT_RULES, by: Sequence[str] = ()
+) -> DataFrame:
+    """The report, still with the ``site_name`` that a proximity request needs."""
+    require_columns(inputs._asdict())
+    report = vacancy.report_sites(inputs.sites, inputs.leases, as_of, rules, by)
+    report = report.drop(*_RULE_COLUMNS, *_BACK_OFFICE_COLUMNS, "vacant_days")
     report = enrich.with_open_deals(report, inputs.deals, rules, by)
     report = enrich.with_carrier_need(report, inputs.needs, rules, by)
     report = enrich.with_decommissioning(report, inputs.decom, by)
@@ -99,11 +102,6 @@ def enriched(vacant: DataFrame, inputs: ReportInputs, rules: Rules = DEFAULT_RUL
     return proximity.with_nearby_carriers(report, inputs.neighbors, rules, by)
 
 
-def without_internal_columns(vacant: DataFrame) -> DataFrame:
-    """Drop what the report's readers don't need. Columns that are absent anyway are no error."""
-    return vacant.drop(*_RULE_COLUMNS, *BACK_OFFICE_COLUMNS, "vacant_days")
-
-
 def for_display(report: DataFrame) -> DataFrame:
     """The report with month-first dates, under its display headers."""
     shown = report.withColumns({name: display_date(F.col(name)) for name in ("termination_date", "vacant_since")})

@@ -72,7 +72,7 @@ def vacancy_duration(
     """
     keys = [*by, "site_no"]
     rows = with_keys(conform(candidates, "sites", ("site_no", "date_start", "othvr_date")), *keys)
-    evidence = _summarize(_lease_flags(leases, as_of, rules, keys), keys, _LEASE_FLAGS)
+    evidence = _summarize(_lease_flags(leases, as_of, rules, keys), keys)
     vacant = salted_join(rows, evidence, keys, "left").where("_open_ended IS NOT TRUE")
     return _timed_rows(vacant, candidates.columns, leases, as_of, rules, keys)
 
@@ -97,6 +97,22 @@ def report_sites(
     return _with_duration(vacant, _picked_end(rules), as_of, rules).drop(*_EVIDENCE)
 
 
+def report_durations(
+    sites: DataFrame, leases: DataFrame, as_of: AsOf, rules: Rules = DEFAULT_RULES, by: Sequence[str] = ()
+) -> DataFrame:
+    """The keys and duration columns of ``report_sites``. Without site columns it takes one shuffle and no join."""
+    keys = [*by, "site_no"]
+    unstated_order = F.expr("if(status_of_progress IS NULL, src_order, NULL) AS _unstated_order")
+    site_rows = _in_scope(sites).select(
+        *keys, *_site_flags(as_of, rules), "date_start", F.expr("src_order AS _site_order"), unstated_order
+    )
+    start = "if(count(_unstated_order) > 0, min_by(date_start, _unstated_order), min_by(date_start, _site_order))"
+    rows = _lease_flags(leases, as_of, rules, keys).unionByName(site_rows, allowMissingColumns=True)
+    vacant = _summarize(rows, keys, F.expr(f"{start} AS date_start")).where(_is_reported())
+    timed = _with_duration(vacant.withColumn("othvr_date", F.lit(None)), _picked_end(rules), as_of, rules)
+    return timed.selectExpr(*keys, *DURATION_COLUMNS)
+
+
 def towers_in_scope(sites: DataFrame, leases: DataFrame, as_of: AsOf, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row for every built cluster head, vacant or not, with ``is_vacant`` and ``ever_leased``."""
     towers = _towers_with_evidence(_in_scope(sites), leases, as_of, rules, ())
@@ -168,16 +184,17 @@ def _towers_with_evidence(
 
 
 def _evidence(sites: DataFrame, leases: DataFrame, as_of: AsOf, rules: Rules, keys: list[str]) -> DataFrame:
+    raised = sites.where(predicates.in_scope()).select(*keys, *_site_flags(as_of, rules)).where(" OR ".join(_SITE_FLAGS))
+    return _summarize(_lease_flags(leases, as_of, rules, keys).unionByName(raised, allowMissingColumns=True), keys)
+
+
+def _site_flags(as_of: AsOf, rules: Rules) -> list[Column]:
     cutoff = lookback_cutoff(as_of, rules.lookback_months)
-    site_flags = sites.where(predicates.in_scope()).select(
-        *keys,
+    return [
         predicates.is_recent("date_start", cutoff).alias("_recent_start"),
         predicates.is_unmarketable().alias("_unmarketable"),
         predicates.is_recent("othvr_date", cutoff).alias("_recent_notice"),
-    )
-    raised = site_flags.where(" OR ".join(_SITE_FLAGS))
-    flags = _lease_flags(leases, as_of, rules, keys).unionByName(raised, allowMissingColumns=True)
-    return _summarize(flags, keys, (*_LEASE_FLAGS, *_SITE_FLAGS))
+    ]
 
 
 def _lease_flags(leases: DataFrame, as_of: AsOf, rules: Rules, keys: list[str]) -> DataFrame:
@@ -192,11 +209,14 @@ def _lease_flags(leases: DataFrame, as_of: AsOf, rules: Rules, keys: list[str])
     )
 
 
-def _summarize(flags: DataFrame, keys: list[str], names: Sequence[str]) -> DataFrame:
-    return flags.groupBy(*keys).agg(
-        *[F.expr(f"bool_or({name}) AS {name}") for name in names],
+def _summarize(rows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """One row per site number: which of the flags in ``rows`` any row raises, and when its leases ended."""
+    flags = [name for name in (*_LEASE_FLAGS, *_SITE_FLAGS) if name in rows.columns]
+    return rows.groupBy(*keys).agg(
+        *[F.expr(f"bool_or({name}) AS {name}") for name in flags],
         F.expr("max(_end) AS _latest_end"),
         F.expr("min_by(_end, src_order) AS _first_end"),
+        *more,
     )
 
 

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idlemast.operators import proximity, report, vacancy
+from idlemast.operators import proximity, report
 from idlemast.plans import EXPORT_DAY
 from idlemast.rules import DEFAULT_RULES, Rules
 from idlemast.sources import export_kinds, exports, landing
@@ -101,30 +101,35 @@ def vacancy_report_from_exports(
     """Publish the report of every download folder straight from its raw exports, all folders in one plan.
 
     A folder that lacks an export, or whose chosen export is broken or holds an unreadable value, is listed
-    under ``rejected_folders`` and gets no report. The others get a subfolder each in ``report/as_of=<date>``
-    and in ``proximity_request/<yyyyMMdd>``. Files that aren't chosen are never opened.
+    under ``rejected_folders`` and gets no report. The others' reports form the table ``report/as_of=<date>``,
+    in the order of folder and site number, and each gets a request of its own to send, under
+    ``proximity_request/<yyyyMMdd>/folder=<folder>``. Files that aren't chosen are never opened.
     """
     output = output_folder(spark, output_dir, "folder_reports")
     files = landing.read_landing(spark, data_dir)
-    chosen = materialize(landing.chosen_exports(files, as_of, fallback_day))
-    decoded = materialize(exports.decode(files.join(chosen, "file_id", "left_semi")))
+    used_fallback = F.expr("bool_or(is_fallback) OVER (PARTITION BY folder)")
+    chosen = materialize(landing.chosen_exports(files, as_of, fallback_day).withColumn("used_fallback", used_fallback))
+    wanted = files.join(chosen.select("file_id", "used_fallback"), "file_id")
+    decoded = materialize(exports.decode(wanted, carry=["used_fallback"]))
     loaded = together(spark, *[partial(_report_input, decoded, kind) for kind in KINDS])
     inputs = report.ReportInputs(**{kind.name: rows for kind, rows in zip(KINDS, loaded)})
 
-    rejected = publish(_rejections(chosen, decoded, inputs), output, "rejected_folders", as_of)
-    accepted = chosen.groupBy("folder").agg(F.expr("bool_or(is_fallback) AS used_fallback"))
-    accepted = materialize(accepted.join(rejected, "folder", "left_anti"))
-    sites = accepted.join(inputs.sites.drop("file_id", "bad_value"), "folder")
-    vacant = materialize(vacancy.report_sites(sites, inputs.leases, as_of, rules, by=["folder"]))
+    rows, rejected = together(
+        spark,
+        lambda: materialize(report.enriched_sites(inputs, as_of, rules, by=["folder"]).drop("file_id", "bad_value")),
+        lambda: publish(_rejections(chosen, decoded, inputs), output, "rejected_folders", as_of),
+    )
+    rows = rows.join(rejected, "folder", "left_anti")
 
-    rows = report.enriched(vacant, inputs, rules, by=["folder"])
-    request = proximity.proximity_request(_in_folder_order(vacant), rules, by=["folder"])
+    leading = ["folder", "site_no", "used_fallback"]
+    reports = rows.selectExpr(*leading, f"* EXCEPT ({', '.join(leading)}, site_name)").orderBy("folder", "site_no")
+    requests = proximity.proximity_request(_by_folder(rows), rules, by=["folder"])
     published, _ = together(
         spark,
-        lambda: publish(_in_folder_order(rows), output, "report", as_of, partition_by=["folder"]),
-        lambda: write_csv(request, output, f"proximity_request/{request_stamp(as_of)}", partition_by=["folder"]),
+        lambda: publish(reports, output, "report", as_of),
+        lambda: write_csv(requests, output, f"proximity_request/{request_stamp(as_of)}", partition_by=["folder"]),
     )
-    return published.select(*rows.columns)
+    return published
 
 
 def _scan(spark: SparkSession, data_dir: str, output_dir: str | None, as_of: date, kind: ExportKind) -> DataFrame:
@@ -141,7 +146,7 @@ def _scan(spark: SparkSession, data_dir: str, output_dir: str | None, as_of: dat
 
 
 def _report_input(decoded: DataFrame, kind: ExportKind) -> DataFrame:
-    rows = exports.typed_rows(decoded, kind, ["folder", "file_id"])
+    rows = exports.typed_rows(decoded, kind, ["folder", "file_id", "used_fallback"])
     return materialize(rows.withColumnsRenamed({"row_no": "src_order", "created_at": "created_date"}))
 
 
@@ -158,7 +163,6 @@ def _rejections(chosen: DataFrame, decoded: DataFrame, inputs: report.ReportInpu
     )
 
 
-def _in_folder_order(rows: DataFrame) -> DataFrame:
+def _by_folder(rows: DataFrame) -> DataFrame:
     """Ranges let a large folder span tasks. Their number is fixed, since many small files are slow in one task."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(tasks, "folder", "site_no").sortWithinPartitions("folder", "site_no")
+    return rows.repartitionByRange(rows.sparkSession.sparkContext.defaultParallelism, "folder", "site_no")

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from idlemast.masters import LeaseHistory, LeaseTable, SiteMaster, VacancyTable
 from idlemast.operators import archive, changes, vacancy
 from idlemast.plans import EXPORT_DAY
-from idlemast.plans.inputs import vacant_towers
+from idlemast.plans.inputs import vacant_durations
 from idlemast.rules import DEFAULT_RULES, Rules
-from idlemast.schemas import DURATION_COLUMNS
 from idlemast.sources.outputs import publish_days, published_days, quarantine
 from idlemast.sources.tables import Tables
 from idlemast.workspace import output_folder, together
@@ -25,8 +24,8 @@ def vacancy_changes(
 ) -> DataFrame:
     """The towers that entered or left the report since the previous export."""
     tables = Tables(spark, data_dir)
-    previous = vacancy.report_sites(*_previous_export(tables, as_of), rules)
-    return changes.vacancy_changes(previous, vacant_towers(tables, as_of, rules))
+    previous = vacancy.report_durations(*_previous_export(tables, as_of), rules)
+    return changes.vacancy_changes(previous, vacant_durations(tables, as_of, rules))
 
 
 def candidate_changes(
@@ -174,8 +173,8 @@ def _report_dates(tables: Tables, as_of: date) -> list[date]:
 def _history(tables: Tables, as_of: date, rules: Rules) -> DataFrame:
     sites = archive.export_series(tables.past_sites, tables.sites, as_of)
     leases = archive.export_series(tables.past_leases, tables.leases, as_of)
-    vacant = vacancy.report_sites(sites, leases, F.col("export_date"), rules, by=["export_date"])
-    return vacant.selectExpr("export_date AS as_of", "site_no", *DURATION_COLUMNS)
+    vacant = vacancy.report_durations(sites, leases, F.col("export_date"), rules, by=["export_date"])
+    return vacant.withColumnRenamed("export_date", "as_of")
 
 
 def _merged_leases(spark: SparkSession, tables: Tables, output: str) -> LeaseTable:

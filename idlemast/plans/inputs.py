@@ -18,6 +18,11 @@ def vacant_towers(tables: Tables, as_of: date, rules: Rules) -> DataFrame:
     return vacancy.report_sites(tables.sites, tables.leases, as_of, rules)
 
 
+def vacant_durations(tables: Tables, as_of: date, rules: Rules) -> DataFrame:
+    """The numbers of the report towers and their time vacant, for jobs that need no other site column."""
+    return vacancy.report_durations(tables.sites, tables.leases, as_of, rules)
+
+
 def vacant_positions(tables: Tables, as_of: date, rules: Rules) -> DataFrame:
     """The numbers and positions of the report towers, computed once for jobs that read them several times."""
     return materialize(vacant_towers(tables, as_of, rules).select("site_no", *POSITION))

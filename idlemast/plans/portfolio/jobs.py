@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from idlemast.operators import costs, enrich, estimates, report, sales, vacancy
 from idlemast.plans import EXPORT_DAY
-from idlemast.plans.inputs import report_inputs, vacant_towers
+from idlemast.plans.inputs import report_inputs, vacant_durations, vacant_towers
 from idlemast.rules import DEFAULT_RULES, Rules
 from idlemast.sources.tables import Tables
 
@@ -24,7 +24,7 @@ def vacancy_aging_costs(
 ) -> DataFrame:
     """The vacant towers in bands of time vacant, with what each band costs per month and has cost so far."""
     tables = Tables(spark, data_dir)
-    return costs.vacancy_aging_costs(enrich.with_financials(vacant_towers(tables, as_of, rules), tables.financials))
+    return costs.vacancy_aging_costs(enrich.with_financials(vacant_durations(tables, as_of, rules), tables.financials))
 
 
 def costliest_vacant_sites(

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlemast.functions.geo import POSITION
-from idlemast.operators import enrich, proximity, report, vacancy
+from idlemast.operators import enrich, proximity, report
 from idlemast.plans import EXPORT_DAY
-from idlemast.plans.inputs import report_inputs, vacant_towers
+from idlemast.plans.inputs import report_inputs, vacant_durations, vacant_towers
 from idlemast.rules import DEFAULT_RULES, Rules
 from idlemast.schemas import REQUIRED_COLUMNS, require_columns
 from idlemast.sources.csv_files import read_csv, with_row_numbers, write_csv
 from idlemast.sources.outputs import display_stamp, publish, quarantine, request_stamp
 from idlemast.sources.tables import Tables
-from idlemast.workspace import output_folder, together
+from idlemast.workspace import materialize, output_folder, together
 
 # The proximity request also needs each tower's name and position.
 _PUBLISHING_COLUMNS = {**REQUIRED_COLUMNS, "sites": (*REQUIRED_COLUMNS["sites"], "site_name", *POSITION)}
@@ -51,16 +51,16 @@ def vacancy_report(
     inputs = report_inputs(spark, data_dir)
     require_columns(inputs._asdict(), _PUBLISHING_COLUMNS)
     output = output_folder(spark, output_dir, "vacancy_report")
-    vacant = vacancy.report_sites(inputs.sites, inputs.leases, as_of, rules).drop(*report.BACK_OFFICE_COLUMNS).persist()
-    try:
-        published, *_ = together(
-            spark,
-            lambda: publish(report.enriched(vacant, inputs, rules).orderBy("site_no"), output, "report", as_of),
-            lambda: _write_request(vacant, output, as_of, rules),
-            lambda: quarantine(enrich.unreadable_projects(inputs.decom), output, "decom", as_of),
-        )
-    finally:
-        vacant.unpersist()
+    rows, _ = together(
+        spark,
+        lambda: materialize(report.enriched_sites(inputs, as_of, rules)),
+        lambda: quarantine(enrich.unreadable_projects(inputs.decom), output, "decom", as_of),
+    )
+    published, _ = together(
+        spark,
+        lambda: publish(rows.drop("site_name").orderBy("site_no"), output, "report", as_of),
+        lambda: _write_request(rows, output, as_of, rules),
+    )
     return published
 
 
@@ -101,7 +101,7 @@ def with_open_deals(
 ) -> DataFrame:
     """Each vacant tower's number of deals in progress, and the carriers that they are with."""
     tables = Tables(spark, data_dir)
-    return enrich.with_open_deals(vacant_towers(tables, as_of, rules).select("site_no"), tables.deals, rules)
+    return enrich.with_open_deals(vacant_durations(tables, as_of, rules).select("site_no"), tables.deals, rules)
 
 
 def with_carrier_need(
@@ -109,7 +109,7 @@ def with_carrier_need(
 ) -> DataFrame:
     """Each vacant tower's need scores, and the number of carriers that need it."""
     tables = Tables(spark, data_dir)
-    return enrich.with_carrier_need(vacant_towers(tables, as_of, rules).select("site_no"), tables.needs, rules)
+    return enrich.with_carrier_need(vacant_durations(tables, as_of, rules).select("site_no"), tables.needs, rules)
 
 
 def with_decommissioning(
@@ -122,7 +122,7 @@ def with_decommissioning(
     """Each vacant tower's newest decommissioning project. Projects with an unreadable date are also quarantined."""
     tables = Tables(spark, data_dir)
     quarantine(enrich.unreadable_projects(tables.decom), output_folder(spark, output_dir, "decom"), "decom", as_of)
-    return enrich.with_decommissioning(vacant_towers(tables, as_of, rules).select("site_no"), tables.decom)
+    return enrich.with_decommissioning(vacant_durations(tables, as_of, rules).select("site_no"), tables.decom)
 
 
 def with_financials(
@@ -130,7 +130,7 @@ def with_financials(
 ) -> DataFrame:
     """Each vacant tower's rent, expenses and cash flow: what leasing or removing it would be worth."""
     tables = Tables(spark, data_dir)
-    return enrich.with_financials(vacant_towers(tables, as_of, rules).select("site_no"), tables.financials)
+    return enrich.with_financials(vacant_durations(tables, as_of, rules).select("site_no"), tables.financials)
 
 
 def with_nearby_carriers(
@@ -138,7 +138,7 @@ def with_nearby_carriers(
 ) -> DataFrame:
     """For each vacant tower, every major carrier's nearest high-rent structure according to the mapping tool."""
     tables = Tables(spark, data_dir)
-    vacant = vacant_towers(tables, as_of, rules).select("site_no")
+    vacant = vacant_durations(tables, as_of, rules).select("site_no")
     return proximity.with_nearby_carriers(vacant, tables.neighbors, rules)
 
 

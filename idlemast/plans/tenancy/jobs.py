@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from idlemast.operators import chains, tenancy
 from idlemast.plans import EXPORT_DAY
-from idlemast.plans.inputs import vacant_towers
+from idlemast.plans.inputs import vacant_durations
 from idlemast.rules import DEFAULT_RULES, Rules
 from idlemast.sources.outputs import quarantine
 from idlemast.sources.tables import Tables
@@ -84,4 +84,4 @@ def cluster_hidden_tenants(
 ) -> DataFrame:
     """Towers that are reported vacant although another tower of their cluster has an active tenant."""
     tables = Tables(spark, data_dir)
-    return chains.cluster_hidden_tenants(vacant_towers(tables, as_of, rules), tables.sites, tables.leases)
+    return chains.cluster_hidden_tenants(vacant_durations(tables, as_of, rules), tables.sites, tables.leases)

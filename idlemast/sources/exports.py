@@ -44,7 +44,7 @@ def decode(
 ) -> DataFrame:
     """Open the files of the given kinds. ``verdicts``, ``typed_rows`` and ``bad_rows`` read the result.
 
-    ``carry`` names further columns of ``files`` that the verdicts should have.
+    ``carry`` names further columns of ``files`` to keep.
     """
     exports = with_kind(files, kinds).where("kind IS NOT NULL").select(*FILE_COLUMNS, *carry, "file_bytes")
     schema = StructType([*exports.drop("file_bytes").schema.toNullable(), *StructType.fromDDL(_DECODED)])
@@ -116,5 +116,5 @@ def _read_cells(decoded: DataFrame, kind: ExportKind) -> DataFrame:
         for column, data_type in kind.types.items()
     }
     lost = " OR ".join(f"({column}_text IS NOT NULL AND {column} IS NULL)" for column in kind.types)
-    rows = decoded.where(F.col("kind") == kind.name).selectExpr(*FILE_COLUMNS, "inline(rows)")
+    rows = decoded.where(F.col("kind") == kind.name).selectExpr("*", "inline(rows)")
     return rows.withColumns(texts).withColumns(values).withColumn("bad_value", F.expr(lost or "false"))

@@ -7,11 +7,12 @@ nothing else, so a job that was stopped halfway is repaired by starting it again
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from idlemast.sources import folders
 
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def request_stamp(as_of: date) -> str:
     """The date in the name of a proximity request: yyyyMMdd."""
@@ -26,13 +27,13 @@ def display_stamp(as_of: date) -> str:
 def replacing(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer whose output stands in place of an earlier run's, and is marked complete at the end."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    return writer.option(_MARK_COMPLETE, True)
 
 
-def publish(rows: DataFrame, output_dir: str, name: str, as_of: date, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(rows: DataFrame, output_dir: str, name: str, as_of: date) -> DataFrame:
     """Write ``rows`` as Parquet under their name and date, and return them as read back from there."""
     folder = f"{output_dir}/{name}/as_of={as_of}"
-    replacing(rows, partition_by).parquet(folder)
+    replacing(rows).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -43,14 +44,14 @@ def quarantine(rows: DataFrame, output_dir: str, name: str, as_of: date) -> Data
 
 def publish_days(rows: DataFrame, output_dir: str, name: str, days: Sequence[date]) -> None:
     """Write several days in one pass. ``rows`` has an ``as_of`` column; a day without rows is written empty."""
-    seen = Observation()
-    writer = rows.observe(seen, F.collect_set("as_of").alias("days")).write.partitionBy("as_of")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{output_dir}/{name}")
-    for day in days:
-        if day in seen.get["days"]:
-            folders.mark_complete(rows.sparkSession, f"{output_dir}/{name}/as_of={day}")
-        else:
-            publish(rows.drop("as_of").limit(0), output_dir, name, day)
+    spark, day_folders = rows.sparkSession, [f"{output_dir}/{name}/as_of={day}" for day in days]
+    # A dynamic overwrite would leave the old rows of a day that now has none.
+    for folder in day_folders:
+        if folders.exists(spark, folder):
+            replacing(rows.drop("as_of").limit(0)).option(_MARK_COMPLETE, False).parquet(folder)
+    replacing(rows, ["as_of"]).option("partitionOverwriteMode", "dynamic").parquet(f"{output_dir}/{name}")
+    for folder in day_folders:
+        folders.mark_complete(spark, folder)
 
 
 def published_days(spark: SparkSession, output_dir: str, name: str) -> set[date]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from idlemast.operators import enrich
 from idlemast.plans import EXPORT_DAY
-from idlemast.plans.inputs import vacant_towers
+from idlemast.plans.inputs import vacant_durations, vacant_towers
 from idlemast.rules import DEFAULT_RULES, Rules
 from idlemast.sources.landing import read_landing
 from idlemast.sources.tables import Tables
@@ -52,7 +52,7 @@ def stream_vacant_site_alerts(
 ) -> DataFrame:
     """Raise an alert when a lease change suggests a tenant on a vacant tower, above all one being taken down."""
     tables = Tables(spark, data_dir)
-    vacant = enrich.with_decommissioning(vacant_towers(tables, as_of, rules), tables.decom)
+    vacant = enrich.with_decommissioning(vacant_durations(tables, as_of, rules), tables.decom)
     job = lease_feed.VacantSiteAlerts(spark, output_folder(spark, output_dir, "vacant_site_alerts"), vacant)
     return job.catch_up(tables.stream("lease_updates"))
 

@@ -11,8 +11,17 @@ from pyspark.sql import DataFrame
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in an order that doesn't depend on how they were computed."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return in_order(zip(*[column.to_pylist() for column in table.columns]))
+    return in_order(zip(*[column.to_pylist() for column in _collected(result).columns]))
+
+
+def records_of(result: DataFrame) -> list[dict]:
+    """All rows as dictionaries."""
+    return result.toArrow().to_pylist()
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; after an action, the plan that really ran."""
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
@@ -33,10 +42,10 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str | Path) -> None:
     """The same column names, column types and rows as the SQL gives on the tables in ``data_dir``."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    actual, expected = _collected(result), run_sql(sql, data_dir)
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_rows(actual, rows_of(expected))
 
 
@@ -49,6 +58,10 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def _collected(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-10) or (math.isnan(got) and math.isnan(wanted))
