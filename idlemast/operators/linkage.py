@@ -18,7 +18,7 @@ from idlemast.operators.keyed import salted_join
 from idlemast.workspace import materialize
 
 # Two cubes are compared point by point only if that takes at most this many comparisons.
-DIRECT_COMPARISONS = 4096
+DIRECT_COMPARISONS = 1024
 
 
 def with_linked_group(points: DataFrame, key: str, radius_miles: float, by: Sequence[str] = ()) -> DataFrame:
@@ -87,7 +87,7 @@ def _compare_points(pairs: DataFrame, spots: DataFrame, side: float, reach: floa
     for end in "ab":
         inside = spots.select(*by, F.expr(f"{_cube(side)} AS {end}_cube"), point_box().alias(f"{end}_point"))
         pairs = pairs.join(inside, [*by, f"{end}_cube"])
-    return pairs.where(box_span("a_point", "b_point") <= reach).select("a", "b", "tile")
+    return pairs.where(box_span("a_point", "b_point") <= reach).select("a", "b", "tile").distinct()
 
 
 def _halved(pairs: DataFrame, spots: DataFrame, side: float, by: Sequence[str]) -> DataFrame:

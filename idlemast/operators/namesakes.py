@@ -55,7 +55,9 @@ def _join_on_signatures(a: DataFrame, b: DataFrame) -> DataFrame:
     """Find the similar names of each cube first, each name once, and only then the towers that bear them."""
     signed_a = _signatures(a, "name_a", as_whole="a starts b", as_start="b starts a")
     signed_b = _signatures(b, "name_b", as_whole="b starts a", as_start="a starts b")
-    names = _similar(signed_a.join(signed_b, ["signature", *CELL])).select(*CELL, "name_a", "name_b").distinct()
+    # The planner doesn't know that a name yields hundreds of signatures, and must not broadcast them.
+    alike = signed_a.hint("merge").join(signed_b, ["signature", *CELL])
+    names = materialize(_similar(alike.select(*CELL, "name_a", "name_b").distinct()).drop("name_edits"))
     bearers = salted_join(a, names, [*CELL, "name_a"], spread_by=["site_a"])
     return salted_join(b, bearers, [*CELL, "name_b"], spread_by=["site_b"])
 
@@ -68,12 +70,17 @@ def _signatures(towers: DataFrame, name: str, as_whole: str, as_start: str) -> D
     """
     longest = 2 * _END_LENGTH
     ends = f"if(length({name}) > {longest}, left({name}, {_END_LENGTH}) || right({name}, {_END_LENGTH}), {name})"
-    # Positions past the end of the text delete nothing.
-    deletions = """
-        flatten(transform(sequence(1, length(text) + 1), i -> transform(sequence(i + 1, length(text) + 2),
-            j -> xxhash64(left(text, i - 1) || substr(text, i + 1, j - i - 1) || substr(text, j + 1)))))
+    tasks = int(towers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = towers.select(*CELL, name).distinct().repartition(tasks).selectExpr("*", f"{ends} AS text")
+    # Positions past the end of the text delete nothing, and a second position of 0 stands for the beginnings.
+    shortened = "left(text, i - 1) || substr(text, i + 1, j - i - 1) || substr(text, j + 1)"
+    signature = f"""
+        CASE WHEN j > 0 THEN xxhash64({shortened})
+             WHEN i <= length(text) THEN xxhash64('{as_start}', left({name}, i))
+             ELSE xxhash64('{as_whole}', left({name}, {longest})) END
     """
-    beginnings = f"transform(sequence(1, length(text)), i -> xxhash64('{as_start}', left({name}, i)))"
-    whole = f"array(xxhash64('{as_whole}', left({name}, {longest})))"
-    names = towers.select(*CELL, name).distinct().selectExpr("*", f"{ends} AS text")
-    return names.selectExpr(*CELL, name, f"explode(array_union({deletions}, {beginnings} || {whole})) AS signature")
+    return (
+        names.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i")
+        .selectExpr("*", "explode(array(0) || sequence(i + 1, length(text) + 2)) AS j")
+        .selectExpr(*CELL, name, f"{signature} AS signature")
+    )

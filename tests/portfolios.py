@@ -62,10 +62,11 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
 
 
 def add_part(folder: Path, table: str, rows: Sequence[dict]) -> None:
-    """Add one more file to a table that is stored as a folder, as a feed would."""
+    """Add one more file to a table that is stored as a folder, as a feed would: hidden until it is whole."""
     parts = folder / f"{table}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_arrow(table, rows), parts / f"part-{len(list(parts.iterdir()))}.parquet")
+    pq.write_table(as_arrow(table, rows), parts / "_arriving")
+    (parts / "_arriving").rename(parts / f"part-{len(list(parts.iterdir()))}.parquet")
 
 
 def vacant_tower(site_no: str, **values: object) -> dict:
