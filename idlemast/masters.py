@@ -38,7 +38,9 @@ class LeaseTable(KeyedTable):
     def merge(self, updates: DataFrame, version: int | None = None) -> int:
         """Apply each lease's newest update if it is newer than the stored row. Returns the version written."""
         newest = first_per_group(updates, ["lease_id"], [F.desc("changed_at"), F.desc("update_id")])
-        stored = self.read_with_deleted(version).selectExpr(
+        # A semi join first lets a small batch pick its leases without the table being shuffled.
+        stored = self.read_with_deleted(version).join(updates.select("lease_id").distinct(), "lease_id", "left_semi")
+        stored = stored.selectExpr(
             "lease_id", "site_no AS previous_site_no", "changed_at AS stored_at", "last_update_id AS stored_id"
         )
         newer = newest.join(stored, "lease_id", "left").where(

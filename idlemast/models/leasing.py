@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from idlemast.functions.dates import day_of
 from idlemast.functions.text import major_carrier, of_carrier
 from idlemast.models.regression import Features, with_probability
-from idlemast.models.traits import tower_traits
+from idlemast.models.traits import lease_scale, tower_traits
 from idlemast.operators.keyed import first_per_key, salted_join
 from idlemast.rules import DEAL_LOST, DEAL_WON, DEFAULT_RULES, Rules
 from idlemast.workspace import materialize
@@ -46,7 +46,9 @@ def lease_chances(sites: DataFrame, leases: DataFrame, needs: DataFrame, as_of:
     return _with_chance(towers, towers, 0, "chance").select("site_no", "chance")
 
 
-def _tower_histories(sites: DataFrame, leases: DataFrame, needs: DataFrame, as_of: date, horizons_back: int) -> DataFrame:
+def _tower_histories(
+    sites: DataFrame, leases: DataFrame, needs: DataFrame, as_of: date, horizons_back: int
+) -> DataFrame:
     """Each tower as it looked 0, 1, ... horizons before ``as_of``, from one pass over the leases."""
     days = [F.add_months(F.lit(as_of), -back * HORIZON_MONTHS) for back in range(horizons_back + 1)]
     views = leases.groupBy("site_no").agg(*[_view_from(day).alias(f"view_{back}") for back, day in enumerate(days)])
@@ -82,8 +84,7 @@ def _with_chance(rows: DataFrame, towers: DataFrame, back: int, name: str) -> Da
 
 
 def _seen(towers: DataFrame, back: int) -> DataFrame:
-    # Beyond a few dozen leases a site number is a placeholder rather than a better tower.
-    counts = {name: F.expr(f"log1p(least(view_{back}.{name}, 30))") for name in ("started", "started_lately", "running")}
+    counts = {name: lease_scale(F.col(f"view_{back}.{name}")) for name in ("started", "started_lately", "running")}
     age = F.expr(f"ln((greatest(coalesce(days_old_{back}, 2000), 0) + 365) / 2365)")
     return towers.withColumns({**counts, "age": age, "leased": F.col(f"view_{back}.leased")})
 

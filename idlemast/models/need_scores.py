@@ -7,7 +7,7 @@ from idlemast.functions import predicates
 from idlemast.functions.geo import POSITION
 from idlemast.functions.text import major_carrier, of_carrier
 from idlemast.models.regression import Features, with_held_out_estimate
-from idlemast.models.traits import MIDDLE_SCORE, need_score, relative_height
+from idlemast.models.traits import MIDDLE_SCORE, lease_scale, need_score, relative_height
 from idlemast.operators import enrich, proximity
 from idlemast.operators.keyed import first_per_key
 from idlemast.rules import DEFAULT_RULES, MAJOR_CARRIERS, Rules
@@ -57,12 +57,13 @@ def refreshed_scores(
             of_carrier(carrier, "need").contains(_NEW_COVERAGE).alias("new_coverage"),
         )
     )
+    blend = f"predicted_score + {trust} * zeroifnull(stated_score - predicted_score)"
     score = F.col("score")
     level = F.coalesce(*[F.when(score >= lowest, name) for name, lowest in NEED_LEVELS.items()])
     return (
         with_held_out_estimate(materialize(pairs), _FEATURES, "stated_score", "estimate", MIDDLE_SCORE)
         .withColumn("predicted_score", F.expr("round(least(greatest(estimate, 0), 100), 1)"))
-        .withColumn("score", F.expr(f"round(predicted_score + {trust} * zeroifnull(stated_score - predicted_score), 1)"))
+        .withColumn("score", F.expr(f"round({blend}, 1)"))
         .withColumn("need", F.concat_ws(" / ", F.when(F.col("new_coverage"), _NEW_COVERAGE), level))
         .select("site_no", "carrier", "stated_score", "predicted_score", "score", "need")
     )
@@ -80,10 +81,9 @@ def as_needs_table(scores: DataFrame) -> DataFrame:
 
 
 def _lease_counts(leases: DataFrame, rules: Rules) -> DataFrame:
-    """Counts on a logarithmic scale. Beyond a few dozen leases a site number is a placeholder, not a better tower."""
     tests = {"all_leases": F.lit(True)}
     for carrier in MAJOR_CARRIERS:
         tests[f"{carrier}_leases"] = F.col("carrier") == carrier
         tests[f"{carrier}_active"] = tests[f"{carrier}_leases"] & predicates.is_active()
-    counts = [F.log1p(F.least(F.count_if(test), F.lit(30))).alias(name) for name, test in tests.items()]
+    counts = [lease_scale(F.count_if(test)).alias(name) for name, test in tests.items()]
     return leases.withColumn("carrier", major_carrier("tenant", rules)).groupBy("site_no").agg(*counts)

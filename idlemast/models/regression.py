@@ -46,8 +46,9 @@ class _Encoding:
     def learn(cls, rows: DataFrame, features: Features) -> "_Encoding":
         values = rows.unpivot([], list(features.categories), "category", "value").dropna()
         counted = values.groupBy("category", "value").count()
+        frequent = top_per_group(counted, ["category"], [F.desc("count"), "value"], _LEVELS_PER_CATEGORY)
         levels = {}
-        for row in sorted(top_per_group(counted, ["category"], [F.desc("count"), "value"], _LEVELS_PER_CATEGORY).collect()):
+        for row in sorted(frequent.collect()):
             levels.setdefault(row.category, []).append(row.value)
         return cls([f"coalesce(double({name}), 0)" for name in features.numbers], levels)
 

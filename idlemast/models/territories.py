@@ -55,7 +55,7 @@ def _settle(points: DataFrame, centers: Points, count: int) -> tuple[Points, Poi
 
 
 def _unit_vector() -> dict[str, Column]:
-    """Cutting off the last digits makes one point of those that only seem to differ, such as longitudes 180 and -180."""
+    """Cutting off the last digits unites points that only seem to differ, such as at longitudes 180 and -180."""
     return {axis: F.rint(value * 1e14) / 1e14 for axis, value in cartesian(radius=1.0).items()}
 
 

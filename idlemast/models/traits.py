@@ -21,6 +21,11 @@ def relative_height() -> Column:
     return F.log(plausible_height() / TYPICAL_HEIGHT_FEET)
 
 
+def lease_scale(count: Column) -> Column:
+    """A number of leases on a logarithmic scale. Beyond a few dozen, a site is a placeholder, not a better tower."""
+    return F.log1p(F.least(count, F.lit(30)))
+
+
 def need_score(column: str) -> Column:
     """A score from 0 to 100, read from text such as ``87`` or ``87%``. Anything else gives null."""
     score = f"try_cast(btrim({column}, ' %') AS double)"

@@ -28,7 +28,7 @@ _IDENTITIES = {
 
 def orphan_site_keys(sites: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, the site numbers that the tower list lacks, each with the tower that was probably meant."""
-    keys = [with_keys(rows, "site_no").select(F.lit(name).alias("table_name"), "site_no") for name, rows in tables.items()]
+    keys = [rows.select(F.lit(name).alias("table_name"), "site_no").dropna() for name, rows in tables.items()]
     used = reduce(DataFrame.union, keys).groupBy("table_name", "site_no").agg(F.expr("count(*) AS orphan_rows"))
     known = with_keys(sites, "site_no").select("site_no").distinct()
     suggestions = known.groupBy(folded_key("site_no").alias("folded")).agg(F.expr("min(site_no) AS suggested_site_no"))

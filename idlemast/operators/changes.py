@@ -32,7 +32,8 @@ def vacancy_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
     return (
         changed.selectExpr("*", f"explode(sequence(0L, copies - 1, {_COPIES_PER_TASK})) AS done")
         .repartition("site_no", "done")
-        .selectExpr("site_no", f"explode(array_repeat(change, int(least(copies - done, {_COPIES_PER_TASK})))) AS change")
+        .selectExpr("*", f"int(least(copies - done, {_COPIES_PER_TASK})) AS share")
+        .selectExpr("site_no", "explode(array_repeat(change, share)) AS change")
     )
 
 

@@ -53,10 +53,10 @@ def costliest_vacant_sites(costed: DataFrame, count: int = 10) -> DataFrame:
 
 
 def decommission_savings_curve(report: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The report's loss-making towers without any sign of demand, ranked, with the saving from removing them in turn."""
+    """The report's loss-making towers without any sign of demand, ranked, with the saving from removing each."""
     nothing_nearby = " AND ".join(f"{prefix}_nearby IS NULL" for prefix in rules.nearby_owners)
-    candidates = report.where(f"open_deals = 0 AND carriers_with_need = 0 AND {nothing_nearby} AND monthly_site_tcf < 0")
-    savings = candidates.selectExpr("site_no", "-monthly_site_tcf AS monthly_saving")
+    unwanted = report.where(f"open_deals = 0 AND carriers_with_need = 0 AND {nothing_nearby}")
+    savings = unwanted.where("monthly_site_tcf < 0").selectExpr("site_no", "-monthly_site_tcf AS monthly_saving")
     sums = {"place": F.lit(1), "saved": F.col("monthly_saving")}
     return with_running_sums(savings, [], [F.desc("monthly_saving"), "site_no"], sums).selectExpr(
         "site_no",

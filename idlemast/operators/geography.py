@@ -9,7 +9,7 @@ from idlemast.functions.text import owner_first_word
 from idlemast.operators import enrich
 from idlemast.operators.greedy import greedy_cover, greedy_matching
 from idlemast.operators.grid import located, pairs_within, tile
-from idlemast.operators.keyed import first_per_key, salted_join
+from idlemast.operators.keyed import first_per_key, salted_join, top_per_group
 from idlemast.operators.linkage import with_linked_group
 from idlemast.operators.namesakes import namesake_pairs
 from idlemast.operators.nearest import nearest_neighbors
@@ -19,6 +19,8 @@ from idlemast.rules import DEFAULT_RULES, Rules
 from idlemast.schemas import OPERATING_EXPENSES
 from idlemast.workspace import materialize
 
+FIRST_PER_POINT = 100
+
 
 def vacancy_hotspots(towers: DataFrame, cells_per_degree: int = 32) -> DataFrame:
     """From ``towers_in_scope``, counts per map cell, and the vacancy rate over the cell and its eight neighbors."""
@@ -77,22 +79,33 @@ def redundant_vacant_towers(vacant: DataFrame, financials: DataFrame, radius_mil
 
 
 def relocation_matching(vacant: DataFrame, structures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Pair each major carrier's structures one to one with nearby report towers, shortest moves first."""
+    """Pair each major carrier's structures one to one with nearby report towers, shortest moves first.
+
+    Of the towers, or of one owner's structures, that share a point, the earlier ones are always taken first. So
+    only the first few of each point are paired. That is exact as long as one of them is left over; if some point
+    is used up, the matching is repeated with more.
+    """
     movable = carrier_structures(first_per_key(structures, "neighbor_no"), rules)
-    targets = materialize(movable.selectExpr("owner", "src_order AS structure_order", "neighbor_no", *POSITION))
+    movable = movable.selectExpr("owner", "src_order AS structure_order", "neighbor_no", *POSITION)
     towers = located(vacant.select("site_no", *POSITION)).withColumn("tile", tile(rules.radius_miles)).drop(*AXES)
-    pairs = pairs_within(towers, targets, rules.radius_miles, "structure_order").drop(*POSITION)
-    # An owner has no space in it, so this names one owner's place on one tower.
-    ends = pairs.selectExpr("*", "owner || ' ' || site_no AS left", "structure_order AS right")
-    moves = greedy_matching(ends, [F.round("distance", 6), "site_no", "structure_order"])
-    return moves.select("site_no", "owner", "structure_order", "neighbor_no", "distance")
+    per_point = FIRST_PER_POINT
+    while True:
+        offered = top_per_group(towers, POSITION, ["site_no"], per_point, "tower_place")
+        wanted = top_per_group(movable, ["owner", *POSITION], ["structure_order"], per_point, "structure_place")
+        pairs = pairs_within(offered, materialize(wanted), rules.radius_miles, "structure_order").drop(*POSITION)
+        # An owner has no space in it, so this names one owner's place on one tower.
+        ends = pairs.selectExpr("*", "owner || ' ' || site_no AS left", "structure_order AS right")
+        moves = greedy_matching(ends, [F.round("distance", 6), "site_no", "structure_order"])
+        if moves.where(f"{per_point} IN (tower_place, structure_place)").isEmpty():
+            return moves.select("site_no", "owner", "structure_order", "neighbor_no", "distance")
+        per_point *= 8
 
 
 def nearest_occupied_towers(
     vacant: DataFrame, sites: DataFrame, leases: DataFrame, financials: DataFrame, count: int = 3
 ) -> DataFrame:
     """Each report tower's nearest towers with an active lease, however far, with the rent that they earn."""
-    occupied = first_per_key(sites, "site_no").join(leased_towers(leases), "site_no", "left_semi")
+    occupied = first_per_key(sites, "site_no").join(leased_towers(leases), "site_no")
     targets = occupied.withColumnRenamed("site_no", "occupied_site_no")
     nearest = nearest_neighbors(vacant, targets, count, "site_no", "occupied_site_no")
     rents = first_per_key(financials, "site_no").selectExpr("site_no AS occupied_site_no", "gross_monthly_rent")

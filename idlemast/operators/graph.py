@@ -54,7 +54,7 @@ def _path(outcome: str, last: str, depth: str, next_node: str) -> str:
 
 
 def _advance(paths: DataFrame, onward: DataFrame, node: str, jump: bool) -> DataFrame:
-    """Extend each open path by the path of its next node. A finished path points at its own node, which can't be hot."""
+    """Extend each open path by that of its next node. A finished path points at its own node, which can't be hot."""
     depth = "_path.depth + 1 + _onward.depth"
     extended = f"""
         CASE WHEN _path.outcome IS NOT NULL THEN _path

@@ -79,7 +79,7 @@ def _sweep(candidates: DataFrame, order: Sequence[str | Column], decide: Callabl
 
 
 def _with_rivals(undecided: DataFrame, radius_miles: float) -> DataFrame:
-    """The earliest points of each cube with their earliest ``rivals``. A list that is whole ends in the point itself."""
+    """The earliest points of each cube with their earliest ``rivals``. A whole list ends in the point itself."""
     placed = with_cell(located(undecided), radius_miles).withColumn("tile", tile(radius_miles))
     columns = ["key", "priority", *POSITION, "tile"]
     contenders = top_per_group(placed, CELL, ["priority", "key"], POINTS_PER_CUBE).select(*columns)

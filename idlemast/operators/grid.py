@@ -1,7 +1,5 @@
 """Find the pairs of points that lie close together, as an equi-join on the cubes of a grid."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

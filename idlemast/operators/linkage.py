@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idlemast.functions.geo import AXES, bounding_box, box_gap, box_span, chord_miles, has_position, point_box
+from idlemast.functions.geo import AXES, bounding_box, box_gap, chord_miles, has_position, point_box
 from idlemast.operators.graph import connected_components
 from idlemast.operators.grid import CELL, SLACK_MILES, located, tile, with_cell, with_cells_in_reach
 from idlemast.operators.keyed import salted_join
@@ -45,40 +45,51 @@ def _cube(side: float) -> str:
 
 
 def _cubes(spots: DataFrame, side: float, by: Sequence[str]) -> DataFrame:
+    """Each occupied cube with its number of spots, the box around them, and its first spot as a box of its own."""
+    first = ", ".join(f"min_by({axis}, node) AS {axis}_{end}" for axis in AXES for end in ("low", "high"))
     return spots.groupBy(*by, F.expr(f"{_cube(side)} AS cube")).agg(
-        F.expr("min(node) AS node"), F.expr("count(*) AS size"), bounding_box().alias("box")
+        F.expr("min(node) AS node"),
+        F.expr("count(*) AS size"),
+        bounding_box().alias("box"),
+        F.expr(f"struct({first}) AS first"),
     )
 
 
+def _as_end(end: str) -> list[str]:
+    return [f"{name} AS {end}_{name}" for name in ("cube", "size", "box", "first")]
+
+
 def _cube_links(cubes: DataFrame, spots: DataFrame, side: float, reach: float, by: Sequence[str]) -> DataFrame:
     """The pairs of cubes that hold two points within reach of each other.
 
-    The boxes around their points settle most pairs. Of the rest, small ones are compared point by point, and
-    crowded ones are cut into smaller cubes until one of the two ways applies.
+    Most pairs are settled because their boxes are too far apart or their first points close enough. Of the rest,
+    small ones are compared point by point, and crowded ones are cut into smaller cubes until that applies.
     """
-    undecided = f"span > {reach}D"
+    undecided = f"first_gap > {reach}D"
     crowded = f"{undecided} AND double(a_size) * b_size > {DIRECT_COMPARISONS}"
     pairs, links = _neighboring_cubes(cubes, reach, by), []
     while True:
-        possible = pairs.where(box_gap("a_box", "b_box") <= reach).withColumn("span", box_span("a_box", "b_box"))
-        pairs = materialize(possible.drop("a_box", "b_box"))
+        possible = pairs.where(box_gap("a_box", "b_box") <= reach)
+        possible = possible.withColumn("first_gap", box_gap("a_first", "b_first"))
+        pairs = materialize(possible.drop("a_box", "b_box", "a_first", "b_first"))
         links.append(pairs.where(f"NOT {undecided}").select("a", "b", "tile"))
         links.append(_compare_points(pairs.where(f"{undecided} AND NOT ({crowded})"), spots, side, reach, by))
-        found = reduce(DataFrame.union, links)
-        if pairs.where(crowded).isEmpty():
+        found, pairs = reduce(DataFrame.union, links), pairs.where(crowded)
+        if pairs.isEmpty():
             return found
         links = [materialize(found.distinct())]
+        pairs = pairs.join(links[0], ["a", "b"], "left_anti")
+        involved = pairs.selectExpr(*by, "explode(array(a_cube, b_cube)) AS cube").distinct()
+        placed = spots.withColumn("cube", F.expr(_cube(side)))
+        spots = materialize(salted_join(placed, involved, [*by, "cube"], "left_semi", ["node"]).drop("cube"))
         side /= 2
-        pairs = _halved(pairs.where(crowded).join(links[0], ["a", "b"], "left_anti"), spots, side, by)
+        pairs = _halved(pairs, spots, side, by)
 
 
 def _neighboring_cubes(cubes: DataFrame, reach: float, by: Sequence[str]) -> DataFrame:
     """Linked cubes have the low corners of their boxes less than two reaches apart on every axis."""
     corner = [f"box.{axis}_low AS {axis}" for axis in AXES]
-    a, b = (
-        cubes.selectExpr(*by, f"node AS {end}", *[f"{name} AS {end}_{name}" for name in ("cube", "size", "box")], *corner)
-        for end in "ab"
-    )
+    a, b = (cubes.selectExpr(*by, f"node AS {end}", *_as_end(end), *corner) for end in "ab")
     searching = with_cells_in_reach(a.withColumn("tile", tile(reach)), f"{8 * reach}D", f"{2 * reach + SLACK_MILES}D")
     return searching.drop(*AXES).join(with_cell(b, 8 * reach).drop(*AXES), [*by, *CELL]).where("a < b").drop(*CELL)
 
@@ -87,7 +98,7 @@ def _compare_points(pairs: DataFrame, spots: DataFrame, side: float, reach: floa
     for end in "ab":
         inside = spots.select(*by, F.expr(f"{_cube(side)} AS {end}_cube"), point_box().alias(f"{end}_point"))
         pairs = pairs.join(inside, [*by, f"{end}_cube"])
-    return pairs.where(box_span("a_point", "b_point") <= reach).select("a", "b", "tile").distinct()
+    return pairs.where(box_gap("a_point", "b_point") <= reach).select("a", "b", "tile").distinct()
 
 
 def _halved(pairs: DataFrame, spots: DataFrame, side: float, by: Sequence[str]) -> DataFrame:
@@ -96,6 +107,6 @@ def _halved(pairs: DataFrame, spots: DataFrame, side: float, by: Sequence[str])
     parts = _cubes(spots, side, by)
     pairs = pairs.select(*by, "a", "b", "tile", "a_cube", "b_cube")
     for end in "ab":
-        inside = parts.selectExpr(*by, parent, *[f"{name} AS {end}_{name}" for name in ("cube", "size", "box")])
+        inside = parts.selectExpr(*by, parent, *_as_end(end))
         pairs = pairs.withColumnRenamed(f"{end}_cube", "parent").join(inside, [*by, "parent"]).drop("parent")
     return pairs

@@ -56,7 +56,7 @@ def _join_on_signatures(a: DataFrame, b: DataFrame) -> DataFrame:
     signed_a = _signatures(a, "name_a", as_whole="a starts b", as_start="b starts a")
     signed_b = _signatures(b, "name_b", as_whole="b starts a", as_start="a starts b")
     # The planner doesn't know that a name yields hundreds of signatures, and must not broadcast them.
-    alike = signed_a.hint("merge").join(signed_b, ["signature", *CELL])
+    alike = signed_a.hint("merge").join(signed_b.drop(*CELL), "signature")
     names = materialize(_similar(alike.select(*CELL, "name_a", "name_b").distinct()).drop("name_edits"))
     bearers = salted_join(a, names, [*CELL, "name_a"], spread_by=["site_a"])
     return salted_join(b, bearers, [*CELL, "name_b"], spread_by=["site_b"])
@@ -82,5 +82,5 @@ def _signatures(towers: DataFrame, name: str, as_whole: str, as_start: str) -> D
     return (
         names.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i")
         .selectExpr("*", "explode(array(0) || sequence(i + 1, length(text) + 2)) AS j")
-        .selectExpr(*CELL, name, f"{signature} AS signature")
+        .selectExpr(*CELL, name, f"xxhash64({signature}, {', '.join(CELL)}) AS signature")
     )

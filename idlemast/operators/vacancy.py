@@ -57,7 +57,7 @@ def sites_passing(
     rules: Rules = DEFAULT_RULES,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows of built cluster heads that pass the named ``EXCLUSIONS``, from ``active_lease`` to ``open_ended_lease``."""
+    """The rows of built cluster heads that pass the named rules, from ``active_lease`` to ``open_ended_lease``."""
     rows = _rows_with_evidence(sites, leases, as_of, rules, by)
     return rows.where(_passes(exclusions)).selectExpr(*map(quoted, sites.columns))
 
@@ -184,7 +184,8 @@ def _towers_with_evidence(
 
 
 def _evidence(sites: DataFrame, leases: DataFrame, as_of: AsOf, rules: Rules, keys: list[str]) -> DataFrame:
-    raised = sites.where(predicates.in_scope()).select(*keys, *_site_flags(as_of, rules)).where(" OR ".join(_SITE_FLAGS))
+    site_flags = sites.where(predicates.in_scope()).select(*keys, *_site_flags(as_of, rules))
+    raised = site_flags.where(" OR ".join(_SITE_FLAGS))
     return _summarize(_lease_flags(leases, as_of, rules, keys).unionByName(raised, allowMissingColumns=True), keys)
 
 

@@ -15,15 +15,16 @@ from idlemast.sources.export_kinds import KINDS, ExportKind
 from idlemast.sources.outputs import publish, quarantine, request_stamp
 from idlemast.workspace import materialize, output_folder, together
 
-# The day whose exports stand in for missing ones unless a job is given another: the week before.
-FALLBACK_DAY = EXPORT_DAY - timedelta(weeks=1)
-
 
 def dated_snapshot(
-    spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY, fallback_day: date | None = FALLBACK_DAY
+    spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY, fallback_day: date | None = None
 ) -> DataFrame:
-    """The day's site, lease, deal and decommissioning export in every folder, or a flagged fallback."""
-    return landing.dated_snapshot(landing.read_landing(spark, data_dir), as_of, fallback_day)
+    """The day's site, lease, deal and decommissioning export in every folder.
+
+    Where one is missing, that of ``fallback_day`` is taken and flagged. It is a week before ``as_of`` unless
+    given; give ``as_of`` itself to accept no fallback.
+    """
+    return landing.dated_snapshot(landing.read_landing(spark, data_dir), as_of, _fallback(as_of, fallback_day))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,20 +96,20 @@ def vacancy_report_from_exports(
     data_dir: str,
     output_dir: str | None = None,
     as_of: date = EXPORT_DAY,
-    fallback_day: date | None = FALLBACK_DAY,
+    fallback_day: date | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Publish the report of every download folder straight from its raw exports, all folders in one plan.
 
     A folder that lacks an export, or whose chosen export is broken or holds an unreadable value, is listed
-    under ``rejected_folders`` and gets no report. The others' reports form the table ``report/as_of=<date>``,
+    under ``rejected_folders`` and gets no report. The others' reports form the table ``folder_reports``,
     in the order of folder and site number, and each gets a request of its own to send, under
-    ``proximity_request/<yyyyMMdd>/folder=<folder>``. Files that aren't chosen are never opened.
+    ``folder_requests/<yyyyMMdd>/folder=<folder>``. Files that aren't chosen are never opened.
     """
     output = output_folder(spark, output_dir, "folder_reports")
     files = landing.read_landing(spark, data_dir)
-    used_fallback = F.expr("bool_or(is_fallback) OVER (PARTITION BY folder)")
-    chosen = materialize(landing.chosen_exports(files, as_of, fallback_day).withColumn("used_fallback", used_fallback))
+    chosen = landing.chosen_exports(files, as_of, _fallback(as_of, fallback_day))
+    chosen = materialize(chosen.withColumn("used_fallback", F.expr("bool_or(is_fallback) OVER (PARTITION BY folder)")))
     wanted = files.join(chosen.select("file_id", "used_fallback"), "file_id")
     decoded = materialize(exports.decode(wanted, carry=["used_fallback"]))
     loaded = together(spark, *[partial(_report_input, decoded, kind) for kind in KINDS])
@@ -126,12 +127,16 @@ def vacancy_report_from_exports(
     requests = proximity.proximity_request(_by_folder(rows), rules, by=["folder"])
     published, _ = together(
         spark,
-        lambda: publish(reports, output, "report", as_of),
-        lambda: write_csv(requests, output, f"proximity_request/{request_stamp(as_of)}", partition_by=["folder"]),
+        lambda: publish(reports, output, "folder_reports", as_of),
+        lambda: write_csv(requests, output, f"folder_requests/{request_stamp(as_of)}", partition_by=["folder"]),
     )
     return published
 
 
+def _fallback(as_of: date, fallback_day: date | None) -> date:
+    return fallback_day or as_of - timedelta(weeks=1)
+
+
 def _scan(spark: SparkSession, data_dir: str, output_dir: str | None, as_of: date, kind: ExportKind) -> DataFrame:
     """Open each file of one kind once; list the broken files, quarantine the bad rows, return the typed rows."""
     output = output_folder(spark, output_dir, f"scan_{kind.name}")

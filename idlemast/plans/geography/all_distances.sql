@@ -1,4 +1,5 @@
--- Brute force, for test data only: the miles from every row of probes to every row of targets, which the caller defines.
+-- Brute force, for test data only: the miles from every row of probes to every row of targets.
+-- The caller defines those two tables.
 SELECT probe, target,
        2 * 3958.8 * asin(least(1, sqrt(
            sin(radians(target.latitude - probe.latitude) / 2) ** 2

@@ -3,7 +3,8 @@ WITH older AS (
     WHERE as_of = (SELECT max(export_date) FROM past_leases WHERE export_date < DATE '2024-09-13'))
 SELECT * FROM (
     SELECT lease_id,
-           CASE WHEN o.src_order IS NULL THEN 'added' WHEN n.src_order IS NULL THEN 'removed' ELSE 'changed' END AS change,
+           CASE WHEN o.src_order IS NULL THEN 'added' WHEN n.src_order IS NULL THEN 'removed'
+               ELSE 'changed' END AS change,
            if(change = 'changed', concat_ws(',',
                if(o.site_no IS DISTINCT FROM n.site_no, 'site_no', NULL),
                if(o.is_active IS DISTINCT FROM n.is_active, 'is_active', NULL),

@@ -3,7 +3,8 @@ WITH closed AS (
            CASE code WHEN 'att' THEN att_need WHEN 'vzw' THEN vzw_need ELSE tmo_need END AS need,
            (deal_status = 'Fully Executed')::INT AS won, avg(won) OVER (PARTITION BY code) AS carrier_rate
     FROM deals d LEFT JOIN ${first_need_rows} USING (site_no)
-    WHERE deal_status IN ('Fully Executed', 'Dead Deal') AND d.carrier IN ('AT&T', 'T-Mobile', 'Sprint', 'Verizon Wireless'))
+    WHERE deal_status IN ('Fully Executed', 'Dead Deal')
+        AND d.carrier IN ('AT&T', 'T-Mobile', 'Sprint', 'Verizon Wireless'))
 SELECT code AS carrier,
        CASE WHEN need IS NULL THEN 'unscored' WHEN regexp_matches(need, 'High Need|New Coverage') THEN 'need'
             ELSE 'no_need' END AS need_class,

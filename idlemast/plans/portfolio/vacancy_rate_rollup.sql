@@ -8,6 +8,7 @@ levels(level, country, state, acquisition_name, vacancy_status) AS (
     UNION ALL SELECT 1, c, '(all)', '(all)', vacancy_status FROM towers
     UNION ALL SELECT 0, '(all)', '(all)', '(all)', vacancy_status FROM towers)
 SELECT level, country, state, acquisition_name, count(*) AS towers, count(vacancy_status) AS vacant,
-       count(*) FILTER (vacancy_status = 'Always Naked') AS never_leased, count(vacancy_status) / count(*) AS vacancy_rate
+       count(*) FILTER (vacancy_status = 'Always Naked') AS never_leased,
+       count(vacancy_status) / count(*) AS vacancy_rate
 FROM levels
 GROUP BY ALL

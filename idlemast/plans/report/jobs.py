@@ -74,7 +74,7 @@ def write_proximity_request(
     """Write the CSV that asks a mapping tool for the structures around each vacant tower, and read it back."""
     vacant = vacant_towers(Tables(spark, data_dir), as_of, rules)
     written = _write_request(vacant, output_folder(spark, output_dir, "proximity_request"), as_of, rules)
-    request = written.toDF("site_number", "site_name", *POSITION, "radius")
+    request = written.toDF("site_number", "site_name", *POSITION, "radius").fillna({"site_number": ""})
     return request.select(F.lit(request_stamp(as_of)).alias("request_stamp"), "*")
 
 

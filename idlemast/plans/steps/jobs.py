@@ -125,8 +125,8 @@ def candidate_leases(
 ) -> DataFrame:
     """All leases of the vacancy candidates: the rows from which their time vacant follows."""
     leases = _rows(spark, data_dir, "leases")
-    candidates = vacancy.vacant_sites(_rows(spark, data_dir, "sites"), leases, as_of, rules).select("site_no").distinct()
-    return salted_join(leases, candidates, ["site_no"], "left_semi").select(*leases.columns)
+    candidates = vacancy.vacant_sites(_rows(spark, data_dir, "sites"), leases, as_of, rules).select("site_no")
+    return salted_join(leases, candidates.distinct(), ["site_no"], "left_semi").select(*leases.columns)
 
 
 def open_deals(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

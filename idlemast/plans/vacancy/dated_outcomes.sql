@@ -5,12 +5,14 @@ WITH scope AS (
 chosen AS (
     SELECT as_of, site_no, date_start FROM scope
     QUALIFY row_number() OVER (PARTITION BY as_of, site_no ORDER BY status_of_progress NULLS FIRST, src_order) = 1),
-keys AS (SELECT DISTINCT as_of, site_no, as_of - INTERVAL 18 MONTH AS cutoff FROM dated_sites WHERE site_no IS NOT NULL),
+keys AS (SELECT DISTINCT as_of, site_no, as_of - INTERVAL 18 MONTH AS cutoff FROM dated_sites
+    WHERE site_no IS NOT NULL),
 tests AS (
     SELECT k.as_of, k.site_no, c.site_no IS NOT NULL AS in_scope, c.date_start,
         EXISTS (FROM dated_sites s WHERE s.as_of = k.as_of AND s.site_no = k.site_no
                 AND coalesce(s.status_of_progress, 'Built') = 'Built') AS built,
-        EXISTS (FROM dated_leases l WHERE l.as_of = k.as_of AND l.site_no = k.site_no AND l.is_active = 'Yes') AS active,
+        EXISTS (FROM dated_leases l WHERE l.as_of = k.as_of AND l.site_no = k.site_no
+            AND l.is_active = 'Yes') AS active,
         EXISTS (FROM dated_leases l WHERE l.as_of = k.as_of AND l.site_no = k.site_no AND l.is_active = 'No'
                 AND l.termination_date IS NULL AND l.commencement_date > k.cutoff) AS pending,
         EXISTS (FROM scope s WHERE s.as_of = k.as_of AND s.site_no = k.site_no AND s.date_start > k.cutoff)

@@ -20,7 +20,8 @@ def vacant_sites(
     """The built, marketable cluster heads that have no active or planned tenant, one row per row of the tower list."""
     tables = Tables(spark, data_dir)
     vacant = vacancy.vacant_sites(tables.sites, tables.leases, as_of, rules)
-    return vacant.select("src_order", "site_no", "site_name", "status_of_progress", "date_start", "othvr_date", *POSITION)
+    details = ["site_name", "status_of_progress", "date_start", "othvr_date", *POSITION]
+    return vacant.select("src_order", "site_no", *details)
 
 
 def vacancy_duration(

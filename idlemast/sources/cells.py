@@ -8,9 +8,8 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import chain
+from itertools import accumulate, chain, islice
 from typing import IO, NamedTuple
 from xml.etree import ElementTree
 
@@ -18,8 +17,6 @@ import pyarrow as pa
 
 ROWS_PER_CHUNK = 10_000
 
-# What the standard library raises on damaged archives, XML and text.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, csv.Error, SyntaxError, ValueError, LookupError, EOFError, OSError, RuntimeError)
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 _LONE_CR = re.compile(r"\r(?!\n)")
 # A lone surrogate cannot occur in decoded text.
@@ -42,6 +39,11 @@ class Record(NamedTuple):
     texts: dict[int, str | None]
     numbers: set[int]
 
+    def pick(self, columns: list[int | None]) -> tuple[int, list[str | None], int]:
+        """The row's number, its texts in the given columns, and a bit for each of those that is a stored number."""
+        number_bits = sum(1 << place for place, column in enumerate(columns) if column in self.numbers)
+        return self.row_no, [self.texts.get(column) for column in columns], number_bits
+
 
 class MissingSheetError(Exception):
     """The workbook opens, but lacks the sheet that should hold the data."""
@@ -51,52 +53,70 @@ def decode_batches(
     batches: Iterable[pa.RecordBatch], layouts: Mapping[str, Layout], schema: pa.Schema, keep_rows: bool
 ) -> Iterator[pa.RecordBatch]:
     """Turn rows of files into rows of chunks. Every file yields at least its chunk 0, which holds the verdict."""
+    row_type = schema.field("rows").type.value_type
     for batch in batches:
-        chunks, size = [], 0
+        pending, size = [], 0
         for file, content in zip(batch.drop_columns("file_bytes").to_pylist(), batch["file_bytes"]):
-            verdict, rows = read_file(content.as_py(), layouts[file["kind"]], keep_rows)
-            for number, start in enumerate(range(0, max(len(rows), 1), ROWS_PER_CHUNK)):
-                chunks.append({**file, **verdict, "chunk": number, "rows": rows[start : start + ROWS_PER_CHUNK]})
-                size += len(chunks[-1]["rows"])
+            verdict, chunks = read_file(content.as_py(), layouts[file["kind"]], row_type if keep_rows else None)
+            for number, rows in enumerate(chunks or [pa.array([], row_type)]):
+                pending.append(({**file, **verdict, "chunk": number}, rows))
+                size += len(rows)
                 if size >= ROWS_PER_CHUNK:
-                    yield pa.RecordBatch.from_pylist(chunks, schema)
-                    chunks, size = [], 0
-        yield pa.RecordBatch.from_pylist(chunks, schema)
+                    yield _as_batch(pending, schema)
+                    pending, size = [], 0
+        if pending:
+            yield _as_batch(pending, schema)
+
 
+def read_file(content: bytes, layout: Layout, row_type: pa.DataType | None) -> tuple[dict, list[pa.Array]]:
+    """The verdict on one file and, if it is ``ok`` and ``row_type`` is given, its rows in chunks.
 
-def read_file(content: bytes, layout: Layout, keep_rows: bool = True) -> tuple[dict, list[tuple]]:
-    """The verdict on one file and, if it is ``ok``, its rows: number, texts, and a bit for each stored number."""
+    A row has its number, its texts, and a bit for each stored number. No row may leave before the whole file has
+    proved readable, so chunks wait in Arrow's compact form.
+    """
     if not content:
         return {"status": "empty"}, []
     records = _csv_records(content, layout.encoding) if layout.encoding else _sheet_records(content, layout.sheet)
-    rows, data_rows = [], 0
+    chunks, data_rows = [], 0
     try:
         header = next(records, Record(1, {}, set()))
         leftmost = {text: column for column, text in sorted(header.texts.items(), reverse=True)}
         columns = [leftmost.get(name) for name in layout.headers]
-        for data_rows, (row_no, texts, numbers) in enumerate(records, start=1):
-            if keep_rows:
-                number_bits = sum(1 << place for place, column in enumerate(columns) if column in numbers)
-                rows.append((row_no, [texts.get(column) for column in columns], number_bits))
+        while chunk := list(islice(records, ROWS_PER_CHUNK)):
+            data_rows += len(chunk)
+            if row_type:
+                chunks.append(pa.array([record.pick(columns) for record in chunk], row_type))
     except MissingSheetError:
         return {"status": "missing_sheet"}, []
-    except _DAMAGE:
+    except MemoryError:
+        raise
+    except Exception:
+        # Damage shows as errors of the archive, of its compression, of XML or of text, and none may stop the job.
         return {"status": "unreadable"}, []
     if missing := sorted(set(layout.required) - set(leftmost)):
         return {"status": "missing_columns", "missing_headers": "|".join(missing)}, []
-    return {"status": "ok", "data_rows": data_rows}, rows
+    return {"status": "ok", "data_rows": data_rows}, chunks
+
+
+def _as_batch(chunks: list[tuple[dict, pa.Array]], schema: pa.Schema) -> pa.RecordBatch:
+    labels, rows = zip(*chunks)
+    nested = pa.ListArray.from_arrays(list(accumulate(map(len, rows), initial=0)), pa.concat_arrays(rows))
+    labelled = pa.RecordBatch.from_pylist(list(labels), schema)
+    return labelled.set_column(schema.get_field_index("rows"), "rows", nested).cast(schema)
 
 
 def _csv_records(content: bytes, encoding: str) -> Iterator[Record]:
+    lines = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig" if encoding == "UTF-8" else encoding, newline="\n")
     # Only LF and CRLF end a record, but the csv module would also end one at a lone CR.
-    text, lone_crs = _LONE_CR.subn(_CR_STAND_IN, content.decode(encoding).removeprefix("\N{BYTE ORDER MARK}"))
-    csv.field_size_limit(max(len(text) + 1, csv.field_size_limit()))
+    if has_lone_cr := content.count(b"\r") > content.count(b"\r\n"):
+        lines = (_LONE_CR.sub(_CR_STAND_IN, line) for line in lines)
+    csv.field_size_limit(max(len(content) + 1, csv.field_size_limit()))
     row_no = 0
     # One more empty line comes back as an empty record, unless a quoted field is still open and swallows it.
-    for fields in csv.reader(chain(io.StringIO(text, newline="\n"), ["\n"])):
+    for fields in csv.reader(chain(lines, ["\n"])):
         if fields:
             row_no += 1
-            restored = [field.replace(_CR_STAND_IN, "\r") for field in fields] if lone_crs else fields
+            restored = [field.replace(_CR_STAND_IN, "\r") for field in fields] if has_lone_cr else fields
             yield Record(row_no, dict(enumerate(restored)), set())
     if fields:
         raise csv.Error("The file ends inside a quoted field.")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from idlemast.schemas import MissingColumnsError
-from idlemast.sources.export_kinds import TEXT, ExportKind
-from idlemast.sources.exports import cell_text, cell_value
+from idlemast.sources.export_kinds import ExportKind
+from idlemast.sources.exports import with_typed_cells
 from idlemast.sources.outputs import replacing
 from idlemast.workspace import materialize
 
@@ -55,10 +55,6 @@ def read_csv_export(spark: SparkSession, path: str, kind: ExportKind, multi_line
         raise MissingColumnsError({kind.name: missing})
     fields = ", ".join(f"field_{place} string" for place in range(len(header)))
     rows = with_row_numbers(spark.read.schema(fields).options(**options, header=True).csv(path), "src_order")
-    values, bad_value = [], F.lit(False)
-    for column, name in kind.headers.items():
-        text = cell_text(f"field_{header.index(name)}" if name in header else "string(NULL)")
-        value = cell_value(text, F.lit(False), kind.types.get(column, TEXT))
-        values.append(value.alias(column))
-        bad_value |= text.isNotNull() & value.isNull()
-    return rows.select("src_order", *values, bad_value.alias("bad_value"))
+    cells = [f"field_{header.index(name)}" if name in header else "NULL" for name in kind.headers.values()]
+    texts = rows.selectExpr("src_order", f"array({', '.join(cells)}) AS cells", "0L AS number_bits")
+    return with_typed_cells(texts, kind).select("src_order", *kind.headers, "bad_value")

@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 from idlemast.functions.money import AMOUNT
 from idlemast.schemas import FINANCIAL_HEADERS, NEED_HEADERS, SITE_HEADERS
 
-TEXT, TIMESTAMP, NUMBER = "string", "timestamp_ntz", "double"
+TIMESTAMP = "timestamp_ntz"
+NUMBER = "double"
 
 # Cell contents that mean "no value" when they fill the whole cell.
 NULL_TOKENS = (

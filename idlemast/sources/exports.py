@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from idlemast.functions.dates import from_serial_days, parse_mixed_date
 from idlemast.sources import cells
-from idlemast.sources.export_kinds import KINDS, NULL_TOKENS, TEXT, TIMESTAMP, ExportKind
+from idlemast.sources.export_kinds import KINDS, NULL_TOKENS, TIMESTAMP, ExportKind
 
 cloudpickle.register_pickle_by_value(cells)
 
@@ -48,12 +48,9 @@ def decode(
     """
     exports = with_kind(files, kinds).where("kind IS NOT NULL").select(*FILE_COLUMNS, *carry, "file_bytes")
     schema = StructType([*exports.drop("file_bytes").schema.toNullable(), *StructType.fromDDL(_DECODED)])
-    # File contents are only worth shuffling when the scan alone might leave cores idle.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.isStreaming or len(files.inputFiles()) < cores:
-        exports = exports.repartition(cores, "file_id")
     task = partial(cells.decode_batches, layouts=_LAYOUTS, schema=to_arrow_schema(schema), keep_rows=keep_rows)
-    return exports.mapInArrow(task, schema)
+    # Opening a file costs far more than moving it, so the files are first spread evenly by size.
+    return exports.hint("rebalance", "file_id").mapInArrow(task, schema)
 
 
 def verdicts(decoded: DataFrame) -> DataFrame:
@@ -88,33 +85,34 @@ def bad_rows(decoded: DataFrame, kind: ExportKind) -> DataFrame:
     return _read_cells(decoded, kind).where("bad_value").selectExpr(*FILE_COLUMNS, "row_no", *raw)
 
 
-def cell_text(cell: str) -> Column:
-    """The text of a cell, given as an SQL expression, or null if it is one of the null tokens."""
+def with_typed_cells(rows: DataFrame, kind: ExportKind) -> DataFrame:
+    """Add the kind's columns and ``bad_value``, from the texts in ``cells`` and the bits that mark stored numbers."""
     tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
-    return F.expr(f"CASE WHEN {cell} NOT IN ({tokens}) THEN {cell} END")
+    texts, values, lost = [], {}, ["false"]
+    for place, column in enumerate(kind.headers):
+        data_type = kind.types.get(column)
+        text = f"{column}_text" if data_type else column
+        texts.append(f"CASE WHEN cells[{place}] NOT IN ({tokens}) THEN cells[{place}] END AS {text}")
+        is_number = f"bit_get(number_bits, {place}) = 1"
+        if data_type == TIMESTAMP:
+            values[column] = _date_cell(text, is_number)
+            lost.append(f"({column} IS NULL AND (trim({text}) <> '') IS TRUE)")
+        elif data_type:
+            values[column] = _number_cell(text, is_number, data_type)
+            lost.append(f"({column} IS NULL AND {text} IS NOT NULL)")
+    return rows.selectExpr("*", *texts).withColumns(values).withColumn("bad_value", F.expr(" OR ".join(lost)))
 
 
-def cell_value(text: Column, is_number: Column, data_type: str) -> Column:
-    """Read a cell as ``data_type``, or as null if it holds no such value. ``is_number`` says how it was stored."""
-    if data_type == TEXT:
-        return text
-    number = text.try_cast("double")
-    if data_type == TIMESTAMP:
-        return F.when(is_number, from_serial_days(number)).otherwise(parse_mixed_date(text))
-    readable = (is_number | text.rlike(_PLAIN_DECIMAL)) & (F.abs(number) < float("inf"))
-    return F.when(readable, text.try_cast(data_type))
+def _date_cell(text: str, is_number: str) -> Column:
+    serial = from_serial_days(F.expr(f"try_cast({text} AS double)"))
+    return F.when(F.expr(is_number), serial).otherwise(parse_mixed_date(F.col(text)))
+
+
+def _number_cell(text: str, is_number: str, data_type: str) -> Column:
+    finite = f"abs(try_cast({text} AS double)) < double('inf')"
+    readable = f"({is_number} OR {text} RLIKE r'{_PLAIN_DECIMAL}') AND {finite}"
+    return F.expr(f"CASE WHEN {readable} THEN try_cast({text} AS {data_type}) END")
 
 
 def _read_cells(decoded: DataFrame, kind: ExportKind) -> DataFrame:
-    places = {column: place for place, column in enumerate(kind.headers)}
-    texts = {
-        f"{column}_text" if column in kind.types else column: cell_text(f"cells[{place}]")
-        for column, place in places.items()
-    }
-    values = {
-        column: cell_value(F.col(f"{column}_text"), F.expr(f"bit_get(number_bits, {places[column]}) = 1"), data_type)
-        for column, data_type in kind.types.items()
-    }
-    lost = " OR ".join(f"({column}_text IS NOT NULL AND {column} IS NULL)" for column in kind.types)
-    rows = decoded.where(F.col("kind") == kind.name).selectExpr("*", "inline(rows)")
-    return rows.withColumns(texts).withColumns(values).withColumn("bad_value", F.expr(lost or "false"))
+    return with_typed_cells(decoded.where(F.col("kind") == kind.name).selectExpr("*", "inline(rows)"), kind)

@@ -36,8 +36,14 @@ def complete_partitions(spark: SparkSession, folder: str, column: str) -> list[s
     ]
 
 
-def remove_on_exit(spark: SparkSession, scratch: str) -> None:
-    """Have a scratch folder that this run has just made removed when the application ends."""
+def remove_scratch(spark: SparkSession, scratch: str) -> None:
+    """Remove a scratch folder that ``materialize`` made in this run."""
+    file_system, location = _locate(spark, scratch)
+    file_system.delete(location, True)
+
+
+def remove_scratch_on_exit(spark: SparkSession, scratch: str) -> None:
+    """Have a scratch folder that ``materialize`` has just made removed when the application ends."""
     file_system, location = _locate(spark, scratch)
     file_system.deleteOnExit(location)
 

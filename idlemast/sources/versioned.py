@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from idlemast.operators.keyed import first_per_group
 from idlemast.sources import folders
@@ -22,6 +23,7 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._written_schema: StructType | None = None
 
     def versions(self, before: int | None = None) -> list[int]:
         """The finished versions in order, or only those below ``before``."""
@@ -32,6 +34,7 @@ class AppendTable:
         if version is None:
             version = max(self.versions(), default=-1) + 1
         replacing(rows).parquet(f"{self.path}/version={version}")
+        self._written_schema = rows.schema
         return version
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -42,7 +45,11 @@ class AppendTable:
         """The rows that the given versions wrote."""
         if not versions:
             raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
-        return self.spark.read.parquet(*[f"{self.path}/version={version}" for version in versions])
+        return self._scan([f"version={version}" for version in versions])
+
+    def _scan(self, subfolders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._written_schema) if self._written_schema else self.spark.read
+        return reader.parquet(*[f"{self.path}/{subfolder}" for subfolder in subfolders])
 
     def _numbers(self, column: str, before: int | None) -> list[int]:
         numbers = sorted(map(int, folders.complete_partitions(self.spark, self.path, column)))
@@ -83,7 +90,7 @@ class KeyedTable(AppendTable):
     def _merged(self, before: int | None) -> DataFrame:
         versions, snapshots = self.versions(before), self._numbers("snapshot", before)
         if snapshots:
-            base = self.spark.read.parquet(f"{self.path}/snapshot={snapshots[-1]}")
+            base = self._scan([f"snapshot={snapshots[-1]}"])
             later = [version for version in versions if version > snapshots[-1]]
         else:
             base, later = self.changes(versions[:1]), versions[1:]

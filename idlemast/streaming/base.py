@@ -5,9 +5,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from idlemast.sources.versioned import AppendTable
+from idlemast.workspace import scratch_scope
+
 
 class StreamJob(ABC):
-    """Keeps the tables in ``output_dir`` current from a stream.
+    """Keeps ``table``, and any others that it needs in ``output_dir``, current from a stream.
 
     Spark saves the stream's progress and state under ``progress``. Batch *n* writes version *n* + 1 of the
     job's tables, version 0 being the state that the job starts from, and computes it from earlier versions
@@ -16,6 +19,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    table: AppendTable
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
@@ -33,18 +37,19 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, version: int) -> None:
         """Write one batch of the transformed stream."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as it stands."""
+        return self.table.read()
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume the job with a trigger such as ``processingTime="1 minute"``."""
         rows = self.transform(stream).writeStream.outputMode(self.output_mode)
-        writers = {"main": rows.foreachBatch(lambda batch, number: self.apply(batch, number + 1))}
+        writers = {"batches": rows.foreachBatch(self._apply_batch)}
         for name, aside in self.side_outputs(stream).items():
             writers[name] = aside.writeStream.format("parquet").option("path", f"{self.output_dir}/{name}")
+        progress = f"{self.output_dir}/progress/{self.table.path.rpartition('/')[2]}"
         return [
-            writer.trigger(**trigger).option("checkpointLocation", f"{self.output_dir}/progress/{name}").start()
+            writer.trigger(**trigger).option("checkpointLocation", f"{progress}/{name}").start()
             for name, writer in writers.items()
         ]
 
@@ -58,3 +63,7 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
         return self.result()
+
+    def _apply_batch(self, batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply(batch, batch_no + 1)

@@ -31,9 +31,6 @@ class OpenDeals(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         self.table.commit(batch, version)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
 class LatestDecom(StreamJob):
     """Each tower's newest decommissioning project and its number of projects, in the table ``latest_decom``."""
@@ -52,14 +49,11 @@ class LatestDecom(StreamJob):
         return towers.agg(newest, F.count("*").alias("projects")).select("site_no", "newest.*", "projects")
 
     def side_outputs(self, stream: DataFrame) -> dict[str, DataFrame]:
-        return {"quarantine/decom": enrich.unreadable_projects(stream)}
+        return {"quarantine/streamed_decom": enrich.unreadable_projects(stream)}
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.table.commit(batch, version)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
 class NearestCarriers(StreamJob):
     """Each major carrier's nearest structure to each of a fixed list of towers, in the table ``nearest_carriers``.
@@ -84,6 +78,3 @@ class NearestCarriers(StreamJob):
             stored = self.table.read(before=version).join(found, self.table.keys, "left_semi")
             found = proximity.keep_nearest(found.unionByName(stored))
         self.table.commit(found, version)
-
-    def result(self) -> DataFrame:
-        return self.table.read()

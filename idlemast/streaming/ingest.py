@@ -23,24 +23,21 @@ class ExportIngest(StreamJob):
         super().__init__(spark, output_dir)
         self.loaded = {kind.name: AppendTable(spark, f"{output_dir}/loaded/{kind.name}") for kind in KINDS}
         self.rejected = AppendTable(spark, f"{output_dir}/rejected_exports")
-        self.files = AppendTable(spark, f"{output_dir}/ingested_files")
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return exports.decode(stream, carry=["modified_at"])
+        self.table = AppendTable(spark, f"{output_dir}/ingested_files")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        decoded = materialize(batch, self.spark)
+        decoded = materialize(exports.decode(batch, carry=["modified_at"]), self.spark)
 
         def load(kind: ExportKind) -> None:
             self.loaded[kind.name].commit(exports.typed_rows(decoded, kind), version)
 
         reject = partial(self.rejected.commit, exports.rejected_files(decoded), version)
         together(self.spark, reject, *[partial(load, kind) for kind in KINDS])
-        self.files.commit(exports.verdicts(decoded), version)
+        self.table.commit(exports.verdicts(decoded), version)
 
     def result(self) -> DataFrame:
         """Per folder and kind, the files and rows loaded so far, the files rejected, and the newest good file."""
-        folder_and_kind = self.files.read().groupBy("folder", "kind")
+        folder_and_kind = self.table.read().groupBy("folder", "kind")
         return folder_and_kind.agg(
             F.expr("count_if(status = 'ok') AS files_loaded"),
             F.expr("count_if(status <> 'ok') AS files_rejected"),

@@ -41,9 +41,6 @@ class SiteOccupancy(StreamJob):
         # A row without a lease gives a tower that has lost all its leases a group, and so its removal.
         self.table.commit(self._positions(leases.unionByName(towers, allowMissingColumns=True)), version)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
     @staticmethod
     def _positions(leases: DataFrame) -> DataFrame:
         counts = leases.groupBy("site_no").agg(
@@ -67,7 +64,9 @@ class LeaseTransitions(StreamJob):
 
     _COLUMNS = ("update_id", "lease_id", "changed_at", "from_state", "to_state")
 
-    def __init__(self, spark: SparkSession, output_dir: str, lease_export: DataFrame, max_delay_hours: int = 168) -> None:
+    def __init__(
+        self, spark: SparkSession, output_dir: str, lease_export: DataFrame, max_delay_hours: int = 168
+    ) -> None:
         super().__init__(spark, output_dir)
         self.too_late = _delayed_over(max_delay_hours)
         opening = first_per_key(lease_export, "lease_id").select("lease_id", self._activity().alias("to_state"))
@@ -144,9 +143,6 @@ class DailyLeaseActivity(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         self.table.commit(batch, version)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
 class VacantSiteAlerts(StreamJob):
     """One alert for each change that suggests a tenant on a tower reported vacant, in the table ``alerts``.
@@ -170,9 +166,6 @@ class VacantSiteAlerts(StreamJob):
         alerts = salted_join(materialize(batch, self.spark), self.watched, ["site_no"], spread_by=["update_id"])
         self.table.commit(alerts.select(*batch.columns, "vacant_days", "being_removed"), version)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
 class DealActivation(StreamJob):
     """Executed deals with the first change that shows their lease as active, in the table ``activated_deals``.
@@ -212,9 +205,6 @@ class DealActivation(StreamJob):
             activations = salted_join(self.activations.read(), touched, self._KEYS, "left_semi", ["update_id"])
         self.table.commit(self._new_or_changed(deals, activations), version)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
     def _new_or_changed(self, deals: DataFrame, activations: DataFrame) -> DataFrame:
         candidates = activations.withColumn("first", F.struct("at", "update_id"))
         in_time = f"if(first.at <= at + INTERVAL {self.within_days:d} DAYS, first, NULL)"

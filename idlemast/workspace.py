@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from idlemast.sources import folders
 
+_SCRATCH_IN_SCOPE: ContextVar[list[str]] = ContextVar("scratch_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -28,27 +32,44 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """Where a job writes: the folder its caller chose, or else a new one on shared storage."""
-    return chosen.rstrip("/") if chosen else _new_folder(spark, job)
+    return str(chosen).rstrip("/") if chosen else _new_folder(spark, job)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch table on shared storage, and read them from there.
+    """Compute ``rows`` once into a new scratch table on shared storage, and read them from there.
 
     This cuts the lineage as a checkpoint does. A Parquet table also keeps column pruning and tells the planner
-    its true size, so a later join broadcasts it only when it really is small. The table is removed when the
-    application ends. Pass ``spark`` to read it in another session than the one that made the rows.
+    its true size, so a later join broadcasts it only when it really is small. The table is removed at the end of
+    the enclosing ``scratch_scope``, or else of the application. Pass ``spark`` to read it in another session
+    than the one that made the rows.
     """
     spark = spark or rows.sparkSession
     scratch = _new_folder(spark, "scratch")
-    rows.write.parquet(scratch)
-    folders.remove_on_exit(spark, scratch)
+    rows.write.mode("errorifexists").parquet(scratch)
+    if (made_in_scope := _SCRATCH_IN_SCOPE.get(None)) is None:
+        folders.remove_scratch_on_exit(spark, scratch)
+    else:
+        made_in_scope.append(scratch)
     return spark.read.schema(rows.schema).parquet(scratch)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that are made inside this block when it ends, so that a long run leaves no trail."""
+    made_in_scope = []
+    outer = _SCRATCH_IN_SCOPE.set(made_in_scope)
+    try:
+        yield
+    finally:
+        _SCRATCH_IN_SCOPE.reset(outer)
+        for scratch in made_in_scope:
+            folders.remove_scratch(spark, scratch)
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results. The first failure is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 

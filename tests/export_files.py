@@ -127,7 +127,8 @@ def read_export(kind: ExportKind, content: bytes) -> tuple[str, list[dict]]:
     for row_no, cells in grid.items():
         texts = {column: cells.get(places.get(header), "") for column, header in kind.headers.items()}
         values = {column: _typed(text, kind.types.get(column)) for column, text in texts.items()}
-        bad = any(values[column] is None and texts[column] not in NULL_TOKENS for column in texts)
+        blank_dates = [name for name in texts if kind.types.get(name) == TIMESTAMP and not texts[name].strip(" ")]
+        bad = any(values[name] is None and texts[name] not in NULL_TOKENS for name in texts if name not in blank_dates)
         rows.append({"row_no": row_no, **values, **({"bad_value": bad} if kind.types else {})})
     return "ok", rows
 
@@ -138,7 +139,8 @@ def _typed(text: str, data_type: str | None) -> object:
     if data_type is None:
         return str(text)
     if data_type == TIMESTAMP:
-        return _EPOCH + timedelta(seconds=round(float(text) * 86400)) if isinstance(text, StoredNumber) else read_date(text)
+        is_serial = isinstance(text, StoredNumber)
+        return _EPOCH + timedelta(seconds=round(float(text) * 86400)) if is_serial else read_date(text)
     if not isinstance(text, StoredNumber) and not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)", text):
         return None
     return float(text) if data_type == NUMBER else Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP) + 0
@@ -170,7 +172,7 @@ def _sheet_grid(content: bytes, sheet: str | None) -> dict[int, dict] | None:
     links = {link.getAttribute("Id"): link for link in elements("xl/_rels/workbook.xml.rels", "Relationship")}
     strings = [text(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
     return {
-        int(row.getAttribute("r")): {cell.getAttribute("r").rstrip("0123456789"): value(cell) for cell in row.childNodes}
+        int(row.getAttribute("r")): {re.sub(r"\d", "", cell.getAttribute("r")): value(cell) for cell in row.childNodes}
         for row in elements("xl/" + links[tabs[0].getAttribute("r:id")].getAttribute("Target"), "row")
         if row.childNodes
     }

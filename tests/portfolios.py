@@ -76,7 +76,7 @@ def vacant_tower(site_no: str, **values: object) -> dict:
 
 
 def odd_portfolio(seed: int) -> dict[str, list[dict]]:
-    """All tables but the export files, drawn from small sets of awkward values so that rows collide often."""
+    """All tables, drawn from small sets of awkward values so that rows collide often."""
     draw = _OddValues(seed)
     sites = [draw.site(number) for number in draw.towers + draw.choices(draw.towers, k=70) + [None] * 3]
     leases = [draw.lease() for _ in range(700)]
@@ -94,7 +94,8 @@ def odd_portfolio(seed: int) -> dict[str, list[dict]]:
         "past_leases": draw.archive(leases, draw.lease, [(2023, 8, 31), (2024, 2, 29), (2024, 5, 31), (2024, 7, 1)]),
     }
     numbered = {table: draw.numbered(rows) for table, rows in tables.items()}
-    return {**numbered, "lease_updates": updates + draw.sample(updates, 60), "export_files": []}
+    deliveries = updates + draw.sample(updates, 60)
+    return {**numbered, "lease_updates": deliveries, "export_files": [draw.download(number) for number in range(150)]}
 
 
 class _OddValues(random.Random):
@@ -105,15 +106,25 @@ class _OddValues(random.Random):
         *[(2022, 2, 28), (2022, 11, 30), (2023, 3, 13), (2023, 6, 13), (2023, 9, 14), (2024, 5, 31), (2024, 9, 13)],
         *[(2024, 9, 14), (2026, 3, 13), (2026, 3, 14), (2099, 12, 31)],
     ]
-    CARRIERS = ["AT&T", "AT&T", "T-Mobile", "Sprint", "Verizon Wireless", "Dish", "Other", "verizon", "(none)", "", None]
+    CARRIERS = [
+        *["AT&T", "AT&T", "T-Mobile", "Sprint", "Verizon Wireless", "Dish", "Other"],
+        *["verizon", "(none)", "", None],
+    ]
     OWNERS = ["ATT", "ATT 2020", "T-Mobile 2023", "Verizon 2016", "Verizon", "AT&T", " ATT", "Verizon\xa021", "", None]
     NAMES = ["Oak Hill", "oak hill ", "Oak Hil", "Oak Hill East", "OAK MÍLL", "Rivière", 'a,"b"\r\nc', " ", "", None]
-    NEEDS = ["High Need", "Very High Need", "New Coverage", "Low Need", "Low Need", "high need", "High\xa0Need", "", None]
+    NEEDS = [
+        *["High Need", "Very High Need", "New Coverage", "Low Need", "Low Need"],
+        *["high need", "High\xa0Need", "", None],
+    ]
     DATE_TEXTS = [
         *["2023-02-01", "2/1/2023", " 02/01/2023 ", "2023-02-01T09:30:00", "2/1/2023 9:30", "2/1/2023 12:05 AM"],
         *["12/1/2022 12:05:09 PM", "3/14/2021 2:30 AM", "7/4/2023 1:05 PM", "2024-02-29 23:59:59", "2/30/2023"],
         *["4/5/22", "2023-2-1", "TBD", "N/A", " ", "", None],
     ]
+    FILE_STEMS = [
+        *["Site_a.n_20240913", "Site_ann_20240906", "Tenant_a.n_20240906", "Tenant_ann_20240913", "data", "Data"],
+        *["Leasing Project9_13_2024", "Project9_6_2024", "Project09_13_2024", "CMAResult", "Carrier Need"],
+    ]
     TOWNS = [(38.5, -98.0), (38.5, -97.99), (52.0, 179.999), (52.0, -179.999), (89.996, 10.0), (-0.001, 0.001)]
 
     def __init__(self, seed: int) -> None:
@@ -226,6 +237,18 @@ class _OddValues(random.Random):
         distance = self.choice([0.0, 0.1, 0.1, 0.9, -0.2, float("inf"), float("nan"), None])
         return self.listing() | {"site_no": self.key(), "distance": distance}
 
+    def download(self, file_id: int) -> dict:
+        """A file that is named like an export, or nearly so. Its content is no export."""
+        name = self.choice(self.FILE_STEMS) + self.choice(["", "", " (9)", "(10)", " (010)", "x"])
+        return {
+            "file_id": file_id,
+            "folder": self.choice(["a", "a", "a", "b", "c", ""]),
+            "account": self.mostly("a.n", "ann"),
+            "file_name": name + self.mostly(self.choice([".xlsx", ".csv"]), ".XLSX", ".csv.bak"),
+            "modified_at": self.moment(),
+            "file_bytes": self.choice([b"", b"junk"]),
+        }
+
     def archive(self, rows: list[dict], redraw: Callable, days: list[tuple[int, int, int]]) -> list[dict]:
         """Earlier exports in which rows are missing or differ, and two that aren't earlier and must be ignored."""
         return [

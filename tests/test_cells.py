@@ -3,6 +3,7 @@
 import csv
 import io
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,12 +13,14 @@ from tests.export_files import RawCell, workbook
 
 CSV = Layout(headers=("a", "b"), required=("a", "b"), encoding="UTF-8", sheet=None)
 SHEET = CSV._replace(encoding=None)
+ROW = pa.struct({"row_no": pa.int64(), "cells": pa.list_(pa.string()), "number_bits": pa.int64()})
 
 
 def cells_of(content: bytes, layout: Layout) -> list[tuple]:
-    verdict, rows = read_file(content, layout)
+    verdict, chunks = read_file(content, layout, ROW)
+    rows = [(row["row_no"], *row["cells"]) for chunk in chunks for row in chunk.to_pylist()]
     assert verdict == {"status": "ok", "data_rows": len(rows)}
-    return [(row_no, *texts) for row_no, texts, _ in rows]
+    return rows
 
 
 @pytest.mark.parametrize(
@@ -66,7 +69,7 @@ def test_sheet_cells(shared_strings):
         [None, "only in another column"],
     ]
     content = workbook({"Data": rows, "Other": [["a", "b"], ["wrong", "sheet"]]}, shared_strings)
-    expected = [(2, "1.5", " two\r\nlines & <more> "), (5, None, None), (6, None, "X"), (7, None, "TRUE"), (8, None, None)]
+    expected = [(2, "1.5", rows[1][0]), (5, None, None), (6, None, "X"), (7, None, "TRUE"), (8, None, None)]
     assert cells_of(content, SHEET) == expected
     assert cells_of(content, SHEET._replace(sheet="Other")) == [(2, "wrong", "sheet")]
 
@@ -89,12 +92,12 @@ def test_sheet_cells(shared_strings):
     ids=lambda value: value["status"] if isinstance(value, dict) else "",
 )
 def test_broken_files_get_a_status_and_no_rows(content, layout, verdict):
-    assert read_file(content, layout) == (verdict, [])
+    assert read_file(content, layout, ROW) == (verdict, [])
 
 
 def test_no_damaged_byte_of_a_workbook_raises():
     content = workbook({"Data": [["a", "b"], ["text", 1]]})
     for place in range(len(content)):
         for value in (0, 1, 12, 14, 255):
-            verdict, _ = read_file(content[:place] + bytes([value]) + content[place + 1 :], SHEET)
+            verdict, _ = read_file(content[:place] + bytes([value]) + content[place + 1 :], SHEET, ROW)
             assert verdict["status"] in ("ok", "unreadable")

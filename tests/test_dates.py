@@ -25,23 +25,26 @@ def test_mixed_dates_agree_with_the_standard_library(spark):
         + draw(["", "", "", " AM", " PM", " AM", " PM", " pm", "Z", " ", "\n"])
         for _ in range(20_000)
     }
-    parsed = spark.createDataFrame([(text,) for text in texts], "text string").select("*", parse_mixed_date(F.col("text")))
+    parsed = spark.createDataFrame(list(zip(texts)), "text string").select("*", parse_mixed_date(F.col("text")))
     assert sum(read_date(text) is not None for text in texts) > 100
     assert_rows(parsed, [(text, read_date(text)) for text in texts])
 
 
 def test_the_cutoff_is_moved_to_the_end_of_a_shorter_month(spark):
     cutoffs = [lookback_cutoff(day, 18) for day in (date(2024, 9, 13), date(2024, 8, 31), date(2024, 5, 31))]
-    assert_rows(spark.range(1).select(cutoffs), [(datetime(2023, 3, 13), datetime(2023, 2, 28), datetime(2022, 11, 30))])
+    expected = (datetime(2023, 3, 13), datetime(2023, 2, 28), datetime(2022, 11, 30))
+    assert_rows(spark.range(1).select(cutoffs), [expected])
 
 
 def test_months_and_years_are_cut_toward_zero(spark):
-    starts = spark.createDataFrame([(date(2024, 10, 28),), (date(2023, 9, 15),), (date(2023, 9, 14),)], "vacant_since date")
+    days = [date(2024, 10, 28), date(2023, 9, 15), date(2023, 9, 14)]
+    starts = spark.createDataFrame(list(zip(days)), "vacant_since date")
     assert_rows(starts.select(*time_vacant(date(2024, 9, 13)).values()), [(-45, -1, 0), (364, 12, 0), (365, 12, 1)])
 
 
 def test_a_callers_dates_may_be_days_or_text_but_must_be_readable(spark):
-    table = spark.createDataFrame([(date(2020, 1, 2), "1/2/2020 3:04 PM", " ", "soon")], "a date, b string, c string, d string")
+    row = (date(2020, 1, 2), "1/2/2020 3:04 PM", " ", "soon")
+    table = spark.createDataFrame([row], "a date, b string, c string, d string")
     assert_rows(parse_dates(table, "abc"), [(datetime(2020, 1, 2), datetime(2020, 1, 2, 15, 4), None, "soon")])
     with pytest.raises(SparkRuntimeException, match="Unreadable date in d: soon"):
         parse_dates(table, "d").collect()

@@ -41,12 +41,14 @@ def test_leased_towers_are_counted_within_two_percent(spark, folder):
                (SELECT count(DISTINCT site_no) FROM active e WHERE e.export_date <= a.export_date)
         FROM active a GROUP BY export_date
     """
-    for found, true in zip(rows_of(jobs.approx_leased_sites(spark, folder)), rows_of(run_sql(exact, folder)), strict=True):
+    estimated = rows_of(jobs.approx_leased_sites(spark, folder))
+    for found, true in zip(estimated, rows_of(run_sql(exact, folder)), strict=True):
         assert found[:2] == true[:2] and found[2:] == pytest.approx(true[2:], rel=0.02)
 
 
 def test_an_export_without_active_leases_counts_zero_and_an_empty_key_counts(spark):
-    leases = spark.createDataFrame([(1, "No", "A"), (2, "Yes", ""), (3, "Yes", None)], ["export_date", "is_active", "site_no"])
+    rows = [(1, "No", "A"), (2, "Yes", ""), (3, "Yes", None)]
+    leases = spark.createDataFrame(rows, ["export_date", "is_active", "site_no"])
     assert_rows(estimates.approx_leased_sites(leases), [(1, 0, 0, 0), (2, 1, 1, 1), (3, 0, 0, 1)])
 
 

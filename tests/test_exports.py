@@ -1,4 +1,4 @@
-"""Choosing, validating and loading raw exports, and the report made from them. Broken files are made up for the tests."""
+"""Choosing, validating and loading exports, and the report made from them. Broken files are made up for the tests."""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -87,10 +87,12 @@ def test_each_folders_report_is_the_report_of_its_chosen_files(spark, sample_tab
     expected = []
     for folder in {choice["folder"] for choice in choices}:
         chosen = [files.get(choice["file_id"]) for choice in choices if choice["folder"] == folder]
-        if all(file and file["status"] == "ok" and not any(row.get("bad_value") for row in file["rows"]) for file in chosen):
+        is_complete = all(file and file["status"] == "ok" for file in chosen)
+        if is_complete and not any(row.get("bad_value") for file in chosen for row in file["rows"]):
             tables = {
                 file["kind"]: [
-                    row | {"src_order": row["row_no"], "created_date": str(row.get("created_at"))} for row in file["rows"]
+                    row | {"src_order": row["row_no"], "created_date": str(row.get("created_at"))}
+                    for row in file["rows"]
                 ]
                 for file in chosen
             }
@@ -115,13 +117,15 @@ def test_a_bad_folder_is_rejected_with_its_reason_and_the_others_finish(spark, t
     area, output = landing(tmp_path / "in", folders), tmp_path / "out"
     for _ in range(2):
         reports = jobs.vacancy_report_from_exports(spark, area, str(output))
-    assert_rows(reports.select("folder", "site_no", "used_fallback"), [("good", "T1", False), ("late/ & odd=name", "T1", True)])
+    reported = [("good", "T1", False), ("late/ & odd=name", "T1", True)]
+    assert_rows(reports.select("folder", "site_no", "used_fallback"), reported)
     assert_rows(
         spark.read.parquet(f"{output}/rejected_folders").select("folder", "kind", "reason"),
         [("incomplete", "needs", "no_file"), ("damaged", "deals", "unreadable"), ("mistyped", "leases", "bad_value")],
     )
-    requests = sorted(output.glob("proximity_request/20240913/folder=*/*.csv"))
-    assert [file.read_text() for file in requests] == ['SiteNumber,SiteName,Latitude,Longitude,Radius\nT1,"Oak, Hill",,,0.5\n'] * 2
+    requests = sorted(output.glob("folder_requests/20240913/folder=*/*.csv"))
+    request = 'SiteNumber,SiteName,Latitude,Longitude,Radius\nT1,"Oak, Hill",,,0.5\n'
+    assert [file.read_text() for file in requests] == [request, request]
 
 
 def test_loose_files_in_folders_are_a_landing_area_too(spark, tmp_path):
@@ -151,7 +155,7 @@ def test_choice_of_files(spark, tmp_path):
     )
     assert_matches_sql(dated, catalog.specification("dated_snapshot"), area)
     assert_matches_sql(latest, catalog.specification("latest_snapshot"), area)
-    without_fallback = jobs.dated_snapshot(spark, area, date(2024, 9, 13), fallback_day=None)
+    without_fallback = jobs.dated_snapshot(spark, area, date(2024, 9, 13), fallback_day=date(2024, 9, 13))
     assert_rows(without_fallback.dropna().select("file_name"), [("Site_ann_20240913.xlsx",)])
 
 
@@ -175,6 +179,7 @@ def test_dates_come_as_day_numbers_or_as_text(spark, tmp_path):
         -0.25: (datetime(1899, 12, 29, 18), False),
         " 9/13/2024 1:05 PM": (datetime(2024, 9, 13, 13, 5), False),
         "N/A": (None, False),
+        "  ": (None, False),
         "45548": (None, True),
         "2/30/2024": (None, True),
         1e300: (None, True),

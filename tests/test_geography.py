@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from idlemast import catalog
-from idlemast.operators import greedy, linkage, namesakes, nearest
+from idlemast.operators import geography, greedy, linkage, namesakes, nearest
 from idlemast.operators.grid import pairs_within
 from idlemast.plans.geography import jobs
 from tests.brute_force import components, edits, groups_of, miles
@@ -55,14 +55,15 @@ def test_nearest_neighbors(spark, monkeypatch, target_count, leaf_size):
         for place, (distance, target) in enumerate(sorted((miles(probe, b), b["id"]) for b in targets)[:3], 1)
         if distance < math.inf
     ]
-    found = nearest.nearest_neighbors(frame(spark, probes, "probe"), frame(spark, targets, "target"), 3, "probe", "target")
+    sides = frame(spark, probes, "probe"), frame(spark, targets, "target")
+    found = nearest.nearest_neighbors(*sides, 3, "probe", "target")
     assert_rows(found, expected)
 
 
 @pytest.mark.parametrize("direct_comparisons", [4096, 2])
 def test_linked_groups(spark, monkeypatch, direct_comparisons):
     monkeypatch.setattr(linkage, "DIRECT_COMPARISONS", direct_comparisons)
-    highway = [{"id": 1000 + step, "latitude": 10 + step * 0.007, "longitude": 20.0} for step in range(400) if step != 350]
+    highway = [{"id": 1000 + n, "latitude": 10 + n * 0.007, "longitude": 20.0} for n in range(400) if n != 350]
     points = scatter(5, 600) + highway
     links = [(a["id"], b["id"]) for a, b in combinations(points, 2) if miles(a, b) <= 0.5]
     grouped = linkage.with_linked_group(frame(spark, points), "id", 0.5).select("id", "linked_group")
@@ -100,7 +101,7 @@ def test_greedy_matching_is_exact_although_a_pass_sees_little(spark, monkeypatch
     monkeypatch.setattr(greedy, "PAIRS_PER_END", 3)
     draw = random.Random(7)
     ends = {(draw.choice([0, draw.randrange(80)]), draw.choice([0, draw.randrange(80)])) for _ in range(900)}
-    pairs = [(left, right, cost, draw.randrange(2)) for cost, (left, right) in enumerate(draw.sample(sorted(ends), 300))]
+    pairs = [(*both, cost, draw.randrange(2)) for cost, both in enumerate(draw.sample(sorted(ends), 300))]
     candidates = spark.createDataFrame(pairs, "left int, right int, cost int, tile int")
     assert_rows(greedy.greedy_matching(candidates, ["cost"]).select(*candidates.columns), match(pairs))
 
@@ -116,8 +117,11 @@ def test_redundant_vacant_towers(request, spark, tables):
     assert_rows(jobs.redundant_vacant_towers(spark, folder), cover(towers.to_pylist(), "site_no"))
 
 
-@pytest.mark.parametrize("tables", ["sample_tables", "odd_tables"])
-def test_relocation_matching(request, spark, tables):
+@pytest.mark.parametrize(
+    ("tables", "first_per_point"), [("sample_tables", 100), ("odd_tables", 100), ("odd_tables", 1)]
+)
+def test_relocation_matching(request, spark, monkeypatch, tables, first_per_point):
+    monkeypatch.setattr(geography, "FIRST_PER_POINT", first_per_point)
     folder = request.getfixturevalue(tables)
     candidates = run_sql(
         f"""SELECT site_no, split_part(s.site_owner, ' ', 1) AS owner, structure_order, neighbor_no, distance

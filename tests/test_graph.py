@@ -24,7 +24,7 @@ def test_links_are_followed_through_long_chains_forks_loops_and_dead_ends(spark)
     draw = random.Random(2)
     parents = {node: max(node - 1, 0) for node in range(300)}
     parents |= {node: node + 1 for node in range(300, 370)} | {370: 330, 371: None, 372: -1}
-    parents |= {node: draw.choice([150, draw.randrange(300, 700), draw.randrange(300, 700)]) for node in range(373, 700)}
+    parents |= {node: draw.choice([150, *draw.sample(range(300, 700), 2)]) for node in range(373, 700)}
     links = spark.createDataFrame(list(parents.items()), "node bigint, parent bigint")
     expected = [(node, parent, *walk(node, parents)) for node, parent in parents.items()]
     assert {row[2] for row in expected} == {"rooted", "dangling", "cycle"}
@@ -35,5 +35,5 @@ def test_components_are_found_even_when_tiles_scatter_every_edge(spark):
     draw = random.Random(3)
     edges = [(node, node + 1) for node in range(400)] + [(-5, -node) for node in range(6, 200)]
     edges += [(draw.randrange(1000, 1400), draw.randrange(1000, 1400)) for _ in range(200)]
-    scattered = spark.createDataFrame([(*edge, draw.randrange(99)) for edge in edges], "a bigint, b bigint, tile bigint")
+    scattered = spark.createDataFrame([(*edge, draw.randrange(99)) for edge in edges], ["a", "b", "tile"])
     assert groups_of(rows_of(connected_components(scattered))) == components({n for edge in edges for n in edge}, edges)

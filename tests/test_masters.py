@@ -97,7 +97,8 @@ def test_the_lease_history_may_be_loaded_export_by_export(spark, odd_tables, tmp
 
 
 def test_rows_without_a_key_are_quarantined(spark, tmp_path):
-    leases = [{"lease_id": None}, {"lease_id": 1}, *[{"lease_id": n, "renews_lease_id": 2 + (n == 2)} for n in (2, 3, 4)]]
+    renewals = [(None, None), (1, None), (2, 3), (3, 2), (4, 2)]
+    leases = [{"lease_id": lease, "renews_lease_id": renewed} for lease, renewed in renewals]
     tables = {"sites": [vacant_tower("A"), vacant_tower(None)], "leases": leases, "past_sites": [], "lease_updates": []}
     for job in (jobs.lease_upsert, jobs.site_master_merge, lease_renewal_chains):
         job(spark, write_tables(tmp_path / "in", tables), str(tmp_path))
@@ -128,7 +129,8 @@ def test_redoing_a_day_replaces_it_alone_even_if_it_is_now_empty(spark, tmp_path
     def backfill(flag: str, redo: list[date]):
         tower = vacant_tower("A", display_on_web=flag, export_date=spring)
         tables = {"sites": [tower], "past_sites": [tower], "leases": [], "past_leases": []}
-        return jobs.report_backfill(spark, write_tables(tmp_path / flag, tables), str(tmp_path), redo=redo).select("as_of")
+        folder = write_tables(tmp_path / flag, tables)
+        return jobs.report_backfill(spark, folder, str(tmp_path), redo=redo).select("as_of")
 
     assert_rows(backfill("Yes", []), [(spring,), (AS_OF,)])
     assert_rows(backfill("No", [spring]), [(AS_OF,)])

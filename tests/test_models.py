@@ -31,7 +31,8 @@ def test_lease_likelihood_passes_its_backtest(spark, sample_tables):
     result = jobs.lease_likelihood(spark, sample_tables)
     outcomes = f"""
         SELECT site_no, if(date_start::DATE <= '2021-09-13', EXISTS (
-            FROM leases l WHERE l.site_no = t.site_no AND commencement_date::DATE BETWEEN '2021-09-14' AND '2024-09-13'), NULL)
+            FROM leases l
+            WHERE l.site_no = t.site_no AND commencement_date::DATE BETWEEN '2021-09-14' AND '2024-09-13'), NULL)
         FROM ({catalog.specification("first_site_rows")}) t
     """
     assert_rows(result.select("site_no", "leased"), rows_of(run_sql(outcomes, sample_tables)))
@@ -63,7 +64,8 @@ def test_deal_chances_rank_the_held_out_deals(spark, sample_tables):
 def test_a_deals_chance_ignores_how_it_ended(spark, odd_tables, tmp_path):
     scored = jobs.deal_outcome_model(spark, odd_tables)
     others = """
-        SELECT deal_id, site_no, CASE deal_status WHEN 'Fully Executed' THEN true WHEN 'Dead Deal' THEN false END AS won,
+        SELECT deal_id, site_no,
+               CASE deal_status WHEN 'Fully Executed' THEN true WHEN 'Dead Deal' THEN false END AS won,
                if(won IS NULL, 'open', 'test'), true
         FROM deals
         WHERE src_order IN (SELECT min(src_order) FROM deals WHERE deal_id IS NOT NULL GROUP BY deal_id)
@@ -97,8 +99,9 @@ def test_a_towers_own_figures_do_not_move_its_estimate(spark, odd_tables, tmp_pa
 
 
 def test_without_figures_to_learn_from_every_tower_still_gets_an_estimate(spark, tmp_path):
-    tables = {"sites": [{"site_no": f"T{n}"} for n in range(9)], "financials": [{"site_no": "T0", OPERATING_EXPENSES: 500}]}
-    estimates = frame_of(jobs.expense_estimate(spark, write_tables(tmp_path, tables))).set_index("site_no").estimated_expenses
+    sites, financials = [{"site_no": f"T{n}"} for n in range(9)], [{"site_no": "T0", OPERATING_EXPENSES: 500}]
+    folder = write_tables(tmp_path, {"sites": sites, "financials": financials})
+    estimates = frame_of(jobs.expense_estimate(spark, folder)).set_index("site_no").estimated_expenses
     assert estimates["T0"] == 0 and set(estimates.round(6)) == {0, 500}
 
 
@@ -153,7 +156,7 @@ def test_sales_territories_are_compact_and_repeatable(spark, sample_tables):
 @pytest.mark.parametrize("distinct_points", [5, 12, 40])
 def test_there_are_twelve_territories_unless_there_are_fewer_points(spark, distinct_points):
     positions = [(52 + n / 1e5, 180.0 * sign) for n in range(distinct_points) for sign in (1, -1)] + [(math.nan, 0.0)]
-    towers = spark.createDataFrame([(str(n), *at) for n, at in enumerate(positions)], ["site_no", "latitude", "longitude"])
+    towers = spark.createDataFrame([(n, *at) for n, at in enumerate(positions)], ["site_no", "latitude", "longitude"])
     grouped = frame_of(territories.sales_territories(towers))
     assert_compact(grouped, min(distinct_points, 12))
     assert len(grouped) == 2 * distinct_points and (grouped.groupby("latitude").territory.nunique() == 1).all()

@@ -42,8 +42,9 @@ def test_a_join_that_would_repeat_rows_is_refused(rows):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_sums_equal_a_plain_window(rows, keys):
     order, amount = [F.desc("value"), "src_order"], F.col("src_order") % 7
-    sums = [F.sum(amount).over(Window.partitionBy(*keys).orderBy(*order)), F.sum(amount).over(Window.partitionBy(*keys))]
-    assert_rows(ordered.with_running_sums(rows, keys, order, {"sum": amount}), rows_of(rows.select("*", *sums[::-1])))
+    group = Window.partitionBy(*keys)
+    sums = [F.sum(amount).over(group), F.sum(amount).over(group.orderBy(*order))]
+    assert_rows(ordered.with_running_sums(rows, keys, order, {"sum": amount}), rows_of(rows.select("*", *sums)))
 
 
 def test_looking_back_equals_a_plain_window(rows, configure):

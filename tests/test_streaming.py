@@ -31,7 +31,7 @@ STREAMED_TABLES = {
 }
 SET_ASIDE = {
     jobs.stream_latest_decom: (
-        "quarantine/decom",
+        "quarantine/streamed_decom",
         f"FROM decom SEMI JOIN (FROM ({catalog.specification('parse_mixed_dates')}) WHERE outcome = 'unreadable') "
         "USING (src_order)",
     ),

@@ -1,6 +1,6 @@
 """The vacancy rules and the comparison of two lists, against results worked out by hand."""
 
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 
@@ -55,7 +55,8 @@ def test_a_shorter_lookback_excludes_fewer_towers(sites, leases):
     [("latest", [FROM_LATEST_LEASE]), ("first", [FROM_FIRST_LEASE]), ("all", [FROM_FIRST_LEASE, FROM_LATEST_LEASE])],
 )
 def test_vacancy_duration(sites, leases, pick, twice_leased):
-    timed = idlemast.vacancy_duration(idlemast.vacant_sites(sites, leases, AS_OF), leases, AS_OF, Rules(lease_pick=pick))
+    candidates = idlemast.vacant_sites(sites, leases, AS_OF)
+    timed = idlemast.vacancy_duration(candidates, leases, AS_OF, Rules(lease_pick=pick))
     assert_rows(timed.select("site_no", *DURATION_COLUMNS), [*NEVER_LEASED, ENDS_IN_FUTURE, *twice_leased])
 
 

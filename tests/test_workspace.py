@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from idlemast.workspace import materialize, shared_folder, together
+from idlemast.sources import folders
+from idlemast.workspace import materialize, scratch_scope, shared_folder, together
 from tests.comparing import assert_rows
 
 
@@ -24,6 +25,14 @@ def test_materialized_rows_are_read_from_shared_storage(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outside = materialize(spark.range(1)).inputFiles()[0]
+    with scratch_scope(spark):
+        (inside,) = together(spark, lambda: materialize(spark.range(1)).inputFiles()[0])
+        assert folders.exists(spark, inside)
+    assert folders.exists(spark, outside) and not folders.exists(spark, inside)
+
+
 def test_actions_run_side_by_side_and_a_failure_is_raised(spark):
     assert together(spark, spark.range(2).count, spark.range(5).count) == [2, 5]
     with pytest.raises(ZeroDivisionError):
