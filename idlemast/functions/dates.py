@@ -58,8 +58,9 @@ def from_serial_days(days: Column) -> Column:
 
 
 def display_date(day: Column) -> Column:
-    """A date as the report's readers write it: MM/dd/yyyy."""
-    return F.date_format(day, "MM/dd/yyyy")
+    """A date as the report's readers write it, MM/dd/yyyy, followed by its time of day if it has one."""
+    # date_format would pass through the session's time zone, in which some times of day don't exist.
+    return F.regexp_replace(day.cast("string"), r"(\d+)-(\d+)-(\d+)( 00:00:00\z)?", "$2/$3/$1")
 
 
 def never_leased_since(default: date) -> Column:

@@ -17,7 +17,7 @@ from idlemast.operators.keyed import salted_join, top_per_group
 from idlemast.workspace import materialize, together
 
 # A cube with at most this many targets is searched point by point.
-LEAF_SIZE = 128
+LEAF_SIZE = 48
 
 _NODE = ("level", *CELL)
 # The side of the top level's cubes: a power of two above the Earth's diameter, so that all sides are exact.
@@ -43,9 +43,11 @@ def nearest_neighbors(probes: DataFrame, targets: DataFrame, count: int, probe_k
     cubes = materialize(stacked.groupBy(*_NODE).agg(F.count("*").alias("size"), bounding_box().alias("box")))
 
     leaves = _descend(_start(probes, cubes, depth, count, probe_key), cubes, depth, count, probe_key)
-    inside = stacked.selectExpr(*_NODE, target_key, "latitude AS other_latitude", "longitude AS other_longitude")
-    candidates = salted_join(inside, leaves, _NODE, spread_by=[target_key]).withColumn(
-        "distance", haversine_miles("latitude", "longitude", "other_latitude", "other_longitude")
+    inside = stacked.select(*_NODE, target_key, F.struct(*POSITION, *AXES).alias("other"))
+    candidates = (
+        salted_join(inside, leaves, _NODE, spread_by=[target_key])
+        .where(f"{' + '.join(f'pow({axis} - other.{axis}, 2)' for axis in AXES)} <= reach * reach")
+        .withColumn("distance", haversine_miles("latitude", "longitude", "other.latitude", "other.longitude"))
     )
     nearest = top_per_group(candidates, [probe_key], ["distance", target_key], count)
     return nearest.select(probe_key, "place", target_key, "distance")
@@ -70,14 +72,14 @@ def _depth(targets: DataFrame) -> int:
 
 def _start(probes: DataFrame, cubes: DataFrame, depth: int, count: int, probe_key: str) -> DataFrame:
     """Each probe with its first ``reach``, in the at most eight cubes of a level that is wider than twice that."""
-    point = [probe_key, *POSITION, *AXES]
-    around = salted_join(_on_levels(probes, 1, depth), cubes.where(f"size >= {count}"), _NODE, "left", [probe_key])
-    bounded = (
-        around.withColumn("point", point_box())
-        .groupBy(*point)
-        .agg(F.min(box_span("point", "box")).alias("span"), F.expr("max(if(size IS NULL, 0, level - 1)) AS level"))
-        .selectExpr(*point, "level", f"coalesce(span + {SLACK_MILES}D, {_TOP_MILES}D) AS reach")
+    homes = _on_levels(probes.drop(*POSITION), 1, depth)
+    bounds = (
+        salted_join(homes, cubes.where(f"size >= {count}"), _NODE, spread_by=[probe_key])
+        .withColumn("point", point_box())
+        .groupBy(probe_key)
+        .agg((F.min(box_span("point", "box")) + SLACK_MILES).alias("reach"), F.expr("max(level) - 1 AS level"))
     )
+    bounded = probes.join(bounds, probe_key, "left").fillna({"reach": _TOP_MILES, "level": 0})
     return with_cells_in_reach(bounded, _side("level"), "reach")
 
 
@@ -99,7 +101,7 @@ def _descend(searches: DataFrame, cubes: DataFrame, depth: int, count: int, prob
             .where("gap <= reach")
             .selectExpr(probe_key, *POSITION, *AXES, "reach", "size", "part.*")
         )
-        leaves.append(reached.where(f"NOT ({crowded})").select(probe_key, *POSITION, *_NODE))
+        leaves.append(reached.where(f"NOT ({crowded})").drop("size"))
         searches = reached.where(crowded).drop("size")
         if searches.isEmpty():
             return reduce(DataFrame.union, leaves)

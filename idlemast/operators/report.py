@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idlemast.functions.dates import AsOf, display_date
+from idlemast.functions.text import quoted
 from idlemast.operators import enrich, proximity, vacancy
 from idlemast.rules import DEFAULT_RULES, Rules
 from idlemast.schemas import FINANCIAL_HEADERS, NEED_HEADERS, SITE_HEADERS, require_columns
@@ -104,5 +105,6 @@ def enriched_sites(
 
 def for_display(report: DataFrame) -> DataFrame:
     """The report with month-first dates, under its display headers."""
-    shown = report.withColumns({name: display_date(F.col(name)) for name in ("termination_date", "vacant_since")})
+    dates = [name for name, data_type in report.dtypes if data_type in ("date", "timestamp_ntz")]
+    shown = report.withColumns({name: display_date(F.col(quoted(name))) for name in dates})
     return shown.toDF(*[DISPLAY_HEADERS.get(name, name.replace("_", " ").title()) for name in report.columns])

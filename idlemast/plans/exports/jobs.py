@@ -169,5 +169,7 @@ def _rejections(chosen: DataFrame, decoded: DataFrame, inputs: report.ReportInpu
 
 
 def _by_folder(rows: DataFrame) -> DataFrame:
-    """Ranges let a large folder span tasks. Their number is fixed, since many small files are slow in one task."""
-    return rows.repartitionByRange(rows.sparkSession.sparkContext.defaultParallelism, "folder", "site_no")
+    """Rows ready to be written to one subfolder per folder. A name that a path can't hold is replaced by a digest."""
+    named = rows.withColumn("folder", F.expr(r"if(folder RLIKE r'\A[ -~]{1,80}\z', folder, md5(folder))"))
+    # Ranges let a large folder span tasks. Their number is fixed, since many small files are slow in one task.
+    return named.repartitionByRange(rows.sparkSession.sparkContext.defaultParallelism, "folder", "site_no")

@@ -1,7 +1,9 @@
 """What all streaming jobs share: where they write, how they start, and why a restart is safe."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,6 +11,20 @@ from idlemast.sources.versioned import AppendTable
 from idlemast.workspace import scratch_scope
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however far apart its copies arrive.
+
+    Spark's streaming deduplication has no map-side step, so all copies of a row would travel to one task. Each
+    Arrow batch is therefore thinned out before the shuffle.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates()
+
+
 class StreamJob(ABC):
     """Keeps ``table``, and any others that it needs in ``output_dir``, current from a stream.
 

@@ -11,7 +11,7 @@ from idlemast.operators.keyed import first_per_key, salted_join, with_keys
 from idlemast.operators.ordered import asof_join, with_previous
 from idlemast.rules import DEAL_WON
 from idlemast.sources.versioned import DELETED, AppendTable, KeyedTable, written_once
-from idlemast.streaming.base import StreamJob
+from idlemast.streaming.base import StreamJob, first_deliveries
 from idlemast.workspace import materialize
 
 
@@ -78,7 +78,7 @@ class LeaseTransitions(StreamJob):
         return stream.where(~self.too_late).select("update_id", "lease_id", "changed_at", state.alias("to_state"))
 
     def side_outputs(self, stream: DataFrame) -> dict[str, DataFrame]:
-        return {"too_late": stream.where(self.too_late).dropDuplicates(["update_id"])}
+        return {"too_late": first_deliveries(stream.where(self.too_late))}
 
     def apply(self, batch: DataFrame, version: int) -> None:
         arrived = materialize(batch.distinct(), self.spark)
@@ -128,8 +128,7 @@ class DailyLeaseActivity(StreamJob):
             F.expr("stack(2, sort, update_id, if(sort = 'late', NULL, 'lease'), lease_id) AS (mark, id)"),
         )
         return (
-            marks.where("mark IS NOT NULL")
-            .dropDuplicates()
+            first_deliveries(marks.where("mark IS NOT NULL"))
             .groupBy("change_day", "tenant")
             .agg(
                 F.expr("count_if(mark IN ('delete', 'ending', 'other')) AS updates"),
@@ -160,7 +159,7 @@ class VacantSiteAlerts(StreamJob):
         signal = F.when(predicates.is_active(), "active").when(predicates.is_open_ended(), "open_ended")
         upserts = with_keys(stream, "site_no").where("op <> 'delete'")
         signals = upserts.select("update_id", "site_no", "lease_id", "tenant", "changed_at", signal.alias("signal"))
-        return with_keys(signals, "signal").dropDuplicates(["update_id"])
+        return first_deliveries(with_keys(signals, "signal"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         alerts = salted_join(materialize(batch, self.spark), self.watched, ["site_no"], spread_by=["update_id"])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from idlemast.functions.dates import lookback_cutoff, parse_mixed_date, time_vacant
+from idlemast.functions.dates import display_date, lookback_cutoff, parse_mixed_date, time_vacant
 from idlemast.operators.conform import parse_dates
 from tests.comparing import assert_rows
 from tests.export_files import read_date
@@ -36,6 +36,12 @@ def test_the_cutoff_is_moved_to_the_end_of_a_shorter_month(spark):
     assert_rows(spark.range(1).select(cutoffs), [expected])
 
 
+def test_dates_are_shown_month_first_with_a_time_only_if_they_have_one(spark):
+    moments = ["DATE '2024-03-09'", "TIMESTAMP_NTZ '2024-03-09 00:00:00'", "TIMESTAMP_NTZ '2024-03-10 02:30:00'"]
+    shown = spark.range(1).select([display_date(F.expr(moment)) for moment in moments])
+    assert_rows(shown, [("03/09/2024", "03/09/2024", "03/10/2024 02:30:00")])
+
+
 def test_months_and_years_are_cut_toward_zero(spark):
     days = [date(2024, 10, 28), date(2023, 9, 15), date(2023, 9, 14)]
     starts = spark.createDataFrame(list(zip(days)), "vacant_since date")

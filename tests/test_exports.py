@@ -109,6 +109,7 @@ def test_a_bad_folder_is_rejected_with_its_reason_and_the_others_finish(spark, t
     folders = {
         "good": downloads() | {"data.xlsx": b"damaged", "data (1).xlsx": downloads()["data.xlsx"]},
         "late/ & odd=name": late,
+        "é" * 300: downloads(),
         "leased": downloads(leases=[{"site_no": "T1", "is_active": "Yes"}]),
         "incomplete": {name: content for name, content in downloads().items() if name != NAMES["needs"]},
         "damaged": downloads() | {NAMES["deals"]: b'Site Number,"'},
@@ -117,7 +118,7 @@ def test_a_bad_folder_is_rejected_with_its_reason_and_the_others_finish(spark, t
     area, output = landing(tmp_path / "in", folders), tmp_path / "out"
     for _ in range(2):
         reports = jobs.vacancy_report_from_exports(spark, area, str(output))
-    reported = [("good", "T1", False), ("late/ & odd=name", "T1", True)]
+    reported = [("good", "T1", False), ("late/ & odd=name", "T1", True), ("é" * 300, "T1", False)]
     assert_rows(reports.select("folder", "site_no", "used_fallback"), reported)
     assert_rows(
         spark.read.parquet(f"{output}/rejected_folders").select("folder", "kind", "reason"),
@@ -125,7 +126,7 @@ def test_a_bad_folder_is_rejected_with_its_reason_and_the_others_finish(spark, t
     )
     requests = sorted(output.glob("folder_requests/20240913/folder=*/*.csv"))
     request = 'SiteNumber,SiteName,Latitude,Longitude,Radius\nT1,"Oak, Hill",,,0.5\n'
-    assert [file.read_text() for file in requests] == [request, request]
+    assert [file.read_text() for file in requests] == [request] * 3
 
 
 def test_loose_files_in_folders_are_a_landing_area_too(spark, tmp_path):

@@ -45,7 +45,7 @@ def test_pairs_within(spark, radius):
     assert_rows(pairs.select("probe", "target", "distance"), expected)
 
 
-@pytest.mark.parametrize(("target_count", "leaf_size"), [(600, 128), (600, 4), (2, 128)])
+@pytest.mark.parametrize(("target_count", "leaf_size"), [(600, nearest.LEAF_SIZE), (600, 4), (2, nearest.LEAF_SIZE)])
 def test_nearest_neighbors(spark, monkeypatch, target_count, leaf_size):
     monkeypatch.setattr(nearest, "LEAF_SIZE", leaf_size)
     probes, targets = scatter(3, 150), scatter(4, target_count)

@@ -4,9 +4,10 @@ import random
 
 import pytest
 
+from idlemast.operators import graph
 from idlemast.operators.graph import connected_components, follow_links
 from tests.brute_force import components, groups_of
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -31,6 +32,21 @@ def test_links_are_followed_through_long_chains_forks_loops_and_dead_ends(spark)
     assert_rows(follow_links(links, "node", "parent"), expected)
 
 
+def test_a_parent_of_half_the_nodes_is_split_over_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k"})
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
+    materialize, plans = graph.materialize, []
+
+    def run_and_record(paths):
+        paths.toArrow()
+        plans.append(plan_of(paths))
+        return materialize(paths)
+
+    monkeypatch.setattr(graph, "materialize", run_and_record)
+    follow_links(spark.range(20_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS parent"), "id", "parent")
+    assert any("skew=true" in plan for plan in plans)
+
+
 def test_components_are_found_even_when_tiles_scatter_every_edge(spark):
     draw = random.Random(3)
     edges = [(node, node + 1) for node in range(400)] + [(-5, -node) for node in range(6, 200)]
