@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 from typing import get_args
@@ -21,6 +22,7 @@ _JOB_OPTIONS = {
     "since": {**_DAY, "help": "the first month of the history"},
     "learn_before": {**_DAY, "help": "learn from the deals closed before this day"},
     "redo": {**_DAY, "nargs": "+", "help": "finished days to compute again"},
+    "budget": {"type": float, "metavar": "AMOUNT", "help": "the money available for new removals"},
     "seed": {"type": int, "help": "the seed of the random choices"},
 }
 _RULE_OPTIONS = {
@@ -40,6 +42,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             options["rules"] = Rules(**overrides)
         except ValueError as error:
             parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("idlemast").setLevel(logging.INFO)
     try:
         result = job(build_session(), data_dir, **options)
     except MissingColumnsError as error:
@@ -54,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("idlemast", description="Find, explain and act on vacant telecom towers.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in sorted(catalog.jobs().items()):
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "'")
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description, argument_default=argparse.SUPPRESS)
         command.set_defaults(job=job)

@@ -15,9 +15,9 @@ AXES = ("x", "y", "z")
 POSITION = ("latitude", "longitude")
 
 
-def has_position() -> Column:
-    """``latitude`` and ``longitude`` name a point on Earth. Null, NaN and impossible values do not."""
-    return F.expr("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+def has_position(latitude: str = "latitude", longitude: str = "longitude") -> Column:
+    """The two columns name a point on Earth. Null, NaN and impossible values do not."""
+    return F.expr(f"{latitude} BETWEEN -90 AND 90 AND {longitude} BETWEEN -180 AND 180")
 
 
 def cartesian(radius: float = EARTH_RADIUS_MILES) -> dict[str, Column]:
@@ -34,7 +34,8 @@ def haversine_miles(latitude: str, longitude: str, other_latitude: str, other_lo
     north = f"pow(sin(radians({other_latitude} - {latitude}) / 2), 2)"
     east = f"pow(sin(radians({other_longitude} - {longitude}) / 2), 2)"
     haversine = f"{north} + cos(radians({latitude})) * cos(radians({other_latitude})) * {east}"
-    return F.expr(f"2 * {EARTH_RADIUS_MILES}D * asin(least(1D, sqrt({haversine})))")
+    # Between opposite points the root can come out a hair above 1, where the arc sine is not defined.
+    return F.expr(f"2 * {EARTH_RADIUS_MILES}D * nanvl(asin(sqrt({haversine})), pi() / 2)")
 
 
 def chord_miles(surface_miles: float) -> float:

@@ -28,6 +28,12 @@ def folded_key(column: str) -> Column:
     return F.translate(F.trim(column), ascii_lowercase, ascii_uppercase)
 
 
+def tidy_flag(column: str) -> Column:
+    """A flag or a status in the spelling that the rules expect, if it differs from one only in case or outer spaces."""
+    folded = folded_key(column)
+    return F.coalesce(*[F.when(folded == word.upper(), word) for word in ("Yes", "No", "Built")], column)
+
+
 def major_carrier(column: str, rules: Rules) -> Column:
     """The column prefix of the major carrier that a deal or a lease names, else null."""
     name = F.col(column)

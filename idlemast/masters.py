@@ -66,8 +66,12 @@ class SiteMaster(KeyedTable):
         super().__init__(spark, path, ["site_no"])
 
     def merge(self, exports: DataFrame) -> None:
-        """Upsert one or several whole exports, in any order."""
-        self.commit(archive.site_master_rows(exports, self.read() if self.versions() else None))
+        """Upsert each of the whole exports that the table hasn't seen yet, all in one pass and in any order."""
+        stored = self.read() if self.versions() else None
+        if stored is not None:
+            merged_days = stored.select(F.explode("export_dates")).distinct().collect()
+            exports = exports.where(~F.col("export_date").isin([day for (day,) in merged_days]))
+        self.commit(archive.site_master_rows(exports, stored))
 
     def towers(self, current_export: date) -> DataFrame:
         """Each tower with when and how often it was listed, and its values in the last export that held it."""

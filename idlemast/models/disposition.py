@@ -21,8 +21,7 @@ class Assumptions:
     """What the tables don't tell. The defaults are rough figures that a planner should replace with their own.
 
     Attributes:
-        budget: The money available for new removals. Without it, ``budget_share`` applies.
-        budget_share: The budget as a share of what all worthwhile removals together would cost.
+        budget_share: Where no budget is given, the share of all worthwhile removals' cost that can be funded.
         horizon_months: How far ahead cash flows are counted.
         yearly_discount: The continuous rate at which later cash counts for less.
         marketing_cost: The one-off cost of marketing a tower.
@@ -33,7 +32,6 @@ class Assumptions:
         removal_months: How long expenses go on after a removal is decided.
     """
 
-    budget: float | None = None
     budget_share: float = 0.5
     horizon_months: int = 120
     yearly_discount: float = 0.08
@@ -69,7 +67,7 @@ def portfolio_norms(leases: DataFrame, financials: DataFrame, deals: DataFrame)
     return Norms(*[float(row[0] or 0) for row in together(leases.sparkSession, *[figure.first for figure in figures])])
 
 
-def plan_actions(towers: DataFrame, norms: Norms, assumptions: Assumptions) -> DataFrame:
+def plan_actions(towers: DataFrame, norms: Norms, assumptions: Assumptions, budget: float | None = None) -> DataFrame:
     """Choose an ``action`` for each report row, given its three-year lease ``chance``, and give the ``reason``.
 
     Each option is valued as discounted cash over the horizon. Removals that beat keeping the tower are funded in
@@ -91,10 +89,10 @@ def plan_actions(towers: DataFrame, norms: Norms, assumptions: Assumptions) -> D
     worthwhile = "removal_gain > 0 AND NOT has_deal AND NOT under_way"
     best_first = [F.expr("try_divide(double(removal_gain), removal_cost)").desc(), "site_no"]
     queued = with_running_sums(valued, [], best_first, {"asked": F.expr(f"if({worthwhile}, removal_cost, 0)")})
-    budget = f"{assumptions.budget_share} * asked_total" if assumptions.budget is None else assumptions.budget
+    available = f"{assumptions.budget_share} * asked_total" if budget is None else f"double('{budget:f}')"
     reason = f"""
         CASE WHEN under_way THEN 'removal_under_way' WHEN has_deal THEN 'deal_in_progress'
-             WHEN {worthwhile} THEN if(asked <= {budget}, 'removal_pays', 'over_budget') ELSE 'keeping_pays' END
+             WHEN {worthwhile} THEN if(asked <= {available}, 'removal_pays', 'over_budget') ELSE 'keeping_pays' END
     """
     action = """
         CASE WHEN reason IN ('removal_under_way', 'removal_pays') THEN 'remove'

@@ -4,14 +4,16 @@ from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlemast.functions import predicates
 from idlemast.functions.dates import day_of, lookback_cutoff
+from idlemast.functions.geo import POSITION, has_position, haversine_miles
 from idlemast.functions.money import TOTAL
-from idlemast.functions.text import folded_key, quoted
-from idlemast.operators.keyed import first_per_key, salted_join, with_keys
+from idlemast.functions.text import folded_key, quoted, tidy_flag
+from idlemast.operators import changes, vacancy
+from idlemast.operators.keyed import first_per_group, first_per_key, salted_join, with_keys
 from idlemast.operators.ordered import with_running_sums
 from idlemast.rules import DEFAULT_RULES, Rules
 from idlemast.schemas import EXPENSE_LINES, OPERATING_EXPENSES
@@ -25,6 +27,13 @@ _IDENTITIES = {
     "monthly_site_tcf_incl_cam": "monthly_site_tcf + monthly_cam",
 }
 
+# The slips by which positions get entered wrongly, each with the latitude and longitude that undo it.
+_POSITION_REPAIRS = {
+    "swapped": ("longitude", "latitude"),
+    "unsigned": ("latitude", "-longitude"),
+    "swapped_and_unsigned": ("longitude", "-latitude"),
+}
+
 
 def orphan_site_keys(sites: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, the site numbers that the tower list lacks, each with the tower that was probably meant."""
@@ -127,3 +136,54 @@ def expense_outliers(sites: DataFrame, financials: DataFrame, spreads: int = 3)
         .where(f"amount > q3 + {spreads} * (q3 - q1)")
         .select("site_no", "peers.expense", "peers.structure_type", "amount", "q1", "q3")
     )
+
+
+def spelling_impact(sites: DataFrame, leases: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How the report would change if slips of case and spacing in site numbers and flags were corrected.
+
+    One row per corrected site number that would enter or leave, with what keeps it out on the other side.
+    """
+
+    def corrected(rows: DataFrame, keys: list[str], flags: list[str]) -> DataFrame:
+        return rows.withColumns({key: folded_key(key) for key in keys} | {flag: tidy_flag(flag) for flag in flags})
+
+    sites_after = corrected(sites, ["site_no", "site_cluster_name"], ["status_of_progress", "display_on_web"])
+    after = vacancy.exclusion_reasons(sites_after, corrected(leases, ["site_no"], ["is_active"]), as_of, rules)
+    # Where several spellings become one number, the one that got furthest through the rules stands for it.
+    progress = F.array_position(F.lit([*vacancy.EXCLUSIONS, vacancy.REPORTED]), F.col("outcome"))
+    spellings = vacancy.exclusion_reasons(sites, leases, as_of, rules).groupBy(folded_key("site_no").alias("site_no"))
+    return changes.change_reasons(spellings.agg(F.max_by("outcome", progress).alias("outcome")), after)
+
+
+def misplaced_towers(sites: DataFrame, miles_from_town: float = 100) -> DataFrame:
+    """Towers without a usable position or far from their town, with the ``fault`` and any repair that explains it.
+
+    A town's center is the middle of the one-degree cell that holds most of its towers, which stray positions
+    can't drag away as they would a mean.
+    """
+    town = ["state", "city"]
+    towers = materialize(first_per_key(sites, "site_no").select("site_no", *town, *POSITION))
+    cell = [F.expr(f"floor({axis}) + 0.5D AS town_{axis}") for axis in POSITION]
+    cells = towers.where(has_position()).groupBy(*town, *cell).count()
+    centers = first_per_group(cells, town, [F.desc("count"), "town_latitude", "town_longitude"])
+
+    def is_in_town(latitude: str, longitude: str) -> Column:
+        miles = haversine_miles(f"({latitude})", f"({longitude})", "town_latitude", "town_longitude")
+        return has_position(latitude, longitude).eqNullSafe(True) & (miles <= miles_from_town)
+
+    repairs = [
+        F.when(is_in_town(north, east), F.expr(f"struct('{fault}' AS fault, {north} AS north, {east} AS east)"))
+        for fault, (north, east) in _POSITION_REPAIRS.items()
+    ]
+    return (
+        salted_join(towers, centers, town, "left", spread_by=["site_no"])
+        .where(~is_in_town(*POSITION))
+        .withColumn("repair", F.coalesce(*repairs))
+        .selectExpr(
+            "site_no",
+            *POSITION,
+            "coalesce(repair.fault, if(latitude IS NULL OR longitude IS NULL, 'missing', 'unexplained')) AS fault",
+            "repair.north AS suggested_latitude",
+            "repair.east AS suggested_longitude",
+        )
+    )

@@ -15,6 +15,7 @@ from idlemast.workspace import output_folder, together
 
 _HISTORY_START = date(2014, 1, 1)
 _FIRST_TEST_DEAL = date(2023, 1, 1)
+_DEFAULT_ASSUMPTIONS = disposition.Assumptions()
 
 
 def lease_likelihood(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY) -> DataFrame:
@@ -75,7 +76,8 @@ def lease_or_remove_plan(
     data_dir: str,
     as_of: date = EXPORT_DAY,
     rules: Rules = DEFAULT_RULES,
-    assumptions: disposition.Assumptions = disposition.Assumptions(),
+    budget: float | None = None,
+    assumptions: disposition.Assumptions = _DEFAULT_ASSUMPTIONS,
 ) -> DataFrame:
     """For every vacant tower, whether to market, hold or remove it, within a budget for removals."""
     inputs = report_inputs(spark, data_dir)
@@ -85,4 +87,4 @@ def lease_or_remove_plan(
         lambda: leasing.lease_chances(inputs.sites, inputs.leases, inputs.needs, as_of),
         lambda: disposition.portfolio_norms(inputs.leases, inputs.financials, inputs.deals),
     )
-    return disposition.plan_actions(towers.join(chances, "site_no"), norms, assumptions)
+    return disposition.plan_actions(towers.join(chances, "site_no"), norms, assumptions, budget)

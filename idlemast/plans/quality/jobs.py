@@ -54,3 +54,16 @@ def duplicate_tower_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Towers entered under two numbers, of which one can look vacant while its twin holds the leases."""
     tables = Tables(spark, data_dir)
     return geography.duplicate_tower_candidates(tables.sites, tables.leases)
+
+
+def spelling_impact(
+    spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The towers that are in or out of the report only because a site number or a flag is miswritten."""
+    tables = Tables(spark, data_dir)
+    return audits.spelling_impact(tables.sites, tables.leases, as_of, rules)
+
+
+def misplaced_towers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Towers whose missing, swapped or unsigned coordinates send the proximity search to the wrong place."""
+    return audits.misplaced_towers(Tables(spark, data_dir).sites)

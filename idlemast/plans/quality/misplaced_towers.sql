@@ -1,0 +1,23 @@
+WITH towers AS ${first_site_rows},
+centers AS (
+    SELECT state, city, floor(latitude) + 0.5 AS north, floor(longitude) + 0.5 AS east FROM towers
+    WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
+    GROUP BY 1, 2, 3, 4
+    QUALIFY row_number() OVER (PARTITION BY state, city ORDER BY count(*) DESC, north, east) = 1),
+readings AS (
+    SELECT site_no, north, east, unnest(range(4)) AS attempt,
+           unnest([NULL, 'swapped', 'unsigned', 'swapped_and_unsigned']) AS fault,
+           unnest([latitude, longitude, latitude, longitude]) AS lat,
+           unnest([longitude, latitude, -longitude, -latitude]) AS lon
+    FROM towers LEFT JOIN centers USING (state, city)),
+accepted AS (
+    FROM readings
+    WHERE CASE WHEN abs(lat) <= 90 AND abs(lon) <= 180 THEN coalesce(
+        sin(radians(lat)) * sin(radians(north)) + cos(radians(lat)) * cos(radians(north)) * cos(radians(lon - east))
+            >= cos(100 / 3958.8), attempt = 0) END
+    QUALIFY row_number() OVER (PARTITION BY site_no ORDER BY attempt) = 1)
+SELECT site_no, latitude, longitude,
+       coalesce(fault, if(latitude IS NULL OR longitude IS NULL, 'missing', 'unexplained')) AS fault,
+       lat AS suggested_latitude, lon AS suggested_longitude
+FROM towers LEFT JOIN accepted USING (site_no)
+WHERE attempt IS DISTINCT FROM 0

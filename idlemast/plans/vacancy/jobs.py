@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from idlemast.functions.geo import POSITION
 from idlemast.functions.predicates import in_portfolio
-from idlemast.operators import vacancy
+from idlemast.operators import lookback, vacancy
 from idlemast.plans import EXPORT_DAY
 from idlemast.rules import DEFAULT_RULES, Rules
 from idlemast.schemas import DURATION_COLUMNS
@@ -89,3 +89,17 @@ def exclusion_funnel(
 ) -> DataFrame:
     """How many towers each rule removes on the way from the whole tower list to the report."""
     return vacancy.exclusion_funnel(exclusion_reasons(spark, data_dir, as_of, rules))
+
+
+def towers_aging_in(
+    spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The towers that only a recent start or notice keeps out of the report, and the day on which each will enter."""
+    tables = Tables(spark, data_dir)
+    return lookback.towers_aging_in(tables.sites, tables.leases, as_of, rules)
+
+
+def lookback_sensitivity(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY) -> DataFrame:
+    """How many towers the report would hold with each lookback from 0 to 36 months, to show what that choice does."""
+    tables = Tables(spark, data_dir)
+    return lookback.lookback_sensitivity(tables.sites, tables.leases, as_of)

@@ -1,5 +1,6 @@
 """CSV files that Spark reads and writes itself, with settings under which any text survives the trip."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,6 +13,8 @@ from idlemast.sources.exports import with_typed_cells
 from idlemast.sources.outputs import replacing
 from idlemast.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 _KEEP_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
 
@@ -20,6 +23,7 @@ def write_csv(rows: DataFrame, output_dir: str, name: str, partition_by: Sequenc
     """Write CSV files with a header as the output ``name``, in place of an earlier run's, and return their folder."""
     folder = f"{output_dir}/{name}"
     replacing(rows, partition_by).options(**_DIALECT, **_KEEP_TEXT).csv(folder)
+    log.info("Wrote %s", folder)
     return folder
 
 

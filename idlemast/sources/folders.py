@@ -1,7 +1,9 @@
 """The few folder operations that Spark's reader and writer lack, on any file system that Spark can reach."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _COMPLETE = "_SUCCESS"
 
@@ -36,16 +38,21 @@ def complete_partitions(spark: SparkSession, folder: str, column: str) -> list[s
     ]
 
 
-def remove_scratch(spark: SparkSession, scratch: str) -> None:
-    """Remove a scratch folder that ``materialize`` made in this run."""
-    file_system, location = _locate(spark, scratch)
-    file_system.delete(location, True)
+class Scratch:
+    """A table that this run writes under a new, random name. It is the only thing that the library ever removes."""
+
+    def __init__(self, rows: DataFrame, parent: str) -> None:
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(self.path)
+        self._file_system, self._location = _locate(rows.sparkSession, self.path)
 
+    def remove(self) -> None:
+        """Remove the table now."""
+        self._file_system.delete(self._location, True)
 
-def remove_scratch_on_exit(spark: SparkSession, scratch: str) -> None:
-    """Have a scratch folder that ``materialize`` has just made removed when the application ends."""
-    file_system, location = _locate(spark, scratch)
-    file_system.deleteOnExit(location)
+    def remove_on_exit(self) -> None:
+        """Have the table removed when the application ends."""
+        self._file_system.deleteOnExit(self._location)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

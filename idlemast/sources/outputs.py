@@ -4,6 +4,7 @@ Each result has a subfolder of its own, ``<name>/as_of=<date>``. A rerun writes
 nothing else, so a job that was stopped halfway is repaired by starting it again.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from idlemast.sources import folders
 
+log = logging.getLogger(__name__)
+
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -34,6 +37,7 @@ def publish(rows: DataFrame, output_dir: str, name: str, as_of: date) -> DataFra
     """Write ``rows`` as Parquet under their name and date, and return them as read back from there."""
     folder = f"{output_dir}/{name}/as_of={as_of}"
     replacing(rows).parquet(folder)
+    log.info("Wrote %s", folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -52,6 +56,7 @@ def publish_days(rows: DataFrame, output_dir: str, name: str, days: Sequence[dat
     replacing(rows, ["as_of"]).option("partitionOverwriteMode", "dynamic").parquet(f"{output_dir}/{name}")
     for folder in day_folders:
         folders.mark_complete(spark, folder)
+        log.info("Wrote %s", folder)
 
 
 def published_days(spark: SparkSession, output_dir: str, name: str) -> set[date]:

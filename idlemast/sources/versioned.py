@@ -4,6 +4,7 @@ A version is one subfolder, ``version=<n>``, and counts only once its write has
 number again repeats the write, which makes a replayed batch harmless. A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from idlemast.operators.keyed import first_per_group
 from idlemast.sources import folders
 from idlemast.sources.outputs import replacing
 
+log = logging.getLogger(__name__)
+
 DELETED = "_deleted"
 
 
@@ -34,6 +37,7 @@ class AppendTable:
         if version is None:
             version = max(self.versions(), default=-1) + 1
         replacing(rows).parquet(f"{self.path}/version={version}")
+        log.info("Wrote version %d of %s", version, self.path)
         self._written_schema = rows.schema
         return version
 

@@ -11,9 +11,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from idlemast.sources import folders
+from idlemast.sources.folders import Scratch
 
-_SCRATCH_IN_SCOPE: ContextVar[list[str]] = ContextVar("scratch_in_scope")
+_SCRATCH_IN_SCOPE: ContextVar[list[Scratch]] = ContextVar("scratch_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """Where a job writes: the folder its caller chose, or else a new one on shared storage."""
-    return str(chosen).rstrip("/") if chosen else _new_folder(spark, job)
+    return str(chosen).rstrip("/") if chosen else f"{shared_folder(spark)}/idlemast/{job}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -44,13 +44,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     than the one that made the rows.
     """
     spark = spark or rows.sparkSession
-    scratch = _new_folder(spark, "scratch")
-    rows.write.mode("errorifexists").parquet(scratch)
+    scratch = Scratch(rows, f"{shared_folder(spark)}/idlemast")
     if (made_in_scope := _SCRATCH_IN_SCOPE.get(None)) is None:
-        folders.remove_scratch_on_exit(spark, scratch)
+        scratch.remove_on_exit()
     else:
         made_in_scope.append(scratch)
-    return spark.read.schema(rows.schema).parquet(scratch)
+    return spark.read.schema(rows.schema).parquet(scratch.path)
 
 
 @contextmanager
@@ -63,7 +62,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _SCRATCH_IN_SCOPE.reset(outer)
         for scratch in made_in_scope:
-            folders.remove_scratch(spark, scratch)
+            scratch.remove()
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -71,7 +70,3 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
-
-
-def _new_folder(spark: SparkSession, purpose: str) -> str:
-    return f"{shared_folder(spark)}/idlemast/{purpose}-{uuid.uuid4().hex}"

@@ -156,6 +156,7 @@ class _OddValues(random.Random):
         return self.position() | {
             "site_no": site_no,
             "site_name": self.choice(self.NAMES),
+            "city": "Oakton",
             "status_of_progress": self.mostly(self.choice(["Built", "Built", None]), "built", "Planned", ""),
             "site_cluster_name": self.mostly(site_no, None, "T999", *self.choices(self.towers[:40], k=8)),
             "date_start": self.mostly(self.moment(slice(10)), None, self.moment()),

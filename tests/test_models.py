@@ -11,7 +11,7 @@ import pytest
 
 import idlemast
 from idlemast import catalog
-from idlemast.models import disposition, territories
+from idlemast.models import territories
 from idlemast.plans.outlook import jobs
 from idlemast.schemas import OPERATING_EXPENSES
 from tests.comparing import assert_rows, rows_of, run_sql
@@ -179,7 +179,7 @@ def test_need_scores_cover_every_tower_and_predict_held_out_ones(spark, sample_t
 @pytest.mark.parametrize(("tables", "budget"), [("sample_tables", 500_000), ("odd_tables", 100_000), ("odd_tables", 0)])
 def test_the_plan_spends_its_budget_on_the_best_removals(request, spark, tables, budget):
     folder = request.getfixturevalue(tables)
-    plan = frame_of(jobs.lease_or_remove_plan(spark, folder, assumptions=disposition.Assumptions(budget=budget)))
+    plan = frame_of(jobs.lease_or_remove_plan(spark, folder, budget=budget))
     report = run_sql(catalog.specification("vacancy_report"), folder).to_pandas()
     assert sorted(plan.site_no) == sorted(report.site_no) and not plan.isna().any(axis=None)
     plan = plan.merge(report[["site_no", "open_deals"]]).astype({"removal_cost": float, "budget_used": float})

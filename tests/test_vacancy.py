@@ -1,12 +1,12 @@
 """The vacancy rules and the comparison of two lists, against results worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 
 import idlemast
 from idlemast import MissingColumnsError, Rules
-from idlemast.operators import changes, vacancy
+from idlemast.operators import changes, lookback, vacancy
 from idlemast.schemas import DURATION_COLUMNS
 from idlemast.sources.tables import Tables
 from tests.comparing import assert_rows, rows_of
@@ -114,6 +114,14 @@ def test_exclusion_reasons(sites, leases):
     assert_rows(excluded, expected)
 
 
+@pytest.mark.parametrize("noticed", [datetime(2023, 8, 28), datetime(2023, 8, 28, 9), datetime(2023, 8, 31)], ids=str)
+def test_a_tower_ages_into_the_report_on_exactly_the_predicted_day(spark, leases, noticed):
+    sites = spark.createDataFrame(as_arrow("sites", [vacant_tower("A", othvr_date=noticed)]))
+    enters_on = lookback.towers_aging_in(sites, leases, AS_OF).first().enters_on
+    assert keys_of(idlemast.report_sites(sites, leases, enters_on)) == "A"
+    assert keys_of(idlemast.report_sites(sites, leases, enters_on - timedelta(days=1))) == ""
+
+
 def test_missing_columns_are_named(sites, leases):
     with pytest.raises(MissingColumnsError, match="leases lacks is_active, termination_date"):
         idlemast.vacant_sites(sites, leases.drop("is_active", "termination_date"), AS_OF)
