@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlemast.operators import archive, vacancy
-from idlemast.operators.keyed import first_per_group, first_per_key, salted_join
+from idlemast.operators.keyed import first_per_group, first_per_key, matching, salted_join
 from idlemast.rules import DEFAULT_RULES, Rules
 from idlemast.sources.versioned import DELETED, KeyedTable
 from idlemast.workspace import materialize
@@ -134,7 +134,7 @@ class VacancyTable(KeyedTable):
         unidentified = self.lease_export.where("lease_id IS NULL").select("src_order", *archive.LEASE_STATE)
         current = leases.live().selectExpr("lease_id AS src_order", *archive.LEASE_STATE).union(unidentified)
         before = self.read().join(towers, "site_no", "left_semi")
-        after = self._judge(*[salted_join(rows, towers, ["site_no"], "left_semi") for rows in (self.sites, current)])
+        after = self._judge(*[matching(rows, towers, ["src_order"]) for rows in (self.sites, current)])
         changes = self._compare(before, after).where("action <> 'unchanged'")
         self.commit(changes.selectExpr("site_no", *self._VALUES, f"action = 'deleted' AS {DELETED}"), pending[-1])
 

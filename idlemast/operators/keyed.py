@@ -9,6 +9,7 @@ SALT = "_salt"
 SLICE_ROWS = 50_000
 MAX_SLICES = 10_000
 MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def top_per_group(
@@ -40,6 +41,19 @@ def with_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.where(_all_present(keys))
 
 
+def matching(rows: DataFrame, wanted: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """The rows whose key is among the distinct rows of ``wanted``, which has the key columns and no others.
+
+    The keys are measured first. If they are few, they are broadcast and ``rows`` isn't shuffled at all, which is
+    what keeps a small change to a large table cheap. Otherwise the join is salted.
+    """
+    keys = wanted.columns
+    size = wanted.agg(F.sum(F.octet_length(F.concat_ws("", *keys)) + 16 * len(keys))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(wanted), keys, "left_semi")
+    return salted_join(rows, wanted, keys, "left_semi", spread_by)
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,

@@ -26,19 +26,23 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        # The one writer knows these once it has written, and needn't ask the file system in every batch.
+        self._written_versions: list[int] | None = None
         self._written_schema: StructType | None = None
 
     def versions(self, before: int | None = None) -> list[int]:
         """The finished versions in order, or only those below ``before``."""
-        return self._numbers("version", before)
+        return _below(self._written_versions or self._listed("version"), before)
 
     def commit(self, rows: DataFrame, version: int | None = None) -> int:
         """Write ``rows`` as the given version, or as the next one, and return its number."""
+        finished = self.versions()
         if version is None:
-            version = max(self.versions(), default=-1) + 1
+            version = max(finished, default=-1) + 1
+        self._written_versions = None
         replacing(rows).parquet(f"{self.path}/version={version}")
         log.info("Wrote version %d of %s", version, self.path)
-        self._written_schema = rows.schema
+        self._written_versions, self._written_schema = sorted({*finished, version}), rows.schema
         return version
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -55,9 +59,8 @@ class AppendTable:
         reader = self.spark.read.schema(self._written_schema) if self._written_schema else self.spark.read
         return reader.parquet(*[f"{self.path}/{subfolder}" for subfolder in subfolders])
 
-    def _numbers(self, column: str, before: int | None) -> list[int]:
-        numbers = sorted(map(int, folders.complete_partitions(self.spark, self.path, column)))
-        return [number for number in numbers if before is None or number < before]
+    def _listed(self, kind: str) -> list[int]:
+        return sorted(map(int, folders.complete_partitions(self.spark, self.path, kind)))
 
 
 class KeyedTable(AppendTable):
@@ -79,7 +82,7 @@ class KeyedTable(AppendTable):
             version = max(earlier, default=-1) + 1
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         super().commit(rows.withColumns({DELETED: deleted, "_version": F.lit(version).cast("bigint")}), version)
-        if (len(earlier) + 1) % self.snapshot_every == 0 and version not in self._numbers("snapshot", None):
+        if (len(earlier) + 1) % self.snapshot_every == 0 and version not in self._listed("snapshot"):
             replacing(self._merged(version + 1)).parquet(f"{self.path}/snapshot={version}")
         return version
 
@@ -92,7 +95,7 @@ class KeyedTable(AppendTable):
         return self._merged(before).drop("_version")
 
     def _merged(self, before: int | None) -> DataFrame:
-        versions, snapshots = self.versions(before), self._numbers("snapshot", before)
+        versions, snapshots = self.versions(before), _below(self._listed("snapshot"), before)
         if snapshots:
             base = self._scan([f"snapshot={snapshots[-1]}"])
             later = [version for version in versions if version > snapshots[-1]]
@@ -112,3 +115,7 @@ def written_once(rows: DataFrame, path: str) -> DataFrame:
     if not table.versions():
         table.commit(rows, 0)
     return table.read()
+
+
+def _below(numbers: list[int], limit: int | None) -> list[int]:
+    return [number for number in numbers if limit is None or number < limit]

@@ -7,7 +7,7 @@ from idlemast.functions import predicates
 from idlemast.functions.dates import day_of
 from idlemast.functions.text import or_none
 from idlemast.masters import LeaseTable
-from idlemast.operators.keyed import first_per_key, salted_join, with_keys
+from idlemast.operators.keyed import first_per_key, matching, salted_join, with_keys
 from idlemast.operators.ordered import asof_join, with_previous
 from idlemast.rules import DEAL_WON
 from idlemast.sources.versioned import DELETED, AppendTable, KeyedTable, written_once
@@ -37,20 +37,18 @@ class SiteOccupancy(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         self.leases.merge(batch, version)
         towers = self.leases.towers_touched([version])
-        leases = salted_join(self.leases.live(), towers, ["site_no"], "left_semi", spread_by=["lease_id"])
-        # A row without a lease gives a tower that has lost all its leases a group, and so its removal.
-        self.table.commit(self._positions(leases.unionByName(towers, allowMissingColumns=True)), version)
+        current = towers.join(self._positions(matching(self.leases.live(), towers, ["lease_id"])), "site_no", "left")
+        self.table.commit(current.withColumn(DELETED, F.isnull("live_leases")), version)
 
     @staticmethod
     def _positions(leases: DataFrame) -> DataFrame:
         counts = leases.groupBy("site_no").agg(
-            F.count("lease_id").alias("live_leases"),
+            F.count("*").alias("live_leases"),
             F.count_if(predicates.is_active()).alias("active_leases"),
-            F.count_if(F.isnotnull("lease_id") & predicates.is_open_ended()).alias("open_ended_leases"),
+            F.count_if(predicates.is_open_ended()).alias("open_ended_leases"),
             F.max("termination_date").alias("latest_termination"),
         )
-        all_ended = "active_leases = 0 AND open_ended_leases = 0 AS all_ended"
-        return counts.selectExpr("*", all_ended, f"live_leases = 0 AS {DELETED}")
+        return counts.withColumn("all_ended", F.expr("active_leases = 0 AND open_ended_leases = 0"))
 
 
 class LeaseTransitions(StreamJob):
@@ -85,8 +83,7 @@ class LeaseTransitions(StreamJob):
         touched = arrived.select("lease_id").distinct()
         updates = arrived.withColumn("logged_from", F.lit(None).cast("string"))
         if self.table.versions(before=version):
-            logged = self.table.read_with_deleted(before=version).drop(DELETED)
-            logged = salted_join(logged, touched, ["lease_id"], "left_semi", spread_by=["update_id"])
+            logged = matching(self.table.read_with_deleted(before=version).drop(DELETED), touched, ["update_id"])
             logged = materialize(logged.withColumnRenamed("from_state", "logged_from"))
             updates = updates.join(logged, "update_id", "left_anti").unionByName(logged)
         # An opening state has no time, so it sorts before its lease's updates.
@@ -120,12 +117,12 @@ class DailyLeaseActivity(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         ending = predicates.is_inactive() & ~predicates.is_open_ended()
-        sort = F.when(self.late, "late").when(F.expr("op = 'delete'"), "delete").when(ending, "ending")
-        updates = stream.withColumns({"change_day": day_of("changed_at"), "sort": sort.otherwise("other")})
+        kind = F.when(self.late, "late").when(F.expr("op = 'delete'"), "delete").when(ending, "ending")
+        updates = stream.withColumns({"change_day": day_of("changed_at"), "kind": kind.otherwise("other")})
         marks = updates.select(
             "change_day",
             or_none("tenant"),
-            F.expr("stack(2, sort, update_id, if(sort = 'late', NULL, 'lease'), lease_id) AS (mark, id)"),
+            F.expr("stack(2, kind, update_id, if(kind = 'late', NULL, 'lease'), lease_id) AS (mark, id)"),
         )
         return (
             first_deliveries(marks.where("mark IS NOT NULL"))
@@ -179,7 +176,7 @@ class DealActivation(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, within_days: int = 180) -> None:
         super().__init__(spark, output_dir)
         self.within_days = within_days
-        self.activations = AppendTable(spark, f"{output_dir}/lease_activations")
+        self.activations = KeyedTable(spark, f"{output_dir}/lease_activations", ["update_id"])
         self.table = KeyedTable(spark, f"{output_dir}/activated_deals", ["deal_order"])
 
     @classmethod
@@ -194,14 +191,13 @@ class DealActivation(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         events = materialize(batch, self.spark)
         deals = events.where("deal_order IS NOT NULL").selectExpr("*", "true AS is_new")
-        activations = events.where("update_id IS NOT NULL").drop("deal_order")
+        activations = events.where("update_id IS NOT NULL").drop("deal_order").distinct()
         self.activations.commit(activations, version)
         if self.table.versions(before=version):
             touched = events.select(*self._KEYS).distinct()
             stored = self.table.read_with_deleted(before=version).selectExpr("*", "closed_at AS at", "false AS is_new")
-            stored = salted_join(stored.select(*deals.columns), touched, self._KEYS, "left_semi", ["deal_order"])
-            deals = deals.unionByName(stored)
-            activations = salted_join(self.activations.read(), touched, self._KEYS, "left_semi", ["update_id"])
+            deals = deals.unionByName(matching(stored.select(*deals.columns), touched, ["deal_order"]))
+            activations = matching(self.activations.read(), touched, ["update_id"])
         self.table.commit(self._new_or_changed(deals, activations), version)
 
     def _new_or_changed(self, deals: DataFrame, activations: DataFrame) -> DataFrame:

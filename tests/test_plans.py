@@ -5,11 +5,11 @@ import re
 import pytest
 
 import idlemast
-from idlemast.operators import vacancy
+from idlemast.operators import keyed, vacancy
 from idlemast.plans.exports.jobs import dated_snapshot
 from idlemast.plans.history.jobs import vacancy_changes
 from idlemast.plans.inputs import report_inputs
-from tests.comparing import plan_of
+from tests.comparing import assert_rows, plan_of
 from tests.portfolios import AS_OF
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -35,6 +35,15 @@ def test_vacant_towers_without_site_columns_take_one_shuffle_and_no_sort(spark,
     assert "EqualTo(status_of_progress,Built)" in plan
 
 
+@pytest.mark.parametrize(("allowed_bytes", "join"), [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_wanted_keys_are_broadcast_only_if_they_are_small(spark, monkeypatch, allowed_bytes, join):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", allowed_bytes)
+    rows = spark.range(100).selectExpr("string(id % 10) AS site_no", "id")
+    picked = keyed.matching(rows, spark.range(3).selectExpr("string(id) AS site_no"), ["id"])
+    assert re.search(f"{join} .*LeftSemi", plan_of(picked))
+    assert_rows(picked, [(str(n % 10), n) for n in range(100) if n % 10 < 3])
+
+
 def test_only_the_previous_export_is_read_from_the_archive(spark, sample_tables):
     assert plan_of(vacancy_changes(spark, sample_tables)).count("EqualTo(export_date,2024-05-31)") == 2
 
