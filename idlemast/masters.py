@@ -103,7 +103,7 @@ class LeaseHistory(KeyedTable):
 
 
 class VacancyTable(KeyedTable):
-    """The report towers of one day. After lease changes only the towers that they touch are judged again."""
+    """The report towers of one day. After lease changes only the towers that they touch are looked at again."""
 
     _VALUES = ("vacancy_status", "vacant_since", "vacant_days")
 
@@ -121,7 +121,7 @@ class VacancyTable(KeyedTable):
     def start(self) -> None:
         """Write the state that follows from the lease export as version 0, unless the table exists already."""
         if not self.versions():
-            self.commit(self._judge(self.sites, self.lease_export), 0)
+            self.commit(self._vacant(self.sites, self.lease_export), 0)
 
     def refresh(self, leases: LeaseTable) -> None:
         """Catch up with ``leases``. A version here has the number of the last lease version that it reflects."""
@@ -134,7 +134,7 @@ class VacancyTable(KeyedTable):
         unidentified = self.lease_export.where("lease_id IS NULL").select("src_order", *archive.LEASE_STATE)
         current = leases.live().selectExpr("lease_id AS src_order", *archive.LEASE_STATE).union(unidentified)
         before = self.read().join(towers, "site_no", "left_semi")
-        after = self._judge(*[matching(rows, towers, ["src_order"]) for rows in (self.sites, current)])
+        after = self._vacant(*[matching(rows, towers, ["src_order"]) for rows in (self.sites, current)])
         changes = self._compare(before, after).where("action <> 'unchanged'")
         self.commit(changes.selectExpr("site_no", *self._VALUES, f"action = 'deleted' AS {DELETED}"), pending[-1])
 
@@ -142,7 +142,7 @@ class VacancyTable(KeyedTable):
         """Every tower of the first or the current state, with what has happened to it in between."""
         return self._compare(self.read(before=1), self.read())
 
-    def _judge(self, sites: DataFrame, leases: DataFrame) -> DataFrame:
+    def _vacant(self, sites: DataFrame, leases: DataFrame) -> DataFrame:
         return vacancy.report_durations(sites, leases, self.as_of, self.rules).select("site_no", *self._VALUES)
 
     def _towers_of_repeated_leases(self) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from idlemast.functions.dates import day_of
 from idlemast.functions.text import major_carrier, of_carrier
-from idlemast.models.regression import Features, with_probability
+from idlemast.models.regression import Features, Scorer, learn_probability
 from idlemast.models.traits import lease_scale, tower_traits
 from idlemast.operators.keyed import first_per_key, salted_join
 from idlemast.rules import DEAL_LOST, DEAL_WON, DEFAULT_RULES, Rules
-from idlemast.workspace import materialize
+from idlemast.workspace import materialize, together
 
 HORIZON_MONTHS = 36
 
@@ -31,7 +31,9 @@ def lease_likelihood(sites: DataFrame, leases: DataFrame, needs: DataFrame, as_o
     that stood then it gives the ``backtest_chance``, and whether they were ``leased`` afterwards.
     """
     towers = _tower_histories(sites, leases, needs, as_of, horizons_back=2)
-    scored = _with_chance(_with_chance(towers, towers, 1, "backtest_chance"), towers, 0, "chance")
+    then, now = together(towers.sparkSession, lambda: _learn(towers, back=2), lambda: _learn(towers, back=1))
+    backtested = then(_seen(towers, back=1), "backtest_chance")
+    scored = now(_seen(backtested, back=0), "chance")
     return scored.selectExpr(
         "site_no",
         "if(stood_1, view_1.leased, NULL) AS leased",
@@ -43,7 +45,7 @@ def lease_likelihood(sites: DataFrame, leases: DataFrame, needs: DataFrame, as_o
 def lease_chances(sites: DataFrame, leases: DataFrame, needs: DataFrame, as_of: date) -> DataFrame:
     """``site_no`` and ``chance`` of ``lease_likelihood``, without the work of the backtest."""
     towers = _tower_histories(sites, leases, needs, as_of, horizons_back=1)
-    return _with_chance(towers, towers, 0, "chance").select("site_no", "chance")
+    return _learn(towers, back=1)(_seen(towers, back=0), "chance").select("site_no", "chance")
 
 
 def _tower_histories(
@@ -77,10 +79,9 @@ def _view_from(day: Column) -> Column:
     )
 
 
-def _with_chance(rows: DataFrame, towers: DataFrame, back: int, name: str) -> DataFrame:
-    """Learn from the horizon that ended ``back`` horizons ago, and predict the one that began then."""
-    examples = _seen(towers.where(f"stood_{back + 1}"), back + 1)
-    return with_probability(_seen(rows, back), examples, _TOWER_FEATURES, "leased", name)
+def _learn(towers: DataFrame, back: int) -> Scorer:
+    """Learn from how the towers looked ``back`` horizons ago which of them were leased in the horizon after."""
+    return learn_probability(_seen(towers.where(f"stood_{back}"), back), _TOWER_FEATURES, "leased")
 
 
 def _seen(towers: DataFrame, back: int) -> DataFrame:
@@ -112,6 +113,6 @@ def deal_outcomes(
         }
     )
     described = materialize(described)
-    examples, others = described.where("is_example"), described.where("NOT is_example")
-    scored = with_probability(others, examples, _DEAL_FEATURES, "won", "win_chance")
+    with_win_chance = learn_probability(described.where("is_example"), _DEAL_FEATURES, "won")
+    scored = with_win_chance(described.where("NOT is_example"), "win_chance")
     return scored.selectExpr("deal_id", "site_no", "if(won IS NULL, 'open', 'test') AS split", "won", "win_chance")

@@ -3,7 +3,7 @@
 Spark ML fits them. A fitted model is then applied as a plain SQL expression, which needs no vectors.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from idlemast.operators.keyed import top_per_group
 from idlemast.workspace import together
 
+Scorer = Callable[[DataFrame, str], DataFrame]
+
 _LEVELS_PER_CATEGORY = 80
 _PENALTY = 0.01
 _FOLDS = 4
@@ -72,21 +74,23 @@ class _Encoding:
         return F.expr(" + ".join(terms))
 
 
-def with_probability(rows: DataFrame, examples: DataFrame, features: Features, outcome: str, name: str) -> DataFrame:
-    """Add to ``rows`` the probability of a boolean ``outcome``, by logistic regression on ``examples``.
+def learn_probability(examples: DataFrame, features: Features, outcome: str) -> Scorer:
+    """Learn a boolean ``outcome`` by logistic regression. The result adds its probability to rows, under a name.
 
     Unless the examples hold both outcomes, every row gets their smoothed share.
     """
     (total, positive), encoding = together(
-        rows.sparkSession,
+        examples.sparkSession,
         examples.agg(F.count(outcome), F.count_if(outcome)).first,
         partial(_Encoding.learn, examples, features),
     )
     if positive in (0, total):
-        return rows.withColumn(name, F.lit((positive + 1) / (total + 2)))
-    learner = LogisticRegression(regParam=_PENALTY, maxIter=50, tol=1e-4)
-    margin = encoding.margin(learner.fit(encoding.examples(encoding.with_levels(examples), outcome)))
-    return encoding.with_levels(rows).select(*rows.columns, (1 / (1 + F.exp(-margin))).alias(name))
+        probability = F.lit((positive + 1) / (total + 2))
+    else:
+        learner = LogisticRegression(regParam=_PENALTY, maxIter=50, tol=1e-4)
+        model = learner.fit(encoding.examples(encoding.with_levels(examples), outcome))
+        probability = 1 / (1 + F.exp(-encoding.margin(model)))
+    return lambda rows, name: encoding.with_levels(rows).select(*rows.columns, probability.alias(name))
 
 
 def with_held_out_estimate(rows: DataFrame, features: Features, target: str, name: str, default: float) -> DataFrame:
