@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""A Spark session with the settings that suit these jobs. Any other classic session works too."""
 
 from collections.abc import Mapping
 

@@ -1,5 +1,6 @@
 """Where intermediate results go."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,14 +10,22 @@ from idlemast.workspace import materialize, scratch_scope, shared_folder, togeth
 from tests.comparing import assert_rows
 
 
-def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
-    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
+    chosen = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    return SimpleNamespace(conf=settings, sparkContext=context)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    assert shared_folder(session_on(master, {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster_session({}))
+        shared_folder(session_on(master, {}))
+
+
+def test_a_single_machine_without_the_setting_gets_one_temporary_folder():
+    session = session_on("local[2]", {})
+    assert Path(shared_folder(session)).is_dir() and shared_folder(session) == shared_folder(session)
 
 
 def test_materialized_rows_are_read_from_shared_storage(spark):
