@@ -100,15 +100,16 @@ def late_reported_terminations(spark: SparkSession, data_dir: str, as_of: date =
 def lease_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = EXPORT_DAY
 ) -> DataFrame:
-    """Merge the change feed into the table ``leases``, which starts from the export, and return the live leases.
+    """Merge the change feed into a table that starts from the lease export, and return the live leases.
 
-    Export rows without a lease id can't be merged with anything and are quarantined.
+    The table is ``leases/as_of=<date>``, so a newer export starts a new one. Export rows without a lease id
+    can't be merged with anything and are quarantined.
     """
     tables = Tables(spark, data_dir)
     output = output_folder(spark, output_dir, "lease_upsert")
     leases, _ = together(
         spark,
-        lambda: _merged_leases(spark, tables, output),
+        lambda: _merged_leases(spark, tables, output, as_of),
         lambda: quarantine(tables.leases.where("lease_id IS NULL"), output, "leases", as_of),
     )
     return leases.live()
@@ -155,7 +156,7 @@ def vacancy_incremental_refresh(
     tables = Tables(spark, data_dir)
     output = output_folder(spark, output_dir, "vacancy_refresh")
     vacant = VacancyTable(f"{output}/vacant_towers", tables.sites, tables.leases, as_of, rules)
-    leases, _ = together(spark, lambda: _merged_leases(spark, tables, output), vacant.start)
+    leases, _ = together(spark, lambda: _merged_leases(spark, tables, output, as_of), vacant.start)
     vacant.refresh(leases)
     return vacant.actions()
 
@@ -177,8 +178,8 @@ def _history(tables: Tables, as_of: date, rules: Rules) -> DataFrame:
     return vacant.withColumnRenamed("export_date", "as_of")
 
 
-def _merged_leases(spark: SparkSession, tables: Tables, output: str) -> LeaseTable:
-    leases = LeaseTable(spark, f"{output}/leases")
+def _merged_leases(spark: SparkSession, tables: Tables, output: str, as_of: date) -> LeaseTable:
+    leases = LeaseTable(spark, f"{output}/leases/as_of={as_of}")
     leases.start_from(tables.leases)
     leases.merge(tables.lease_updates)
     return leases

@@ -44,18 +44,22 @@ def decode(
 ) -> DataFrame:
     """Open the files of the given kinds. ``verdicts``, ``typed_rows`` and ``bad_rows`` read the result.
 
+    It has one row per data row, or a single row for a file without any, and each repeats its file's verdict.
     ``carry`` names further columns of ``files`` to keep.
     """
     exports = with_kind(files, kinds).where("kind IS NOT NULL").select(*FILE_COLUMNS, *carry, "file_bytes")
     schema = StructType([*exports.drop("file_bytes").schema.toNullable(), *StructType.fromDDL(_DECODED)])
     task = partial(cells.decode_batches, layouts=_LAYOUTS, schema=to_arrow_schema(schema), keep_rows=keep_rows)
     # Opening a file costs far more than moving it, so the files are first spread evenly by size.
-    return exports.hint("rebalance", "file_id").mapInArrow(task, schema)
+    chunks = exports.hint("rebalance", "file_id").mapInArrow(task, schema)
+    return chunks.selectExpr("*", "posexplode_outer(rows) AS (place, row)").selectExpr(
+        "* EXCEPT (chunk, rows, place, row)", "chunk = 0 AND coalesce(place, 0) = 0 AS opens_file", "row.*"
+    )
 
 
 def verdicts(decoded: DataFrame) -> DataFrame:
     """One row per opened file: its ``status``, the headers that it lacks and its number of data rows."""
-    return decoded.where("chunk = 0").drop("chunk", "rows")
+    return decoded.where("opens_file").drop("opens_file", "row_no", "cells", "number_bits")
 
 
 def rejected_files(decoded: DataFrame) -> DataFrame:
@@ -115,4 +119,4 @@ def _number_cell(text: str, is_number: str, data_type: str) -> Column:
 
 
 def _read_cells(decoded: DataFrame, kind: ExportKind) -> DataFrame:
-    return with_typed_cells(decoded.where(F.col("kind") == kind.name).selectExpr("*", "inline(rows)"), kind)
+    return with_typed_cells(decoded.where((F.col("kind") == kind.name) & F.isnotnull("row_no")), kind)

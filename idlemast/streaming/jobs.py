@@ -1,6 +1,7 @@
 """The streaming jobs, run on a folder of tables until they have caught up.
 
-Run one again with the same ``output_dir`` and it processes only the files that have arrived since.
+Run one again with the same ``output_dir`` and it processes only the files that have arrived since. The
+leases or vacant towers that a job starts from are fixed by its first run; a new ``output_dir`` starts afresh.
 """
 
 from datetime import date

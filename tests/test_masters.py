@@ -54,6 +54,12 @@ def test_a_late_older_upsert_does_not_revive_a_deleted_lease(spark, tmp_path):
         assert_rows(leases.live().select("lease_id", "last_update_id"), left)
 
 
+def test_a_newer_export_starts_a_new_lease_table(spark, tmp_path):
+    for lease_id, day in [(1, AS_OF), (2, date(2024, 12, 13))]:
+        folder = write_tables(tmp_path / str(day), {"leases": [{"lease_id": lease_id}], "lease_updates": []})
+        assert_rows(jobs.lease_upsert(spark, folder, f"{tmp_path}/out", day).select("lease_id"), [(lease_id,)])
+
+
 @pytest.mark.parametrize("job", [jobs.lease_upsert, jobs.vacancy_incremental_refresh])
 def test_updates_may_come_in_any_batches_and_again(spark, odd_tables, tmp_path, job):
     tables = odd_portfolio(seed=1)
