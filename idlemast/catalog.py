@@ -6,19 +6,22 @@ import pkgutil
 import re
 from collections.abc import Callable
 from functools import cache
+from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-import idlemast
+from idlemast import plans, streaming
 
 Job = Callable[..., DataFrame]
 
+_PACKAGES = (plans, streaming)
+
 
 def jobs() -> dict[str, Job]:
     """Every public function of a module named ``jobs``, in the order of the source."""
     found = {}
-    for info in pkgutil.walk_packages(idlemast.__path__, "idlemast."):
+    for info in chain(*[pkgutil.walk_packages(package.__path__, f"{package.__name__}.") for package in _PACKAGES]):
         if info.name.endswith(".jobs"):
             for name, member in vars(importlib.import_module(info.name)).items():
                 if inspect.isfunction(member) and member.__module__ == info.name and not name.startswith("_"):
@@ -41,4 +44,4 @@ def _expanded(name: str) -> str:
 
 @cache
 def _sql_files() -> dict[str, Path]:
-    return {file.stem: file for file in Path(idlemast.__file__).parent.rglob("*.sql")}
+    return {file.stem: file for package in _PACKAGES for file in Path(package.__file__).parent.rglob("*.sql")}
