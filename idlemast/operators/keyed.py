@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from idlemast.workspace import materialize
+
 SALT = "_salt"
 SLICE_ROWS = 50_000
 MAX_SLICES = 10_000
@@ -103,5 +105,56 @@ def with_salt(
     return dealt, salted(other, f"explode(sequence(0L, {slices} - 1))")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
+    """An inner join in which a task pairs about ``slice_rows`` rows of each side at most, whichever side is hot.
+
+    Both sides of a hot key are cut into slices, and every slice of one meets every slice of the other in a tile
+    of its own. A counting pass finds the hot keys, of which the ``MAX_HOT_KEYS`` with the most pairs are broadcast.
+    """
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    hot_keys = F.broadcast(
+        sides.groupBy(*keys)
+        .agg(
+            F.expr(f"ceil(count_if(is_left) / {slice_rows}) AS _left_slices"),
+            F.expr(f"ceil(count_if(NOT is_left) / {slice_rows}) AS _right_slices"),
+        )
+        .where("_left_slices * _right_slices > 1")
+        .orderBy(F.expr("-_left_slices * _right_slices"), *keys)
+        .limit(MAX_HOT_KEYS)
+    )
+
+    def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = F.pmod(F.xxhash64(*rows.columns), F.expr(f"coalesce({own}_slices, 1)")).alias(own)
+        copied = F.expr(f"explode(sequence(0L, coalesce({other}_slices, 1) - 1)) AS {other}")
+        return rows.join(hot_keys, list(keys), "left").select(*rows.columns, dealt, copied)
+
+    joined = tiles(left, "_left", "_right").join(tiles(right, "_right", "_left"), [*keys, "_left", "_right"])
+    return joined.drop("_left", "_right")
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, members: str, total: int, spread: Column) -> DataFrame:
+    """Left join ``rows`` to their own ``summary``, which tells the hot keys without a pass over the rows."""
+    return join_sliced(rows, sliced_summary(summary, members, total), key, spread)
+
+
+def sliced_summary(summary: DataFrame, members: str, total: int) -> DataFrame:
+    """Store one row per key for ``join_sliced``, with a copy for each slice of a hot key.
+
+    The column ``members`` counts the rows of its key and adds up to ``total`` at most. Slices grow with the total,
+    so there are ``MAX_HOT_KEYS`` hot keys at most. The planner knows a stored table's size, and spares the other
+    side its shuffle if that is small.
+    """
+    sized = summary.withColumn("_slices", F.ceil(F.col(members) / max(SLICE_ROWS, total // MAX_HOT_KEYS)))
+    return materialize(sized.withColumn(SALT, F.expr("explode(sequence(0L, _slices - 1))")))
+
+
+def join_sliced(rows: DataFrame, sliced: DataFrame, key: str, spread: Column) -> DataFrame:
+    """Left join ``rows`` to a ``sliced_summary``, dealing those of a hot key to its slices by the integer ``spread``."""
+    hot_keys = sliced.where(f"{SALT} = 1").select(key, "_slices")
+    salt = F.pmod(spread, F.expr("coalesce(_slices, 1)"))
+    dealt = rows.join(F.broadcast(hot_keys), key, "left").withColumn(SALT, salt).drop("_slices")
+    return dealt.join(sliced.drop("_slices"), [key, SALT], "left").drop(SALT)
+
+
 def _all_present(keys: Sequence[str]) -> str:
     return " AND ".join(f"{key} IS NOT NULL" for key in keys)

@@ -1,6 +1,9 @@
 """The few folder operations that Spark's reader and writer lack, on any file system that Spark can reach."""
 
+import re
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -26,24 +29,45 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 
 
 def complete_partitions(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """The values of the subfolders ``<column>=<value>`` whose write ran to its end."""
-    file_system, location = _locate(spark, folder)
+    """The values of the subfolders ``<column>=<value>`` whose write ran to its end, from a single listing."""
+    literal = re.sub(r"[][*?{}\\]", r"\\\g<0>", folder)
+    file_system, pattern = _locate(spark, f"{literal}/{column}=*/{_COMPLETE}")
+    markers = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(pattern))
+    listed = getattr(spark._jvm, "java.util.Arrays").deepToString(markers)
+    return re.findall(rf"/{column}=([^/]*)/{_COMPLETE}", listed)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text that describes a table. Spark's readers skip it if its name begins with an underscore."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """What ``write_note`` wrote, or an empty text if it never did."""
+    file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        return []
-    names = [entry.getPath().getName() for entry in file_system.listStatus(location)]
-    return [
-        name.removeprefix(f"{column}=")
-        for name in names
-        if name.startswith(f"{column}=") and is_complete(spark, f"{folder}/{name}")
-    ]
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark listed for a scan, also of the empty ones that give it no row."""
+    spark = scan.sparkSession
+    names = getattr(spark._jvm, "java.util.Arrays").asList(scan._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(names, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    decoded = "replace(url_decode(replace(value, '+', '%2B')), ':///', ':/')"
+    return DataFrame(uris.toDF(), spark).selectExpr(f"{decoded} AS path")
 
 
 class Scratch:
     """A table that this run writes under a new, random name. It is the only thing that the library ever removes."""
 
-    def __init__(self, rows: DataFrame, parent: str) -> None:
+    def __init__(self, rows: DataFrame, parent: str, partition_by: Sequence[str] = ()) -> None:
         self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").parquet(self.path)
+        rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(self.path)
         self._file_system, self._location = _locate(rows.sparkSession, self.path)
 
     def remove(self) -> None:

@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from idlemast.sources.folders import Scratch
 
 _SCRATCH_IN_SCOPE: ContextVar[list[Scratch]] = ContextVar("scratch_in_scope")
+_SCRATCH_BEHIND: WeakKeyDictionary[DataFrame, Scratch] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,21 +37,35 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return str(chosen).rstrip("/") if chosen else f"{shared_folder(spark)}/idlemast/{job}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a new scratch table on shared storage, and read them from there.
 
     This cuts the lineage as a checkpoint does. A Parquet table also keeps column pruning and tells the planner
-    its true size, so a later join broadcasts it only when it really is small. The table is removed at the end of
-    the enclosing ``scratch_scope``, or else of the application. Pass ``spark`` to read it in another session
-    than the one that made the rows.
+    its true size, so a later join broadcasts it only when it really is small. The table is removed by ``release``,
+    at the end of the enclosing ``scratch_scope``, or else at the end of the application. Pass ``spark`` to read it
+    in another session than the one that made the rows.
     """
     spark = spark or rows.sparkSession
-    scratch = Scratch(rows, f"{shared_folder(spark)}/idlemast")
+    scratch = Scratch(rows, f"{shared_folder(spark)}/idlemast", partition_by)
     if (made_in_scope := _SCRATCH_IN_SCOPE.get(None)) is None:
         scratch.remove_on_exit()
     else:
         made_in_scope.append(scratch)
-    return spark.read.schema(rows.schema).parquet(scratch.path)
+    stored = spark.read.schema(rows.schema).parquet(scratch.path)
+    _SCRATCH_BEHIND[stored] = scratch
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove a table that ``materialize`` returned, once nothing will read it again."""
+    _SCRATCH_BEHIND.pop(stored).remove()
+
+
+def supersede(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize a loop's next state and release the one before, so that its passes don't pile up."""
+    following = materialize(rows)
+    release(stored)
+    return following
 
 
 @contextmanager

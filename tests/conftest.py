@@ -1,4 +1,7 @@
-"""Shared fixtures. ``TEST_DATA_DIR`` names the folder that holds sf0.001, sf0.01 and sf0.1."""
+"""Shared fixtures. ``TEST_DATA_DIR`` names the folder that holds sf0.001, sf0.01 and sf0.1.
+
+Without it, the tests that need those tables are skipped.
+"""
 
 import os
 from collections.abc import Callable, Iterator
@@ -37,7 +40,7 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """A realistic portfolio of about 1,400 towers."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")) / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from idlemast.sources import folders
-from idlemast.workspace import materialize, scratch_scope, shared_folder, together
+from idlemast.workspace import materialize, scratch_scope, shared_folder, supersede, together
 from tests.comparing import assert_rows
 
 
@@ -42,6 +42,13 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert folders.exists(spark, outside) and not folders.exists(spark, inside)
 
 
+def test_a_loops_earlier_state_is_released(spark):
+    state = materialize(spark.range(1))
+    (earlier, *_) = state.inputFiles()
+    assert_rows(supersede(state, state.selectExpr("id + 1 AS id")), [(1,)])
+    assert not folders.exists(spark, earlier)
+
+
 def test_actions_run_side_by_side_and_a_failure_is_raised(spark):
     assert together(spark, spark.range(2).count, spark.range(5).count) == [2, 5]
     with pytest.raises(ZeroDivisionError):
