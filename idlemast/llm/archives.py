@@ -34,7 +34,7 @@ from idlemast.llm.archive_formats import (
     split_http,
     warc_record,
 )
-from idlemast.llm.frames import join_summary
+from idlemast.operators.keyed import join_summary
 from idlemast.sources.folders import exists
 from idlemast.workspace import materialize
 

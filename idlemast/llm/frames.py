@@ -1,12 +1,11 @@
-"""Column and join helpers that the corpus operators share. All of them stay inside the JVM."""
+"""Helpers that the corpus operators share. All of them stay inside the JVM."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlemast.operators import keyed
-from idlemast.workspace import materialize
+from idlemast.operators.keyed import first_per_group
 
 SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
@@ -37,24 +36,4 @@ def distinct_documents(docs: DataFrame, identity: Column) -> DataFrame:
     """One row per ``identity``, with the document's own columns in the struct ``doc``, where no name can clash."""
     details = F.struct(*[column(name) for name in docs.columns if name != "text"]).cast("string")
     packed = docs.select(identity.alias("identity"), F.struct("*").alias("doc"), F.xxhash64(details).alias("tie"))
-    return keyed.first_per_group(packed, ["identity"], ["tie"]).drop("tie")
-
-
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, members: str, total: int, spread: Column) -> DataFrame:
-    """Left join ``rows`` to ``summary``, which has one row per ``key``, with hot keys dealt to several tasks.
-
-    The summary's column ``members`` counts the rows of its key and adds up to ``total`` at most, so no pass over
-    ``rows`` is needed to find the hot keys. Their rows are dealt to slices by the integer ``spread``. Slices grow
-    with ``total``, which bounds the broadcast list of hot keys by ``MAX_HOT_KEYS``. The summary is stored first:
-    the planner then knows its size, and spares ``rows`` the shuffle if it is small.
-    """
-    slice_rows = max(keyed.SLICE_ROWS, total // keyed.MAX_HOT_KEYS)
-    copies = materialize(
-        summary.withColumn("_slices", F.ceil(F.col(members) / slice_rows)).withColumn(
-            keyed.SALT, F.expr("explode(sequence(0L, _slices - 1))")
-        )
-    )
-    hot_keys = copies.where(F.col(keyed.SALT) == 1).select(key, "_slices")
-    dealt = rows.join(F.broadcast(hot_keys), key, "left")
-    dealt = dealt.withColumn(keyed.SALT, F.pmod(spread, F.expr("coalesce(_slices, 1)"))).drop("_slices")
-    return dealt.join(copies.drop("_slices"), [key, keyed.SALT], "left").drop(keyed.SALT)
+    return first_per_group(packed, ["identity"], ["tie"]).drop("tie")

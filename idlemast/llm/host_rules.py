@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlemast.llm.frames import NOT_SPACE, WORD, join_summary, let
+from idlemast.llm.frames import NOT_SPACE, WORD, let
+from idlemast.operators.keyed import join_summary
 from idlemast.workspace import materialize
 
 _SYMBOL = r"[#*$%&|<>]"

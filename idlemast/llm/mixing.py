@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlemast.llm.frames import NOT_SPACE, SPACE, WORD, distinct_documents, join_summary
+from idlemast.llm.frames import NOT_SPACE, SPACE, WORD, distinct_documents
+from idlemast.operators.keyed import join_summary
 from idlemast.operators.ordered import with_place, with_running_sums
 from idlemast.workspace import materialize
 

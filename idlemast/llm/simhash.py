@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlemast.llm.batches import bounds_of
-from idlemast.llm.frames import distinct_documents, join_summary
+from idlemast.llm.frames import distinct_documents
 from idlemast.operators.graph import connected_components
+from idlemast.operators.keyed import join_summary
 from idlemast.workspace import materialize
 
 _SEED = 42

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from idlemast.llm.frames import join_summary
 from idlemast.llm.page_outline import Outline, stable_hash
+from idlemast.operators.keyed import join_summary
 from idlemast.workspace import materialize
 
 # Entropies are scaled as if a node had been seen on so many more pages, since two pages that agree prove little.
