@@ -222,11 +222,11 @@ def _warc_rows(path: str) -> Iterator[tuple]:
 
 
 @contextmanager
-def _open(path: str) -> Iterator[io.BufferedReader]:
+def _open(path: str) -> Iterator[io.BufferedIOBase]:
     """A file's content as a stream, unpacked if it begins as gzip does."""
     file_system, location = _locate(path)
     with io.BufferedReader(file_system.open_input_stream(location, compression=None), 2**20) as stream:
-        yield io.BufferedReader(gzip.GzipFile(fileobj=stream), 2**18) if stream.peek(2)[:2] == b"\x1f\x8b" else stream
+        yield gzip.GzipFile(fileobj=stream) if stream.peek(2)[:2] == b"\x1f\x8b" else stream
 
 
 @contextmanager

@@ -84,8 +84,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = 4, bucket_size:
         raise ValueError("The distance must be 0 to 16 bits, and a bucket must hold 2 ** distance fingerprints.")
     masks = _block_pairs(max_distance + 2)
     entries = fingerprints.select("fingerprint", F.explode(F.lit(masks).cast("array<bigint>")).alias("mask"))
-    remaining, settled = fingerprints.count() * len(masks), []
-    while remaining:
+    settled = []
+    while True:
         entries = entries.selectExpr("fingerprint", "struct(mask, fingerprint & mask AS bits) AS bucket")
         sizes = entries.groupBy("bucket.mask", "bucket.bits").agg(
             F.count("*").alias("members"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
@@ -95,19 +95,17 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = 4, bucket_size:
                 F.struct("mask", "bits").alias("bucket"), "members", _finer_masks(max_distance + 1).alias("finer")
             )
         )
-        if in_crowds := crowded.agg(F.sum("members")).first()[0] or 0:
-            marked = join_summary(entries, crowded, "bucket", "members", in_crowds, F.xxhash64("fingerprint"))
-            settled.append(marked.where("finer IS NULL").select("fingerprint", "bucket"))
-            entries = materialize(marked.select("fingerprint", F.explode("finer").alias("mask")).distinct())
-        else:
-            settled.append(entries)
-        remaining = in_crowds
+        if not (in_crowds := crowded.agg(F.sum("members")).first()[0]):
+            break
+        marked = join_summary(entries, crowded, "bucket", "members", in_crowds, F.xxhash64("fingerprint"))
+        settled.append(marked.where("finer IS NULL").select("fingerprint", "bucket"))
+        entries = materialize(marked.select("fingerprint", F.explode("finer").alias("mask")).distinct())
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield _link_within(batch["members"], max_distance)
 
-    buckets = reduce(DataFrame.union, settled).repartition("bucket").groupBy("bucket")
+    buckets = reduce(DataFrame.union, settled, entries).repartition("bucket").groupBy("bucket")
     shared = buckets.agg(F.collect_list("fingerprint").alias("members")).where("size(members) > 1")
     return shared.selectExpr("sort_array(members) AS members").mapInArrow(link, "a bigint, b bigint")
 

@@ -28,6 +28,7 @@ _STYLE_SAY = 0.1
 # The weight of text outside the article, on a page that marks one.
 _OUTSIDE_ARTICLE = 0.25
 
+_HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _SKELETON = """
     layout bigint,
     nodes array<struct<node: bigint, parent: int, label: string, style: bigint, weight: double>>,
@@ -115,7 +116,7 @@ def kept_nodes(nodes: Sequence[dict], threshold: float) -> list[bool]:
 
 
 def _host() -> Column:
-    return F.lower(F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)", 1))
+    return F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
 
 
 def _per_page(describe: Callable[[Outline], tuple], columns: str) -> Column:
@@ -126,7 +127,7 @@ def _per_page(describe: Callable[[Outline], tuple], columns: str) -> Column:
     @F.arrow_udf(schema)
     def parse(hosts: pa.Array, sources: pa.Array) -> pa.Array:
         htmls = (source.as_py() or "" for source in sources)
-        outlines = (Outline(host or html, html) for host, html in zip(hosts.tolist(), htmls))
+        outlines = (Outline(host or f"/{html}", html) for host, html in zip(hosts.tolist(), htmls))
         return pa.array(list(map(describe, outlines)), arrow_type)
 
     return F.inline(F.array(parse(F.make_valid_utf8(_host()), F.make_valid_utf8("html"))))
