@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from idlemast.llm.batches import binaries, flat_bytes, share
 from idlemast.llm.frames import with_fields
 from idlemast.llm.networks import TwoLayerNetwork, descend, sigmoid
-from idlemast.llm.word_vectors import fit_word_vectors, pool
+from idlemast.llm.word_vectors import SUMMARIES, fit_word_vectors, pool
 from idlemast.operators.keyed import first_per_group
 
 _BATCH_ROWS = 128
-_WEIGHT_DECAY = 1e-2
+_WEIGHT_DECAY = 2e-3
+# The many components of the pooled vectors are damped, or they would drown the few summaries in a small sample.
+_COMPONENT_DAMPING = 4
 _CALIBRATION_SHARE = 0.2
 
 
@@ -44,7 +46,7 @@ def fit_quality_model(
     label: str = "quality",
     max_examples: int = 20_000,
     hidden: int = 32,
-    steps: int = 1500,
+    steps: int = 1000,
     seed: int = 0,
 ) -> QualityModel:
     """Learn the column ``label`` of ``labels`` from the ``text`` of the documents with the same ``doc_id``.
@@ -60,6 +62,7 @@ def fit_quality_model(
         return QualityModel(word_vectors, base_rate)
 
     center, scale = features.mean(0), features.std(0) + 1e-3
+    scale[: -len(SUMMARIES)] *= _COMPONENT_DAMPING
     features = (features - center) / scale
     aside = int(len(targets) * _CALIBRATION_SHARE)
     rng = np.random.default_rng(seed)
@@ -69,7 +72,7 @@ def fit_quality_model(
         batch = rng.integers(aside, len(targets), _BATCH_ROWS)
         return network.gradients(features[batch], targets[batch], _WEIGHT_DECAY)
 
-    descend(network.weights, next_gradients, steps, rate=0.005)
+    descend(network.weights, next_gradients, steps, rate=0.01)
     temperature = fit_temperature(network.logits(features[:aside]), targets[:aside])
     return QualityModel(word_vectors, base_rate, network, center, scale, temperature)
 
@@ -119,7 +122,7 @@ def _examples(
         .limit(count)
     )
     shared = share(docs.sparkSession, word_vectors)
-    width = 2 * word_vectors.shape[1] + 1
+    width = 2 * word_vectors.shape[1] + len(SUMMARIES)
 
     @F.arrow_udf("binary")
     def describe(texts: pa.Array) -> pa.Array:

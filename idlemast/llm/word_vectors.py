@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame
 
 from idlemast.llm.batches import flat_bytes, share, slices
 
+# What pooling adds to the mean and the spread. Unlike those, these don't depend on which words a text repeats.
+SUMMARIES = ("length of the mean", "length of the spread", "log of the number of words", "log of the distinct share")
+
 _SLICE_BYTES = 2**19
 _INDEX_SIGNS = (1, -1, 1, -1)
 
@@ -58,20 +61,20 @@ def fit_word_vectors(
 
 
 def pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """Per text, the mean and the spread of its words' vectors, and the logarithm of their number; zeros if none."""
-    buckets, dimensions = vectors.shape
-    features = np.zeros((len(texts), 2 * dimensions + 1))
-    rows = iter(features)
+    """Per text, the mean and the spread of its words' vectors, then its ``SUMMARIES``; zeros if it has no word."""
+    means, squares = np.zeros((2, len(texts), vectors.shape[1]))
+    sizes = np.ones((len(texts), 2))
+    rows = zip(means, squares, sizes)
     for part in slices(texts, _SLICE_BYTES):
-        words, bounds = word_buckets(part, buckets)
-        for (start, end), row in zip(pairwise(bounds.tolist()), rows):
+        words, bounds = word_buckets(part, len(vectors))
+        for (start, end), (mean, square, size) in zip(pairwise(bounds.tolist()), rows):
             if end > start:
                 distinct, counts = np.unique(words[start:end], return_counts=True)
                 own, shares = vectors.take(distinct, axis=0), (counts / (end - start)).astype(np.float32)
-                row[:dimensions], row[dimensions:-1], row[-1] = shares @ own, shares @ (own * own), end - start
-    features[:, dimensions:-1] = np.sqrt(np.maximum(features[:, dimensions:-1] - features[:, :dimensions] ** 2, 0))
-    features[:, -1] = np.log1p(features[:, -1])
-    return features
+                mean[:], square[:], size[:] = shares @ own, shares @ (own * own), (end - start, len(distinct))
+    spreads = np.sqrt(np.maximum(squares - means**2, 0))
+    lengths = [np.linalg.norm(pooled, axis=1) for pooled in (means, spreads)]
+    return np.column_stack([means, spreads, *lengths, np.log(sizes[:, 0]), np.log(sizes[:, 1] / sizes[:, 0])])
 
 
 def word_buckets(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
