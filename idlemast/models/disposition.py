@@ -11,9 +11,8 @@ from idlemast.functions.money import AMOUNT
 from idlemast.models.leasing import HORIZON_MONTHS
 from idlemast.models.traits import plausible_height
 from idlemast.operators.ordered import with_running_sums
-from idlemast.rules import DEAL_LOST, DEAL_WON, MAJOR_CARRIERS
+from idlemast.rules import MAJOR_CARRIERS
 from idlemast.schemas import OPERATING_EXPENSES
-from idlemast.workspace import together
 
 
 @dataclass(frozen=True)
@@ -27,7 +26,7 @@ class Assumptions:
         marketing_cost: The one-off cost of marketing a tower.
         marketing_lift: How much marketing raises the rate at which tenants arrive.
         lift_per_nearby_carrier: The further lift for each carrier that pays high rent nearby and could move.
-        removal_base_cost: The cost of a removal before its height counts.
+        removal_base_cost: Where no finished removal tells better, the cost of one before its height counts.
         removal_cost_per_foot: The cost of a removal per foot of height.
         removal_months: How long expenses go on after a removal is decided.
     """
@@ -47,35 +46,29 @@ class Assumptions:
             raise ValueError("yearly_discount and removal_base_cost must be positive")
 
 
-@dataclass(frozen=True)
-class Norms:
-    """The portfolio's typical monthly rent of a lease and expenses of a tower, and the share of deals that it wins."""
+def typical_rent(leases: DataFrame) -> float:
+    """The median monthly rent of the active leases."""
+    return float(leases.where(predicates.is_active()).select(F.percentile_approx("monthly_rent", 0.5)).first()[0] or 0)
 
-    rent: float
-    expenses: float
-    win_rate: float
 
+def deal_prospects(deal_outcomes: DataFrame) -> DataFrame:
+    """For each tower with a deal in progress, the chance ``all_deals_fail``, from each deal's own ``win_chance``."""
+    in_progress = deal_outcomes.where("split = 'open'").groupBy("site_no")
+    return in_progress.agg(F.product(1 - F.col("win_chance")).alias("all_deals_fail"))
 
-def portfolio_norms(leases: DataFrame, financials: DataFrame, deals: DataFrame) -> Norms:
-    """Medians of the active leases' rent and of the towers' expenses, and the win rate of the closed deals."""
-    status = F.col("deal_status")
-    figures = [
-        leases.where(predicates.is_active()).select(F.percentile_approx("monthly_rent", 0.5)),
-        financials.select(F.percentile_approx(OPERATING_EXPENSES, 0.5)),
-        deals.where(status.isin(DEAL_WON, DEAL_LOST)).select(F.avg((status == DEAL_WON).cast("int"))),
-    ]
-    return Norms(*[float(row[0] or 0) for row in together(leases.sparkSession, *[figure.first for figure in figures])])
 
+def plan_actions(towers: DataFrame, rent: float, assumptions: Assumptions, budget: float | None = None) -> DataFrame:
+    """Choose an ``action`` for each report row, and give the ``reason``.
 
-def plan_actions(towers: DataFrame, norms: Norms, assumptions: Assumptions, budget: float | None = None) -> DataFrame:
-    """Choose an ``action`` for each report row, given its three-year lease ``chance``, and give the ``reason``.
+    The rows also have their three-year lease ``chance`` and their ``estimated_expenses``, which stand in for
+    missing figures. ``all_deals_fail`` and the removal's ``estimated_cost`` may be null. A tenant pays ``rent``.
 
     Each option is valued as discounted cash over the horizon. Removals that beat keeping the tower are funded in
     order of gain per dollar until the next no longer fits, which misses the best possible total by less than one
     tower's gain. A tower with a deal in progress is never removed unless it is gone already, and a removal that
     is under way needs no new money.
     """
-    valued = towers.withColumns(_option_values(norms, assumptions)).selectExpr(
+    valued = towers.withColumns(_option_values(rent, assumptions)).selectExpr(
         "site_no",
         "chance AS lease_chance",
         "hold_value",
@@ -116,27 +109,28 @@ def plan_actions(towers: DataFrame, norms: Norms, assumptions: Assumptions, budg
     )
 
 
-def _option_values(norms: Norms, assumptions: Assumptions) -> dict[str, Column]:
+def _option_values(rent: float, assumptions: Assumptions) -> dict[str, Column]:
     """Tenants are taken to arrive at a steady rate and then to stay. A deal that is won starts paying at once."""
     discount, months = assumptions.yearly_discount / 12, assumptions.horizon_months
     annuity = -math.expm1(-discount * months) / discount
-    expenses = F.greatest(F.coalesce(F.col(OPERATING_EXPENSES).cast("double"), F.lit(norms.expenses)), F.lit(0.0))
+    expenses = F.greatest(F.coalesce(F.col(OPERATING_EXPENSES).cast("double"), "estimated_expenses"), F.lit(0.0))
     arrivals = F.expr(f"-log1p(-least(chance, 0.999)) / {HORIZON_MONTHS}")
-    all_deals_fail = F.pow(1 - norms.win_rate, "open_deals")
+    all_deals_fail = F.expr("coalesce(all_deals_fail, 1)")
     nearby = F.expr(" + ".join(f"int({carrier}_nearby IS NOT NULL)" for carrier in MAJOR_CARRIERS))
     lift = 1 + assumptions.marketing_lift + assumptions.lift_per_nearby_carrier * nearby
 
     def keeping(rate: Column) -> Column:
         months_vacant = all_deals_fail * -F.expm1(-(discount + rate) * months) / (discount + rate)
-        return norms.rent * (annuity - months_vacant) - expenses * annuity
+        return rent * (annuity - months_vacant) - expenses * annuity
 
     under_way = predicates.is_being_removed() & F.expr("open_deals = 0 OR decom_project_status = 'Complete'")
-    full_cost = assumptions.removal_base_cost + assumptions.removal_cost_per_foot * plausible_height()
-    removal_cost = F.when(under_way, 0.0).otherwise(full_cost)
+    assumed_cost = assumptions.removal_base_cost + assumptions.removal_cost_per_foot * plausible_height()
+    removal_cost = F.when(under_way, 0.0).otherwise(F.coalesce(F.nullifzero("estimated_cost"), assumed_cost))
+    months_left = F.expr(f"if(decom_project_status <=> 'Complete', 0, {assumptions.removal_months})")
     values = {
         "hold_value": keeping(arrivals),
         "market_value": keeping(arrivals * lift) - assumptions.marketing_cost,
-        "remove_value": -removal_cost - expenses * assumptions.removal_months,
+        "remove_value": -removal_cost - expenses * months_left,
     }
     in_cents = {name: F.round(value, 2) for name, value in values.items()}
     return {**in_cents, "removal_cost": removal_cost.cast(AMOUNT), "under_way": under_way}

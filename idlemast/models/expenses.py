@@ -1,16 +1,17 @@
-"""What a tower costs to run, estimated from its build and place."""
+"""What a tower costs to run and to remove, estimated from its build and place."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idlemast.models.regression import Features, with_held_out_estimate
 from idlemast.models.traits import relative_height
-from idlemast.operators import enrich
+from idlemast.operators import costs, enrich
 from idlemast.operators.keyed import first_per_key
 from idlemast.schemas import OPERATING_EXPENSES
 from idlemast.workspace import materialize
 
 _FEATURES = Features(["height"], ["country", "state", "structure_type", "site_category", "site_class"])
+_REMOVAL_FEATURES = Features(["height"], ["state", "structure_type"])
 
 
 def expense_estimates(sites: DataFrame, financials: DataFrame) -> DataFrame:
@@ -26,3 +27,16 @@ def expense_estimates(sites: DataFrame, financials: DataFrame) -> DataFrame:
     return estimated.selectExpr(
         "site_no", f"{OPERATING_EXPENSES} AS stated_expenses", "exp(log_estimate) AS estimated_expenses"
     )
+
+
+def removal_cost_estimates(sites: DataFrame, decom_costs: DataFrame) -> DataFrame:
+    """Each tower's ``actual_cost`` of removal, if it has been removed, and ``estimated_cost`` learned from the others.
+
+    A budget adds costs up, so the estimate is the mean and not the median of such towers' costs. It is 0 where
+    there is nothing to learn from.
+    """
+    traits = [relative_height().alias("height"), *_REMOVAL_FEATURES.categories]
+    removals = costs.latest_removals(decom_costs).selectExpr("site_no", "total_cost", "ln(total_cost) AS log_cost")
+    towers = materialize(first_per_key(sites, "site_no").select("site_no", *traits).join(removals, "site_no", "left"))
+    estimated = with_held_out_estimate(towers, _REMOVAL_FEATURES, "log_cost", "log_mean", float("-inf"), 0.5)
+    return estimated.selectExpr("site_no", "total_cost AS actual_cost", "exp(log_mean) AS estimated_cost")

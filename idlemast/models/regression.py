@@ -3,10 +3,9 @@
 Spark ML fits them. A fitted model is then applied as a plain SQL expression, which needs no vectors.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
@@ -14,64 +13,79 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlemast.operators.keyed import top_per_group
-from idlemast.workspace import together
+from idlemast.operators.keyed import join_sliced, sliced_summary
+from idlemast.workspace import materialize, together
 
 Scorer = Callable[[DataFrame, str], DataFrame]
 
-_LEVELS_PER_CATEGORY = 80
 _PENALTY = 0.01
 _FOLDS = 4
+# Towers are dealt to lots, and lots to folds.
+_LOTS = 4 * _FOLDS
+_LOT = f"int(pmod(xxhash64(site_no), {_LOTS}))"
+# A value's mean target is pulled towards the overall mean as if so many average rows had that value too.
+_SMOOTHING = 2
 
 
 @dataclass(frozen=True)
 class Features:
-    """The columns that a model reads.
+    """The columns that a model reads, besides ``site_no``.
 
-    A missing number counts as 0, so numbers should be centered on a typical value. Each of a category's most
-    frequent values gets a weight of its own, while rare, unseen and missing values share the baseline. That
-    bounds a model's size whatever the number of distinct values.
+    A missing number counts as 0, so numbers should be centered on a typical value. A category enters as the mean
+    target of the other towers with the same value, null being a value. Those means stay in a table, so every value
+    counts, however many there are. An unseen value counts as average.
     """
 
     numbers: Sequence[str]
     categories: Sequence[str]
 
 
-@dataclass(frozen=True)
-class _Encoding:
-    """Features as numbers: the numeric columns, then an indicator for each of the ``levels`` of each category."""
+class _TargetEncoding:
+    """The number and the sum of the known targets in each lot, overall and for every value of every category."""
 
-    numbers: Sequence[str]
-    levels: Mapping[str, list[str]]
-
-    @classmethod
-    def learn(cls, rows: DataFrame, features: Features) -> "_Encoding":
-        values = rows.unpivot([], list(features.categories), "category", "value").dropna()
-        counted = values.groupBy("category", "value").count()
-        frequent = top_per_group(counted, ["category"], [F.desc("count"), "value"], _LEVELS_PER_CATEGORY)
-        levels = {}
-        for row in sorted(frequent.collect()):
-            levels.setdefault(row.category, []).append(row.value)
-        return cls([f"coalesce(double({name}), 0)" for name in features.numbers], levels)
-
-    def with_levels(self, rows: DataFrame) -> DataFrame:
-        """Add each category's level as a number from 1, or 0 for the baseline."""
-        places = {name: F.array_position(F.lit(values), F.col(name)) for name, values in self.levels.items()}
-        return rows.withColumns({f"_{name}": F.zeroifnull(place).cast("int") for name, place in places.items()})
-
-    def examples(self, rows: DataFrame, label: str) -> DataFrame:
-        """Rows that have their levels, as Spark ML wants them."""
-        indicators = [f"double(_{name} = {n + 1})" for name, values in self.levels.items() for n in range(len(values))]
-        vector = array_to_vector(F.expr(f"array({', '.join([*self.numbers, *indicators])})"))
-        return rows.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
-
-    def margin(self, model: LinearRegressionModel | LogisticRegressionModel) -> Column:
-        """The model's linear term, for rows that have their levels."""
-        weights = (f"({weight!r}D)" for weight in [model.intercept, *model.coefficients.toArray().tolist()])
-        terms = [next(weights), *[f"{next(weights)} * {number}" for number in self.numbers]]
-        for name, values in self.levels.items():
-            terms.append(f"array(0D, {', '.join(islice(weights, len(values)))})[_{name}]")
-        return F.expr(" + ".join(terms))
+    def __init__(self, rows: DataFrame, features: Features, target: str) -> None:
+        self._features, self._target = features, target
+        dealt = rows.selectExpr(*features.categories, f"{_LOT} AS lot", f"double({target}) AS target")
+        per_lot = dealt.groupBy("lot").agg(F.count("*"), F.count("target"), F.sum("target")).collect()
+        self.lots = {lot: (known, total) for lot, _, known, total in per_lot if known}
+        sums = [f"coalesce(sum(target) FILTER (WHERE lot = {lot}), 0)" for lot in range(_LOTS)]
+        counts = [f"count(target) FILTER (WHERE lot = {lot})" for lot in range(_LOTS)]
+        tallies = F.expr(f"struct(array({', '.join(sums)}) AS sums, array({', '.join(counts)}) AS counts) AS _tallies")
+        values = dealt.withColumn("_value", F.explode(F.array(*map(_value, features.categories))))
+        summary = values.groupBy("_value").agg(F.count("*").alias("_members"), tallies)
+        self._values = sliced_summary(summary, "_members", len(features.categories) * sum(row[1] for row in per_lot))
+
+    def with_tallies(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``_lot``, and for each category the tallies of the row's value."""
+        spread = F.xxhash64(*rows.columns)
+        for name in self._features.categories:
+            rows = join_sliced(rows.withColumn("_value", _value(name)), self._values, "_value", spread)
+            rows = rows.withColumnRenamed("_tallies", f"_{name}").drop("_value", "_members")
+        return rows.withColumn("_lot", F.expr(_LOT))
+
+    def examples(self, tallied: DataFrame, lots: Sequence[int]) -> DataFrame:
+        """The labelled rows of those lots as Spark ML wants them. No row's own lot enters its categories' means."""
+        vector = array_to_vector(F.expr(f"array({', '.join(self._inputs(lots, without_own=True))})"))
+        labelled = tallied.where(F.col("_lot").isin(*lots) & F.isnotnull(self._target))
+        return labelled.select(vector.alias("features"), F.col(self._target).cast("double").alias("label"))
+
+    def margin(self, model: LinearRegressionModel | LogisticRegressionModel, lots: Sequence[int]) -> Column:
+        """The linear term of a model that was fitted to those lots, for rows that have their tallies."""
+        terms = zip(model.coefficients.toArray().tolist(), self._inputs(lots, without_own=False))
+        return F.expr(" + ".join([f"({model.intercept!r}D)", *[f"({weight!r}D) * {term}" for weight, term in terms]]))
+
+    def _inputs(self, lots: Sequence[int], without_own: bool) -> list[str]:
+        known, total = map(sum, zip(*map(self.lots.get, lots)))
+
+        def added(tally: str) -> str:
+            return f"({' + '.join(f'{tally}[{lot}]' for lot in lots)}{f' - {tally}[_lot]' * without_own})"
+
+        def effect(name: str) -> str:
+            count = added(f"_{name}.counts")
+            return f"round(({added(f'_{name}.sums')} - ({total / known!r}D) * {count}) / ({count} + {_SMOOTHING}), 9)"
+
+        numbers = [f"coalesce(double({name}), 0)" for name in self._features.numbers]
+        return [*numbers, *map(effect, self._features.categories)]
 
 
 def learn_probability(examples: DataFrame, features: Features, outcome: str) -> Scorer:
@@ -79,35 +93,39 @@ def learn_probability(examples: DataFrame, features: Features, outcome: str) ->
 
     Unless the examples hold both outcomes, every row gets their smoothed share.
     """
-    (total, positive), encoding = together(
-        examples.sparkSession,
-        examples.agg(F.count(outcome), F.count_if(outcome)).first,
-        partial(_Encoding.learn, examples, features),
-    )
+    total, positive = examples.agg(F.count(outcome), F.count_if(outcome)).first()
     if positive in (0, total):
-        probability = F.lit((positive + 1) / (total + 2))
-    else:
-        learner = LogisticRegression(regParam=_PENALTY, maxIter=50, tol=1e-4)
-        model = learner.fit(encoding.examples(encoding.with_levels(examples), outcome))
-        probability = 1 / (1 + F.exp(-encoding.margin(model)))
-    return lambda rows, name: encoding.with_levels(rows).select(*rows.columns, probability.alias(name))
-
-
-def with_held_out_estimate(rows: DataFrame, features: Features, target: str, name: str, default: float) -> DataFrame:
+        return lambda rows, name: rows.withColumn(name, F.lit((positive + 1) / (total + 2)))
+    encoding = _TargetEncoding(examples, features, outcome)
+    lots = sorted(encoding.lots)
+    learner = LogisticRegression(regParam=_PENALTY, maxIter=50, tol=1e-4)
+    model = learner.fit(encoding.examples(encoding.with_tallies(examples), lots))
+    probability = 1 / (1 + F.exp(-encoding.margin(model, lots)))
+    return lambda rows, name: encoding.with_tallies(rows).select(*rows.columns, probability.alias(name))
+
+
+def with_held_out_estimate(
+    rows: DataFrame, features: Features, target: str, name: str, default: float, variance_share: float = 0.0
+) -> DataFrame:
     """Add a ridge estimate of ``target`` from a model that has never seen the target of the row's own tower.
 
     Towers are dealt to folds by a hash of ``site_no``, and each fold is estimated from the others' known
-    targets, or as ``default`` if they have none. ``rows`` is read once per fold, so it should be materialized.
+    targets, or as ``default`` if they have none. ``variance_share`` of the model's squared error is added: with a
+    half, the estimate of a logarithm becomes the logarithm of the mean. ``rows`` should be materialized.
     """
-    encoding = _Encoding.learn(rows, features)
-    dealt = encoding.with_levels(rows).withColumn("_fold", F.expr(f"pmod(xxhash64(site_no), {_FOLDS})"))
-    known = dealt.where(F.isnotnull(target))
-    filled = {row[0] for row in known.select("_fold").distinct().collect()}
-
-    def estimate(fold: int) -> Column:
-        others = encoding.examples(known.where(f"_fold <> {fold}"), target)
-        model = LinearRegression(regParam=_PENALTY, solver="normal").fit(others)
-        return F.when(F.col("_fold") == fold, encoding.margin(model))
-
-    estimates = together(rows.sparkSession, *[partial(estimate, fold) for fold in range(_FOLDS) if filled - {fold}])
-    return dealt.select(*rows.columns, F.coalesce(*estimates, F.lit(default)).alias(name))
+    encoding = _TargetEncoding(rows, features, target)
+    tallied = materialize(encoding.with_tallies(rows))
+
+    def estimate(fold: int, lots: list[int]) -> Column:
+        model = LinearRegression(regParam=_PENALTY, solver="normal").fit(encoding.examples(tallied, lots))
+        shift = variance_share and variance_share * model.summary.meanSquaredError
+        return F.when(F.col("_lot") % _FOLDS == fold, encoding.margin(model, lots) + shift)
+
+    others = {fold: [lot for lot in sorted(encoding.lots) if lot % _FOLDS != fold] for fold in range(_FOLDS)}
+    estimates = together(rows.sparkSession, *[partial(estimate, fold, lots) for fold, lots in others.items() if lots])
+    return tallied.select(*rows.columns, F.coalesce(*estimates, F.lit(default)).alias(name))
+
+
+def _value(category: str) -> Column:
+    """A category and its value as one key. As a struct it also matches where the value is null."""
+    return F.struct(F.lit(category).alias("category"), F.col(category).cast("string").alias("value"))

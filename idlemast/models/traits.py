@@ -22,8 +22,8 @@ def relative_height() -> Column:
 
 
 def lease_scale(count: Column) -> Column:
-    """A number of leases on a logarithmic scale. Beyond a few dozen, a site is a placeholder, not a better tower."""
-    return F.log1p(F.least(count, F.lit(30)))
+    """A number of leases on a logarithmic scale."""
+    return F.log1p(count)
 
 
 def need_score(column: str) -> Column:

@@ -1,5 +1,7 @@
 """What vacancy costs, where it concentrates, and what removing towers would save."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from idlemast.functions.dates import day_of, parse_mixed_date
 from idlemast.functions.money import TOTAL, total
 from idlemast.functions.text import or_none
 from idlemast.operators import enrich
-from idlemast.operators.keyed import top_per_group, with_keys
+from idlemast.operators.keyed import first_per_group, top_per_group, with_keys
 from idlemast.operators.ordered import with_running_sums
 from idlemast.rules import DEFAULT_RULES, Rules
 from idlemast.schemas import EXPENSE_LINES, OPERATING_EXPENSES
@@ -103,3 +105,25 @@ def decom_cycle_time(decom: DataFrame) -> DataFrame:
         F.expr("min(days) FILTER (WHERE 2 * place >= places) AS median_days"),
         F.expr("min(days) FILTER (WHERE 10 * place >= 9 * places) AS p90_days"),
     )
+
+
+def latest_removals(decom_costs: DataFrame) -> DataFrame:
+    """Each tower's last removal that cost anything. Restated rows are never added up."""
+    paid = with_keys(decom_costs, "site_no").where("total_cost > 0")
+    return first_per_group(paid, ["site_no"], [F.desc_nulls_last("restored_at"), "src_order"])
+
+
+def removal_payback(decom_costs: DataFrame, financials: DataFrame, as_of: date) -> DataFrame:
+    """For each removed tower, what its removal saves per month, has netted by ``as_of``, and takes to break even."""
+    removals = latest_removals(decom_costs).select("site_no", day_of("restored_at").alias("restored_on"), "total_cost")
+    days = f"datediff(DATE '{as_of}', restored_on)"
+    return (
+        enrich.with_financials(removals, financials, ["monthly_site_tcf"])
+        .selectExpr("* EXCEPT (monthly_site_tcf)", "-monthly_site_tcf AS monthly_saving")
+        .selectExpr("*", f"if({days} < 0, 0, {days} div 30) AS months_since")
+        .selectExpr(
+            "*",
+            f"CAST(monthly_saving * int(months_since) - total_cost AS {TOTAL}) AS net_saving",
+            "if(monthly_saving > 0, (total_cost - 0.01) div monthly_saving + 1, NULL) AS payback_months",
+        )
+    )

@@ -9,6 +9,7 @@ from idlemast.operators import report
 from idlemast.plans import EXPORT_DAY
 from idlemast.plans.inputs import report_inputs, vacant_towers
 from idlemast.rules import DEFAULT_RULES, Rules
+from idlemast.sources import folders
 from idlemast.sources.outputs import publish
 from idlemast.sources.tables import Tables
 from idlemast.workspace import output_folder, together
@@ -38,6 +39,12 @@ def expense_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return expenses.expense_estimates(tables.sites, tables.financials)
 
 
+def removal_cost_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What taking down each tower would cost, learned from the removals that are finished."""
+    tables = Tables(spark, data_dir)
+    return expenses.removal_cost_estimates(tables.sites, tables.decom_costs)
+
+
 def termination_forecast(
     spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY, since: date = _HISTORY_START
 ) -> DataFrame:
@@ -79,12 +86,27 @@ def lease_or_remove_plan(
     budget: float | None = None,
     assumptions: disposition.Assumptions = _DEFAULT_ASSUMPTIONS,
 ) -> DataFrame:
-    """For every vacant tower, whether to market, hold or remove it, within a budget for removals."""
-    inputs = report_inputs(spark, data_dir)
-    towers, chances, norms = together(
+    """For every vacant tower, whether to market, hold or remove it, within a budget for removals.
+
+    Each tower is valued with its own learned lease chance, deal chances, expenses and cost of removal. Without the
+    table ``decom_costs``, that cost follows from the assumptions.
+    """
+    tables, inputs = Tables(spark, data_dir), report_inputs(spark, data_dir)
+
+    def removal_costs() -> DataFrame:
+        if folders.exists(spark, tables.path("decom_costs")):
+            return expenses.removal_cost_estimates(inputs.sites, tables.decom_costs)
+        return inputs.sites.selectExpr("site_no", "0D AS estimated_cost").where("false")
+
+    rent, towers, deals, *estimates = together(
         spark,
+        lambda: disposition.typical_rent(inputs.leases),
         lambda: report.vacancy_report(inputs, as_of, rules),
+        lambda: leasing.deal_outcomes(inputs.deals, inputs.sites, inputs.needs, as_of, rules),
         lambda: leasing.lease_chances(inputs.sites, inputs.leases, inputs.needs, as_of),
-        lambda: disposition.portfolio_norms(inputs.leases, inputs.financials, inputs.deals),
+        lambda: expenses.expense_estimates(inputs.sites, inputs.financials),
+        removal_costs,
     )
-    return disposition.plan_actions(towers.join(chances, "site_no"), norms, assumptions, budget)
+    for estimate in [disposition.deal_prospects(deals), *estimates]:
+        towers = towers.join(estimate, "site_no", "left")
+    return disposition.plan_actions(towers, rent, assumptions, budget)

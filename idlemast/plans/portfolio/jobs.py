@@ -66,6 +66,12 @@ def decom_cycle_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.decom_cycle_time(Tables(spark, data_dir).decom)
 
 
+def removal_payback(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY) -> DataFrame:
+    """Whether each finished removal has paid for itself, and how many months of savings that takes."""
+    tables = Tables(spark, data_dir)
+    return costs.removal_payback(tables.decom_costs, tables.financials, as_of)
+
+
 def approx_vacancy_percentiles(
     spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -19,6 +19,7 @@ class Tables:
     deals = _table("deals")
     needs = _table("needs")
     decom = _table("decom")
+    decom_costs = _table("decom_costs")
     financials = _table("financials")
     neighbors = _table("neighbors")
     structures = _table("structures")

@@ -22,6 +22,7 @@ _COLUMNS = {
     "deals": "src_order deal_id site_no deal_status carrier deal_type opened_at closed_at proposed_rent notes",
     "needs": f"src_order site_no {' '.join(NEED_COLUMNS)}",
     "decom": "src_order site_no created_date decom_status decom_project_status decom_date",
+    "decom_costs": "src_order site_no restored_at total_cost",
     "financials": f"src_order site_no {' '.join(FINANCIAL_COLUMNS)}",
     "neighbors": "src_order site_no neighbor_no site_owner neighbor_name distance",
     "structures": "src_order neighbor_no site_owner neighbor_name latitude longitude",
@@ -34,8 +35,8 @@ _TYPED_COLUMNS = {
     pa.int64(): "src_order lease_id renews_lease_id deal_id update_id file_id",
     pa.float64(): "latitude longitude height_feet distance site_monthly_percentage_rev_share",
     pa.timestamp("us"): "date_start othvr_date commencement_date termination_date opened_at closed_at changed_at "
-    "received_at modified_at",
-    pa.decimal128(18, 2): f"monthly_rent proposed_rent {' '.join(FINANCIAL_COLUMNS[1:])}",
+    "received_at modified_at restored_at",
+    pa.decimal128(18, 2): f"monthly_rent proposed_rent total_cost {' '.join(FINANCIAL_COLUMNS[1:])}",
     pa.date32(): "export_date",
     pa.binary(): "file_bytes",
 }
@@ -95,7 +96,9 @@ def odd_portfolio(seed: int) -> dict[str, list[dict]]:
     }
     numbered = {table: draw.numbered(rows) for table, rows in tables.items()}
     deliveries = updates + draw.sample(updates, 60)
-    return {**numbered, "lease_updates": deliveries, "export_files": [draw.download(number) for number in range(150)]}
+    downloads = [draw.download(number) for number in range(150)]
+    removals = draw.numbered([draw.removal() for _ in range(300)])
+    return {**numbered, "lease_updates": deliveries, "export_files": downloads, "decom_costs": removals}
 
 
 class _OddValues(random.Random):
@@ -219,6 +222,9 @@ class _OddValues(random.Random):
             "decom_date": self.choice(self.DATE_TEXTS),
         }
 
+    def removal(self) -> dict:
+        return {"site_no": self.key(), "restored_at": self.mostly(self.moment(), None), "total_cost": self.amount()}
+
     def figures(self) -> dict:
         row = {column: self.amount() for column in FINANCIAL_COLUMNS}
         lines = sum(row[line] or 0 for line in EXPENSE_LINES)

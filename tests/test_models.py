@@ -3,6 +3,7 @@
 import math
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -12,10 +13,11 @@ import pytest
 import idlemast
 from idlemast import catalog
 from idlemast.models import territories
+from idlemast.models.traits import lease_scale
 from idlemast.plans.outlook import jobs
 from idlemast.schemas import OPERATING_EXPENSES
 from tests.comparing import assert_rows, rows_of, run_sql
-from tests.portfolios import odd_portfolio, write_tables
+from tests.portfolios import SCHEMAS, odd_portfolio, vacant_tower, write_tables
 
 
 def frame_of(result) -> pd.DataFrame:
@@ -87,6 +89,40 @@ def test_expense_estimates_beat_the_median(spark, sample_tables):
     assert (stated - towers.estimated_expenses).abs().mean() < 0.7 * (stated - stated.median()).abs().mean()
 
 
+def test_every_one_of_400_states_counts(spark, tmp_path):
+    cost_in = np.random.default_rng(0).integers(200, 2000, 400).tolist()
+    sites = [{"site_no": f"T{n}", "state": f"S{n % 400}"} for n in range(8000)]
+    financials = [{"site_no": f"T{n}", OPERATING_EXPENSES: cost_in[n % 400]} for n in range(8000)]
+    towers = frame_of(jobs.expense_estimate(spark, write_tables(tmp_path, {"sites": sites, "financials": financials})))
+    stated = towers.stated_expenses.astype(float)
+    assert (stated - towers.estimated_expenses).abs().mean() < 0.1 * (stated - stated.median()).abs().mean()
+
+
+def test_large_lease_counts_stay_apart(spark):
+    counts = spark.createDataFrame([(30,), (31,), (300,)], "leases int")
+    assert counts.select(lease_scale(counts.leases)).distinct().count() == 3
+
+
+def test_removal_costs_beat_the_median_and_add_up(spark, sample_tables):
+    towers = frame_of(jobs.removal_cost_estimate(spark, str(Path(sample_tables).with_name("sf0.1"))))
+    removed = towers.dropna().astype({"actual_cost": float})
+    assert len(removed) >= 500 and (towers.estimated_cost > 0).all()
+    error, actual = (removed.actual_cost - removed.estimated_cost).abs().mean(), removed.actual_cost
+    assert error < 0.5 * (actual - actual.median()).abs().mean()
+    assert removed.estimated_cost.sum() == pytest.approx(actual.sum(), rel=0.08)
+
+
+def test_a_towers_own_removal_does_not_move_its_estimate(spark, odd_tables, tmp_path):
+    tables = odd_portfolio(seed=1)
+    tables["decom_costs"].append({"src_order": -1000, "site_no": "T000", "restored_at": datetime.max, "total_cost": 3})
+    before, after = (
+        frame_of(jobs.removal_cost_estimate(spark, folder)).set_index("site_no").sort_index()
+        for folder in (odd_tables, write_tables(tmp_path, tables))
+    )
+    assert after.actual_cost["T000"] == 3 and not np.allclose(after.estimated_cost, before.estimated_cost)
+    assert after.estimated_cost["T000"] == pytest.approx(before.estimated_cost["T000"])
+
+
 def test_a_towers_own_figures_do_not_move_its_estimate(spark, odd_tables, tmp_path):
     tables = odd_portfolio(seed=1)
     tables["financials"].append({"src_order": -1000, "site_no": "T000", OPERATING_EXPENSES: Decimal("0.01")})
@@ -190,3 +226,18 @@ def test_the_plan_spends_its_budget_on_the_best_removals(request, spark, tables,
     assert budget - waiting.removal_cost.max() < funded.budget_used.sum() <= budget
     kept = plan[plan.action != "remove"]
     assert ((kept.action == "market") == (kept.market_value > kept.hold_value)).all()
+
+
+def test_the_plan_values_each_tower_by_its_own_estimates(spark, tmp_path):
+    states = {"dear": 3000, "cheap": 300}
+    known = [(f"{state}{n}", state, cost) for state, cost in states.items() for n in range(60)]
+    tables = {
+        "sites": [{"site_no": name, "state": state} for name, state, _ in known]
+        + [vacant_tower(name, state=state) for name, state in [("dear", "dear"), ("cheap", "cheap"), ("gone", "dear")]],
+        "financials": [{"site_no": name, OPERATING_EXPENSES: cost} for name, _, cost in known],
+        "decom_costs": [{"site_no": name, "total_cost": 10 * cost} for name, _, cost in known],
+        "decom": [{"site_no": "gone", "decom_project_status": "Complete"}],
+    }
+    plan = frame_of(jobs.lease_or_remove_plan(spark, write_tables(tmp_path, dict.fromkeys(SCHEMAS, []) | tables)))
+    expected = {"dear": -19 * 3000, "cheap": -19 * 300, "gone": 0}
+    assert dict(zip(plan.site_no, plan.remove_value)) == pytest.approx(expected, rel=0.05)
