@@ -13,7 +13,7 @@ from idlemast.functions.geo import POSITION, has_position, haversine_miles
 from idlemast.functions.money import TOTAL
 from idlemast.functions.text import folded_key, quoted, tidy_flag
 from idlemast.operators import changes, vacancy
-from idlemast.operators.keyed import first_per_group, first_per_key, salted_join, with_keys
+from idlemast.operators.keyed import first_per_key, join_summary, salted_join, top_per_group, with_keys
 from idlemast.operators.ordered import with_running_sums
 from idlemast.rules import DEFAULT_RULES, Rules
 from idlemast.schemas import EXPENSE_LINES, OPERATING_EXPENSES
@@ -33,6 +33,11 @@ _POSITION_REPAIRS = {
     "unsigned": ("latitude", "-longitude"),
     "swapped_and_unsigned": ("longitude", "-latitude"),
 }
+# No tower stands outside these latitudes: from Cape Horn to the north of Greenland.
+_INHABITED = (-56, 84)
+# The areas against which a position is checked, narrowest first: their columns, the width in degrees of the cells in
+# which their towers are counted, and the miles that a tower may stand from their center.
+_AREAS = {"town": (["state", "city"], 1, 100), "state": (["state"], 10, 1800), "portfolio": ([], 30, 3500)}
 
 
 def orphan_site_keys(sites: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -155,35 +160,68 @@ def spelling_impact(sites: DataFrame, leases: DataFrame, as_of: date, rules: Rul
     return changes.change_reasons(spellings.agg(F.max_by("outcome", progress).alias("outcome")), after)
 
 
-def misplaced_towers(sites: DataFrame, miles_from_town: float = 100) -> DataFrame:
-    """Towers without a usable position or far from their town, with the ``fault`` and any repair that explains it.
+def misplaced_towers(sites: DataFrame) -> DataFrame:
+    """Towers without a usable position or far from the others, with the ``fault`` and any repair that explains it.
 
-    A town's center is the middle of the one-degree cell that holds most of its towers, which stray positions
-    can't drag away as they would a mean.
+    A tower is checked against the center of its town: the cell that holds most of the town's towers, which stray
+    positions can't drag away as they would a mean. A center counts only if another tower supports it and no distant
+    cell ties with it. Otherwise the state's center is tried, and then that of all towers. If that is tied too,
+    nothing tells who is right, and the fault is ``undecidable``.
     """
-    town = ["state", "city"]
-    towers = materialize(first_per_key(sites, "site_no").select("site_no", *town, *POSITION))
-    cell = [F.expr(f"floor({axis}) + 0.5D AS town_{axis}") for axis in POSITION]
-    cells = towers.where(has_position()).groupBy(*town, *cell).count()
-    centers = first_per_group(cells, town, [F.desc("count"), "town_latitude", "town_longitude"])
-
-    def is_in_town(latitude: str, longitude: str) -> Column:
-        miles = haversine_miles(f"({latitude})", f"({longitude})", "town_latitude", "town_longitude")
-        return has_position(latitude, longitude).eqNullSafe(True) & (miles <= miles_from_town)
+    towers = materialize(first_per_key(sites, "site_no").select("site_no", "state", "city", *POSITION))
+    placed, total = towers, towers.count()
+    for name, (columns, degrees, miles) in _AREAS.items():
+        area = F.struct(F.lit(name).alias("kind"), *columns).alias("area")
+        centers = _centers(towers.select("*", area), columns, degrees, miles).withColumnRenamed("center", f"_{name}")
+        placed = join_summary(placed.select("*", area), centers, "area", "towers", total, F.xxhash64("site_no"))
+        placed = placed.drop("area", "towers")
+
+    own_vote = _is_plausible(*POSITION).cast("int")
+    centers = [F.col(f"_{name}") for name in _AREAS]
+    center = F.coalesce(*[F.when(~each["tied"] & (each["votes"] > own_vote), each) for each in centers])
+
+    def fits(north: str, east: str) -> Column:
+        miles = haversine_miles(f"({north})", f"({east})", "center.north", "center.east")
+        return _is_plausible(north, east) & (miles <= F.col("center.miles"))
 
     repairs = [
-        F.when(is_in_town(north, east), F.expr(f"struct('{fault}' AS fault, {north} AS north, {east} AS east)"))
+        F.when(fits(north, east), F.expr(f"struct('{fault}' AS fault, {north} AS north, {east} AS east)"))
         for fault, (north, east) in _POSITION_REPAIRS.items()
     ]
+    unopposed = _is_plausible(*POSITION) & ~centers[-1]["tied"]
+    fault = """
+        CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'missing' WHEN center IS NULL THEN 'undecidable'
+             ELSE coalesce(repair.fault, 'unexplained') END AS fault
+    """
     return (
-        salted_join(towers, centers, town, "left", spread_by=["site_no"])
-        .where(~is_in_town(*POSITION))
+        placed.withColumn("center", center)
+        .where(~F.coalesce(fits(*POSITION), unopposed))
         .withColumn("repair", F.coalesce(*repairs))
         .selectExpr(
-            "site_no",
-            *POSITION,
-            "coalesce(repair.fault, if(latitude IS NULL OR longitude IS NULL, 'missing', 'unexplained')) AS fault",
-            "repair.north AS suggested_latitude",
-            "repair.east AS suggested_longitude",
+            "site_no", *POSITION, fault, "repair.north AS suggested_latitude", "repair.east AS suggested_longitude"
         )
     )
+
+
+def _is_plausible(north: str, east: str) -> Column:
+    return (has_position(north, east) & F.expr(north).between(*_INHABITED)).eqNullSafe(True)
+
+
+def _centers(towers: DataFrame, columns: list[str], degrees: int, miles: int) -> DataFrame:
+    """Per ``area``, its number of ``towers`` and its ``center``. Towers that lack one of its columns cast no vote."""
+    votes = reduce(Column.__and__, map(F.isnotnull, columns), _is_plausible(*POSITION))
+    north, east = (f"(floor({axis} / {degrees}) + 0.5D) * {degrees}" for axis in POSITION)
+    cells = towers.where(votes).groupBy("area", F.expr(f"{north} AS north"), F.expr(f"{east} AS east")).count()
+    leading = top_per_group(cells, ["area"], [F.desc("count"), "north", "east"], 2).groupBy("area")
+    best, second = (f"max(struct(count, north, east)) FILTER (WHERE place = {place})" for place in (1, 2))
+    agree = haversine_miles("best.north", "best.east", "second.north", "second.east") <= miles
+    center = F.struct(
+        "best.north",
+        "best.east",
+        F.lit(miles).alias("miles"),
+        (F.col("best.count") + F.when(agree, F.col("second.count")).otherwise(0)).alias("votes"),
+        (F.expr("best.count = second.count") & ~agree).eqNullSafe(True).alias("tied"),
+    )
+    ranked = leading.agg(F.expr(f"{best} AS best"), F.expr(f"{second} AS second"))
+    sizes = towers.groupBy("area").agg(F.count("*").alias("towers"))
+    return sizes.join(ranked.select("area", center.alias("center")), "area", "left")
