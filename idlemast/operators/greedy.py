@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from idlemast.functions.geo import POSITION, has_position
 from idlemast.operators.grid import CELL, located, pairs_within, tile, with_cell
 from idlemast.operators.keyed import top_per_group
-from idlemast.workspace import materialize
+from idlemast.workspace import materialize, supersede
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -30,6 +30,8 @@ POINTS_PER_CUBE = 16
 RIVALS_PER_POINT = 64
 PAIRS_PER_END = 512
 
+_ENDS = ("left", "right")
+
 
 def greedy_cover(points: DataFrame, key: str, radius_miles: float) -> DataFrame:
     """Sweep the points by ``priority``, then by ``key``, and keep each unless a kept one lies within the radius.
@@ -38,14 +40,14 @@ def greedy_cover(points: DataFrame, key: str, radius_miles: float) -> DataFrame:
     point within the radius. Points without a usable position are kept.
     """
     points = materialize(points.selectExpr(f"{key} AS key", "priority", *POSITION))
-    undecided, covers = points.where(has_position()), []
+    undecided, covers = materialize(points.where(has_position())), []
     while True:
         kept = _sweep(_with_rivals(undecided, radius_miles), ["priority", "key"], _keep_points)
         keepers = kept.selectExpr("struct(priority, key) AS keeper", *POSITION)
         # Kept points stand apart, so only a few of them cover any one point.
-        covered = pairs_within(keepers, points, radius_miles, "key").select("key", "keeper")
+        covered = pairs_within(keepers, points, radius_miles).select("key", "keeper")
         covers.append(materialize(covered))
-        undecided = materialize(undecided.join(covers[-1], "key", "left_anti"))
+        undecided = supersede(undecided, undecided.join(covers[-1], "key", "left_anti"))
         if undecided.isEmpty():
             break
     earliest = reduce(DataFrame.union, covers).groupBy("key").agg(F.expr("min(keeper).key AS keeper"))
@@ -55,19 +57,25 @@ def greedy_cover(points: DataFrame, key: str, radius_miles: float) -> DataFrame:
 
 
 def greedy_matching(pairs: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """Sweep the pairs in ``order`` and accept each unless an accepted one shares its ``left`` or its ``right`` end.
+    """Sweep the pairs in ``order``, and let each take as many places as its ``left`` and ``right`` end both have free.
 
-    ``order`` must leave no ties, and no pair of ends may come twice. ``tile`` should be equal for pairs that
-    are likely to compete; it affects only the number of passes. Returns the accepted rows.
+    An end has ``left_free`` or ``right_free`` places, or one if that column is absent. ``order`` must leave no
+    ties, and no pair of ends may come twice. ``tile`` should be equal for pairs that are likely to compete; it
+    affects only the number of passes. Returns the pairs that have ``taken`` any, with what was free just before.
     """
-    pairs, matches = materialize(pairs), []
+    absent = {f"{end}_free": F.lit(1) for end in _ENDS if f"{end}_free" not in pairs.columns}
+    pairs, matches = materialize(pairs.withColumns({**absent, "taken": F.lit(0).cast("bigint")})), []
     while True:
         by_left = top_per_group(pairs, ["left"], order, PAIRS_PER_END, "left_place")
         by_right = top_per_group(pairs, ["right"], order, PAIRS_PER_END, "right_place")
         placed = by_left.join(by_right.select("left", "right", "right_place"), ["left", "right"])
-        accepted = _sweep(placed, order, _accept_pairs).drop("left_place", "right_place")
-        matches.append(accepted)
-        pairs = materialize(pairs.join(accepted, "left", "left_anti").join(accepted, "right", "left_anti"))
+        matches.append(_sweep(placed, order, _accept_pairs).drop("left_place", "right_place"))
+        remaining = pairs
+        for end in _ENDS:
+            used = matches[-1].groupBy(end).agg(F.sum("taken").alias("used"))
+            free = F.expr(f"{end}_free - coalesce(used, 0)")
+            remaining = remaining.join(used, end, "left").where(free > 0).withColumn(f"{end}_free", free).drop("used")
+        pairs = supersede(pairs, remaining)
         if pairs.isEmpty():
             return reduce(DataFrame.unionByName, matches)
 
@@ -84,7 +92,7 @@ def _with_rivals(undecided: DataFrame, radius_miles: float) -> DataFrame:
     columns = ["key", "priority", *POSITION, "tile"]
     contenders = top_per_group(placed, CELL, ["priority", "key"], POINTS_PER_CUBE).select(*columns)
     others = undecided.selectExpr("struct(priority, key) AS rival", *POSITION)
-    earlier = pairs_within(contenders, others, radius_miles, "rival").where("rival <= struct(priority, key)")
+    earlier = pairs_within(contenders, others, radius_miles).where("rival <= struct(priority, key)")
     listed = top_per_group(earlier, ["key"], ["rival"], RIVALS_PER_POINT)
     return listed.groupBy(*columns).agg(F.expr("sort_array(collect_list(rival)).key AS rivals"))
 
@@ -102,16 +110,17 @@ def _keep_points(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _accept_pairs(batches: Batches) -> Iterator[pa.RecordBatch]:
-    taken, losses = set(), Counter()
+    used, settled = Counter(), Counter()
     for batch in batches:
         accepted = []
-        for pair in batch.select(["left", "right", "left_place", "right_place"]).to_pylist():
-            rivals = {(end, pair[end]): pair[f"{end}_place"] - 1 for end in ("left", "right")}
-            loses = not taken.isdisjoint(rivals)
-            wins = not loses and all(losses[end] == count for end, count in rivals.items())
-            if loses:
-                losses.update(rivals.keys())
-            elif wins:
-                taken.update(rivals)
-            accepted.append(wins)
-        yield batch.filter(pa.array(accepted, pa.bool_()))
+        for pair in batch.to_pylist():
+            ends = [(end, pair[end]) for end in _ENDS]
+            free = {f"{end}_free": pair[f"{end}_free"] - used[end, key] for end, key in ends}
+            taken = min(free.values())
+            if not taken:
+                settled.update(ends)
+            elif all(settled[end, key] == pair[f"{end}_place"] - 1 for end, key in ends):
+                settled.update(ends)
+                used.update(dict.fromkeys(ends, taken))
+                accepted.append({**pair, **free, "taken": taken})
+        yield pa.RecordBatch.from_pylist(accepted, batch.schema)

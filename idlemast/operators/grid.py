@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlemast.functions.geo import AXES, cartesian, chord_miles, has_position, haversine_miles
-from idlemast.operators.keyed import salted_join
+from idlemast.operators.keyed import tiled_join
 
 CELL = ("cell_x", "cell_y", "cell_z")
 
@@ -60,18 +60,16 @@ def within_radius(candidates: DataFrame, radius_miles: float) -> DataFrame:
     return pairs.drop(*CELL, "other_latitude", "other_longitude")
 
 
-def pairs_within(probes: DataFrame, targets: DataFrame, radius_miles: float, target_key: str) -> DataFrame:
+def join_cells(searching: DataFrame, homed: DataFrame) -> DataFrame:
+    """Join ``search_cells`` to ``home_cells``. A cube that is crowded on either side spans several tasks."""
+    return tiled_join(searching, homed, CELL, _CELL_SLICE_ROWS)
+
+
+def pairs_within(probes: DataFrame, targets: DataFrame, radius_miles: float) -> DataFrame:
     """Every probe with every target at most ``radius_miles`` away, and their great-circle ``distance``.
 
     Both tables have ``latitude`` and ``longitude`` and share no other column name; the result keeps the probe's
-    position. Points without a usable position match nothing. A crowded cube is split over several tasks by
-    ``target_key``.
+    position. Points without a usable position match nothing. Both tables are read twice.
     """
-    candidates = salted_join(
-        home_cells(targets, radius_miles),
-        search_cells(probes, radius_miles),
-        CELL,
-        spread_by=[target_key],
-        slice_rows=_CELL_SLICE_ROWS,
-    )
+    candidates = join_cells(search_cells(probes, radius_miles), home_cells(targets, radius_miles))
     return within_radius(candidates, radius_miles)

@@ -5,19 +5,23 @@ placeholder position, that would be quadratic. There each name gets signatures o
 share one, and only names with a common signature are compared. Either way whole names decide.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idlemast.functions.geo import POSITION
 from idlemast.operators.grid import CELL, home_cells, search_cells, within_radius
-from idlemast.operators.keyed import salted_join
+from idlemast.operators.keyed import salted_join, tiled_join
 from idlemast.workspace import materialize
 
 CROWDED_CUBE = 64
 
 _MAX_EDITS = 2
-# Signatures of a name longer than twice this are made from its two ends, which bounds their number.
-_END_LENGTH = 24
+# A text of this length gets 91 signatures by deletion.
+_SHORT_TEXT = 12
+_SLICE_ROWS = 5_000
 
 
 def namesake_pairs(towers: DataFrame, radius_miles: float) -> DataFrame:
@@ -53,34 +57,98 @@ def _similar(pairs: DataFrame) -> DataFrame:
 
 def _join_on_signatures(a: DataFrame, b: DataFrame) -> DataFrame:
     """Find the similar names of each cube first, each name once, and only then the towers that bear them."""
-    signed_a = _signatures(a, "name_a", as_whole="a starts b", as_start="b starts a")
-    signed_b = _signatures(b, "name_b", as_whole="b starts a", as_start="a starts b")
-    # The planner doesn't know that a name yields hundreds of signatures, and must not broadcast them.
-    alike = signed_a.hint("merge").join(signed_b.drop(*CELL), "signature")
-    names = materialize(_similar(alike.select(*CELL, "name_a", "name_b").distinct()).drop("name_edits"))
-    bearers = salted_join(a, names, [*CELL, "name_a"], spread_by=["site_a"])
-    return salted_join(b, bearers, [*CELL, "name_b"], spread_by=["site_b"])
+    both = a.selectExpr(*CELL, "name_a AS name", "true AS is_a").union(b.selectExpr(*CELL, "name_b", "false"))
+    names = materialize(both.distinct().withColumns({"cube": F.xxhash64(*CELL), "id": F.xxhash64(*CELL, "name")}))
+    alike = materialize(name_candidates(names).distinct())
+    for end, keys in (("a", ["id_a"]), ("b", [*CELL, "id_b"])):
+        side = names.where(f"is_a = {end == 'a'}").selectExpr(*CELL, f"name AS name_{end}", f"id AS id_{end}")
+        alike = salted_join(alike, side, keys, spread_by=["id_a", "id_b"])
+    similar = materialize(_similar(alike).select(*CELL, "name_a", "name_b"))
+    bearers = salted_join(a, similar, [*CELL, "name_a"], spread_by=["site_a"])
+    return tiled_join(b, materialize(bearers), [*CELL, "name_b"], _SLICE_ROWS)
+
+
+def name_candidates(names: DataFrame) -> DataFrame:
+    """``id_a`` and ``id_b`` of the names that share a signature, among them all similar ones of one ``cube``.
+
+    ``names`` has a ``name`` and its ``id`` on each side, which ``is_a`` tells apart. If one name starts with
+    another, one of its beginnings is the other's whole.
+    """
+    # The planner doesn't know that a name yields dozens of signatures, and would leave them to too few tasks.
+    names = names.repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+    whole = names.selectExpr("id", "is_a", "xxhash64(cube, is_a, name) AS signature")
+    cut = names.selectExpr("*", "explode(sequence(1, length(name))) AS chars")
+    beginnings = cut.selectExpr("id", "is_a", "xxhash64(cube, NOT is_a, left(name, chars))")
+    signed = materialize(reduce(DataFrame.union, _edit_signatures(names), whole.union(beginnings)).distinct())
+    sides = [signed.where(f"is_a = {end == 'a'}").selectExpr(f"id AS id_{end}", "signature") for end in "ab"]
+    return tiled_join(*sides, ["signature"], _SLICE_ROWS).drop("signature")
 
 
-def _signatures(towers: DataFrame, name: str, as_whole: str, as_start: str) -> DataFrame:
-    """Two names within two edits become equal when at most two characters are deleted from each.
+def _edit_signatures(names: DataFrame) -> Iterator[DataFrame]:
+    """Signatures of which two names within two edits share one, however long they are.
 
-    The same holds for the texts made of their two ends. And if one name starts with another, one of its
-    beginnings is the other's whole.
+    The names of a cube start as one group. What all texts of a group share at their ends says nothing and goes.
+    In a small group, the group itself is the signature. Short texts within two edits become equal when at most two
+    characters are deleted from each. Other groups are split, and their texts shortened, by ``_by_segment``.
     """
-    longest = 2 * _END_LENGTH
-    ends = f"if(length({name}) > {longest}, left({name}, {_END_LENGTH}) || right({name}, {_END_LENGTH}), {name})"
-    tasks = int(towers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = towers.select(*CELL, name).distinct().repartition(tasks).selectExpr("*", f"{ends} AS text")
-    # Positions past the end of the text delete nothing, and a second position of 0 stands for the beginnings.
-    shortened = "left(text, i - 1) || substr(text, i + 1, j - i - 1) || substr(text, j + 1)"
-    signature = f"""
-        CASE WHEN j > 0 THEN xxhash64({shortened})
-             WHEN i <= length(text) THEN xxhash64('{as_start}', left({name}, i))
-             ELSE xxhash64('{as_whole}', left({name}, {longest})) END
+    texts = names.selectExpr("id", "is_a", "cube AS group", "name AS text")
+    while True:
+        head, tail = _shared_start("min(text)", "max(text)"), _shared_start("min(reverse(text))", "max(reverse(text))")
+        groups = (
+            texts.groupBy("group")
+            .agg(
+                F.expr("least(count_if(is_a), count_if(NOT is_a)) AS partners"),
+                F.expr(f"{head} AS head"),
+                F.expr(f"least({head} + {tail}, min(length(text))) AS shared"),
+                F.expr("max(length(text)) AS longest"),
+            )
+            .where("partners > 0")
+        )
+        sorted_out = materialize(
+            salted_join(texts, groups, ["group"], spread_by=["id"]).selectExpr(
+                *("id", "is_a", "group", "substr(text, head + 1, length(text) - shared) AS text"),
+                f"partners <= {CROWDED_CUBE} AS is_small",
+                f"longest - shared <= {_SHORT_TEXT} AS is_short",
+            )
+        )
+        yield sorted_out.where("is_small").select("id", "is_a", "group")
+        # Positions past the end of the text delete nothing.
+        shortened = "left(text, i - 1) || substr(text, i + 1, j - i - 1) || substr(text, j + 1)"
+        yield (
+            sorted_out.where("is_short AND NOT is_small")
+            .selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i")
+            .selectExpr("*", "explode(sequence(i + 1, length(text) + 2)) AS j")
+            .selectExpr("id", "is_a", f"xxhash64(group, {shortened})")
+        )
+        if (long_texts := sorted_out.where("NOT is_small AND NOT is_short")).isEmpty():
+            return
+        texts = materialize(_by_segment(long_texts).distinct())
+
+
+def _shared_start(least: str, greatest: str) -> str:
+    """The length of the beginning that two texts have in common, and with them every text in between."""
+    agree = f"zip_with(split({least}, ''), split({greatest}, ''), (one, other) -> one <=> other)"
+    return f"int(coalesce(nullif(array_position({agree}, false), 0) - 1, length({least})))"
+
+
+def _by_segment(texts: DataFrame) -> DataFrame:
+    """Regroup the texts by a third that they share, and cut that third out.
+
+    Two edits leave one third of a ``b`` text whole, with no more edits before it than there are thirds before it,
+    and likewise after it. An ``a`` text tries every such place. What is left of both is still within two edits.
     """
+    spare = f"if(is_a, {_MAX_EDITS}, 0)"
     return (
-        names.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i")
-        .selectExpr("*", "explode(array(0) || sequence(i + 1, length(text) + 2)) AS j")
-        .selectExpr(*CELL, name, f"xxhash64({signature}, {', '.join(CELL)}) AS signature")
+        texts.selectExpr("*", f"explode(sequence(-{spare}, {spare})) AS surplus")
+        .selectExpr("*", f"explode(sequence(0, {_MAX_EDITS})) AS third")
+        .selectExpr("*", f"explode(sequence(-{spare}, {spare})) AS shift", "length(text) - surplus AS size")
+        .where(f"abs(shift) <= third AND abs(surplus - shift) <= {_MAX_EDITS} - third")
+        .selectExpr("*", "int(size * third div 3) + shift AS start", "int(size * (third + 1) div 3) + shift AS stop")
+        .where("size >= 0 AND start >= 0 AND stop <= length(text)")
+        .selectExpr(
+            "id",
+            "is_a",
+            "xxhash64(group, size, third, substr(text, start + 1, stop - start)) AS group",
+            "left(text, start) || substr(text, stop + 1) AS text",
+        )
     )

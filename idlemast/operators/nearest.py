@@ -11,7 +11,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from idlemast.functions.geo import AXES, POSITION, bounding_box, box_gap, box_span, haversine_miles, point_box
+from idlemast.functions.geo import (
+    AXES,
+    POSITION,
+    bounding_box,
+    box_gap,
+    box_span,
+    chord_miles,
+    haversine_miles,
+    point_box,
+)
 from idlemast.operators.grid import CELL, SLACK_MILES, located, with_cells_in_reach
 from idlemast.operators.keyed import salted_join, top_per_group
 from idlemast.workspace import materialize, together
@@ -45,7 +54,7 @@ def nearest_neighbors(probes: DataFrame, targets: DataFrame, count: int, probe_k
     leaves = _descend(_start(probes, cubes, depth, count, probe_key), cubes, depth, count, probe_key)
     inside = stacked.select(*_NODE, target_key, F.struct(*POSITION, *AXES).alias("other"))
     candidates = (
-        salted_join(inside, leaves, _NODE, spread_by=[target_key])
+        salted_join(leaves, inside, _NODE, spread_by=[probe_key])
         .where(f"{' + '.join(f'pow({axis} - other.{axis}, 2)' for axis in AXES)} <= reach * reach")
         .withColumn("distance", haversine_miles("latitude", "longitude", "other.latitude", "other.longitude"))
     )
@@ -53,6 +62,36 @@ def nearest_neighbors(probes: DataFrame, targets: DataFrame, count: int, probe_k
     return nearest.select(probe_key, "place", target_key, "distance")
 
 
+def sum_within(probes: DataFrame, targets: DataFrame, radius_miles: float, probe_key: str, amount: str) -> DataFrame:
+    """For each probe with a target within the radius, its unique key and the sum of those targets' ``amount``.
+
+    A cube that lies wholly inside the radius counts as one row, so only the targets along the rim are visited.
+    """
+    targets = materialize(located(targets.select(amount, *POSITION)))
+    depth, chord = _depth(targets), chord_miles(radius_miles)
+    top = max([level for level in range(depth) if _TOP_MILES / 4**level > 2 * chord], default=0)
+    stacked = _on_levels(targets, top + 1, depth)
+    totals = [F.count("*").alias("size"), bounding_box().alias("box"), F.sum(amount).alias(amount)]
+    cubes = materialize(stacked.groupBy(*_NODE).agg(*totals))
+
+    started = located(probes.selectExpr(probe_key, *POSITION, f"{top} AS level", f"{chord + SLACK_MILES}D AS reach"))
+    searches, passes = with_cells_in_reach(started, _side("level"), "reach"), []
+    crowded = f"NOT inside AND size > {LEAF_SIZE} AND level < {depth}"
+    while not passes or not searches.isEmpty():
+        inside = (box_span("point", "box") <= chord - SLACK_MILES).alias("inside")
+        parts = _parts_in_reach(searches, cubes, probe_key)
+        passes.append(materialize(parts.select(probe_key, *POSITION, *AXES, "reach", "part.*", "size", amount, inside)))
+        searches = passes[-1].where(crowded).drop("size", amount, "inside")
+
+    reached = reduce(DataFrame.union, passes)
+    rim = reached.where(f"NOT inside AND NOT ({crowded})").select(probe_key, *POSITION, *_NODE)
+    members = stacked.select(*_NODE, amount, F.struct(*POSITION).alias("other"))
+    distance = haversine_miles("latitude", "longitude", "other.latitude", "other.longitude")
+    on_rim = salted_join(rim, members, _NODE, spread_by=[probe_key]).where(distance <= radius_miles)
+    counted = reached.where("inside").select(probe_key, amount).union(on_rim.select(probe_key, amount))
+    return counted.groupBy(probe_key).agg(F.sum(amount).alias(amount))
+
+
 def _side(level: str) -> str:
     return f"({_TOP_MILES}D / shiftleft(1L, 2 * {level}))"
 
@@ -80,23 +119,30 @@ def _start(probes: DataFrame, cubes: DataFrame, depth: int, count: int, probe_ke
         .agg((F.min(box_span("point", "box")) + SLACK_MILES).alias("reach"), F.expr("max(level) - 1 AS level"))
     )
     bounded = probes.join(bounds, probe_key, "left").fillna({"reach": _TOP_MILES, "level": 0})
-    return with_cells_in_reach(bounded, _side("level"), "reach")
+    return with_cells_in_reach(materialize(bounded), _side("level"), "reach")
+
+
+def _parts_in_reach(searches: DataFrame, cubes: DataFrame, probe_key: str) -> DataFrame:
+    """Each search with every ``part`` of its cube, one level down, whose ``gap`` from it is within its ``reach``."""
+    parent = ["level - 1 AS level", *[f"shiftright({cell}, 2) AS {cell}" for cell in CELL]]
+    parts = cubes.selectExpr(*parent, f"struct({', '.join(_NODE)}) AS part", f"* EXCEPT ({', '.join(_NODE)})")
+    return (
+        salted_join(searches, parts, _NODE, spread_by=[probe_key])
+        .withColumn("point", point_box())
+        .withColumn("gap", box_gap("point", "box"))
+        .where("gap <= reach")
+    )
 
 
 def _descend(searches: DataFrame, cubes: DataFrame, depth: int, count: int, probe_key: str) -> DataFrame:
     """Replace cubes by those of their parts that are within reach, until all are small."""
-    parent = ["level - 1 AS level", *[f"shiftright({cell}, 2) AS {cell}" for cell in CELL]]
-    parts = cubes.selectExpr(*parent, f"struct({', '.join(_NODE)}) AS part", "size", "box")
     enough = F.when(F.col("size") >= count, box_span("point", "box") + SLACK_MILES)
     tighter = F.least("reach", F.min(enough).over(Window.partitionBy(probe_key)))
     crowded = f"size > {LEAF_SIZE} AND level < {depth}"
     leaves = []
     while True:
         reached = materialize(
-            searches.join(parts, list(_NODE))
-            .withColumn("point", point_box())
-            .withColumn("gap", box_gap("point", "box"))
-            .where("gap <= reach")
+            _parts_in_reach(searches, cubes, probe_key)
             .withColumn("reach", tighter)
             .where("gap <= reach")
             .selectExpr(probe_key, *POSITION, *AXES, "reach", "size", "part.*")

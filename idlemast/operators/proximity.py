@@ -1,6 +1,7 @@
 """Carriers' high-rent structures near our towers: each one is a tenant that might move."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,14 @@ from pyspark.sql import functions as F
 from idlemast.functions.geo import POSITION
 from idlemast.functions.text import owner_first_word
 from idlemast.operators.conform import conform
-from idlemast.operators.grid import pairs_within
-from idlemast.operators.keyed import with_keys
+from idlemast.operators.grid import CELL, home_cells, join_cells, pairs_within, search_cells, within_radius
+from idlemast.operators.keyed import salted_join, with_keys
+from idlemast.operators.nearest import nearest_neighbors, sum_within
 from idlemast.rules import DEFAULT_RULES, Rules
+from idlemast.workspace import materialize, together
+
+# With more of one owner's points than this, a cube is searched through a pyramid instead of pair by pair.
+CROWDED_CUBE = 256
 
 
 def proximity_request(towers: DataFrame, rules: Rules = DEFAULT_RULES, by: Sequence[str] = ()) -> DataFrame:
@@ -59,7 +65,7 @@ def radius_join(towers: DataFrame, structures: DataFrame, radius_miles: float) -
     listings = conform(structures, "structures").selectExpr(
         "src_order AS structure_order", "site_owner", "neighbor_name", *POSITION
     )
-    pairs = pairs_within(towers.select("site_no", *POSITION), listings, radius_miles, "structure_order")
+    pairs = pairs_within(towers.select("site_no", *POSITION), listings, radius_miles)
     return pairs.select("site_no", "structure_order", "site_owner", "neighbor_name", "distance")
 
 
@@ -71,7 +77,7 @@ def carrier_structures(structures: DataFrame, rules: Rules = DEFAULT_RULES) -> D
 
 def nearest_carrier_structures(towers: DataFrame, structures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each tower and major carrier, the nearest structure within the radius and the number of ``listings``."""
-    return keep_nearest(_carrier_points_in_reach(towers, structures, rules))
+    return keep_nearest(_carrier_points_in_reach(towers, structures, rules, counted=True))
 
 
 def keep_nearest(pairs: DataFrame) -> DataFrame:
@@ -86,8 +92,8 @@ def keep_nearest(pairs: DataFrame) -> DataFrame:
 
 def with_live_nearby_carriers(towers: DataFrame, structures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``<carrier>_nearby`` and ``<carrier>_miles`` from a search of the structure lists themselves."""
-    nearest = _carriers_as_columns(_carrier_points_in_reach(towers, structures, rules), rules, ["site_no"])
-    return towers.join(nearest, "site_no", "left")
+    in_reach = _carrier_points_in_reach(towers, structures, rules, counted=False)
+    return towers.join(_carriers_as_columns(in_reach, rules, ["site_no"]), "site_no", "left")
 
 
 def stale_nearby_names(
@@ -116,8 +122,14 @@ def _usable_listings(neighbors: DataFrame) -> DataFrame:
     return listings.where("NOT isnan(distance)").withColumn("owner", owner_first_word())
 
 
-def _carrier_points_in_reach(towers: DataFrame, structures: DataFrame, rules: Rules) -> DataFrame:
-    """Of one owner's listings at one point only the first can be nearest, so they enter the search as one row."""
+def _carrier_points_in_reach(towers: DataFrame, structures: DataFrame, rules: Rules, counted: bool) -> DataFrame:
+    """Pairs of a tower and an owner's point within the radius, among them the nearest of each owner.
+
+    Of one owner's listings at one point only the first can be nearest, so they enter the search as one row. Where
+    an owner has few points in a cube they are all paired. Its crowded cubes give each tower a single row, whose
+    ``listings`` are filled in only if they are ``counted``.
+    """
+    radius, cube = rules.radius_miles, ["owner", *CELL]
     points = (
         carrier_structures(structures, rules)
         .groupBy("owner", *POSITION)
@@ -127,7 +139,24 @@ def _carrier_points_in_reach(towers: DataFrame, structures: DataFrame, rules: Ru
             F.expr("count(*) AS listings"),
         )
     )
-    return pairs_within(towers.select("site_no", *POSITION), points, rules.radius_miles, "structure_order")
+    points = materialize(home_cells(points, radius))
+    searching = search_cells(towers.select("site_no", *POSITION), radius)
+    crowds = points.groupBy(*cube).count().where(f"count > {CROWDED_CUBE}").drop("count")
+
+    def search_crowds(owner: str) -> DataFrame:
+        own = materialize(crowds.where(F.col("owner") == owner))
+        crowd = salted_join(points, own, cube, "left_semi", ["structure_order"]).drop(*CELL)
+        crowd = materialize(crowd.withColumnsRenamed({f"other_{axis}": axis for axis in POSITION}))
+        near = materialize(salted_join(searching, own, CELL, "left_semi", ["site_no"]).drop(*CELL).distinct())
+        best = nearest_neighbors(near, crowd, 1, "site_no", "structure_order").where(F.col("distance") <= radius)
+        named = salted_join(materialize(best), crowd.drop("listings"), ["structure_order"], spread_by=["site_no"])
+        return named.join(sum_within(near, crowd, radius, "site_no", "listings"), "site_no") if counted else named
+
+    owners = [row.owner for row in crowds.select("owner").distinct().collect()]
+    sparse = salted_join(points, crowds, cube, "left_anti", ["structure_order"]) if owners else points
+    found = together(towers.sparkSession, *[partial(search_crowds, owner) for owner in owners])
+    pairs = within_radius(join_cells(searching, sparse), radius)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found, pairs)
 
 
 def _carriers_as_columns(listings: DataFrame, rules: Rules, keys: list[str]) -> DataFrame:

@@ -17,7 +17,7 @@ def radius_join(
 ) -> DataFrame:
     """Answer the proximity request without an outside tool: all structures within the radius of each vacant tower."""
     tables = Tables(spark, data_dir)
-    return proximity.radius_join(vacant_towers(tables, as_of, rules), tables.structures, rules.radius_miles)
+    return proximity.radius_join(vacant_positions(tables, as_of, rules), tables.structures, rules.radius_miles)
 
 
 def nearby_carriers_live(

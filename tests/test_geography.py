@@ -2,17 +2,19 @@
 
 import math
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from idlemast import catalog
-from idlemast.operators import geography, greedy, linkage, namesakes, nearest
+from idlemast.operators import geography, greedy, grid, linkage, namesakes, nearest, proximity
 from idlemast.operators.grid import pairs_within
 from idlemast.plans.geography import jobs
 from tests.brute_force import components, edits, groups_of, miles
 from tests.comparing import assert_rows, rows_of, run_sql
+from tests.portfolios import vacant_tower, write_tables
+from tests.work_done import rows_made
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -40,7 +42,7 @@ def frame(spark, points: list[dict], key: str = "id"):
 @pytest.mark.parametrize("radius", [0.02, 0.5, 9000.0])
 def test_pairs_within(spark, radius):
     probes, targets = scatter(1, 150), scatter(2, 200)
-    pairs = pairs_within(frame(spark, probes, "probe"), frame(spark, targets, "target"), radius, "target")
+    pairs = pairs_within(frame(spark, probes, "probe"), frame(spark, targets, "target"), radius)
     expected = [(a["id"], b["id"], miles(a, b)) for a in probes for b in targets if miles(a, b) <= radius]
     assert_rows(pairs.select("probe", "target", "distance"), expected)
 
@@ -117,11 +119,21 @@ def test_redundant_vacant_towers(request, spark, tables):
     assert_rows(jobs.redundant_vacant_towers(spark, folder), cover(towers.to_pylist(), "site_no"))
 
 
-@pytest.mark.parametrize(
-    ("tables", "first_per_point"), [("sample_tables", 100), ("odd_tables", 100), ("odd_tables", 1)]
-)
-def test_relocation_matching(request, spark, monkeypatch, tables, first_per_point):
-    monkeypatch.setattr(geography, "FIRST_PER_POINT", first_per_point)
+@pytest.fixture
+def tied_stacks(tmp_path) -> str:
+    """Stacks of towers and of structures in a row along the equator, many of them equally far apart."""
+    draw = random.Random(10)
+    sites = [vacant_tower(f"T{n:03}", latitude=0.0, longitude=draw.choice([0, 2, 4, 9.1]) / 1000) for n in range(90)]
+    places = [draw.choice([1, 3, 5, 8.6, 9.9]) / 1000 for _ in range(170)]
+    structures = [
+        {"neighbor_no": f"C{n}", "site_owner": draw.choice(["ATT", "Verizon"]), "latitude": 0.0, "longitude": east}
+        for n, east in enumerate(places)
+    ]
+    return write_tables(tmp_path, {"sites": sites, "leases": [], "structures": structures})
+
+
+@pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "tied_stacks"])
+def test_relocation_matching(request, spark, tables):
     folder = request.getfixturevalue(tables)
     candidates = run_sql(
         f"""SELECT site_no, split_part(s.site_owner, ' ', 1) AS owner, structure_order, neighbor_no, distance
@@ -157,3 +169,60 @@ def test_namesake_pairs(spark, monkeypatch, crowded_cube):
                 expected.append((a["id"], b["id"], miles(a, b), edits(first, second)))
     named = spark.createDataFrame(towers, "id bigint, latitude double, longitude double, site_name string")
     assert_rows(namesakes.namesake_pairs(named.withColumnRenamed("id", "site_no"), 0.03), expected)
+
+
+def listed(points):
+    """Points as the structure lists of two owners."""
+    owner = "if(id % 4 = 0, 'Verizon', 'ATT') AS site_owner"
+    names = ["string(id) AS neighbor_no", "'M' AS neighbor_name"]
+    return points.selectExpr("id AS src_order", owner, *names, "latitude", "longitude")
+
+
+def crowd(spark, count: int, degrees: float, seed: int):
+    """So many points in a square of that width."""
+    spread = [f"pmod(xxhash64(id, {seed}, {axis}), 1000000) / 1e6 * {degrees}D" for axis in (0, 1)]
+    return spark.range(count).selectExpr("id", f"38.5 + {spread[0]} AS latitude", f"-98 + {spread[1]} AS longitude")
+
+
+def test_nearest_carriers_and_their_listings_are_exact_in_crowded_cubes(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "CROWDED_CUBE", 20)
+    monkeypatch.setattr(nearest, "LEAF_SIZE", 8)
+    towers, structures, expected = scatter(11, 120), scatter(12, 900), []
+    for tower, owner in product(towers, ["ATT", "Verizon"]):
+        own = [each for each in structures if (each["id"] % 4 == 0) == (owner == "Verizon")]
+        if near := sorted((miles(tower, each), each["id"]) for each in own if miles(tower, each) <= 0.5):
+            expected.append((tower["id"], owner, near[0][1], "M", near[0][0], len(near)))
+    found = proximity.nearest_carrier_structures(frame(spark, towers, "site_no"), listed(frame(spark, structures)))
+    assert_rows(found, expected)
+
+
+def test_a_crowded_spot_is_searched_without_its_pairs(spark):
+    towers, structures = crowd(spark, 1000, 0.002, 1).withColumnRenamed("id", "site_no"), crowd(spark, 8000, 0.002, 2)
+    with rows_made(spark, "Join") as joined:
+        found = proximity.nearest_carrier_structures(towers, listed(structures).where("site_owner = 'ATT'"))
+        assert_rows(found.groupBy("listings").count(), [(6000, 1000)])
+    assert 1000 <= max(joined) < 1000 * 150
+
+
+def test_two_stacks_are_matched_without_their_pairs(spark):
+    towers = crowd(spark, 3000, 0, 1).selectExpr("format_string('T%04d', id) AS site_no", "latitude", "longitude")
+    with rows_made(spark, "Join") as joined:
+        moves = geography.relocation_matching(towers, listed(crowd(spark, 8000, 0, 2))).where("owner = 'Verizon'")
+        assert_rows(moves.select("site_no", "structure_order"), [(f"T{n:04}", 4 * n) for n in range(2000)])
+    assert 2000 <= max(joined) <= 8000
+
+
+def test_long_names_with_equal_ends_are_matched_without_their_pairs(spark):
+    name = "if(id % 9 = 0, 'x', '') || repeat('north tower ', 3) || sha(string(id div 2)) || repeat(' on the hill', 3)"
+    towers = crowd(spark, 1000, 0, 1).selectExpr("id AS site_no", f"{name} AS site_name", "latitude", "longitude")
+    with rows_made(spark, "Join") as joined:
+        pairs = namesakes.namesake_pairs(towers, 0.03).select("site_a", "site_b")
+        assert_rows(pairs, [(n, n + 1) for n in range(0, 1000, 2)])
+    assert 1000 <= max(joined) < 1000 * 200
+
+
+def test_a_cube_full_of_towers_spans_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(grid, "_CELL_SLICE_ROWS", 100)
+    pairs = pairs_within(crowd(spark, 2000, 0, 1).withColumnRenamed("id", "site_no"), crowd(spark, 3, 0, 2), 0.5)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 6000 and max(per_task) < 3000
