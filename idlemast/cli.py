@@ -8,6 +8,7 @@ from datetime import date
 from typing import get_args
 
 from idlemast import catalog
+from idlemast.plans.history.published import compare_reports
 from idlemast.rules import LeasePick, Rules
 from idlemast.schemas import MissingColumnsError
 from idlemast.session import build_session
@@ -18,6 +19,9 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _JOB_OPTIONS = {
     "output_dir": {"metavar": "FOLDER", "help": "where the job writes; give the same folder again to rerun or resume"},
     "as_of": {**_DAY, "help": "the day of the exports"},
+    "export_day": {**_DAY, "help": "the day of the lease export that the feed continues"},
+    "older": {**_DAY, "required": True, "help": "the day of the earlier report"},
+    "newer": {**_DAY, "required": True, "help": "the day of the later report"},
     "fallback_day": {**_DAY, "help": "the day whose exports stand in for missing ones"},
     "since": {**_DAY, "help": "the first month of the history"},
     "learn_before": {**_DAY, "help": "learn from the deals closed before this day"},
@@ -46,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("idlemast").setLevel(logging.INFO)
     try:
         result = job(build_session(), data_dir, **options)
-    except MissingColumnsError as error:
+    except (MissingColumnsError, FileNotFoundError) as error:
         parser.exit(1, f"idlemast: {error}\n")
     if save:
         result.write.parquet(save)
@@ -57,7 +61,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("idlemast", description="Find, explain and act on vacant telecom towers.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(catalog.jobs().items()):
+    for name, job in sorted({**catalog.jobs(), "compare_reports": compare_reports}.items()):
         description = inspect.getdoc(job).replace("``", "'")
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description, argument_default=argparse.SUPPRESS)

@@ -5,15 +5,19 @@ Every method here may be repeated, after a success or after a stop, and leaves t
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlemast.operators import archive, vacancy
-from idlemast.operators.keyed import first_per_group, first_per_key, matching, salted_join
+from idlemast.operators.keyed import first_per_group, first_per_key, matching, salted_join, with_keys
 from idlemast.rules import DEFAULT_RULES, Rules
-from idlemast.sources.versioned import DELETED, KeyedTable
-from idlemast.workspace import materialize
+from idlemast.schemas import REQUIRED_COLUMNS
+from idlemast.sources import folders
+from idlemast.sources.outputs import require_same_rules
+from idlemast.sources.versioned import DELETED, KeyedTable, written_once
+from idlemast.workspace import materialize, together
 
 LEASE_VALUES = ("site_no", "tenant", "is_active", "commencement_date", "termination_date", "monthly_rent")
 
@@ -39,7 +43,8 @@ class LeaseTable(KeyedTable):
         """Apply each lease's newest update if it is newer than the stored row. Returns the version written."""
         newest = first_per_group(updates, ["lease_id"], [F.desc("changed_at"), F.desc("update_id")])
         # A semi join first lets a small batch pick its leases without the table being shuffled.
-        stored = self.read_with_deleted(version).join(updates.select("lease_id").distinct(), "lease_id", "left_semi")
+        touched = updates.select("lease_id")
+        stored = self.read_with_deleted(version, near=touched).join(touched.distinct(), "lease_id", "left_semi")
         stored = stored.selectExpr(
             "lease_id", "site_no AS previous_site_no", "changed_at AS stored_at", "last_update_id AS stored_id"
         )
@@ -49,10 +54,34 @@ class LeaseTable(KeyedTable):
         origin = ["update_id AS last_update_id", "changed_at", "previous_site_no"]
         return self.commit(newer.selectExpr("lease_id", *LEASE_VALUES, *origin, f"op = 'delete' AS {DELETED}"), version)
 
+    def merge_new_files(self, feed: DataFrame) -> None:
+        """Merge those files of a scan of the feed that no earlier call has merged. The others aren't opened."""
+        file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        merged = folders.read_note(self.spark, f"{self.path}/_merged_files").split()
+        unread = feed.where(~file.isin(list(map(int, merged)))) if merged else feed
+        if arrived := [str(name) for (name,) in unread.select(file).distinct().collect()]:
+            self.merge(unread)
+            # Should this note be lost, the files are merged again, which changes nothing.
+            folders.write_note(self.spark, f"{self.path}/_merged_files", " ".join(merged + arrived))
+
     def live(self) -> DataFrame:
         """The leases that exist now. ``last_update_id`` is null for those that no change has touched."""
         return self.read().select("lease_id", *LEASE_VALUES, "last_update_id")
 
+    def of_towers(self, towers: DataFrame) -> DataFrame:
+        """The live leases on the given distinct site numbers, from a copy of the table that is looked up by tower."""
+        by_tower = KeyedTable(self.spark, f"{self.path}/by_tower", ["site_no", "lease_id"], lookup_by=["site_no"])
+        columns = ["lease_id", *archive.LEASE_STATE]
+        if not (copied := by_tower.versions()):
+            by_tower.commit(with_keys(self.live(), "site_no").select(*columns), self.versions()[-1])
+        elif pending := [version for version in self.versions() if version > copied[-1]]:
+            changed = self.changes(pending)
+            moved = changed.where("previous_site_no IS DISTINCT FROM site_no")
+            left = moved.withColumns({"site_no": F.col("previous_site_no"), DELETED: F.lit(True)})
+            newest = first_per_group(with_keys(changed.union(left), "site_no"), by_tower.keys, [F.desc("_version")])
+            by_tower.commit(newest.select(*columns, DELETED), pending[-1])
+        return matching(by_tower.read(near=towers), towers, ["lease_id"])
+
     def towers_touched(self, versions: Sequence[int]) -> DataFrame:
         """The site numbers that gained, lost or changed a lease in the given versions. A move touches two."""
         sites = self.changes(versions).selectExpr("explode(array(site_no, previous_site_no)) AS site_no")
@@ -92,14 +121,33 @@ class LeaseHistory(KeyedTable):
         super().__init__(spark, path, ["lease_id", "version"])
 
     def load(self, exports: DataFrame, days: Sequence[date]) -> None:
-        """Add the exports of those ``days`` that lie after the last one loaded.
+        """Add the exports of those ``days`` that aren't loaded yet, in whatever order they turn up.
 
-        Each write is numbered with the day that it reaches, so the table itself records how far it has got.
+        The history is worked out anew from the earliest new day on, so ``exports`` must still hold the later ones.
         """
-        loaded = self.versions()
-        if new_days := [day for day in days if not loaded or day.toordinal() > loaded[-1]]:
-            latest = first_per_group(self.read(), ["lease_id"], [F.desc("version")]) if loaded else None
-            self.commit(archive.lease_versions(exports, new_days, latest), max(new_days).toordinal())
+        noted = self.versions() and folders.read_note(self.spark, f"{self.path}/_days-{self.versions()[-1]}").split()
+        loaded = set(map(date.fromisoformat, noted))
+        if not (first_new := min(set(days) - loaded, default=None)):
+            return
+        if gone := [str(day) for day in sorted(loaded - set(days)) if day > first_new]:
+            raise ValueError(f"The export of {first_new} is late, so those of {', '.join(gone)} are needed again.")
+        redone = [day for day in days if day >= first_new]
+        rows = self._redo(exports, redone) if loaded else archive.lease_versions(exports, redone)
+        # A version's note counts only once that version is finished.
+        version = self.next_version()
+        folders.write_note(self.spark, f"{self.path}/_days-{version}", " ".join(map(str, sorted({*loaded, *days}))))
+        self.commit(rows, version)
+
+    def _redo(self, exports: DataFrame, days: Sequence[date]) -> DataFrame:
+        """The upserts that turn the history back to before the first of the ``days`` and continue it with them."""
+        stored, is_later, ends_later = self.read(), F.col("valid_from") > min(days), F.col("valid_to") > min(days)
+        reopened = F.when(~ends_later, F.col("valid_to"))
+        earlier = stored.where(~is_later).withColumn("valid_to", reopened)
+        latest = first_per_group(earlier, ["lease_id"], [F.desc("version")])
+        redone = archive.lease_versions(exports, days, latest).selectExpr("*", f"false AS {DELETED}", "1 AS choice")
+        undone = stored.where(is_later | ends_later).withColumns({"valid_to": reopened, DELETED: is_later})
+        candidates = redone.unionByName(undone.withColumn("choice", F.lit(2)))
+        return first_per_group(candidates, self.keys, ["choice"]).drop("choice")
 
 
 class VacancyTable(KeyedTable):
@@ -113,30 +161,43 @@ class VacancyTable(KeyedTable):
         if rules.lease_pick != "latest":
             raise ValueError("Merged leases have no file order, so only lease_pick='latest' can be refreshed.")
         super().__init__(sites.sparkSession, f"{path}/as_of={as_of}", ["site_no"])
-        self.sites = sites
+        require_same_rules(self.spark, self.path, rules)
         self.lease_export = lease_export
         self.as_of = as_of
         self.rules = rules
+        towers = sites.select("src_order", *REQUIRED_COLUMNS["sites"])
+        unidentified = lease_export.where("lease_id IS NULL").select("src_order", *archive.LEASE_STATE)
+        self.sites, self.unidentified_leases = together(
+            self.spark,
+            lambda: written_once(towers, f"{self.path}/sites", lookup_by=["site_no"]),
+            lambda: written_once(unidentified, f"{self.path}/unidentified_leases", lookup_by=["site_no"]),
+        )
 
     def start(self) -> None:
         """Write the state that follows from the lease export as version 0, unless the table exists already."""
         if not self.versions():
-            self.commit(self._vacant(self.sites, self.lease_export), 0)
+            self.commit(self._vacant(self.sites.read(), self.lease_export), 0)
 
     def refresh(self, leases: LeaseTable) -> None:
-        """Catch up with ``leases``. A version here has the number of the last lease version that it reflects."""
+        """Catch up with ``leases``. A version here reflects all lease versions below its own number."""
         done = self.versions()[-1]
-        pending = [version for version in leases.versions() if version > done]
+        pending = [version for version in leases.versions() if version >= done]
         if not pending:
             return
-        touched = leases.towers_touched(pending)
-        towers = materialize(touched if done else touched.union(self._towers_of_repeated_leases()).distinct())
-        unidentified = self.lease_export.where("lease_id IS NULL").select("src_order", *archive.LEASE_STATE)
-        current = leases.live().selectExpr("lease_id AS src_order", *archive.LEASE_STATE).union(unidentified)
-        before = self.read().join(towers, "site_no", "left_semi")
-        after = self._vacant(*[matching(rows, towers, ["src_order"]) for rows in (self.sites, current)])
-        changes = self._compare(before, after).where("action <> 'unchanged'")
-        self.commit(changes.selectExpr("site_no", *self._VALUES, f"action = 'deleted' AS {DELETED}"), pending[-1])
+        touched = [] if done else [self._towers_of_repeated_leases()]
+        if updates := [version for version in pending if version > 0]:
+            touched.append(leases.towers_touched(updates))
+        towers = materialize(reduce(DataFrame.union, touched).distinct())
+        sites, unidentified, identified, before = together(
+            self.spark,
+            lambda: matching(self.sites.read(near=towers), towers, ["src_order"]),
+            lambda: matching(self.unidentified_leases.read(near=towers), towers, ["src_order"]),
+            lambda: leases.of_towers(towers).withColumnRenamed("lease_id", "src_order"),
+            lambda: self.read(near=towers).join(towers, "site_no", "left_semi"),
+        )
+        changes = self._compare(before, self._vacant(sites, identified.unionByName(unidentified)))
+        upserts = ["site_no", *self._VALUES, f"action = 'deleted' AS {DELETED}"]
+        self.commit(changes.where("action <> 'unchanged'").selectExpr(*upserts), pending[-1] + 1)
 
     def actions(self) -> DataFrame:
         """Every tower of the first or the current state, with what has happened to it in between."""

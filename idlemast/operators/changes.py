@@ -37,6 +37,17 @@ def vacancy_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def report_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """The rows whose site number is in only one of two reports with the same columns, labelled with the ``change``."""
+    before, after = (
+        report.selectExpr("site_no", f"struct(* EXCEPT (site_no)) AS {side}")
+        for report, side in ((previous, "before"), (current, "after"))
+    )
+    change = F.when(F.isnull("before"), BECAME_VACANT).otherwise(NO_LONGER_VACANT).alias("change")
+    changed = before.join(after, "site_no", "full").where("before IS NULL OR after IS NULL")
+    return changed.select("site_no", change, F.expr("inline(array(coalesce(before, after)))"))
+
+
 def change_reasons(previous: DataFrame, current: DataFrame) -> DataFrame:
     """The changes between two results of ``exclusion_reasons``, each with what keeps the tower out on one side."""
     before = previous.selectExpr("site_no", "outcome AS before")

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +11,10 @@ from pyspark.sql import functions as F
 from idlemast.masters import LeaseHistory, LeaseTable, SiteMaster, VacancyTable
 from idlemast.operators import archive, changes, vacancy
 from idlemast.plans import EXPORT_DAY
+from idlemast.plans.history.published import compare_reports
 from idlemast.plans.inputs import vacant_durations
 from idlemast.rules import DEFAULT_RULES, Rules
-from idlemast.sources.outputs import publish_days, published_days, quarantine
+from idlemast.sources.outputs import publish_days, published_days, quarantine, require_same_rules
 from idlemast.sources.tables import Tables
 from idlemast.workspace import output_folder, together
 
@@ -57,10 +60,12 @@ def report_backfill(
     """Write the vacant towers of every export day, each from that day's own inputs, and return the history.
 
     Days go to ``vacancy_history/as_of=<date>``, all in one pass. A day that is already complete there is left
-    alone unless ``redo`` names it, so a restart only finishes what is missing.
+    alone unless ``redo`` names it, so a restart only finishes what is missing. A history that was begun under
+    other rules is refused.
     """
     tables = Tables(spark, data_dir)
     output, name = output_folder(spark, output_dir, "report_backfill"), "vacancy_history"
+    require_same_rules(spark, f"{output}/{name}", rules)
     finished = published_days(spark, output, name) - set(redo)
     history = _history(tables, as_of, rules)
     if missing := [day for day in _report_dates(tables, as_of) if day not in finished]:
@@ -68,6 +73,27 @@ def report_backfill(
     return spark.read.schema(history.schema).parquet(f"{output}/{name}").select(*history.columns)
 
 
+def published_report_changes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = EXPORT_DAY,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Publish the report of every export day, and from those alone the changes between each and the next.
+
+    The lists go to ``report_changes``. To compare any two published days, use ``compare_reports``.
+    """
+    output = output_folder(spark, output_dir, "report_changes")
+    history = report_backfill(spark, data_dir, output, as_of, rules)
+    no_changes = history.where("false").selectExpr(
+        "as_of", "as_of AS previous_as_of", "site_no", "'' AS change", "vacancy_status", "vacant_since", "vacant_months"
+    )
+    days = sorted(published_days(spark, output, "vacancy_history"))
+    lists = together(spark, *[partial(compare_reports, spark, output, *pair, output) for pair in pairwise(days)])
+    return reduce(DataFrame.unionByName, lists, no_changes)
+
+
 def vacancy_roll_forward(
     spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -151,12 +177,16 @@ def vacancy_incremental_refresh(
     output_dir: str | None = None,
     as_of: date = FEED_DAY,
     rules: Rules = DEFAULT_RULES,
+    export_day: date = EXPORT_DAY,
 ) -> DataFrame:
-    """Bring the stored ``vacant_towers`` up to date from the lease feed, and say what happened to each tower."""
+    """Bring the stored ``vacant_towers`` up to date from the lease feed, and say what happened to each tower.
+
+    The leases are kept under the day of their export, so each later day goes on with the same lease table.
+    """
     tables = Tables(spark, data_dir)
     output = output_folder(spark, output_dir, "vacancy_refresh")
     vacant = VacancyTable(f"{output}/vacant_towers", tables.sites, tables.leases, as_of, rules)
-    leases, _ = together(spark, lambda: _merged_leases(spark, tables, output, as_of), vacant.start)
+    leases, _ = together(spark, lambda: _merged_leases(spark, tables, output, export_day), vacant.start)
     vacant.refresh(leases)
     return vacant.actions()
 
@@ -178,8 +208,8 @@ def _history(tables: Tables, as_of: date, rules: Rules) -> DataFrame:
     return vacant.withColumnRenamed("export_date", "as_of")
 
 
-def _merged_leases(spark: SparkSession, tables: Tables, output: str, as_of: date) -> LeaseTable:
-    leases = LeaseTable(spark, f"{output}/leases/as_of={as_of}")
+def _merged_leases(spark: SparkSession, tables: Tables, output: str, export_day: date) -> LeaseTable:
+    leases = LeaseTable(spark, f"{output}/leases/as_of={export_day}")
     leases.start_from(tables.leases)
-    leases.merge(tables.lease_updates)
+    leases.merge_new_files(tables.lease_updates)
     return leases

@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from idlemast.rules import Rules
 from idlemast.sources import folders
 
 log = logging.getLogger(__name__)
@@ -59,6 +60,15 @@ def publish_days(rows: DataFrame, output_dir: str, name: str, days: Sequence[dat
         log.info("Wrote %s", folder)
 
 
+def require_same_rules(spark: SparkSession, folder: str, rules: Rules) -> None:
+    """Record the rules of a result that later runs build on, and refuse to continue it under other rules."""
+    stored = folders.read_note(spark, f"{folder}/_rules")
+    if not stored:
+        folders.write_note(spark, f"{folder}/_rules", repr(rules))
+    elif stored != repr(rules):
+        raise ValueError(f"{folder} was made under other rules, so choose a new output folder. They were {stored}.")
+
+
 def published_days(spark: SparkSession, output_dir: str, name: str) -> set[date]:
     """The days for which the result ``name`` is complete."""
     return set(map(date.fromisoformat, folders.complete_partitions(spark, f"{output_dir}/{name}", "as_of")))

@@ -2,12 +2,15 @@
 
 A version is one subfolder, ``version=<n>``, and counts only once its write has finished. Writing the same
 number again repeats the write, which makes a replayed batch harmless. A table has one writer at a time.
+
+Every file is sorted by a hash bucket of the columns that the table is looked up by, in small pages. A reader that
+wants a few keys names their buckets, and Parquet's page index skips the rest.
 """
 
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,13 +22,25 @@ log = logging.getLogger(__name__)
 
 DELETED = "_deleted"
 
+_BUCKET = "_bucket"
+_BUCKETS = 4096
+# A batch that touches more buckets would hit nearly every page, so naming them would only slow the scan.
+_FEW_BUCKETS = 512
+_PAGE_ROWS = 2000
+
 
 class AppendTable:
-    """A table whose rows are those of all its versions."""
+    """A table whose rows are those of all its versions.
+
+    Every ``compact_every`` versions are also written together as a ``span``, as are so many spans, and so on. The
+    number of folders that a reader opens then grows only with the logarithm of the number of versions.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, lookup_by: Sequence[str] = (), compact_every: int = 32) -> None:
         self.spark = spark
         self.path = path
+        self.lookup_by = list(lookup_by)
+        self.compact_every = compact_every
         # The one writer knows these once it has written, and needn't ask the file system in every batch.
         self._written_versions: list[int] | None = None
         self._written_schema: StructType | None = None
@@ -34,30 +49,76 @@ class AppendTable:
         """The finished versions in order, or only those below ``before``."""
         return _below(self._written_versions or self._listed("version"), before)
 
+    def next_version(self) -> int:
+        """The number that a commit gets unless it is given one."""
+        return max(self.versions(), default=-1) + 1
+
     def commit(self, rows: DataFrame, version: int | None = None) -> int:
         """Write ``rows`` as the given version, or as the next one, and return its number."""
-        finished = self.versions()
-        if version is None:
-            version = max(finished, default=-1) + 1
-        self._written_versions = None
-        replacing(rows).parquet(f"{self.path}/version={version}")
+        version = self.next_version() if version is None else version
+        finished, self._written_versions = self.versions(), None
+        self._write(rows, f"version={version}")
         log.info("Wrote version %d of %s", version, self.path)
-        self._written_versions, self._written_schema = sorted({*finished, version}), rows.schema
+        self._written_versions = sorted({*finished, version})
+        if len(so_far := self.versions(version + 1)) % self.compact_every == 0:
+            self._compact(so_far)
         return version
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before a version."""
-        return self.changes(self.versions(before))
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is, or as it was before a version.
+
+        With ``near``, rows may be left out unless a row of that table has the same ``lookup_by`` columns.
+        """
+        versions = self._required(self.versions(before))
+        spans, subfolders = set(folders.complete_partitions(self.spark, self.path, "span")), []
+        while versions:
+            stored = [width for width in self._widths(versions) if f"{versions[-width]}-{versions[-1]}" in spans]
+            subfolders.append(f"span={versions[-stored[-1]]}-{versions[-1]}" if stored else f"version={versions[-1]}")
+            del versions[-max(stored, default=1) :]
+        return self._scan(subfolders, self._among(near))
 
     def changes(self, versions: Sequence[int]) -> DataFrame:
         """The rows that the given versions wrote."""
+        return self._scan([f"version={version}" for version in self._required(versions)])
+
+    def _compact(self, versions: list[int]) -> None:
+        parts = [f"version={version}" for version in versions[-self.compact_every :]]
+        for width in self._widths(versions):
+            covered, step = versions[-width:], width // self.compact_every
+            if step > 1:
+                parts = [f"span={first}-{last}" for first, last in zip(covered[::step], covered[step - 1 :: step])]
+            if all(folders.is_complete(self.spark, f"{self.path}/{part}") for part in parts):
+                self._write(self._scan(parts), f"span={covered[0]}-{covered[-1]}")
+
+    def _widths(self, versions: list[int]) -> list[int]:
+        """The sizes of the spans that end at the last of these versions, smallest first."""
+        powers = [self.compact_every**level for level in range(1, len(versions).bit_length())]
+        return [width for width in powers if len(versions) % width == 0]
+
+    def _write(self, rows: DataFrame, subfolder: str) -> None:
+        if self.lookup_by:
+            rows = rows.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET)
+        replacing(rows).option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(f"{self.path}/{subfolder}")
+        self._written_schema = rows.schema
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*[F.col(name).cast("string") for name in self.lookup_by]), F.lit(_BUCKETS))
+
+    def _among(self, near: DataFrame | None) -> str:
+        """A condition on the bucket that holds for every row which ``near`` asks for."""
+        if near is None:
+            return "true"
+        buckets = [bucket for (bucket,) in near.select(self._bucket()).distinct().collect()]
+        return f"{_BUCKET} IN ({', '.join(map(str, buckets or [-1]))})" if len(buckets) <= _FEW_BUCKETS else "true"
+
+    def _scan(self, subfolders: Sequence[str], among: str = "true") -> DataFrame:
+        reader = self.spark.read.schema(self._written_schema) if self._written_schema else self.spark.read
+        return reader.parquet(*[f"{self.path}/{subfolder}" for subfolder in subfolders]).where(among).drop(_BUCKET)
+
+    def _required(self, versions: Sequence[int]) -> list[int]:
         if not versions:
             raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
-        return self._scan([f"version={version}" for version in versions])
-
-    def _scan(self, subfolders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._written_schema) if self._written_schema else self.spark.read
-        return reader.parquet(*[f"{self.path}/{subfolder}" for subfolder in subfolders])
+        return list(versions)
 
     def _listed(self, kind: str) -> list[int]:
         return sorted(map(int, folders.complete_partitions(self.spark, self.path, kind)))
@@ -67,54 +128,57 @@ class KeyedTable(AppendTable):
     """A table with one row per key. A version holds only the rows that it upserts, so a small change is a small write.
 
     A row whose ``_deleted`` column is true removes its key. After every ``snapshot_every`` versions the whole
-    table is written out once, so that readers never have to merge more versions than that.
+    table is written out once, so that readers never have to merge more versions than that. The table is looked up
+    by its keys, or by other columns that never change for a key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 32) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        lookup_by: Sequence[str] = (),
+        snapshot_every: int = 32,
+    ) -> None:
+        super().__init__(spark, path, lookup_by or keys, snapshot_every)
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
 
     def commit(self, rows: DataFrame, version: int | None = None) -> int:
         """Upsert ``rows``, which hold each key at most once, and return the number of the version."""
-        earlier = self.versions(version)
-        if version is None:
-            version = max(earlier, default=-1) + 1
+        version = self.next_version() if version is None else version
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        super().commit(rows.withColumns({DELETED: deleted, "_version": F.lit(version).cast("bigint")}), version)
-        if (len(earlier) + 1) % self.snapshot_every == 0 and version not in self._listed("snapshot"):
-            replacing(self._merged(version + 1)).parquet(f"{self.path}/snapshot={version}")
-        return version
+        return super().commit(rows.withColumns({DELETED: deleted, "_version": F.lit(version).cast("bigint")}), version)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The live rows as they are, or as they were before a version."""
-        return self.read_with_deleted(before).where(f"NOT {DELETED}").drop(DELETED)
+        return self.read_with_deleted(before, near).where(f"NOT {DELETED}").drop(DELETED)
 
-    def read_with_deleted(self, before: int | None = None) -> DataFrame:
+    def read_with_deleted(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The last row written for each key, removed keys included."""
-        return self._merged(before).drop("_version")
-
-    def _merged(self, before: int | None) -> DataFrame:
-        versions, snapshots = self.versions(before), _below(self._listed("snapshot"), before)
-        if snapshots:
-            base = self._scan([f"snapshot={snapshots[-1]}"])
-            later = [version for version in versions if version > snapshots[-1]]
-        else:
-            base, later = self.changes(versions[:1]), versions[1:]
-        if not later:
+        return self._merged(before, self._among(near)).drop("_version")
+
+    def _compact(self, versions: list[int]) -> None:
+        if versions[-1] not in self._listed("snapshot"):
+            self._write(self._merged(versions[-1] + 1), f"snapshot={versions[-1]}")
+
+    def _merged(self, before: int | None, among: str = "true") -> DataFrame:
+        versions, snapshots = self._required(self.versions(before)), _below(self._listed("snapshot"), before)
+        start = snapshots[-1] if snapshots else versions[0]
+        base = self._scan([f"snapshot={start}" if snapshots else f"version={start}"], among)
+        if not (later := [f"version={version}" for version in versions if version > start]):
             return base
         # An anti join leaves the large base unshuffled for as long as the later versions are small.
-        changed = self.changes(later)
+        changed = self._scan(later, among)
         newest = first_per_group(changed, self.keys, [F.desc("_version")]) if len(later) > 1 else changed
         return newest.unionByName(base.join(changed, self.keys, "left_anti"))
 
 
-def written_once(rows: DataFrame, path: str) -> DataFrame:
+def written_once(rows: DataFrame, path: str, lookup_by: Sequence[str] = ()) -> AppendTable:
     """The table at ``path``, which the first run writes from ``rows`` and every later run finds unchanged."""
-    table = AppendTable(rows.sparkSession, path)
+    table = AppendTable(rows.sparkSession, path, lookup_by)
     if not table.versions():
         table.commit(rows, 0)
-    return table.read()
+    return table
 
 
 def _below(numbers: list[int], limit: int | None) -> list[int]:

@@ -65,7 +65,7 @@ class NearestCarriers(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, towers: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, output_dir)
         self.rules = rules
-        self.towers = written_once(towers.select("site_no", *POSITION), f"{output_dir}/searched_towers")
+        self.towers = written_once(towers.select("site_no", *POSITION), f"{output_dir}/searched_towers").read()
         self.table = KeyedTable(spark, f"{output_dir}/nearest_carriers", ["site_no", "owner"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -75,6 +75,6 @@ class NearestCarriers(StreamJob):
         found = proximity.nearest_carrier_structures(self.towers, materialize(batch, self.spark), self.rules)
         if self.table.versions(before=version):
             found = materialize(found)
-            stored = self.table.read(before=version).join(found, self.table.keys, "left_semi")
+            stored = self.table.read(before=version, near=found).join(found, self.table.keys, "left_semi")
             found = proximity.keep_nearest(found.unionByName(stored))
         self.table.commit(found, version)

@@ -37,7 +37,7 @@ class SiteOccupancy(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         self.leases.merge(batch, version)
         towers = self.leases.towers_touched([version])
-        current = towers.join(self._positions(matching(self.leases.live(), towers, ["lease_id"])), "site_no", "left")
+        current = towers.join(self._positions(self.leases.of_towers(towers)), "site_no", "left")
         self.table.commit(current.withColumn(DELETED, F.isnull("live_leases")), version)
 
     @staticmethod
@@ -68,8 +68,8 @@ class LeaseTransitions(StreamJob):
         super().__init__(spark, output_dir)
         self.too_late = _delayed_over(max_delay_hours)
         opening = first_per_key(lease_export, "lease_id").select("lease_id", self._activity().alias("to_state"))
-        self.opening_states = written_once(opening, f"{output_dir}/opening_states")
-        self.table = KeyedTable(spark, f"{output_dir}/lease_transitions", ["update_id"])
+        self.opening_states = written_once(opening, f"{output_dir}/opening_states", lookup_by=["lease_id"])
+        self.table = KeyedTable(spark, f"{output_dir}/lease_transitions", ["update_id"], lookup_by=["lease_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         state = F.when(F.expr("op = 'delete'"), "absent").otherwise(self._activity())
@@ -83,11 +83,12 @@ class LeaseTransitions(StreamJob):
         touched = arrived.select("lease_id").distinct()
         updates = arrived.withColumn("logged_from", F.lit(None).cast("string"))
         if self.table.versions(before=version):
-            logged = matching(self.table.read_with_deleted(before=version).drop(DELETED), touched, ["update_id"])
-            logged = materialize(logged.withColumnRenamed("from_state", "logged_from"))
+            logged = matching(self.table.read_with_deleted(before=version, near=arrived), touched, ["update_id"])
+            logged = materialize(logged.drop(DELETED).withColumnRenamed("from_state", "logged_from"))
             updates = updates.join(logged, "update_id", "left_anti").unionByName(logged)
         # An opening state has no time, so it sorts before its lease's updates.
-        states = updates.unionByName(self.opening_states.join(touched, "lease_id"), allowMissingColumns=True)
+        opening = self.opening_states.read(near=arrived).join(touched, "lease_id")
+        states = updates.unionByName(opening, allowMissingColumns=True)
         entries = with_previous(states, ["lease_id"], ["changed_at", "update_id"], "to_state", "from_state")
         entries = entries.where("update_id IS NOT NULL").fillna({"from_state": "absent"})
         changed = entries.where("from_state IS DISTINCT FROM logged_from")
@@ -149,7 +150,7 @@ class VacantSiteAlerts(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, vacant: DataFrame) -> None:
         super().__init__(spark, output_dir)
         watched = vacant.select("site_no", "vacant_days", predicates.is_being_removed().alias("being_removed"))
-        self.watched = written_once(watched, f"{output_dir}/watched_towers")
+        self.watched = written_once(watched, f"{output_dir}/watched_towers", lookup_by=["site_no"])
         self.table = AppendTable(spark, f"{output_dir}/alerts")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -159,7 +160,8 @@ class VacantSiteAlerts(StreamJob):
         return first_deliveries(with_keys(signals, "signal"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        alerts = salted_join(materialize(batch, self.spark), self.watched, ["site_no"], spread_by=["update_id"])
+        signals = materialize(batch, self.spark)
+        alerts = salted_join(signals, self.watched.read(near=signals), ["site_no"], spread_by=["update_id"])
         self.table.commit(alerts.select(*batch.columns, "vacant_days", "being_removed"), version)
 
 
@@ -176,8 +178,8 @@ class DealActivation(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, within_days: int = 180) -> None:
         super().__init__(spark, output_dir)
         self.within_days = within_days
-        self.activations = KeyedTable(spark, f"{output_dir}/lease_activations", ["update_id"])
-        self.table = KeyedTable(spark, f"{output_dir}/activated_deals", ["deal_order"])
+        self.activations = KeyedTable(spark, f"{output_dir}/lease_activations", ["update_id"], lookup_by=self._KEYS)
+        self.table = KeyedTable(spark, f"{output_dir}/activated_deals", ["deal_order"], lookup_by=self._KEYS)
 
     @classmethod
     def events(cls, deals: DataFrame, updates: DataFrame) -> DataFrame:
@@ -195,9 +197,10 @@ class DealActivation(StreamJob):
         self.activations.commit(activations, version)
         if self.table.versions(before=version):
             touched = events.select(*self._KEYS).distinct()
-            stored = self.table.read_with_deleted(before=version).selectExpr("*", "closed_at AS at", "false AS is_new")
+            stored = self.table.read_with_deleted(before=version, near=events)
+            stored = stored.selectExpr("*", "closed_at AS at", "false AS is_new")
             deals = deals.unionByName(matching(stored.select(*deals.columns), touched, ["deal_order"]))
-            activations = matching(self.activations.read(), touched, ["update_id"])
+            activations = matching(self.activations.read(near=events), touched, ["update_id"])
         self.table.commit(self._new_or_changed(deals, activations), version)
 
     def _new_or_changed(self, deals: DataFrame, activations: DataFrame) -> DataFrame:

@@ -6,16 +6,19 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from idlemast import catalog
+from idlemast import Rules, catalog
 from idlemast.masters import LeaseHistory, LeaseTable, SiteMaster
 from idlemast.operators import archive
 from idlemast.plans.history import jobs
+from idlemast.plans.history.published import compare_reports
+from idlemast.plans.report.jobs import vacancy_report
 from idlemast.plans.tenancy.jobs import lease_renewal_chains
 from idlemast.sources import folders
 from idlemast.sources.tables import Tables
-from idlemast.sources.versioned import KeyedTable
+from idlemast.sources.versioned import AppendTable, KeyedTable
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.portfolios import AS_OF, as_arrow, odd_portfolio, vacant_tower, write_tables
+from tests.portfolios import AS_OF, SCHEMAS, add_part, as_arrow, odd_portfolio, vacant_tower, write_tables
+from tests.work_done import rows_made
 
 
 class Stopped(Exception):
@@ -140,3 +143,73 @@ def test_redoing_a_day_replaces_it_alone_even_if_it_is_now_empty(spark, tmp_path
 
     assert_rows(backfill("Yes", []), [(spring,), (AS_OF,)])
     assert_rows(backfill("No", [spring]), [(AS_OF,)])
+
+
+@pytest.mark.parametrize("order", [(0, 1, 4, 3, 2), (4, 2, 0, 3, 1)])
+def test_late_lease_exports_give_the_history_of_a_fresh_build(spark, odd_tables, tmp_path, order):
+    tables, history = Tables(spark, odd_tables), LeaseHistory(spark, str(tmp_path))
+    exports = archive.export_series(tables.past_leases, tables.leases, AS_OF)
+    days = [*archive.earlier_export_dates(tables.past_leases, AS_OF), AS_OF]
+    for known in range(2, 6):
+        history.load(exports, sorted(days[place] for place in order[:known]))
+    assert_matches_sql(history.read(), catalog.specification("lease_version_history"), odd_tables)
+    with pytest.raises(ValueError, match="2024-09-13"):
+        history.load(exports, [date(2024, 8, 1)])
+
+
+@pytest.mark.parametrize("job", [jobs.report_backfill, jobs.vacancy_incremental_refresh])
+def test_a_stored_result_is_not_continued_under_other_rules(spark, empty_tables, tmp_path, job):
+    job(spark, empty_tables, str(tmp_path))
+    with pytest.raises(ValueError, match="lookback_months=18"):
+        job(spark, empty_tables, str(tmp_path), rules=Rules(lookback_months=0))
+
+
+def test_an_append_table_is_read_from_a_few_spans(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), compact_every=3)
+    for version in range(13):
+        table.commit(spark.range(version, version + 1, numPartitions=1))
+    reopened = AppendTable(spark, str(tmp_path), compact_every=3)
+    assert {file.split("/")[-2] for file in reopened.read().inputFiles()} == {"span=0-8", "span=9-11", "version=12"}
+    for before in (None, 9, 8, 1):
+        assert_rows(reopened.read(before), zip(range(before or 13)))
+
+
+def test_one_change_on_the_next_day_reads_little_of_the_stored_tables(spark, tmp_path):
+    ended, count = datetime(2020, 1, 1), 200_000
+    leases = [{"lease_id": n, "site_no": f"T{n // 4}", "termination_date": ended} for n in range(count)]
+    sites = [vacant_tower(f"T{n}") for n in range(count // 4)]
+    data, output = write_tables(tmp_path / "in", {"sites": sites, "leases": leases}), f"{tmp_path}/out"
+    update = {"update_id": 1, "lease_id": 5, "op": "upsert", "changed_at": ended, "site_no": "T7", "is_active": "Yes"}
+    add_part(tmp_path / "in", "lease_updates", [update])
+    for day in (13, 14):
+        jobs.vacancy_incremental_refresh(spark, data, output, date(2024, 12, day))
+    assert sorted(path.name for path in tmp_path.glob("out/leases/*/version=*")) == ["version=0", "version=1"]
+
+    add_part(tmp_path / "in", "lease_updates", [update | {"update_id": 2, "site_no": "T9"}])
+    with rows_made(spark, "Scan parquet") as scanned:
+        actions = jobs.vacancy_incremental_refresh(spark, data, output, date(2024, 12, 14))
+    assert 0 < max(scanned) < count / 8
+    assert_rows(actions.where("action <> 'unchanged'").select("site_no", "action"), [("T9", "deleted")])
+
+
+def test_published_reports_are_compared_without_their_exports(spark, tmp_path):
+    spring, summer = date(2024, 3, 1), date(2024, 6, 1)
+    past = [vacant_tower("X", display_on_web="No", export_date=spring)]
+    past += [vacant_tower(name, export_date=summer) for name in ("left", "stays")]
+    tables = dict.fromkeys(SCHEMAS, []) | {"sites": [vacant_tower("stays"), vacant_tower("Left")], "past_sites": past}
+    data, output = write_tables(tmp_path / "in", tables), f"{tmp_path}/out"
+    jobs.report_backfill(spark, data, output, date(2024, 7, 1))
+    vacancy_report(spark, data, output)
+    write_tables(tmp_path / "in", dict.fromkeys(SCHEMAS, []))
+
+    for older, newer in [(summer, AS_OF), (spring, summer), (summer, AS_OF)]:
+        compare_reports(spark, output, older, newer, output)
+    expected = [
+        *[(summer, AS_OF, "Left", "New naked site", 105), (summer, AS_OF, "left", "No longer naked", 102)],
+        *[(spring, summer, "left", "New naked site", 102), (spring, summer, "stays", "New naked site", 102)],
+    ]
+    lists = spark.read.parquet(f"{output}/report_changes")
+    assert_rows(lists.select("previous_as_of", "as_of", "site_no", "change", "vacant_months"), expected)
+    (tmp_path / "out" / "report" / "as_of=2024-10-01").mkdir()
+    with pytest.raises(FileNotFoundError, match="2024-10-01"):
+        compare_reports(spark, output, AS_OF, date(2024, 10, 1))
