@@ -3,67 +3,36 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlemast.functions.dates import AsOf, display_date
 from idlemast.functions.text import quoted
 from idlemast.operators import enrich, proximity, vacancy
 from idlemast.rules import DEFAULT_RULES, Rules
-from idlemast.schemas import FINANCIAL_HEADERS, NEED_HEADERS, SITE_HEADERS, require_columns
+from idlemast.schemas import ADDED_HEADERS, BACK_OFFICE_HEADERS, SITE_HEADERS, require_columns
 
 # Site columns that only serve the rules.
 _RULE_COLUMNS = ("src_order", "status_of_progress", "site_cluster_name", "othvr_date", "display_on_web")
 
-# Site columns that only the back office uses, in the order of the tower list.
-_BACK_OFFICE_COLUMNS = (
-    "address_line_2",
-    "ground_elevation_feet",
-    "owner_site_id",
-    "tower_owner",
-    "fcc_registration_number",
-    "legal",
-    "leasing_project_manager",
-    "real_estate_poc",
-    "fiber",
-    "faa_height",
-    "lockbox_address",
-    "faa_ht_agl",
-    "faa_study_no",
-    "bta_name",
-    "mta_name",
-    "msa_rsa_name",
-    "bea_name",
-    "mortgage_recorded",
-    "drone_inspection_date",
-    "sir_inspection_date",
-    "project_type",
-)
-
 # The headers that the report's readers know, in report order. Any other column is shown in title case.
-DISPLAY_HEADERS = {
-    **SITE_HEADERS,
-    "vacancy_status": "Naked Status",
-    "termination_date": "Tenant Termination Date",
-    "vacant_since": "Naked Date",
-    "vacant_months": "Naked Months",
-    "vacant_years": "Naked Years",
-    "open_deals": "Deals In-Progress",
-    "att_deal": "AT&T In-Progress Deal",
-    "dish_deal": "Dish In-Progress Deal",
-    "tmo_deal": "T-Mobile In-Progress Deal",
-    "vzw_deal": "Verizon In-Progress Deal",
-    "other_deal": "Other In-Progress Deal",
-    **NEED_HEADERS,
-    "carriers_with_need": "Number of Carriers with Need",
-    "decom_status": "Decom Status",
-    "decom_project_status": "Decom Project Status",
-    "decom_date": "Decom Date",
-    **FINANCIAL_HEADERS,
-    "att_nearby": "ATT HRR under 1/2 mi",
-    "tmo_nearby": "T-Mobile HRR under 1/2 mi",
-    "vzw_nearby": "Verizon HRR under 1/2 mi",
-}
+DISPLAY_HEADERS = {**SITE_HEADERS, **ADDED_HEADERS}
+
+# The columns of a displayed report that its job returns as a proof sheet: some from every input.
+PROOF_COLUMNS = (
+    "site_no",
+    "vacancy_status",
+    "termination_date",
+    "vacant_since",
+    "vacant_months",
+    "open_deals",
+    "tmo_deal",
+    "att_need",
+    "carriers_with_need",
+    "decom_date",
+    "monthly_site_tcf_incl_cam",
+    "vzw_nearby",
+)
 
 
 class ReportInputs(NamedTuple):
@@ -95,7 +64,7 @@ def enriched_sites(
     """The report, still with the ``site_name`` that a proximity request needs."""
     require_columns(inputs._asdict())
     report = vacancy.report_sites(inputs.sites, inputs.leases, as_of, rules, by)
-    report = report.drop(*_RULE_COLUMNS, *_BACK_OFFICE_COLUMNS, "vacant_days")
+    report = report.drop(*_RULE_COLUMNS, *BACK_OFFICE_HEADERS, "vacant_days")
     report = enrich.with_open_deals(report, inputs.deals, rules, by)
     report = enrich.with_carrier_need(report, inputs.needs, rules, by)
     report = enrich.with_decommissioning(report, inputs.decom, by)
@@ -105,6 +74,16 @@ def enriched_sites(
 
 def for_display(report: DataFrame) -> DataFrame:
     """The report with month-first dates, under its display headers."""
-    dates = [name for name, data_type in report.dtypes if data_type in ("date", "timestamp_ntz")]
-    shown = report.withColumns({name: display_date(F.col(quoted(name))) for name in dates})
+    shown = report.withColumns(_display_dates(report))
     return shown.toDF(*[DISPLAY_HEADERS.get(name, name.replace("_", " ").title()) for name in report.columns])
+
+
+def display_texts(report: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """The given columns as the text that ``for_display`` shows."""
+    dates = _display_dates(report)
+    return [dates.get(name, F.col(quoted(name))).cast("string") for name in columns]
+
+
+def _display_dates(report: DataFrame) -> dict[str, Column]:
+    dates = [name for name, data_type in report.dtypes if data_type in ("date", "timestamp_ntz")]
+    return {name: display_date(F.col(quoted(name))) for name in dates}

@@ -1,18 +1,16 @@
 """Jobs on a landing area of download folders. Each folder holds the exports of one portfolio."""
 
 from datetime import date, timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from idlemast.operators import proximity, report
 from idlemast.plans import EXPORT_DAY
+from idlemast.plans.exports.portfolios import PortfolioReports
 from idlemast.rules import DEFAULT_RULES, Rules
 from idlemast.sources import export_kinds, exports, landing
-from idlemast.sources.csv_files import write_csv
-from idlemast.sources.export_kinds import KINDS, ExportKind
-from idlemast.sources.outputs import publish, quarantine, request_stamp
+from idlemast.sources.export_kinds import ExportKind
+from idlemast.sources.outputs import publish, quarantine
 from idlemast.workspace import materialize, output_folder, together
 
 
@@ -101,36 +99,39 @@ def vacancy_report_from_exports(
 ) -> DataFrame:
     """Publish the report of every download folder straight from its raw exports, all folders in one plan.
 
-    A folder that lacks an export, or whose chosen export is broken or holds an unreadable value, is listed
-    under ``rejected_folders`` and gets no report. The others' reports form the table ``folder_reports``,
-    in the order of folder and site number, and each gets a request of its own to send, under
-    ``folder_requests/<yyyyMMdd>/folder=<folder>``. Files that aren't chosen are never opened.
+    A folder that lacks an export, or whose chosen export is broken or holds an unreadable value, is listed under
+    ``rejected_folders`` and gets no report. Each of the others gets its own report under ``folder_reports``, a
+    readable one under ``folder_displays`` and a request to send under ``folder_requests``. The table
+    ``folder_paths`` leads from a folder's name to all three. Files that aren't chosen are never opened.
     """
+    reports = _portfolio_reports(spark, data_dir, output_dir, as_of, fallback_day, rules)
+    paths = [partial(reports.write_paths, form) for form in ("report", "display", "request")]
+    return together(spark, reports.write_reports, reports.write_displays, reports.write_requests, *paths)[0]
+
+
+def readable_report_from_exports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = EXPORT_DAY,
+    fallback_day: date | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Write only the report that people open: a CSV export per folder, with its tower list's own extra columns.
+
+    Exports go to ``folder_displays/<MM-dd-yy>``, and ``folder_paths`` leads from a folder's name to its own.
+    Returns a proof sheet read back from the files.
+    """
+    reports = _portfolio_reports(spark, data_dir, output_dir, as_of, fallback_day, rules)
+    together(spark, reports.write_displays, partial(reports.write_paths, "display"))
+    return reports.proof_sheet()
+
+
+def _portfolio_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None, as_of: date, fallback_day: date | None, rules: Rules
+) -> PortfolioReports:
     output = output_folder(spark, output_dir, "folder_reports")
-    files = landing.read_landing(spark, data_dir)
-    chosen = landing.chosen_exports(files, as_of, _fallback(as_of, fallback_day))
-    chosen = materialize(chosen.withColumn("used_fallback", F.expr("bool_or(is_fallback) OVER (PARTITION BY folder)")))
-    wanted = files.join(chosen.select("file_id", "used_fallback"), "file_id")
-    decoded = materialize(exports.decode(wanted, carry=["used_fallback"]))
-    loaded = together(spark, *[partial(_report_input, decoded, kind) for kind in KINDS])
-    inputs = report.ReportInputs(**{kind.name: rows for kind, rows in zip(KINDS, loaded)})
-
-    rows, rejected = together(
-        spark,
-        lambda: materialize(report.enriched_sites(inputs, as_of, rules, by=["folder"]).drop("file_id", "bad_value")),
-        lambda: publish(_rejections(chosen, decoded, inputs), output, "rejected_folders", as_of),
-    )
-    rows = rows.join(rejected, "folder", "left_anti")
-
-    leading = ["folder", "site_no", "used_fallback"]
-    reports = rows.selectExpr(*leading, f"* EXCEPT ({', '.join(leading)}, site_name)").orderBy("folder", "site_no")
-    requests = proximity.proximity_request(_by_folder(rows), rules, by=["folder"])
-    published, _ = together(
-        spark,
-        lambda: publish(reports, output, "folder_reports", as_of),
-        lambda: write_csv(requests, output, f"folder_requests/{request_stamp(as_of)}", partition_by=["folder"]),
-    )
-    return published
+    return PortfolioReports(landing.read_landing(spark, data_dir), output, as_of, _fallback(as_of, fallback_day), rules)
 
 
 def _fallback(as_of: date, fallback_day: date | None) -> date:
@@ -148,28 +149,3 @@ def _scan(spark: SparkSession, data_dir: str, output_dir: str | None, as_of: dat
     if kind.types:
         steps.append(lambda: quarantine(exports.bad_rows(decoded, kind), output, f"{kind.name}_files", as_of))
     return together(spark, *steps)[0]
-
-
-def _report_input(decoded: DataFrame, kind: ExportKind) -> DataFrame:
-    rows = exports.typed_rows(decoded, kind, ["folder", "file_id", "used_fallback"])
-    return materialize(rows.withColumnsRenamed({"row_no": "src_order", "created_at": "created_date"}))
-
-
-def _rejections(chosen: DataFrame, decoded: DataFrame, inputs: report.ReportInputs) -> DataFrame:
-    """One row for each folder and kind of export that stands in the way of a report."""
-    flagged = [rows.where("bad_value").select("file_id") for rows in inputs if "bad_value" in rows.columns]
-    bad_rows = reduce(DataFrame.union, flagged).groupBy("file_id").agg(F.expr("count(*) AS bad_rows"))
-    reason = "CASE WHEN file_id IS NULL THEN 'no_file' WHEN bad_rows > 0 THEN 'bad_value' ELSE status END AS reason"
-    return (
-        chosen.join(exports.verdicts(decoded).select("file_id", "status", "missing_headers"), "file_id", "left")
-        .join(bad_rows, "file_id", "left")
-        .selectExpr("folder", "kind", "file_name", reason, "missing_headers", "bad_rows")
-        .where("reason <> 'ok'")
-    )
-
-
-def _by_folder(rows: DataFrame) -> DataFrame:
-    """Rows ready to be written to one subfolder per folder. A name that a path can't hold is replaced by a digest."""
-    named = rows.withColumn("folder", F.expr(r"if(folder RLIKE r'\A[ -~]{1,80}\z', folder, md5(folder))"))
-    # Ranges let a large folder span tasks. Their number is fixed, since many small files are slow in one task.
-    return named.repartitionByRange(rows.sparkSession.sparkContext.defaultParallelism, "folder", "site_no")

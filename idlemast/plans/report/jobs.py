@@ -19,22 +19,6 @@ from idlemast.workspace import materialize, output_folder, together
 # The proximity request also needs each tower's name and position.
 _PUBLISHING_COLUMNS = {**REQUIRED_COLUMNS, "sites": (*REQUIRED_COLUMNS["sites"], "site_name", *POSITION)}
 
-# The columns of the displayed report that its job returns as a proof sheet: some from every input.
-_PROOF_COLUMNS = (
-    "site_no",
-    "vacancy_status",
-    "termination_date",
-    "vacant_since",
-    "vacant_months",
-    "open_deals",
-    "tmo_deal",
-    "att_need",
-    "carriers_with_need",
-    "decom_date",
-    "monthly_site_tcf_incl_cam",
-    "vzw_nearby",
-)
-
 
 def vacancy_report(
     spark: SparkSession,
@@ -92,8 +76,8 @@ def write_report_display(
     rows = report.vacancy_report(report_inputs(spark, data_dir), as_of, rules).orderBy("site_no")
     shown, stamp = report.for_display(rows), display_stamp(as_of)
     folder = write_csv(shown, output_folder(spark, output_dir, "report_display"), f"report_display/{stamp}")
-    proof = read_csv(spark, folder, shown.schema).toDF(*rows.columns).select(*_PROOF_COLUMNS)
-    return with_row_numbers(proof, "row_no").select(F.lit(stamp).alias("report_stamp"), "row_no", *_PROOF_COLUMNS)
+    proof = read_csv(spark, folder, shown.schema).toDF(*rows.columns).select(*report.PROOF_COLUMNS)
+    return with_row_numbers(proof, "row_no").select(F.lit(stamp).alias("report_stamp"), "row_no", *proof.columns)
 
 
 def with_open_deals(

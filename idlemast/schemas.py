@@ -54,6 +54,55 @@ FINANCIAL_HEADERS = {
     "monthly_site_tcf_incl_cam": "Monthly Site TCF Incl. CAM",
 }
 
+# The columns that the report adds to a tower, in report order, with the headers that its readers know.
+ADDED_HEADERS = {
+    "vacancy_status": "Naked Status",
+    "termination_date": "Tenant Termination Date",
+    "vacant_since": "Naked Date",
+    "vacant_months": "Naked Months",
+    "vacant_years": "Naked Years",
+    "open_deals": "Deals In-Progress",
+    "att_deal": "AT&T In-Progress Deal",
+    "dish_deal": "Dish In-Progress Deal",
+    "tmo_deal": "T-Mobile In-Progress Deal",
+    "vzw_deal": "Verizon In-Progress Deal",
+    "other_deal": "Other In-Progress Deal",
+    **NEED_HEADERS,
+    "carriers_with_need": "Number of Carriers with Need",
+    "decom_status": "Decom Status",
+    "decom_project_status": "Decom Project Status",
+    "decom_date": "Decom Date",
+    **FINANCIAL_HEADERS,
+    "att_nearby": "ATT HRR under 1/2 mi",
+    "tmo_nearby": "T-Mobile HRR under 1/2 mi",
+    "vzw_nearby": "Verizon HRR under 1/2 mi",
+}
+
+# Site columns that only the back office uses, with their headers, in the order of the tower list.
+BACK_OFFICE_HEADERS = {
+    "address_line_2": "Address Line 2",
+    "ground_elevation_feet": "Ground Elevation (feet)",
+    "owner_site_id": "Owner Site ID",
+    "tower_owner": "Tower Owner",
+    "fcc_registration_number": "FCC Registration Number",
+    "legal": "Legal",
+    "leasing_project_manager": "Leasing Project Manager",
+    "real_estate_poc": "Real Estate POC",
+    "fiber": "Fiber",
+    "faa_height": "FAA Height",
+    "lockbox_address": "LockBox Address",
+    "faa_ht_agl": "FAA Ht_AGL",
+    "faa_study_no": "FAA Study No",
+    "bta_name": "BTA Name",
+    "mta_name": "MTA Name",
+    "msa_rsa_name": "MSA/RSA Name",
+    "bea_name": "BEA Name",
+    "mortgage_recorded": "Mortgage Recorded",
+    "drone_inspection_date": "Drone Inspection Date",
+    "sir_inspection_date": "SIR Inspection Date",
+    "project_type": "ProjectType",
+}
+
 NEED_COLUMNS = tuple(NEED_HEADERS)
 FINANCIAL_COLUMNS = tuple(FINANCIAL_HEADERS)
 

@@ -1,13 +1,15 @@
-"""Cut workbook and CSV bytes into cells of text. This runs inside Spark tasks; Spark then types the cells.
+"""Cut workbook bytes into cells of text. This runs inside Spark tasks; Spark then types the cells.
 
 The module imports nothing else from the package, so that it can travel to the executors with each task.
 """
 
-import csv
 import io
+import lzma
 import posixpath
 import re
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import accumulate, chain, islice
 from typing import IO, NamedTuple
@@ -18,18 +20,27 @@ import pyarrow as pa
 ROWS_PER_CHUNK = 10_000
 
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
-_LONE_CR = re.compile(r"\r(?!\n)")
-# A lone surrogate cannot occur in decoded text.
-_CR_STAND_IN = "\ud800"
+# How damage shows: in the archive, in its compression, in the XML, or as a part, string or number that isn't there.
+_DAMAGE = (
+    *(zipfile.BadZipFile, struct.error, EOFError, OSError, RuntimeError),
+    *(zlib.error, lzma.LZMAError),
+    ElementTree.ParseError,
+    *(LookupError, ValueError),
+)
 
 
 class Layout(NamedTuple):
-    """Which cells to take from one kind of file. CSV files have an encoding; workbooks may name a sheet."""
+    """Which cells to take from one kind of workbook. The fields are those of ``ExportKind``."""
 
     headers: tuple[str, ...]
     required: tuple[str, ...]
-    encoding: str | None
-    sheet: str | None
+    sheet: str | None = None
+    keeps_all_but: frozenset[str] | None = None
+
+    def kept_headers(self, in_sheet: Iterable[str]) -> list[str]:
+        """Of a sheet's headers, those whose columns are loaded."""
+        is_closed = self.keeps_all_but is None
+        return [name for name in in_sheet if name in self.headers or not (is_closed or name in self.keeps_all_but)]
 
 
 class Record(NamedTuple):
@@ -39,10 +50,10 @@ class Record(NamedTuple):
     texts: dict[int, str | None]
     numbers: set[int]
 
-    def pick(self, columns: list[int | None]) -> tuple[int, list[str | None], int]:
-        """The row's number, its texts in the given columns, and a bit for each of those that is a stored number."""
+    def pick(self, columns: list[int | None], others: list[int]) -> tuple[int, list[str | None], int]:
+        """The row's number, its texts in all given columns, and a bit for each of the first that holds a number."""
         number_bits = sum(1 << place for place, column in enumerate(columns) if column in self.numbers)
-        return self.row_no, [self.texts.get(column) for column in columns], number_bits
+        return self.row_no, [self.texts.get(column) for column in columns + others], number_bits
 
 
 class MissingSheetError(Exception):
@@ -76,26 +87,25 @@ def read_file(content: bytes, layout: Layout, row_type: pa.DataType | None) -> t
     """
     if not content:
         return {"status": "empty"}, []
-    records = _csv_records(content, layout.encoding) if layout.encoding else _sheet_records(content, layout.sheet)
+    records = _sheet_records(content, layout.sheet)
     chunks, data_rows = [], 0
     try:
         header = next(records, Record(1, {}, set()))
-        leftmost = {text: column for column, text in sorted(header.texts.items(), reverse=True)}
+        leftmost = {text: column for column, text in sorted(header.texts.items(), reverse=True) if text}
+        kept = layout.kept_headers(sorted(leftmost, key=leftmost.get))
         columns = [leftmost.get(name) for name in layout.headers]
+        others = [leftmost[name] for name in kept if name not in layout.headers]
         while chunk := list(islice(records, ROWS_PER_CHUNK)):
             data_rows += len(chunk)
             if row_type:
-                chunks.append(pa.array([record.pick(columns) for record in chunk], row_type))
+                chunks.append(pa.array([record.pick(columns, others) for record in chunk], row_type))
     except MissingSheetError:
         return {"status": "missing_sheet"}, []
-    except MemoryError:
-        raise
-    except Exception:
-        # Damage shows as errors of the archive, of its compression, of XML or of text, and none may stop the job.
+    except _DAMAGE:
         return {"status": "unreadable"}, []
     if missing := sorted(set(layout.required) - set(leftmost)):
         return {"status": "missing_columns", "missing_headers": "|".join(missing)}, []
-    return {"status": "ok", "data_rows": data_rows}, chunks
+    return {"status": "ok", "data_rows": data_rows, "headers": kept}, chunks
 
 
 def _as_batch(chunks: list[tuple[dict, pa.Array]], schema: pa.Schema) -> pa.RecordBatch:
@@ -105,23 +115,6 @@ def _as_batch(chunks: list[tuple[dict, pa.Array]], schema: pa.Schema) -> pa.Reco
     return labelled.set_column(schema.get_field_index("rows"), "rows", nested).cast(schema)
 
 
-def _csv_records(content: bytes, encoding: str) -> Iterator[Record]:
-    lines = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig" if encoding == "UTF-8" else encoding, newline="\n")
-    # Only LF and CRLF end a record, but the csv module would also end one at a lone CR.
-    if has_lone_cr := content.count(b"\r") > content.count(b"\r\n"):
-        lines = (_LONE_CR.sub(_CR_STAND_IN, line) for line in lines)
-    csv.field_size_limit(max(len(content) + 1, csv.field_size_limit()))
-    row_no = 0
-    # One more empty line comes back as an empty record, unless a quoted field is still open and swallows it.
-    for fields in csv.reader(chain(lines, ["\n"])):
-        if fields:
-            row_no += 1
-            restored = [field.replace(_CR_STAND_IN, "\r") for field in fields] if has_lone_cr else fields
-            yield Record(row_no, dict(enumerate(restored)), set())
-    if fields:
-        raise csv.Error("The file ends inside a quoted field.")
-
-
 def _sheet_records(content: bytes, sheet: str | None) -> Iterator[Record]:
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         sheet_part, strings_part = _find_parts(book, sheet)

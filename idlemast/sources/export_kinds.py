@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from idlemast.functions.money import AMOUNT
-from idlemast.schemas import FINANCIAL_HEADERS, NEED_HEADERS, SITE_HEADERS
+from idlemast.schemas import ADDED_HEADERS, BACK_OFFICE_HEADERS, FINANCIAL_HEADERS, NEED_HEADERS, SITE_HEADERS
 
 TIMESTAMP = "timestamp_ntz"
 NUMBER = "double"
@@ -48,6 +48,7 @@ class ExportKind:
         optional: The columns that a file may lack.
         encoding: The character set of a CSV export. Workbooks have none.
         sheet: The sheet that holds a workbook's data, unless it is the first.
+        keeps_all_but: If set, a workbook's further columns are loaded too, except those under these headers.
     """
 
     name: str
@@ -57,6 +58,7 @@ class ExportKind:
     optional: tuple[str, ...] = ()
     encoding: str | None = None
     sheet: str | None = None
+    keeps_all_but: frozenset[str] | None = None
 
     @property
     def name_pattern(self) -> str:
@@ -74,6 +76,7 @@ SITES = ExportKind(
     r"Site_.*\.xlsx",
     SITE_HEADERS,
     {"date_start": TIMESTAMP, "othvr_date": TIMESTAMP, "latitude": NUMBER, "longitude": NUMBER},
+    keeps_all_but=frozenset([*BACK_OFFICE_HEADERS.values(), *ADDED_HEADERS.values()]),
 )
 LEASES = ExportKind(
     "leases",

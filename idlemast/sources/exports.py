@@ -1,12 +1,12 @@
 """Validate raw export files and load them as typed tables.
 
-The input is a table of files with ``file_id``, ``folder``, ``file_name`` and ``file_bytes``. Executors cut each
-file into cells of text; null tokens, dates and amounts are then read by Spark expressions. A broken file gets a
-status and never stops the job. A workbook cannot be split, so the unit of parallel work is one file.
+The input is a table of files with ``file_id``, ``folder``, ``file_name`` and ``file_bytes``. Each file is cut into
+cells of text, a CSV file by Spark expressions and a workbook by Python. Null tokens, dates and amounts are then read
+by Spark expressions. A broken file gets a status and never stops the job. The unit of parallel work is one file.
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from idlemast.functions.dates import from_serial_days, parse_mixed_date
 from idlemast.sources import cells
+from idlemast.sources.csv_cells import decode_csv
 from idlemast.sources.export_kinds import KINDS, NULL_TOKENS, TIMESTAMP, ExportKind
 
 cloudpickle.register_pickle_by_value(cells)
@@ -24,11 +25,11 @@ FILE_COLUMNS = ("file_id", "folder", "file_name", "kind")
 
 _PLAIN_DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)\z"
 _DECODED = """
-    status string, missing_headers string, data_rows bigint, chunk int,
+    status string, missing_headers string, data_rows bigint, headers array<string>, chunk int,
     rows array<struct<row_no: bigint, cells: array<string>, number_bits: bigint>>
 """
 _LAYOUTS = {
-    kind.name: cells.Layout(tuple(kind.headers.values()), kind.required_headers, kind.encoding, kind.sheet)
+    kind.name: cells.Layout(tuple(kind.headers.values()), kind.required_headers, kind.sheet, kind.keeps_all_but)
     for kind in KINDS
 }
 
@@ -40,20 +41,40 @@ def with_kind(files: DataFrame, kinds: Sequence[ExportKind] = KINDS) -> DataFram
 
 
 def decode(
-    files: DataFrame, kinds: Sequence[ExportKind] = KINDS, keep_rows: bool = True, carry: Sequence[str] = ()
+    files: DataFrame,
+    kinds: Sequence[ExportKind] = KINDS,
+    keep_rows: bool = True,
+    carry: Sequence[str] = (),
+    spread: bool = True,
 ) -> DataFrame:
     """Open the files of the given kinds. ``verdicts``, ``typed_rows`` and ``bad_rows`` read the result.
 
-    It has one row per data row, or a single row for a file without any, and each repeats its file's verdict.
-    ``carry`` names further columns of ``files`` to keep.
+    It has one row per data row, or a single row for a file without any, and each repeats its file's verdict. A
+    workbook's rows also have the ``headers`` that were loaded, in sheet order. ``carry`` names further columns of
+    ``files`` to keep. Opening a workbook costs far more than moving it, so workbooks are first spread evenly by
+    size, unless ``spread`` says that there is no need.
     """
-    exports = with_kind(files, kinds).where("kind IS NOT NULL").select(*FILE_COLUMNS, *carry, "file_bytes")
-    schema = StructType([*exports.drop("file_bytes").schema.toNullable(), *StructType.fromDDL(_DECODED)])
+
+    def of_kinds(wanted: Sequence[ExportKind]) -> DataFrame:
+        return with_kind(files, wanted).where("kind IS NOT NULL").select(*FILE_COLUMNS, *carry, "file_bytes")
+
+    decoded = []
+    if texts := [kind for kind in kinds if kind.encoding]:
+        no_headers = "CAST(NULL AS array<string>) AS headers"
+        decoded.append(decode_csv(of_kinds(texts), texts, keep_rows).selectExpr("*", no_headers))
+    if books := [kind for kind in kinds if not kind.encoding]:
+        workbooks = of_kinds(books)
+        decoded.append(_decode_workbooks(workbooks.hint("rebalance", "file_id") if spread else workbooks, keep_rows))
+    return reduce(DataFrame.unionByName, decoded)
+
+
+def _decode_workbooks(workbooks: DataFrame, keep_rows: bool) -> DataFrame:
+    schema = StructType([*workbooks.drop("file_bytes").schema.toNullable(), *StructType.fromDDL(_DECODED)])
     task = partial(cells.decode_batches, layouts=_LAYOUTS, schema=to_arrow_schema(schema), keep_rows=keep_rows)
-    # Opening a file costs far more than moving it, so the files are first spread evenly by size.
-    chunks = exports.hint("rebalance", "file_id").mapInArrow(task, schema)
-    return chunks.selectExpr("*", "posexplode_outer(rows) AS (place, row)").selectExpr(
-        "* EXCEPT (chunk, rows, place, row)", "chunk = 0 AND coalesce(place, 0) = 0 AS opens_file", "row.*"
+    return (
+        workbooks.mapInArrow(task, schema)
+        .selectExpr("*", "posexplode_outer(rows) AS (place, row)")
+        .selectExpr("* EXCEPT (chunk, rows, place, row)", "chunk = 0 AND coalesce(place, 0) = 0 AS opens_file", "row.*")
     )
 
 
@@ -64,13 +85,13 @@ def verdicts(decoded: DataFrame) -> DataFrame:
 
 def rejected_files(decoded: DataFrame) -> DataFrame:
     """The files that could not be loaded, with the reason."""
-    return verdicts(decoded).where("status <> 'ok'").drop("data_rows")
+    return verdicts(decoded).where("status <> 'ok'").drop("data_rows", "headers")
 
 
 def validate(files: DataFrame) -> DataFrame:
     """The verdict on every file. Files that are no export get the status ``ignored`` and aren't opened."""
     ignored = with_kind(files).where("kind IS NULL").selectExpr(*FILE_COLUMNS, "'ignored' AS status")
-    return verdicts(decode(files, keep_rows=False)).unionByName(ignored, allowMissingColumns=True)
+    return verdicts(decode(files, keep_rows=False)).drop("headers").unionByName(ignored, allowMissingColumns=True)
 
 
 def typed_rows(decoded: DataFrame, kind: ExportKind, file_columns: Sequence[str] = ("file_id",)) -> DataFrame:
@@ -83,6 +104,12 @@ def typed_rows(decoded: DataFrame, kind: ExportKind, file_columns: Sequence[str]
     return _read_cells(decoded, kind).selectExpr(*file_columns, "row_no", *kind.headers, *flag)
 
 
+def other_cells(kind: ExportKind) -> str:
+    """A file column for ``typed_rows``: the texts under those ``headers`` that the kind doesn't name, in order."""
+    others = f"slice(cells, {len(kind.headers) + 1}, size(cells))"
+    return f"transform({others}, cell -> {_unless_null_token('cell')}) AS other_cells"
+
+
 def bad_rows(decoded: DataFrame, kind: ExportKind) -> DataFrame:
     """The rows that hold an unreadable date or number, with every cell as the raw text of the file."""
     raw = [f"cells[{place}] AS {column}" for place, column in enumerate(kind.headers)]
@@ -91,12 +118,11 @@ def bad_rows(decoded: DataFrame, kind: ExportKind) -> DataFrame:
 
 def with_typed_cells(rows: DataFrame, kind: ExportKind) -> DataFrame:
     """Add the kind's columns and ``bad_value``, from the texts in ``cells`` and the bits that mark stored numbers."""
-    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
     texts, values, lost = [], {}, ["false"]
     for place, column in enumerate(kind.headers):
         data_type = kind.types.get(column)
         text = f"{column}_text" if data_type else column
-        texts.append(f"CASE WHEN cells[{place}] NOT IN ({tokens}) THEN cells[{place}] END AS {text}")
+        texts.append(f"{_unless_null_token(f'cells[{place}]')} AS {text}")
         is_number = f"bit_get(number_bits, {place}) = 1"
         if data_type == TIMESTAMP:
             values[column] = _date_cell(text, is_number)
@@ -107,6 +133,11 @@ def with_typed_cells(rows: DataFrame, kind: ExportKind) -> DataFrame:
     return rows.selectExpr("*", *texts).withColumns(values).withColumn("bad_value", F.expr(" OR ".join(lost)))
 
 
+def _unless_null_token(cell: str) -> str:
+    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
+    return f"CASE WHEN {cell} NOT IN ({tokens}) THEN {cell} END"
+
+
 def _date_cell(text: str, is_number: str) -> Column:
     serial = from_serial_days(F.expr(f"try_cast({text} AS double)"))
     return F.when(F.expr(is_number), serial).otherwise(parse_mixed_date(F.col(text)))

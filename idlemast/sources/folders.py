@@ -33,8 +33,7 @@ def complete_partitions(spark: SparkSession, folder: str, column: str) -> list[s
     literal = re.sub(r"[][*?{}\\]", r"\\\g<0>", folder)
     file_system, pattern = _locate(spark, f"{literal}/{column}=*/{_COMPLETE}")
     markers = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(pattern))
-    listed = getattr(spark._jvm, "java.util.Arrays").deepToString(markers)
-    return re.findall(rf"/{column}=([^/]*)/{_COMPLETE}", listed)
+    return re.findall(rf"/{column}=([^/]*)/{_COMPLETE}", _as_sequence(spark, markers).mkString("\n"))
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
@@ -56,7 +55,7 @@ def read_note(spark: SparkSession, path: str) -> str:
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``path`` of every file that Spark listed for a scan, also of the empty ones that give it no row."""
     spark = scan.sparkSession
-    names = getattr(spark._jvm, "java.util.Arrays").asList(scan._jdf.inputFiles())
+    names = _as_sequence(spark, scan._jdf.inputFiles())
     uris = spark._jsparkSession.createDataset(names, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
     decoded = "replace(url_decode(replace(value, '+', '%2B')), ':///', ':/')"
     return DataFrame(uris.toDF(), spark).selectExpr(f"{decoded} AS path")
@@ -79,6 +78,11 @@ class Scratch:
         self._file_system.deleteOnExit(self._location)
 
 
+def _as_sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    """A JVM array in a form that can be used whole. Reading it from Python would take one call per entry."""
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(array).toSeq()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,8 +3,9 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from idlemast.sources import folders
 from idlemast.sources.export_kinds import DEALS, DECOM, FINANCIALS, LEASES, NEEDS, NEIGHBORS, SITES
@@ -20,13 +21,34 @@ def read_landing(spark: SparkSession, landing: str, streaming: bool = False) ->
     """The landing area as a table, or a stream, with one row per file.
 
     ``landing`` holds either that table itself, as ``export_files.parquet``, or loose files laid out as
-    ``<account>/<folder>/<file>``. Spark's listing of loose files leaves out those of zero bytes.
+    ``<account>/<folder>/<file>``. A stream of loose files has no rows for its ``empty_downloads``.
     """
     tables = Tables(spark, landing)
     if folders.exists(spark, tables.path(_FILE_TABLE)):
         return tables.stream(_FILE_TABLE) if streaming else tables.read(_FILE_TABLE)
-    reader = spark.readStream if streaming else spark.read
-    listing = reader.format("binaryFile").schema(_LISTING).option("recursiveFileLookup", True).load(landing)
+    if streaming:
+        return _as_files(_scan(spark.readStream, landing))
+    scan = _scan(spark.read, landing)
+    return _as_files(scan).union(_empty_files(scan))
+
+
+def empty_downloads(spark: SparkSession, landing: str) -> DataFrame | None:
+    """The loose files of zero bytes that are there now; None for a table of files, which has rows for them."""
+    is_table = folders.exists(spark, Tables(spark, landing).path(_FILE_TABLE))
+    return None if is_table else _empty_files(_scan(spark.read, landing))
+
+
+def _scan(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
+    return reader.format("binaryFile").schema(_LISTING).option("recursiveFileLookup", True).load(landing)
+
+
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """A failed download must not pass for no download, but Spark scans only files with content."""
+    unscanned = folders.listed_files(scan).join(scan.select("path"), "path", "left_anti")
+    return _as_files(unscanned.selectExpr("path", "timestamp(NULL) AS modificationTime", "X'' AS content"))
+
+
+def _as_files(listing: DataFrame) -> DataFrame:
     return listing.selectExpr(
         "xxhash64(path) AS file_id",
         "split_part(path, '/', -3) || '/' || split_part(path, '/', -2) AS folder",

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idlemast.sources import exports
+from idlemast.sources import exports, landing
 from idlemast.sources.export_kinds import KINDS, ExportKind
 from idlemast.sources.versioned import AppendTable
 from idlemast.streaming.base import StreamJob
@@ -16,16 +16,22 @@ class ExportIngest(StreamJob):
     """Appends each good file's typed rows to ``loaded/<kind>``, and each broken file to ``rejected_exports``.
 
     Every file is opened once. Its verdict goes to ``ingested_files`` last, so that a file listed there has all
-    its rows stored.
+    its rows stored. A stream of loose files has no rows for empty ones, so each batch looks for new ones in
+    ``landing_dir``.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, landing_dir: str) -> None:
         super().__init__(spark, output_dir)
+        self.landing_dir = landing_dir
         self.loaded = {kind.name: AppendTable(spark, f"{output_dir}/loaded/{kind.name}") for kind in KINDS}
         self.rejected = AppendTable(spark, f"{output_dir}/rejected_exports")
         self.table = AppendTable(spark, f"{output_dir}/ingested_files")
 
     def apply(self, batch: DataFrame, version: int) -> None:
+        if (empty := landing.empty_downloads(self.spark, self.landing_dir)) is not None:
+            if self.table.versions(before=version):
+                empty = empty.join(self.table.read(before=version), "file_id", "left_anti")
+            batch = batch.union(empty)
         decoded = materialize(exports.decode(batch, carry=["modified_at"]), self.spark)
 
         def load(kind: ExportKind) -> None:

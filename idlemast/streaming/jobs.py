@@ -20,7 +20,7 @@ from idlemast.workspace import output_folder
 
 def stream_export_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each export in the landing area exactly once, set broken files aside, and count what was loaded."""
-    job = ingest.ExportIngest(spark, output_folder(spark, output_dir, "export_ingest"))
+    job = ingest.ExportIngest(spark, output_folder(spark, output_dir, "export_ingest"), data_dir)
     return job.catch_up(read_landing(spark, data_dir, streaming=True))
 
 

@@ -1,61 +1,23 @@
-"""Cutting workbooks and CSV files into cells. The damaged files are made up for these tests."""
-
-import csv
-import io
+"""Cutting workbooks into cells. The damaged files are made up for these tests."""
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
+from idlemast.sources import cells
 from idlemast.sources.cells import Layout, read_file
 from tests.export_files import RawCell, workbook
 
-CSV = Layout(headers=("a", "b"), required=("a", "b"), encoding="UTF-8", sheet=None)
-SHEET = CSV._replace(encoding=None)
+SHEET = Layout(headers=("a", "b"), required=("a", "b"))
 ROW = pa.struct({"row_no": pa.int64(), "cells": pa.list_(pa.string()), "number_bits": pa.int64()})
 
 
 def cells_of(content: bytes, layout: Layout) -> list[tuple]:
     verdict, chunks = read_file(content, layout, ROW)
     rows = [(row["row_no"], *row["cells"]) for chunk in chunks for row in chunk.to_pylist()]
-    assert verdict == {"status": "ok", "data_rows": len(rows)}
+    assert (verdict["status"], verdict["data_rows"], sorted(verdict["headers"])) == ("ok", len(rows), ["a", "b"])
     return rows
 
 
-@pytest.mark.parametrize(
-    ("content", "expected"),
-    [
-        (b"b,x,a,b\n1,2,3,4", [(2, "3", "1")]),
-        (b'\xef\xbb\xbf"a",b\r\n\r\n1\r\n\n1,2,3\r\n', [(2, "1", None), (3, "1", "2")]),
-        (b'\na,b\n"x,""y""\r\n\nz",back\\\n', [(2, 'x,"y"\r\n\nz', "back\\")]),
-        (b'a,b\n5" pipe,lone\rreturn\n', [(2, '5" pipe', "lone\rreturn")]),
-        (b'a,b\n""\n \n,\n', [(2, "", None), (3, " ", None), (4, "", "")]),
-        (b"a,b", []),
-    ],
-)
-def test_csv_records(content, expected):
-    assert cells_of(content, CSV) == expected
-
-
-def test_a_very_long_field_is_read_whole():
-    note = "x" * 1_000_000
-    assert cells_of(f'a,b\n1,"{note}"'.encode(), CSV) == [(2, "1", note)]
-
-
-def test_every_latin1_byte_is_the_code_point_of_its_number():
-    latin1 = CSV._replace(encoding="ISO-8859-1")
-    assert cells_of(b"a,b\n\\n," + bytes(range(128, 256)), latin1) == [(2, "\\n", "".join(map(chr, range(128, 256))))]
-
-
-@settings(deadline=None)
-@given(st.lists(st.tuples(*[st.text(' ,"\r\n\\aé\x00\x85')] * 2)), st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
-def test_csv_text_survives(records, quoting):
-    text = io.StringIO()
-    csv.writer(text, quoting=quoting).writerows([("a", "b"), *records])
-    assert cells_of(text.getvalue().encode(), CSV) == [(number, *row) for number, row in enumerate(records, 2)]
-
-
 @pytest.mark.parametrize("shared_strings", [True, False])
 def test_sheet_cells(shared_strings):
     rows = [
@@ -77,12 +39,7 @@ def test_sheet_cells(shared_strings):
 @pytest.mark.parametrize(
     ("content", "layout", "verdict"),
     [
-        (b"", CSV, {"status": "empty"}),
-        (b'x\n1,"cut off', CSV, {"status": "unreadable"}),
-        (b'a,b\n1,"cut off\n\n', CSV, {"status": "unreadable"}),
-        ("a,b\n1,2".encode("utf-16"), CSV, {"status": "unreadable"}),
-        (b"B,a \n1,2", CSV, {"status": "missing_columns", "missing_headers": "a|b"}),
-        (b"\n", CSV, {"status": "missing_columns", "missing_headers": "a|b"}),
+        (b"", SHEET, {"status": "empty"}),
         (b"a,b\n1,2", SHEET, {"status": "unreadable"}),
         (workbook({"Data": [["a", "b"]]})[:-30], SHEET, {"status": "unreadable"}),
         (workbook({"Data": [["a", "b"], [RawCell("><v>")]]}), SHEET, {"status": "unreadable"}),
@@ -101,3 +58,9 @@ def test_no_damaged_byte_of_a_workbook_raises():
         for value in (0, 1, 12, 14, 255):
             verdict, _ = read_file(content[:place] + bytes([value]) + content[place + 1 :], SHEET, ROW)
             assert verdict["status"] in ("ok", "unreadable")
+
+
+def test_a_fault_of_the_reader_is_not_blamed_on_the_file(monkeypatch):
+    monkeypatch.setattr(cells, "_rich_text", None)
+    with pytest.raises(TypeError):
+        read_file(workbook({"Data": [["a", "b"]]}), SHEET, ROW)

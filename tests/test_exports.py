@@ -9,11 +9,13 @@ import pytest
 
 from idlemast import MissingColumnsError, catalog
 from idlemast.plans.exports import jobs
-from idlemast.sources import cells, export_kinds
+from idlemast.schemas import ADDED_HEADERS, SITE_HEADERS
+from idlemast.sources import cells, export_kinds, folder_outputs
 from idlemast.sources.csv_files import read_csv_export
 from idlemast.sources.export_kinds import KINDS
+from idlemast.streaming.jobs import stream_export_ingest
 from tests.comparing import assert_matches_sql, assert_rows, records_of, rows_of, run_sql
-from tests.export_files import RawCell, export_of, kind_of, landing_rows, read_export
+from tests.export_files import RawCell, export_of, kind_of, landing_rows, read_export, workbook
 from tests.portfolios import vacant_tower, write_tables
 
 SCANS = {
@@ -40,6 +42,13 @@ def landing(folder: Path, folders: dict[str, dict[str, bytes]]) -> str:
     return write_tables(folder, {"export_files": landing_rows(folders)})
 
 
+def loose(area: Path, folder: str, files: dict[str, bytes]) -> str:
+    (area / "ann" / folder).mkdir(parents=True)
+    for name, content in files.items():
+        (area / "ann" / folder / name).write_bytes(content)
+    return str(area)
+
+
 def downloads(**tables: list[dict]) -> dict[str, bytes]:
     """A complete download folder, by default with one vacant tower."""
     tables = {"sites": [vacant_tower("T1", site_name="Oak, Hill")], **tables}
@@ -124,16 +133,61 @@ def test_a_bad_folder_is_rejected_with_its_reason_and_the_others_finish(spark, t
         spark.read.parquet(f"{output}/rejected_folders").select("folder", "kind", "reason"),
         [("incomplete", "needs", "no_file"), ("damaged", "deals", "unreadable"), ("mistyped", "leases", "bad_value")],
     )
-    requests = sorted(output.glob("folder_requests/20240913/folder=*/*.csv"))
-    request = 'SiteNumber,SiteName,Latitude,Longitude,Radius\nT1,"Oak, Hill",,,0.5\n'
-    assert [file.read_text() for file in requests] == [request] * 3
+    listed = records_of(spark.read.parquet(f"{output}/folder_paths"))
+    files = {(row["folder"], row["form"]): sorted((output / row["path"]).glob("part-*")) for row in listed}
+    assert len(files) == len({file for (file,) in files.values()}) == 10
+    assert len(files["leased", "display"][0].read_text().splitlines()) == 1
+    for folder, *_ in reported:
+        request = 'SiteNumber,SiteName,Latitude,Longitude,Radius\nT1,"Oak, Hill",,,0.5\n'
+        assert files[folder, "request"][0].read_text() == request
+        assert len(files[folder, "display"][0].read_text().splitlines()) == 2
+        stored = pq.ParquetFile(files[folder, "report"][0]).read(["folder", "extra_columns"])
+        assert rows_of(stored) == [(folder, [("Remark", "-")])]
+
+
+def test_each_readable_report_keeps_its_own_extra_columns(spark, tmp_path, many_tasks, monkeypatch):
+    monkeypatch.setattr(folder_outputs, "ROWS_PER_FILE", 4)
+    known, note = list(SITE_HEADERS.values()), ' a,"b"\r\né '
+    header = ['City, "old"', *known[:5], "Legal", None, "Height", "Naked Status", *known[5:], "Height"]
+    towers = [[vacant_tower(f"T{number:02}").get(name) for name in SITE_HEADERS] for number in reversed(range(11))]
+    sheet = [header, *[[note, *tower[:5], "x", "x", "N/A", "x", *tower[5:], 90] for tower in towers]]
+    plain = [known, [vacant_tower("P", latitude=1.5).get(name) for name in SITE_HEADERS]]
+    folders = {name: downloads() | {NAMES["sites"]: workbook({"S": rows})} for name, rows in zip("ab", [sheet, plain])}
+    folders["failed"] = downloads() | {"data (2).xlsx": b""}
+    proof = jobs.readable_report_from_exports(spark, landing(tmp_path / "in", folders), f"{tmp_path}/out")
+
+    def headers(*site_headers: str) -> str:
+        return "|".join([*site_headers, "Latitude", "Longitude", "Acquisition Name", *ADDED_HEADERS.values()])
+
+    rest = ("Always Naked", None, "01/01/2016", 105, 0, False, None, 0, None, None, None)
+    wide = headers('City, "old"', "Site No", "Date Start", "Height")
+    expected = [("a", "09-13-24", number + 1, f"T{number:02}", wide, f"{note}|", *rest) for number in range(11)]
+    assert_rows(proof, [*expected, ("b", "09-13-24", 1, "P", headers("Site No", "Date Start"), None, *rest)])
+    (written,) = tmp_path.glob("out/folder_displays/09-13-24/portfolio=b-*/part-*")
+    assert written.read_text().splitlines()[1].startswith("P,01/01/2016,1.5,,,Always Naked,,01/01/2016,105,8,0,false,")
+    assert len(list(tmp_path.glob("out/folder_displays/09-13-24/portfolio=a-*/part-*"))) == 3
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.export_validation, jobs.dated_snapshot, jobs.latest_snapshot, stream_export_ingest, jobs.scan_deal_csv],
+)
+def test_empty_loose_files_count_as_they_do_in_the_table(spark, tmp_path, job):
+    files = downloads(deals=[{"site_no": "T1"}]) | {"data (999).xlsx": b"", "Site_ann_20240913_z+%20é.xlsx": b""}
+    in_table = job(spark, landing(tmp_path / "table", {"ann/a b+[c]": files})).drop("file_id")
+    assert_rows(job(spark, loose(tmp_path / "loose", "a b+[c]", files)).drop("file_id"), rows_of(in_table))
+
+
+def test_a_failed_download_rejects_a_folder_of_loose_files(spark, tmp_path):
+    area = loose(tmp_path / "in", "north", downloads() | {"data (999).xlsx": b""})
+    assert jobs.vacancy_report_from_exports(spark, area, f"{tmp_path}/out").isEmpty()
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected_folders").select("folder", "kind", "reason")
+    assert_rows(rejected, [("ann/north", "financials", "empty")])
 
 
 def test_loose_files_in_folders_are_a_landing_area_too(spark, tmp_path):
-    (tmp_path / "ann" / "north").mkdir(parents=True)
-    for name, content in downloads(deals=[{"site_no": "T1", "carrier": "Sprint"}]).items():
-        (tmp_path / "ann" / "north" / name).write_bytes(content)
-    reports = jobs.vacancy_report_from_exports(spark, str(tmp_path))
+    area = loose(tmp_path, "north", downloads(deals=[{"site_no": "T1", "carrier": "Sprint"}]))
+    reports = jobs.vacancy_report_from_exports(spark, area)
     assert_rows(reports.select("folder", "site_no", "open_deals", "tmo_deal"), [("ann/north", "T1", 1, True)])
 
 
@@ -191,11 +245,12 @@ def test_dates_come_as_day_numbers_or_as_text(spark, tmp_path):
     assert_rows(loaded, [(row_no, "1200", *outcome) for row_no, outcome in enumerate(cases.values(), 2)])
 
 
-def test_a_file_of_several_chunks_keeps_every_row_and_one_verdict(spark, tmp_path):
+@pytest.mark.parametrize("kind", [export_kinds.DEALS, export_kinds.LEASES], ids=lambda kind: kind.name)
+def test_a_file_of_several_chunks_keeps_every_row_and_one_verdict(spark, tmp_path, kind):
     count = 2 * cells.ROWS_PER_CHUNK + 1
-    deals = export_of(export_kinds.DEALS, [{"site_no": f"T{number}"} for number in range(count)])
-    area = landing(tmp_path, {"a": {NAMES["deals"]: deals}})
-    assert_rows(jobs.scan_deal_csv(spark, area).select("row_no", "site_no"), [(n + 2, f"T{n}") for n in range(count)])
+    content = export_of(kind, [{"site_no": f"T{number}"} for number in range(count)])
+    area = landing(tmp_path, {"a": {NAMES[kind.name]: content}})
+    assert_rows(SCANS[kind.name](spark, area).select("row_no", "site_no"), [(n + 2, f"T{n}") for n in range(count)])
     assert rows_of(jobs.export_validation(spark, area).select("status", "data_rows")) == [("ok", count)]
 
 

@@ -102,8 +102,11 @@ def test_loose_files_are_picked_up_as_they_land(spark, tmp_path):
         (tmp_path / "in" / "ann" / folder / f"Leasing Project{number}.csv").write_text(
             "Site Number,Deal Status,Reporting Relationship\nT1,,Dish\n"
         )
+        jobs.stream_export_ingest(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+        (tmp_path / "in" / "ann" / folder / "Leasing Project9.csv").touch()
         result = jobs.stream_export_ingest(spark, f"{tmp_path}/in", f"{tmp_path}/out")
-    assert_rows(result.select("folder", "files_loaded", "rows_loaded"), [("ann/north", 1, 1), ("ann/south", 1, 1)])
+    counts = result.select("folder", "files_loaded", "files_rejected", "rows_loaded")
+    assert_rows(counts, [("ann/north", 1, 1, 1), ("ann/south", 1, 1, 1)])
 
 
 def test_a_running_job_writes_only_the_towers_that_a_batch_changed(spark, tmp_path):
@@ -114,6 +117,7 @@ def test_a_running_job_writes_only_the_towers_that_a_batch_changed(spark, tmp_pa
         query.processAllAvailable()
         add_part(tmp_path, "deals", [{"site_no": "B"}])
         query.processAllAvailable()
+        assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
     finally:
         query.stop()
     assert_rows(job.table.changes([2]).select("site_no", "open_deals"), [("B", 2)])
