@@ -90,12 +90,13 @@ def convert_arc_to_warc(
     )
     places = candidates.select("payload_digest", "capture.path", "capture.number")
     revisit = F.struct("number", "original.record_id", "original.url", "original.date")
-    # A file's list of revisits is no longer than the file has records.
+    # A file's list of revisits is no longer than the file has records. It is sorted so that a repeated task deals
+    # the files exactly as the lost one did.
     revisits = (
         join_summary(places, originals, "payload_digest", "copies", candidates.count(), F.xxhash64("path", "number"))
         .where("path <> original.path OR number <> original.number")
         .groupBy("path")
-        .agg(F.collect_list(revisit).alias("revisits"))
+        .agg(F.sort_array(F.collect_list(revisit)).alias("revisits"))
     )
     work = files.join(revisits, "path", "left").repartition(max(files.count(), 1))
     manifest = _flat_map(work, lambda file: [_convert(file, warc_dir, compression_level)], _MANIFEST)
