@@ -1,28 +1,20 @@
 """Where vacant towers stand in relation to each other, to leased towers and to the carriers' structures."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idlemast.functions.geo import AXES, POSITION, has_position
+from idlemast.functions.geo import POSITION, has_position
 from idlemast.functions.money import total
 from idlemast.functions.text import owner_first_word
 from idlemast.operators import enrich
-from idlemast.operators.greedy import greedy_cover, greedy_matching
-from idlemast.operators.grid import located, pairs_within, tile
+from idlemast.operators.greedy import greedy_cover
 from idlemast.operators.keyed import first_per_key, salted_join
 from idlemast.operators.linkage import with_linked_group
 from idlemast.operators.namesakes import namesake_pairs
 from idlemast.operators.nearest import nearest_neighbors
-from idlemast.operators.ordered import with_place
-from idlemast.operators.proximity import carrier_structures
 from idlemast.operators.tenancy import leased_towers
-from idlemast.rules import DEFAULT_RULES, Rules
 from idlemast.schemas import OPERATING_EXPENSES
-from idlemast.workspace import materialize, together
-
-_MOVES_PER_TASK = 100_000
+from idlemast.workspace import materialize
 
 
 def vacancy_hotspots(towers: DataFrame, cells_per_degree: int = 32) -> DataFrame:
@@ -81,63 +73,6 @@ def redundant_vacant_towers(vacant: DataFrame, financials: DataFrame, radius_mil
     return greedy_cover(costed.withColumn("priority", priority), "site_no", radius_miles)
 
 
-def relocation_matching(vacant: DataFrame, structures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Pair each major carrier's structures one to one with nearby report towers, shortest moves first.
-
-    Of the towers, or of one owner's structures, that share a point, the earlier ones are always taken first. So
-    points are matched with points, each with a place for every member, and the members are assigned by their rank.
-    Two stacks then form one pair, however high they are.
-    """
-    movable = carrier_structures(first_per_key(structures, "neighbor_no"), rules)
-    movable = movable.selectExpr("owner", "src_order AS structure_order", "neighbor_no", *POSITION)
-    towers, listings = together(
-        vacant.sparkSession,
-        lambda: _stacks(vacant.select("site_no", *POSITION), "left", POSITION, "site_no"),
-        lambda: _stacks(movable, "right", ["owner", *POSITION], "structure_order"),
-    )
-    offered = located(towers.where("left_rank = 1")).withColumn("tile", tile(rules.radius_miles)).drop(*AXES)
-    points = pairs_within(offered, listings.where("right_rank = 1").drop("neighbor_no"), rules.radius_miles)
-    points = materialize(points.drop(*POSITION).withColumn("miles", F.round("distance", 6)))
-    pairs = _unstack_ties(points, points, towers, "left", "right", "site_no")
-    pairs = _unstack_ties(pairs, points, listings, "right", "left", "structure_order")
-    # An owner has no space in it, so this names one owner's places on a stack of towers.
-    ends = pairs.selectExpr("*", "owner || ' ' || site_no AS left", "structure_order AS right")
-    ranks = [f"{end}_last - {end}_free + step AS {end}_rank" for end in ("left", "right")]
-    moves = (
-        greedy_matching(ends, ["miles", "site_no", "structure_order"])
-        .selectExpr("*", f"explode(sequence(1L, taken, {_MOVES_PER_TASK})) AS first_step")
-        .repartition("left", "right", "first_step")
-        .selectExpr("*", f"explode(sequence(first_step, least(first_step + {_MOVES_PER_TASK - 1}, taken))) AS step")
-        .selectExpr("left_point", "right_point", *ranks, "distance")
-    )
-    named = moves.join(towers, ["left_point", "left_rank"]).join(listings, ["right_point", "right_rank"])
-    return named.select("site_no", "owner", "structure_order", "neighbor_no", "distance")
-
-
-def _stacks(members: DataFrame, end: str, point: Sequence[str], key: str) -> DataFrame:
-    """The members with a usable position, each with its point, its rank there by ``key``, and the stack's size."""
-    ranked = with_place(members.where(has_position()), point, [key]).withColumn(f"{end}_point", F.struct(*point))
-    return materialize(ranked.withColumnsRenamed({"place": f"{end}_rank", "place_total": f"{end}_free"}))
-
-
-def _unstack_ties(pairs: DataFrame, points: DataFrame, members: DataFrame, end: str, other: str, key: str) -> DataFrame:
-    """Add the rank of each end's last member, after replacing some stacks by their single members.
-
-    Where a point is equally far from two others, their members take turns by ``key``, so neither can be one end.
-    """
-    point, tie = f"{end}_point", [f"{other}_point", "owner", "miles"]
-    ties = points.groupBy(*tie).count().where("count > 1")
-    tied = points.where(f"{end}_free > 1").join(ties, tie, "left_semi").select(point).distinct()
-    singles = salted_join(members, tied, [point], "left_semi", [key])
-    singles = materialize(singles.selectExpr(point, f"{key} AS single", f"{end}_rank AS single_rank"))
-    replaced = {
-        key: F.coalesce("single", key),
-        f"{end}_last": F.coalesce("single_rank", f"{end}_free"),
-        f"{end}_free": F.expr(f"if(single IS NULL, {end}_free, 1)"),
-    }
-    return pairs.join(singles, point, "left").withColumns(replaced).drop("single", "single_rank")
-
-
 def nearest_occupied_towers(
     vacant: DataFrame, sites: DataFrame, leases: DataFrame, financials: DataFrame, count: int = 3
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from idlemast.operators.keyed import salted_join
 from idlemast.workspace import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -85,8 +86,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _relabel(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    merged_into = later.toDF("component", "merged")
-    return earlier.join(merged_into, "component", "left").selectExpr("node", "coalesce(merged, component) AS component")
+    merged = salted_join(earlier, later.toDF("component", "merged"), ["component"], "left", spread_by=["node"])
+    return merged.selectExpr("node", "coalesce(merged, component) AS component")
 
 
 def _merge_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

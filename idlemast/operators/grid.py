@@ -1,5 +1,7 @@
 """Find the pairs of points that lie close together, as an equi-join on the cubes of a grid."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,16 +62,17 @@ def within_radius(candidates: DataFrame, radius_miles: float) -> DataFrame:
     return pairs.drop(*CELL, "other_latitude", "other_longitude")
 
 
-def join_cells(searching: DataFrame, homed: DataFrame) -> DataFrame:
+def join_cells(searching: DataFrame, homed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Join ``search_cells`` to ``home_cells``. A cube that is crowded on either side spans several tasks."""
-    return tiled_join(searching, homed, CELL, _CELL_SLICE_ROWS)
+    return tiled_join(searching, homed, [*by, *CELL], _CELL_SLICE_ROWS)
 
 
-def pairs_within(probes: DataFrame, targets: DataFrame, radius_miles: float) -> DataFrame:
+def pairs_within(probes: DataFrame, targets: DataFrame, radius_miles: float, by: Sequence[str] = ()) -> DataFrame:
     """Every probe with every target at most ``radius_miles`` away, and their great-circle ``distance``.
 
-    Both tables have ``latitude`` and ``longitude`` and share no other column name; the result keeps the probe's
-    position. Points without a usable position match nothing. Both tables are read twice.
+    Both tables have ``latitude`` and ``longitude``, and share no other column name than those in ``by``, which
+    must be equal. The result keeps the probe's position. Points without a usable position match nothing. Both tables
+    are read twice.
     """
-    candidates = join_cells(search_cells(probes, radius_miles), home_cells(targets, radius_miles))
+    candidates = join_cells(search_cells(probes, radius_miles), home_cells(targets, radius_miles), by)
     return within_radius(candidates, radius_miles)

@@ -149,7 +149,7 @@ def sliced_summary(summary: DataFrame, members: str, total: int) -> DataFrame:
 
 
 def join_sliced(rows: DataFrame, sliced: DataFrame, key: str, spread: Column) -> DataFrame:
-    """Left join ``rows`` to a ``sliced_summary``, dealing those of a hot key to its slices by the integer ``spread``."""
+    """Left join ``rows`` to a ``sliced_summary``, dealing a hot key's to its slices by the integer ``spread``."""
     hot_keys = sliced.where(f"{SALT} = 1").select(key, "_slices")
     salt = F.pmod(spread, F.expr("coalesce(_slices, 1)"))
     dealt = rows.join(F.broadcast(hot_keys), key, "left").withColumn(SALT, salt).drop("_slices")

@@ -16,7 +16,7 @@ from idlemast.rules import DEFAULT_RULES, Rules
 from idlemast.workspace import materialize, together
 
 # With more of one owner's points than this, a cube is searched through a pyramid instead of pair by pair.
-CROWDED_CUBE = 256
+CROWDED_CUBE = 64
 
 
 def proximity_request(towers: DataFrame, rules: Rules = DEFAULT_RULES, by: Sequence[str] = ()) -> DataFrame:

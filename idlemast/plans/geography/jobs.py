@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from idlemast.functions.geo import POSITION
-from idlemast.operators import geography, proximity, vacancy
+from idlemast.operators import geography, proximity, relocation, vacancy
 from idlemast.plans import EXPORT_DAY
 from idlemast.plans.inputs import vacant_positions, vacant_towers
 from idlemast.rules import DEFAULT_RULES, Rules
@@ -58,7 +58,7 @@ def relocation_matching(
 ) -> DataFrame:
     """One-to-one moves of carriers from high-rent structures to vacant towers, so that none is counted twice."""
     tables = Tables(spark, data_dir)
-    return geography.relocation_matching(vacant_towers(tables, as_of, rules), tables.structures, rules)
+    return relocation.relocation_matching(vacant_towers(tables, as_of, rules), tables.structures, rules)
 
 
 def nearest_occupied_towers(

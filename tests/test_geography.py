@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from idlemast import catalog
-from idlemast.operators import geography, greedy, grid, linkage, namesakes, nearest, proximity
+from idlemast.operators import greedy, grid, linkage, namesakes, nearest, proximity, relocation
 from idlemast.operators.grid import pairs_within
 from idlemast.plans.geography import jobs
+from idlemast.rules import DEFAULT_RULES
 from tests.brute_force import components, edits, groups_of, miles
-from tests.comparing import assert_rows, rows_of, run_sql
+from tests.comparing import assert_rows, records_of, rows_of, run_sql
 from tests.portfolios import vacant_tower, write_tables
 from tests.work_done import rows_made
 
@@ -84,10 +85,11 @@ def cover(points_in_order: list[dict], key: str) -> list[tuple]:
 
 
 def match(pairs_in_order: list[tuple]) -> list[tuple]:
-    accepted = []
+    accepted, taken = [], set()
     for pair in pairs_in_order:
-        if all(pair[0] != other[0] and pair[1] != other[1] for other in accepted):
+        if taken.isdisjoint(ends := list(enumerate(pair[:2]))):
             accepted.append(pair)
+            taken.update(ends)
     return accepted
 
 
@@ -207,9 +209,19 @@ def test_a_crowded_spot_is_searched_without_its_pairs(spark):
 def test_two_stacks_are_matched_without_their_pairs(spark):
     towers = crowd(spark, 3000, 0, 1).selectExpr("format_string('T%04d', id) AS site_no", "latitude", "longitude")
     with rows_made(spark, "Join") as joined:
-        moves = geography.relocation_matching(towers, listed(crowd(spark, 8000, 0, 2))).where("owner = 'Verizon'")
+        moves = relocation.relocation_matching(towers, listed(crowd(spark, 8000, 0, 2))).where("owner = 'Verizon'")
         assert_rows(moves.select("site_no", "structure_order"), [(f"T{n:04}", 4 * n) for n in range(2000)])
-    assert 2000 <= max(joined) <= 8000
+    assert 2000 <= max(joined) <= 3000 * len(DEFAULT_RULES.nearby_owners)
+
+
+def test_a_dense_spot_is_matched_short_moves_first(spark):
+    towers, structures = crowd(spark, 400, 0.002, 1), crowd(spark, 500, 0.002, 2).where("id % 4 > 0")
+    pairs = product(records_of(towers), records_of(structures))
+    in_order = sorted((round(miles(tower, other), 6), str(tower["id"]), other["id"]) for tower, other in pairs)
+    with rows_made(spark, "Join") as joined:
+        moves = relocation.relocation_matching(towers.withColumn("site_no", F.expr("string(id)")), listed(structures))
+    assert_rows(moves.select("site_no", "structure_order"), match([pair[1:] for pair in in_order]))
+    assert 400 <= max(joined) < len(in_order) / 8
 
 
 def test_long_names_with_equal_ends_are_matched_without_their_pairs(spark):
