@@ -20,6 +20,8 @@ from idlemast.llm.tokens import Encoder
 from idlemast.workspace import materialize
 
 _TOPICS = 2**16
+# Every pick looks at all of a shard's documents, so very short ones must not crowd into one shard.
+_SHARD_DOCS = 2**13
 _SLICE_BYTES = 2**19
 _PIECES = "row bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
@@ -40,7 +42,7 @@ def pack_documents(
 
     A null or empty text is the one token ``end_id``. A document longer than a sequence spans several. Every row is
     packed, also if its id is null or repeats: ``row`` tells such rows apart, and rows of one id share a sequence
-    only when nothing else is left. Other columns are ignored. Only the driver reads ``tokenizer_file``.
+    only when nothing else is left. Other columns are ignored. Executors need no copy of ``tokenizer_file``.
     """
     if min(sequence_length, shard_tokens, query_terms) < 1:
         raise ValueError("The sequence length, the shard size and the number of query terms must be positive.")
@@ -144,7 +146,7 @@ def _topics(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _statistics(tokenized: DataFrame, dtype: np.dtype, vocabulary_size: int) -> CorpusStatistics:
-    """Count over all documents. Each task sends, and the driver receives, one row per token id at most."""
+    """Count over all documents. A task's counts and the collected totals have one row per token id at most."""
 
     def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(vocabulary_size, np.int64)
@@ -167,7 +169,8 @@ def _sharded(tokenized: DataFrame, shard_tokens: int) -> DataFrame:
     Small topics share a shard and a large one spans many. The window and the broadcast see ``_TOPICS`` rows at most.
     """
     earlier = Window.partitionBy(F.lit(0)).orderBy("topic")
-    topics = tokenized.groupBy("topic").agg(F.sum("tokens").alias("extent"))
+    width = F.greatest("tokens", F.lit(shard_tokens // _SHARD_DOCS))
+    topics = tokenized.groupBy("topic").agg(F.sum(width).alias("extent"))
     placed = topics.withColumn("origin", F.sum("extent").over(earlier) - F.col("extent"))
     shard = F.expr(f"(origin + pmod(xxhash64(row), extent)) div {shard_tokens:d} AS shard")
     return tokenized.join(F.broadcast(placed), "topic").select(shard, "doc_id", "row", "ids")

@@ -20,6 +20,8 @@ _TOKEN = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+# Such a number names no character, and Python refuses to convert one of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIBES_LAYOUT = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_]\S*")
 
@@ -135,7 +137,7 @@ class Outline:
 
     def _text(self, raw: str) -> None:
         if self._open[-1][1] is not None:
-            self._pieces.append(text := unescape(raw))
+            self._pieces.append(text := unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw)
             self._holder = self._open[-1][1]
             if self._open_tags.get("a") and not self._open_tags.get("h1"):
                 self._linked_chars += len(text.strip())

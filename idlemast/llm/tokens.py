@@ -17,7 +17,7 @@ Encoded = tuple[np.ndarray, np.ndarray]
 _SLICE_BYTES = 2**19
 _PLAIN_LETTERS = ascii_lowercase + "".join(letter for letter in map(chr, range(0xDF, 0x100)) if letter.isalpha())
 _CLOSING_MARKS = ".,;:!?"
-_PROBE = f"The  cat's\tÉté, was\n\nNOT 12.5%!! a.b. é ... {_PLAIN_LETTERS}{_CLOSING_MARKS} 漢字. \r\f\v end"
+_PROBE = f"The  cat's\tÉté, was\n\nNOT 12.5%!! a.b. e\u0301 ... {_PLAIN_LETTERS}{_CLOSING_MARKS} 漢字. \r\f\v end"
 
 
 class Encoder:

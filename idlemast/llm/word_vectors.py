@@ -36,7 +36,7 @@ def fit_word_vectors(
 
     A vector is the word's context of ``window`` words on each side, less what all contexts share, plus its own
     index vector, both of length one. Each task sums its contexts before the shuffle, in integers, so the result
-    doesn't depend on the partitioning. The driver receives ``buckets`` rows at most.
+    doesn't depend on the partitioning. At most ``buckets`` rows are collected.
     """
     slots = np.random.default_rng(seed).random((buckets, dimensions)).argsort(1)[:, : len(_INDEX_SIGNS)]
     shared_slots = share(docs.sparkSession, np.ascontiguousarray(slots.T, np.int16))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-ODD_TEXTS = [None, "", " \t\n", "one", "123 456", "a b\x1cc\vd\fe\rf", "😀 漢字 É ß İ", "x" * 5000, "\x00 ﻿"]
+ODD_TEXTS = [None, "", " \t\n", "one", "123 456", "a\u00a0b\x1cc\vd\fe\rf", "😀 漢字 É ß İ", "x" * 5000, "\x00 \ufeff"]
 
 
 def table(spark: SparkSession, rows: Iterable[tuple], columns: str = "doc_id bigint, text string") -> DataFrame:

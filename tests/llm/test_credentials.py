@@ -80,7 +80,7 @@ def test_the_interval_join_equals_comparing_all_pairs(spark, many_tasks, reach):
 
 
 def test_redaction_masks_exactly_the_reported_values(spark):
-    texts = [*jumbled_settings(150), HEX, f"﻿😀{HEX}﻿ {ACCESS_KEY}{HEX}", *ODD_TEXTS]
+    texts = [*jumbled_settings(150), HEX, f"\ufeff😀{HEX}\ufeff {ACCESS_KEY}{HEX}", *ODD_TEXTS]
 
     def masked(text: str) -> str:
         letters = list(text)

@@ -50,7 +50,7 @@ def assert_plan(plan: list[dict], rows: list[tuple], mixture: Mixture) -> None:
 
 def odd_corpus() -> list[tuple]:
     rng = random.Random(0)
-    sources = ["hot"] * 6 + ["B", "a", "é", "😀", "￿", "", None]
+    sources = ["hot"] * 6 + ["B", "a", "é", "😀", "\uffff", "", None]
     texts = [prose(rng, rng.randint(1, 40)).replace(" ", "\n ", 2) + " " for _ in range(300)]
     rows = [(number, text, rng.choice(sources)) for number, text in enumerate(texts)]
     return rows + rows[:5] + [(None, text, "a") for text in ODD_TEXTS] + [(7, "", "void"), *[(8, "x y z", "c")] * 50]

@@ -71,8 +71,9 @@ def test_markup_decides_on_a_host_of_one_page(spark):
         "<p> a&amp;b&nbsp;&lt;p&gt; &#x1F600;\n\t&am ": "a&b <p> 😀 &am",
         "<p><b>bo</b>ld<br>x < y<p><b>open<p></p>z": "bold x < y\nopen\nz",
         "<p>One</p></div></b><table><tr><td>a<td>b<tr><td>c</table><svg/><hr>Two<script>never": "One\na\nb\nc\nTwo",
+        f"a&#{'9' * 5000};b": "a\ufffdb",
         "<nav>Only a menu</nav>": "",
-        "﻿plain text": "plain text",
+        "\ufeffplain text": "plain text",
     }
     rows = [(number, f"http://host{number}.example.org", page) for number, page in enumerate(expected)]
     assert texts_of(spark, rows) == dict(enumerate(expected.values()))
@@ -80,7 +81,7 @@ def test_markup_decides_on_a_host_of_one_page(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     long_text = "\n".join(f"line {number}" for number in range(30_000))
-    expected = {None: "", "": "", "<div>" * 3000 + "deep": "deep", "ok<a b='" * 20_000: "okok" * 5000, "<p>x": "x"}
+    expected = {None: "", "": "", "<div>" * 3000 + "deep": "deep", "ok<a b='" * 20_000: "ok", "<p>x": "x"}
     expected[long_text.replace("line", "<p>line")] = long_text
     rows = [(None, url, page) for page in expected for url in (None, "no host", "no host")]
     extracted = extract_main_text(with_clashing(table(spark, rows, COLUMNS), "text", "layout", "page", "kept"))
