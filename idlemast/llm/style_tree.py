@@ -37,7 +37,7 @@ _SKELETON = """
 _CONTENT = "layout bigint, blocks array<struct<container: int, text: string>>"
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.45) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Replace ``html`` by ``text``: the page's important blocks in page order, one to a line.
 
     A branch goes if its importance is under ``threshold`` times that of the page's main node, so a host of copies
@@ -80,8 +80,9 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
     """The merged trees of all hosts: per ``node`` its ``host``, ``parent_node``, ``label`` and measures.
 
     The node occurs on ``pages`` pages in so many ``styles``, which are its sequences of children. ``presentation``
-    is their entropy, from 0 to 1. ``content`` is 1 less the mean entropy of its own blocks of text over the pages,
-    weighed by length, and ``chars_per_page`` their mean size.
+    is their entropy, from 0 to 1. Each of its own blocks of text has an entropy over the pages too, and ``content``
+    is 1 less the mean of their square roots, weighed by length. The root makes texts that take turns, as adverts do,
+    count nearly as fixed ones. ``chars_per_page`` is the blocks' size.
     """
     return _tree(_skeletons(pages))
 
@@ -155,7 +156,7 @@ def _tree(skeletons: DataFrame) -> DataFrame:
         .agg(
             F.sum("chars").alias("chars"),
             F.sum("unlinked").alias("unlinked"),
-            F.expr("sum(unlinked * ln(holders)) AS shared"),
+            F.expr("sum(unlinked * sqrt(ln(holders))) AS shared"),
         )
     )
     return styles.join(texts, "node", "left").selectExpr(
@@ -163,7 +164,7 @@ def _tree(skeletons: DataFrame) -> DataFrame:
         "pages",
         "styles",
         f"round(greatest(ln(pages) - alike / pages, 0) / ln(pages + {_UNSEEN_PAGES}), 9) AS presentation",
-        f"round(coalesce((unlinked - shared / ln(pages + {_UNSEEN_PAGES})) / chars, 0), 9) AS content",
+        f"round(coalesce((unlinked - shared / sqrt(ln(pages + {_UNSEEN_PAGES}))) / chars, 0), 9) AS content",
         "coalesce(chars, 0) / pages AS chars_per_page",
     )
 

@@ -49,7 +49,7 @@ def test_the_tree_holds_both_entropies(spark):
     nodes = {node["label"]: node for node in records_of(tree)}
     assert nodes["div"]["parent_node"] == nodes["main"]["parent_node"] == nodes["body"]["node"]
     measures = ("pages", "styles", "presentation", "content")
-    assert [nodes["div"][name] for name in measures] == pytest.approx([6, 1, 0, 1 - math.log(6, 8)])
+    assert [nodes["div"][name] for name in measures] == pytest.approx([6, 1, 0, 1 - math.log(6, 8) ** 0.5])
     assert [nodes["main"][name] for name in measures] == pytest.approx([6, 2, math.log(2, 8), 1])
 
 
