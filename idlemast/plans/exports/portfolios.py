@@ -39,12 +39,16 @@ class PortfolioReports:
         # This join's shuffle is the only one that moves file contents, and also spreads them for decoding.
         wanted = files.join(chosen.select("file_id", "used_fallback").hint("shuffle_hash"), "file_id")
         decoded = materialize(exports.decode(wanted, carry=["used_fallback"], spread=False), partition_by=["kind"])
-        rejected = publish(_rejections(chosen, decoded), output_dir, "rejected_folders", as_of)
-        accepted = decoded.join(rejected, "folder", "left_anti")
-        inputs = together(files.sparkSession, *[partial(_report_input, accepted, kind) for kind in KINDS])
-        by_name = report.ReportInputs(**{kind.name: rows for kind, rows in zip(KINDS, inputs)})
-        self._rows = materialize(report.enriched_sites(by_name, as_of, rules, by=["folder"]))
-        self._headers = exports.verdicts(accepted.where(F.col("kind") == SITES.name)).select("folder", _header())
+        typed = together(files.sparkSession, *[partial(_report_input, decoded, kind) for kind in KINDS])
+        rejected = publish(_rejections(chosen, decoded, typed), output_dir, "rejected_folders", as_of)
+
+        def accepted(rows: DataFrame) -> DataFrame:
+            return rows.join(rejected, "folder", "left_anti").drop("file_id", "bad_value")
+
+        inputs = report.ReportInputs(**{kind.name: accepted(rows) for kind, rows in zip(KINDS, typed)})
+        self._rows = materialize(report.enriched_sites(inputs, as_of, rules, by=["folder"]))
+        tower_lists = exports.verdicts(decoded.where(F.col("kind") == SITES.name))
+        self._headers = accepted(tower_lists.select("folder", _header()))
 
     def write_reports(self) -> DataFrame:
         """Write each report as Parquet in site number order, and return them all as read back.
@@ -74,7 +78,7 @@ class PortfolioReports:
         rows = self._rows.select("folder", "site_no", _header(), by_header)
         cells = F.expr("transform(header, name -> by_header[name]) AS cells")
         path = f"{self._output_dir}/{self._names['display']}"
-        write_sheets(self._headers, rows.select("folder", "site_no", "header", cells), path)
+        write_sheets(self._headers, rows.select("folder", "site_no", cells), path)
 
     def proof_sheet(self) -> DataFrame:
         """From the written displays: each row's place, header row and extra cells, and a few of its columns."""
@@ -109,15 +113,15 @@ class PortfolioReports:
 
 def _report_input(decoded: DataFrame, kind: ExportKind) -> DataFrame:
     own = ["used_fallback", "headers", exports.other_cells(kind)] if kind is SITES else []
-    rows = exports.typed_rows(decoded, kind, ["folder", *own]).drop("bad_value")
+    rows = exports.typed_rows(decoded, kind, ["folder", "file_id", *own])
     # Past the generator no filter of the rules can be pushed into the parsing of cells, which it would repeat.
     parsed_once = rows.selectExpr("inline(array(struct(*)))")
     return parsed_once.withColumnsRenamed({"row_no": "src_order", "created_at": "created_date"})
 
 
-def _rejections(chosen: DataFrame, decoded: DataFrame) -> DataFrame:
+def _rejections(chosen: DataFrame, decoded: DataFrame, typed: list[DataFrame]) -> DataFrame:
     """One row for each folder and kind of export that stands in the way of a report."""
-    flags = [exports.typed_rows(decoded, kind).select("file_id", "bad_value") for kind in KINDS if kind.types]
+    flags = [rows.select("file_id", "bad_value") for rows in typed if "bad_value" in rows.columns]
     bad_rows = reduce(DataFrame.union, flags).groupBy("file_id").agg(F.expr("count_if(bad_value) AS bad_rows"))
     reason = "CASE WHEN file_id IS NULL THEN 'no_file' WHEN bad_rows > 0 THEN 'bad_value' ELSE status END AS reason"
     return (

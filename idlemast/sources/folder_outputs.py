@@ -31,19 +31,21 @@ def by_folder(rows: DataFrame, order: str) -> DataFrame:
 def write_sheets(headers: DataFrame, rows: DataFrame, path: str) -> None:
     """Write one CSV export for each row of ``headers``, which has a ``folder`` and that folder's own ``header``.
 
-    ``rows`` has both too, and its ``cells`` go out in the order of ``site_no``.
+    The ``cells`` of each folder's ``rows`` go out in the order of ``site_no``. Rows are numbered only if some folder
+    needs several files.
     """
-    lines = rows.select(folder_key(), "site_no", csv_line(F.col("header")).alias("top"), csv_line(F.col("cells")))
-    numbered = with_place(lines.toDF(KEY, "site_no", "top", "line"), [KEY], ["site_no"]).selectExpr(
-        KEY, "place", rf"if((place - 1) % {ROWS_PER_FILE} = 0, top || '\n' || line, line) AS line"
-    )
-    without_rows = headers.join(rows.select("folder").distinct(), "folder", "left_anti")
-    in_order = (
-        numbered.union(without_rows.select(folder_key(), F.lit(1), csv_line(F.col("header"))))
-        .repartitionByRange(_tasks(rows), KEY, F.expr(f"(place - 1) div {ROWS_PER_FILE}"))
-        .sortWithinPartitions(KEY, "place")
-    )
-    replacing(in_order.drop("place"), [KEY]).option("maxRecordsPerFile", ROWS_PER_FILE).text(path, lineSep="\n")
+    tops = headers.select(folder_key(), csv_line(F.col("header")).alias("line"), F.lit(0).alias("part"))
+    lines = rows.select(folder_key(), csv_line(F.col("cells")).alias("line"), F.lit(0).alias("part"), "site_no")
+    long_ones = rows.groupBy(folder_key()).count().where(f"count > {ROWS_PER_FILE}")
+    if not long_ones.isEmpty():
+        lines = with_place(lines, [KEY], ["site_no"]).withColumn("part", F.expr(f"(place - 1) div {ROWS_PER_FILE}"))
+        parts = F.expr(f"explode(sequence(0L, (coalesce(count, 1) - 1) div {ROWS_PER_FILE}))")
+        tops = tops.join(long_ones, KEY, "left").withColumn("part", parts)
+    # A header has no site number, so it sorts to the top of its part.
+    all_lines = tops.unionByName(lines, allowMissingColumns=True).select(KEY, "part", "site_no", "line")
+    in_order = all_lines.repartitionByRange(_tasks(rows), KEY, "part").sortWithinPartitions(KEY, "part", "site_no")
+    writer = replacing(in_order.select(KEY, "line"), [KEY]).option("maxRecordsPerFile", ROWS_PER_FILE + 1)
+    writer.text(path, lineSep="\n")
 
 
 def read_sheets(spark: SparkSession, path: str, max_columns: int) -> DataFrame:
