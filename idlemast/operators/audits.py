@@ -11,7 +11,7 @@ from idlemast.functions import predicates
 from idlemast.functions.dates import day_of, lookback_cutoff
 from idlemast.functions.geo import POSITION, has_position, haversine_miles
 from idlemast.functions.money import TOTAL
-from idlemast.functions.text import folded_key, quoted, tidy_flag
+from idlemast.functions.text import folded_key, or_none, quoted, tidy_flag
 from idlemast.operators import changes, vacancy
 from idlemast.operators.keyed import first_per_key, join_summary, salted_join, top_per_group, with_keys
 from idlemast.operators.ordered import with_running_sums
@@ -37,7 +37,7 @@ _POSITION_REPAIRS = {
 _INHABITED = (-56, 84)
 # The areas against which a position is checked, narrowest first: their columns, the width in degrees of the cells in
 # which their towers are counted, and the miles that a tower may stand from their center.
-_AREAS = {"town": (["state", "city"], 1, 100), "state": (["state"], 10, 1800), "portfolio": ([], 30, 3500)}
+_AREAS = {"town": (["state", "city"], 1, 100), "state": (["state"], 10, 1800), "country": (["country"], 30, 3500)}
 
 
 def orphan_site_keys(sites: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -165,13 +165,14 @@ def misplaced_towers(sites: DataFrame) -> DataFrame:
 
     A tower is checked against the center of its town: the cell that holds most of the town's towers, which stray
     positions can't drag away as they would a mean. A center counts only if another tower supports it and no distant
-    cell ties with it. Otherwise the state's center is tried, and then that of all towers. If that is tied too,
+    cell ties with it. Otherwise the state's center is tried, and then the country's. If that is tied too,
     nothing tells who is right, and the fault is ``undecidable``.
     """
-    towers = materialize(first_per_key(sites, "site_no").select("site_no", "state", "city", *POSITION))
+    places = [or_none("country"), "state", "city", *POSITION]
+    towers = materialize(first_per_key(sites, "site_no").select("site_no", *places))
     placed, total = towers, towers.count()
     for name, (columns, degrees, miles) in _AREAS.items():
-        area = F.struct(F.lit(name).alias("kind"), *columns).alias("area")
+        area = F.struct(*columns).alias("area")
         centers = _centers(towers.select("*", area), columns, degrees, miles).withColumnRenamed("center", f"_{name}")
         placed = join_summary(placed.select("*", area), centers, "area", "towers", total, F.xxhash64("site_no"))
         placed = placed.drop("area", "towers")
