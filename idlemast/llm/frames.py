@@ -37,3 +37,9 @@ def distinct_documents(docs: DataFrame, identity: Column) -> DataFrame:
     details = F.struct(*[column(name) for name in docs.columns if name != "text"]).cast("string")
     packed = docs.select(identity.alias("identity"), F.struct("*").alias("doc"), F.xxhash64(details).alias("tie"))
     return first_per_group(packed, ["identity"], ["tie"]).drop("tie")
+
+
+def packed(docs: DataFrame) -> list[Column]:
+    """A document's columns as the struct ``doc``, where no name can clash, and a ``tie`` that orders its repeats."""
+    details = F.struct(*[column(name) for name in docs.columns if name != "text"]).cast("string")
+    return [F.struct("*").alias("doc"), F.xxhash64(details).alias("tie")]

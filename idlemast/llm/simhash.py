@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlemast.llm.batches import bounds_of
-from idlemast.llm.frames import distinct_documents
+from idlemast.llm.frames import packed
 from idlemast.operators.graph import connected_components
-from idlemast.operators.keyed import join_summary
+from idlemast.operators.keyed import first_per_group, join_summary
 from idlemast.workspace import materialize
 
 _SEED = 42
@@ -71,8 +71,10 @@ def drop_near_duplicates(
     It is the row with the smallest ``doc_id``, null ids last. A hash of the other values settles ties.
     """
     grouped = _grouped_fingerprints(_fingerprints(docs, shingle_words), max_distance, bucket_size)
-    keepers = grouped.groupBy("group").agg(F.min("first").alias("identity"))
-    return distinct_documents(docs, _identity()).join(keepers, "identity").select("doc.*")
+    keepers = grouped.groupBy("group").agg(F.min("first").cast("string").alias("key"))
+    # With a plain key the join reuses the partitioning, so the texts are shuffled only once.
+    distinct = first_per_group(docs.select(_identity().cast("string").alias("key"), *packed(docs)), ["key"], ["tie"])
+    return distinct.join(keepers, "key").select("doc.*")
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int = 4, bucket_size: int = 1024) -> DataFrame:
