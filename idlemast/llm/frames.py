@@ -5,8 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlemast.operators.keyed import first_per_group
-
 SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 WORD = f"{NOT_SPACE}+"
@@ -32,13 +30,6 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.select(*others, F.inline(F.array(record)))
 
 
-def distinct_documents(docs: DataFrame, identity: Column) -> DataFrame:
-    """One row per ``identity``, with the document's own columns in the struct ``doc``, where no name can clash."""
-    details = F.struct(*[column(name) for name in docs.columns if name != "text"]).cast("string")
-    packed = docs.select(identity.alias("identity"), F.struct("*").alias("doc"), F.xxhash64(details).alias("tie"))
-    return first_per_group(packed, ["identity"], ["tie"]).drop("tie")
-
-
 def packed(docs: DataFrame) -> list[Column]:
     """A document's columns as the struct ``doc``, where no name can clash, and a ``tie`` that orders its repeats."""
     details = F.struct(*[column(name) for name in docs.columns if name != "text"]).cast("string")

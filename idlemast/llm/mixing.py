@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlemast.llm.frames import NOT_SPACE, SPACE, WORD, distinct_documents
-from idlemast.operators.keyed import join_summary
+from idlemast.llm.frames import NOT_SPACE, SPACE, WORD, packed
+from idlemast.operators.keyed import first_per_group, join_summary
 from idlemast.operators.ordered import with_place, with_running_sums
 from idlemast.workspace import materialize
 
@@ -44,7 +44,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     rounded, and at most one of its rows is cut. A null text has size 0, and null is a source like any other.
     Repeated rows each count and each get their row. Other columns are ignored, and no text is shuffled.
     """
-    return _plan(docs, mixture).drop("draw")
+    return _plan(docs, mixture).drop("draw", "docs", "epochs")
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -52,24 +52,32 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     The column ``epoch`` numbers a document's repeats from 0 and replaces one of that name. The document at a
     source's cut ends after its last taken word. Documents without words add nothing and don't appear. Rows that
-    agree in id, source and text are repeats of one document.
+    agree in id, source and text are repeats of one document. Each row finds its count by comparing its hash with
+    its source's cut, so the texts aren't shuffled unless there are too many sources to broadcast.
     """
-    quotas = (
-        _plan(docs, mixture)
-        .where("taken > 0")
-        .groupBy(F.struct("draw", "doc_id", "source").alias("identity"))
-        .agg(F.max("size").alias("size"), F.sum("taken").alias("taken"))
+    plan, origin = _plan(docs, mixture).where("size > 0"), F.struct("source").alias("origin")
+    cuts = (
+        plan.groupBy(origin, "docs", "epochs", "draw", "size")
+        .agg(F.sum("taken").alias("taken"), F.sum("size").alias("words"))
+        .where("taken < (epochs + 1) * words")
+        .groupBy("origin", "docs", "epochs")
+        .agg(F.min(F.struct("draw", "size", "taken")).alias("cut"))
     )
-    words = F.col("taken") - F.col("epoch") * F.col("size")
-    first_words = F.array_join(F.slice(F.split("doc.text", f"(?<={NOT_SPACE})(?={SPACE})"), 1, words.cast("int")), "")
-    text = F.when(words < F.col("size"), first_words).otherwise(F.col("doc.text"))
-    return (
-        distinct_documents(docs, F.struct(_draw(mixture), "doc_id", "source"))
-        .join(quotas, "identity")
-        .withColumn("epoch", F.expr("explode(sequence(0L, (taken - 1) div size))"))
-        .select(F.col("doc").withField("text", text).withField("epoch", F.col("epoch")).alias("doc"))
-        .select("doc.*")
+    drawn = docs.where(F.col("text").rlike(NOT_SPACE)).select(origin, _draw(mixture), *packed(docs))
+    placed = join_summary(drawn, cuts, "origin", "docs", docs.count(), F.col("draw"))
+    whole = placed.where("draw <> cut.draw").selectExpr("doc", "epochs + int(draw < cut.draw) AS copies")
+    repeated = whole.where("copies > 0").selectExpr("doc", "explode(sequence(0L, copies - 1)) AS epoch")
+
+    words = F.expr("int(least(cut.taken - epoch * cut.size, cut.size))")
+    first_words = F.array_join(F.slice(F.split("doc.text", f"(?<={NOT_SPACE})(?={SPACE})"), 1, words), "")
+    text = F.when(words < F.col("cut.size"), first_words).otherwise(F.col("doc.text"))
+    at_cut = (
+        first_per_group(placed.where("draw = cut.draw AND cut.taken > 0"), ["origin"], ["tie"])
+        .withColumn("epoch", F.expr("explode(sequence(0L, (cut.taken - 1) div cut.size))"))
+        .select(F.col("doc").withField("text", text), "epoch")
     )
+    numbered = F.col("doc").withField("epoch", F.col("epoch")).alias("doc")
+    return repeated.union(at_cut).select(numbered).select("doc.*")
 
 
 def source_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
@@ -99,11 +107,12 @@ def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
     # Row numbers order only the rows that repeat, and let a cut between blocks fall among them.
     summed = with_running_sums(sizes, ["source"], ["draw", "doc_id", "row"], {"through": F.col("size")})
     last_epoch = "least(size, greatest(budget % source_size - (through - size), 0))"
-    taken = F.expr(f"if(size = 0, 0L, budget div source_size * size + {last_epoch})")
+    taken = F.expr(f"if(size = 0, 0L, epochs * size + {last_epoch})")
     return (
         join_summary(summed.select("*", origin), targets, "origin", "docs", sizes.count(), F.col("row"))
         .withColumn("budget", F.round("target").cast("bigint"))
-        .select("doc_id", "source", "draw", "size", "source_size", "target", taken.alias("taken"))
+        .withColumn("epochs", F.expr("budget div greatest(source_size, 1)"))
+        .select("doc_id", "source", "draw", "docs", "epochs", "size", "source_size", "target", taken.alias("taken"))
     )
 
 
