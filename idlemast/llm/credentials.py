@@ -93,7 +93,7 @@ def _scanned(docs: DataFrame, reach: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("start", "place", "kind", "role", "end", "value_start", "linked")))
     fields = ("kind", "role", "start", "end", "value_start", "linked")
     findings = F.transform(in_order, lambda found: F.struct(*[found[name] for name in fields])).cast(_FINDINGS)
-    per_row = _reported(_parts(suspects), reach).groupBy("row").agg(findings.alias("secrets"))
+    per_row = _reported(materialize(_parts(suspects)), reach).groupBy("row").agg(findings.alias("secrets"))
     nothing = F.array().cast(_FINDINGS)
     judged = suspects.join(per_row, "row", "left").select("doc", F.coalesce("secrets", nothing).alias("secrets"))
     return judged.union(docs.where(~suspect).select(doc, nothing))
