@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from idlemast.llm.batches import bounds_of, flat_bytes, slices
 from idlemast.llm.frames import with_fields
 from idlemast.llm.networks import PADDING, ByteTagger, descend
-from idlemast.operators.keyed import top_per_group
+from idlemast.operators.keyed import join_summary
 
 UNDETERMINED = "und"
 
@@ -41,17 +41,11 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn the languages in ``lang`` from the ``text`` of a bounded sample of ``docs``.
 
-    The sample has ``docs_per_language`` documents of each language and ``max_docs`` in all at most, drawn by a hash
-    of ``doc_id`` and text, and one excerpt from a random place in each. Rows without a language or without a
+    The sample has about ``docs_per_language`` documents of each language and ``max_docs`` in all at most, drawn by
+    a hash of ``doc_id`` and text, and one excerpt from a random place in each. Rows without a language or without a
     letter teach nothing. Raise ``hidden`` and ``steps`` for dozens of languages.
     """
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))).cast("int") + 1
-    excerpts = docs.where(F.isnotnull("lang") & _has_letter()).select(
-        "lang", draw.alias("draw"), F.substring("text", start, _EXCERPT_CHARS).cast("binary").alias("excerpt")
-    )
-    ranked = top_per_group(excerpts, ["lang"], ["draw"], docs_per_language)
-    sample = ranked.orderBy("place", "lang").limit(max_docs).toArrow()
+    sample = _excerpts(docs.select("doc_id", "text", "lang"), docs_per_language, seed).limit(max_docs).toArrow()
     if not sample.num_rows:
         return LanguageModel((), None)
 
@@ -117,6 +111,16 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
+def _excerpts(docs: DataFrame, per_language: int, seed: int) -> DataFrame:
+    """Excerpts in the order of a random place within their language, so that any beginning is balanced."""
+    labelled, draw = docs.where("lang IS NOT NULL"), F.xxhash64(F.lit(seed), "doc_id", "text")
+    sized = join_summary(labelled, labelled.groupBy("lang").count(), "lang", "count", labelled.count(), draw)
+    start = F.pmod(F.hash(draw), F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))) + 1
+    excerpt = F.substring("text", start, _EXCERPT_CHARS).cast("binary").alias("excerpt")
+    drawn = sized.withColumn("place", F.pmod(draw, "count")).where((F.col("place") < per_language) & _has_letter())
+    return drawn.select("place", "lang", excerpt).orderBy("place", "lang", "excerpt")
+
+
 def _random_windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """One window from each excerpt. A quarter are cut short, as short texts and the ends of long ones are."""
     first = rng.integers(starts, np.maximum(ends - _WINDOW_BYTES, starts) + 1)
