@@ -1,7 +1,8 @@
 """Token ids for batches of texts, from a tokenizer file of the ``tokenizers`` library."""
 
-from collections.abc import Iterator, Sequence
-from itertools import batched
+from array import array
+from collections.abc import Iterator
+from itertools import chain
 from string import ascii_lowercase
 
 import numpy as np
@@ -35,37 +36,40 @@ class Encoder:
         self.end_id = end_id
         self.vocabulary_size = max(self._tokenizer.get_vocab_size(), end_id + 1)
         self.dtype = np.dtype("<u2" if self.vocabulary_size <= 2**16 else "<u4")
-        self.by_word = np.array_equal(next(self._by_word(pa.array([_PROBE])))[0], self._whole([_PROBE])[0])
+        probe = pa.array([_PROBE])
+        self.by_word = np.array_equal(next(self._by_word(probe))[0], self._whole(probe)[0])
 
     def encode(self, texts: pa.Array) -> Iterator[Encoded]:
         """The ids of the whole texts, a few texts at a time. A null text is empty."""
         texts = texts.fill_null("")
-        whole = (self._whole(part.to_pylist()) for part in slices(texts, _SLICE_BYTES))
-        for ids, bounds in self._by_word(texts) if self.by_word else whole:
+        whole = map(self._whole, slices(texts, _SLICE_BYTES))
+        for ids, bounds in self._by_word(texts) if self.by_word and len(texts) else whole:
             yield np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
-    def _whole(self, texts: Sequence[str]) -> Encoded:
-        ids, bounds = [], [0]
-        for some in batched(texts, 1000):
+    def _whole(self, texts: pa.Array) -> Encoded:
+        ids, bounds = array("I"), array("q", [0])
+        for some in _in_lists(texts):
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoding.ids
+                ids.extend(encoding.ids)
                 bounds.append(len(ids))
         return np.array(ids, self.dtype), np.array(bounds)
 
     def _by_word(self, texts: pa.Array) -> Iterator[Encoded]:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        word_of, word_bounds = words.indices.to_numpy(), bounds_of(split.value_lengths().to_numpy())
+        # Unlike Arrow's own pool, this one hands the large buffers back as soon as they are freed.
+        pool = pa.system_memory_pool()
+        split = [pc.ascii_split_whitespace(part, memory_pool=pool) for part in slices(texts, _SLICE_BYTES)]
+        word_bounds = [bounds_of(words.value_lengths().to_numpy()) for words in split]
+        # All chunks come back with the same dictionary.
+        numbered = pc.dictionary_encode(pa.chunked_array([words.flatten() for words in split]), memory_pool=pool).chunks
         del split
-        known, known_bounds = self._words(words.dictionary)
+        pool.release_unused()
+        known, known_bounds = self._words(numbered[0].dictionary)
+        pa.default_memory_pool().release_unused()
         # A word's start and length lie side by side, so that looking both up misses the cache only once.
         extents = np.column_stack([known_bounds[:-1], np.diff(known_bounds)]).astype(np.int32)
-        first = 0
-        for part in slices(texts, _SLICE_BYTES):
-            own = word_bounds[first : first + len(part) + 1]
-            starts, lengths = extents.take(word_of[own[0] : own[-1]], axis=0).T
-            yield known.take(ranges(starts, lengths)), bounds_of(lengths)[own - own[0]]
-            first += len(part)
+        for words, bounds in zip(numbered, word_bounds, strict=True):
+            starts, lengths = extents.take(words.indices.to_numpy(), axis=0).T
+            yield known.take(ranges(starts, lengths)), bounds_of(lengths)[bounds]
 
     def _words(self, words: pa.Array) -> Encoded:
         """Encode distinct words. A plain word is a stem of letters, shared by its spellings, and closing marks."""
@@ -73,20 +77,26 @@ class Encoder:
         is_plain = pc.match_substring_regex(lowered, f"^[{_PLAIN_LETTERS}]+[{_CLOSING_MARKS}]*$")
         stems = pc.if_else(is_plain, pc.ascii_rtrim(lowered, _CLOSING_MARKS), "").dictionary_encode()
         rests = pc.if_else(is_plain, pc.utf8_ltrim(lowered, _PLAIN_LETTERS), words).dictionary_encode()
-        stem_ids, stem_bounds = self._stems(stems.dictionary.to_numpy(zero_copy_only=False))
-        rest_ids, rest_bounds = self._whole(rests.dictionary.to_numpy(zero_copy_only=False))
+        stem_ids, stem_bounds = self._stems(stems.dictionary)
+        rest_ids, rest_bounds = self._whole(rests.dictionary)
         bounds = np.concatenate([stem_bounds[:-1], rest_bounds + len(stem_ids)])
         halves = np.column_stack([stems.indices.to_numpy(), rests.indices.to_numpy() + len(stems.dictionary)]).ravel()
         lengths = np.diff(bounds)[halves]
         return np.concatenate([stem_ids, rest_ids])[ranges(bounds[halves], lengths)], bounds_of(lengths)[::2]
 
-    def _stems(self, stems: Sequence[str]) -> Encoded:
+    def _stems(self, stems: pa.Array) -> Encoded:
         """Encode runs of lower-case letters. They need no normalizing or splitting, only the model's alphabet."""
         splitter, tokenize = self._tokenizer.pre_tokenizer, self._tokenizer.model.tokenize
         alphabet = {ord(each): splitter.pre_tokenize_str(each)[0][0] for each in _PLAIN_LETTERS if splitter}
-        ids, bounds = [], [0]
-        for stem in stems:
+        ids, bounds = array("I"), array("q", [0])
+        for stem in chain.from_iterable(_in_lists(stems)):
             for token in tokenize(stem if stem.isascii() else stem.translate(alphabet)):
                 ids.append(token.id)
             bounds.append(len(ids))
         return np.array(ids, self.dtype), np.array(bounds)
+
+
+def _in_lists(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts as Python strings, only a few at a time, since those take several times the memory."""
+    for start in range(0, len(texts), 1000):
+        yield texts.slice(start, 1000).to_numpy(zero_copy_only=False).tolist()
