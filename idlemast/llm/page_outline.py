@@ -74,6 +74,7 @@ class Outline:
     """
 
     def __init__(self, site: str, html: str) -> None:
+        self.site = site
         self.containers = [Container(stable_hash(site), None, "body")]
         self.blocks: list[Block] = []
         self._open: list[tuple[str, int | None]] = [("body", 0)]

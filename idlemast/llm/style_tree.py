@@ -3,7 +3,8 @@
 The pages of one host are merged into a tree, in which a node stands for the containers at one place of their DOMs.
 What a site's template puts there looks and reads the same on every page, while real content varies. So a node's
 importance follows from two entropies: of its presentation styles, and of how its texts spread over the pages.
-Branches of low importance are removed from each page.
+Branches of low importance are removed from each page. On a small host a rotating advert may never come twice, so
+texts that other hosts show in the same kind of container count for less too.
 
 The tree is a table with one row per node, built by aggregation, so no task ever holds a whole host.
 """
@@ -12,7 +13,7 @@ import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -31,7 +32,7 @@ _OUTSIDE_ARTICLE = 0.25
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _SKELETON = """
     layout bigint,
-    nodes array<struct<node: bigint, parent: int, label: string, style: bigint, weight: double>>,
+    nodes array<struct<node: bigint, parent: int, label: string, style: bigint, weight: double, in_article: boolean>>,
     features array<struct<node: bigint, feature: bigint, chars: bigint, unlinked_chars: double>>
 """
 _CONTENT = "layout bigint, blocks array<struct<container: int, text: string>>"
@@ -49,14 +50,15 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     Repeated rows each count and each get their row. All other columns stay, except one named ``text``.
     """
     skeletons = _skeletons(pages)
-    total, nodes = skeletons.agg(F.count("*"), F.expr("coalesce(sum(size(nodes)), 0)")).first()
+    totals = _totals(skeletons)
     places = (
         skeletons.select("layout", F.posexplode("nodes").alias("place", "entry"))
-        .groupBy("layout", "place", "entry.node", "entry.parent", "entry.weight")
+        .groupBy("layout", "place", "entry.node", "entry.parent", "entry.weight", "entry.in_article")
         .agg(F.count("*").alias("layout_pages"))
     )
-    tree = _tree(skeletons).select("node", "pages", "styles", "presentation", "content", "chars_per_page")
-    node = F.struct("place", "parent", "weight", "styles", "presentation", "content", "chars_per_page")
+    measures = ("styles", "presentation", "content", "originality", "chars_per_page")
+    tree = _tree(skeletons, totals.features).select("node", "pages", *measures)
+    node = F.struct("place", "parent", "weight", "in_article", *measures)
 
     @F.arrow_udf("array<boolean>")
     def choose(layouts: pa.Array) -> pa.Array:
@@ -64,7 +66,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     # Pages with the same containers share a layout and so a verdict. A layout is no larger than one page.
     verdicts = (
-        join_summary(places, tree, "node", "pages", nodes, F.col("layout"))
+        join_summary(places, tree, "node", "pages", totals.nodes, F.col("layout"))
         .groupBy("layout", "layout_pages")
         .agg(F.sort_array(F.collect_list(node)).alias("nodes"))
         .select("layout", "layout_pages", choose("nodes").alias("kept"))
@@ -72,7 +74,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     page = F.struct("*").dropFields("html").alias("page")
     contents = pages.select(page, F.xxhash64("url", "html").alias("spread"), _per_page(_content, _CONTENT))
     text = F.expr(r"array_join(filter(blocks, block -> kept[block.container]).text, '\n')")
-    judged = join_summary(contents, verdicts, "layout", "layout_pages", total, F.col("spread"))
+    judged = join_summary(contents, verdicts, "layout", "layout_pages", totals.pages, F.col("spread"))
     return judged.select(F.col("page").withField("text", text).alias("page")).select("page.*")
 
 
@@ -82,9 +84,11 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
     The node occurs on ``pages`` pages in so many ``styles``, which are its sequences of children. ``presentation``
     is their entropy, from 0 to 1. Each of its own blocks of text has an entropy over the pages too, and ``content``
     is 1 less the mean of their square roots, weighed by length. The root makes texts that take turns, as adverts do,
-    count nearly as fixed ones. ``chars_per_page`` is the blocks' size.
+    count nearly as fixed ones. ``originality`` is the like mean of 1 over the number of hosts that show a block under
+    the same label, each with its own name taken out. ``chars_per_page`` is the blocks' size.
     """
-    return _tree(_skeletons(pages))
+    skeletons = _skeletons(pages)
+    return _tree(skeletons, _totals(skeletons).features)
 
 
 def kept_nodes(nodes: Sequence[dict], threshold: float) -> list[bool]:
@@ -92,6 +96,7 @@ def kept_nodes(nodes: Sequence[dict], threshold: float) -> list[bool]:
 
     A branch's composite importance is the mean of its own text's and its children's, weighed by size, and raised
     by the variety of its presentation. The main node has the most important text, and no branch around it goes.
+    A branch beside it loses importance as far as it is less original, unless it lies in a marked article.
     """
 
     def with_presentation(node: dict, content: float) -> float:
@@ -102,6 +107,12 @@ def kept_nodes(nodes: Sequence[dict], threshold: float) -> list[bool]:
     size = [node["chars_per_page"] for node in nodes]
     mass = [importance * chars for importance, chars in zip(own, size)]
     main = mass.index(max(mass))
+    within_main = {main}
+    for place, node in enumerate(nodes):
+        if node["parent"] in within_main:
+            within_main.add(place)
+        elif not node["in_article"]:
+            mass[place] *= min(node["originality"] / nodes[main]["originality"], 1)
     bar, branch = threshold * own[main], [0.0] * len(nodes)
     for place in reversed(range(1, len(nodes))):
         branch[place] = with_presentation(nodes[place], mass[place] / size[place]) if size[place] else 0.0
@@ -139,7 +150,12 @@ def _skeletons(pages: DataFrame) -> DataFrame:
     return materialize(pages.select(_host().alias("host"), _per_page(_skeleton, _SKELETON)))
 
 
-def _tree(skeletons: DataFrame) -> DataFrame:
+def _totals(skeletons: DataFrame) -> Row:
+    sizes = [F.expr(f"coalesce(sum(size({name})), 0) AS {name}") for name in ("nodes", "features")]
+    return skeletons.agg(F.count("*").alias("pages"), *sizes).first()
+
+
+def _tree(skeletons: DataFrame, total_features: int) -> DataFrame:
     identity = ("host", "node", "parent_node", "label")
     styles = (
         skeletons.selectExpr("host", "inline(transform(nodes, it -> struct(it, get(nodes, it.parent).node AS up)))")
@@ -148,15 +164,19 @@ def _tree(skeletons: DataFrame) -> DataFrame:
         .groupBy(*identity)
         .agg(F.sum("count").alias("pages"), F.count("*").alias("styles"), F.expr("sum(count * ln(count)) AS alike"))
     )
+    features = skeletons.select("host", F.inline("features"))
+    borrowed = features.groupBy("feature").agg(F.count_distinct("host").alias("hosts")).where("hosts > 1")
+    held = features.groupBy("node", "feature").agg(
+        F.count("*").alias("holders"), F.sum("chars").alias("chars"), F.sum("unlinked_chars").alias("unlinked")
+    )
     texts = (
-        skeletons.select(F.inline("features"))
-        .groupBy("node", "feature")
-        .agg(F.count("*").alias("holders"), F.sum("chars").alias("chars"), F.sum("unlinked_chars").alias("unlinked"))
+        join_summary(held, borrowed, "feature", "hosts", total_features, F.col("node"))
         .groupBy("node")
         .agg(
             F.sum("chars").alias("chars"),
             F.sum("unlinked").alias("unlinked"),
             F.expr("sum(unlinked * sqrt(ln(holders))) AS shared"),
+            F.expr("sum(chars / coalesce(hosts, 1)) AS original"),
         )
     )
     return styles.join(texts, "node", "left").selectExpr(
@@ -165,6 +185,7 @@ def _tree(skeletons: DataFrame) -> DataFrame:
         "styles",
         f"round(greatest(ln(pages) - alike / pages, 0) / ln(pages + {_UNSEEN_PAGES}), 9) AS presentation",
         f"round(coalesce((unlinked - shared / sqrt(ln(pages + {_UNSEEN_PAGES}))) / chars, 0), 9) AS content",
+        "greatest(round(coalesce(original / chars, 1), 9), 1e-9) AS originality",
         "coalesce(chars, 0) / pages AS chars_per_page",
     )
 
@@ -183,14 +204,15 @@ def _layout(outline: Outline, weights: list[float]) -> int:
 def _skeleton(outline: Outline) -> tuple:
     weights = _weights(outline)
     nodes = [
-        (each.key, each.parent, each.label, stable_hash(" ".join(each.children)), weight)
+        (each.key, each.parent, each.label, stable_hash(" ".join(each.children)), weight, each.is_article)
         for each, weight in zip(outline.containers, weights)
     ]
     # A text counts once per page and container, however often it stands there.
-    features = {
-        (outline.containers[container].key, stable_hash(text)): (len(text), len(text) * unlinked_share)
-        for container, text, unlinked_share in outline.blocks
-    }
+    features = {}
+    for place, text, unlinked_share in outline.blocks:
+        container = outline.containers[place]
+        feature = stable_hash(f"{container.label} {text.replace(outline.site, '')}")
+        features[container.key, feature] = (len(text), len(text) * unlinked_share)
     return _layout(outline, weights), nodes, [key + sizes for key, sizes in features.items()]
 
 

@@ -43,6 +43,32 @@ def test_entropy_alone_removes_a_template(spark, many_tasks, monkeypatch):
     assert texts == {number: unmarked_page(number)[1] for number in range(24)}
 
 
+def test_adverts_and_notices_that_small_hosts_share_are_removed(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(keyed, "SLICE_ROWS", 2)
+    rng = random.Random(0)
+    adverts, rows, expected = [prose(rng, 12) for _ in range(6)], [], {}
+    for number in range(36):
+        host, story = f"site{number // 3}.example.org", prose(rng, 40)
+        page = f"<div>{adverts[number % 6]}</div><div><p>{story}</p></div><div>{host}: {adverts[-number % 6]}</div>"
+        rows.append((number, f"http://{host}/{number}", page))
+        expected[number] = story
+    assert texts_of(spark, rows) == expected
+
+
+def test_what_hosts_share_stays_where_it_is_the_article_or_part_of_it(spark):
+    rng = random.Random(0)
+    reprint, rows, expected = prose(rng, 40), [], {}
+    for number in range(12):
+        story = prose(rng, 40)
+        page, expected[number] = [
+            (f"<div>A reprint</div><div>{reprint}</div>", f"A reprint\n{reprint}"),
+            (f"<div>{story}<div class=quote>Well begun is half done</div></div>", f"{story}\nWell begun is half done"),
+            (f"<article><div>Introduction</div><div>{story}</div></article>", f"Introduction\n{story}"),
+        ][number % 3]
+        rows.append((number, f"http://site{number}.example.org", page))
+    assert texts_of(spark, rows) == expected
+
+
 def test_the_tree_holds_both_entropies(spark):
     pages = [f"<div>same</div><main>{f'<p>text {number}</p>' * (1 + number % 2)}</main>" for number in range(6)]
     tree = site_style_tree(table(spark, [(1, "http://example.org", page) for page in pages], COLUMNS))
