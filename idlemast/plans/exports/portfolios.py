@@ -1,7 +1,6 @@
 """The reports of all download folders, computed from their raw exports in one plan."""
 
 from datetime import date
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from idlemast.sources.csv_files import write_csv
 from idlemast.sources.export_kinds import KINDS, SITES, ExportKind
 from idlemast.sources.folder_outputs import KEY, by_folder, folder_key, read_sheets, write_sheets
 from idlemast.sources.outputs import display_stamp, publish, replacing, request_stamp
-from idlemast.workspace import materialize, together
+from idlemast.workspace import materialize
 
 # The required site columns that the readers of a report see.
 _SHOWN_SITE_COLUMNS = ("site_no", "date_start", "latitude", "longitude", "acquisition_name")
@@ -36,19 +35,14 @@ class PortfolioReports:
         }
         any_fallback = F.expr("bool_or(is_fallback) OVER (PARTITION BY folder) AS used_fallback")
         chosen = materialize(landing.chosen_exports(files, as_of, fallback_day).select("*", any_fallback))
-        # This join's shuffle is the only one that moves file contents, and also spreads them for decoding.
-        wanted = files.join(chosen.select("file_id", "used_fallback").hint("shuffle_hash"), "file_id")
-        decoded = materialize(exports.decode(wanted, carry=["used_fallback"], spread=False), partition_by=["kind"])
-        typed = together(files.sparkSession, *[partial(_report_input, decoded, kind) for kind in KINDS])
-        rejected = publish(_rejections(chosen, decoded, typed), output_dir, "rejected_folders", as_of)
-
-        def accepted(rows: DataFrame) -> DataFrame:
-            return rows.join(rejected, "folder", "left_anti").drop("file_id", "bad_value")
-
-        inputs = report.ReportInputs(**{kind.name: accepted(rows) for kind, rows in zip(KINDS, typed)})
-        self._rows = materialize(report.enriched_sites(inputs, as_of, rules, by=["folder"]))
-        tower_lists = exports.verdicts(decoded.where(F.col("kind") == SITES.name))
-        self._headers = accepted(tower_lists.select("folder", _header()))
+        opened = exports.decode(files, chosen=chosen.select("file_id", "used_fallback"))
+        decoded = materialize(opened, partition_by=["kind"])
+        rejected = publish(_rejections(chosen, decoded), output_dir, "rejected_folders", as_of)
+        # Every row of a report starts from a tower list, so no other input needs this join.
+        tower_lists = decoded.where(F.col("kind") == SITES.name).join(rejected, "folder", "left_anti")
+        inputs = {kind.name: _report_input(tower_lists if kind is SITES else decoded, kind) for kind in KINDS}
+        self._rows = materialize(report.enriched_sites(report.ReportInputs(**inputs), as_of, rules, by=["folder"]))
+        self._headers = exports.verdicts(tower_lists).select("folder", _header())
 
     def write_reports(self) -> DataFrame:
         """Write each report as Parquet in site number order, and return them all as read back.
@@ -113,20 +107,17 @@ class PortfolioReports:
 
 def _report_input(decoded: DataFrame, kind: ExportKind) -> DataFrame:
     own = ["used_fallback", "headers", exports.other_cells(kind)] if kind is SITES else []
-    rows = exports.typed_rows(decoded, kind, ["folder", "file_id", *own])
-    # Past the generator no filter of the rules can be pushed into the parsing of cells, which it would repeat.
-    parsed_once = rows.selectExpr("inline(array(struct(*)))")
-    return parsed_once.withColumnsRenamed({"row_no": "src_order", "created_at": "created_date"})
+    rows = exports.typed_rows(decoded, kind, ["folder", *own]).drop("bad_value")
+    return rows.withColumnsRenamed({"row_no": "src_order", "created_at": "created_date"})
 
 
-def _rejections(chosen: DataFrame, decoded: DataFrame, typed: list[DataFrame]) -> DataFrame:
+def _rejections(chosen: DataFrame, decoded: DataFrame) -> DataFrame:
     """One row for each folder and kind of export that stands in the way of a report."""
-    flags = [rows.select("file_id", "bad_value") for rows in typed if "bad_value" in rows.columns]
-    bad_rows = reduce(DataFrame.union, flags).groupBy("file_id").agg(F.expr("count_if(bad_value) AS bad_rows"))
+    bad_rows = F.expr("sum(int(bad_value)) FILTER (WHERE row_no IS NOT NULL) AS bad_rows")
+    opened = decoded.groupBy("file_id", "status", "missing_headers").agg(bad_rows)
     reason = "CASE WHEN file_id IS NULL THEN 'no_file' WHEN bad_rows > 0 THEN 'bad_value' ELSE status END AS reason"
     return (
-        chosen.join(exports.verdicts(decoded).select("file_id", "status", "missing_headers"), "file_id", "left")
-        .join(bad_rows, "file_id", "left")
+        chosen.join(opened, "file_id", "left")
         .selectExpr("folder", "kind", "file_name", reason, "missing_headers", "bad_rows")
         .where("reason <> 'ok'")
     )

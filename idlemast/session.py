@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.app.name": "idlemast",
     "spark.ui.enabled": "false",
+    # Every adaptive step describes its whole plan for that page, even when the page is off.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression doubles the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

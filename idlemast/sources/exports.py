@@ -5,7 +5,8 @@ cells of text, a CSV file by Spark expressions and a workbook by Python. Null to
 by Spark expressions. A broken file gets a status and never stops the job. The unit of parallel work is one file.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark import cloudpickle
@@ -15,9 +16,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from idlemast.functions.dates import from_serial_days, parse_mixed_date
+from idlemast.functions.money import AMOUNT
 from idlemast.sources import cells
 from idlemast.sources.csv_cells import decode_csv
-from idlemast.sources.export_kinds import KINDS, NULL_TOKENS, TIMESTAMP, ExportKind
+from idlemast.sources.export_kinds import KINDS, NULL_TOKENS, NUMBER, TIMESTAMP, ExportKind
+from idlemast.workspace import task_count
 
 cloudpickle.register_pickle_by_value(cells)
 
@@ -28,6 +31,9 @@ _DECODED = """
     status string, missing_headers string, data_rows bigint, headers array<string>, chunk int,
     rows array<struct<row_no: bigint, cells: array<string>, number_bits: bigint>>
 """
+# A row's values of one type lie in one array, so that rows of all kinds share their columns and their parsing.
+_VALUE_ARRAYS = {TIMESTAMP: "moments", NUMBER: "numbers", AMOUNT: "amounts"}
+_ROW_COLUMNS = ("row_no", "cells", "number_bits", "bad_value", *_VALUE_ARRAYS.values())
 _LAYOUTS = {
     kind.name: cells.Layout(tuple(kind.headers.values()), kind.required_headers, kind.sheet, kind.keeps_all_but)
     for kind in KINDS
@@ -45,27 +51,30 @@ def decode(
     kinds: Sequence[ExportKind] = KINDS,
     keep_rows: bool = True,
     carry: Sequence[str] = (),
-    spread: bool = True,
+    chosen: DataFrame | None = None,
 ) -> DataFrame:
     """Open the files of the given kinds. ``verdicts``, ``typed_rows`` and ``bad_rows`` read the result.
 
     It has one row per data row, or a single row for a file without any, and each repeats its file's verdict. A
-    workbook's rows also have the ``headers`` that were loaded, in sheet order. ``carry`` names further columns of
-    ``files`` to keep. Opening a workbook costs far more than moving it, so workbooks are first spread evenly by
-    size, unless ``spread`` says that there is no need.
+    workbook's rows also have the ``headers`` that were loaded, in sheet order. Dates and numbers are read here, so
+    that a stored result never parses them again. ``carry`` names further columns of ``files`` to keep. With
+    ``chosen``, only the files whose ``file_id`` it lists are opened, and its other columns are added. Opening a
+    workbook costs far more than moving it, so workbooks are first spread over all cores. No file is shuffled twice.
     """
 
-    def of_kinds(wanted: Sequence[ExportKind]) -> DataFrame:
-        return with_kind(files, wanted).where("kind IS NOT NULL").select(*FILE_COLUMNS, *carry, "file_bytes")
+    def of_kinds(source: DataFrame, wanted: Sequence[ExportKind]) -> DataFrame:
+        known = with_kind(source, wanted).where("kind IS NOT NULL").select(*FILE_COLUMNS, *carry, "file_bytes")
+        return known if chosen is None else known.join(chosen.hint("shuffle_hash"), "file_id")
 
-    decoded = []
+    parts = []
     if texts := [kind for kind in kinds if kind.encoding]:
         no_headers = "CAST(NULL AS array<string>) AS headers"
-        decoded.append(decode_csv(of_kinds(texts), texts, keep_rows).selectExpr("*", no_headers))
+        parts.append(decode_csv(of_kinds(files, texts), texts, keep_rows).selectExpr("*", no_headers))
     if books := [kind for kind in kinds if not kind.encoding]:
-        workbooks = of_kinds(books)
-        decoded.append(_decode_workbooks(workbooks.hint("rebalance", "file_id") if spread else workbooks, keep_rows))
-    return reduce(DataFrame.unionByName, decoded)
+        spread = files.repartition(task_count(files.sparkSession), "file_id")
+        parts.append(_decode_workbooks(of_kinds(spread, books), keep_rows))
+    decoded = reduce(DataFrame.unionByName, parts)
+    return _with_values(decoded, kinds) if keep_rows else decoded
 
 
 def _decode_workbooks(workbooks: DataFrame, keep_rows: bool) -> DataFrame:
@@ -80,7 +89,7 @@ def _decode_workbooks(workbooks: DataFrame, keep_rows: bool) -> DataFrame:
 
 def verdicts(decoded: DataFrame) -> DataFrame:
     """One row per opened file: its ``status``, the headers that it lacks and its number of data rows."""
-    return decoded.where("opens_file").drop("opens_file", "row_no", "cells", "number_bits")
+    return decoded.where("opens_file").drop("opens_file", *_ROW_COLUMNS)
 
 
 def rejected_files(decoded: DataFrame) -> DataFrame:
@@ -101,7 +110,7 @@ def typed_rows(decoded: DataFrame, kind: ExportKind, file_columns: Sequence[str]
     which tells that null from a missing value.
     """
     flag = ["bad_value"] if kind.types else []
-    return _read_cells(decoded, kind).selectExpr(*file_columns, "row_no", *kind.headers, *flag)
+    return _rows_of(decoded, kind).selectExpr(*file_columns, "row_no", *_typed_columns(kind), *flag)
 
 
 def other_cells(kind: ExportKind) -> str:
@@ -113,41 +122,57 @@ def other_cells(kind: ExportKind) -> str:
 def bad_rows(decoded: DataFrame, kind: ExportKind) -> DataFrame:
     """The rows that hold an unreadable date or number, with every cell as the raw text of the file."""
     raw = [f"cells[{place}] AS {column}" for place, column in enumerate(kind.headers)]
-    return _read_cells(decoded, kind).where("bad_value").selectExpr(*FILE_COLUMNS, "row_no", *raw)
+    return _rows_of(decoded, kind).where("bad_value").selectExpr(*FILE_COLUMNS, "row_no", *raw)
 
 
 def with_typed_cells(rows: DataFrame, kind: ExportKind) -> DataFrame:
     """Add the kind's columns and ``bad_value``, from the texts in ``cells`` and the bits that mark stored numbers."""
-    texts, values, lost = [], {}, ["false"]
-    for place, column in enumerate(kind.headers):
-        data_type = kind.types.get(column)
-        text = f"{column}_text" if data_type else column
-        texts.append(f"{_unless_null_token(f'cells[{place}]')} AS {text}")
-        is_number = f"bit_get(number_bits, {place}) = 1"
+    return _with_values(rows.withColumn("kind", F.lit(kind.name)), [kind]).selectExpr("*", *_typed_columns(kind))
+
+
+def _with_values(rows: DataFrame, kinds: Sequence[ExportKind]) -> DataFrame:
+    """Add the value arrays that the kinds need, and ``bad_value`` if some cell has a text that gives no value."""
+    arrays, lost = {}, ["false"]
+    for data_type, name in _VALUE_ARRAYS.items():
+        places = {kind.name: ", ".join(map(str, _places(kind, data_type))) for kind in kinds}
+        if cases := " ".join(f"WHEN '{kind}' THEN array({listed})" for kind, listed in places.items() if listed):
+            texts = f"transform(CASE kind {cases} END, place -> {_unless_null_token('get(cells, place)')})"
+            cells = f"zip_with({texts}, CASE kind {cases} END, (text, place) -> struct(text, place))"
+            arrays[name] = F.transform(F.expr(cells), _cell_reader(data_type))
+            written = "trim(text) <> ''" if data_type == TIMESTAMP else "text IS NOT NULL"
+            lost.append(f"size(filter({texts}, (text, number) -> {written} AND {name}[number] IS NULL)) > 0")
+    return rows.withColumns(arrays).withColumn("bad_value", F.expr(f"({' OR '.join(lost)}) IS TRUE"))
+
+
+def _cell_reader(data_type: str) -> Callable[[Column], Column]:
+    def read(cell: Column) -> Column:
+        text, is_number = cell["text"], F.bit_get("number_bits", cell["place"]) == 1
+        number = text.try_cast(NUMBER)
         if data_type == TIMESTAMP:
-            values[column] = _date_cell(text, is_number)
-            lost.append(f"({column} IS NULL AND (trim({text}) <> '') IS TRUE)")
-        elif data_type:
-            values[column] = _number_cell(text, is_number, data_type)
-            lost.append(f"({column} IS NULL AND {text} IS NOT NULL)")
-    return rows.selectExpr("*", *texts).withColumns(values).withColumn("bad_value", F.expr(" OR ".join(lost)))
+            return F.when(is_number, from_serial_days(number)).otherwise(parse_mixed_date(text))
+        return F.when((is_number | text.rlike(_PLAIN_DECIMAL)) & (F.abs(number) < math.inf), text.try_cast(data_type))
 
+    return read
 
-def _unless_null_token(cell: str) -> str:
-    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
-    return f"CASE WHEN {cell} NOT IN ({tokens}) THEN {cell} END"
 
+def _places(kind: ExportKind, data_type: str) -> list[int]:
+    return [place for place, column in enumerate(kind.headers) if kind.types.get(column) == data_type]
 
-def _date_cell(text: str, is_number: str) -> Column:
-    serial = from_serial_days(F.expr(f"try_cast({text} AS double)"))
-    return F.when(F.expr(is_number), serial).otherwise(parse_mixed_date(F.col(text)))
 
+def _typed_columns(kind: ExportKind) -> list[str]:
+    columns = []
+    for place, column in enumerate(kind.headers):
+        if data_type := kind.types.get(column):
+            columns.append(f"{_VALUE_ARRAYS[data_type]}[{_places(kind, data_type).index(place)}] AS {column}")
+        else:
+            columns.append(f"{_unless_null_token(f'cells[{place}]')} AS {column}")
+    return columns
 
-def _number_cell(text: str, is_number: str, data_type: str) -> Column:
-    finite = f"abs(try_cast({text} AS double)) < double('inf')"
-    readable = f"({is_number} OR {text} RLIKE r'{_PLAIN_DECIMAL}') AND {finite}"
-    return F.expr(f"CASE WHEN {readable} THEN try_cast({text} AS {data_type}) END")
+
+def _unless_null_token(cell: str) -> str:
+    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
+    return f"CASE WHEN {cell} NOT IN ({tokens}) THEN {cell} END"
 
 
-def _read_cells(decoded: DataFrame, kind: ExportKind) -> DataFrame:
-    return with_typed_cells(decoded.where((F.col("kind") == kind.name) & F.isnotnull("row_no")), kind)
+def _rows_of(decoded: DataFrame, kind: ExportKind) -> DataFrame:
+    return decoded.where(f"kind = '{kind.name}' AND row_no IS NOT NULL")

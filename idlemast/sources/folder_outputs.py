@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from idlemast.operators.ordered import with_place
 from idlemast.sources.csv_cells import csv_line
 from idlemast.sources.outputs import replacing
-from idlemast.workspace import materialize
+from idlemast.workspace import materialize, task_count
 
 KEY = "portfolio"
 # A spreadsheet holds little more than this, so a longer report continues in another file with its own header.
@@ -25,7 +25,7 @@ def folder_key() -> Column:
 def by_folder(rows: DataFrame, order: str) -> DataFrame:
     """Rows sorted for a write that is partitioned by ``KEY``. Ranges let a large folder span tasks."""
     keyed = rows.select("*", folder_key())
-    return keyed.repartitionByRange(_tasks(rows), KEY, order).sortWithinPartitions(KEY, order)
+    return keyed.repartitionByRange(task_count(rows.sparkSession), KEY, order).sortWithinPartitions(KEY, order)
 
 
 def write_sheets(headers: DataFrame, rows: DataFrame, path: str) -> None:
@@ -37,13 +37,15 @@ def write_sheets(headers: DataFrame, rows: DataFrame, path: str) -> None:
     tops = headers.select(folder_key(), csv_line(F.col("header")).alias("line"), F.lit(0).alias("part"))
     lines = rows.select(folder_key(), csv_line(F.col("cells")).alias("line"), F.lit(0).alias("part"), "site_no")
     long_ones = rows.groupBy(folder_key()).count().where(f"count > {ROWS_PER_FILE}")
-    if not long_ones.isEmpty():
+    if several_files := not long_ones.isEmpty():
         lines = with_place(lines, [KEY], ["site_no"]).withColumn("part", F.expr(f"(place - 1) div {ROWS_PER_FILE}"))
         parts = F.expr(f"explode(sequence(0L, (coalesce(count, 1) - 1) div {ROWS_PER_FILE}))")
         tops = tops.join(long_ones, KEY, "left").withColumn("part", parts)
     # A header has no site number, so it sorts to the top of its part.
     all_lines = tops.unionByName(lines, allowMissingColumns=True).select(KEY, "part", "site_no", "line")
-    in_order = all_lines.repartitionByRange(_tasks(rows), KEY, "part").sortWithinPartitions(KEY, "part", "site_no")
+    # Ranges cost a sampling pass, but make the names of a folder's files sort as its parts do.
+    deal = all_lines.repartitionByRange if several_files else all_lines.repartition
+    in_order = deal(task_count(rows.sparkSession), KEY, "part").sortWithinPartitions(KEY, "part", "site_no")
     writer = replacing(in_order.select(KEY, "line"), [KEY]).option("maxRecordsPerFile", ROWS_PER_FILE + 1)
     writer.text(path, lineSep="\n")
 
@@ -66,9 +68,3 @@ def read_sheets(spark: SparkSession, path: str, max_columns: int) -> DataFrame:
         .where("position > top.position")
         .selectExpr(KEY, "before + position - top.position AS row_no", "array_compact(top.cells) AS header", "cells")
     )
-
-
-def _tasks(rows: DataFrame) -> int:
-    """A fixed number, since adaptive execution would leave many small files to one task."""
-    spark = rows.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -15,6 +15,8 @@ _FILE_TABLE = "export_files"
 _DATED_KINDS = (SITES, LEASES, DEALS, DECOM)
 _NUMBERED_KINDS = (FINANCIALS, NEIGHBORS, NEEDS)
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_CHOICE = ("folder", "kind", "best.file_id", "best.file_name")
+_IS_FALLBACK = "best.is_current IS FALSE AS is_fallback"
 
 
 def read_landing(spark: SparkSession, landing: str, streaming: bool = False) -> DataFrame:
@@ -65,6 +67,21 @@ def dated_snapshot(files: DataFrame, day: date, fallback_day: date | None = None
     If there is none, one named with ``fallback_day`` is taken and flagged ``is_fallback``. If that is missing
     too, the file columns are null. A colleague's download, named with another account, is never taken.
     """
+    return _best_per_kind(files, _dated_candidates(day, fallback_day)).selectExpr(*_CHOICE, _IS_FALLBACK)
+
+
+def latest_snapshot(files: DataFrame) -> DataFrame:
+    """For each folder and undated kind, the download with the highest number, so that ``(10)`` beats ``(9)``."""
+    return _best_per_kind(files, _numbered_candidates()).selectExpr(*_CHOICE, "best.version", "candidates")
+
+
+def chosen_exports(files: DataFrame, day: date, fallback_day: date | None = None) -> DataFrame:
+    """The seven files that each folder's report is made from. Only names are read, never file contents."""
+    candidates = _dated_candidates(day, fallback_day) | _numbered_candidates()
+    return _best_per_kind(files, candidates).selectExpr(*_CHOICE, _IS_FALLBACK)
+
+
+def _dated_candidates(day: date, fallback_day: date | None) -> dict[str, Column]:
     name = F.col("file_name")
     wanted = _name_prefixes(day)
     accepted = _name_prefixes(fallback_day or day)
@@ -72,28 +89,22 @@ def dated_snapshot(files: DataFrame, day: date, fallback_day: date | None = None
     for kind in _DATED_KINDS:
         is_current = name.startswith(wanted[kind.name])
         matches = name.rlike(kind.name_pattern) & (is_current | name.startswith(accepted[kind.name]))
-        candidates[kind.name] = F.when(matches, F.struct(is_current.alias("is_current"), "file_name", "file_id"))
-    return _best_per_kind(files, candidates).selectExpr(
-        "folder", "kind", "best.file_id", "best.file_name", "best.is_current IS FALSE AS is_fallback"
-    )
+        candidates[kind.name] = _candidate(matches, is_current, version=F.lit(0))
+    return candidates
 
 
-def latest_snapshot(files: DataFrame) -> DataFrame:
-    """For each folder and undated kind, the download with the highest number, so that ``(10)`` beats ``(9)``."""
+def _numbered_candidates() -> dict[str, Column]:
     name = F.col("file_name")
     candidates = {}
     for kind in _NUMBERED_KINDS:
-        version = F.zeroifnull(F.regexp_extract(name, kind.name_pattern, 1).try_cast("bigint")).alias("version")
-        candidates[kind.name] = F.when(name.rlike(kind.name_pattern), F.struct(version, "file_name", "file_id"))
-    return _best_per_kind(files, candidates).selectExpr(
-        "folder", "kind", "best.file_id", "best.file_name", "best.version", "candidates"
-    )
+        version = F.zeroifnull(F.regexp_extract(name, kind.name_pattern, 1).try_cast("bigint"))
+        candidates[kind.name] = _candidate(name.rlike(kind.name_pattern), F.lit(True), version)
+    return candidates
 
 
-def chosen_exports(files: DataFrame, day: date, fallback_day: date | None = None) -> DataFrame:
-    """The seven files that each folder's report is made from. Only names are read, never file contents."""
-    numbered = latest_snapshot(files).drop("version", "candidates").withColumn("is_fallback", F.lit(False))
-    return dated_snapshot(files, day, fallback_day).unionByName(numbered)
+def _candidate(matches: Column, is_current: Column, version: Column) -> Column:
+    """For a file that matches, a struct that is the greater the more the file is preferred."""
+    return F.when(matches, F.struct(is_current.alias("is_current"), version.alias("version"), "file_name", "file_id"))
 
 
 def _name_prefixes(day: date) -> dict[str, Column]:

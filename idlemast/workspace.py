@@ -81,6 +81,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             scratch.remove()
 
 
+def task_count(spark: SparkSession) -> int:
+    """The partitions for work that costs far more than its bytes, which adaptive execution would leave to one task."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results. The first failure is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
