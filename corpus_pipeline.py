@@ -1,6 +1,7 @@
 """From raw documents to training sequences, in five stages that each work on all that the one before kept."""
 
 from collections.abc import Callable
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from idlemast.llm.mixing import mix_sources
 from idlemast.llm.packing import pack_documents
 from idlemast.llm.queries import END_ID, MIXTURE, tokenizer_file
 from idlemast.llm.simhash import drop_near_duplicates
+from idlemast.sources import folders
 from idlemast.sources.tables import Tables
 from idlemast.workspace import output_folder, scratch_scope
 
@@ -70,17 +72,38 @@ STAGES: list[tuple[str, Stage]] = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents``, and return the last one's result.
 
-    Each result is written as Parquet to a new subfolder of ``output_dir``, by default on the cluster's shared
+    Each result is written as Parquet to a subfolder of ``output_dir``, by default a new one on the cluster's shared
     storage, and the next stage reads it from there. A stage's scratch tables go when it ends.
+
+    A run into the same ``output_dir`` goes on after the last finished stage, and is refused if the files of
+    ``documents`` have changed since. A stage that was stopped starts anew in ``<name>-2``, beside what it left.
     """
     folder = output_folder(spark, output_dir, "corpus_pipeline")
     docs = Tables(spark, sf_dir).read("documents")
+    _require_same_files(docs, folder)
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = _finished_or_free(spark, f"{folder}/{name}")
+        if not folders.is_complete(spark, path):
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
+def _require_same_files(scan: DataFrame, folder: str) -> None:
+    """Record a digest of the scanned files' names, sizes and times in ``folder``, or compare it with the one there."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    digest = str(scan.select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()[0])
+    if not (recorded := folders.read_note(scan.sparkSession, f"{folder}/_input")):
+        folders.write_note(scan.sparkSession, f"{folder}/_input", digest)
+    elif recorded != digest:
+        raise ValueError(f"{folder} was made from other documents, so choose a new output folder.")
+
+
+def _finished_or_free(spark: SparkSession, path: str) -> str:
+    attempts = chain([path], (f"{path}-{number}" for number in count(2)))
+    return next(each for each in attempts if folders.is_complete(spark, each) or not folders.exists(spark, each))
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))

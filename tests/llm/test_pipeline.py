@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.comparing import records_of
+from tests.comparing import assert_rows, records_of
 from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashing, words_of
 from tests.llm.test_credentials import strong_spans
 
@@ -49,6 +49,34 @@ def test_odd_rows_and_clashing_columns(spark, tmp_path):
     assert len(unique) == 2 and {row["doc_id"] for row in mixed} == {row["doc_id"] for row in pieces} == {1, None}
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls, output = Counter(), tmp_path / "out"
+
+    def first(spark, docs, data_dir):
+        calls["first"] += 1
+        return docs.where("doc_id > 1")
+
+    def second(spark, docs, data_dir):
+        calls["second"] += 1
+        if calls["second"] == 1:
+            (output / "second").mkdir()
+            (output / "second" / "part-0.parquet").write_text("cut off on purpose")
+            raise InterruptedError
+        return docs.where("doc_id < 4")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    docs = table(spark, [(number, "text") for number in range(6)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, str(tmp_path), str(output))
+    for _ in range(2):
+        assert_rows(corpus_pipeline.run(spark, str(tmp_path), str(output)), [(2, "text"), (3, "text")])
+    assert calls == {"first": 1, "second": 2} and (output / "second" / "part-0.parquet").exists()
+    docs.write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(ValueError, match="other documents"):
+        corpus_pipeline.run(spark, str(tmp_path), str(output))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_and_empty_input(spark, name, stage):
     odd = table(spark, [(None, text, None, None, None) for text in ODD_TEXTS * 2], COLUMNS)
