@@ -1,6 +1,7 @@
 """The corpus operators applied to the whole tables of a data folder, with the settings used in production."""
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,6 +100,12 @@ def tokenizer_file(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def specification(name: str) -> str | None:
+    """The result of the query of this name as DuckDB SQL over the input tables, if it is stated so."""
+    file = Path(__file__).with_name(f"{name}.sql")
+    return file.read_text(encoding="utf-8") if file.exists() else None
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).read("documents")
 

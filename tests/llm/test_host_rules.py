@@ -9,7 +9,7 @@ import numpy as np
 from idlemast.llm import queries
 from idlemast.llm.host_rules import host_verdicts, judge_documents
 from idlemast.operators import keyed
-from tests.comparing import assert_rows, plan_of, records_of
+from tests.comparing import assert_matches_sql, assert_rows, plan_of, records_of
 from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashing, words_of
 
 COLUMNS = "doc_id bigint, text string, source string"
@@ -39,6 +39,7 @@ def test_the_query_keeps_good_documents_without_python(spark, sample_tables, doc
     measured = [(doc["doc_id"], *measures(doc["text"])) for doc in records_of(documents)]
     expected = [(*row, row[1] < 20 or 100 * row[5] > 30 * row[1]) for row in measured]
     assert_rows(result.select("doc_id", *MEASURES, "base_failed"), expected)
+    assert_matches_sql(result, queries.specification("rule_verdicts"), sample_tables)
     assert result.where("base_failed AND kept").isEmpty()
     good = spark.read.parquet(f"{sample_tables}/labels.parquet").where("quality = 1")
     assert result.join(good, "doc_id").where("NOT base_failed AND NOT kept").isEmpty()
@@ -55,6 +56,20 @@ def test_a_host_is_blocked_only_on_enough_evidence(spark, many_tasks, monkeypatc
     assert_rows(judged.selectExpr("host", "1 AS one", "int(kept) AS kept").groupBy("host").sum("one", "kept"), kept)
 
 
+def test_the_query_equals_its_sql_where_hosts_differ(spark, tmp_path):
+    rng = random.Random(0)
+    shares = {"spam": 0.9, "mixed": 0.5, None: 0.8, **{f"fine{number}": 0.1 for number in range(8)}}
+    rows = [
+        (number % 50 or None, rng.choice(ODD_TEXTS) if rng.random() < share else prose(rng, 30), host)
+        for host, share in shares.items()
+        for number in range(rng.randint(20, 80))
+    ]
+    table(spark, rows, COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.rule_verdicts(spark, str(tmp_path))
+    assert_matches_sql(result, queries.specification("rule_verdicts"), tmp_path)
+    assert not result.where("NOT base_failed AND NOT kept").isEmpty()
+
+
 def test_each_rule_is_named(spark):
     good = prose(random.Random(0), 40)
     texts = [good, "few words", f"{good} {good}", good.replace(" ", "| "), f"{good}\nx\nx\nx\nx"]
