@@ -45,9 +45,10 @@ class PortfolioReports:
         self._headers = exports.verdicts(tower_lists).select("folder", _header())
 
     def write_reports(self) -> DataFrame:
-        """Write each report as Parquet in site number order, and return them all as read back.
+        """Write each report as Parquet in site number order, and return the rows of all.
 
-        The files also hold ``extra_columns``, a map of the tower list's further columns by their headers.
+        The files also hold ``extra_columns``, a map of the tower list's further columns by their headers. They
+        aren't read back, which would take a listing of every folder.
         """
         leading = "folder, site_no, used_fallback"
         reports = self._rows.withColumn("extra_columns", _extra_columns()).selectExpr(
@@ -55,7 +56,7 @@ class PortfolioReports:
         )
         path = f"{self._output_dir}/{self._names['report']}"
         replacing(by_folder(reports, "site_no"), [KEY]).parquet(path)
-        return reports.sparkSession.read.schema(reports.schema).parquet(path).drop(KEY, "extra_columns")
+        return reports.drop("extra_columns")
 
     def write_requests(self) -> None:
         """Write each folder's proximity request as CSV."""

@@ -16,6 +16,8 @@ _DEFAULTS = {
     # The jobs add no classes of their own. A class loader per session would compile all generated code again.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Local files get no hidden checksum twin, which doubles their number and fails a CSV file that someone corrected.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     # The streams keep every update that they have seen, which must not have to fit the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -25,7 +25,6 @@ def spark() -> Iterator[SparkSession]:
         # Tests run many plans once each, which the quick compiler and a small young generation suit best.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn512m",
         "spark.buffer.pageSize": "1m",
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # A zone with daylight saving time shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Chicago",
     }

@@ -10,9 +10,10 @@ import pytest
 from idlemast import MissingColumnsError, catalog
 from idlemast.plans.exports import jobs
 from idlemast.schemas import ADDED_HEADERS, SITE_HEADERS
-from idlemast.sources import cells, export_kinds, folder_outputs
+from idlemast.sources import cells, export_kinds, exports, folder_outputs
 from idlemast.sources.csv_files import read_csv_export
 from idlemast.sources.export_kinds import KINDS
+from idlemast.sources.landing import read_landing
 from idlemast.streaming.jobs import stream_export_ingest
 from tests.comparing import assert_matches_sql, assert_rows, records_of, rows_of, run_sql
 from tests.export_files import RawCell, export_of, kind_of, landing_rows, read_export, workbook
@@ -129,6 +130,7 @@ def test_a_bad_folder_is_rejected_with_its_reason_and_the_others_finish(spark, t
         reports = jobs.vacancy_report_from_exports(spark, area, str(output))
     reported = [("good", "T1", False), ("late/ & odd=name", "T1", True), ("é" * 300, "T1", False)]
     assert_rows(reports.select("folder", "site_no", "used_fallback"), reported)
+    assert_rows(spark.read.parquet(f"{output}/folder_reports").select(reports.columns), rows_of(reports))
     assert_rows(
         spark.read.parquet(f"{output}/rejected_folders").select("folder", "kind", "reason"),
         [("incomplete", "needs", "no_file"), ("damaged", "deals", "unreadable"), ("mistyped", "leases", "bad_value")],
@@ -178,6 +180,12 @@ def test_empty_loose_files_count_as_they_do_in_the_table(spark, tmp_path, job):
     assert_rows(job(spark, loose(tmp_path / "loose", "a b+[c]", files)).drop("file_id"), rows_of(in_table))
 
 
+def test_a_few_small_workbooks_are_opened_in_several_tasks(spark, tmp_path):
+    area = landing(tmp_path, {f"folder {number}": downloads() for number in range(6)})
+    decoded = exports.decode(read_landing(spark, area)).selectExpr("kind", "spark_partition_id() AS task")
+    assert len({row["task"] for row in records_of(decoded) if row["kind"] in ("sites", "leases", "financials")}) > 1
+
+
 def test_a_failed_download_rejects_a_folder_of_loose_files(spark, tmp_path):
     area = loose(tmp_path / "in", "north", downloads() | {"data (999).xlsx": b""})
     assert jobs.vacancy_report_from_exports(spark, area, f"{tmp_path}/out").isEmpty()
