@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -28,6 +29,7 @@ _DESCRIBES_LAYOUT = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_]\S*")
 # The kinds of HTML elements.
 _CONTAINERS = {"article", "aside", "center", "details", "dialog", "div", "fieldset", "footer", "form", "header"}
 _CONTAINERS |= {"main", "menu", "nav", "section"}
+_WRAPPER_TAGS = {"article", "div", "form", "section"}
 _COLLECTIONS = {"dl", "ol", "table", "td", "th", "ul"}
 _BLOCKS = {"address", "blockquote", "caption", "dd", "dt", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6"}
 _BLOCKS |= {"hr", "li", "p", "pre", "summary", "tr"} | _CONTAINERS | _COLLECTIONS
@@ -71,11 +73,24 @@ class Outline:
     """A page's ``containers``, each after its parent, and its ``blocks`` in page order.
 
     References are decoded and white space is collapsed. Unclosed and stray tags are tolerated at any depth.
+    If the markup would make all text an aside, what encloses an article with a title is none: it may be a form
+    around the whole page, or have a class such as ``sidebar-left``.
     """
 
     def __init__(self, site: str, html: str) -> None:
         self.site = site
-        self.containers = [Container(stable_hash(site), None, "body")]
+        self._parse(html, wrappers=set())
+        if self._title_place and all(self.containers[block.container].is_aside for block in self.blocks):
+            self._parse(html, wrappers={container.key for container in self._enclosing(self._title_place)})
+
+    def _enclosing(self, place: int | None) -> Iterator[Container]:
+        while place is not None:
+            yield self.containers[place]
+            place = self.containers[place].parent
+
+    def _parse(self, html: str, wrappers: set[int]) -> None:
+        self._wrappers, self._title_place = wrappers, None
+        self.containers = [Container(stable_hash(self.site), None, "body")]
         self.blocks: list[Block] = []
         self._open: list[tuple[str, int | None]] = [("body", 0)]
         self._open_tags, self._siblings = Counter(), Counter()
@@ -111,6 +126,8 @@ class Outline:
         reasons = (words & _ASIDE_WORDS) | ({tag} & _ASIDE_TAGS)
         if around.is_article:
             reasons.discard("header")
+            if tag == "h1":
+                self._title_place = self._title_place or place
         is_aside = hidden or bool(reasons)
         if tag not in _BLOCKS:
             return None if is_aside else place
@@ -121,6 +138,8 @@ class Outline:
             return place
         self._siblings[place, label] += 1
         key = stable_hash(f"{around.key} {label} {self._siblings[place, label]}")
+        if key in self._wrappers and tag in _WRAPPER_TAGS:
+            is_aside = hidden
         is_aside = hidden if tag == "main" else is_aside or around.is_aside
         self.containers.append(Container(key, place, label, is_aside, around.is_article or tag in ("article", "main")))
         return len(self.containers) - 1

@@ -91,6 +91,11 @@ def test_markup_decides_on_a_host_of_one_page(spark):
         "<p>Story</p><div id=comments><article>Nice!</article></div><div class='cookieNotice'>Agree</div>": "Story",
         "<article><header><h1>Title</h1></header><p>Story <span class=ad>Buy</span>on": "Title\nStory on",
         "<div class='page has-sidebar'><p>Story</p><form>Name <input></form><p hidden>Unseen</div>": "Story",
+        "<form><nav>Home</nav><article><h1>Title</h1><p>Story<div class=ad>Buy</div></article>Imprint": "Title\nStory",
+        "<div class=sidebar-left><article class=tag-social><header><h1>Title</h1></header><p>Story": "Title\nStory",
+        "<p>Story</p><div class=related><article><h1>Teaser</h1></article></div>": "Story",
+        "<aside><article><h1>Teaser</h1></article></aside><div id=comments><article>Nice!</article></div>": "",
+        "<div hidden><article><h1>Unseen</h1></article></div>": "",
         "<form><main><p>Story</p></main></form>": "Story",
         "<div><a href=/>Home</a> <a href=/b>Blog</a></div><div>A <a href='x>y'>linked</a> tale</div>": "A linked tale",
         "<title>T</title><script>a='</p><p>x'</script><STYLE>p{}</STYLE><!-- <p>no --><P>Story": "Story",
