@@ -1,6 +1,7 @@
 """The reports of all download folders, computed from their raw exports in one plan."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from idlemast.schemas import ADDED_HEADERS, SITE_HEADERS
 from idlemast.sources import exports, landing
 from idlemast.sources.csv_files import write_csv
 from idlemast.sources.export_kinds import KINDS, SITES, ExportKind
-from idlemast.sources.folder_outputs import KEY, by_folder, folder_key, read_sheets, write_sheets
+from idlemast.sources.folder_outputs import KEY, by_folder, folder_key, long_folders, read_sheets, write_sheets
 from idlemast.sources.outputs import display_stamp, publish, replacing, request_stamp
-from idlemast.workspace import materialize
+from idlemast.workspace import materialize, together
 
 # The required site columns that the readers of a report see.
 _SHOWN_SITE_COLUMNS = ("site_no", "date_start", "latitude", "longitude", "acquisition_name")
@@ -34,9 +35,10 @@ class PortfolioReports:
             "request": f"folder_requests/{request_stamp(as_of)}",
         }
         any_fallback = F.expr("bool_or(is_fallback) OVER (PARTITION BY folder) AS used_fallback")
-        chosen = materialize(landing.chosen_exports(files, as_of, fallback_day).select("*", any_fallback))
-        opened = exports.decode(files, chosen=chosen.select("file_id", "used_fallback"))
-        decoded = materialize(opened, partition_by=["kind"])
+        chosen = landing.chosen_exports(files, as_of, fallback_day)
+        opened = exports.decode(files, chosen=chosen.select("file_id", any_fallback))
+        steps = partial(materialize, opened, partition_by=["kind"]), partial(materialize, chosen)
+        decoded, chosen = together(files.sparkSession, *steps)
         rejected = publish(_rejections(chosen, decoded), output_dir, "rejected_folders", as_of)
         # Every row of a report starts from a tower list, so no other input needs this join.
         tower_lists = decoded.where(F.col("kind") == SITES.name).join(rejected, "folder", "left_anti")
@@ -65,6 +67,8 @@ class PortfolioReports:
 
     def write_displays(self) -> None:
         """Write each report for people, with its site columns in sheet order. An empty report has only its header."""
+        # Asked at once, this short count doesn't queue behind the other forms' writes.
+        long_ones = long_folders(self._rows)
         columns = [*_SHOWN_SITE_COLUMNS, *ADDED_HEADERS]
         texts = report.display_texts(self._rows, columns)
         shown = F.map_from_arrays(F.lit([report.DISPLAY_HEADERS[name] for name in columns]), F.array(*texts))
@@ -73,7 +77,7 @@ class PortfolioReports:
         rows = self._rows.select("folder", "site_no", _header(), by_header)
         cells = F.expr("transform(header, name -> by_header[name]) AS cells")
         path = f"{self._output_dir}/{self._names['display']}"
-        write_sheets(self._headers, rows.select("folder", "site_no", cells), path)
+        write_sheets(self._headers, rows.select("folder", "site_no", cells), long_ones, path)
 
     def proof_sheet(self) -> DataFrame:
         """From the written displays: each row's place, header row and extra cells, and a few of its columns."""

@@ -28,23 +28,28 @@ def by_folder(rows: DataFrame, order: str) -> DataFrame:
     return keyed.repartitionByRange(task_count(rows.sparkSession), KEY, order).sortWithinPartitions(KEY, order)
 
 
-def write_sheets(headers: DataFrame, rows: DataFrame, path: str) -> None:
+def long_folders(rows: DataFrame) -> DataFrame | None:
+    """The ``KEY`` and row ``count`` of the folders that need several files; None if there are none."""
+    found = rows.groupBy(folder_key()).count().where(f"count > {ROWS_PER_FILE}")
+    return None if found.isEmpty() else found
+
+
+def write_sheets(headers: DataFrame, rows: DataFrame, long_ones: DataFrame | None, path: str) -> None:
     """Write one CSV export for each row of ``headers``, which has a ``folder`` and that folder's own ``header``.
 
-    The ``cells`` of each folder's ``rows`` go out in the order of ``site_no``. Rows are numbered only if some folder
-    needs several files.
+    The ``cells`` of each folder's ``rows`` go out in the order of ``site_no``. Rows are numbered only if there are
+    ``long_ones``, as ``long_folders`` finds them.
     """
     tops = headers.select(folder_key(), csv_line(F.col("header")).alias("line"), F.lit(0).alias("part"))
     lines = rows.select(folder_key(), csv_line(F.col("cells")).alias("line"), F.lit(0).alias("part"), "site_no")
-    long_ones = rows.groupBy(folder_key()).count().where(f"count > {ROWS_PER_FILE}")
-    if several_files := not long_ones.isEmpty():
+    if long_ones is not None:
         lines = with_place(lines, [KEY], ["site_no"]).withColumn("part", F.expr(f"(place - 1) div {ROWS_PER_FILE}"))
         parts = F.expr(f"explode(sequence(0L, (coalesce(count, 1) - 1) div {ROWS_PER_FILE}))")
         tops = tops.join(long_ones, KEY, "left").withColumn("part", parts)
     # A header has no site number, so it sorts to the top of its part.
     all_lines = tops.unionByName(lines, allowMissingColumns=True).select(KEY, "part", "site_no", "line")
     # Ranges cost a sampling pass, but make the names of a folder's files sort as its parts do.
-    deal = all_lines.repartitionByRange if several_files else all_lines.repartition
+    deal = all_lines.repartition if long_ones is None else all_lines.repartitionByRange
     in_order = deal(task_count(rows.sparkSession), KEY, "part").sortWithinPartitions(KEY, "part", "site_no")
     writer = replacing(in_order.select(KEY, "line"), [KEY]).option("maxRecordsPerFile", ROWS_PER_FILE + 1)
     writer.text(path, lineSep="\n")
