@@ -56,6 +56,17 @@ def matching(rows: DataFrame, wanted: DataFrame, spread_by: Sequence[str]) -> Da
     return salted_join(rows, wanted, keys, "left_semi", spread_by)
 
 
+def look_up(rows: DataFrame, stored: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Left join ``rows`` to a ``stored`` table with one row per key, which is cheap to read twice.
+
+    It is measured first. If it is small it is broadcast and ``rows`` isn't shuffled, and otherwise the join is salted.
+    """
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * len(stored.columns)
+    if (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored), list(keys), "left")
+    return salted_join(rows, stored, keys, "left", spread_by)
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
