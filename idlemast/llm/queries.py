@@ -14,12 +14,19 @@ from idlemast.llm.packing import pack_documents
 from idlemast.llm.quality import fit_quality_model, score_quality
 from idlemast.llm.simhash import near_duplicate_groups
 from idlemast.llm.style_tree import extract_main_text
+from idlemast.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls, page_links
 from idlemast.llm.vector_search import build_index, search
 from idlemast.sources.tables import Tables
 
 MIXTURE = Mixture(weights=(3, 1, 2), scale=1.5, max_epochs=2)
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+URL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +102,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return search(build_index(vectors), vectors.where("vec_id % 20 = 0"), count=20)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page is allowed or blocked: by the rule that fits its url, or else through its aliases."""
+    pages = Tables(spark, data_dir).read("pages")
+    return filter_urls(pages.select("page_id", "url"), URL_RULES, page_links(pages)).drop("url")
+
+
 def tokenizer_file(tokenizer_dir: str | None = None) -> str:
     """The production tokenizer in the given folder, by default in the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
