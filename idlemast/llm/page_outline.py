@@ -37,8 +37,8 @@ _NEVER_OPEN = {"area", "base", "body", "br", "col", "embed", "head", "hr", "html
 _NEVER_OPEN |= {"param", "source", "track", "wbr"}
 _ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th", "tr"), "th": ("td", "th", "tr")}
 
-# The elements, and the words in a class, id or role, by which a page itself says that something isn't its content.
-_ASIDE_TAGS = {"aside", "button", "dialog", "footer", "form", "header", "menu", "nav", "select", "svg", "template"}
+# The elements, and the words of a class, id or role, by which a page itself says that something isn't its content.
+_ASIDE_TAGS = {"aside", "button", "dialog", "footer", "header", "menu", "nav", "select", "svg", "template"}
 _ASIDE_WORDS = {
     *("ad", "ads", "advert", "advertisement", "banner", "promo", "sponsor", "sponsored"),
     *("breadcrumb", "breadcrumbs", "menu", "nav", "navbar", "navigation", "pagination"),
@@ -46,17 +46,24 @@ _ASIDE_WORDS = {
     *("alert", "consent", "cookie", "cookies", "modal", "newsletter", "notice", "popup", "subscribe"),
     *("comment", "comments", "replies", "reply"),
 }
+# The priors of a container whose name merely includes such a word, and of a form, which may also wrap a whole page.
+HINTED, FORM = 0.25, 0.125
 
 
 @dataclass
 class Container:
-    """An element that lays out a page. Containers in the same place on a site's pages have the same ``key``."""
+    """An element that lays out a page. Containers in the same place on a site's pages have the same ``key``.
+
+    It ``is_aside`` if its tag or a whole name says so, or it lies in one that is. Lesser doubts lower its ``prior``.
+    """
 
     key: int
     parent: int | None
     label: str
     is_aside: bool = False
     is_article: bool = False
+    opens_article: bool = False
+    prior: float = 1.0
     has_text: bool = False
     children: list[str] = field(default_factory=list)
 
@@ -73,8 +80,7 @@ class Outline:
     """A page's ``containers``, each after its parent, and its ``blocks`` in page order.
 
     References are decoded and white space is collapsed. Unclosed and stray tags are tolerated at any depth.
-    If the markup would make all text an aside, what encloses an article with a title is none: it may be a form
-    around the whole page, or have a class such as ``sidebar-left``.
+    If the markup would make all text an aside, what encloses an article with a title is none.
     """
 
     def __init__(self, site: str, html: str) -> None:
@@ -122,8 +128,8 @@ class Outline:
     def _enter(self, place: int, tag: str, attributes: str) -> int | None:
         """The container for an element's content: a new one, that around it, or none if it is an inline aside."""
         around = self.containers[place]
-        words, hidden = _describe(attributes) if attributes else (set(), False)
-        reasons = (words & _ASIDE_WORDS) | ({tag} & _ASIDE_TAGS)
+        words, reasons, hidden = _describe(attributes) if attributes else (set(), set(), False)
+        reasons |= {tag} & _ASIDE_TAGS
         if around.is_article:
             reasons.discard("header")
             if tag == "h1":
@@ -134,14 +140,16 @@ class Outline:
         label = ".".join([tag, *sorted(words)])
         around.children.append(label)
         in_flow = around.has_text and not words
-        if not (is_aside or tag in _CONTAINERS or (tag in _COLLECTIONS and not in_flow)):
+        prior = FORM if tag == "form" else 1.0 if words.isdisjoint(_ASIDE_WORDS) else HINTED
+        if not (is_aside or prior < 1 or tag in _CONTAINERS or (tag in _COLLECTIONS and not in_flow)):
             return place
         self._siblings[place, label] += 1
         key = stable_hash(f"{around.key} {label} {self._siblings[place, label]}")
         if key in self._wrappers and tag in _WRAPPER_TAGS:
             is_aside = hidden
         is_aside = hidden if tag == "main" else is_aside or around.is_aside
-        self.containers.append(Container(key, place, label, is_aside, around.is_article or tag in ("article", "main")))
+        opens = tag in ("article", "main")
+        self.containers.append(Container(key, place, label, is_aside, around.is_article or opens, opens, prior))
         return len(self.containers) - 1
 
     def _end(self, tag: str) -> None:
@@ -175,13 +183,13 @@ def stable_hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) - 2**63
 
 
-def _describe(attributes: str) -> tuple[set[str], bool]:
-    """The words of an element's class, id and role, without digits, and whether the element is hidden."""
-    words, hidden = set(), False
+def _describe(attributes: str) -> tuple[set[str], set[str], bool]:
+    """The words of an element's classes, id and role; those of names made of aside words alone; and if it is hidden."""
+    names, hidden = [], False
     for name, *value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(value)
         if name in ("class", "id", "role"):
-            words.update(map(str.lower, _NAME_PART.findall(_DESCRIBES_LAYOUT.sub("", value))))
+            names += [{*map(str.lower, _NAME_PART.findall(each))} for each in _DESCRIBES_LAYOUT.sub("", value).split()]
         elif name == "hidden" or (name == "style" and "display:none" in value.lower().replace(" ", "")):
             hidden = True
-    return words, hidden
+    return set().union(*names), set().union(*filter(_ASIDE_WORDS.issuperset, names)), hidden

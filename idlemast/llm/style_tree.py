@@ -9,7 +9,6 @@ texts that other hosts show in the same kind of container count for less too.
 The tree is a table with one row per node, built by aggregation, so no task ever holds a whole host.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from idlemast.llm.page_outline import Outline, stable_hash
+from idlemast.llm.page_outline import HINTED, Outline, stable_hash
 from idlemast.operators.keyed import join_summary
 from idlemast.workspace import materialize
 
@@ -32,7 +31,9 @@ _OUTSIDE_ARTICLE = 0.25
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _SKELETON = """
     layout bigint,
-    nodes array<struct<node: bigint, parent: int, label: string, style: bigint, weight: double, in_article: boolean>>,
+    nodes array<struct<
+        node: bigint, parent: int, label: string, style: bigint, weight: double, prior: double, opens_article: boolean
+    >>,
     features array<struct<node: bigint, feature: bigint, chars: bigint, unlinked_chars: double>>
 """
 _CONTENT = "layout bigint, blocks array<struct<container: int, text: string>>"
@@ -42,23 +43,24 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Replace ``html`` by ``text``: the page's important blocks in page order, one to a line.
 
     A branch goes if its importance is under ``threshold`` times that of the page's main node, so a host of copies
-    keeps its articles. Link text counts as template text. Markup weighs in where entropy can't tell, as with reader
-    comments and hosts of one page: what a page marks as navigation, advert, comment, form or the like has no
-    importance, and text outside a marked article has less.
+    keeps its articles. Markup weighs in where entropy can't tell, as with reader comments and hosts of one page. What
+    a tag or a whole class name marks as navigation, advert, comment or the like has no importance. Text outside a
+    marked article has less, and so have links, forms and names such as ``sidebar-wrap``: see ``kept_nodes``.
 
-    A null or empty page gives an empty text. A page whose ``url`` is null or names no host is a site of its own.
-    Repeated rows each count and each get their row. All other columns stay, except one named ``text``.
+    A null or empty page gives an empty text, and a very long one is read whole. A page whose ``url`` is null or names
+    no host is a site of its own. Repeated rows each count and each get their row, and an empty table stays empty. All
+    other columns stay, except one named ``text``.
     """
     skeletons = _skeletons(pages)
     totals = _totals(skeletons)
     places = (
         skeletons.select("layout", F.posexplode("nodes").alias("place", "entry"))
-        .groupBy("layout", "place", "entry.node", "entry.parent", "entry.weight", "entry.in_article")
+        .groupBy("layout", "place", "entry.node", "entry.parent", "entry.weight", "entry.prior", "entry.opens_article")
         .agg(F.count("*").alias("layout_pages"))
     )
-    measures = ("styles", "presentation", "content", "originality", "chars_per_page")
+    measures = ("styles", "presentation", "content", "unlinked", "originality", "chars_per_page")
     tree = _tree(skeletons, totals.features).select("node", "pages", *measures)
-    node = F.struct("place", "parent", "weight", "in_article", *measures)
+    node = F.struct("place", "parent", "weight", "prior", "opens_article", *measures)
 
     @F.arrow_udf("array<boolean>")
     def choose(layouts: pa.Array) -> pa.Array:
@@ -85,7 +87,8 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
     is their entropy, from 0 to 1. Each of its own blocks of text has an entropy over the pages too, and ``content``
     is 1 less the mean of their square roots, weighed by length. The root makes texts that take turns, as adverts do,
     count nearly as fixed ones. ``originality`` is the like mean of 1 over the number of hosts that show a block under
-    the same label, each with its own name taken out. ``chars_per_page`` is the blocks' size.
+    the same label, each with its own name taken out. ``chars_per_page`` is the blocks' size, and ``unlinked`` the share
+    of it outside links.
     """
     skeletons = _skeletons(pages)
     return _tree(skeletons, _totals(skeletons).features)
@@ -94,39 +97,64 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
 def kept_nodes(nodes: Sequence[dict], threshold: float) -> list[bool]:
     """For the nodes of one layout, parents first, whether their own text stays.
 
+    The main node has the most important text, and no branch around it goes. Priors and links help to choose it. After
+    that they no longer count against it, its ancestors or its article, of which only the forms keep their prior.
+
     A branch's composite importance is the mean of its own text's and its children's, weighed by size, and raised
-    by the variety of its presentation. The main node has the most important text, and no branch around it goes.
-    A branch beside it loses importance as far as it is less original, unless it lies in a marked article.
+    by the variety of its presentation. Beside the article it loses importance as far as it is less original.
     """
-
-    def with_presentation(node: dict, content: float) -> float:
-        say = 1 - (1 - _STYLE_SAY) ** node["styles"]
-        return content + max(node["weight"] - content, 0) * say * node["presentation"]
-
-    own = [with_presentation(node, node["weight"] * node["content"]) for node in nodes]
     size = [node["chars_per_page"] for node in nodes]
-    mass = [importance * chars for importance, chars in zip(own, size)]
-    main = mass.index(max(mass))
-    within_main = {main}
+    doubted = _importances(nodes, _with_priors(nodes, [node["prior"] for node in nodes]), article=set())
+    main = max(range(len(nodes)), key=lambda place: doubted[place] * size[place])
+    spine = [main]
+    while nodes[spine[-1]]["parent"] is not None:
+        spine.append(nodes[spine[-1]]["parent"])
+    article, priors = {next((place for place in spine if nodes[place]["opens_article"]), main)}, []
     for place, node in enumerate(nodes):
-        if node["parent"] in within_main:
-            within_main.add(place)
-        elif not node["in_article"]:
-            mass[place] *= min(node["originality"] / nodes[main]["originality"], 1)
+        # The body holds the whole page, so being its main node doesn't make an article of it.
+        if node["parent"] and node["parent"] in article:
+            article.add(place)
+        priors.append(1.0 if place in spine or (place in article and node["prior"] == HINTED) else node["prior"])
+
+    weights = _with_priors(nodes, priors)
+    own = _importances(nodes, weights, article)
+    mass = [importance * chars for importance, chars in zip(own, size)]
+    for place in set(range(len(nodes))) - article:
+        mass[place] *= min(nodes[place]["originality"] / nodes[main]["originality"], 1)
     bar, branch = threshold * own[main], [0.0] * len(nodes)
     for place in reversed(range(1, len(nodes))):
-        branch[place] = with_presentation(nodes[place], mass[place] / size[place]) if size[place] else 0.0
+        mean = mass[place] / size[place] if size[place] else 0.0
+        branch[place] = _with_presentation(nodes[place], weights[place], mean) if mean else 0.0
         if branch[place]:
             mass[nodes[place]["parent"]] += branch[place] * size[place]
             size[nodes[place]["parent"]] += size[place]
-    while main is not None:
-        branch[main], main = math.inf, nodes[main]["parent"]
     stays = [True]
     for place in range(1, len(nodes)):
-        stays.append(stays[nodes[place]["parent"]] and branch[place] >= bar)
+        stays.append(stays[nodes[place]["parent"]] and (place in spine or branch[place] >= bar))
     return [stays[place] and node["weight"] > 0 and own[place] >= bar for place, node in enumerate(nodes)]
 
 
+def _with_priors(nodes: Sequence[dict], priors: Sequence[float]) -> list[float]:
+    """Each node's weight times the lowest prior on its path."""
+    lowest = [1.0]
+    for node, prior in zip(nodes[1:], priors[1:]):
+        lowest.append(min(lowest[node["parent"]], prior))
+    return [node["weight"] * prior for node, prior in zip(nodes, lowest)]
+
+
+def _importances(nodes: Sequence[dict], weights: Sequence[float], article: set[int]) -> list[float]:
+    """The importance of each node's own text. Outside the ``article``, link text counts as template text."""
+    return [
+        _with_presentation(node, weight, weight * node["content"] * (1 if place in article else node["unlinked"]))
+        for place, (node, weight) in enumerate(zip(nodes, weights))
+    ]
+
+
+def _with_presentation(node: dict, weight: float, content: float) -> float:
+    say = 1 - (1 - _STYLE_SAY) ** node["styles"]
+    return content + max(weight - content, 0) * say * node["presentation"]
+
+
 def _host() -> Column:
     return F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
 
@@ -175,7 +203,7 @@ def _tree(skeletons: DataFrame, total_features: int) -> DataFrame:
         .agg(
             F.sum("chars").alias("chars"),
             F.sum("unlinked").alias("unlinked"),
-            F.expr("sum(unlinked * sqrt(ln(holders))) AS shared"),
+            F.expr("sum(chars * sqrt(ln(holders))) AS shared"),
             F.expr("sum(chars / coalesce(hosts, 1)) AS original"),
         )
     )
@@ -184,7 +212,8 @@ def _tree(skeletons: DataFrame, total_features: int) -> DataFrame:
         "pages",
         "styles",
         f"round(greatest(ln(pages) - alike / pages, 0) / ln(pages + {_UNSEEN_PAGES}), 9) AS presentation",
-        f"round(coalesce((unlinked - shared / sqrt(ln(pages + {_UNSEEN_PAGES}))) / chars, 0), 9) AS content",
+        f"round(coalesce((chars - shared / sqrt(ln(pages + {_UNSEEN_PAGES}))) / chars, 0), 9) AS content",
+        "round(coalesce(unlinked / chars, 0), 9) AS unlinked",
         "greatest(round(coalesce(original / chars, 1), 9), 1e-9) AS originality",
         "coalesce(chars, 0) / pages AS chars_per_page",
     )
@@ -203,9 +232,10 @@ def _layout(outline: Outline, weights: list[float]) -> int:
 
 def _skeleton(outline: Outline) -> tuple:
     weights = _weights(outline)
+    styles = [stable_hash(" ".join(each.children)) for each in outline.containers]
     nodes = [
-        (each.key, each.parent, each.label, stable_hash(" ".join(each.children)), weight, each.is_article)
-        for each, weight in zip(outline.containers, weights)
+        (each.key, each.parent, each.label, style, weight, each.prior, each.opens_article)
+        for each, style, weight in zip(outline.containers, styles, weights)
     ]
     # A text counts once per page and container, however often it stands there.
     features = {}

@@ -4,10 +4,12 @@ import html
 import math
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
 from idlemast.llm import queries
+from idlemast.llm.page_outline import Outline
 from idlemast.llm.style_tree import extract_main_text, site_style_tree
 from idlemast.operators import keyed
 from tests.comparing import assert_rows, records_of
@@ -121,11 +123,62 @@ def test_odd_rows_and_clashing_columns(spark):
     assert extract_main_text(table(spark, [], COLUMNS)).count() == 0
 
 
+@pytest.mark.parametrize("pages_per_host", [1, 50])
+def test_a_word_in_a_name_a_form_or_a_link_costs_no_article_text(spark, pages_per_host):
+    expected = {
+        '<div class="content-sidebar-wrap"><div><p>{0}</div><div class=sidebar-primary>{1}</div></div>': "{0}",
+        '<div>My site</div><article class="post category-social"><p>{0}</article>': "{0}",
+        "<form><nav>Home</nav><div><p>{0}<form>{1}</form></div></form>": "{0}",
+        '<article><p>{0}</p><section id="social-impact"><p>{1}</section><p class="social-share">{1}': "{0}\n{1}",
+        '<article><p>{0} at <span class="share-price">42 dollars</span> today.</article>': "{0} at 42 dollars today.",
+        "<article><p>{0}</p><div>See <a href=/more>{1}</a></div></article><div><a href=/>{1}</a></div>": "{0}\nSee {1}",
+        '<main><article><p>{1}</article><div class="comments-area"><p>{1} {1}</div></main>': "{1}",
+    }
+    rng, rows, texts = random.Random(0), [], {}
+    for host, (page, text) in list(enumerate(expected.items())) * pages_per_host:
+        parts = prose(rng, 40), prose(rng, 12)
+        texts[len(rows)] = text.format(*parts)
+        rows.append((len(rows), f"http://host{host}.example.org/{len(rows)}", page.format(*parts)))
+    assert texts_of(spark, rows) == texts
+
+
+def test_the_tree_equals_one_that_is_merged_in_memory(spark, sample_tables):
+    pages = spark.read.parquet(f"{sample_tables}/pages.parquet")
+    styles, texts = defaultdict(Counter), defaultdict(Counter)
+    for page in records_of(pages):
+        outline = Outline(page["url"].split("/")[2], page["html"])
+        for container in outline.containers:
+            styles[container.key][tuple(container.children)] += 1
+        for place, text in {block[:2] for block in outline.blocks}:
+            texts[outline.containers[place].key][text] += 1
+
+    def measures(node: int) -> tuple:
+        count, chars = styles[node].total(), sum(len(text) * holders for text, holders in texts[node].items())
+        presentation = -sum(alike / count * math.log(alike / count, count + 2) for alike in styles[node].values())
+        shared = sum(len(text) * holders * math.log(holders, count + 2) ** 0.5 for text, holders in texts[node].items())
+        return count, len(styles[node]), presentation, 1 - shared / chars if chars else 0, chars / count
+
+    tree = site_style_tree(pages).select("node", "pages", "styles", "presentation", "content", "chars_per_page")
+    found = {node: values for node, *values in map(dict.values, records_of(tree))}
+    assert found == {node: pytest.approx(measures(node), abs=1e-8) for node in styles}
+
+
+def article_of(page: dict) -> str:
+    article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
+    blocks = [re.sub("<[^>]*>", "", block) for block in re.split("</?(?:p|h1)>", article)]
+    return "\n".join(filter(None, [" ".join(html.unescape(block).split()) for block in blocks]))
+
+
 def test_the_query_returns_each_article(spark, sample_tables):
-    expected = []
-    for page in records_of(spark.read.parquet(f"{sample_tables}/pages.parquet")):
-        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        blocks = [re.sub("<[^>]*>", "", block) for block in re.split("</?(?:p|h1)>", article)]
-        text = "\n".join(filter(None, [" ".join(html.unescape(block).split()) for block in blocks]))
-        expected.append((page["page_id"], page["url"], text, len(text)))
+    pages = records_of(spark.read.parquet(f"{sample_tables}/pages.parquet"))
+    expected = [(page["page_id"], page["url"], article_of(page), len(article_of(page))) for page in pages]
     assert_rows(queries.main_texts(spark, sample_tables), expected)
+
+
+def test_the_query_finds_the_articles_by_entropy_when_no_markup_names_anything(spark, sample_tables, tmp_path):
+    pages = records_of(spark.read.parquet(f"{sample_tables}/pages.parquet"))
+    named = re.compile(r"<(/?)(article|nav|footer|header|aside|div|section)\b[^>]*>")
+    rows = [(page["page_id"], page["url"], named.sub(r"<\1div>", page["html"])) for page in pages]
+    table(spark, rows, COLUMNS).write.parquet(f"{tmp_path}/pages.parquet")
+    texts = {row["page_id"]: row["text"] for row in records_of(queries.main_texts(spark, tmp_path))}
+    assert sum(texts[page["page_id"]] == article_of(page) for page in pages) > 0.9 * len(pages)
