@@ -1,26 +1,30 @@
 """Language identification by a bidirectional gated recurrent network over the bytes of a text."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlemast.llm.batches import bounds_of, flat_bytes, slices
+from idlemast.llm.batches import bounds_of, flat_bytes
 from idlemast.llm.frames import with_fields
 from idlemast.llm.networks import PADDING, ByteTagger, descend
 from idlemast.operators.keyed import join_summary
 
 UNDETERMINED = "und"
 
+# Gradients flow back over so many bytes. States are carried on beyond them, in training as in use.
 _WINDOW_BYTES = 64
-_EXCERPT_CHARS = 512
-_TRAINING_WINDOWS = 64
-# So many windows advance together. Their states then fit the processor's cache.
+_TRAINING_LANES = 64
+# The chance that a training lane turns to another text after a window. Half of those lanes also start afresh.
+_TURNOVER = 0.5
+# So many texts advance together, whose states then fit the processor's cache, with so many votes at most.
 _LANES = 512
-_SLICE_BYTES = 2**20
+_VOTES_AT_ONCE = 2**24
 
 
 @dataclass(frozen=True)
@@ -42,23 +46,28 @@ def fit_language_model(
     """Learn the languages in ``lang`` from the ``text`` of a bounded sample of ``docs``.
 
     The sample has about ``docs_per_language`` documents of each language and ``max_docs`` in all at most, drawn by
-    a hash of ``doc_id`` and text, and one excerpt from a random place in each. Rows without a language or without a
-    letter teach nothing. Raise ``hidden`` and ``steps`` for dozens of languages.
+    a hash of ``doc_id`` and text. Its whole texts are collected, and every step trains on windows from anywhere in
+    them. Rows without a language or without a letter teach nothing, and an empty table gives a model without
+    languages. Raise ``hidden`` and ``steps`` for dozens of languages.
     """
-    sample = _excerpts(docs.select("doc_id", "text", "lang"), docs_per_language, seed).limit(max_docs).toArrow()
+    sample = _drawn(docs.select("doc_id", "text", "lang"), docs_per_language, seed).limit(max_docs).toArrow()
     if not sample.num_rows:
         return LanguageModel((), None)
 
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    data, bounds = flat_bytes(sample["excerpt"].combine_chunks())
+    data, bounds = flat_bytes(sample["bytes"].combine_chunks())
     chances = 1 / np.bincount(labels)[labels] / len(languages)
     rng = np.random.default_rng(seed)
     tagger = ByteTagger(len(languages), hidden, rng)
+    chosen, state = rng.choice(len(labels), _TRAINING_LANES, p=chances), tagger.fresh_state(_TRAINING_LANES)
 
     def next_gradients() -> dict[str, np.ndarray]:
-        chosen = rng.choice(len(labels), _TRAINING_WINDOWS, p=chances)
+        # A lane that takes its state along to another text learns to notice a change of language.
+        draws = rng.random(_TRAINING_LANES)
+        np.copyto(chosen, rng.choice(len(labels), _TRAINING_LANES, p=chances), where=draws < _TURNOVER)
+        state[:, :, draws < _TURNOVER / 2] = 0
         windows = _random_windows(data, bounds[chosen], bounds[chosen + 1], rng)
-        return tagger.gradients(windows, np.broadcast_to(labels[chosen], windows.shape))
+        return tagger.gradients(windows, np.broadcast_to(labels[chosen], windows.shape), state)
 
     descend(tagger.weights, next_gradients, steps, rate=0.03)
     return LanguageModel(tuple(languages), tagger)
@@ -67,16 +76,17 @@ def fit_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its probability ``score``, and ``probabilities`` in the order of ``model.languages``.
 
-    The network reads the whole ``text`` in consecutive windows and labels every byte. A document's probabilities
-    are the mean over its bytes, and a tie goes to the first language by code point. A text that is null or has no
-    letter is ``und`` with score 0, as is every text if the model knows no language. Each row is judged alone,
-    repeated ones too. Columns with the three names are replaced, and nothing is shuffled.
+    The network reads the whole ``text``, however long, from end to end in both directions and labels every byte. A
+    document's probabilities are the mean over its bytes, and a tie goes to the first language by code point. A text
+    that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language. Each row
+    is judged alone, repeated ones too, and an empty table stays empty. Columns with the three names are replaced,
+    and nothing is shuffled.
     """
     names = np.array([UNDETERMINED, *model.languages], object)
 
     @F.arrow_udf("struct<lang_pred: string, score: double, probabilities: array<double>>")
     def predict(texts: pa.Array) -> pa.Array:
-        pooled = np.concatenate([_pooled(model, part) for part in slices(texts, _SLICE_BYTES)])
+        pooled = _pooled(model, texts)
         choices = np.column_stack([np.zeros(len(pooled)), pooled])
         lists = pa.ListArray.from_arrays(np.arange(len(pooled) + 1) * pooled.shape[1], pooled.ravel())
         fields = [pa.array(names[choices.argmax(1)], pa.string()), pa.array(choices.max(1)), lists]
@@ -102,7 +112,7 @@ def with_language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("array<struct<lang: string, start: bigint, end: bigint>>")
     def label(texts: pa.Array) -> pa.Array:
-        return pa.array([runs for part in slices(texts, _SLICE_BYTES) for runs in _spans(model, part)], pa.list_(span))
+        return pa.array(_spans(model, texts), pa.list_(span))
 
     return docs.withColumn("lang_spans", label(F.when(_has_letter(), F.col("text"))))
 
@@ -111,55 +121,48 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _excerpts(docs: DataFrame, per_language: int, seed: int) -> DataFrame:
-    """Excerpts in the order of a random place within their language, so that any beginning is balanced."""
+def _drawn(docs: DataFrame, per_language: int, seed: int) -> DataFrame:
+    """Whole texts in the order of a random place within their language, so that any beginning is balanced."""
     labelled, draw = docs.where("lang IS NOT NULL"), F.xxhash64(F.lit(seed), "doc_id", "text")
     sized = join_summary(labelled, labelled.groupBy("lang").count(), "lang", "count", labelled.count(), draw)
-    start = F.pmod(F.hash(draw), F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))) + 1
-    excerpt = F.substring("text", start, _EXCERPT_CHARS).cast("binary").alias("excerpt")
     drawn = sized.withColumn("place", F.pmod(draw, "count")).where((F.col("place") < per_language) & _has_letter())
-    return drawn.select("place", "lang", excerpt).orderBy("place", "lang", "excerpt")
+    return drawn.select("place", "lang", F.col("text").cast("binary").alias("bytes")).orderBy("place", "lang", "bytes")
 
 
 def _random_windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """One window from each excerpt. A quarter are cut short, as short texts and the ends of long ones are."""
+    """One window from each text. A quarter are cut short, as short texts are."""
     first = rng.integers(starts, np.maximum(ends - _WINDOW_BYTES, starts) + 1)
     ends = np.minimum(ends, first + rng.integers(1, 4 * _WINDOW_BYTES, len(first)))
     positions = first + np.arange(_WINDOW_BYTES)[:, None]
     return np.where(positions < ends, data.take(positions, mode="clip"), np.uint8(PADDING))
 
 
-def _windows(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """All windows of the texts in groups of ``_LANES``, the bounds of each text's windows, and its size."""
-    data, bounds = flat_bytes(texts)
-    sizes = np.diff(bounds)
-    first = bounds_of(-(-sizes // _WINDOW_BYTES))
-    padded = np.full(first[-1] * _WINDOW_BYTES, PADDING, np.uint8)
-    for target, (start, end) in zip((first * _WINDOW_BYTES).tolist(), pairwise(bounds.tolist())):
-        padded[target : target + end - start] = data[start:end]
-    windows = padded.reshape(-1, _WINDOW_BYTES)
-    return [windows[start : start + _LANES].T.copy() for start in range(0, len(windows), _LANES)], first, sizes
+def _labelled(model: LanguageModel, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For groups of texts of like size: their places, their bytes' probabilities, and the bounds between them."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    longest_first = np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes) if model.tagger else 0]
+    votes, first = bounds_of(sizes[longest_first]) * len(model.languages), 0
+    while first < len(longest_first):
+        fitting = np.searchsorted(votes, votes[first] + _VOTES_AT_ONCE) - 1
+        group = longest_first[first : np.clip(fitting, first + 1, first + _LANES)]
+        data, bounds = flat_bytes(texts.take(group))
+        yield group, model.tagger.read_texts(data, bounds), bounds
+        first += len(group)
 
 
 def _pooled(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     """Each text's mean probabilities; zeros for an empty one."""
-    groups, first, sizes = _windows(texts)
     pooled = np.zeros((len(texts), len(model.languages)))
-    if model.tagger and groups:
-        sums = [(model.tagger.probabilities(group) * (group != PADDING)[:, None]).sum(0).T for group in groups]
-        totals = np.add.reduceat(np.concatenate(sums), first[:-1][sizes > 0], dtype=np.float64)
-        pooled[sizes > 0] = totals / totals.sum(1, keepdims=True)
+    for group, probabilities, bounds in _labelled(model, texts):
+        totals = np.array([np.add.reduceat(language, bounds[:-1], dtype=np.float64) for language in probabilities])
+        pooled[group] = (totals / totals.sum(0)).T
     return pooled
 
 
 def _spans(model: LanguageModel, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
-    groups, first, sizes = _windows(texts)
-    if not (model.tagger and groups):
-        return [[] for _ in sizes]
-    labels = np.concatenate([model.tagger.probabilities(group).argmax(1).T.ravel() for group in groups])
-    spans = []
-    for start, size in zip(first * _WINDOW_BYTES, sizes):
-        own = labels[start : start + size]
-        cuts = [*np.flatnonzero(np.diff(own, prepend=-1)), size]
-        spans.append([(model.languages[own[begin]], begin, end) for begin, end in pairwise(cuts)])
+    spans = [[] for _ in texts]
+    for group, probabilities, bounds in _labelled(model, texts):
+        for place, own in zip(group, np.split(probabilities.argmax(0), bounds[1:-1])):
+            cuts = [*np.flatnonzero(np.diff(own, prepend=-1)), len(own)]
+            spans[place] = [(model.languages[own[begin]], begin, end) for begin, end in pairwise(cuts)]
     return spans

@@ -6,8 +6,11 @@ import numpy as np
 
 Weights = dict[str, np.ndarray]
 
-# This byte never occurs in UTF-8. It fills the end of a text's last window.
+# This byte never occurs in UTF-8. It fills a training window that is longer than its text.
 PADDING = 0xFF
+# So many steps of all lanes are gathered at once.
+_STRIDE = 64
+_BYTES_IN_CACHE = 2**14
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -69,10 +72,10 @@ class TwoLayerNetwork:
 
 
 class ByteTagger:
-    """A bidirectional gated recurrent network that gives every byte of a window a probability for each class.
+    """A bidirectional gated recurrent network that gives every byte of a text a probability for each class.
 
-    Windows are the columns of a byte matrix, so one step advances all of them at once. The two directions are
-    stacked along the first axis of the weights and the state, and the second reads the windows back to front.
+    Texts are read in lanes, so one step advances many at once. The two directions are stacked along the first axis
+    of the weights and the state, and the second reads back to front.
     """
 
     def __init__(self, classes: int, hidden: int, rng: np.random.Generator) -> None:
@@ -85,17 +88,43 @@ class ByteTagger:
             "bias": np.zeros((classes, 1), np.float32),
         }
 
+    def fresh_state(self, lanes: int) -> np.ndarray:
+        """The state before the first byte, in shape (direction, unit, lane)."""
+        return np.zeros((2, self.hidden, lanes), self.weights["state"].dtype)
+
+    def read_texts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The probabilities, in shape (class, byte), for whole texts that lie in ``data`` with the longest first.
+
+        Each direction carries its state from one end of a text to the other. A lane closes when its text ends.
+        """
+        sizes, state = np.diff(bounds), self.fresh_state(len(bounds) - 1)
+        # The last place takes the votes of the steps that run past the end of a text.
+        votes = np.zeros((len(data) + 1, len(self.weights["bias"])), state.dtype)
+        # As single values, whole rows are scattered several times faster.
+        rows = votes.view(f"V{votes[0].nbytes}")[:, 0]
+        for done in range(0, sizes.max(initial=0), _STRIDE):
+            lanes, steps = np.count_nonzero(sizes > done), np.arange(done, done + _STRIDE)[:, None]
+            places = np.stack([bounds[:lanes] + steps, bounds[1 : lanes + 1] - 1 - steps])
+            places = np.where(steps < sizes[:lanes], places, len(data))
+            cast, state = self._advance(data.take(places, mode="clip").swapaxes(0, 1), state[:, :, :lanes])
+            for own_places, own_votes in zip(places, cast.swapaxes(0, 1)):
+                rows[own_places] = (votes.take(own_places, axis=0) + own_votes).view(rows.dtype)[..., 0]
+        for some in np.array_split(votes, len(votes) // _BYTES_IN_CACHE + 1):
+            some[:] = _softmax(np.add(some.T, self.weights["bias"], order="C")).T
+        return votes[:-1].T
+
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """For bytes of shape (position, window), the probabilities in shape (position, class, window)."""
-        return self._forward(_both_ways(windows), lambda *values: None)
+        """For padded bytes of shape (position, window), the probabilities in shape (position, class, window)."""
+        return self._forward(_both_ways(windows), self.fresh_state(windows.shape[1]), [])
 
-    def gradients(self, windows: np.ndarray, labels: np.ndarray) -> Weights:
+    def gradients(self, windows: np.ndarray, labels: np.ndarray, state: np.ndarray | None = None) -> Weights:
         """The gradients of the mean cross-entropy per byte, by backpropagation through time. Padding costs nothing.
 
-        ``labels`` gives the class of every byte, in the shape of ``windows``.
+        ``labels`` gives the class of every byte, in the shape of ``windows``. The windows are read on from
+        ``state``, which is advanced in place. Gradients stop there.
         """
         weights, size, symbols, tape = self.weights, self.hidden, _both_ways(windows), []
-        error = self._forward(symbols, lambda *values: tape.append(values))
+        error = self._forward(symbols, self.fresh_state(windows.shape[1]) if state is None else state, tape)
         error -= labels[:, None] == np.arange(error.shape[1])[:, None]
         error *= (windows != PADDING)[:, None] / np.count_nonzero(windows != PADDING)
         found = {name: np.zeros_like(value) for name, value in weights.items()}
@@ -118,28 +147,44 @@ class ByteTagger:
             found["embedding"][:, unit] = np.bincount(symbols.ravel(), share, 256)
         return found
 
-    def _forward(self, symbols: np.ndarray, remember: Callable[..., None]) -> np.ndarray:
+    def _forward(self, symbols: np.ndarray, state: np.ndarray, tape: list[tuple]) -> np.ndarray:
+        votes, state[:] = self._advance(symbols, state.copy(), tape)
+        return _softmax(_flip(votes[:, 0] + votes[::-1, 1]) + self.weights["bias"])
+
+    def _advance(
+        self, symbols: np.ndarray, state: np.ndarray, tape: list[tuple] | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each direction's votes in shape (position, direction, lane, class), and the last state.
+
+        With a ``tape``, every step is recorded on it, and padding leaves the state as it is.
+        """
         weights, size = self.weights, self.hidden
-        length, _, count = symbols.shape
-        state = np.zeros((2, size, count), weights["state"].dtype)
-        votes = np.empty((length, 2, len(weights["bias"]), count), state.dtype)
-        for position in range(length):
-            embedded = weights["embedding"].take(symbols[position], axis=0)
+        votes = np.empty((*symbols.shape, len(weights["bias"])), state.dtype)
+        output = _flip(weights["output"]).copy()
+        for read, cast in zip(symbols, votes):
+            embedded = weights["embedding"].take(read, axis=0)
             from_input, from_state = weights["input"] @ _flip(embedded), weights["state"] @ state
             gates = sigmoid(from_input[:, : 2 * size] + from_state[:, : 2 * size])
+            if tape is not None:
+                np.maximum(gates[:, size:], (read == PADDING)[:, None], out=gates[:, size:])
             proposal = gates[:, :size] * from_state[:, 2 * size :]
             proposal += from_input[:, 2 * size :]
             np.tanh(proposal, out=proposal)
             before, state = state, state - proposal
             state *= gates[:, size:]
             state += proposal
-            np.matmul(weights["output"], state, out=votes[position])
-            remember(embedded, before, gates, from_state[:, 2 * size :], proposal, state)
-        odds = votes[:, 0] + votes[::-1, 1] + weights["bias"]
-        odds -= odds.max(1, keepdims=True)
-        np.exp(odds, out=odds)
-        odds /= odds.sum(1, keepdims=True)
-        return odds
+            np.matmul(_flip(state), output, out=cast)
+            if tape is not None:
+                tape.append((embedded, before, gates, from_state[:, 2 * size :], proposal, state))
+        return votes, state
+
+
+def _softmax(odds: np.ndarray) -> np.ndarray:
+    """Logits to probabilities in place, with the classes along the last axis but one."""
+    odds -= odds.max(-2, keepdims=True)
+    np.exp(odds, out=odds)
+    odds /= odds.sum(-2, keepdims=True)
+    return odds
 
 
 def _both_ways(by_position: np.ndarray) -> np.ndarray:

@@ -3,11 +3,19 @@
 import random
 import zlib
 
+import numpy as np
 import pytest
 
 from idlemast.llm import queries
-from idlemast.llm.language import fit_language_model, identify_language, keep_identified, with_language_spans
-from tests.comparing import assert_rows, plan_of, records_of
+from idlemast.llm.language import (
+    LanguageModel,
+    fit_language_model,
+    identify_language,
+    keep_identified,
+    with_language_spans,
+)
+from idlemast.llm.networks import ByteTagger
+from tests.comparing import assert_rows, plan_of, records_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashing
 
 COLUMNS = "doc_id bigint, text string, lang string"
@@ -35,6 +43,31 @@ def test_held_out_documents_get_their_language(spark, sample_tables, documents):
     assert "Exchange" not in plan_of(result)
 
 
+def test_the_languages_of_held_out_documents_change_nothing(spark, tmp_path):
+    results = []
+    for told in ("soft", "unheard of"):
+        rows = [(number, text_in(lang, 20, number), lang) for number, lang in enumerate(list(SYLLABLES) * 20)]
+        rows = [(*row[:2], told) if zlib.crc32(str(row[0]).encode()) % 4 == 2 else row for row in rows]
+        table(spark, rows, COLUMNS).write.parquet(f"{tmp_path}/{told}/documents.parquet")
+        results.append(queries.document_languages(spark, f"{tmp_path}/{told}"))
+    assert_rows(results[0], rows_of(results[1]))
+
+
+def test_any_part_of_a_sampled_text_is_learned_from(spark):
+    parts = {"one": ["ab " * 3000, "cd " * 3000, "ef " * 3000], "two": ["gh " * 3000, "ij " * 3000, "kl " * 3000]}
+    docs = table(spark, [(1, "".join(own), lang) for lang, own in parts.items()], COLUMNS)
+    fitted = fit_language_model(docs, steps=40)
+    asked = table(spark, [(1, part[:60], lang) for lang, own in parts.items() for part in own], COLUMNS)
+    assert identify_language(asked, fitted).where("lang_pred = lang AND score > 0.9").count() == 6
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    tagger = ByteTagger(classes=2, hidden=3, rng=np.random.default_rng(0))
+    tagger.weights["output"][:] = 0
+    found = identify_language(table(spark, [(1, "word")]), LanguageModel(("aa", "bb"), tagger))
+    assert_rows(found.select("lang_pred", "score"), [("aa", 0.5)])
+
+
 def test_the_whole_text_decides(spark, model):
     text = f"{text_in('soft', 20_000)} {text_in('hard', 130_000)}"
     (row,) = records_of(identify_language(table(spark, [(1, text)]), model).drop("text"))

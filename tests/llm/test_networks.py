@@ -38,6 +38,32 @@ def test_a_byte_is_labelled_from_both_sides():
     assert plain != other_start and plain != other_end
 
 
+def test_texts_of_any_length_are_read_as_by_a_plain_network():
+    rng = np.random.default_rng(0)
+    tagger = ByteTagger(classes=3, hidden=4, rng=rng)
+    weights = tagger.weights
+
+    def votes(text: np.ndarray, way: int) -> np.ndarray:
+        state, cast = np.zeros(4), []
+        for byte in text:
+            read, recalled = weights["input"][way] @ weights["embedding"][byte], weights["state"][way] @ state
+            reset, update = np.split(1 / (1 + np.exp(-read[:8] - recalled[:8])), 2)
+            state = update * state + (1 - update) * np.tanh(read[8:] + reset * recalled[8:])
+            cast.append(weights["output"][way] @ state)
+        return np.array(cast)
+
+    sizes = [700, 129, 128, 65, 64, 64, 3, 1]
+    texts = [rng.integers(0, 256, size).astype(np.uint8) for size in sizes]
+    odds = np.exp(np.concatenate([votes(text, 0) + votes(text[::-1], 1)[::-1] for text in texts]).T + weights["bias"])
+    assert np.allclose(tagger.read_texts(np.concatenate(texts), np.cumsum([0, *sizes])), odds / odds.sum(0), atol=1e-5)
+
+
+def test_padding_changes_no_label():
+    tagger = ByteTagger(classes=2, hidden=4, rng=np.random.default_rng(0))
+    padded = np.array([[*b"abc", PADDING, PADDING]], np.uint8)
+    assert np.allclose(tagger.probabilities(padded.T)[:3, :, 0].T, tagger.read_texts(padded[0, :3], np.array([0, 3])))
+
+
 def test_the_two_layer_network():
     rng = np.random.default_rng(0)
     network = TwoLayerNetwork(inputs=6, hidden=4, rng=rng)
