@@ -16,7 +16,6 @@ _ARC_HEADERS = {
 }
 _HTTP_HEADERS = re.compile(rb"HTTP/\d.*?(?:\r?\n\r?\n|\Z)", re.DOTALL)
 _URI_MARKS = "%:/?#[]@!$&'()*+,;="
-_MAX_LINE_BYTES = 2**20
 _READ_BYTES = 2**24
 
 
@@ -61,7 +60,7 @@ def read_warc_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]
         if not line.startswith(b"WARC/"):
             raise ArchiveError(f"Record {number} doesn't begin with a WARC version.")
         fields, name = {}, ""
-        while field := stream.readline(_MAX_LINE_BYTES).decode(errors="replace").rstrip("\r\n"):
+        while field := stream.readline().decode(errors="replace").rstrip("\r\n"):
             if name and field[0] in " \t":
                 fields[name.lower()] += f" {field.strip()}"
             else:
@@ -95,7 +94,7 @@ def digest(content: bytes) -> str:
 
 
 def _record_starts(stream: BinaryIO) -> Iterator[bytes]:
-    while line := stream.readline(_MAX_LINE_BYTES):
+    while line := stream.readline():
         if not line.isspace():
             yield line
 

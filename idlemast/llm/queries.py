@@ -11,12 +11,14 @@ from idlemast.llm.host_rules import judge_documents
 from idlemast.llm.language import fit_language_model, identify_language
 from idlemast.llm.mixing import Mixture, plan_mix
 from idlemast.llm.packing import pack_documents
+from idlemast.llm.page_archives import archive_pages, page_records
 from idlemast.llm.quality import fit_quality_model, score_quality
 from idlemast.llm.simhash import near_duplicate_groups
 from idlemast.llm.style_tree import extract_main_text
 from idlemast.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls, page_links
 from idlemast.llm.vector_search import build_index, search
 from idlemast.sources.tables import Tables
+from idlemast.workspace import output_folder
 
 MIXTURE = Mixture(weights=(3, 1, 2), scale=1.5, max_epochs=2)
 TOKENIZER = "word_bpe_49k.json"
@@ -68,6 +70,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the pages, each repeated payload once, and describe every page's record as it is read back."""
+    folder = output_folder(spark, output_dir, "archived_pages")
+    return page_records(spark, archive_pages(Tables(spark, data_dir).read("pages"), folder, min_revisit_bytes=0))
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text measures, whether it is too short or repetitive, and whether it and its source pass."""
     return judge_documents(_documents(spark, data_dir), host="source").select(
