@@ -8,6 +8,10 @@ from idlemast.llm.batches import bounds_of, ranges
 
 _SATURATION = 1.2
 _LENGTH_WEIGHT = 0.75
+# A term that one in so many documents holds has its postings spread into a full row, as far as the cells reach.
+_DENSE_RARITY = 32
+_DENSE_CELLS = 2**24
+_CELLS_IN_CACHE = 2**17
 
 
 @dataclass(frozen=True)
@@ -34,27 +38,49 @@ def term_counts(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 class Shard:
-    """The postings of the documents whose token ids lie between ``bounds``."""
+    """The postings of the documents whose token ids lie between ``bounds``.
+
+    A query is a whole document, so it meets most postings of the common terms. Those are kept as rows with a cell for
+    every document, which add up many times faster than lists do. The form changes no score.
+    """
 
     def __init__(self, ids: np.ndarray, bounds: np.ndarray, corpus: CorpusStatistics) -> None:
         self.size = len(bounds) - 1
         docs, self._terms, counts = term_counts(ids, bounds)
         relative_length = np.diff(bounds) * (corpus.docs / corpus.tokens)
         damping = (_SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * relative_length)).astype(np.float32)
-        self._weights = corpus.rarity().take(self._terms) * counts * (_SATURATION + 1) / (counts + damping.take(docs))
+        weights = corpus.rarity().take(self._terms) * counts * (_SATURATION + 1) / (counts + damping.take(docs))
         self._doc_bounds = np.searchsorted(docs, np.arange(self.size + 1, dtype=docs.dtype))
-        by_term = self._terms.argsort(kind="stable")
-        self._posting_docs, self._posting_weights = docs.take(by_term), self._weights.take(by_term)
+
         self._posting_counts = np.bincount(self._terms)
+        common = np.argsort(-self._posting_counts, kind="stable")[: _DENSE_CELLS // self.size]
+        common = common[self._posting_counts[common] * _DENSE_RARITY >= self.size]
+        self._row_of = np.full(len(self._posting_counts), len(common), np.int32)
+        self._row_of[common], self._posting_counts[common] = np.arange(len(common)), 0
+        # One more row takes the postings of all rare terms, and is never read.
+        rows, spread = self._row_of.take(self._terms), np.zeros((len(common) + 1, self.size), np.float32)
+        spread[rows, docs] = weights
+        self._rows, self.candidates = spread[:-1], np.arange(self.size)
+
+        rare = np.flatnonzero(rows == len(common))
+        by_term = rare[self._terms[rare].argsort(kind="stable")]
+        self._posting_docs, self._posting_weights = docs.take(by_term), weights.take(by_term)
         self._posting_starts = bounds_of(self._posting_counts)
 
-    def scores(self, doc: int, query_terms: int) -> np.ndarray:
-        """Every document's BM25 score for the query that consists of the ``query_terms`` heaviest terms of ``doc``."""
-        own = slice(self._doc_bounds[doc], self._doc_bounds[doc + 1])
-        terms = self._terms[own]
-        if len(terms) > query_terms:
-            # The bits of a positive float sort as it does. The term below them settles ties.
-            heaviness = self._weights[own].view(np.int32).astype(np.int64) << 32 | terms
-            terms = np.sort(terms[heaviness.argpartition(-query_terms)[-query_terms:]])
+    def scores(self, doc: int) -> np.ndarray:
+        """By document, the BM25 score for the query of all terms of ``doc``. Only the ``candidates``' are whole."""
+        terms = self._terms[self._doc_bounds[doc] : self._doc_bounds[doc + 1]]
         postings = ranges(self._posting_starts.take(terms), self._posting_counts.take(terms))
-        return np.bincount(self._posting_docs.take(postings), self._posting_weights.take(postings), self.size)
+        scores = np.bincount(self._posting_docs.take(postings), self._posting_weights.take(postings), self.size)
+        rows, sums = self._row_of.take(terms), np.zeros(len(self.candidates), np.float32)
+        rows, step = rows[rows < len(self._rows)], _CELLS_IN_CACHE // (len(sums) + 1) + 1
+        for start in range(0, len(rows), step):
+            sums += self._rows.take(rows[start : start + step], axis=0).sum(0)
+        scores = scores.astype(np.float32)
+        scores[self.candidates] += sums
+        return scores
+
+    def retire(self, used: np.ndarray) -> None:
+        """Take the ``used`` documents out of the candidates, which makes later queries cheaper."""
+        remaining = np.flatnonzero(~used[self.candidates])
+        self._rows, self.candidates = self._rows.take(remaining, axis=1), self.candidates[remaining]

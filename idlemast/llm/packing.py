@@ -11,17 +11,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idlemast.llm.batches import binaries, bounds_of, flat_bytes, share, slices
 from idlemast.llm.bm25 import CorpusStatistics, Shard, term_counts
 from idlemast.llm.tokens import Encoder
+from idlemast.operators.keyed import look_up
+from idlemast.operators.ordered import with_place
 from idlemast.workspace import materialize
 
 _TOPICS = 2**16
 # Every pick looks at all of a shard's documents, so very short ones must not crowd into one shard.
 _SHARD_DOCS = 2**13
+_CROWDS_PER_SHARD = 16
 _SLICE_BYTES = 2**19
 _PIECES = "row bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
@@ -32,33 +35,35 @@ def pack_documents(
     end_id: int,
     sequence_length: int = 2048,
     shard_tokens: int = 2**22,
-    query_terms: int = 16,
 ) -> DataFrame:
     """Cut every whole ``text``, followed by ``end_id``, into pieces that fill sequences of ``sequence_length``.
 
     A piece has its ``doc_id``, the ``start`` and ``length`` of its tokens among the document's ``doc_tokens``, its
     ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian 32-bit integers. Sequence ids are unique
-    but not consecutive. A seed's query consists of its ``query_terms`` heaviest terms, and ties go to the smaller id.
+    but not consecutive. A seed's query consists of all its terms, and ties go to the smaller id. The sequences
+    depend on the rows alone, not on their order or partitions.
 
     A null or empty text is the one token ``end_id``. A document longer than a sequence spans several. Every row is
     packed, also if its id is null or repeats: ``row`` tells such rows apart, and rows of one id share a sequence
-    only when nothing else is left. Other columns are ignored. Executors need no copy of ``tokenizer_file``.
+    only when nothing else is left. Other columns are ignored, and an empty table gives no pieces. Executors need no
+    copy of ``tokenizer_file``.
     """
-    if min(sequence_length, shard_tokens, query_terms) < 1:
-        raise ValueError("The sequence length, the shard size and the number of query terms must be positive.")
+    if min(sequence_length, shard_tokens) < 1:
+        raise ValueError("The sequence length and the shard size must be positive.")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = Encoder(definition, end_id)
     dtype = encoder.dtype
     tokenized = materialize(_tokenized(docs, definition, end_id))
-    corpus = share(docs.sparkSession, _statistics(tokenized, dtype, encoder.vocabulary_size))
+    statistics = _statistics(tokenized, dtype, encoder.vocabulary_size)
+    corpus = share(docs.sparkSession, statistics)
 
     def pack_shard(members: pa.Table) -> pa.Table:
-        members = members.sort_by([("doc_id", "ascending"), ("row", "ascending")])
+        members = members.sort_by([(name, "ascending") for name in ("doc_id", "fingerprint", "row")])
         data, bounds = flat_bytes(members["ids"].combine_chunks())
         ids, bounds = data.view(dtype), bounds // dtype.itemsize
         names = members["doc_id"].combine_chunks().dictionary_encode().indices.to_numpy(zero_copy_only=False)
         shard = Shard(ids, bounds, corpus.value)
-        doc, start, length = np.array(list(fill(shard, np.diff(bounds), names, sequence_length, query_terms))).T
+        doc, start, length = np.array(list(fill(shard, np.diff(bounds), names, sequence_length))).T
         laid = bounds_of(length)
         runs = [ids[first : first + count] for first, count in zip((bounds[doc] + start).tolist(), length.tolist())]
         return pa.table(
@@ -93,14 +98,14 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def fill(
-    shard: Shard, sizes: np.ndarray, names: np.ndarray, sequence_length: int, query_terms: int
-) -> Iterator[tuple[int, int, int]]:
+def fill(shard: Shard, sizes: np.ndarray, names: np.ndarray, sequence_length: int) -> Iterator[tuple[int, int, int]]:
     """A shard's pieces as document, start and length, in the order in which they fill its sequences."""
     used = np.zeros(shard.size, bool)
     doc, room, scores = 0, sequence_length, None
-    for _ in range(shard.size):
+    for unused in reversed(range(shard.size)):
         used[doc] = True
+        if 4 * unused < 3 * len(shard.candidates):
+            shard.retire(used)
         start, size = 0, int(sizes[doc])
         while size - start >= room:
             yield doc, start, room
@@ -111,13 +116,13 @@ def fill(
         yield doc, start, size - start
         room -= size - start
         if scores is None:
-            scores = shard.scores(doc, query_terms)
+            scores = shard.scores(doc)
         scores[names == names[doc]] = -1
         doc = int(np.where(used, -2, scores).argmax())
 
 
 def _tokenized(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
-    """Per document its ``ids``, their number, its ``topic``, and a ``row`` that tells repeats apart."""
+    """Per document its ``ids``, their number, its ``topic``, a ``fingerprint``, and a ``row`` for each repeat."""
     shared = share(docs.sparkSession, definition)
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +137,8 @@ def _tokenized(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
 
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     schema = f"doc_id {dict(texts.dtypes)['doc_id']}, ids binary, tokens bigint, topic int"
-    return texts.mapInArrow(tokenize, schema).withColumn("row", F.monotonically_increasing_id())
+    identity = {"fingerprint": F.xxhash64("doc_id", "ids"), "row": F.monotonically_increasing_id()}
+    return texts.mapInArrow(tokenize, schema).withColumns(identity)
 
 
 def _topics(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -160,7 +166,7 @@ def _statistics(tokenized: DataFrame, dtype: np.dtype, vocabulary_size: int) ->
     terms, holders = partial.groupBy("term").sum("docs").toArrow().columns
     term_docs = np.zeros(vocabulary_size, np.int64)
     term_docs[terms.to_numpy()] = holders.to_numpy()
-    return CorpusStatistics(term_docs, *tokenized.agg(F.count("*"), F.sum("tokens")).first())
+    return CorpusStatistics(term_docs, *tokenized.agg(F.count("*"), F.zeroifnull(F.sum("tokens"))).first())
 
 
 def _sharded(tokenized: DataFrame, shard_tokens: int) -> DataFrame:
@@ -172,5 +178,18 @@ def _sharded(tokenized: DataFrame, shard_tokens: int) -> DataFrame:
     width = F.greatest("tokens", F.lit(shard_tokens // _SHARD_DOCS))
     topics = tokenized.groupBy("topic").agg(F.sum(width).alias("extent"))
     placed = topics.withColumn("origin", F.sum("extent").over(earlier) - F.col("extent"))
-    shard = F.expr(f"(origin + pmod(xxhash64(row), extent)) div {shard_tokens:d} AS shard")
-    return tokenized.join(F.broadcast(placed), "topic").select(shard, "doc_id", "row", "ids")
+    shard = F.expr(f"(origin + pmod(xxhash64(fingerprint, repeat), extent)) div {shard_tokens:d} AS shard")
+    numbered = _with_repeats(tokenized, width, shard_tokens // _CROWDS_PER_SHARD)
+    return numbered.join(F.broadcast(placed), "topic").select(shard, "doc_id", "fingerprint", "row", "ids")
+
+
+def _with_repeats(tokenized: DataFrame, width: Column, max_width: int) -> DataFrame:
+    """Add ``repeat``, which numbers equal rows that are together too wide to share a place. For others it is null."""
+    counted = tokenized.groupBy("fingerprint").agg(F.count("*").alias("repeats"), F.sum(width).alias("width"))
+    crowds = materialize(counted.where(f"repeats > 1 AND width > {max_width:d}").drop("width"))
+    unnumbered = F.lit(None).cast("bigint")
+    if crowds.isEmpty():
+        return tokenized.withColumn("repeat", unnumbered)
+    marked = look_up(tokenized, crowds, ["fingerprint"], ["row"])
+    numbered = with_place(marked.where("repeats > 1"), ["fingerprint"], ["row"]).select(*marked.columns, "place")
+    return marked.where("repeats IS NULL").withColumn("repeat", unnumbered).union(numbered)
