@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from idlemast.functions.dates import AsOf, display_date
 from idlemast.functions.text import quoted
 from idlemast.operators import enrich, proximity, vacancy
+from idlemast.operators.bloom import is_large, narrowed
 from idlemast.rules import DEFAULT_RULES, Rules
 from idlemast.schemas import ADDED_HEADERS, BACK_OFFICE_HEADERS, SITE_HEADERS, require_columns
+from idlemast.workspace import materialize
 
 # Site columns that only serve the rules.
 _RULE_COLUMNS = ("src_order", "status_of_progress", "site_cluster_name", "othvr_date", "display_on_web")
@@ -53,7 +55,8 @@ def vacancy_report(
     """One row per vacant tower with its time vacant, deals, need, removal status, finances and nearby carriers.
 
     Site columns that the library doesn't know pass through. All joins share the site number as their key, so
-    each input is shuffled once and the joins add no further shuffle.
+    each input is shuffled once. Most rows of the five added inputs belong to leased towers. So if any of them is too
+    large to broadcast, the vacant towers are stored first, and a Bloom filter of their keys thins it out at the scan.
     """
     return enriched_sites(inputs, as_of, rules, by).drop("site_name")
 
@@ -65,11 +68,16 @@ def enriched_sites(
     require_columns(inputs._asdict())
     report = vacancy.report_sites(inputs.sites, inputs.leases, as_of, rules, by)
     report = report.drop(*_RULE_COLUMNS, *BACK_OFFICE_HEADERS, "vacant_days")
-    report = enrich.with_open_deals(report, inputs.deals, rules, by)
-    report = enrich.with_carrier_need(report, inputs.needs, rules, by)
-    report = enrich.with_decommissioning(report, inputs.decom, by)
-    report = enrich.with_financials(report, inputs.financials, by=by)
-    return proximity.with_nearby_carriers(report, inputs.neighbors, rules, by)
+    added = [inputs.deals, inputs.needs, inputs.decom, inputs.financials, inputs.neighbors]
+    if any(map(is_large, added)):
+        report = materialize(report)
+        added = [narrowed(rows, report, [*by, "site_no"]) for rows in added]
+    deals, needs, decom, financials, neighbors = added
+    report = enrich.with_open_deals(report, deals, rules, by)
+    report = enrich.with_carrier_need(report, needs, rules, by)
+    report = enrich.with_decommissioning(report, decom, by)
+    report = enrich.with_financials(report, financials, by=by)
+    return proximity.with_nearby_carriers(report, neighbors, rules, by)
 
 
 def for_display(report: DataFrame) -> DataFrame:

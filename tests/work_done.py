@@ -7,8 +7,8 @@ from pyspark.sql import SparkSession
 
 
 @contextmanager
-def rows_made(spark: SparkSession, step: str) -> Iterator[list[int]]:
-    """After the block, the list holds the output rows of every step whose name contains ``step``."""
+def rows_made(spark: SparkSession, step: str, measure: str = "number of output rows") -> Iterator[list[int]]:
+    """After the block, the list holds that ``measure`` of every step whose name contains ``step``."""
     executions, counts = spark._jsparkSession.sharedState().statusStore(), []
     as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
     wait_for_metrics = spark._jsc.sc().listenerBus().waitUntilEmpty
@@ -23,5 +23,5 @@ def rows_made(spark: SparkSession, step: str) -> Iterator[list[int]]:
         values = dict(entry.split(" -> ", 1) for entry in shown if entry)
         for node in as_list(executions.planGraph(execution).allNodes()):
             for metric in as_list(node.metrics()) if step in node.name() else []:
-                if metric.name() == "number of output rows":
+                if metric.name() == measure:
                     counts.append(int(values.get(str(metric.accumulatorId()), "0").replace(",", "")))
