@@ -1,20 +1,23 @@
 """One-to-one moves of carriers from their high-rent structures to vacant towers, shortest moves first.
 
-Two things keep a crowded spot from yielding all its pairs. Of the towers or structures that share a point the
+Three things keep a crowded spot from yielding all its pairs. Of the towers or structures that share a point the
 earlier ones are always taken first, so points are matched with points, each with a place for every member, and the
-members are assigned by rank. And where distinct points are dense, the short moves are settled first, within a
-smaller radius, so that few points are left for the longer ones.
+members are assigned by rank. Where distinct points are dense, the short moves are settled first, within a smaller
+radius, so that few points are left for the longer ones. And a neighborhood that is crowded even then, as when a cloud
+of towers faces a cloud of structures, is matched by a closest-pair search that lists no pairs at all.
 """
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlemast.functions.geo import AXES, POSITION, has_position
+from idlemast.operators.closest_pairs import DECIMALS, match_closest
+from idlemast.operators.graph import connected_components
 from idlemast.operators.greedy import greedy_matching
 from idlemast.operators.grid import CELL, home_cells, located, pairs_within, search_cells, tile
-from idlemast.operators.keyed import first_per_key, salted_join
+from idlemast.operators.keyed import first_per_key, look_up, matching, salted_join
 from idlemast.operators.ordered import with_place
 from idlemast.operators.proximity import carrier_structures
 from idlemast.rules import DEFAULT_RULES, Rules
@@ -23,8 +26,6 @@ from idlemast.workspace import materialize, together
 # A pass narrows its radius, if it can, until the grid offers no more candidates than this for the average point.
 CANDIDATES_PER_POINT = 16
 
-# Distances are compared to so many decimals of a mile.
-_DECIMALS = 6
 _MOVES_PER_TASK = 100_000
 
 
@@ -44,33 +45,77 @@ def relocation_matching(vacant: DataFrame, structures: DataFrame, rules: Rules =
             partial(_stacks, offered, "left", "site_no"),
             partial(_stacks, movable, "right", "structure_order"),
         )
-        settled = _next_radius(towers, listings, settled, rules.radius_miles)
-        passes.append(materialize(_moves(towers, listings, settled, rules.radius_miles)))
+        settled, is_crowded = _next_radius(towers, listings, settled, rules.radius_miles)
+        settle = _moves_among_crowds if is_crowded else _moves
+        passes.append(materialize(settle(towers, listings, settled, rules.radius_miles)))
         offered = towers.join(passes[-1], ["owner", "site_no"], "left_anti").select(*offered.columns)
         movable = listings.join(passes[-1], "structure_order", "left_anti").select(*movable.columns)
     return reduce(DataFrame.union, passes)
 
 
-def _next_radius(towers: DataFrame, listings: DataFrame, settled: float, radius: float) -> float:
-    """The widest of ``radius``, its quarter and so on that has few candidates, but one beyond what is ``settled``."""
-    while radius / 4 > max(settled, 10**-_DECIMALS):
-        searching = search_cells(towers.where("left_rank = 1"), radius).selectExpr("owner", *CELL, "true AS is_tower")
-        homed = home_cells(listings.where("right_rank = 1"), radius).selectExpr("owner", *CELL, "false")
-        pairs = F.expr("count_if(is_tower) * count_if(NOT is_tower) AS pairs")
-        cubes = searching.union(homed).groupBy("owner", *CELL).agg(pairs, F.count("*").alias("points"))
-        if (cubes.where("pairs > 0").selectExpr("sum(pairs) / sum(points)").first()[0] or 0) <= CANDIDATES_PER_POINT:
-            break
+def _next_radius(towers: DataFrame, listings: DataFrame, settled: float, radius: float) -> tuple[float, bool]:
+    """The widest of ``radius``, its quarter and so on that has few candidates, but one beyond what is ``settled``.
+
+    Also tells whether it still has too many.
+    """
+    while True:
+        is_crowded = _loads(towers, listings, radius).select(_is_crowded()).first()[0]
+        if not is_crowded or radius / 4 <= max(settled, 10**-DECIMALS):
+            return radius, bool(is_crowded)
         radius /= 4
-    return radius
+
+
+def _loads(towers: DataFrame, listings: DataFrame, radius: float) -> DataFrame:
+    """Each owner's ``cube`` in which the grid would offer any ``pairs``, with the ``points`` that form them."""
+    searching = search_cells(towers.where("left_rank = 1"), radius).select(_cube(), F.lit(True).alias("is_tower"))
+    homed = home_cells(listings.where("right_rank = 1"), radius).select(_cube(), F.lit(False))
+    pairs = F.expr("count_if(is_tower) * count_if(NOT is_tower) AS pairs")
+    return searching.union(homed).groupBy("cube").agg(pairs, F.count("*").alias("points")).where("pairs > 0")
+
+
+def _is_crowded() -> Column:
+    return (F.sum("pairs") > CANDIDATES_PER_POINT * F.sum("points")).alias("is_crowded")
+
+
+def _cube() -> Column:
+    return F.xxhash64("owner", *CELL).alias("cube")
+
+
+def _moves_among_crowds(towers: DataFrame, listings: DataFrame, up_to: float, radius: float) -> DataFrame:
+    """Like ``_moves``, but the crowded neighborhoods are searched for their closest pairs.
+
+    A neighborhood consists of the cubes that towers' searches connect, so no move leads from one to another.
+    """
+
+    def at_home(members: DataFrame) -> DataFrame:
+        homed = home_cells(members, up_to).withColumnsRenamed({f"other_{axis}": axis for axis in POSITION})
+        return homed.select(*members.columns, _cube())
+
+    searching = located(search_cells(at_home(towers.where("left_rank = 1")).withColumnRenamed("cube", "a"), up_to))
+    edges = searching.groupBy("a", _cube().alias("b")).agg(F.min(tile(up_to)).alias("tile"))
+    neighborhoods = materialize(connected_components(edges).toDF("cube", "crowd"))
+    loads = _loads(towers, listings, up_to).join(neighborhoods, "cube").groupBy("crowd").agg(_is_crowded())
+    crowds = materialize(matching(neighborhoods, materialize(loads.where("is_crowded").select("crowd")), ["cube"]))
+
+    scattered, crowded = [], []
+    for members, side, key in ((towers, "left", "site_no"), (listings, "right", "structure_order")):
+        marked = look_up(at_home(members), crowds, ["cube"], [key])
+        scattered.append(marked.where("crowd IS NULL").select(*members.columns))
+        grouped = marked.where("crowd IS NOT NULL").withColumn("group", F.struct("owner", "crowd"))
+        crowded.append(grouped.select("group", F.col(key).alias(side), *POSITION))
+    steps = partial(_moves, *scattered, up_to, radius), partial(match_closest, *crowded, up_to, radius)
+    moves, closest = together(towers.sparkSession, *steps)
+    closest = closest.selectExpr("left AS site_no", "right AS structure_order", "distance")
+    return moves.union(closest.join(listings, "structure_order").select(*moves.columns))
 
 
 def _moves(towers: DataFrame, listings: DataFrame, up_to: float, radius: float) -> DataFrame:
     """The accepted pairs among those within ``radius`` whose rounded distance is at most that of ``up_to``."""
     offered = located(towers.where("left_rank = 1")).withColumn("tile", tile(up_to)).drop(*AXES)
     wanted = listings.where("right_rank = 1").drop("neighbor_no")
-    points = pairs_within(offered, wanted, min(up_to + 2 * 10**-_DECIMALS, radius), by=["owner"])
-    points = points.drop(*POSITION).withColumn("miles", F.round("distance", _DECIMALS))
-    points = materialize(points.where(F.col("miles") <= F.round(F.lit(up_to), _DECIMALS)))
+    points = pairs_within(offered, wanted, min(up_to + 2 * 10**-DECIMALS, radius), by=["owner"])
+    points = points.drop(*POSITION).withColumn("miles", F.round("distance", DECIMALS))
+    points = materialize(points.where(F.col("miles") <= F.round(F.lit(up_to), DECIMALS)))
     pairs = _unstack_ties(points, points, towers, "left", "right", "site_no")
     pairs = _unstack_ties(pairs, points, listings, "right", "left", "structure_order")
     # An owner has no space in it, so this names one owner's places on a stack of towers.

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from idlemast import catalog
-from idlemast.operators import greedy, grid, linkage, namesakes, nearest, proximity, relocation
+from idlemast.operators import closest_pairs, greedy, grid, linkage, namesakes, nearest, proximity, relocation
 from idlemast.operators.grid import pairs_within
 from idlemast.plans.geography import jobs
 from idlemast.rules import DEFAULT_RULES
@@ -224,6 +224,44 @@ def test_a_dense_spot_is_matched_short_moves_first(spark):
     assert 400 <= max(joined) < len(in_order) / 8
 
 
+def plain_moves(towers, structures) -> list[tuple]:
+    pairs = [(miles(a, b), str(a["id"]), b["id"]) for a, b in product(records_of(towers), records_of(structures))]
+    return match([pair[1:] for pair in sorted((round(length, 6), *ends) for length, *ends in pairs if length <= 0.5)])
+
+
+def test_two_facing_clouds_are_matched_without_their_pairs(spark):
+    def with_hamlet(cloud, seed: int):
+        return cloud.union(crowd(spark, 12, 0.02, seed).selectExpr("id + 5000", "latitude + 1", "longitude"))
+
+    towers = with_hamlet(crowd(spark, 600, 0.0005, 1), 3)
+    structures = crowd(spark, 800, 0.0005, 2).withColumn("latitude", F.col("latitude") + 0.004)
+    structures = with_hamlet(structures, 4).where("id % 4 > 0")
+    with rows_made(spark, "Join") as joined:
+        moves = relocation.relocation_matching(towers.withColumn("site_no", F.expr("string(id)")), listed(structures))
+    assert_rows(moves.select("site_no", "structure_order"), plain_moves(towers, structures))
+    assert 600 <= max(joined) < 30 * 600
+
+
+@pytest.mark.parametrize("per_task", [10_000, 280], ids=["in one task", "front by front"])
+def test_closest_pairs_are_exact_among_stacks_ties_and_points_out_of_reach(spark, monkeypatch, per_task):
+    monkeypatch.setattr(closest_pairs, "MEMBERS_PER_TASK", per_task)
+
+    def side(count: int, seed: int, north: float):
+        snapped = [f"if(id % 3 = 0, round({axis}, 3), {axis}) AS {axis}" for axis in ("latitude", "longitude")]
+        points = crowd(spark, count, 0.003, seed).selectExpr("id", *snapped)
+        return points.withColumn("latitude", F.col("latitude") + north)
+
+    towers, structures = side(200, 1, 0), side(180, 2, 0.0065)
+    left = towers.selectExpr("1 AS group", "string(id) AS left", "latitude", "longitude")
+    right = structures.selectExpr("1 AS group", "id AS right", "latitude", "longitude")
+    lonely = left.limit(3).withColumn("group", F.lit(2))
+    with rows_made(spark, "FlatMapGroupsInArrow") as per_pass:
+        found = closest_pairs.match_closest(left.union(lonely), right, 0.5, 0.5)
+    expected = plain_moves(towers, structures)
+    assert_rows(found.select("left", "right"), expected)
+    assert 60 < len(expected) < 180 and (max(per_pass) < len(expected)) == (per_task == 280)
+
+
 def test_long_names_with_equal_ends_are_matched_without_their_pairs(spark):
     name = "if(id % 9 = 0, 'x', '') || repeat('north tower ', 3) || sha(string(id div 2)) || repeat(' on the hill', 3)"
     towers = crowd(spark, 1000, 0, 1).selectExpr("id AS site_no", f"{name} AS site_name", "latitude", "longitude")
