@@ -1,18 +1,16 @@
 """Market, hold or remove: the choice for each vacant tower that gives the best expected cash flow."""
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idlemast.functions import predicates
-from idlemast.functions.money import AMOUNT
-from idlemast.models.leasing import HORIZON_MONTHS
-from idlemast.models.traits import plausible_height
 from idlemast.operators.ordered import with_running_sums
-from idlemast.rules import MAJOR_CARRIERS
+from idlemast.operators.sales import is_best_lead
+from idlemast.rules import DEFAULT_RULES, Rules
 from idlemast.schemas import OPERATING_EXPENSES
+from idlemast.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -20,117 +18,65 @@ class Assumptions:
     """What the tables don't tell. The defaults are rough figures that a planner should replace with their own.
 
     Attributes:
-        budget_share: Where no budget is given, the share of all worthwhile removals' cost that can be funded.
         horizon_months: How far ahead cash flows are counted.
-        yearly_discount: The continuous rate at which later cash counts for less.
         marketing_cost: The one-off cost of marketing a tower.
-        marketing_lift: How much marketing raises the rate at which tenants arrive.
-        lift_per_nearby_carrier: The further lift for each carrier that pays high rent nearby and could move.
-        removal_base_cost: Where no finished removal tells better, the cost of one before its height counts.
-        removal_cost_per_foot: The cost of a removal per foot of height.
-        removal_months: How long expenses go on after a removal is decided.
+        budget: The money for all removals.
+        budget_per_tower: Where no budget is given, what each vacant tower adds to it.
+        months_to_lease: How long it takes a marketed tower that finds a tenant to earn rent.
     """
 
-    budget_share: float = 0.5
-    horizon_months: int = 120
-    yearly_discount: float = 0.08
-    marketing_cost: float = 15_000
-    marketing_lift: float = 0.3
-    lift_per_nearby_carrier: float = 0.15
-    removal_base_cost: float = 15_000
-    removal_cost_per_foot: float = 100
-    removal_months: int = 9
+    horizon_months: int = 60
+    marketing_cost: float = 12_000
+    budget: float | None = None
+    budget_per_tower: float = 5_000
+    months_to_lease: int = 18
 
     def __post_init__(self) -> None:
-        if not self.yearly_discount > 0 or not self.removal_base_cost > 0:
-            raise ValueError("yearly_discount and removal_base_cost must be positive")
+        if min(self.horizon_months, self.marketing_cost, self.budget or 0, self.budget_per_tower) < 0:
+            raise ValueError("The horizon, the marketing cost and the budget can't be negative.")
 
 
-def typical_rent(leases: DataFrame) -> float:
-    """The median monthly rent of the active leases."""
-    return float(leases.where(predicates.is_active()).select(F.percentile_approx("monthly_rent", 0.5)).first()[0] or 0)
+def expected_rent(leases: DataFrame) -> float:
+    """The mean monthly rent of the active leases that pay any, or 0 if none does."""
+    paying = leases.where(predicates.is_active() & (F.col("monthly_rent") > 0))
+    return paying.selectExpr("coalesce(try_divide(double(sum(monthly_rent)), count(*)), 0D)").first()[0]
 
 
-def deal_prospects(deal_outcomes: DataFrame) -> DataFrame:
-    """For each tower with a deal in progress, the chance ``all_deals_fail``, from each deal's own ``win_chance``."""
-    in_progress = deal_outcomes.where("split = 'open'").groupBy("site_no")
-    return in_progress.agg(F.product(1 - F.col("win_chance")).alias("all_deals_fail"))
+def plan_actions(towers: DataFrame, rent: float, assumptions: Assumptions, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Choose an ``action`` for each report row, and give its ``gain`` over holding the tower as it is.
 
+    The rows also have their lease ``chance``, their removal's ``estimated_cost``, and ``estimated_expenses`` that stand
+    in for missing figures. Marketing wins ``rent`` by that chance, and a removal saves the expenses. A tower that is
+    gone already is held. One with a deal in progress, or that is among the best leads, is not ``removable``.
 
-def plan_actions(towers: DataFrame, rent: float, assumptions: Assumptions, budget: float | None = None) -> DataFrame:
-    """Choose an ``action`` for each report row, and give the ``reason``.
-
-    The rows also have their three-year lease ``chance`` and their ``estimated_expenses``, which stand in for
-    missing figures. ``all_deals_fail`` and the removal's ``estimated_cost`` may be null. A tenant pays ``rent``.
-
-    Each option is valued as discounted cash over the horizon. Removals that beat keeping the tower are funded in
-    order of gain per dollar until the next no longer fits, which misses the best possible total by less than one
-    tower's gain. A tower with a deal in progress is never removed unless it is gone already, and a removal that
-    is under way needs no new money.
-    """
-    valued = towers.withColumns(_option_values(rent, assumptions)).selectExpr(
-        "site_no",
-        "chance AS lease_chance",
-        "hold_value",
-        "market_value",
-        "remove_value",
-        "removal_cost",
-        "under_way",
-        "open_deals > 0 AS has_deal",
-        "remove_value - greatest(hold_value, market_value) AS removal_gain",
-    )
-    worthwhile = "removal_gain > 0 AND NOT has_deal AND NOT under_way"
-    best_first = [F.expr("try_divide(double(removal_gain), removal_cost)").desc(), "site_no"]
-    queued = with_running_sums(valued, [], best_first, {"asked": F.expr(f"if({worthwhile}, removal_cost, 0)")})
-    available = f"{assumptions.budget_share} * asked_total" if budget is None else f"double('{budget:f}')"
-    reason = f"""
-        CASE WHEN under_way THEN 'removal_under_way' WHEN has_deal THEN 'deal_in_progress'
-             WHEN {worthwhile} THEN if(asked <= {available}, 'removal_pays', 'over_budget') ELSE 'keeping_pays' END
-    """
-    action = """
-        CASE WHEN reason IN ('removal_under_way', 'removal_pays') THEN 'remove'
-             WHEN market_value > hold_value THEN 'market' ELSE 'hold' END
+    The removals that beat both other actions compete for the budget, by what they add per dollar, until the next no
+    longer fits. That misses the best possible total by less than that one removal's gain.
     """
-    return (
-        queued.withColumn("reason", F.expr(reason))
-        .withColumn("action", F.expr(action))
-        .selectExpr(
+    horizon, is_gone = assumptions.horizon_months, F.col("decom_project_status").eqNullSafe("Complete")
+    monthly_cost = F.coalesce(F.col(OPERATING_EXPENSES).cast("double"), "estimated_expenses")
+    marketing = F.col("chance") * rent * max(horizon - assumptions.months_to_lease, 0) - assumptions.marketing_cost
+    valued = materialize(
+        towers.select(
             "site_no",
-            "action",
-            "reason",
-            "lease_chance",
-            "hold_value",
-            "market_value",
-            "remove_value",
-            "CASE action WHEN 'remove' THEN remove_value ELSE greatest(hold_value, market_value) END AS planned_value",
-            "removal_cost",
-            "if(reason = 'removal_pays', removal_cost, 0) AS budget_used",
+            (~is_gone & (F.col("open_deals") == 0) & ~is_best_lead(rules)).alias("removable"),
+            F.col("chance").alias("lease_chance"),
+            F.lit(float(rent)).alias("expected_rent"),
+            monthly_cost.alias("monthly_cost"),
+            F.col("estimated_cost").alias("removal_cost"),
+            F.when(~is_gone & (marketing > 0), marketing).otherwise(0.0).alias("keeping_gain"),
+            (horizon * monthly_cost - F.col("estimated_cost")).alias("removal_gain"),
         )
     )
-
-
-def _option_values(rent: float, assumptions: Assumptions) -> dict[str, Column]:
-    """Tenants are taken to arrive at a steady rate and then to stay. A deal that is won starts paying at once."""
-    discount, months = assumptions.yearly_discount / 12, assumptions.horizon_months
-    annuity = -math.expm1(-discount * months) / discount
-    expenses = F.greatest(F.coalesce(F.col(OPERATING_EXPENSES).cast("double"), "estimated_expenses"), F.lit(0.0))
-    arrivals = F.expr(f"-log1p(-least(chance, 0.999)) / {HORIZON_MONTHS}")
-    all_deals_fail = F.expr("coalesce(all_deals_fail, 1)")
-    nearby = F.expr(" + ".join(f"int({carrier}_nearby IS NOT NULL)" for carrier in MAJOR_CARRIERS))
-    lift = 1 + assumptions.marketing_lift + assumptions.lift_per_nearby_carrier * nearby
-
-    def keeping(rate: Column) -> Column:
-        months_vacant = all_deals_fail * -F.expm1(-(discount + rate) * months) / (discount + rate)
-        return rent * (annuity - months_vacant) - expenses * annuity
-
-    under_way = predicates.is_being_removed() & F.expr("open_deals = 0 OR decom_project_status = 'Complete'")
-    assumed_cost = assumptions.removal_base_cost + assumptions.removal_cost_per_foot * plausible_height()
-    removal_cost = F.when(under_way, 0.0).otherwise(F.coalesce(F.nullifzero("estimated_cost"), assumed_cost))
-    months_left = F.expr(f"if(decom_project_status <=> 'Complete', 0, {assumptions.removal_months})")
-    values = {
-        "hold_value": keeping(arrivals),
-        "market_value": keeping(arrivals * lift) - assumptions.marketing_cost,
-        "remove_value": -removal_cost - expenses * months_left,
-    }
-    in_cents = {name: F.round(value, 2) for name, value in values.items()}
-    return {**in_cents, "removal_cost": removal_cost.cast(AMOUNT), "under_way": under_way}
+    budget = assumptions.budget_per_tower * valued.count() if assumptions.budget is None else assumptions.budget
+    competes = F.expr("removable AND removal_gain > keeping_gain") & (F.col("removal_cost") <= budget)
+    best_first = [F.expr("try_divide(removal_cost, removal_gain - keeping_gain)"), "site_no"]
+    # Costs are rounded up and summed exactly, so that the cut doesn't depend on the order of the additions.
+    asked = {"asked": F.ceil(F.col("removal_cost").cast("decimal(28, 9)"), 6)}
+    queue = with_running_sums(valued.where(competes), [], best_first, asked)
+    funded = queue.where(F.col("asked") <= budget).selectExpr("site_no", "true AS is_funded")
+    return valued.join(funded, "site_no", "left").selectExpr(
+        "site_no",
+        "CASE WHEN is_funded THEN 'remove' WHEN keeping_gain > 0 THEN 'market' ELSE 'hold' END AS action",
+        *("removable", "lease_chance", "expected_rent", "monthly_cost", "removal_cost"),
+        "if(is_funded, removal_gain, keeping_gain) AS gain",
+    )

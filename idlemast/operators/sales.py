@@ -1,6 +1,6 @@
 """Which vacant towers to offer to which carrier, and whether the need scores deserve to be trusted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlemast.functions.predicates import shows_need
@@ -35,6 +35,15 @@ def leasing_leads(report: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return ranked.select("carrier", "site_no", "tier", "place", "has_need", "nearby_name", OPERATING_EXPENSES)
 
 
+def is_best_lead(rules: Rules = DEFAULT_RULES) -> Column:
+    """A report tower is in tier 1 of some carrier's ``leasing_leads``."""
+    signs = [
+        shows_need(f"{carrier}_need", rules) & F.expr(f"{carrier}_nearby IS NOT NULL AND NOT {carrier}_deal")
+        for carrier in MAJOR_CARRIERS
+    ]
+    return F.greatest(*signs)
+
+
 def deal_win_rate_by_need(deals: DataFrame, needs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per major carrier, how often closed deals were won on towers that it was said to need, and on others."""
     status = F.col("deal_status")

@@ -9,14 +9,12 @@ from idlemast.operators import report
 from idlemast.plans import EXPORT_DAY
 from idlemast.plans.inputs import report_inputs, vacant_towers
 from idlemast.rules import DEFAULT_RULES, Rules
-from idlemast.sources import folders
 from idlemast.sources.outputs import publish
 from idlemast.sources.tables import Tables
 from idlemast.workspace import output_folder, together
 
 _HISTORY_START = date(2014, 1, 1)
 _FIRST_TEST_DEAL = date(2023, 1, 1)
-_DEFAULT_ASSUMPTIONS = disposition.Assumptions()
 
 
 def lease_likelihood(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY) -> DataFrame:
@@ -83,30 +81,25 @@ def lease_or_remove_plan(
     data_dir: str,
     as_of: date = EXPORT_DAY,
     rules: Rules = DEFAULT_RULES,
+    horizon_months: int = disposition.Assumptions.horizon_months,
+    marketing_cost: float = disposition.Assumptions.marketing_cost,
     budget: float | None = None,
-    assumptions: disposition.Assumptions = _DEFAULT_ASSUMPTIONS,
 ) -> DataFrame:
     """For every vacant tower, whether to market, hold or remove it, within a budget for removals.
 
-    Each tower is valued with its own learned lease chance, deal chances, expenses and cost of removal. Without the
-    table ``decom_costs``, that cost follows from the assumptions.
+    Each tower is valued with its own learned lease chance, expenses and cost of removal. Unless it is given, the
+    budget is 5,000 for each vacant tower.
     """
-    tables, inputs = Tables(spark, data_dir), report_inputs(spark, data_dir)
-
-    def removal_costs() -> DataFrame:
-        if folders.exists(spark, tables.path("decom_costs")):
-            return expenses.removal_cost_estimates(inputs.sites, tables.decom_costs)
-        return inputs.sites.selectExpr("site_no", "0D AS estimated_cost").where("false")
-
-    rent, towers, deals, *estimates = together(
+    assumptions = disposition.Assumptions(horizon_months, marketing_cost, budget)
+    inputs = report_inputs(spark, data_dir)
+    rent, towers, *estimates = together(
         spark,
-        lambda: disposition.typical_rent(inputs.leases),
+        lambda: disposition.expected_rent(inputs.leases),
         lambda: report.vacancy_report(inputs, as_of, rules),
-        lambda: leasing.deal_outcomes(inputs.deals, inputs.sites, inputs.needs, as_of, rules),
         lambda: leasing.lease_chances(inputs.sites, inputs.leases, inputs.needs, as_of),
         lambda: expenses.expense_estimates(inputs.sites, inputs.financials),
-        removal_costs,
+        lambda: expenses.removal_cost_estimates(inputs.sites, Tables(spark, data_dir).decom_costs),
     )
-    for estimate in [disposition.deal_prospects(deals), *estimates]:
+    for estimate in estimates:
         towers = towers.join(estimate, "site_no", "left")
-    return disposition.plan_actions(towers, rent, assumptions, budget)
+    return disposition.plan_actions(towers, rent, assumptions, rules)

@@ -212,32 +212,50 @@ def test_need_scores_cover_every_tower_and_predict_held_out_ones(spark, sample_t
     assert_rows(enriched.select("site_no", "carriers_with_need"), in_need.items())
 
 
-@pytest.mark.parametrize(("tables", "budget"), [("sample_tables", 500_000), ("odd_tables", 100_000), ("odd_tables", 0)])
+@pytest.mark.parametrize(("tables", "budget"), [("sample_tables", None), ("odd_tables", 100_000), ("odd_tables", 0)])
 def test_the_plan_spends_its_budget_on_the_best_removals(request, spark, tables, budget):
     folder = request.getfixturevalue(tables)
     plan = frame_of(jobs.lease_or_remove_plan(spark, folder, budget=budget))
     report = run_sql(catalog.specification("vacancy_report"), folder).to_pandas()
+    leads = run_sql(catalog.specification("leasing_leads"), folder).to_pandas()
     assert sorted(plan.site_no) == sorted(report.site_no) and not plan.isna().any(axis=None)
-    plan = plan.merge(report[["site_no", "open_deals"]]).astype({"removal_cost": float, "budget_used": float})
-    plan["yield"] = (plan.remove_value - plan[["hold_value", "market_value"]].max(axis=1)) / plan.removal_cost
-    funded, waiting = plan[plan.budget_used > 0], plan[plan.reason == "over_budget"]
-    assert (funded.action == "remove").all() and (funded.open_deals == 0).all()
-    assert (funded["yield"] >= waiting["yield"].max()).all() and (waiting["yield"] > 0).all()
-    assert budget - waiting.removal_cost.max() < funded.budget_used.sum() <= budget
-    kept = plan[plan.action != "remove"]
-    assert ((kept.action == "market") == (kept.market_value > kept.hold_value)).all()
+    plan = plan.merge(report[["site_no", "open_deals", "decom_project_status"]])
+    gone, best_lead = plan.decom_project_status == "Complete", plan.site_no.isin(leads.site_no[leads.tier == 1])
+    assert (plan.removable == ~(gone | best_lead | (plan.open_deals > 0))).all()
+
+    budget = 5000 * len(plan) if budget is None else budget
+    marketing = (plan.lease_chance * plan.expected_rent * 42 - 12_000).clip(lower=0).where(~gone, 0)
+    removal, removed = 60 * plan.monthly_cost - plan.removal_cost, plan.action == "remove"
+    assert np.allclose(plan.gain, removal.where(removed, marketing))
+    assert ((plan.action == "market") == (~removed & (marketing > 0))).all()
+    permitted = plan.removable & (removal > marketing) & (plan.removal_cost <= budget)
+    assert permitted[removed].all() and plan.removal_cost[removed].sum() <= budget
+
+    # No plan can beat one that may also fund a part of a removal.
+    added, best_possible = (removal - marketing)[permitted], marketing.sum()
+    for tower in (plan.removal_cost[permitted] / added).sort_values().index:
+        share = min(budget / plan.removal_cost[tower], 1) if plan.removal_cost[tower] else 1
+        best_possible, budget = best_possible + share * added[tower], budget - share * plan.removal_cost[tower]
+    assert plan.gain.sum() >= best_possible - max(added, default=0) - 1e-6
 
 
 def test_the_plan_values_each_tower_by_its_own_estimates(spark, tmp_path):
     states = {"dear": 3000, "cheap": 300}
     known = [(f"{state}{n}", state, cost) for state, cost in states.items() for n in range(60)]
+    rents = [("Yes", 900), ("Yes", 900), ("Yes", 1200), ("Yes", 0), ("Yes", None), ("yes", 50)]
     tables = {
         "sites": [{"site_no": name, "state": state} for name, state, _ in known]
         + [vacant_tower(name, state=state) for name, state in [("dear", "dear"), ("cheap", "cheap"), ("gone", "dear")]],
+        "leases": [{"is_active": flag, "monthly_rent": rent} for flag, rent in rents],
         "financials": [{"site_no": name, OPERATING_EXPENSES: cost} for name, _, cost in known],
         "decom_costs": [{"site_no": name, "total_cost": 10 * cost} for name, _, cost in known],
         "decom": [{"site_no": "gone", "decom_project_status": "Complete"}],
     }
-    plan = frame_of(jobs.lease_or_remove_plan(spark, write_tables(tmp_path, dict.fromkeys(SCHEMAS, []) | tables)))
-    expected = {"dear": -19 * 3000, "cheap": -19 * 300, "gone": 0}
-    assert dict(zip(plan.site_no, plan.remove_value)) == pytest.approx(expected, rel=0.05)
+    folder = write_tables(tmp_path, dict.fromkeys(SCHEMAS, []) | tables)
+    plan = frame_of(jobs.lease_or_remove_plan(spark, folder, horizon_months=30, marketing_cost=50_000))
+    plan = plan.set_index("site_no")
+    assert set(plan.expected_rent) == {1000}
+    assert dict(plan.action) == {"dear": "hold", "cheap": "remove", "gone": "hold"}
+    assert dict(plan.monthly_cost) == pytest.approx({"dear": 3000, "cheap": 300, "gone": 3000}, rel=0.05)
+    assert dict(plan.removal_cost) == pytest.approx({"dear": 30_000, "cheap": 3000, "gone": 30_000}, rel=0.05)
+    assert dict(plan.gain) == pytest.approx({"dear": 0, "cheap": 20 * 300, "gone": 0}, rel=0.05)
