@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 AsOf = date | Column
 
-# The forms in which exports write a date: ISO, or month first with a 24-hour or a 12-hour clock.
+# The forms in which exports write a date: ISO, or with slashes and a 24-hour or a 12-hour clock.
 _YEAR = r"(?!0000)\d{4}"
 _MINUTES = r":[0-5]\d(:[0-5]\d)?"
 _ISO_FORM = rf"{_YEAR}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
-_MONTH_FIRST_FORM = rf"\d\d?/\d\d?/{_YEAR}( ([01]?\d|2[0-3]){_MINUTES}| (0?[1-9]|1[0-2]){_MINUTES} [AP]M)?"
+_SLASH_FORM = rf"\d\d?/\d\d?/{_YEAR}( ([01]?\d|2[0-3]){_MINUTES}| (0?[1-9]|1[0-2]){_MINUTES} [AP]M)?"
 
+# Day 0 of a spreadsheet in its usual date system, and in that of 1904.
 _SERIAL_EPOCH = date(1899, 12, 30)
+_EPOCH_OF_1904 = date(1904, 1, 1)
 _SECONDS_PER_DAY = 86_400
 
 
@@ -33,14 +35,14 @@ def lookback_cutoff(as_of: AsOf, months: int) -> Column:
     return F.add_months(F.lit(as_of), -months).cast("timestamp_ntz")
 
 
-def parse_mixed_date(raw: Column) -> Column:
+def parse_mixed_date(raw: Column, day_first: bool = False) -> Column:
     """Read text as a timestamp, each value in its own form. Anything but a real date in a known form gives null."""
     text = F.trim(raw)
-    year_first = F.regexp_replace(text, r"\A(\d+)/(\d+)/(\d+)( [\d:]+)?.*", "$3-$1-$2$4")
+    year_first = F.regexp_replace(text, r"\A(\d+)/(\d+)/(\d+)( [\d:]+)?.*", "$3-$2-$1$4" if day_first else "$3-$1-$2$4")
     # On a 12-hour clock PM adds half a day, and the hour 12 stands for 0.
     half_days = text.endswith("PM").cast("int") - text.like("% 12:%M").cast("int")
     moment = year_first.try_cast("timestamp_ntz") + half_days * F.expr("INTERVAL 12 HOURS")
-    return F.when(text.rlike(rf"\A({_ISO_FORM}|{_MONTH_FIRST_FORM})\z"), moment)
+    return F.when(text.rlike(rf"\A({_ISO_FORM}|{_SLASH_FORM})\z"), moment)
 
 
 def parse_outcome(raw: Column, parsed: Column) -> Column:
@@ -48,9 +50,10 @@ def parse_outcome(raw: Column, parsed: Column) -> Column:
     return F.when(parsed.isNotNull(), "parsed").when(F.trim(raw) != "", "unreadable").otherwise("missing")
 
 
-def from_serial_days(days: Column) -> Column:
+def from_serial_days(days: Column, date_system: int | Column = 1900) -> Column:
     """A spreadsheet's day number as a timestamp, to the nearest second. Null outside the years 1 to 9999."""
-    seconds = F.round(days * _SECONDS_PER_DAY)
+    head_start = F.when(F.lit(date_system) == 1904, (_EPOCH_OF_1904 - _SERIAL_EPOCH).days).otherwise(0)
+    seconds = F.round(days * _SECONDS_PER_DAY) + head_start * _SECONDS_PER_DAY
     earliest = (date.min - _SERIAL_EPOCH).days * _SECONDS_PER_DAY
     latest = ((date.max - _SERIAL_EPOCH).days + 1) * _SECONDS_PER_DAY - 1
     elapsed = F.when(seconds.between(earliest, latest), seconds).cast("bigint") * F.expr("INTERVAL 1 SECOND")

@@ -48,6 +48,25 @@ def report_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
     return changed.select("site_no", change, F.expr("inline(array(coalesce(before, after)))"))
 
 
+def series_changes(reports: DataFrame, days: Sequence[date]) -> DataFrame:
+    """``report_changes`` from each of the days to the next, for reports that have ``as_of``, with both days.
+
+    A tower has one row per day at most, so a window over its rows shows where it enters and where it leaves.
+    """
+    tower, calendar = Window.partitionBy("site_no").orderBy("place"), F.lit(sorted(days))
+    place, others = F.col("place"), [name for name in reports.columns if name not in ("as_of", "site_no")]
+    placed = reports.withColumn("place", place_among("as_of", days).cast("int")).withColumns(
+        {
+            "enters": F.lag(place, 1, 0).over(tower) < place - 1,
+            "leaves": F.lead(place, 1, len(days) + 1).over(tower) > place + 1,
+        }
+    )
+    events = f"stack(2, enters, '{BECAME_VACANT}', place, leaves, '{NO_LONGER_VACANT}', place + 1)"
+    changed = placed.selectExpr("*", f"{events} AS (happens, change, newer)").where("happens")
+    newer, older = (F.element_at(calendar, F.col("newer") - back) for back in (0, 1))
+    return changed.select(newer.alias("as_of"), older.alias("previous_as_of"), "site_no", "change", *others)
+
+
 def change_reasons(previous: DataFrame, current: DataFrame) -> DataFrame:
     """The changes between two results of ``exclusion_reasons``, each with what keeps the tower out on one side."""
     before = previous.selectExpr("site_no", "outcome AS before")

@@ -9,9 +9,10 @@ from idlemast.plans import EXPORT_DAY
 from idlemast.plans.exports.portfolios import PortfolioReports
 from idlemast.rules import DEFAULT_RULES, Rules
 from idlemast.sources import export_kinds, exports, landing
+from idlemast.sources.date_conventions import DATED_KINDS, DateConventions
 from idlemast.sources.export_kinds import ExportKind
 from idlemast.sources.outputs import publish, quarantine
-from idlemast.workspace import materialize, output_folder, together
+from idlemast.workspace import output_folder, together
 
 
 def dated_snapshot(
@@ -33,9 +34,13 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = EXPORT_DAY
 ) -> DataFrame:
-    """Check that every file opens and has its kind's headers, and list the failures under ``rejected_files``."""
+    """Check that every file opens and has its kind's headers, and list the failures under ``rejected_files``.
+
+    The table ``checked_files`` also gives each good workbook's ``date_system``, since one of 1904 needs inferred dates.
+    """
     output = output_folder(spark, output_dir, "export_validation")
     checked = publish(exports.validate(landing.read_landing(spark, data_dir)), output, "checked_files", as_of)
+    checked = checked.drop("date_system")
     publish(checked.where("status NOT IN ('ok', 'ignored')").drop("data_rows"), output, "rejected_files/all", as_of)
     return checked
 
@@ -89,6 +94,18 @@ def scan_need_csv_latin1(
     return _scan(spark, data_dir, output_dir, as_of, export_kinds.NEEDS)
 
 
+def infer_export_dates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = EXPORT_DAY
+) -> DataFrame:
+    """Read every date of the tower, lease and removal exports in its file's own convention, and say how sure that is.
+
+    The files that count days from 1904 or write the day first are listed under ``date_conventions``.
+    """
+    conventions = DateConventions(exports.decode(landing.read_landing(spark, data_dir), DATED_KINDS), DATED_KINDS)
+    publish(conventions.unusual_files(), output_folder(spark, output_dir, "export_dates"), "date_conventions", as_of)
+    return conventions.cells()
+
+
 def vacancy_report_from_exports(
     spark: SparkSession,
     data_dir: str,
@@ -96,6 +113,7 @@ def vacancy_report_from_exports(
     as_of: date = EXPORT_DAY,
     fallback_day: date | None = None,
     rules: Rules = DEFAULT_RULES,
+    infer_dates: bool = False,
 ) -> DataFrame:
     """Publish the report of every download folder straight from its raw exports, all folders in one plan.
 
@@ -103,8 +121,10 @@ def vacancy_report_from_exports(
     ``rejected_folders`` and gets no report. Each of the others gets its own report under ``folder_reports``, a
     readable one under ``folder_displays`` and a request to send under ``folder_requests``. The table
     ``folder_paths`` leads from a folder's name to all three. Files that aren't chosen are never opened.
+
+    Dates are read month first and counted from 1900, or with ``infer_dates`` as ``infer_export_dates`` does.
     """
-    reports = _portfolio_reports(spark, data_dir, output_dir, as_of, fallback_day, rules)
+    reports = _portfolio_reports(spark, data_dir, output_dir, as_of, fallback_day, rules, infer_dates)
     paths = [partial(reports.write_paths, form) for form in ("report", "display", "request")]
     return together(spark, reports.write_reports, reports.write_displays, reports.write_requests, *paths)[0]
 
@@ -116,22 +136,29 @@ def readable_report_from_exports(
     as_of: date = EXPORT_DAY,
     fallback_day: date | None = None,
     rules: Rules = DEFAULT_RULES,
+    infer_dates: bool = False,
 ) -> DataFrame:
     """Write only the report that people open: a CSV export per folder, with its tower list's own extra columns.
 
     Exports go to ``folder_displays/<MM-dd-yy>``, and ``folder_paths`` leads from a folder's name to its own.
     Returns a proof sheet read back from the files.
     """
-    reports = _portfolio_reports(spark, data_dir, output_dir, as_of, fallback_day, rules)
+    reports = _portfolio_reports(spark, data_dir, output_dir, as_of, fallback_day, rules, infer_dates)
     together(spark, reports.write_displays, partial(reports.write_paths, "display"))
     return reports.proof_sheet()
 
 
 def _portfolio_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None, as_of: date, fallback_day: date | None, rules: Rules
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    as_of: date,
+    fallback_day: date | None,
+    rules: Rules,
+    infer_dates: bool,
 ) -> PortfolioReports:
-    output = output_folder(spark, output_dir, "folder_reports")
-    return PortfolioReports(landing.read_landing(spark, data_dir), output, as_of, _fallback(as_of, fallback_day), rules)
+    files, output = landing.read_landing(spark, data_dir), output_folder(spark, output_dir, "folder_reports")
+    return PortfolioReports(files, output, as_of, _fallback(as_of, fallback_day), rules, infer_dates)
 
 
 def _fallback(as_of: date, fallback_day: date | None) -> date:
@@ -141,7 +168,7 @@ def _fallback(as_of: date, fallback_day: date | None) -> date:
 def _scan(spark: SparkSession, data_dir: str, output_dir: str | None, as_of: date, kind: ExportKind) -> DataFrame:
     """Open each file of one kind once; list the broken files, quarantine the bad rows, return the typed rows."""
     output = output_folder(spark, output_dir, f"scan_{kind.name}")
-    decoded = materialize(exports.decode(landing.read_landing(spark, data_dir), [kind]))
+    decoded = exports.decode(landing.read_landing(spark, data_dir), [kind])
     steps = [
         lambda: exports.typed_rows(decoded, kind),
         lambda: publish(exports.rejected_files(decoded), output, f"rejected_files/{kind.name}", as_of),

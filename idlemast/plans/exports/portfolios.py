@@ -1,7 +1,6 @@
 """The reports of all download folders, computed from their raw exports in one plan."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +11,11 @@ from idlemast.rules import Rules
 from idlemast.schemas import ADDED_HEADERS, SITE_HEADERS
 from idlemast.sources import exports, landing
 from idlemast.sources.csv_files import write_csv
+from idlemast.sources.date_conventions import DateConventions
 from idlemast.sources.export_kinds import KINDS, SITES, ExportKind
 from idlemast.sources.folder_outputs import KEY, by_folder, folder_key, long_folders, read_sheets, write_sheets
-from idlemast.sources.outputs import display_stamp, publish, replacing, request_stamp
-from idlemast.workspace import materialize, together
+from idlemast.sources.outputs import display_stamp, publish, request_stamp, staged
+from idlemast.workspace import materialize
 
 # The required site columns that the readers of a report see.
 _SHOWN_SITE_COLUMNS = ("site_no", "date_start", "latitude", "longitude", "acquisition_name")
@@ -24,10 +24,13 @@ _SHOWN_SITE_COLUMNS = ("site_no", "date_start", "latitude", "longitude", "acquis
 class PortfolioReports:
     """Chooses and opens each folder's exports, lists the ``rejected_folders``, and computes the others' reports.
 
-    The methods write those reports in their three forms, each folder's under its own key.
+    The methods write those reports in their three forms, each folder's under its own key. With ``infer_dates`` each
+    file's dates are read in its own convention, and the unusual files are listed under ``date_conventions``.
     """
 
-    def __init__(self, files: DataFrame, output_dir: str, as_of: date, fallback_day: date, rules: Rules) -> None:
+    def __init__(
+        self, files: DataFrame, output_dir: str, as_of: date, fallback_day: date, rules: Rules, infer_dates: bool
+    ) -> None:
         self._output_dir, self._as_of, self._rules = output_dir, as_of, rules
         self._names = {
             "report": f"folder_reports/as_of={as_of}",
@@ -35,10 +38,12 @@ class PortfolioReports:
             "request": f"folder_requests/{request_stamp(as_of)}",
         }
         any_fallback = F.expr("bool_or(is_fallback) OVER (PARTITION BY folder) AS used_fallback")
-        chosen = landing.chosen_exports(files, as_of, fallback_day)
-        opened = exports.decode(files, chosen=chosen.select("file_id", any_fallback))
-        steps = partial(materialize, opened, partition_by=["kind"]), partial(materialize, chosen)
-        decoded, chosen = together(files.sparkSession, *steps)
+        chosen = materialize(landing.chosen_exports(files, as_of, fallback_day).select("*", any_fallback))
+        decoded = exports.decode(files, chosen=chosen.select("file_id", "used_fallback"))
+        if infer_dates:
+            conventions = DateConventions(decoded)
+            publish(conventions.unusual_files(), output_dir, "date_conventions", as_of)
+            decoded = materialize(conventions.reread(), partition_by=["kind"])
         rejected = publish(_rejections(chosen, decoded), output_dir, "rejected_folders", as_of)
         # Every row of a report starts from a tower list, so no other input needs this join.
         tower_lists = decoded.where(F.col("kind") == SITES.name).join(rejected, "folder", "left_anti")
@@ -56,8 +61,8 @@ class PortfolioReports:
         reports = self._rows.withColumn("extra_columns", _extra_columns()).selectExpr(
             *leading.split(", "), f"* EXCEPT ({leading}, site_name, headers, other_cells)"
         )
-        path = f"{self._output_dir}/{self._names['report']}"
-        replacing(by_folder(reports, "site_no"), [KEY]).parquet(path)
+        with staged(reports.sparkSession, self._output_dir, self._names["report"]) as staging:
+            by_folder(reports, "site_no").write.partitionBy(KEY).parquet(staging)
         return reports.drop("extra_columns")
 
     def write_requests(self) -> None:
@@ -76,8 +81,8 @@ class PortfolioReports:
         by_header = F.explode(F.array(F.map_concat(shown, _extra_columns()))).alias("by_header")
         rows = self._rows.select("folder", "site_no", _header(), by_header)
         cells = F.expr("transform(header, name -> by_header[name]) AS cells")
-        path = f"{self._output_dir}/{self._names['display']}"
-        write_sheets(self._headers, rows.select("folder", "site_no", cells), long_ones, path)
+        with staged(rows.sparkSession, self._output_dir, self._names["display"]) as staging:
+            write_sheets(self._headers, rows.select("folder", "site_no", cells), long_ones, staging)
 
     def proof_sheet(self) -> DataFrame:
         """From the written displays: each row's place, header row and extra cells, and a few of its columns."""
@@ -118,11 +123,12 @@ def _report_input(decoded: DataFrame, kind: ExportKind) -> DataFrame:
 
 def _rejections(chosen: DataFrame, decoded: DataFrame) -> DataFrame:
     """One row for each folder and kind of export that stands in the way of a report."""
-    bad_rows = F.expr("sum(int(bad_value)) FILTER (WHERE row_no IS NOT NULL) AS bad_rows")
-    opened = decoded.groupBy("file_id", "status", "missing_headers").agg(bad_rows)
+    flawed = decoded.where("bad_value").groupBy("file_id").agg(F.count("*").alias("bad_rows"))
+    opened = exports.verdicts(decoded).select("file_id", "status", "missing_headers")
     reason = "CASE WHEN file_id IS NULL THEN 'no_file' WHEN bad_rows > 0 THEN 'bad_value' ELSE status END AS reason"
     return (
         chosen.join(opened, "file_id", "left")
+        .join(flawed, "file_id", "left")
         .selectExpr("folder", "kind", "file_name", reason, "missing_headers", "bad_rows")
         .where("reason <> 'ok'")
     )

@@ -2,19 +2,17 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlemast.masters import LeaseHistory, LeaseTable, SiteMaster, VacancyTable
-from idlemast.operators import archive, changes, vacancy
+from idlemast.operators import archive, changes, drift, vacancy
 from idlemast.plans import EXPORT_DAY
-from idlemast.plans.history.published import compare_reports
+from idlemast.plans.history.published import HISTORY, compare_series, publish_history
 from idlemast.plans.inputs import vacant_durations
 from idlemast.rules import DEFAULT_RULES, Rules
-from idlemast.sources.outputs import publish_days, published_days, quarantine, require_same_rules
+from idlemast.sources.outputs import published_days, quarantine, require_same_rules
 from idlemast.sources.tables import Tables
 from idlemast.workspace import output_folder, together
 
@@ -64,13 +62,13 @@ def report_backfill(
     other rules is refused.
     """
     tables = Tables(spark, data_dir)
-    output, name = output_folder(spark, output_dir, "report_backfill"), "vacancy_history"
-    require_same_rules(spark, f"{output}/{name}", rules)
-    finished = published_days(spark, output, name) - set(redo)
+    output = output_folder(spark, output_dir, "report_backfill")
+    require_same_rules(spark, f"{output}/{HISTORY}", rules)
+    finished = published_days(spark, output, HISTORY) - set(redo)
     history = _history(tables, as_of, rules)
     if missing := [day for day in _report_dates(tables, as_of) if day not in finished]:
-        publish_days(history.where(F.col("as_of").isin(*missing)), output, name, missing)
-    return spark.read.schema(history.schema).parquet(f"{output}/{name}").select(*history.columns)
+        publish_history(history, output, missing)
+    return spark.read.schema(history.schema).parquet(f"{output}/{HISTORY}").select(*history.columns)
 
 
 def published_report_changes(
@@ -85,13 +83,8 @@ def published_report_changes(
     The lists go to ``report_changes``. To compare any two published days, use ``compare_reports``.
     """
     output = output_folder(spark, output_dir, "report_changes")
-    history = report_backfill(spark, data_dir, output, as_of, rules)
-    no_changes = history.where("false").selectExpr(
-        "as_of", "as_of AS previous_as_of", "site_no", "'' AS change", "vacancy_status", "vacant_since", "vacant_months"
-    )
-    days = sorted(published_days(spark, output, "vacancy_history"))
-    lists = together(spark, *[partial(compare_reports, spark, output, *pair, output) for pair in pairwise(days)])
-    return reduce(DataFrame.unionByName, lists, no_changes)
+    report_backfill(spark, data_dir, output, as_of, rules)
+    return compare_series(spark, output, sorted(published_days(spark, output, HISTORY)))
 
 
 def vacancy_roll_forward(
@@ -117,6 +110,20 @@ def lease_export_diff(spark: SparkSession, data_dir: str, as_of: date = EXPORT_D
     return archive.lease_export_diff(previous, tables.leases)
 
 
+def export_drift_check(
+    spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY, tolerance: float = 0.04
+) -> DataFrame:
+    """Profile every tower and lease export against the one before, to catch a cut-off or recoded download."""
+    tables = Tables(spark, data_dir)
+    days = _report_dates(tables, as_of)
+
+    def checked(name: str) -> DataFrame:
+        exports = archive.export_series(tables.read(f"past_{name}"), tables.read(name), as_of)
+        return drift.export_drift(exports, days, tolerance).select(F.lit(name).alias("table_name"), "*")
+
+    return DataFrame.union(*together(spark, lambda: checked("sites"), lambda: checked("leases")))
+
+
 def late_reported_terminations(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY) -> DataFrame:
     """The terminations that were entered after the fact, and so hid vacant towers from earlier reports."""
     tables = Tables(spark, data_dir)

@@ -1,18 +1,48 @@
-"""Comparing reports that are already published, without the exports behind them."""
+"""Publishing reports so that they can be compared later, and comparing them without the exports behind them.
 
+A report is stored in hash buckets of the site number, so a comparison shuffles nothing. The daily report itself must
+be in site order across its files, and keeps a bucketed copy of the compared columns in the subfolder ``_by_site``.
+"""
+
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlemast.operators import changes
 from idlemast.sources import folders
-from idlemast.sources.outputs import publish
-from idlemast.workspace import output_folder
+from idlemast.sources.bucketed import bucket_count, bucketed_days, note_buckets, write_bucketed
+from idlemast.sources.outputs import publish, staged, staged_parts
+from idlemast.workspace import output_folder, together
+
+REPORT, HISTORY, CHANGES = "report", "vacancy_history", "report_changes"
+
+_BY_SITE = "_by_site"
+_COMPARED = {"site_no": "string", "vacancy_status": "string", "vacant_since": "date", "vacant_months": "bigint"}
+
+
+def publish_report(report: DataFrame, output_dir: str, as_of: date) -> DataFrame:
+    """Write one day's stored ``report`` in site number order, and return it as read back."""
+    spark, buckets = report.sparkSession, bucket_count(report.sparkSession, output_dir)
+    with staged(spark, output_dir, f"{REPORT}/as_of={as_of}") as staging:
+        together(
+            spark,
+            lambda: report.orderBy("site_no").write.parquet(staging, mode="append"),
+            lambda: write_bucketed(report.select(*_COMPARED), f"{staging}/{_BY_SITE}", "site_no", buckets),
+        )
+    return spark.read.schema(report.schema).parquet(f"{output_dir}/{REPORT}/as_of={as_of}")
 
-# Where the daily job and the backfill publish, in the order in which a day's report is looked for.
-_REPORT_NAMES = ("report", "vacancy_history")
-_COMPARED = "site_no string, vacancy_status string, vacant_since date, vacant_months bigint"
+
+def publish_history(history: DataFrame, output_dir: str, days: Sequence[date]) -> None:
+    """Write several days in one pass. ``history`` has an ``as_of`` column; a day without rows is written empty."""
+    spark, buckets = history.sparkSession, bucket_count(history.sparkSession, output_dir)
+    with staged_parts(spark, output_dir, HISTORY, [f"as_of={day}" for day in days]) as staging:
+        write_bucketed(history.where(F.col("as_of").isin(*days)), staging, "site_no", buckets, ["as_of"])
+        for day in days:
+            note_buckets(spark, f"{staging}/as_of={day}", buckets)
 
 
 def compare_reports(
@@ -25,14 +55,34 @@ def compare_reports(
     """
     if older >= newer:
         raise ValueError(f"The older report comes first, but {older} is not before {newer}.")
-    changed = changes.report_changes(_report_of(spark, data_dir, older), _report_of(spark, data_dir, newer))
-    output = output_folder(spark, output_dir, "report_changes")
-    written = publish(changed, output, f"report_changes/previous_as_of={older}", newer)
+    output = output_folder(spark, output_dir, CHANGES)
+    with published_reports(spark, data_dir, [older, newer]) as reports:
+        previous, current = (reports.where(F.col("as_of") == day).drop("as_of") for day in (older, newer))
+        written = publish(changes.report_changes(previous, current), output, f"{CHANGES}/previous_as_of={older}", newer)
     return written.select(F.lit(newer).alias("as_of"), F.lit(older).alias("previous_as_of"), "*")
 
 
-def _report_of(spark: SparkSession, published_dir: str, day: date) -> DataFrame:
-    for name in _REPORT_NAMES:
+def compare_series(spark: SparkSession, published_dir: str, days: Sequence[date]) -> DataFrame:
+    """Write the list that ``compare_reports`` would for each of the days and the next, all in one pass."""
+    lists = [f"previous_as_of={older}/as_of={newer}" for older, newer in pairwise(sorted(days))]
+    with published_reports(spark, published_dir, days) as reports:
+        changed = changes.series_changes(reports, days)
+        with staged_parts(spark, published_dir, CHANGES, lists) as staging:
+            changed.write.partitionBy("previous_as_of", "as_of").parquet(staging)
+    reader = spark.read.schema(changed.schema).option("basePath", published_dir)
+    return reader.parquet(*[f"{published_dir}/{CHANGES}/{name}" for name in lists]).select(*changed.columns)
+
+
+def published_reports(
+    spark: SparkSession, published_dir: str, days: Sequence[date]
+) -> AbstractContextManager[DataFrame]:
+    """For a ``with`` block, the compared columns of the days' reports as one table with ``as_of``."""
+    columns = ", ".join(f"{name} {data_type}" for name, data_type in _COMPARED.items())
+    return bucketed_days(spark, {day: _folder_of(spark, published_dir, day) for day in days}, columns, "site_no")
+
+
+def _folder_of(spark: SparkSession, published_dir: str, day: date) -> str:
+    for name in (REPORT, HISTORY):
         if folders.is_complete(spark, folder := f"{published_dir}/{name}/as_of={day}"):
-            return spark.read.schema(_COMPARED).parquet(folder)
+            return f"{folder}/{_BY_SITE}" if folders.exists(spark, f"{folder}/{_BY_SITE}") else folder
     raise FileNotFoundError(f"{published_dir} holds no finished report of {day}.")

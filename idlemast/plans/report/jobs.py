@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from idlemast.functions.geo import POSITION
 from idlemast.operators import enrich, proximity, report
+from idlemast.operators.bloom import narrowed
 from idlemast.plans import EXPORT_DAY
+from idlemast.plans.history.published import publish_report
 from idlemast.plans.inputs import report_inputs, vacant_durations, vacant_towers
 from idlemast.rules import DEFAULT_RULES, Rules
 from idlemast.schemas import REQUIRED_COLUMNS, require_columns
 from idlemast.sources.csv_files import read_csv, with_row_numbers, write_csv
-from idlemast.sources.outputs import display_stamp, publish, quarantine, request_stamp
+from idlemast.sources.outputs import display_stamp, quarantine, request_stamp
 from idlemast.sources.tables import Tables
 from idlemast.workspace import materialize, output_folder, together
 
@@ -42,7 +44,7 @@ def vacancy_report(
     )
     published, _ = together(
         spark,
-        lambda: publish(rows.drop("site_name").orderBy("site_no"), output, "report", as_of),
+        lambda: publish_report(rows.drop("site_name"), output, as_of),
         lambda: _write_request(rows, output, as_of, rules),
     )
     return published
@@ -84,16 +86,14 @@ def with_open_deals(
     spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each vacant tower's number of deals in progress, and the carriers that they are with."""
-    tables = Tables(spark, data_dir)
-    return enrich.with_open_deals(vacant_durations(tables, as_of, rules).select("site_no"), tables.deals, rules)
+    return enrich.with_open_deals(*_towers_and_input(Tables(spark, data_dir), "deals", as_of, rules), rules)
 
 
 def with_carrier_need(
     spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each vacant tower's need scores, and the number of carriers that need it."""
-    tables = Tables(spark, data_dir)
-    return enrich.with_carrier_need(vacant_durations(tables, as_of, rules).select("site_no"), tables.needs, rules)
+    return enrich.with_carrier_need(*_towers_and_input(Tables(spark, data_dir), "needs", as_of, rules), rules)
 
 
 def with_decommissioning(
@@ -106,24 +106,21 @@ def with_decommissioning(
     """Each vacant tower's newest decommissioning project. Projects with an unreadable date are also quarantined."""
     tables = Tables(spark, data_dir)
     quarantine(enrich.unreadable_projects(tables.decom), output_folder(spark, output_dir, "decom"), "decom", as_of)
-    return enrich.with_decommissioning(vacant_durations(tables, as_of, rules).select("site_no"), tables.decom)
+    return enrich.with_decommissioning(*_towers_and_input(tables, "decom", as_of, rules))
 
 
 def with_financials(
     spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each vacant tower's rent, expenses and cash flow: what leasing or removing it would be worth."""
-    tables = Tables(spark, data_dir)
-    return enrich.with_financials(vacant_durations(tables, as_of, rules).select("site_no"), tables.financials)
+    return enrich.with_financials(*_towers_and_input(Tables(spark, data_dir), "financials", as_of, rules))
 
 
 def with_nearby_carriers(
     spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """For each vacant tower, every major carrier's nearest high-rent structure according to the mapping tool."""
-    tables = Tables(spark, data_dir)
-    vacant = vacant_durations(tables, as_of, rules).select("site_no")
-    return proximity.with_nearby_carriers(vacant, tables.neighbors, rules)
+    return proximity.with_nearby_carriers(*_towers_and_input(Tables(spark, data_dir), "neighbors", as_of, rules), rules)
 
 
 def nearest_per_owner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +137,12 @@ def parse_mixed_dates(
     return enrich.dated_projects(decom).select("src_order", "created_date", "created_at", "outcome")
 
 
+def _towers_and_input(tables: Tables, name: str, as_of: date, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """The numbers of the report towers, and an input that is ready to be joined to them."""
+    towers = vacant_durations(tables, as_of, rules).select("site_no")
+    return towers, narrowed(getattr(tables, name), towers, ["site_no"])
+
+
 def _write_request(vacant: DataFrame, output: str, as_of: date, rules: Rules) -> DataFrame:
     request = proximity.proximity_request(vacant, rules)
     folder = write_csv(request, output, f"proximity_request/{request_stamp(as_of)}")

@@ -5,13 +5,15 @@ The module imports nothing else from the package, so that it can travel to the e
 
 import io
 import lzma
+import marshal
 import posixpath
 import re
 import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import accumulate, chain, islice
+from functools import lru_cache
+from itertools import accumulate, batched, chain
 from typing import IO, NamedTuple
 from xml.etree import ElementTree
 
@@ -19,6 +21,8 @@ import pyarrow as pa
 
 ROWS_PER_CHUNK = 10_000
 
+_STRINGS_PER_BLOCK = 256
+_UNPACKED_BLOCKS = 1024
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 # How damage shows: in the archive, in its compression, in the XML, or as a part, string or number that isn't there.
 _DAMAGE = (
@@ -60,52 +64,66 @@ class MissingSheetError(Exception):
     """The workbook opens, but lacks the sheet that should hold the data."""
 
 
-def decode_batches(
-    batches: Iterable[pa.RecordBatch], layouts: Mapping[str, Layout], schema: pa.Schema, keep_rows: bool
+class SharedStrings:
+    """A workbook's table of strings. It is held compressed, but for the blocks that were used last."""
+
+    def __init__(self, texts: Iterable[str]) -> None:
+        blocks = [zlib.compress(marshal.dumps(block), 1) for block in batched(texts, _STRINGS_PER_BLOCK)]
+        self._block = lru_cache(_UNPACKED_BLOCKS)(lambda number: marshal.loads(zlib.decompress(blocks[number])))
+
+    def __getitem__(self, number: int) -> str:
+        return self._block(number // _STRINGS_PER_BLOCK)[number % _STRINGS_PER_BLOCK]
+
+
+def decode_files(
+    files: Iterable[tuple[dict, bytes]], layouts: Mapping[str, Layout], schema: pa.Schema, keep_rows: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Turn rows of files into rows of chunks. Every file yields at least its chunk 0, which holds the verdict."""
-    row_type = schema.field("rows").type.value_type
-    for batch in batches:
-        pending, size = [], 0
-        for file, content in zip(batch.drop_columns("file_bytes").to_pylist(), batch["file_bytes"]):
-            verdict, chunks = read_file(content.as_py(), layouts[file["kind"]], row_type if keep_rows else None)
-            for number, rows in enumerate(chunks or [pa.array([], row_type)]):
-                pending.append(({**file, **verdict, "chunk": number}, rows))
-                size += len(rows)
-                if size >= ROWS_PER_CHUNK:
-                    yield _as_batch(pending, schema)
-                    pending, size = [], 0
-        if pending:
-            yield _as_batch(pending, schema)
-
-
-def read_file(content: bytes, layout: Layout, row_type: pa.DataType | None) -> tuple[dict, list[pa.Array]]:
-    """The verdict on one file and, if it is ``ok`` and ``row_type`` is given, its rows in chunks.
-
-    A row has its number, its texts, and a bit for each stored number. No row may leave before the whole file has
-    proved readable, so chunks wait in Arrow's compact form.
+    """Turn labelled contents into the chunks of ``read_file``, one to a row, in batches of bounded size."""
+    row_type, pending, size = schema.field("rows").type.value_type, [], 0
+    for labels, content in files:
+        for notes, rows in read_file(content, layouts[labels["kind"]], keep_rows):
+            pending.append((labels | notes, pa.array(rows, row_type)))
+            size += len(rows) + 1
+            if size >= ROWS_PER_CHUNK:
+                yield _as_batch(pending, schema)
+                pending, size = [], 0
+    if pending:
+        yield _as_batch(pending, schema)
+
+
+def read_file(content: bytes, layout: Layout, keep_rows: bool = True) -> Iterator[tuple[dict, list[tuple]]]:
+    """One file's rows in chunks, each with what is known of the file by then, and last its verdict without rows.
+
+    A row has its number, its texts, and a bit for each stored number. A full chunk leaves as soon as it is read. If
+    damage shows after that, the verdict ``retracts`` the file's rows.
     """
     if not content:
-        return {"status": "empty"}, []
-    records = _sheet_records(content, layout.sheet)
-    chunks, data_rows = [], 0
+        yield {"status": "empty"}, []
+        return
+    data_rows, has_sent = 0, False
     try:
-        header = next(records, Record(1, {}, set()))
-        leftmost = {text: column for column, text in sorted(header.texts.items(), reverse=True) if text}
-        kept = layout.kept_headers(sorted(leftmost, key=leftmost.get))
-        columns = [leftmost.get(name) for name in layout.headers]
-        others = [leftmost[name] for name in kept if name not in layout.headers]
-        while chunk := list(islice(records, ROWS_PER_CHUNK)):
-            data_rows += len(chunk)
-            if row_type:
-                chunks.append(pa.array([record.pick(columns, others) for record in chunk], row_type))
+        with zipfile.ZipFile(io.BytesIO(content)) as book:
+            sheet_part, strings_part, date_system = _describe(book, layout.sheet)
+            records = _sheet_records(book, sheet_part, strings_part)
+            header = next(records, Record(1, {}, set()))
+            leftmost = {text: column for column, text in sorted(header.texts.items(), reverse=True) if text}
+            missing = sorted(set(layout.required) - set(leftmost))
+            notes = {"headers": layout.kept_headers(sorted(leftmost, key=leftmost.get)), "date_system": date_system}
+            columns = [leftmost.get(name) for name in layout.headers]
+            others = [leftmost[name] for name in notes["headers"] if name not in layout.headers]
+            is_wanted = keep_rows and not missing
+            for chunk in batched((is_wanted and record.pick(columns, others) for record in records), ROWS_PER_CHUNK):
+                data_rows, has_sent = data_rows + len(chunk), is_wanted
+                if is_wanted:
+                    yield notes, list(chunk)
     except MissingSheetError:
-        return {"status": "missing_sheet"}, []
+        verdict = {"status": "missing_sheet"}
     except _DAMAGE:
-        return {"status": "unreadable"}, []
-    if missing := sorted(set(layout.required) - set(leftmost)):
-        return {"status": "missing_columns", "missing_headers": "|".join(missing)}, []
-    return {"status": "ok", "data_rows": data_rows, "headers": kept}, chunks
+        verdict = {"status": "unreadable", "retracts": True} if has_sent else {"status": "unreadable"}
+    else:
+        refusal = {"status": "missing_columns", "missing_headers": "|".join(missing)}
+        verdict = refusal if missing else {"status": "ok", "data_rows": data_rows, **notes}
+    yield verdict, []
 
 
 def _as_batch(chunks: list[tuple[dict, pa.Array]], schema: pa.Schema) -> pa.RecordBatch:
@@ -115,35 +133,35 @@ def _as_batch(chunks: list[tuple[dict, pa.Array]], schema: pa.Schema) -> pa.Reco
     return labelled.set_column(schema.get_field_index("rows"), "rows", nested).cast(schema)
 
 
-def _sheet_records(content: bytes, sheet: str | None) -> Iterator[Record]:
-    with zipfile.ZipFile(io.BytesIO(content)) as book:
-        sheet_part, strings_part = _find_parts(book, sheet)
-        strings = [_rich_text(item) for item in _elements(book.open(strings_part), "si")] if strings_part else []
-        row_no = 0
-        for row in _elements(book.open(sheet_part), "row"):
-            row_no = int(row.get("r", row_no + 1))
-            if not 0 < row_no < 2**32:
-                raise ValueError(f"No sheet has a row {row_no}.")
-            record = _row_record(row_no, row, strings)
-            if record.texts:
-                yield record
+def _sheet_records(book: zipfile.ZipFile, sheet_part: str, strings_part: str | None) -> Iterator[Record]:
+    strings = SharedStrings(map(_rich_text, _elements(book.open(strings_part), "si")) if strings_part else [])
+    row_no = 0
+    for row in _elements(book.open(sheet_part), "row"):
+        row_no = int(row.get("r", row_no + 1))
+        if not 0 < row_no < 2**32:
+            raise ValueError(f"No sheet has a row {row_no}.")
+        record = _row_record(row_no, row, strings)
+        if record.texts:
+            yield record
 
 
-def _find_parts(book: zipfile.ZipFile, sheet: str | None) -> tuple[str, str | None]:
-    """The archive members that hold the wanted sheet and the shared strings. Tab order is not member order."""
+def _describe(book: zipfile.ZipFile, sheet: str | None) -> tuple[str, str | None, int]:
+    """The members that hold the wanted sheet and the shared strings, and the date system. Tabs come in any order."""
     by_id, strings_part = {}, None
     for link in ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels")):
         by_id[link.get("Id")] = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
         if link.get("Type", "").endswith("/sharedStrings"):
             strings_part = by_id[link.get("Id")]
-    for tab in ElementTree.fromstring(book.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet"):
+    workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
+    from_1904 = any(each.get("date1904", "").strip() in ("1", "true") for each in workbook.iterfind("{*}workbookPr"))
+    for tab in workbook.iterfind("{*}sheets/{*}sheet"):
         if sheet in (None, tab.get("name")):
             attributes = {_local(name): value for name, value in tab.items()}
-            return by_id[attributes["id"]], strings_part
+            return by_id[attributes["id"]], strings_part, 1904 if from_1904 else 1900
     raise MissingSheetError(sheet)
 
 
-def _row_record(row_no: int, row: ElementTree.Element, strings: list[str]) -> Record:
+def _row_record(row_no: int, row: ElementTree.Element, strings: SharedStrings) -> Record:
     namespace = row.tag.removesuffix("row")
     record, column = Record(row_no, {}, set()), 0
     for cell in row.findall(f"{namespace}c"):
@@ -178,11 +196,15 @@ def _rich_text(item: ElementTree.Element) -> str:
 
 def _elements(xml: IO[bytes], name: str) -> Iterator[ElementTree.Element]:
     """Stream the elements of one name, freeing each after use."""
-    qualified = "}" + name
-    for _, element in ElementTree.iterparse(xml):
+    # The document grows inside this element, so that finished elements can be taken out of their parent.
+    builder, qualified, parent = ElementTree.TreeBuilder(), "}" + name, None
+    holder = builder.start("holder", {})
+    for _, element in ElementTree.iterparse(xml, parser=ElementTree.XMLParser(target=builder)):
         if element.tag.endswith(qualified):
             yield element
-            element.clear()
+            if parent is None or element not in parent:
+                parent = next(each for each in holder.iter() if element in each)
+            parent.remove(element)
 
 
 def _local(name: str) -> str:

@@ -1,63 +1,71 @@
-"""Cut CSV files into cells, and join cells into lines, with Spark's own string functions.
+"""Read CSV files of any size in parallel, each by its own header and with a verdict, and join cells into lines.
 
-Spark's CSV reader takes one header for all files, can't read bytes from a column, and repairs a broken file instead
-of reporting it. Here every file is bound by its own header and gets a verdict, still without leaving the JVM.
+Spark's CSV source can't split a file that has line breaks inside quotes, takes one header for all files, and repairs
+a broken file instead of reporting it. So only its parser is used, on records that are found here in three steps:
+
+1. Every range of lines is summarized for both cases, that it begins outside quotes or inside: how many records begin
+   in it, and whether it ends inside quotes.
+2. A prefix scan over a file's summaries, a row for each megabyte, gives every range its true case and its first
+   record's number, and shows an unclosed quote.
+3. Every range is cut into its records, the last one completed from the following ranges, and ``from_csv`` reads them.
+
+Bytes are handled as the Latin-1 letters of the same number, and only the wanted cells are decoded as UTF-8.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from idlemast.sources.byte_ranges import RANGE, ByteRanges
 from idlemast.sources.export_kinds import ExportKind
+from idlemast.workspace import materialize
 
 # A quote matters only at the start of a field, and only LF and CRLF end a record. No repetition ever backtracks.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
+_FIELD = rf'(?:"{_IN_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
-_WELL_FORMED = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
-
+# A quoted field and the text after its closing quote, which Spark's parser wants inside the quotes.
+_AFTER_QUOTES = rf'\G(?:(?!\A)(")|((?:(?!")[^,]*+,)*+"{_IN_QUOTES})")([^,"]*+)'
+# Spark's parser refuses a record with more fields than it was told to expect.
+_SURPLUS_FIELDS = 20_000
 
-def decode_csv(files: DataFrame, kinds: Sequence[ExportKind], keep_rows: bool) -> DataFrame:
-    """Replace ``file_bytes`` by the verdict and the rows of each file, as ``exports.decode`` describes them."""
 
-    def by_kind(value: Callable[[ExportKind], Column]) -> Column:
-        return F.coalesce(*[F.when(F.col("kind") == kind.name, value(kind)) for kind in kinds])
+def decode_csv(files: DataFrame, labels: DataFrame, kinds: Sequence[ExportKind], keep_rows: bool) -> DataFrame:
+    """The verdict and the rows of each file that ``labels`` lists, as ``exports.decode`` describes them.
 
-    labels = [name for name in files.columns if name != "file_bytes"]
-    text = F.col("text")
-    records = F.when(text.rlike(_WELL_FORMED), F.regexp_extract_all(text, F.lit(_RECORD), 1))
-    required, wanted = by_kind(lambda k: F.lit([*k.required_headers])), by_kind(lambda k: F.lit([*k.headers.values()]))
-    status = """
-        CASE WHEN length(file_bytes) = 0 THEN 'empty' WHEN records IS NULL THEN 'unreadable'
-             WHEN size(missing) > 0 THEN 'missing_columns' ELSE 'ok' END
+    ``files`` are as ``ByteRanges`` takes them. ``labels`` has ``file_id``, ``kind`` and the columns to pass on.
     """
-    data = f"if(status = 'ok' AND {keep_rows}, slice(records, 2, size(records)), NULL)"
-    return (
-        files.withColumn("text", by_kind(lambda kind: _text(kind.encoding)))
-        .withColumn("records", records)
-        .withColumn("header", F.transform(_raw_fields(F.coalesce(F.get("records", 0), F.lit(""))), _unquoted))
+
+    def by_kind(value: Callable[[ExportKind], object]) -> Column:
+        return F.coalesce(*[F.when(F.col("kind") == kind.name, F.lit(value(kind))) for kind in kinds])
+
+    is_utf8 = by_kind(lambda kind: kind.encoding == "UTF-8")
+    required, wanted = by_kind(lambda kind: [*kind.required_headers]), by_kind(lambda kind: [*kind.headers.values()])
+    ranges = ByteRanges(files)
+    layout = (
+        _with_headers(_scanned(ranges, is_utf8), ranges, is_utf8)
+        .join(labels, "file_id")
+        .withColumn("header", _header_names(F.col("header"), is_utf8))
         .withColumn("missing", F.array_sort(F.array_except(required, "header")))
         .withColumn("places", F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1))
-        .withColumn("status", F.expr(status))
-        .selectExpr(
-            *labels,
-            "status",
-            "if(status = 'missing_columns', array_join(missing, '|'), NULL) AS missing_headers",
-            "if(status = 'ok', size(records) - 1L, NULL) AS data_rows",
-            "places",
-            f"{data} AS data",
-        )
-        .selectExpr("* EXCEPT (data)", "posexplode_outer(data) AS (place, record)")
-        .withColumn("fields", _raw_fields(F.col("record")))
-        .withColumn("cells", F.transform("places", lambda place: _unquoted(F.get("fields", place))))
-        .selectExpr(
-            "* EXCEPT (places, place, record, fields)",
-            "coalesce(place, 0) = 0 AS opens_file",
-            "place + 2L AS row_no",
-            "0L AS number_bits",
-        )
+        .withColumn("status", F.expr("coalesce(fault, if(size(missing) > 0, 'missing_columns', 'ok'))"))
+        .withColumn("width", F.size("header"))
+        .drop("header", "fault")
+    )
+    layout = materialize(layout) if keep_rows else layout
+    verdicts = layout.where("start = 0").selectExpr(
+        *labels.columns,
+        "status",
+        "if(status = 'missing_columns', array_join(missing, '|'), NULL) AS missing_headers",
+        "if(status = 'ok', file_records - 1, NULL) AS data_rows",
     )
+    if not keep_rows:
+        return verdicts
+    good = layout.where("status = 'ok' AND records > 0")
+    width = good.agg(F.max("width")).first()[0] or 1
+    rows = _rows(ranges.read(good.drop("kind")), width, is_utf8).select(*labels.columns, "row_no", "cells")
+    return verdicts.unionByName(rows.withColumn("number_bits", F.expr("0L")), allowMissingColumns=True)
 
 
 def csv_line(cells: Column) -> Column:
@@ -70,17 +78,115 @@ def csv_line(cells: Column) -> Column:
     return F.array_join(F.transform(cells, field), ",", "")
 
 
-def _text(encoding: str) -> Column:
-    """The file's text, or null if its bytes aren't of that encoding."""
-    if encoding != "UTF-8":
-        return F.decode("file_bytes", encoding)
-    return F.try_validate_utf8(F.expr("string(substr(file_bytes, if(substr(file_bytes, 1, 3) = X'EFBBBF', 4, 1)))"))
+def _scanned(ranges: ByteRanges, is_utf8: Column) -> DataFrame:
+    """Per range whether it ``starts_quoted``, the ``records`` that begin in it and ``before`` it, and any ``fault``.
+
+    A range forces the state to one value, swaps it or keeps it. So the state after it is the last forced value,
+    swapped as often as it was since, which running aggregates can tell.
+    """
+    case = "struct(size({0}) - {1} AS records, endswith(try_element_at({0}, -1), '\\n') IS TRUE AS ends_quoted) AS {0}"
+    pieces = {
+        "outside": _records(F.col("text")),
+        "inside": _records(F.expr("""if(start = 0, '""', '"' || text)""")),
+    }
+    summaries = (
+        ranges.read()
+        .withColumns({"text": _text(is_utf8), "is_text": ~is_utf8 | F.is_valid_utf8(F.col("bytes").cast("string"))})
+        .withColumns(pieces)
+        .selectExpr(*RANGE, "length(bytes) AS size", "is_text", case.format("outside", 0), case.format("inside", 1))
+    )
+    in_order = Window.partitionBy("file_id").orderBy("start")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    swaps = F.expr("count_if(outside.ends_quoted AND NOT inside.ends_quoted)").over(so_far)
+    forced = F.expr("last(if(outside.ends_quoted = inside.ends_quoted, inside.ends_quoted <> swapped, NULL), true)")
+    is_broken = F.last("ends_quoted").over(whole) | ~F.bool_and("is_text").over(whole)
+    return (
+        summaries.withColumn("swapped", swaps % 2 == 1)
+        .withColumn("ends_quoted", forced.over(so_far).eqNullSafe(True) != F.col("swapped"))
+        .withColumn("starts_quoted", F.lag("ends_quoted", 1, False).over(in_order))
+        .withColumn("records", F.expr("if(starts_quoted, inside.records, outside.records)"))
+        .select(
+            *RANGE,
+            "starts_quoted",
+            "records",
+            (F.sum("records").over(so_far) - F.col("records")).alias("before"),
+            F.sum("records").over(whole).alias("file_records"),
+            F.when(F.sum("size").over(whole) == 0, "empty").when(is_broken, "unreadable").alias("fault"),
+        )
+    )
+
+
+def _with_headers(scanned: DataFrame, ranges: ByteRanges, is_utf8: Column) -> DataFrame:
+    """Add the file's ``header``, and the ``rest`` that later ranges hold of a range's last record.
+
+    Both consist of the first pieces of ranges. A range in which no record begins is left out, unless it is the first.
+    """
+    needed = scanned.where("fault IS NULL AND (starts_quoted OR before = 0)").select(*RANGE, "starts_quoted", "before")
+    piece = F.regexp_extract(_requoted(is_utf8), _RECORD, 1)
+    rests = (
+        ranges.read(needed)
+        .withColumn("piece", F.substr(piece, F.expr("int(starts_quoted) + 1")))
+        .groupBy("file_id", F.expr("greatest(before, 1) AS last_row"))
+        .agg(F.expr("array_join(sort_array(collect_list(struct(start, piece))).piece, '') AS rest"))
+    )
+    opening = scanned.where("records > 0 OR start = 0").withColumn("last_row", F.expr("before + records"))
+    return (
+        opening.join(rests, ["file_id", "last_row"], "full")
+        .withColumn("header", F.expr("coalesce(max(if(last_row = 1, rest, NULL)) OVER (PARTITION BY file_id), '')"))
+        .withColumn("rest", F.expr("if(last_row > 1, rest, NULL)"))
+        .where("start IS NOT NULL")
+    )
+
+
+def _rows(ranges: DataFrame, width: int, is_utf8: Column) -> DataFrame:
+    """Each record below the header with its ``row_no``, and the ``cells`` at the ``places`` of its file."""
+    record = F.col("record")
+    # A record can only have too many fields for the parser if it is at least that long.
+    leading = F.regexp_extract(record, rf"\A{_FIELD}(?:,{_FIELD}){{0,{width}}}+", 0)
+    parsed = _parsed(F.when(F.octet_length(record) > _SURPLUS_FIELDS, leading).otherwise(record), width)
+    return (
+        ranges.select("*", F.posexplode(_records(_requoted(is_utf8))).alias("number", "piece"))
+        .withColumn("row_no", F.expr("before + number + int(NOT starts_quoted)"))
+        .where("row_no > greatest(before, 1)")
+        .withColumn("record", F.expr("if(row_no = last_row, concat_ws('', piece, rest), piece)"))
+        .withColumn("parsed", parsed)
+        # The generator has each record parsed once, not once for every field.
+        .selectExpr("*", "explode(array(array(parsed.*))) AS fields")
+        .withColumn("cells", F.transform("places", lambda place: _decoded(F.get("fields", place), is_utf8)))
+    )
+
+
+def _text(is_utf8: Column) -> Column:
+    """A range's bytes as letters, without a UTF-8 file's byte-order mark, and ending in a line break."""
+    is_marked = is_utf8 & F.expr("start = 0 AND startswith(bytes, X'EFBBBF')")
+    content = F.when(is_marked, F.expr("substr(bytes, 4)")).otherwise(F.col("bytes"))
+    return F.concat(F.decode(content, "ISO-8859-1"), F.expr(r"if(substr(bytes, -1) IN (X'', X'0A'), '', '\r\n')"))
+
+
+def _requoted(is_utf8: Column) -> Column:
+    return F.concat(F.expr("""if(starts_quoted, '"', '')"""), _text(is_utf8))
+
+
+def _records(text: Column) -> Column:
+    """The records of a text. The last one keeps the final line break if its quote is still open."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+
+
+def _header_names(header: Column, is_utf8: Column) -> Column:
+    """A header may have any number of fields, so each is parsed as a record of its own."""
+    fields = F.regexp_extract_all(F.concat(header, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.transform(fields, lambda field: _decoded(_parsed(field, 1)["field_0"], is_utf8))
 
 
-def _raw_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+def _parsed(record: Column, width: int) -> Column:
+    """The first ``width`` fields of a record, as a struct. An empty or missing field is null."""
+    schema = ", ".join(f"field_{place} string" for place in range(width))
+    # The parser drops NUL characters inside quotes, unless its second escape is a letter that no byte stands for.
+    options = {"escape": '"', "charToEscapeQuoteEscaping": "\u0100", "maxColumns": str(width + _SURPLUS_FIELDS + 1)}
+    return F.from_csv(F.regexp_replace(record, _AFTER_QUOTES, '$1$2$3"'), schema, options)
 
 
-def _unquoted(field: Column) -> Column:
-    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_IN_QUOTES})"(.*)', group) for group in (1, 2))
-    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
+def _decoded(cell: Column, is_utf8: Column) -> Column:
+    is_ascii = F.length(cell) == F.octet_length(cell)
+    return F.when(is_ascii | ~is_utf8, cell).otherwise(F.encode(cell, "ISO-8859-1").cast("string"))

@@ -1,6 +1,5 @@
 """CSV files that Spark reads and writes itself, with settings under which any text survives the trip."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,21 +9,18 @@ from pyspark.sql.types import StructType
 from idlemast.schemas import MissingColumnsError
 from idlemast.sources.export_kinds import ExportKind
 from idlemast.sources.exports import with_typed_cells
-from idlemast.sources.outputs import replacing
+from idlemast.sources.outputs import staged
 from idlemast.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 _KEEP_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
 
 
 def write_csv(rows: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> str:
     """Write CSV files with a header as the output ``name``, in place of an earlier run's, and return their folder."""
-    folder = f"{output_dir}/{name}"
-    replacing(rows, partition_by).options(**_DIALECT, **_KEEP_TEXT).csv(folder)
-    log.info("Wrote %s", folder)
-    return folder
+    with staged(rows.sparkSession, output_dir, name) as staging:
+        rows.write.partitionBy(*partition_by).options(**_DIALECT, **_KEEP_TEXT).csv(staging)
+    return f"{output_dir}/{name}"
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -48,7 +44,7 @@ def with_row_numbers(scan: DataFrame, name: str) -> DataFrame:
 
 
 def read_csv_export(spark: SparkSession, path: str, kind: ExportKind, multi_line: bool = False) -> DataFrame:
-    """Read one CSV export that is too large for a single task, with ``src_order`` and ``bad_value``.
+    """Read one CSV export outside a landing area, without a verdict, with ``src_order`` and ``bad_value``.
 
     Columns are bound by header name; if the export has several files, they must share their header. Spark
     splits the files unless ``multi_line`` is set, which quoted line breaks require.

@@ -70,6 +70,10 @@ class ExportKind:
         """The headers without which a file is refused."""
         return tuple(header for column, header in self.headers.items() if column not in self.optional)
 
+    def columns_of(self, data_type: str) -> list[str]:
+        """The columns of one of the ``types``, in order."""
+        return [column for column in self.headers if self.types.get(column) == data_type]
+
 
 SITES = ExportKind(
     "sites",

@@ -1,36 +1,41 @@
 """Validate raw export files and load them as typed tables.
 
-The input is a table of files with ``file_id``, ``folder``, ``file_name`` and ``file_bytes``. Each file is cut into
-cells of text, a CSV file by Spark expressions and a workbook by Python. Null tokens, dates and amounts are then read
-by Spark expressions. A broken file gets a status and never stops the job. The unit of parallel work is one file.
+The input is a table of files as ``landing.read_landing`` gives it. Each file is cut into cells of text, a CSV file by
+Spark's parser and a workbook by Python. Null tokens, dates and amounts are then read by Spark expressions. A broken
+file gets a status and never stops the job. The unit of parallel work is a megabyte of a CSV file, or one workbook.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from idlemast.functions.dates import from_serial_days, parse_mixed_date
 from idlemast.functions.money import AMOUNT
+from idlemast.operators.bloom import KeyFilter
+from idlemast.operators.keyed import look_up
 from idlemast.sources import cells
 from idlemast.sources.csv_cells import decode_csv
 from idlemast.sources.export_kinds import KINDS, NULL_TOKENS, NUMBER, TIMESTAMP, ExportKind
-from idlemast.workspace import task_count
+from idlemast.sources.storage import Storage
+from idlemast.workspace import materialize, task_count, together
 
 cloudpickle.register_pickle_by_value(cells)
 
+# Reads one of ``cells_of_type``, given its number among them.
+CellReader = Callable[[Column, Column], Column]
+
 FILE_COLUMNS = ("file_id", "folder", "file_name", "kind")
 
 _PLAIN_DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)\z"
-_DECODED = """
-    status string, missing_headers string, data_rows bigint, headers array<string>, chunk int,
-    rows array<struct<row_no: bigint, cells: array<string>, number_bits: bigint>>
-"""
+_VERDICT = "status string, missing_headers string, data_rows bigint, headers array<string>, date_system int"
+_ROW = "row_no bigint, cells array<string>, number_bits bigint"
 # A row's values of one type lie in one array, so that rows of all kinds share their columns and their parsing.
 _VALUE_ARRAYS = {TIMESTAMP: "moments", NUMBER: "numbers", AMOUNT: "amounts"}
 _ROW_COLUMNS = ("row_no", "cells", "number_bits", "bad_value", *_VALUE_ARRAYS.values())
@@ -49,58 +54,44 @@ def with_kind(files: DataFrame, kinds: Sequence[ExportKind] = KINDS) -> DataFram
 def decode(
     files: DataFrame,
     kinds: Sequence[ExportKind] = KINDS,
-    keep_rows: bool = True,
     carry: Sequence[str] = (),
     chosen: DataFrame | None = None,
+    spark: SparkSession | None = None,
 ) -> DataFrame:
-    """Open the files of the given kinds. ``verdicts``, ``typed_rows`` and ``bad_rows`` read the result.
+    """Open the files of the given kinds and store the result, for ``verdicts``, ``typed_rows`` and ``bad_rows``.
 
-    It has one row per data row, or a single row for a file without any, and each repeats its file's verdict. A
-    workbook's rows also have the ``headers`` that were loaded, in sheet order. Dates and numbers are read here, so
-    that a stored result never parses them again. ``carry`` names further columns of ``files`` to keep. With
-    ``chosen``, only the files whose ``file_id`` it lists are opened, and its other columns are added. Opening a
-    workbook costs far more than moving it, so workbooks are first spread over all cores. No file is shuffled twice.
+    It has one row with the verdict of each file, and one for each data row of a good file. A workbook's rows also
+    have its ``date_system`` and the ``headers`` that were loaded, in sheet order. Dates and numbers are read here, and
+    never again. ``carry`` names further columns of ``files`` to keep. With the stored table ``chosen``, only the files
+    whose ``file_id`` it lists are opened, and its other columns are added. ``spark`` is as for ``materialize``.
     """
 
-    def of_kinds(source: DataFrame, wanted: Sequence[ExportKind]) -> DataFrame:
-        known = with_kind(source, wanted).where("kind IS NOT NULL").select(*FILE_COLUMNS, *carry, "file_bytes")
-        return known if chosen is None else known.join(chosen.hint("shuffle_hash"), "file_id")
-
-    parts = []
-    if texts := [kind for kind in kinds if kind.encoding]:
-        no_headers = "CAST(NULL AS array<string>) AS headers"
-        parts.append(decode_csv(of_kinds(files, texts), texts, keep_rows).selectExpr("*", no_headers))
-    if books := [kind for kind in kinds if not kind.encoding]:
-        spread = files.repartition(task_count(files.sparkSession), "file_id")
-        parts.append(_decode_workbooks(of_kinds(spread, books), keep_rows))
-    decoded = reduce(DataFrame.unionByName, parts)
-    return _with_values(decoded, kinds) if keep_rows else decoded
-
+    def store(own: Sequence[ExportKind]) -> DataFrame:
+        opened = with_values(_opened(files, own, True, carry, chosen), own)
+        stored = materialize(opened, spark, partition_by=["kind"] if len(own) > 1 else [])
+        if "retracts" in stored.columns and not (retracted := stored.where("retracts")).isEmpty():
+            retracted = materialize(retracted.selectExpr("file_id", "true AS is_retracted"))
+            stored = look_up(stored, retracted, ["file_id"], ["row_no"]).where("is_retracted IS NULL OR row_no IS NULL")
+        return stored.drop("retracts", "is_retracted")
 
-def _decode_workbooks(workbooks: DataFrame, keep_rows: bool) -> DataFrame:
-    schema = StructType([*workbooks.drop("file_bytes").schema.toNullable(), *StructType.fromDDL(_DECODED)])
-    task = partial(cells.decode_batches, layouts=_LAYOUTS, schema=to_arrow_schema(schema), keep_rows=keep_rows)
-    return (
-        workbooks.mapInArrow(task, schema)
-        .selectExpr("*", "posexplode_outer(rows) AS (place, row)")
-        .selectExpr("* EXCEPT (chunk, rows, place, row)", "chunk = 0 AND coalesce(place, 0) = 0 AS opens_file", "row.*")
-    )
+    return _united(together(files.sparkSession, *[partial(store, own) for own in _by_format(kinds)]))
 
 
 def verdicts(decoded: DataFrame) -> DataFrame:
     """One row per opened file: its ``status``, the headers that it lacks and its number of data rows."""
-    return decoded.where("opens_file").drop("opens_file", *_ROW_COLUMNS)
+    return decoded.where("status IS NOT NULL").drop(*_ROW_COLUMNS)
 
 
 def rejected_files(decoded: DataFrame) -> DataFrame:
     """The files that could not be loaded, with the reason."""
-    return verdicts(decoded).where("status <> 'ok'").drop("data_rows", "headers")
+    return verdicts(decoded).where("status <> 'ok'").drop("data_rows", "headers", "date_system")
 
 
 def validate(files: DataFrame) -> DataFrame:
     """The verdict on every file. Files that are no export get the status ``ignored`` and aren't opened."""
     ignored = with_kind(files).where("kind IS NULL").selectExpr(*FILE_COLUMNS, "'ignored' AS status")
-    return verdicts(decode(files, keep_rows=False)).drop("headers").unionByName(ignored, allowMissingColumns=True)
+    checked = _united([*[_opened(files, own, keep_rows=False) for own in _by_format(KINDS)], ignored])
+    return checked.select(*FILE_COLUMNS, "status", "missing_headers", "data_rows", "date_system")
 
 
 def typed_rows(decoded: DataFrame, kind: ExportKind, file_columns: Sequence[str] = ("file_id",)) -> DataFrame:
@@ -127,36 +118,99 @@ def bad_rows(decoded: DataFrame, kind: ExportKind) -> DataFrame:
 
 def with_typed_cells(rows: DataFrame, kind: ExportKind) -> DataFrame:
     """Add the kind's columns and ``bad_value``, from the texts in ``cells`` and the bits that mark stored numbers."""
-    return _with_values(rows.withColumn("kind", F.lit(kind.name)), [kind]).selectExpr("*", *_typed_columns(kind))
+    return with_values(rows.withColumn("kind", F.lit(kind.name)), [kind]).selectExpr("*", *_typed_columns(kind))
 
 
-def _with_values(rows: DataFrame, kinds: Sequence[ExportKind]) -> DataFrame:
-    """Add the value arrays that the kinds need, and ``bad_value`` if some cell has a text that gives no value."""
-    arrays, lost = {}, ["false"]
+def with_values(rows: DataFrame, kinds: Sequence[ExportKind], read_date: CellReader | None = None) -> DataFrame:
+    """Add the value arrays that the kinds need, and ``bad_value`` if some cell has a text that gives no value.
+
+    Dates are read month first and counted from 1900, unless ``read_date`` knows better.
+    """
+    arrays, lost = {}, F.lit(False)
     for data_type, name in _VALUE_ARRAYS.items():
-        places = {kind.name: ", ".join(map(str, _places(kind, data_type))) for kind in kinds}
-        if cases := " ".join(f"WHEN '{kind}' THEN array({listed})" for kind, listed in places.items() if listed):
-            texts = f"transform(CASE kind {cases} END, place -> {_unless_null_token('get(cells, place)')})"
-            cells = f"zip_with({texts}, CASE kind {cases} END, (text, place) -> struct(text, place))"
-            arrays[name] = F.transform(F.expr(cells), _cell_reader(data_type))
-            written = "trim(text) <> ''" if data_type == TIMESTAMP else "text IS NOT NULL"
-            lost.append(f"size(filter({texts}, (text, number) -> {written} AND {name}[number] IS NULL)) > 0")
-    return rows.withColumns(arrays).withColumn("bad_value", F.expr(f"({' OR '.join(lost)}) IS TRUE"))
+        if any(kind.columns_of(data_type) for kind in kinds):
+            typed, is_date = cells_of_type(kinds, data_type), data_type == TIMESTAMP
+            arrays[name] = F.transform(typed, (read_date or _plain_date) if is_date else _number_reader(data_type))
+            lost |= F.array_contains(F.zip_with(typed, name, _loses_date if is_date else _loses_number), True)
+    return rows.withColumns(arrays).withColumn("bad_value", lost.eqNullSafe(True))
+
+
+def cells_of_type(kinds: Sequence[ExportKind], data_type: str) -> Column:
+    """A row's cells in its kind's columns of one type: each ``text``, null for a null token, and ``is_number``."""
+    places = {kind.name: ", ".join(map(str, _places(kind, data_type))) for kind in kinds}
+    cases = " ".join(f"WHEN '{kind}' THEN array({listed})" for kind, listed in places.items() if listed)
+    cell = f"struct({_unless_null_token('get(cells, place)')} AS text, bit_get(number_bits, place) = 1 AS is_number)"
+    return F.expr(f"transform(CASE kind {cases} END, place -> {cell})")
+
+
+def _by_format(kinds: Sequence[ExportKind]) -> list[list[ExportKind]]:
+    formats = [kind for kind in kinds if kind.encoding], [kind for kind in kinds if not kind.encoding]
+    return [own for own in formats if own]
+
+
+def _united(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def _opened(
+    files: DataFrame,
+    kinds: Sequence[ExportKind],
+    keep_rows: bool,
+    carry: Sequence[str] = (),
+    chosen: DataFrame | None = None,
+) -> DataFrame:
+    """The verdicts and cells of the files of one format. Files are chosen before any content is moved."""
+    known = with_kind(files, kinds).where("kind IS NOT NULL")
+    labels = known.select(*FILE_COLUMNS, *carry)
+    if chosen is not None:
+        known, labels = KeyFilter(chosen, ["file_id"]).narrow(known), labels.join(chosen, "file_id")
+    if kinds[0].encoding:
+        return decode_csv(known, labels, kinds, keep_rows).withColumn("date_system", F.expr("int(NULL)"))
+
+    # Opening a workbook costs far more than moving it, so workbooks are first spread over all cores.
+    content = "file_bytes" if "file_bytes" in files.columns else "path"
+    books = known.select(*FILE_COLUMNS, *carry, content).repartition(task_count(files.sparkSession), "file_id")
+    books = books if chosen is None else books.join(chosen.hint("shuffle_hash"), "file_id")
+    added = StructType.fromDDL(f"{_VERDICT}, retracts boolean, rows array<struct<{_ROW}>>")
+    schema = StructType([*books.drop(content).schema.toNullable(), *added])
+    arrow_schema = to_arrow_schema(schema)
+
+    def contents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, bytes]]:
+        storage = Storage()
+        for batch in batches:
+            for file, source in zip(batch.drop_columns(content).to_pylist(), batch[content]):
+                yield file, storage.read(source.as_py()) if content == "path" else source.as_py()
+
+    def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return cells.decode_files(contents(batches), _LAYOUTS, arrow_schema, keep_rows)
 
+    return books.mapInArrow(chunks, schema).selectExpr("* EXCEPT (rows)", "inline_outer(rows)")
 
-def _cell_reader(data_type: str) -> Callable[[Column], Column]:
+
+def _plain_date(cell: Column) -> Column:
+    serial = from_serial_days(cell["text"].try_cast(NUMBER))
+    return F.when(cell["is_number"], serial).otherwise(parse_mixed_date(cell["text"]))
+
+
+def _number_reader(data_type: str) -> Callable[[Column], Column]:
     def read(cell: Column) -> Column:
-        text, is_number = cell["text"], F.bit_get("number_bits", cell["place"]) == 1
-        number = text.try_cast(NUMBER)
-        if data_type == TIMESTAMP:
-            return F.when(is_number, from_serial_days(number)).otherwise(parse_mixed_date(text))
-        return F.when((is_number | text.rlike(_PLAIN_DECIMAL)) & (F.abs(number) < math.inf), text.try_cast(data_type))
+        text = cell["text"]
+        is_finite = F.abs(text.try_cast(NUMBER)) < math.inf
+        return F.when((cell["is_number"] | text.rlike(_PLAIN_DECIMAL)) & is_finite, text.try_cast(data_type))
 
     return read
 
 
+def _loses_date(cell: Column, value: Column) -> Column:
+    return value.isNull() & (F.trim(cell["text"]) != "")
+
+
+def _loses_number(cell: Column, value: Column) -> Column:
+    return value.isNull() & cell["text"].isNotNull()
+
+
 def _places(kind: ExportKind, data_type: str) -> list[int]:
-    return [place for place, column in enumerate(kind.headers) if kind.types.get(column) == data_type]
+    return [list(kind.headers).index(column) for column in kind.columns_of(data_type)]
 
 
 def _typed_columns(kind: ExportKind) -> list[str]:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from idlemast.operators.ordered import with_place
 from idlemast.sources.csv_cells import csv_line
-from idlemast.sources.outputs import replacing
 from idlemast.workspace import materialize, task_count
 
 KEY = "portfolio"
@@ -37,8 +36,8 @@ def long_folders(rows: DataFrame) -> DataFrame | None:
 def write_sheets(headers: DataFrame, rows: DataFrame, long_ones: DataFrame | None, path: str) -> None:
     """Write one CSV export for each row of ``headers``, which has a ``folder`` and that folder's own ``header``.
 
-    The ``cells`` of each folder's ``rows`` go out in the order of ``site_no``. Rows are numbered only if there are
-    ``long_ones``, as ``long_folders`` finds them.
+    The ``cells`` of each folder's ``rows`` go to the new ``path`` in the order of ``site_no``. Rows are numbered only
+    if there are ``long_ones``, as ``long_folders`` finds them.
     """
     tops = headers.select(folder_key(), csv_line(F.col("header")).alias("line"), F.lit(0).alias("part"))
     lines = rows.select(folder_key(), csv_line(F.col("cells")).alias("line"), F.lit(0).alias("part"), "site_no")
@@ -51,7 +50,7 @@ def write_sheets(headers: DataFrame, rows: DataFrame, long_ones: DataFrame | Non
     # Ranges cost a sampling pass, but make the names of a folder's files sort as its parts do.
     deal = all_lines.repartition if long_ones is None else all_lines.repartitionByRange
     in_order = deal(task_count(rows.sparkSession), KEY, "part").sortWithinPartitions(KEY, "part", "site_no")
-    writer = replacing(in_order.select(KEY, "line"), [KEY]).option("maxRecordsPerFile", ROWS_PER_FILE + 1)
+    writer = in_order.select(KEY, "line").write.partitionBy(KEY).option("maxRecordsPerFile", ROWS_PER_FILE + 1)
     writer.text(path, lineSep="\n")
 
 

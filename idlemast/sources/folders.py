@@ -2,7 +2,6 @@
 
 import re
 import uuid
-from collections.abc import Sequence
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -17,6 +16,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, as any machine of the cluster would understand it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path at which there is nothing yet."""
+    (file_system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the write that made ``folder`` ran to its end."""
     return exists(spark, f"{folder}/{_COMPLETE}")
@@ -62,19 +75,18 @@ def listed_files(scan: DataFrame) -> DataFrame:
 
 
 class Scratch:
-    """A table that this run writes under a new, random name. It is the only thing that the library ever removes."""
+    """A folder of this run under a new, random name. It is the only thing that the library ever removes."""
 
-    def __init__(self, rows: DataFrame, parent: str, partition_by: Sequence[str] = ()) -> None:
-        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(self.path)
-        self._file_system, self._location = _locate(rows.sparkSession, self.path)
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "scratch") -> None:
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
 
     def remove(self) -> None:
-        """Remove the table now."""
+        """Remove the folder now."""
         self._file_system.delete(self._location, True)
 
     def remove_on_exit(self) -> None:
-        """Have the table removed when the application ends."""
+        """Have the folder, which must exist by now, removed when the application ends."""
         self._file_system.deleteOnExit(self._location)
 
 

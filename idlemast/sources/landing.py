@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from idlemast.sources import folders
+from idlemast.sources import folders, storage
 from idlemast.sources.export_kinds import DEALS, DECOM, FINANCIALS, LEASES, NEEDS, NEIGHBORS, SITES
 from idlemast.sources.tables import Tables
 
@@ -22,42 +22,46 @@ _IS_FALLBACK = "best.is_current IS FALSE AS is_fallback"
 def read_landing(spark: SparkSession, landing: str, streaming: bool = False) -> DataFrame:
     """The landing area as a table, or a stream, with one row per file.
 
-    ``landing`` holds either that table itself, as ``export_files.parquet``, or loose files laid out as
-    ``<account>/<folder>/<file>``. A stream of loose files has no rows for its ``empty_downloads``.
+    ``landing`` holds either that table itself, as ``export_files.parquet`` with the ``file_bytes``, or loose files
+    laid out as ``<account>/<folder>/<file>``. Those are listed by tasks and have a ``path`` and a ``file_size``
+    instead, so that only the files which a job opens are read. On a file system that only Spark can reach, Spark lists
+    and reads them. A stream of loose files has no rows for its ``empty_downloads``.
     """
     tables = Tables(spark, landing)
     if folders.exists(spark, tables.path(_FILE_TABLE)):
         return tables.stream(_FILE_TABLE) if streaming else tables.read(_FILE_TABLE)
-    if streaming:
-        return _as_files(_scan(spark.readStream, landing))
-    scan = _scan(spark.read, landing)
-    return _as_files(scan).union(_empty_files(scan))
+    if storage.is_reachable(spark, landing):
+        listing = _scan(spark.readStream, landing) if streaming else storage.list_files(spark, landing)
+        return _as_files(listing, "path", "file_size")
+    scan = _scan(spark.readStream if streaming else spark.read, landing)
+    return _as_files(scan if streaming else _with_empty_files(scan), "file_bytes", "file_size")
 
 
 def empty_downloads(spark: SparkSession, landing: str) -> DataFrame | None:
     """The loose files of zero bytes that are there now; None for a table of files, which has rows for them."""
     is_table = folders.exists(spark, Tables(spark, landing).path(_FILE_TABLE))
-    return None if is_table else _empty_files(_scan(spark.read, landing))
+    return None if is_table else read_landing(spark, landing).where("file_size = 0")
 
 
 def _scan(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
-    return reader.format("binaryFile").schema(_LISTING).option("recursiveFileLookup", True).load(landing)
+    scan = reader.format("binaryFile").schema(_LISTING).option("recursiveFileLookup", True).load(landing)
+    return scan.toDF("path", "modified", "file_size", "file_bytes")
 
 
-def _empty_files(scan: DataFrame) -> DataFrame:
+def _with_empty_files(scan: DataFrame) -> DataFrame:
     """A failed download must not pass for no download, but Spark scans only files with content."""
     unscanned = folders.listed_files(scan).join(scan.select("path"), "path", "left_anti")
-    return _as_files(unscanned.selectExpr("path", "timestamp(NULL) AS modificationTime", "X'' AS content"))
+    return scan.union(unscanned.selectExpr("path", "timestamp(NULL)", "0L", "X''"))
 
 
-def _as_files(listing: DataFrame) -> DataFrame:
+def _as_files(listing: DataFrame, *content: str) -> DataFrame:
     return listing.selectExpr(
         "xxhash64(path) AS file_id",
         "split_part(path, '/', -3) || '/' || split_part(path, '/', -2) AS folder",
         "split_part(path, '/', -3) AS account",
         "split_part(path, '/', -1) AS file_name",
-        "CAST(modificationTime AS timestamp_ntz) AS modified_at",
-        "content AS file_bytes",
+        "CAST(modified AS timestamp_ntz) AS modified_at",
+        *content,
     )
 
 

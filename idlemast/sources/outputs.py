@@ -1,21 +1,24 @@
 """Dated results in an output folder.
 
-Each result has a subfolder of its own, ``<name>/as_of=<date>``. A rerun writes that subfolder anew and touches
-nothing else, so a job that was stopped halfway is repaired by starting it again.
+Each result has a subfolder of its own, ``<name>/as_of=<date>``. It is written under a hidden name and takes its
+place only once it is whole, so a rerun that fails leaves the earlier result as it was. A rerun that succeeds moves the
+earlier one to ``_replaced``, where readers don't see it. Nothing that was published is ever deleted.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
+from itertools import count
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from idlemast.rules import Rules
 from idlemast.sources import folders
 
 log = logging.getLogger(__name__)
 
-_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_REPLACED = "_replaced"
 
 
 def request_stamp(as_of: date) -> str:
@@ -28,18 +31,32 @@ def display_stamp(as_of: date) -> str:
     return f"{as_of:%m-%d-%y}"
 
 
-def replacing(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer whose output stands in place of an earlier run's, and is marked complete at the end."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    return writer.option(_MARK_COMPLETE, True)
+@contextmanager
+def staged(spark: SparkSession, output_dir: str, name: str) -> Iterator[str]:
+    """A new path to write the output ``name`` to. It is put in its place if the block ends without an error."""
+    parent, _, last = name.rpartition("/")
+    with staged_parts(spark, output_dir, parent, [last]) as staging:
+        yield f"{staging}/{last}"
+
+
+@contextmanager
+def staged_parts(spark: SparkSession, output_dir: str, name: str, parts: Sequence[str]) -> Iterator[str]:
+    """Like ``staged``, for one write that replaces several subfolders of ``name``. One that it leaves out is empty."""
+    staging = folders.Scratch(spark, output_dir, "_staging")
+    try:
+        yield staging.path
+        for part in parts:
+            folders.mark_complete(spark, f"{staging.path}/{part}")
+            _put_in_place(spark, f"{staging.path}/{part}", output_dir, f"{name}/{part}")
+    finally:
+        staging.remove()
 
 
 def publish(rows: DataFrame, output_dir: str, name: str, as_of: date) -> DataFrame:
     """Write ``rows`` as Parquet under their name and date, and return them as read back from there."""
-    folder = f"{output_dir}/{name}/as_of={as_of}"
-    replacing(rows).parquet(folder)
-    log.info("Wrote %s", folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    with staged(rows.sparkSession, output_dir, f"{name}/as_of={as_of}") as staging:
+        rows.write.parquet(staging)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{output_dir}/{name}/as_of={as_of}")
 
 
 def quarantine(rows: DataFrame, output_dir: str, name: str, as_of: date) -> DataFrame:
@@ -47,19 +64,6 @@ def quarantine(rows: DataFrame, output_dir: str, name: str, as_of: date) -> Data
     return publish(rows, output_dir, f"quarantine/{name}", as_of)
 
 
-def publish_days(rows: DataFrame, output_dir: str, name: str, days: Sequence[date]) -> None:
-    """Write several days in one pass. ``rows`` has an ``as_of`` column; a day without rows is written empty."""
-    spark, day_folders = rows.sparkSession, [f"{output_dir}/{name}/as_of={day}" for day in days]
-    # A dynamic overwrite would leave the old rows of a day that now has none.
-    for folder in day_folders:
-        if folders.exists(spark, folder):
-            replacing(rows.drop("as_of").limit(0)).option(_MARK_COMPLETE, False).parquet(folder)
-    replacing(rows, ["as_of"]).option("partitionOverwriteMode", "dynamic").parquet(f"{output_dir}/{name}")
-    for folder in day_folders:
-        folders.mark_complete(spark, folder)
-        log.info("Wrote %s", folder)
-
-
 def require_same_rules(spark: SparkSession, folder: str, rules: Rules) -> None:
     """Record the rules of a result that later runs build on, and refuse to continue it under other rules."""
     stored = folders.read_note(spark, f"{folder}/_rules")
@@ -72,3 +76,17 @@ def require_same_rules(spark: SparkSession, folder: str, rules: Rules) -> None:
 def published_days(spark: SparkSession, output_dir: str, name: str) -> set[date]:
     """The days for which the result ``name`` is complete."""
     return set(map(date.fromisoformat, folders.complete_partitions(spark, f"{output_dir}/{name}", "as_of")))
+
+
+def _put_in_place(spark: SparkSession, finished: str, output_dir: str, name: str) -> None:
+    target, earlier = f"{output_dir}/{name}", None
+    if folders.exists(spark, target):
+        shelves = (f"{output_dir}/{_REPLACED}/{name}/{number}" for number in count(1))
+        earlier = next(shelf for shelf in shelves if not folders.exists(spark, shelf))
+        folders.move(spark, target, earlier)
+    try:
+        folders.move(spark, finished, target)
+    finally:
+        if earlier and not folders.exists(spark, target):
+            folders.move(spark, earlier, target)
+    log.info("Wrote %s", target)

@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 
 from idlemast.operators.keyed import first_per_group
 from idlemast.sources import folders
-from idlemast.sources.outputs import replacing
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +25,7 @@ _BUCKET = "_bucket"
 _BUCKETS = 4096
 # A batch that touches more buckets would hit nearly every page, so naming them would only slow the scan.
 _FEW_BUCKETS = 512
-_PAGE_ROWS = 2000
+_WRITE_OPTIONS = {"parquet.page.row.count.limit": 2000, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 class AppendTable:
@@ -98,7 +97,7 @@ class AppendTable:
     def _write(self, rows: DataFrame, subfolder: str) -> None:
         if self.lookup_by:
             rows = rows.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET)
-        replacing(rows).option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(f"{self.path}/{subfolder}")
+        rows.write.options(**_WRITE_OPTIONS).parquet(f"{self.path}/{subfolder}", mode="overwrite")
         self._written_schema = rows.schema
 
     def _bucket(self) -> Column:

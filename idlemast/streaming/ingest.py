@@ -9,7 +9,7 @@ from idlemast.sources import exports, landing
 from idlemast.sources.export_kinds import KINDS, ExportKind
 from idlemast.sources.versioned import AppendTable
 from idlemast.streaming.base import StreamJob
-from idlemast.workspace import materialize, together
+from idlemast.workspace import together
 
 
 class ExportIngest(StreamJob):
@@ -32,7 +32,7 @@ class ExportIngest(StreamJob):
             if self.table.versions(before=version):
                 empty = empty.join(self.table.read(before=version), "file_id", "left_anti")
             batch = batch.union(empty)
-        decoded = materialize(exports.decode(batch, carry=["modified_at"]), self.spark)
+        decoded = exports.decode(batch, carry=["modified_at"], spark=self.spark)
 
         def load(kind: ExportKind) -> None:
             self.loaded[kind.name].commit(exports.typed_rows(decoded, kind), version)

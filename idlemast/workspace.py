@@ -46,7 +46,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by
     in another session than the one that made the rows.
     """
     spark = spark or rows.sparkSession
-    scratch = Scratch(rows, f"{shared_folder(spark)}/idlemast", partition_by)
+    scratch = Scratch(spark, f"{shared_folder(spark)}/idlemast")
+    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(scratch.path)
     if (made_in_scope := _SCRATCH_IN_SCOPE.get(None)) is None:
         scratch.remove_on_exit()
     else:

@@ -35,7 +35,7 @@ class StoredNumber(str):
     """The text of a cell that a workbook stores as a number."""
 
 
-def workbook(sheets: Mapping[str, Sequence[Sequence]], shared_strings: bool = True) -> bytes:
+def workbook(sheets: Mapping[str, Sequence[Sequence]], shared_strings: bool = True, settings: str = "") -> bytes:
     """An XLSX file whose sheets are stored in the reverse of their tab order. None skips a cell."""
     strings = []
 
@@ -63,7 +63,8 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], shared_strings: bool = Tr
         parts[f"xl/{part}"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{data}</sheetData></worksheet>'
         tabs += f'<sheet name="{name}" sheetId="{place + 1}" r:id="r{place}"/>'
         links += f'<Relationship Id="r{place}" Type="{_LINKS}/worksheet" Target="{part}"/>'
-    parts["xl/workbook.xml"] = f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'
+    contents = f"<workbookPr {settings}/><sheets>{tabs}</sheets>"
+    parts["xl/workbook.xml"] = f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">{contents}</workbook>'
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{links}</Relationships>"
     parts["xl/sharedStrings.xml"] = f'<sst xmlns="{_MAIN}">{"".join(strings)}</sst>'
     content = io.BytesIO()
@@ -73,7 +74,7 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], shared_strings: bool = Tr
     return content.getvalue()
 
 
-def export_of(kind: ExportKind, records: Sequence[dict], shared_strings: bool = True) -> bytes:
+def export_of(kind: ExportKind, records: Sequence[dict], shared_strings: bool = True, settings: str = "") -> bytes:
     """Records as a file of the given kind, with its columns reversed and one column more."""
     columns = list(reversed(kind.headers))
     rows = [["Remark", *map(kind.headers.get, columns)], *[["-", *map(record.get, columns)] for record in records]]
@@ -82,7 +83,7 @@ def export_of(kind: ExportKind, records: Sequence[dict], shared_strings: bool =
         csv.writer(text).writerows(rows)
         return text.getvalue().encode(kind.encoding)
     sheets = {"Summary": [["Total"]], kind.sheet: rows} if kind.sheet else {"Export": rows, "Filters": [["None"]]}
-    return workbook(sheets, shared_strings)
+    return workbook(sheets, shared_strings, settings)
 
 
 def landing_rows(folders: Mapping[str, Mapping[str, bytes]]) -> list[dict]:
@@ -133,6 +134,16 @@ def read_export(kind: ExportKind, content: bytes) -> tuple[str, list[dict]]:
     return "ok", rows
 
 
+def date_cells(kind: ExportKind, content: bytes) -> dict[str, dict[int, str]]:
+    """Of a good file, each date column's cells that hold something, by their row numbers."""
+    grid = _csv_grid(content, kind.encoding) if kind.encoding else _sheet_grid(content, kind.sheet)
+    places, columns = {text: place for place, text in reversed(grid.pop(1).items())}, {}
+    for column in (name for name, data_type in kind.types.items() if data_type == TIMESTAMP):
+        texts = {row_no: cells.get(places[kind.headers[column]], "") for row_no, cells in grid.items()}
+        columns[column] = {row: text for row, text in texts.items() if text.strip(" ") and text not in NULL_TOKENS}
+    return columns
+
+
 def _typed(text: str, data_type: str | None) -> object:
     if text in NULL_TOKENS:
         return None

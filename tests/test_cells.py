@@ -1,6 +1,7 @@
 """Cutting workbooks into cells. The damaged files are made up for these tests."""
 
-import pyarrow as pa
+import tracemalloc
+
 import pytest
 
 from idlemast.sources import cells
@@ -8,12 +9,11 @@ from idlemast.sources.cells import Layout, read_file
 from tests.export_files import RawCell, workbook
 
 SHEET = Layout(headers=("a", "b"), required=("a", "b"))
-ROW = pa.struct({"row_no": pa.int64(), "cells": pa.list_(pa.string()), "number_bits": pa.int64()})
 
 
 def cells_of(content: bytes, layout: Layout) -> list[tuple]:
-    verdict, chunks = read_file(content, layout, ROW)
-    rows = [(row["row_no"], *row["cells"]) for chunk in chunks for row in chunk.to_pylist()]
+    *chunks, (verdict, _) = read_file(content, layout)
+    rows = [(row_no, *texts) for _, chunk in chunks for row_no, texts, _ in chunk]
     assert (verdict["status"], verdict["data_rows"], sorted(verdict["headers"])) == ("ok", len(rows), ["a", "b"])
     return rows
 
@@ -49,18 +49,36 @@ def test_sheet_cells(shared_strings):
     ids=lambda value: value["status"] if isinstance(value, dict) else "",
 )
 def test_broken_files_get_a_status_and_no_rows(content, layout, verdict):
-    assert read_file(content, layout, ROW) == (verdict, [])
+    assert list(read_file(content, layout)) == [(verdict, [])]
 
 
 def test_no_damaged_byte_of_a_workbook_raises():
     content = workbook({"Data": [["a", "b"], ["text", 1]]})
     for place in range(len(content)):
         for value in (0, 1, 12, 14, 255):
-            verdict, _ = read_file(content[:place] + bytes([value]) + content[place + 1 :], SHEET, ROW)
+            *_, (verdict, _) = read_file(content[:place] + bytes([value]) + content[place + 1 :], SHEET)
             assert verdict["status"] in ("ok", "unreadable")
 
 
 def test_a_fault_of_the_reader_is_not_blamed_on_the_file(monkeypatch):
     monkeypatch.setattr(cells, "_rich_text", None)
     with pytest.raises(TypeError):
-        read_file(workbook({"Data": [["a", "b"]]}), SHEET, ROW)
+        list(read_file(workbook({"Data": [["a", "b"]]}), SHEET))
+
+
+def test_a_long_sheet_is_held_one_chunk_at_a_time(monkeypatch):
+    monkeypatch.setattr(cells, "ROWS_PER_CHUNK", 200)
+    monkeypatch.setattr(cells, "_UNPACKED_BLOCKS", 2)
+
+    def peak_bytes(count: int) -> int:
+        content, seen = workbook({"Data": [["a", "b"], *[[f"tower {n}", n] for n in range(count)]]}), 0
+        tracemalloc.start()
+        for _, rows in read_file(content, SHEET):
+            assert [texts[0] for _, texts, _ in rows] == [f"tower {seen + n}" for n in range(len(rows))]
+            seen += len(rows)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert seen == count
+        return peak
+
+    assert peak_bytes(20_000) < 1.25 * peak_bytes(2000)

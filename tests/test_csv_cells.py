@@ -4,43 +4,67 @@ import csv
 import io
 import random
 from itertools import chain
+from pathlib import Path
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from idlemast.sources import exports
-from idlemast.sources.csv_cells import csv_line
+from idlemast.sources import byte_ranges, exports
+from idlemast.sources.byte_ranges import ByteRanges
+from idlemast.sources.csv_cells import csv_line, decode_csv
 from idlemast.sources.export_kinds import ExportKind
-from tests.comparing import plan_of, records_of
+from tests.comparing import plan_of, records_of, rows_of
 
 UTF8 = ExportKind("pairs", ".*", {"a": "a", "b": "b"}, encoding="UTF-8")
 LATIN1 = ExportKind("pairs", ".*", {"a": "a", "b": "b"}, encoding="ISO-8859-1")
 
 
-def outcomes(spark, contents: list[bytes], kind: ExportKind = UTF8) -> dict[bytes, list[tuple] | str]:
-    """Each file's rows if it is good, else its status with any missing headers."""
-    rows = [(number, "folder", "name", content) for number, content in enumerate(contents)]
-    files = spark.createDataFrame(rows, "file_id bigint, folder string, file_name string, file_bytes binary")
-    decoded, found = exports.decode(files, [kind]), {}
-    for row in records_of(decoded.orderBy("file_id", "row_no")):
-        content = contents[row["file_id"]]
-        if row["opens_file"]:
-            found[content] = [] if row["status"] == "ok" else f"{row['status']} {row['missing_headers'] or ''}".strip()
-        if row["row_no"]:
-            found[content].append((row["row_no"], *row["cells"]))
-    assert "Arrow" not in plan_of(decoded) and "Exchange" not in plan_of(decoded)
-    return found
+def file_table(spark, contents: list[bytes], folder: Path | None = None):
+    """The contents in a column, or as loose files in the folder."""
+    columns = {"file_id": range(len(contents)), "file_bytes": contents}
+    if folder:
+        paths = [folder / str(number) for number in columns["file_id"]]
+        columns["file_size"] = [path.write_bytes(content) for path, content in zip(paths, columns.pop("file_bytes"))]
+        columns["path"] = [f"file:{path}" for path in paths]
+    return spark.createDataFrame(pa.table(columns)).selectExpr("*", "'folder' AS folder", "'name' AS file_name")
 
 
-def test_records_and_verdicts(spark):
-    note = 'x"\n' * 400_000
+@pytest.fixture(params=["whole", "in tiny ranges", "loose in tiny ranges"])
+def outcomes(request, spark, tmp_path, monkeypatch):
+    def outcomes(contents: list[bytes], kind: ExportKind = UTF8, tiny: int = 3) -> dict[bytes, list[tuple] | str]:
+        """Each file's rows if it is good, else its status with any missing headers."""
+        if "tiny" in request.param:
+            monkeypatch.setattr(byte_ranges, "RANGE_BYTES", tiny)
+            monkeypatch.setattr(byte_ranges, "_PROBE_BYTES", 4)
+        files, found = file_table(spark, contents, tmp_path if "loose" in request.param else None), {}
+        for row in records_of(exports.decode(files, [kind]).orderBy("file_id", "row_no")):
+            content, status = contents[row["file_id"]], row["status"]
+            if status:
+                found[content] = [] if status == "ok" else f"{status} {row['missing_headers'] or ''}".strip()
+            else:
+                found[content].append((row["row_no"], *row["cells"]))
+        return found
+
+    return outcomes
+
+
+def numbered(records) -> list[tuple]:
+    """The first two fields of each record. Empty and missing ones are null."""
+    return [(number, *[field or None for field in [*fields, ""][:2]]) for number, fields in enumerate(records, 2)]
+
+
+def test_records_and_verdicts(outcomes):
     expected = {
         b"b,x,a,b\n1,2,3,4": [(2, "3", "1")],
         b'\xef\xbb\xbf"a",b\r\n\r\n1\r\n\n1,2,3\r\n': [(2, "1", None), (3, "1", "2")],
         b'\na,b\n"x,""y""\r\n\nz",back\\\n': [(2, 'x,"y"\r\n\nz', "back\\")],
         b'a,b\n5" pipe,lone\rreturn\n': [(2, '5" pipe', "lone\rreturn")],
-        b'a,b\n""\n \n,\n': [(2, "", None), (3, " ", None), (4, "", "")],
+        b'a,b\n""\n \n,\n': [(2, None, None), (3, " ", None), (4, None, None)],
         b"a,b": [],
-        b'a,b\n1,"' + note.replace('"', '""').encode() + b'"': [(2, "1", note)],
+        b'\n\n\n\n\n"x\n\n""\ny",b,"z\n",a\n1,2,3,4\n': [(2, "4", "2")],
+        'a,b\n"x"y"z,\uffff€\ufeff\n#,\r'.encode(): [(2, 'xy"z', "\uffff€\ufeff"), (3, "#", "\r")],
+        b"a,b\n1,2\n3,4\n5,\xff\n": "unreadable",
         b"": "empty",
         b'x\n1,"cut off': "unreadable",
         b'a,b\n1,"cut off\n\n': "unreadable",
@@ -48,26 +72,25 @@ def test_records_and_verdicts(spark):
         b"B,a \n1,2": "missing_columns a|b",
         b"\n": "missing_columns a|b",
     }
-    assert outcomes(spark, list(expected)) == expected
+    assert outcomes(list(expected)) == expected
 
 
-def test_every_latin1_byte_is_the_code_point_of_its_number(spark):
+def test_every_latin1_byte_is_the_code_point_of_its_number(outcomes):
     content = b"a,b\n\\n," + bytes(range(128, 256))
-    assert outcomes(spark, [content], LATIN1) == {content: [(2, "\\n", "".join(map(chr, range(128, 256))))]}
+    assert outcomes([content], LATIN1) == {content: [(2, "\\n", "".join(map(chr, range(128, 256))))]}
 
 
-def test_any_jumble_is_read_as_the_standard_library_reads_it(spark):
+def test_any_jumble_is_read_as_the_standard_library_reads_it(outcomes):
     draw, expected = random.Random(0), {}
     for _ in range(1500):
         body = "".join(draw.choices([*' ,,""\n\\aé\x00\x85', "\r\n"], k=draw.randrange(14)))
         # One more empty line comes back as an empty record, unless an open quote swallows it.
         *records, last = csv.reader(chain(io.StringIO(body, newline="\n"), ["\n"]))
-        rows = [(number, *[*fields, None][:2]) for number, fields in enumerate(filter(None, records), 2)]
-        expected[f"a,b\n{body}".encode()] = "unreadable" if last else rows
-    assert outcomes(spark, list(expected)) == expected
+        expected[f"a,b\n{body}".encode()] = "unreadable" if last else numbered(filter(None, records))
+    assert outcomes(list(expected)) == expected
 
 
-def test_written_text_survives(spark):
+def test_written_text_survives(spark, outcomes):
     draw = random.Random(1)
     records = [["".join(draw.choices(' ,"\r\n\\aé\x00\x85', k=draw.randrange(6))) for _ in "ab"] for _ in range(500)]
     lines = spark.createDataFrame(records, "a string, b string").select(csv_line(F.array("a", "b")))
@@ -76,4 +99,28 @@ def test_written_text_survives(spark):
         text = io.StringIO()
         csv.writer(text, quoting=quoting).writerows([("a", "b"), *records])
         contents.append(text.getvalue().encode())
-    assert list(outcomes(spark, contents).values()) == [[(number, *row) for number, row in enumerate(records, 2)]] * 3
+    assert list(outcomes(contents, tiny=50).values()) == [numbered(records)] * 3
+
+
+def test_a_field_and_a_line_may_span_many_ranges(outcomes):
+    note = 'x"\n' * 400_000
+    expected = {
+        b'a,b\n1,"' + note.replace('"', '""').encode() + b'"': [(2, "1", note)],
+        b"a,b\n1,2" + b"," * 300_000 + b"\n3,4": [(2, "1", "2"), (3, "3", "4")],
+    }
+    assert outcomes(list(expected), tiny=50_000) == expected
+
+
+def test_one_file_is_read_by_several_tasks_in_the_jvm_and_validated_in_one_shuffle(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(byte_ranges, "RANGE_BYTES", 1000)
+    files = exports.with_kind(file_table(spark, [b"a,b\n" + b'1,"two\nlines"\n' * 7000]), [UTF8])
+    assert max(size for (size,) in rows_of(ByteRanges(files).read().select(F.length("bytes")))) < 1020
+
+    decoded = decode_csv(files, files.drop("file_bytes"), [UTF8], keep_rows=True).where("row_no IS NOT NULL")
+    per_task = [count for _, count in rows_of(decoded.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 7000 and max(per_task) < 2000
+    assert "from_csv" in plan_of(decoded) and "Arrow" not in plan_of(decoded)
+
+    verdict = decode_csv(files, files.drop("file_bytes"), [UTF8], keep_rows=False).select("status", "data_rows")
+    assert verdict.collect() == [("ok", 7000)]
+    assert plan_of(verdict).partition("Initial Plan")[0].count("Generate explode(sequence(") == 1

@@ -10,14 +10,16 @@ import pytest
 from idlemast import MissingColumnsError, catalog
 from idlemast.plans.exports import jobs
 from idlemast.schemas import ADDED_HEADERS, SITE_HEADERS
-from idlemast.sources import cells, export_kinds, exports, folder_outputs
+from idlemast.sources import cells, export_kinds, exports, folder_outputs, folders, storage
 from idlemast.sources.csv_files import read_csv_export
 from idlemast.sources.export_kinds import KINDS
-from idlemast.sources.landing import read_landing
+from idlemast.sources.landing import chosen_exports, read_landing
 from idlemast.streaming.jobs import stream_export_ingest
+from idlemast.workspace import materialize
 from tests.comparing import assert_matches_sql, assert_rows, records_of, rows_of, run_sql
 from tests.export_files import RawCell, export_of, kind_of, landing_rows, read_export, workbook
-from tests.portfolios import vacant_tower, write_tables
+from tests.portfolios import AS_OF, vacant_tower, write_tables
+from tests.work_done import rows_made
 
 SCANS = {
     "sites": jobs.scan_site_workbooks,
@@ -182,8 +184,55 @@ def test_empty_loose_files_count_as_they_do_in_the_table(spark, tmp_path, job):
 
 def test_a_few_small_workbooks_are_opened_in_several_tasks(spark, tmp_path):
     area = landing(tmp_path, {f"folder {number}": downloads() for number in range(6)})
-    decoded = exports.decode(read_landing(spark, area)).selectExpr("kind", "spark_partition_id() AS task")
-    assert len({row["task"] for row in records_of(decoded) if row["kind"] in ("sites", "leases", "financials")}) > 1
+    decoded = exports.decode(read_landing(spark, area)).selectExpr("kind", "input_file_name() AS task")
+    assert len({row["task"] for row in records_of(decoded) if row["kind"] == "sites"}) > 1
+
+
+def test_loose_files_are_listed_by_tasks_at_any_depth(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "listed_files", None)
+    shown = {f"a{n % 3}/f%20{n}/deeper/é {n}.csv": n for n in range(30)} | {"top.txt": 1, "_day=1/x": 0}
+    for name, size in (shown | {"a0/.hidden": 1, "_temporary/x": 1, "a0/x._COPYING_": 1}).items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"x" * size)
+    (tmp_path / "vacant folder").mkdir()
+    files = read_landing(spark, str(tmp_path))
+    assert_rows(files.select("path", "file_size"), [(f"file:{tmp_path}/{name}", size) for name, size in shown.items()])
+    assert not any(str(tmp_path) in file for file in files.inputFiles())
+    with pytest.raises(FileNotFoundError):
+        read_landing(spark, f"{tmp_path}/absent")
+
+
+def test_spark_lists_and_reads_where_tasks_cannot(spark, tmp_path, monkeypatch):
+    area = loose(tmp_path, "a b+[c]", downloads(deals=[{"site_no": "T1"}]) | {"data (9).xlsx": b""})
+    by_tasks = rows_of(jobs.export_validation(spark, area))
+    monkeypatch.setattr(storage, "is_reachable", lambda spark, path: False)
+    assert_rows(jobs.export_validation(spark, area), by_tasks)
+
+
+def test_files_that_are_not_chosen_are_neither_cut_nor_opened(spark, tmp_path):
+    older = {f"Leasing Project1_{day}_2024.csv": b"old" for day in range(1, 30)} | {"Site_ann_20200101.xlsx": b"old"}
+    in_table = read_landing(spark, landing(tmp_path / "table", {"north": downloads() | older}))
+    on_disk = read_landing(spark, loose(tmp_path / "loose", "north", downloads() | older))
+    for name in older:
+        (tmp_path / "loose" / "ann" / "north" / name).unlink()
+    for files in (in_table, on_disk):
+        chosen = materialize(chosen_exports(files, AS_OF).select("file_id"))
+        with rows_made(spark, "Generate") as ranges:
+            decoded = exports.decode(files, chosen=chosen)
+        assert rows_of(exports.verdicts(decoded).select("status")) == [("ok",)] * 7
+        # The most that any step makes are the four workbooks' verdicts and the one tower.
+        assert max(ranges) == 5
+
+
+def test_a_workbook_that_is_damaged_at_its_end_gives_no_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cells, "ROWS_PER_CHUNK", 10)
+    leases = [{"site_no": f"T{number}", "termination_date": "soon"} for number in range(35)]
+    damaged = export_of(export_kinds.LEASES, [*leases, {"site_no": RawCell('t="s"><v>9999</v>')}])
+    area = landing(tmp_path, {"a": {"Tenant_1.xlsx": damaged, "Tenant_2.xlsx": export_of(export_kinds.LEASES, leases)}})
+    assert_rows(jobs.scan_lease_workbooks(spark, area, f"{tmp_path}/out").select("file_id"), [(1,)] * 35)
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine/leases_files").select("file_id"), [(1,)] * 35)
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected_files/leases")
+    assert_rows(rejected.select("file_id", "status"), [(0, "unreadable")])
 
 
 def test_a_failed_download_rejects_a_folder_of_loose_files(spark, tmp_path):

@@ -5,12 +5,14 @@ import re
 import pytest
 
 import idlemast
-from idlemast.operators import keyed, vacancy
+from idlemast import catalog
+from idlemast.operators import bloom, keyed, report, vacancy
 from idlemast.plans.exports.jobs import dated_snapshot
 from idlemast.plans.history.jobs import vacancy_changes
 from idlemast.plans.inputs import report_inputs
-from tests.comparing import assert_rows, plan_of
+from tests.comparing import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.portfolios import AS_OF
+from tests.work_done import rows_made
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -20,7 +22,8 @@ def whole_scan_descriptions(configure):
     configure({"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "1000"})
 
 
-def test_the_report_shuffles_each_input_once_and_reduces_it_first(spark, sample_tables):
+def test_the_report_shuffles_each_input_once_and_reduces_it_first(spark, sample_tables, monkeypatch):
+    monkeypatch.setattr(report, "is_large", lambda rows: False)
     plan = plan_of(idlemast.vacancy_report(report_inputs(spark, sample_tables), AS_OF))
     below_shuffles = re.findall(r"Exchange .*\n(.*)", plan)
     assert len(below_shuffles) == 7
@@ -28,6 +31,34 @@ def test_the_report_shuffles_each_input_once_and_reduces_it_first(spark, sample_
     assert "legal" not in plan and "notes" not in plan
 
 
+def test_large_inputs_are_thinned_out_before_their_shuffles(spark, sample_tables, monkeypatch):
+    def run() -> tuple[list[tuple], int]:
+        with rows_made(spark, "Exchange", "shuffle records written") as shuffled:
+            rows = rows_of(idlemast.vacancy_report(report_inputs(spark, sample_tables), AS_OF))
+        return rows, sum(shuffled)
+
+    filtered_rows, filtered = run()
+    monkeypatch.setattr(report, "is_large", lambda rows: False)
+    plain_rows, plain = run()
+    assert filtered_rows == plain_rows and filtered < 0.75 * plain
+
+
+@pytest.mark.parametrize("job", ["with_open_deals", "with_carrier_need", "with_decommissioning", "with_financials"])
+def test_a_single_enrichment_is_filtered_too(spark, odd_tables, job):
+    result = catalog.jobs()[job](spark, odd_tables)
+    assert_matches_sql(result, catalog.specification(job), odd_tables)
+    assert "bit_or" in plan_of(result)
+
+
+@pytest.mark.parametrize(("keys", "most_strays"), [(0, 0), (2000, 5000), (50_000, 100_000)])
+def test_the_key_filter_has_a_fixed_size_and_loses_no_key(spark, monkeypatch, keys, most_strays):
+    monkeypatch.setattr(bloom, "MAX_WORDS", 256)
+    wanted = bloom.KeyFilter(spark.range(keys), ["id"])
+    passed = wanted.narrow(spark.range(100_000))
+    assert passed.where(f"id < {keys}").count() == keys and passed.count() - keys <= most_strays
+    assert wanted.narrow(spark.range(10).selectExpr("int(id) AS id")).count() == 10
+
+
 def test_vacant_towers_without_site_columns_take_one_shuffle_and_no_sort(spark, sample_tables):
     inputs = report_inputs(spark, sample_tables)
     plan = plan_of(vacancy.report_durations(inputs.sites, inputs.leases, AS_OF))
