@@ -16,11 +16,13 @@ from idlemast.rules import DEFAULT_RULES, Rules
 from idlemast.schemas import REQUIRED_COLUMNS
 from idlemast.sources import folders
 from idlemast.sources.outputs import require_same_rules
-from idlemast.sources.versioned import DELETED, KeyedTable, written_once
+from idlemast.sources.versioned import DELETED, AppendTable, KeyedTable, written_once
 from idlemast.workspace import materialize, together
 
 LEASE_VALUES = ("site_no", "tenant", "is_active", "commencement_date", "termination_date", "monthly_rent")
 
+_FEW_FILES = 1000
+
 
 class LeaseTable(KeyedTable):
     """One row per lease: the last export with every change since merged in.
@@ -55,14 +57,22 @@ class LeaseTable(KeyedTable):
         return self.commit(newer.selectExpr("lease_id", *LEASE_VALUES, *origin, f"op = 'delete' AS {DELETED}"), version)
 
     def merge_new_files(self, feed: DataFrame) -> None:
-        """Merge those files of a scan of the feed that no earlier call has merged. The others aren't opened."""
+        """Merge those files of a scan of the feed that no earlier call has merged.
+
+        The merged files are listed in a table. Should its last entry be lost, they are merged again to no effect.
+        """
+        ledger = AppendTable(self.spark, f"{self.path}/merged_files")
         file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        merged = folders.read_note(self.spark, f"{self.path}/_merged_files").split()
-        unread = feed.where(~file.isin(list(map(int, merged)))) if merged else feed
-        if arrived := [str(name) for (name,) in unread.select(file).distinct().collect()]:
-            self.merge(unread)
-            # Should this note be lost, the files are merged again, which changes nothing.
-            folders.write_note(self.spark, f"{self.path}/_merged_files", " ".join(merged + arrived))
+        unread = feed.withColumn("file", file)
+        arrived = unread.select("file").distinct()
+        if ledger.versions():
+            arrived = materialize(arrived.join(ledger.read(), "file", "left_anti"))
+            if not (few := [name for (name,) in arrived.take(_FEW_FILES + 1)]):
+                return
+            # A short list of files is pushed into the scan, which then opens no other.
+            unread = feed.where(file.isin(few)) if len(few) <= _FEW_FILES else matching(unread, arrived, ["update_id"])
+        self.merge(unread)
+        ledger.commit(arrived)
 
     def live(self) -> DataFrame:
         """The leases that exist now. ``last_update_id`` is null for those that no change has touched."""

@@ -2,21 +2,22 @@
 
 import random
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from idlemast import Rules, catalog
+from idlemast import Rules, catalog, masters
 from idlemast.masters import LeaseHistory, LeaseTable, SiteMaster
-from idlemast.operators import archive
+from idlemast.operators import archive, changes
 from idlemast.plans.history import jobs
-from idlemast.plans.history.published import compare_reports
+from idlemast.plans.history.published import compare_reports, published_reports
 from idlemast.plans.report.jobs import vacancy_report
 from idlemast.plans.tenancy.jobs import lease_renewal_chains
 from idlemast.sources import folders
 from idlemast.sources.tables import Tables
 from idlemast.sources.versioned import AppendTable, KeyedTable
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.portfolios import AS_OF, SCHEMAS, add_part, as_arrow, odd_portfolio, vacant_tower, write_tables
 from tests.work_done import rows_made
 
@@ -213,3 +214,37 @@ def test_published_reports_are_compared_without_their_exports(spark, tmp_path):
     (tmp_path / "out" / "report" / "as_of=2024-10-01").mkdir()
     with pytest.raises(FileNotFoundError, match="2024-10-01"):
         compare_reports(spark, output, AS_OF, date(2024, 10, 1))
+
+
+def test_published_reports_are_compared_without_a_shuffle(spark, sample_tables, tmp_path, many_tasks, configure):
+    output, spring = f"{tmp_path}/it's 100% out", date(2024, 5, 31)
+    jobs.report_backfill(spark, sample_tables, output, date(2024, 6, 1))
+    configure({"spark.sql.shuffle.partitions": "23"})
+    vacancy_report(spark, sample_tables, output)
+
+    def compared() -> tuple[list[list[tuple]], bool]:
+        with published_reports(spark, output, [spring, AS_OF]) as reports:
+            joined = changes.report_changes(*[reports.where(F.col("as_of") == day) for day in (spring, AS_OF)])
+            in_one_pass = changes.series_changes(reports, [spring, AS_OF])
+            both = [each.select("site_no", "change") for each in (joined, in_one_pass)]
+            return list(map(rows_of, both)), any("Exchange" in plan_of(each) for each in both)
+
+    expected = rows_of(jobs.vacancy_changes(spark, sample_tables))
+    assert compared() == ([expected] * 2, False)
+    # A report that was published without buckets, as an earlier release did.
+    Path(output, "vacancy_history", f"as_of={spring}", "_buckets").unlink()
+    assert compared() == ([expected] * 2, True)
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("idlemast")]
+
+
+def test_very_many_new_feed_files_are_found_by_a_join(spark, odd_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(masters, "_FEW_FILES", 1)
+    tables = odd_portfolio(seed=1)
+    updates, data = tables.pop("lease_updates"), write_tables(tmp_path / "in", {"leases": tables["leases"]})
+    for arrivals in ([updates[:100]], [updates[100:300], updates[300:]], []):
+        for rows in arrivals:
+            add_part(tmp_path / "in", "lease_updates", rows)
+        leases = jobs.lease_upsert(spark, data, f"{tmp_path}/out")
+    assert_matches_sql(leases, catalog.specification("lease_upsert"), odd_tables)
+    merged = AppendTable(spark, f"{tmp_path}/out/leases/as_of={AS_OF}/merged_files")
+    assert merged.versions() == [0, 1] and merged.read().count() == 3
