@@ -26,7 +26,11 @@ _JOB_OPTIONS = {
     "since": {**_DAY, "help": "the first month of the history"},
     "learn_before": {**_DAY, "help": "learn from the deals closed before this day"},
     "redo": {**_DAY, "nargs": "+", "help": "finished days to compute again"},
+    "infer_dates": {"action": "store_true", "help": "read each file's dates in its own convention"},
+    "horizon_months": {"type": int, "metavar": "N", "help": "how far ahead cash flows are counted"},
+    "marketing_cost": {"type": float, "metavar": "AMOUNT", "help": "the one-off cost of marketing a tower"},
     "budget": {"type": float, "metavar": "AMOUNT", "help": "the money available for new removals"},
+    "tolerance": {"type": float, "metavar": "SHARE", "help": "the change between two exports that raises an alert"},
     "seed": {"type": int, "help": "the seed of the random choices"},
 }
 _RULE_OPTIONS = {

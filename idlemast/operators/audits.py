@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from idlemast.functions import predicates
 from idlemast.functions.dates import day_of, lookback_cutoff
 from idlemast.functions.geo import POSITION, has_position, haversine_miles
-from idlemast.functions.money import TOTAL
+from idlemast.functions.money import AMOUNT, TOTAL
 from idlemast.functions.text import folded_key, or_none, quoted, tidy_flag
 from idlemast.operators import changes, vacancy
 from idlemast.operators.keyed import first_per_key, join_summary, salted_join, top_per_group, with_keys
@@ -117,6 +117,42 @@ def financial_reconciliation(financials: DataFrame) -> DataFrame:
     )
 
 
+def rent_roll_reconciliation(
+    sites: DataFrame, leases: DataFrame, financials: DataFrame, vacant: DataFrame
+) -> DataFrame:
+    """Every tower's ``booked_rent`` against the rent of its active leases, and the ``outcome`` of comparing them.
+
+    Of a lease's rows and of a tower's financial rows the first counts, and leases without an id all count. A booked
+    rent that is left blank is 0. A cent of ``difference`` is put down to rounding.
+    """
+    terms = leases.select("src_order", "lease_id", "site_no", "is_active", "monthly_rent")
+    active = first_per_key(terms, "lease_id").union(terms.where("lease_id IS NULL")).where(predicates.is_active())
+    roll = active.groupBy("site_no").agg(
+        F.count("*").alias("leases"), F.count("monthly_rent").alias("priced"), F.sum("monthly_rent").alias("rent")
+    )
+    books = financials.groupBy("site_no").agg(
+        F.min_by(F.zeroifnull("gross_monthly_rent"), "src_order").cast(AMOUNT).alias("booked_rent")
+    )
+    outcome = """
+        CASE WHEN booked_rent IS NULL THEN 'no_figures'
+             WHEN booked_rent > 0 AND leases IS NULL THEN 'rent_without_lease'
+             WHEN priced < leases THEN 'unpriced_lease' WHEN difference > 0.01 THEN 'overbooked'
+             WHEN difference < -0.01 THEN 'underbooked' ELSE 'agrees' END AS outcome
+    """
+    towers = with_keys(sites, "site_no").select("site_no").distinct()
+    for summary in (vacant.selectExpr("site_no", "true AS is_vacant"), roll, books):
+        towers = towers.join(summary, "site_no", "left")
+    return towers.selectExpr(
+        "site_no",
+        "is_vacant IS NOT NULL AS reported_vacant",
+        "coalesce(leases, 0) AS active_leases",
+        f"CAST(coalesce(rent, 0) AS {TOTAL}) AS lease_rent",
+        "booked_rent",
+        f"CAST(booked_rent - coalesce(rent, 0) AS {TOTAL}) AS difference",
+        outcome,
+    )
+
+
 def expense_outliers(sites: DataFrame, financials: DataFrame, spreads: int = 3) -> DataFrame:
     """Expense lines more than ``spreads`` interquartile ranges above the upper quartile of their structure type.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from idlemast.operators import audits, geography, proximity
 from idlemast.plans import EXPORT_DAY
-from idlemast.plans.inputs import report_inputs, vacant_positions
+from idlemast.plans.inputs import report_inputs, vacant_durations, vacant_positions
 from idlemast.rules import DEFAULT_RULES, Rules
 from idlemast.sources.tables import Tables
 
@@ -35,6 +35,15 @@ def financial_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.financial_reconciliation(Tables(spark, data_dir).financials)
 
 
+def rent_roll_reconciliation(
+    spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Each tower's booked rent against its active leases: vacant towers that earn rent, and leases nobody bills."""
+    tables = Tables(spark, data_dir)
+    vacant = vacant_durations(tables, as_of, rules)
+    return audits.rent_roll_reconciliation(tables.sites, tables.leases, tables.financials, vacant)
+
+
 def expense_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expense lines far above those of towers of the same type, to be checked before they condemn a tower."""
     tables = Tables(spark, data_dir)

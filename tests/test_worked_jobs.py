@@ -308,3 +308,49 @@ NEIGHBORS = [("N1", "TN", "Elm", 36.1, -86.7), ("N2", "TN", "Elm", 36.2, -86.8),
 def test_misplaced_towers(run, towers, expected):
     sites = [dict(zip(("site_no", "state", "city", "latitude", "longitude"), tower)) for tower in towers]
     assert_rows(run("misplaced_towers", sites=sites).drop("latitude", "longitude"), expected)
+
+
+def test_rent_roll_reconciliation(run):
+    def paying(site_no: str | None, rent: float | None, lease_id: int | None = None, flag: str = "Yes") -> dict:
+        return lease(site_no, "2010-01-01", "2030-01-01", flag, lease_id=lease_id, monthly_rent=rent and cents(rent))
+
+    leases = [paying("even", 100, 1), paying("over", 999, 1), paying("even", 50), paying("even", 50), paying(None, 5)]
+    leases += [paying("idle", 70, 2, "No"), paying("idle", 70, 2), paying("over", 10), paying("over", 10, flag="yes")]
+    leases += [paying("blank", 10), paying("unpriced", None), paying("unpriced", 5), paying("unbooked", 5)]
+    booked = {"even": 200.01, "idle": 70, "over": 10.02, "unpriced": 5, "stranger": 1}
+    financials = [costs("blank"), *[costs(name, gross_monthly_rent=rent) for name, rent in booked.items()]]
+    financials += [costs(name, gross_monthly_rent=10) for name in ("blank", "over")]
+    sites = [vacant_tower(name) for name in ("even", "even", "idle", "over", "blank", "unpriced", "unbooked", None)]
+    expected = [
+        ("even", False, 3, cents(200), cents(200.01), cents(0.01), "agrees"),
+        ("idle", False, 0, cents(0), cents(70), cents(70), "rent_without_lease"),
+        ("over", False, 1, cents(10), cents(10.02), cents(0.02), "overbooked"),
+        ("blank", False, 1, cents(10), cents(0), cents(-10), "underbooked"),
+        ("unpriced", False, 2, cents(5), cents(5), cents(0), "unpriced_lease"),
+        ("unbooked", False, 1, cents(5), None, None, "no_figures"),
+        ("vacant", True, 0, cents(0), None, None, "no_figures"),
+    ]
+    sites.append(vacant_tower("vacant"))
+    assert_rows(run("rent_roll_reconciliation", sites=sites, leases=leases, financials=financials), expected)
+
+
+def test_export_drift_check(run):
+    winter, spring, summer = date(2024, 1, 1), date(2024, 4, 1), date(2024, 7, 1)
+    flags = {winter: ["Yes"] * 20 + ["No"] * 5, spring: ["Y"] * 13 + ["No"] * 12 + [None], date(2024, 5, 1): ["stray"]}
+    past_leases = [
+        lease("A", f"2020-03-{1 + number:02}", None, flag, export_date=day)
+        for day, listed in flags.items()
+        for number, flag in enumerate(listed)
+    ]
+    past_sites = [{"site_no": "A", "export_date": day} for day in (winter, spring, summer, date(2025, 1, 1))]
+    found = run("export_drift_check", past_sites=past_sites, past_leases=past_leases, leases=[lease("A", None, None)])
+    assert found.count() == 4 * (6 + 5)
+    expected = [
+        (winter, "is_active", 25, 0, 2, None, None, None, None),
+        (spring, "is_active", 26, 1, 2, 1, 1, 0.8, True),
+        (summer, "is_active", 0, 0, 0, 0, 2, None, True),
+        (AS_OF, "is_active", 1, 0, 1, 1, 0, None, True),
+        (spring, "commencement_date", 26, 0, 1, 0, 0, 0.0, False),
+    ]
+    shown = f"column_name = 'is_active' OR (column_name = 'commencement_date' AND export_date = '{spring}')"
+    assert_rows(found.where(shown).drop("table_name"), expected)
