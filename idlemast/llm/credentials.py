@@ -65,8 +65,9 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     the ``value_start`` of the part itself, and in ``linked`` the roles of the complementary parts that lie at most
     ``reach`` code points away in its scope. A weak match with the very value of an earlier kind is left out.
 
-    A null or empty text has no findings. Each row is scanned alone, so ids may be null or repeat. A column
-    ``secrets`` is replaced. Only the documents that may hold a secret are stored and shuffled.
+    A null or empty text has no findings, and a very long one is scanned to its end. Each row is scanned alone, so ids
+    may be null or repeat, and an empty table stays empty. A column ``secrets`` is replaced. Only the documents that
+    may hold a secret are stored and shuffled.
     """
     extended = F.col("doc").withField("secrets", F.col("secrets"))
     return _scanned(docs, reach).select(extended.alias("doc")).select("doc.*")

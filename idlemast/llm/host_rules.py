@@ -61,7 +61,8 @@ def judge_documents(docs: DataFrame, host: Column | str = "source", rules: Quali
     A document is kept if it fails no rule and its host isn't blocked. The rules are named ``too_short``,
     ``repetitive``, ``symbol_heavy`` and ``duplicate_lines``; a null or empty text is too short. Documents with a
     null host have nothing in common, so their own rules decide alone and their host columns are null. Repeated
-    rows each count and each get their row. Other columns are ignored. The texts are read once and never shuffled.
+    rows each count and each get their row, and an empty table stays empty. Other columns are ignored. The texts are
+    read once and whole, however long they are, and never shuffled.
     """
     host = F.col(host) if isinstance(host, str) else host
     measures = F.inline(F.array(text_measures(F.col("text"), rules.repeat_window)))

@@ -42,7 +42,8 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     ``taken`` counts the words that the mix takes from the row, repeats included. A source's add up to its target,
     rounded, and at most one of its rows is cut. A null text has size 0, and null is a source like any other.
-    Repeated rows each count and each get their row. Other columns are ignored, and no text is shuffled.
+    Repeated rows each count and each get their row. A very long text is counted whole, and an empty table stays
+    empty. Other columns are ignored, and no text is shuffled.
     """
     return _plan(docs, mixture).drop("draw", "docs", "epochs")
 

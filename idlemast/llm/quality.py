@@ -80,8 +80,9 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """Add ``score``, the probability of label 1, and ``predicted``, which is 1 from ``threshold`` on and else 0.
 
-    Only ``text`` enters a score, and all of it does. A null text scores as an empty one. Each row is judged alone,
-    repeated ones too. Columns with the two names are replaced, and nothing is shuffled.
+    Only ``text`` enters a score, and all of it does, however long it is. A null text scores as an empty one. Each row
+    is judged alone, repeated ones too, and an empty table stays empty. Columns with the two names are replaced, and
+    nothing is shuffled.
     """
     shared = share(docs.sparkSession, model)
 

@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from idlemast.llm import queries
 from idlemast.llm.mixing import Mixture, mix_sources, plan_mix
@@ -96,3 +97,19 @@ def test_the_mix_holds_the_planned_words(spark):
 def test_an_empty_table(spark):
     docs = table(spark, [], COLUMNS)
     assert plan_mix(docs, queries.MIXTURE).count() == mix_sources(docs, queries.MIXTURE).count() == 0
+
+
+def test_each_document_gives_what_a_plain_walk_in_hash_order_takes(spark, many_tasks):
+    rng = random.Random(1)
+    rows = [(number, prose(rng, rng.randint(0, 40)), rng.choice(["a", "a", "b", None])) for number in range(300)]
+    rows += [(300, prose(rng, 200_000), "long"), (301, "short", "long")]
+    docs, mixture, sizes = table(spark, rows, COLUMNS), Mixture((2, 1, 150, 1), scale=1.3, max_epochs=3), Counter()
+    for _, text, source in rows:
+        sizes[source] += len(words_of(text))
+    left = {source: int(target + Fraction(1, 2)) for source, target in reshared(sizes, mixture).items()}
+    taken = Counter()
+    for row in records_of(docs.orderBy(F.xxhash64(F.lit(mixture.seed), "doc_id", "text"))) * mixture.max_epochs:
+        words = min(len(words_of(row["text"])), left[row["source"]])
+        taken[row["doc_id"]] += words
+        left[row["source"]] -= words
+    assert_rows(plan_mix(docs, mixture).select("doc_id", "taken"), taken.items())

@@ -57,6 +57,35 @@ def test_words_in_like_contexts_get_like_vectors_however_the_rows_are_dealt(spar
     assert np.array_equal(vectors, fit_word_vectors(docs.repartition(2)))
 
 
+def test_word_vectors_are_the_plain_sums_of_their_neighbors_index_vectors(spark):
+    texts = [*[prose(random.Random(seed), seed) for seed in range(30)], *ODD_TEXTS]
+    # Without any context, a word's vector is its index vector at length one.
+    index, contexts = fit_word_vectors(table(spark, []), buckets=500).astype(float), np.zeros((500, 64))
+    for text in texts:
+        words, _ = word_buckets(pa.array([text], pa.string()), 500)
+        for place, word in enumerate(words):
+            contexts[word] += index[words[max(place - 2, 0) : place + 3]].sum(0) - index[word]
+    common = contexts.sum(0) / np.linalg.norm(contexts.sum(0))
+    contexts -= np.outer(contexts @ common, common)
+    expected = index + contexts / np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1e-6)
+    assert np.allclose(fit_word_vectors(table(spark, enumerate(texts)), buckets=500), expected, atol=1e-5)
+
+
+def test_a_score_is_the_plain_network_on_the_pooled_vectors(spark):
+    rng = random.Random(0)
+    docs = table(spark, [(number, prose(rng, 40, "ta re mi" if number % 2 else "ta re zu")) for number in range(40)])
+    model = fit_quality_model(docs, table(spark, [(number, number % 2) for number in range(30)], LABELS), steps=20)
+    weights = model.network.weights
+    for row in records_of(score_quality(docs, model)):
+        words, _ = word_buckets(pa.array([row["text"]]), len(model.word_vectors))
+        pooled = model.word_vectors[words].mean(0, dtype=float), model.word_vectors[words].std(0, dtype=float)
+        sizes = np.log([len(words), len(set(words)) / len(words)])
+        features = (np.concatenate([*pooled, np.linalg.norm(pooled, axis=1), sizes]) - model.center) / model.scale
+        hidden = np.maximum(weights["hidden"] @ features + weights["hidden_bias"], 0)
+        logit = (weights["output"] @ hidden + weights["output_bias"][0]) / model.temperature
+        assert row["score"] == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-3)
+
+
 def test_pooling_reads_every_word():
     vectors = np.random.default_rng(0).normal(size=(64, 3)).astype(np.float32)
     texts = pa.array([None, prose(random.Random(0), 150_000), "a b a"])
