@@ -1,4 +1,8 @@
-"""From raw documents to training sequences, in five stages that each work on all that the one before kept."""
+"""From raw documents to training sequences, in five stages that each work on all that the one before kept.
+
+Every stage reads whole texts, however long they are, ignores columns other than those of ``documents``, and makes an
+empty table of an empty one.
+"""
 
 from collections.abc import Callable
 from itertools import chain, count
