@@ -354,3 +354,100 @@ def test_export_drift_check(run):
     ]
     shown = f"column_name = 'is_active' OR (column_name = 'commencement_date' AND export_date = '{spring}')"
     assert_rows(found.where(shown).drop("table_name"), expected)
+
+
+def test_latest_termination(run):
+    leases = [lease("A", None, "2020-01-01"), lease("A", None, "2020-01-01 09:30", "Yes", tenant="first")]
+    leases += [lease("A", None, "2020-01-01 09:30", tenant="tied"), lease("A", None, None), lease("B", None, None)]
+    leases += [lease("a", None, "2099-12-31"), lease(None, None, "2021-01-01")]
+    found = run("latest_termination", leases=leases).select("site_no", "tenant", "is_active", "termination_date")
+    assert_rows(found, [("A", "first", "Yes", at("2020-01-01 09:30")), ("a", None, "No", at("2099-12-31"))])
+
+
+def test_portfolio_scope(run):
+    owned = {"site_status": "Active", "site_category": "Tower", "site_class": "Owned", "country": "Canada"}
+    sites = [vacant_tower("A", **owned | {"country": "USA", "display_on_web": "No"}), vacant_tower("A", **owned)]
+    sites += [vacant_tower("B", **owned | {"site_status": "ACTIVE"}), vacant_tower("C", **owned | {"site_class": None})]
+    sites += [vacant_tower(name, **owned | {"country": "United States"}) for name in "DE"]
+    leases = [lease("D", None, "2024-09-03"), lease("E", None, None, "Yes")]
+    expected = [("A", "Canada", "Always Naked", date(2016, 1, 1), 3178)]
+    expected += [("D", "United States", "Naked", date(2024, 9, 3), 10)]
+    assert_rows(run("portfolio_scope", sites=sites, leases=leases).drop("src_order"), expected)
+
+
+def test_vacancy_change_reasons(run):
+    earlier = {"export_date": date(2024, 5, 31)}
+    noticed = {"othvr_date": at("2023-01-15")}
+    past_sites = [vacant_tower(name, **earlier) for name in ("let", "sold", "hidden", "freed", "same")]
+    sites = [vacant_tower(name) for name in ("let", "freed", "same", "bought")]
+    found = run(
+        "vacancy_change_reasons",
+        past_sites=[*past_sites, vacant_tower("aged", **noticed, **earlier)],
+        past_leases=[lease("freed", "2010-01-01", None, **earlier)],
+        sites=[*sites, vacant_tower("hidden", display_on_web="No"), vacant_tower("aged", **noticed)],
+        leases=[lease("let", None, None, "Yes"), lease("freed", "2010-01-01", "2024-07-01")],
+    )
+    left = {"let": "active_lease", "sold": "not_listed", "hidden": "unmarketable"}
+    entered = {"freed": "open_ended_lease", "bought": "not_listed", "aged": "recent_notice"}
+    expected = [(name, "No longer naked", reason) for name, reason in left.items()]
+    assert_rows(found, expected + [(name, "New naked site", reason) for name, reason in entered.items()])
+
+
+def test_streaks_and_the_roll_forward(run):
+    days = [date(2024, month, 1) for month in (1, 2, 3, 4)]
+    vacant = dict(zip(days, ["AB", "A", "", "AC"]))
+    past_sites = [vacant_tower(name, export_date=day) for day, names in vacant.items() for name in names]
+    tables = {"past_sites": [*past_sites, {"export_date": days[2]}], "sites": [vacant_tower(name) for name in "BC"]}
+    streaks = [("A", 3, days[0], days[3], 2, 2, 0), ("B", 2, days[0], AS_OF, 2, 1, 1)]
+    streaks += [("C", 2, days[3], AS_OF, 1, 2, 2)]
+    assert_rows(run("vacancy_streaks", **tables), streaks)
+    counts = [(0, 2, 0, 0, 2), (2, 0, 1, 0, 1), (1, 0, 1, 0, 0), (0, 2, 0, 1, 2), (2, 1, 1, 1, 2)]
+    expected = [(day, before, *row) for day, before, row in zip([*days, AS_OF], [None, *days], counts)]
+    assert_rows(run("vacancy_roll_forward", **tables), expected)
+
+
+def test_lease_export_diff(run):
+    old, older = {"export_date": date(2024, 5, 31)}, {"export_date": date(2024, 2, 29)}
+    past_leases = [lease("A", None, None, lease_id=number, **old) for number in (1, 2, 3, None)]
+    past_leases += [lease("Z", None, None, lease_id=1, **old), lease("A", None, None, lease_id=4, **older)]
+    leases = [lease("A", None, None, lease_id=1), lease("B", None, "2024-06-01", lease_id=2)]
+    leases += [lease("C", None, None, lease_id=4)]
+    expected = [(2, "changed", "site_no,termination_date", "B", None, at("2024-06-01"))]
+    expected += [(3, "removed", None, "A", None, None), (4, "added", None, "C", None, None)]
+    assert_rows(run("lease_export_diff", past_leases=past_leases, leases=leases), expected)
+
+
+def test_late_reported_terminations(run):
+    sightings = [(1, 1, None), (1, 2, None), (1, 4, None), (1, 5, "2024-02-01"), (2, 1, None), (3, 4, "2024-03-01")]
+    sightings += [(3, 4, None), (None, 4, None)]
+    past_leases = [lease("old", None, end, lease_id=n, export_date=date(2024, month, 1)) for n, month, end in sightings]
+    leases = [lease("A", None, "2024-02-01 17:00", lease_id=number) for number in (1, 2, 3, None)]
+    found = run("late_reported_terminations", past_leases=past_leases, leases=leases)
+    assert_rows(found, [(1, "A", date(2024, 2, 1), 2, date(2024, 4, 1), 60)])
+
+
+def test_proximity_result_audit(run):
+    here = {"latitude": 38.0, "longitude": -98.0}
+    listed = {"ATT 2023": "Mast", "Verizon": "Silo"}
+    structures = [{"site_owner": owner, "neighbor_name": name, **here} for owner, name in listed.items()]
+    answers = [("A", "ATT", "MAST"), ("A", "T-Mobile 2019", "Steeple"), ("B", "ATT", "Mast"), ("B", "Verizon", "Silo")]
+    neighbors = [dict(zip(("site_no", "site_owner", "neighbor_name"), row), distance=0.1) for row in answers]
+    sites = [vacant_tower(name, **here) for name in "ABC"]
+    expected = [("A", "att", "different", "MAST", "Mast"), ("A", "tmo", "gone", "Steeple", None)]
+    expected += [("A", "vzw", "missing", None, "Silo")]
+    expected += [("C", "att", "not_searched", None, "Mast"), ("C", "vzw", "not_searched", None, "Silo")]
+    assert_rows(run("proximity_result_audit", sites=sites, structures=structures, neighbors=neighbors), expected)
+
+
+def test_cluster_hidden_tenants(run):
+    parents = {"z": "H", "y": "H", "a": "z", "quiet": "G", "loop": "pool", "pool": "loop"}
+    sites = [*map(vacant_tower, "HG"), *[vacant_tower(name, site_cluster_name=head) for name, head in parents.items()]]
+    leases = [*[lease(name, None, None, "Yes") for name in ("z", "z", "a", "loop")], lease("quiet", None, None, "yes")]
+    assert_rows(run("cluster_hidden_tenants", sites=sites, leases=leases), [("H", 3, 2, "z")])
+
+
+def test_vacancy_hotspots(run):
+    places = {"A": (0.01, 0.01), "let": (0.02, 0.02), "west": (-0.01, -0.01), "far": (0.07, 0.01), "lost": (91.0, 0.0)}
+    sites = [vacant_tower(name, latitude=north, longitude=east) for name, (north, east) in places.items()]
+    expected = [(0, 0, 2, 1, 3, 2, 2 / 3), (-1, 11519, 1, 1, 3, 2, 2 / 3), (2, 0, 1, 1, 1, 1, 1.0)]
+    assert_rows(run("vacancy_hotspots", sites=sites, leases=[lease("let", None, None, "Yes")]), expected)
