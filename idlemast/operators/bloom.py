@@ -28,10 +28,18 @@ class KeyFilter:
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is wanted, and a few others. Keys of another type hash differently, and all stay."""
-        if rows.select(*self._keys).dtypes != self._types:
-            return rows
+        return self._probe(rows, "left_semi") if self._fits(rows) else rows
+
+    def rest(self, rows: DataFrame) -> DataFrame:
+        """The rows that ``narrow`` drops, none of whose keys is wanted."""
+        return self._probe(rows, "left_anti") if self._fits(rows) else rows.limit(0)
+
+    def _fits(self, rows: DataFrame) -> bool:
+        return rows.select(*self._keys).dtypes == self._types
+
+    def _probe(self, rows: DataFrame, how: str) -> DataFrame:
         may_match = F.expr(f"{self._word} = _word AND (({self._mask}) & ~_bits) = 0")
-        return rows.join(F.broadcast(self._words), may_match, "left_semi")
+        return rows.join(F.broadcast(self._words), may_match, how)
 
 
 def is_large(rows: DataFrame) -> bool:
