@@ -50,10 +50,9 @@ def pack_documents(
     """
     if min(sequence_length, shard_tokens) < 1:
         raise ValueError("The sequence length and the shard size must be positive.")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = Encoder(definition, end_id)
+    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
     dtype = encoder.dtype
-    tokenized = materialize(_tokenized(docs, definition, end_id))
+    tokenized = materialize(_tokenized(docs, encoder))
     statistics = _statistics(tokenized, dtype, encoder.vocabulary_size)
     corpus = share(docs.sparkSession, statistics)
 
@@ -80,7 +79,8 @@ def pack_documents(
         )
 
     schema = f"doc_id {dict(tokenized.dtypes)['doc_id']}, {_PIECES}"
-    return _sharded(tokenized, shard_tokens).groupBy("shard").applyInArrow(pack_shard, schema)
+    shards = _sharded(tokenized, shard_tokens).repartition(_shard_count(statistics, shard_tokens), "shard")
+    return shards.groupBy("shard").applyInArrow(pack_shard, schema)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -121,15 +121,15 @@ def fill(shard: Shard, sizes: np.ndarray, names: np.ndarray, sequence_length: in
         doc = int(np.where(used, -2, scores).argmax())
 
 
-def _tokenized(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
+def _tokenized(docs: DataFrame, encoder: Encoder) -> DataFrame:
     """Per document its ``ids``, their number, its ``topic``, a ``fingerprint``, and a ``row`` for each repeat."""
-    shared = share(docs.sparkSession, definition)
+    # A worker unpacks a broadcast once, so all its tasks use one encoder.
+    shared = share(docs.sparkSession, encoder)
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder, done = encoder or Encoder(shared.value, end_id), 0
-            for ids, bounds in encoder.encode(batch["text"]):
+            done = 0
+            for ids, bounds in shared.value.encode(batch["text"]):
                 names = batch["doc_id"].slice(done, len(bounds) - 1)
                 columns = [names, binaries(ids, bounds), np.diff(bounds), _topics(ids, bounds)]
                 yield pa.record_batch(columns, ["doc_id", "ids", "tokens", "topic"])
@@ -193,3 +193,8 @@ def _with_repeats(tokenized: DataFrame, width: Column, max_width: int) -> DataFr
     marked = look_up(tokenized, crowds, ["fingerprint"], ["row"])
     numbered = with_place(marked.where("repeats > 1"), ["fingerprint"], ["row"]).select(*marked.columns, "place")
     return marked.where("repeats IS NULL").withColumn("repeat", unnumbered).union(numbered)
+
+
+def _shard_count(statistics: CorpusStatistics, shard_tokens: int) -> int:
+    """No more shards than this are cut, and no fewer than half as many."""
+    return statistics.tokens // shard_tokens + statistics.docs // _SHARD_DOCS + 2

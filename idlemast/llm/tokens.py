@@ -1,7 +1,7 @@
 """Token ids for batches of texts, from a tokenizer file of the ``tokenizers`` library."""
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from string import ascii_lowercase
 
@@ -16,17 +16,44 @@ from idlemast.llm.batches import bounds_of, ranges, slices
 Encoded = tuple[np.ndarray, np.ndarray]
 
 _SLICE_BYTES = 2**19
+# So much text is split into words at once, and so many bytes of stems and their ids are remembered between splits.
+_SPLIT_BYTES = 2**23
+_LEXICON_BYTES = 2**24
 _PLAIN_LETTERS = ascii_lowercase + "".join(letter for letter in map(chr, range(0xDF, 0x100)) if letter.isalpha())
 _CLOSING_MARKS = ".,;:!?"
 _PROBE = f"The  cat's\tÉté, was\n\nNOT 12.5%!! a.b. e\u0301 ... {_PLAIN_LETTERS}{_CLOSING_MARKS} 漢字. \r\f\v end"
 
 
+class Lexicon:
+    """The ids of the strings that were encoded so far. When it is full it starts anew."""
+
+    def __init__(self, dtype: np.dtype) -> None:
+        self._empty = pa.array([], pa.string()), np.empty(0, dtype), np.zeros(1, np.int64)
+        self._entries = self._empty
+
+    def ids_of(self, distinct: pa.Array, encode: Callable[[pa.Array], Encoded]) -> Encoded:
+        """The ids of distinct strings. Only the unknown ones are passed to ``encode``."""
+        is_full = sum(part.nbytes for part in self._entries) > _LEXICON_BYTES
+        known, ids, bounds = self._empty if is_full else self._entries
+        distinct = distinct.cast(known.type)
+        places = pc.index_in(distinct, known, memory_pool=pa.system_memory_pool()).fill_null(-1).to_numpy().copy()
+        unknown = distinct.filter(places < 0)
+        places[places < 0] = np.arange(len(unknown)) + len(known)
+        new_ids, new_bounds = encode(unknown)
+        ids, bounds = np.concatenate([ids, new_ids]), np.concatenate([bounds[:-1], new_bounds + len(ids)])
+        self._entries = pa.concat_arrays([known, unknown]), ids, bounds
+        lengths = bounds[places + 1] - bounds[places]
+        return ids[ranges(bounds[places], lengths)], bounds_of(lengths)
+
+
 class Encoder:
     """A tokenizer that ends every text with ``end_id`` and adds nothing else.
 
     Many tokenizers lower-case the text, drop white space and cut before punctuation. With those a word has the same
-    ids wherever it stands, so each distinct word of a batch is encoded once, which is several times faster. A probe
-    text tells whether this tokenizer is of that kind; any other is given whole texts.
+    ids wherever it stands, so each distinct word is encoded once, which is several times faster. A probe text tells
+    whether this tokenizer is of that kind; any other is given whole texts.
+
+    A tokenizer never gives all its memory back, so a process should keep one encoder for all its tasks.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
@@ -36,6 +63,7 @@ class Encoder:
         self.end_id = end_id
         self.vocabulary_size = max(self._tokenizer.get_vocab_size(), end_id + 1)
         self.dtype = np.dtype("<u2" if self.vocabulary_size <= 2**16 else "<u4")
+        self._lexicon = Lexicon(self.dtype)
         probe = pa.array([_PROBE])
         self.by_word = np.array_equal(next(self._by_word(probe))[0], self._whole(probe)[0])
 
@@ -43,7 +71,8 @@ class Encoder:
         """The ids of the whole texts, a few texts at a time. A null text is empty."""
         texts = texts.fill_null("")
         whole = map(self._whole, slices(texts, _SLICE_BYTES))
-        for ids, bounds in self._by_word(texts) if self.by_word and len(texts) else whole:
+        by_word = chain.from_iterable(map(self._by_word, slices(texts, _SPLIT_BYTES)))
+        for ids, bounds in by_word if self.by_word and len(texts) else whole:
             yield np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
     def _whole(self, texts: pa.Array) -> Encoded:
@@ -77,7 +106,7 @@ class Encoder:
         is_plain = pc.match_substring_regex(lowered, f"^[{_PLAIN_LETTERS}]+[{_CLOSING_MARKS}]*$")
         stems = pc.if_else(is_plain, pc.ascii_rtrim(lowered, _CLOSING_MARKS), "").dictionary_encode()
         rests = pc.if_else(is_plain, pc.utf8_ltrim(lowered, _PLAIN_LETTERS), words).dictionary_encode()
-        stem_ids, stem_bounds = self._stems(stems.dictionary)
+        stem_ids, stem_bounds = self._lexicon.ids_of(stems.dictionary, self._stems)
         rest_ids, rest_bounds = self._whole(rests.dictionary)
         bounds = np.concatenate([stem_bounds[:-1], rest_bounds + len(stem_ids)])
         halves = np.column_stack([stems.indices.to_numpy(), rests.indices.to_numpy() + len(stems.dictionary)]).ravel()
