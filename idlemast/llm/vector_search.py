@@ -2,24 +2,33 @@
 
 A vector's offset from a common center is rotated at random and stored as its signs, with two correction scalars:
 the offset's length, and how well the signs align with it. They give an unbiased estimate of any inner product and a
-bound on its error. Only the vectors whose bound reaches a query's best results are scored exactly.
+bound on its error. Queries meet only the codes. The original vectors stay in their blocks, and are asked for only
+where a bound reaches the score that the query's best results have in the whole index.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idlemast.llm.batches import binaries, flat_bytes, share
+from idlemast.llm.batches import binaries, bounds_of, flat_bytes, share
 from idlemast.operators.keyed import first_per_group, top_per_group
-from idlemast.workspace import materialize
+from idlemast.workspace import materialize, supersede, task_count
 
-_ESTIMATES_AT_ONCE = 2**20
+# So many queries and codes meet at once, which keeps their sums in the processor's cache.
+_QUERIES_AT_ONCE = 64
+_CODES_AT_ONCE = 1024
 _COMPONENTS_AT_ONCE = 2**17
-_MATCHES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+_PAIRS_AT_ONCE = 2**18
+
+# Makes rows of some queries, the ids in a block of the index, and the bounds of their inner products by query and id.
+Chooser = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -36,10 +45,21 @@ class Quantizer:
         overlap = np.abs(rotated).sum(1) / np.sqrt(rotated.shape[1])
         return np.packbits(rotated > 0, 1), length, np.divide(overlap, length, np.ones(len(length)), where=length > 0)
 
-    def decode(self, codes: np.ndarray, length: np.ndarray, alignment: np.ndarray) -> np.ndarray:
-        """The vectors whose inner products with a query are the unbiased estimates for the encoded ones."""
-        signs = np.unpackbits(codes, axis=1).view(np.int8) * 2 - 1
-        return self.center + signs @ self.rotation.T * (length / alignment / np.sqrt(signs.shape[1]))[:, None]
+    def estimate(self, queries: np.ndarray, codes: np.ndarray, length: np.ndarray, alignment: np.ndarray) -> np.ndarray:
+        """The unbiased estimates of the inner products, by query and code, for queries of length one.
+
+        The bits stay packed: each byte of a code looks up the signed sum of eight components of the rotated query.
+        """
+        signs = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * np.float32(2) - 1
+        tables = signs @ (self.rotation.T @ queries.T).astype(np.float32).reshape(-1, 8, len(queries))
+        sums = np.zeros((len(codes), len(queries)), np.float32)
+        for start in range(0, len(codes), _CODES_AT_ONCE):
+            some = sums[start : start + _CODES_AT_ONCE]
+            for table, column in zip(tables, codes[start : start + _CODES_AT_ONCE].T):
+                some += table.take(column, axis=0)
+        estimates = np.multiply(sums.T, length / alignment / np.sqrt(self.rotation.shape[1]), order="C")
+        estimates += (queries @ self.center)[:, None]
+        return estimates
 
     def standard_error(self, length: np.ndarray, alignment: np.ndarray) -> np.ndarray:
         """The most that the standard deviation of those estimates can be, for a query of length one."""
@@ -60,7 +80,8 @@ def build_index(vectors: DataFrame, min_bits: int = 256, center_sample: int = 40
 
     Only the center is fitted on a sample: it is the median of ``center_sample`` vectors. Rows take no part if their
     id is null, or their vector is null or zero or has a null or non-finite component. Of rows that share an id the
-    least vector counts. A short vector is read as ending in zeros. Other columns are ignored.
+    least vector counts. A short vector is read as ending in zeros. Other columns are ignored, and an empty table gives
+    an empty index, in which nothing is found.
     """
     usable = materialize(_usable(vectors))
     size, dimensions = usable.agg(F.count("*"), F.expr("coalesce(max(size(embedding)), 1)")).first()
@@ -79,7 +100,7 @@ def build_index(vectors: DataFrame, min_bits: int = 256, center_sample: int = 40
             yield pa.record_batch([*batch.columns, packed, length, alignment], names)
 
     schema = f"{usable.schema.toDDL()}, code binary, length double, alignment double"
-    return CodeIndex(usable.mapInArrow(encode, schema), size, quantizer)
+    return CodeIndex(supersede(usable, usable.mapInArrow(encode, schema)), size, quantizer)
 
 
 def search(
@@ -92,28 +113,35 @@ def search(
     with fewer candidates gets them all. An error bound is ``confidence`` standard errors wide, so a true match is
     missed with a chance of 0.6% at most by default.
 
-    Every block of queries meets every block of the index in a task of its own, where each takes about
-    ``block_bytes``. Blocks are dealt by id, so a crowd of equal vectors is spread like any other rows.
+    Every block of queries meets every block of codes twice, in tasks of about ``block_bytes``. The first time finds a
+    query's most promising entries, whose exact scores give the one bar that its matches must reach. The second lists
+    the entries whose bounds reach it. Of equal vectors only the first ids can match, so only those are searched.
     """
-    asked = materialize(_usable(queries))
-    dimensions, bits = index.quantizer.rotation.shape
-    index_blocks = index.size * 8 * (2 * dimensions + bits) // block_bytes + 1
-    query_blocks = asked.count() * 8 * (2 * dimensions + 3 * count) // block_bytes + 1
-    shared = share(queries.sparkSession, index.quantizer)
-
-    def search_block(block_queries: pa.Table, block_entries: pa.Table) -> pa.Table:
-        found = _matches(shared.value, block_queries, block_entries, count, confidence)
-        return pa.Table.from_batches(found if block_queries.num_rows and block_entries.num_rows else [], _MATCHES)
-
-    def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        copies = f"explode(sequence(0L, {other_blocks - 1})) AS {other}"
-        return rows.selectExpr("*", f"pmod(xxhash64(vec_id), {own_blocks}) AS {own}", copies)
-
-    cell = ("query_block", "index_block")
-    left = dealt(asked, "query_block", query_blocks, "index_block", index_blocks).groupBy(*cell)
-    right = dealt(index.entries, "index_block", index_blocks, "query_block", query_blocks).groupBy(*cell)
-    found = left.cogroup(right).applyInArrow(search_block, "query_id bigint, vec_id bigint, score double")
-    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
+    spark, asked = queries.sparkSession, materialize(_usable(queries)).withColumnRenamed("vec_id", "query_id")
+    dimensions, shared = len(index.quantizer.center), share(spark, index.quantizer)
+    blocks = index.size * 16 * (dimensions + _QUERIES_AT_ONCE) // block_bytes + 1
+    query_blocks = max(asked.count() * 16 * dimensions // block_bytes + 1, task_count(spark) // blocks)
+    entries = index.entries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+    codes = entries.withColumn("embedding", F.unhex(F.md5(F.col("embedding").cast("string"))))
+    codes = materialize(top_per_group(codes, ["embedding"], ["vec_id"], count + 1).drop("embedding", "place"))
+
+    def scanned(rows: DataFrame, choose: Chooser, schema: str) -> DataFrame:
+        own, every = f"pmod(xxhash64(query_id), {query_blocks})", "explode(sequence(0L, {} - 1))"
+        asking = rows.selectExpr("*", f"{own} AS query_block", f"{every.format(blocks)} AS block")
+        offered = codes.selectExpr("*", f"{every.format(query_blocks)} AS query_block")
+        return _meet(offered, asking, ["block", "query_block"], partial(_bounded, shared, confidence, choose), schema)
+
+    def ranked(requests: DataFrame) -> DataFrame:
+        originals, work = entries.select("block", "vec_id", "embedding"), partial(_scored, dimensions, count)
+        found = _meet(originals, requests, ["block"], work, "query_id bigint, vec_id bigint, score double")
+        return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
+
+    leading = scanned(asked, partial(_leading, 2 * count), "query_id bigint, block bigint, vec_id bigint, upper double")
+    leading = top_per_group(leading, ["query_id"], [F.desc("upper"), "vec_id"], 2 * count)
+    probes = leading.groupBy("query_id", "block").agg(F.collect_list("vec_id").alias("wanted")).join(asked, "query_id")
+    bars = ranked(probes).where(F.col("rank") == count).selectExpr("query_id", "score AS bar")
+    requests = f"{asked.schema.toNullable().toDDL()}, block bigint, wanted array<bigint>"
+    best = ranked(scanned(asked.join(bars, "query_id", "left"), _surviving, requests))
     return best.select("query_id", "rank", "vec_id", "score")
 
 
@@ -131,35 +159,74 @@ def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
     return matrix[:, :dimensions]
 
 
-def _matches(
-    quantizer: Quantizer, queries: pa.Table, entries: pa.Table, count: int, confidence: float
-) -> Iterator[pa.RecordBatch]:
-    """The best matches within one block.
+def _meet(entries: DataFrame, queries: DataFrame, keys: list[str], work: Callable, schema: str) -> DataFrame:
+    """Call ``work`` with the entries of each block as a table, and that block's queries as a stream of batches."""
 
-    The entries with the best estimates are scored first, which tells a score that the matches must reach. All
-    other entries are scored only if their upper bound reaches it.
-    """
-    dimensions = len(quantizer.center)
-    ids, originals = entries["vec_id"].to_numpy(), _matrix(entries["embedding"].combine_chunks(), dimensions)
+    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            labels = np.column_stack([batch[name].to_numpy() for name in (*keys, "asks")])
+            for start, end in pairwise([0, *np.flatnonzero(np.diff(labels, axis=0).any(1)) + 1, len(labels)]):
+                yield tuple(labels[start]), batch[start:end]
+
+    def serve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {}
+        for (*block, asks), parts in groupby(runs(batches), lambda run: run[0]):
+            if not asks:
+                held = {tuple(block): pa.Table.from_batches([part for _, part in parts]).sort_by("vec_id")}
+            elif tuple(block) in held:
+                yield from work(held[tuple(block)], (part for _, part in parts))
+
+    sides = entries.withColumn("asks", F.lit(0)), queries.withColumn("asks", F.lit(1))
+    both = DataFrame.unionByName(*sides, allowMissingColumns=True).repartition(task_count(queries.sparkSession), *keys)
+    return both.sortWithinPartitions(*keys, "asks").mapInArrow(serve, schema)
+
+
+def _bounded(
+    shared: Broadcast, confidence: float, choose: Chooser, entries: pa.Table, queries: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """What ``choose`` makes of the upper bounds of all inner products. A query's bound for its own id is NaN."""
+    quantizer, ids = shared.value, entries["vec_id"].to_numpy()
     length, alignment = entries["length"].to_numpy(), entries["alignment"].to_numpy()
     codes = flat_bytes(entries["code"].combine_chunks())[0].reshape(len(ids), -1)
-    rounding = 1e-12 * (np.linalg.norm(quantizer.center) + length)
+    rounding = 1e-12 * np.linalg.norm(quantizer.center) + 1e-5 * length
     margin = confidence * quantizer.standard_error(length, alignment) + rounding
-    # With a query's length as its last component, one product gives estimate plus error bound.
-    optimistic = np.column_stack([quantizer.decode(codes, length, alignment), margin])
-    leading = min(2 * count, len(ids))
-    for some in queries.combine_chunks().to_batches(max(_ESTIMATES_AT_ONCE // len(ids), 1)):
-        query_ids, vectors = some["vec_id"].to_numpy(), _matrix(some["embedding"], dimensions)
-        upper = np.column_stack([vectors, np.linalg.norm(vectors, axis=1)]) @ optimistic.T
-        query, entry = np.arange(len(vectors)).repeat(leading), upper.argpartition(-leading)[:, -leading:].ravel()
-        first = np.where(query_ids[query] == ids[entry], -np.inf, _products(vectors, query, originals, entry))
-        to_reach = np.sort(first.reshape(-1, leading))[:, max(leading - count, 0)]
-        upper[query, entry] = np.inf
-        query, entry = np.nonzero((upper >= to_reach[:, None]) & (query_ids[:, None] != ids))
-        scores = _products(vectors, query, originals, entry)
-        order = np.lexsort((ids[entry], -scores, query))
-        best = order[np.arange(len(order)) - np.searchsorted(query, query) < count]
-        yield pa.record_batch([query_ids[query[best]], ids[entry[best]], scores[best]], schema=_MATCHES)
+    for some in (part for batch in queries for part in pa.table(batch).to_batches(_QUERIES_AT_ONCE)):
+        vectors = _matrix(some["embedding"], len(quantizer.center))
+        norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+        upper = quantizer.estimate(vectors / np.where(norms > 0, norms, 1), codes, length, alignment)
+        upper += margin
+        upper *= norms
+        upper[some["query_id"].to_numpy()[:, None] == ids] = np.nan
+        yield choose(some, ids, upper)
+
+
+def _leading(count: int, queries: pa.RecordBatch, ids: np.ndarray, upper: np.ndarray) -> pa.RecordBatch:
+    count = min(count, len(ids))
+    query, entry = np.arange(len(upper)).repeat(count), (-upper).argpartition(count - 1)[:, :count].ravel()
+    found = queries.select(["query_id", "block"]).take(query).append_column("vec_id", pa.array(ids[entry]))
+    return found.append_column("upper", pa.array(upper[query, entry])).filter(~np.isnan(upper[query, entry]))
+
+
+def _surviving(queries: pa.RecordBatch, ids: np.ndarray, upper: np.ndarray) -> pa.RecordBatch:
+    reaches = upper >= queries["bar"].fill_null(-np.inf).to_numpy()[:, None]
+    wanted = pa.ListArray.from_arrays(bounds_of(reaches.sum(1)), ids[reaches.nonzero()[1]])
+    return queries.select(["query_id", "embedding", "block"]).append_column("wanted", wanted).filter(reaches.any(1))
+
+
+def _scored(
+    dimensions: int, count: int, entries: pa.Table, requests: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Of the entries that each request has ``wanted``, the ``count`` best by their exact inner products."""
+    ids, originals = entries["vec_id"].to_numpy(), _matrix(entries["embedding"].combine_chunks(), dimensions)
+    for batch in requests:
+        longest = batch["wanted"].value_lengths().to_numpy().max()
+        for some in pa.table(batch).to_batches(_PAIRS_AT_ONCE // longest + 1):
+            query = np.arange(len(some)).repeat(some["wanted"].value_lengths().to_numpy())
+            entry = np.searchsorted(ids, some["wanted"].flatten().to_numpy())
+            scores = _products(_matrix(some["embedding"], dimensions), query, originals, entry)
+            best = np.lexsort((entry, -scores, query))[np.arange(len(query)) - np.searchsorted(query, query) < count]
+            found = {"query_id": some["query_id"].take(query[best]), "vec_id": ids[entry[best]], "score": scores[best]}
+            yield pa.record_batch(found)
 
 
 def _products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:

@@ -50,22 +50,26 @@ def test_many_blocks_and_a_crowd_of_equal_vectors(spark, many_tasks):
     assert_rows(found, exact(vectors, list(range(0, 900, 5)), 10))
 
 
-def test_bounds_hold_and_spare_most_exact_products(spark, monkeypatch):
+def test_estimates_are_unbiased_and_their_bounds_hold(spark):
     vectors = cloud(4000)
-    index = build_index(table(spark, vectors.items(), COLUMNS))
+    quantizer = build_index(table(spark, vectors.items(), COLUMNS)).quantizer
     originals, direction = np.array(list(vectors.values())), np.ones(48) / math.sqrt(48)
-    codes, length, alignment = index.quantizer.encode(originals)
-    errors = (index.quantizer.decode(codes, length, alignment) - originals) @ direction
-    in_standard_errors = errors / index.quantizer.standard_error(length, alignment)
+    codes, length, alignment = quantizer.encode(originals)
+    errors = quantizer.estimate(direction[None], codes, length, alignment)[0] - originals @ direction
+    in_standard_errors = errors / quantizer.standard_error(length, alignment)
     assert codes.shape == (4000, 32) and abs(in_standard_errors.mean()) < 0.1 and 0.7 < in_standard_errors.std() < 1.1
 
-    scored, products = [], vector_search._products
-    monkeypatch.setattr(vector_search, "_products", lambda *pairs: scored.append(len(pairs[1])) or products(*pairs))
-    entries = index.entries.orderBy("vec_id").toArrow()
-    batches = vector_search._matches(index.quantizer, entries[:20], entries, count=10, confidence=2.5)
-    found = [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
-    assert recall([(query, 0, match) for query, match, _ in found], exact(vectors, list(range(20)), 10)) > 0.98
-    assert sum(scored) < 0.1 * 20 * 4000
+
+def test_bounds_spare_most_exact_products_however_many_blocks_there_are(spark, monkeypatch):
+    vectors, scored, products = cloud(4000), spark.sparkContext.accumulator(0), vector_search._products
+    monkeypatch.setattr(vector_search, "_products", lambda *pairs: scored.add(len(pairs[1])) or products(*pairs))
+    rows = table(spark, vectors.items(), COLUMNS)
+    index = build_index(rows)
+    in_one_block = rows_of(search(index, rows.where("vec_id < 20"), 10))
+    exact_products = scored.value
+    assert recall(in_one_block, exact(vectors, list(range(20)), 10)) > 0.98 and 0 < exact_products < 0.1 * 20 * 4000
+    assert rows_of(search(index, rows.where("vec_id < 20"), 10, block_bytes=200_000)) == in_one_block
+    assert scored.value == 2 * exact_products
 
 
 def test_odd_rows_and_clashing_columns(spark):
