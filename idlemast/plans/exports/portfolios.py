@@ -123,12 +123,12 @@ def _report_input(decoded: DataFrame, kind: ExportKind) -> DataFrame:
 
 def _rejections(chosen: DataFrame, decoded: DataFrame) -> DataFrame:
     """One row for each folder and kind of export that stands in the way of a report."""
-    flawed = decoded.where("bad_value").groupBy("file_id").agg(F.count("*").alias("bad_rows"))
-    opened = exports.verdicts(decoded).select("file_id", "status", "missing_headers")
+    verdict = [F.max(name).alias(name) for name in ("status", "missing_headers")]
+    bad_rows = F.expr("nullif(count_if(bad_value), 0) AS bad_rows")
+    opened = decoded.where("status IS NOT NULL OR bad_value").groupBy("file_id").agg(*verdict, bad_rows)
     reason = "CASE WHEN file_id IS NULL THEN 'no_file' WHEN bad_rows > 0 THEN 'bad_value' ELSE status END AS reason"
     return (
         chosen.join(opened, "file_id", "left")
-        .join(flawed, "file_id", "left")
         .selectExpr("folder", "kind", "file_name", reason, "missing_headers", "bad_rows")
         .where("reason <> 'ok'")
     )

@@ -4,7 +4,7 @@ The range at ``start`` holds the lines that begin in the ``RANGE_BYTES`` from th
 what comes before, and no cut falls inside a character, a CRLF or a doubled quote.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,27 +23,27 @@ _HAS_LINES = "start = 0 OR length(bytes) > 0"
 
 
 class ByteRanges:
-    """The ranges of files that have ``file_id``, ``kind``, and ``file_bytes`` or else ``path`` and ``file_size``.
+    """The ranges of files that have a ``file_id``, and ``file_bytes`` or else ``path`` and ``file_size``.
 
     Every file has a range at 0, and no other range is empty. Loose files are read range by range, by the task that
-    needs them.
+    needs them. ``carry`` names further columns of the files to keep.
     """
 
-    def __init__(self, files: DataFrame) -> None:
+    def __init__(self, files: DataFrame, carry: Sequence[str] = ()) -> None:
         self._is_loose, self._step = "file_bytes" not in files.columns, RANGE_BYTES
         size = "file_size" if self._is_loose else "length(file_bytes)"
         starts = F.expr(f"explode(sequence(0L, greatest({size} - 1, 0), {self._step}))")
         first, end = f"if(start = 0, 0, {_line_start('start')})", _line_start(f"(start + {self._step})")
         content = "path" if self._is_loose else f"substr(file_bytes, {first} + 1, {end} - {first}) AS bytes"
-        cut = files.where("file_id IS NOT NULL").withColumn("start", starts).selectExpr(*RANGE, "kind", content)
-        cut = cut if self._is_loose else cut.where(_HAS_LINES)
-        self._ranges = cut.repartition(task_count(files.sparkSession), *RANGE)
+        cut = files.where("file_id IS NOT NULL").withColumn("start", starts).selectExpr(*RANGE, *carry, content)
+        if self._is_loose:
+            # Adaptive execution sees only the paths, and would leave all the reading to one task.
+            self._ranges = cut.repartition(task_count(files.sparkSession), *RANGE)
+        else:
+            self._ranges = cut.where(_HAS_LINES).repartition(*RANGE)
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The ``kind`` and ``bytes`` of all ranges, or of those that ``wanted`` lists, with its other columns.
-
-        All reads in one plan share one shuffle.
-        """
+        """The ``bytes`` of all ranges, or of those that ``wanted`` lists, with its other columns."""
         ranges = self._ranges if wanted is None else self._ranges.join(wanted.hint("shuffle_hash"), RANGE)
         return _with_stored_bytes(ranges, self._step).where(_HAS_LINES) if self._is_loose else ranges
 

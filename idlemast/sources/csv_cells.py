@@ -14,12 +14,12 @@ Bytes are handled as the Latin-1 letters of the same number, and only the wanted
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlemast.sources.byte_ranges import RANGE, ByteRanges
 from idlemast.sources.export_kinds import ExportKind
-from idlemast.workspace import materialize
+from idlemast.workspace import materialize, supersede
 
 # A quote matters only at the start of a field, and only LF and CRLF end a record. No repetition ever backtracks.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
@@ -30,30 +30,29 @@ _AFTER_QUOTES = rf'\G(?:(?!\A)(")|((?:(?!")[^,]*+,)*+"{_IN_QUOTES})")([^,"]*+)'
 # Spark's parser refuses a record with more fields than it was told to expect.
 _SURPLUS_FIELDS = 20_000
 
+# A range's bytes as letters, without a UTF-8 file's byte-order mark, and ending in a line break.
+_TEXT = r"""
+    decode(if(is_utf8 AND start = 0 AND startswith(bytes, X'EFBBBF'), substr(bytes, 4), bytes), 'ISO-8859-1')
+    || if(substr(bytes, -1) IN (X'', X'0A'), '', '\r\n')
+"""
+_REQUOTED_TEXT = f"""if(starts_quoted, '"', '') || {_TEXT}"""
+# A range opens with a piece that an earlier one lacks: the rest of a record, or a header after nothing but empty lines.
+_CONTINUES = "fault IS NULL AND start > 0 AND (starts_quoted OR before = 0)"
+
 
 def decode_csv(files: DataFrame, labels: DataFrame, kinds: Sequence[ExportKind], keep_rows: bool) -> DataFrame:
     """The verdict and the rows of each file that ``labels`` lists, as ``exports.decode`` describes them.
 
     ``files`` are as ``ByteRanges`` takes them. ``labels`` has ``file_id``, ``kind`` and the columns to pass on.
     """
-
-    def by_kind(value: Callable[[ExportKind], object]) -> Column:
-        return F.coalesce(*[F.when(F.col("kind") == kind.name, F.lit(value(kind))) for kind in kinds])
-
-    is_utf8 = by_kind(lambda kind: kind.encoding == "UTF-8")
-    required, wanted = by_kind(lambda kind: [*kind.required_headers]), by_kind(lambda kind: [*kind.headers.values()])
-    ranges = ByteRanges(files)
-    layout = (
-        _with_headers(_scanned(ranges, is_utf8), ranges, is_utf8)
-        .join(labels, "file_id")
-        .withColumn("header", _header_names(F.col("header"), is_utf8))
-        .withColumn("missing", F.array_sort(F.array_except(required, "header")))
-        .withColumn("places", F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1))
-        .withColumn("status", F.expr("coalesce(fault, if(size(missing) > 0, 'missing_columns', 'ok'))"))
-        .withColumn("width", F.size("header"))
-        .drop("header", "fault")
-    )
-    layout = materialize(layout) if keep_rows else layout
+    is_utf8 = _by_kind(kinds, lambda kind: kind.encoding == "UTF-8")
+    ranges = ByteRanges(files.withColumn("is_utf8", is_utf8), carry=["is_utf8"])
+    layout = materialize(_judged(_scanned(ranges).join(labels, "file_id"), kinds))
+    needs = ["max(width) FILTER (WHERE status = 'ok')", f"bool_or({_CONTINUES})"]
+    width, has_cut_records = layout.selectExpr(*needs).first()
+    if has_cut_records:
+        layout = supersede(layout, _judged(_with_rests(layout, ranges), kinds))
+        width, _ = layout.selectExpr(*needs).first()
     verdicts = layout.where("start = 0").selectExpr(
         *labels.columns,
         "status",
@@ -62,10 +61,8 @@ def decode_csv(files: DataFrame, labels: DataFrame, kinds: Sequence[ExportKind],
     )
     if not keep_rows:
         return verdicts
-    good = layout.where("status = 'ok' AND records > 0")
-    width = good.agg(F.max("width")).first()[0] or 1
-    rows = _rows(ranges.read(good.drop("kind")), width, is_utf8).select(*labels.columns, "row_no", "cells")
-    return verdicts.unionByName(rows.withColumn("number_bits", F.expr("0L")), allowMissingColumns=True)
+    good = ranges.read(layout.where("status = 'ok' AND records > 0").drop("is_utf8"))
+    return verdicts.unionByName(_rows(good, width or 1, labels.columns), allowMissingColumns=True)
 
 
 def csv_line(cells: Column) -> Column:
@@ -78,115 +75,115 @@ def csv_line(cells: Column) -> Column:
     return F.array_join(F.transform(cells, field), ",", "")
 
 
-def _scanned(ranges: ByteRanges, is_utf8: Column) -> DataFrame:
-    """Per range whether it ``starts_quoted``, the ``records`` that begin in it and ``before`` it, and any ``fault``.
+def _by_kind(kinds: Sequence[ExportKind], value: Callable[[ExportKind], object]) -> Column:
+    return F.coalesce(*[F.when(F.col("kind") == kind.name, F.lit(value(kind))) for kind in kinds])
+
+
+def _scanned(ranges: ByteRanges) -> DataFrame:
+    """Per range whether it ``starts_quoted``, how many ``records`` begin in it and ``before`` it, and about its file.
 
     A range forces the state to one value, swaps it or keeps it. So the state after it is the last forced value,
     swapped as often as it was since, which running aggregates can tell.
     """
-    case = "struct(size({0}) - {1} AS records, endswith(try_element_at({0}, -1), '\\n') IS TRUE AS ends_quoted) AS {0}"
-    pieces = {
-        "outside": _records(F.col("text")),
-        "inside": _records(F.expr("""if(start = 0, '""', '"' || text)""")),
-    }
-    summaries = (
-        ranges.read()
-        .withColumns({"text": _text(is_utf8), "is_text": ~is_utf8 | F.is_valid_utf8(F.col("bytes").cast("string"))})
-        .withColumns(pieces)
-        .selectExpr(*RANGE, "length(bytes) AS size", "is_text", case.format("outside", 0), case.format("inside", 1))
-    )
-    in_order = Window.partitionBy("file_id").orderBy("start")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    swaps = F.expr("count_if(outside.ends_quoted AND NOT inside.ends_quoted)").over(so_far)
-    forced = F.expr("last(if(outside.ends_quoted = inside.ends_quoted, inside.ends_quoted <> swapped, NULL), true)")
-    is_broken = F.last("ends_quoted").over(whole) | ~F.bool_and("is_text").over(whole)
+    in_order = "PARTITION BY file_id ORDER BY start"
+    so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+    whole = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    is_broken = f"last(forced <> swapped) {whole} OR bool_or(is_garbled) {whole}"
+    # A file can't begin inside quotes, so its first range isn't searched twice.
+    inside = _records("""if(start = 0, '""', '"' || text)""")
     return (
-        summaries.withColumn("swapped", swaps % 2 == 1)
-        .withColumn("ends_quoted", forced.over(so_far).eqNullSafe(True) != F.col("swapped"))
-        .withColumn("starts_quoted", F.lag("ends_quoted", 1, False).over(in_order))
-        .withColumn("records", F.expr("if(starts_quoted, inside.records, outside.records)"))
-        .select(
+        ranges.read()
+        .selectExpr("*", f"{_TEXT} AS text")
+        .selectExpr("*", f"{_records('text')} AS outside", f"{inside} AS inside")
+        .selectExpr(
+            *RANGE,
+            "is_utf8",
+            "length(bytes) AS size",
+            "is_utf8 AND NOT is_valid_utf8(string(bytes)) AS is_garbled",
+            "if(start = 0, get(outside, 0), NULL) AS first_record",
+            "size(outside) AS if_outside",
+            "size(inside) - 1 AS if_inside",
+            r"endswith(try_element_at(outside, -1), '\n') IS TRUE AS opens",
+            r"endswith(try_element_at(inside, -1), '\n') AS stays_open",
+        )
+        .selectExpr("*", f"count_if(opens AND NOT stays_open) {so_far} % 2 = 1 AS swapped")
+        .selectExpr("*", f"last(if(opens = stays_open, opens <> swapped, NULL), true) {so_far} IS TRUE AS forced")
+        .selectExpr("*", f"lag(forced <> swapped, 1, false) OVER ({in_order}) AS starts_quoted")
+        .selectExpr("*", "if(starts_quoted, if_inside, if_outside) AS records")
+        .selectExpr(
             *RANGE,
-            "starts_quoted",
-            "records",
-            (F.sum("records").over(so_far) - F.col("records")).alias("before"),
-            F.sum("records").over(whole).alias("file_records"),
-            F.when(F.sum("size").over(whole) == 0, "empty").when(is_broken, "unreadable").alias("fault"),
+            *("is_utf8", "starts_quoted", "records", "string(NULL) AS rest"),
+            f"sum(records) {so_far} - records AS before",
+            f"sum(records) {whole} AS file_records",
+            f"coalesce(first(first_record) {whole}, '') AS header",
+            f"CASE WHEN sum(size) {whole} = 0 THEN 'empty' WHEN {is_broken} THEN 'unreadable' END AS fault",
         )
     )
 
 
-def _with_headers(scanned: DataFrame, ranges: ByteRanges, is_utf8: Column) -> DataFrame:
-    """Add the file's ``header``, and the ``rest`` that later ranges hold of a range's last record.
-
-    Both consist of the first pieces of ranges. A range in which no record begins is left out, unless it is the first.
-    """
-    needed = scanned.where("fault IS NULL AND (starts_quoted OR before = 0)").select(*RANGE, "starts_quoted", "before")
-    piece = F.regexp_extract(_requoted(is_utf8), _RECORD, 1)
+def _with_rests(layout: DataFrame, ranges: ByteRanges) -> DataFrame:
+    """Fill in the ``rest`` that later ranges hold of a range's last record, and complete a ``header`` that was cut."""
+    continuing = layout.where(_CONTINUES).select(*RANGE, "starts_quoted", "before")
+    piece = f"substr(regexp_extract({_REQUOTED_TEXT}, r'{_RECORD}', 1), 1 + int(starts_quoted)) AS piece"
     rests = (
-        ranges.read(needed)
-        .withColumn("piece", F.substr(piece, F.expr("int(starts_quoted) + 1")))
-        .groupBy("file_id", F.expr("greatest(before, 1) AS last_row"))
+        ranges.read(continuing)
+        .selectExpr(*RANGE, "greatest(before, 1) AS last_row", piece)
+        .groupBy("file_id", "last_row")
         .agg(F.expr("array_join(sort_array(collect_list(struct(start, piece))).piece, '') AS rest"))
     )
-    opening = scanned.where("records > 0 OR start = 0").withColumn("last_row", F.expr("before + records"))
-    return (
-        opening.join(rests, ["file_id", "last_row"], "full")
-        .withColumn("header", F.expr("coalesce(max(if(last_row = 1, rest, NULL)) OVER (PARTITION BY file_id), '')"))
-        .withColumn("rest", F.expr("if(last_row > 1, rest, NULL)"))
-        .where("start IS NOT NULL")
-    )
+    header = F.expr("concat_ws('', header, max(if(last_row = 1, rest, NULL)) OVER (PARTITION BY file_id))")
+    opening = layout.where("records > 0 OR start = 0").selectExpr("* EXCEPT (rest)", "before + records AS last_row")
+    return opening.join(rests, ["file_id", "last_row"], "full").withColumn("header", header).where("start IS NOT NULL")
+
+
+def _judged(layout: DataFrame, kinds: Sequence[ExportKind]) -> DataFrame:
+    """Add the file's ``status``, the headers that are ``missing``, and the ``places`` of the wanted ones."""
+    # A header may have any number of fields, so each is parsed as a record of its own.
+    name = _decoded(f"{_parsed('field', 1)}.field_0")
+    given = {
+        "names": F.expr(f"transform(regexp_extract_all(header || ',', r'({_FIELD}),', 1), field -> {name})"),
+        "required": _by_kind(kinds, lambda kind: [*kind.required_headers]),
+        "wanted": _by_kind(kinds, lambda kind: [*kind.headers.values()]),
+    }
+    found = {
+        "missing": F.expr("array_sort(array_except(required, names))"),
+        "places": F.expr("transform(wanted, name -> int(array_position(names, name)) - 1)"),
+        "width": F.size("names"),
+        "status": F.expr("coalesce(fault, if(size(array_except(required, names)) > 0, 'missing_columns', 'ok'))"),
+    }
+    return layout.withColumns(given).withColumns(found).drop(*given)
 
 
-def _rows(ranges: DataFrame, width: int, is_utf8: Column) -> DataFrame:
+def _rows(ranges: DataFrame, width: int, labels: Sequence[str]) -> DataFrame:
     """Each record below the header with its ``row_no``, and the ``cells`` at the ``places`` of its file."""
-    record = F.col("record")
     # A record can only have too many fields for the parser if it is at least that long.
-    leading = F.regexp_extract(record, rf"\A{_FIELD}(?:,{_FIELD}){{0,{width}}}+", 0)
-    parsed = _parsed(F.when(F.octet_length(record) > _SURPLUS_FIELDS, leading).otherwise(record), width)
+    leading = rf"regexp_extract(record, r'\A{_FIELD}(?:,{_FIELD}){{0,{width}}}+', 0)"
+    parsed = _parsed(f"if(octet_length(record) > {_SURPLUS_FIELDS}, {leading}, record)", width)
+    cells = f"transform(places, place -> {_decoded('get(fields, place)')}) AS cells"
     return (
-        ranges.select("*", F.posexplode(_records(_requoted(is_utf8))).alias("number", "piece"))
-        .withColumn("row_no", F.expr("before + number + int(NOT starts_quoted)"))
+        ranges.selectExpr("*", f"posexplode({_records(_REQUOTED_TEXT)}) AS (number, piece)")
+        .selectExpr("*", "before + number + int(NOT starts_quoted) AS row_no")
         .where("row_no > greatest(before, 1)")
-        .withColumn("record", F.expr("if(row_no = last_row, concat_ws('', piece, rest), piece)"))
-        .withColumn("parsed", parsed)
+        .selectExpr("*", "if(row_no = before + records, concat_ws('', piece, rest), piece) AS record")
+        .selectExpr("*", f"{parsed} AS parsed")
         # The generator has each record parsed once, not once for every field.
         .selectExpr("*", "explode(array(array(parsed.*))) AS fields")
-        .withColumn("cells", F.transform("places", lambda place: _decoded(F.get("fields", place), is_utf8)))
+        .selectExpr(*labels, "row_no", cells, "0L AS number_bits")
     )
 
 
-def _text(is_utf8: Column) -> Column:
-    """A range's bytes as letters, without a UTF-8 file's byte-order mark, and ending in a line break."""
-    is_marked = is_utf8 & F.expr("start = 0 AND startswith(bytes, X'EFBBBF')")
-    content = F.when(is_marked, F.expr("substr(bytes, 4)")).otherwise(F.col("bytes"))
-    return F.concat(F.decode(content, "ISO-8859-1"), F.expr(r"if(substr(bytes, -1) IN (X'', X'0A'), '', '\r\n')"))
-
-
-def _requoted(is_utf8: Column) -> Column:
-    return F.concat(F.expr("""if(starts_quoted, '"', '')"""), _text(is_utf8))
-
-
-def _records(text: Column) -> Column:
+def _records(text: str) -> str:
     """The records of a text. The last one keeps the final line break if its quote is still open."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
-
-
-def _header_names(header: Column, is_utf8: Column) -> Column:
-    """A header may have any number of fields, so each is parsed as a record of its own."""
-    fields = F.regexp_extract_all(F.concat(header, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.transform(fields, lambda field: _decoded(_parsed(field, 1)["field_0"], is_utf8))
+    return f"regexp_extract_all({text}, r'{_RECORD}', 1)"
 
 
-def _parsed(record: Column, width: int) -> Column:
+def _parsed(record: str, width: int) -> str:
     """The first ``width`` fields of a record, as a struct. An empty or missing field is null."""
     schema = ", ".join(f"field_{place} string" for place in range(width))
     # The parser drops NUL characters inside quotes, unless its second escape is a letter that no byte stands for.
-    options = {"escape": '"', "charToEscapeQuoteEscaping": "\u0100", "maxColumns": str(width + _SURPLUS_FIELDS + 1)}
-    return F.from_csv(F.regexp_replace(record, _AFTER_QUOTES, '$1$2$3"'), schema, options)
+    options = f"""'escape', '"', 'charToEscapeQuoteEscaping', '\u0100', 'maxColumns', '{width + _SURPLUS_FIELDS + 1}'"""
+    return f"""from_csv(regexp_replace({record}, r'{_AFTER_QUOTES}', '$1$2$3"'), '{schema}', map({options}))"""
 
 
-def _decoded(cell: Column, is_utf8: Column) -> Column:
-    is_ascii = F.length(cell) == F.octet_length(cell)
-    return F.when(is_ascii | ~is_utf8, cell).otherwise(F.encode(cell, "ISO-8859-1").cast("string"))
+def _decoded(cell: str) -> str:
+    return f"if(is_utf8, string(encode({cell}, 'ISO-8859-1')), {cell})"

@@ -167,9 +167,9 @@ def _opened(
     if kinds[0].encoding:
         return decode_csv(known, labels, kinds, keep_rows).withColumn("date_system", F.expr("int(NULL)"))
 
-    # Opening a workbook costs far more than moving it, so workbooks are first spread over all cores.
-    content = "file_bytes" if "file_bytes" in files.columns else "path"
-    books = known.select(*FILE_COLUMNS, *carry, content).repartition(task_count(files.sparkSession), "file_id")
+    # Opening a workbook costs far more than moving it, so workbooks are spread out. One core is left to the CSV files.
+    content, tasks = "file_bytes" if "file_bytes" in files.columns else "path", task_count(files.sparkSession)
+    books = known.select(*FILE_COLUMNS, *carry, content).repartition(max(tasks - 1, 1), "file_id")
     books = books if chosen is None else books.join(chosen.hint("shuffle_hash"), "file_id")
     added = StructType.fromDDL(f"{_VERDICT}, retracts boolean, rows array<struct<{_ROW}>>")
     schema = StructType([*books.drop(content).schema.toNullable(), *added])

@@ -111,7 +111,7 @@ def test_a_field_and_a_line_may_span_many_ranges(outcomes):
     assert outcomes(list(expected), tiny=50_000) == expected
 
 
-def test_one_file_is_read_by_several_tasks_in_the_jvm_and_validated_in_one_shuffle(spark, many_tasks, monkeypatch):
+def test_one_file_is_read_by_several_tasks_in_the_jvm(spark, many_tasks, monkeypatch):
     monkeypatch.setattr(byte_ranges, "RANGE_BYTES", 1000)
     files = exports.with_kind(file_table(spark, [b"a,b\n" + b'1,"two\nlines"\n' * 7000]), [UTF8])
     assert max(size for (size,) in rows_of(ByteRanges(files).read().select(F.length("bytes")))) < 1020
@@ -122,5 +122,4 @@ def test_one_file_is_read_by_several_tasks_in_the_jvm_and_validated_in_one_shuff
     assert "from_csv" in plan_of(decoded) and "Arrow" not in plan_of(decoded)
 
     verdict = decode_csv(files, files.drop("file_bytes"), [UTF8], keep_rows=False).select("status", "data_rows")
-    assert verdict.collect() == [("ok", 7000)]
-    assert plan_of(verdict).partition("Initial Plan")[0].count("Generate explode(sequence(") == 1
+    assert rows_of(verdict) == [("ok", 7000)]
