@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from idlemast.functions.geo import POSITION
 from idlemast.functions.text import owner_first_word
 from idlemast.operators.conform import conform
-from idlemast.operators.grid import CELL, home_cells, join_cells, pairs_within, search_cells, within_radius
+from idlemast.operators.grid import CELL, home_cells, pairs_within, search_cells, within_radius
 from idlemast.operators.keyed import salted_join, with_keys
 from idlemast.operators.nearest import nearest_neighbors, sum_within
 from idlemast.rules import DEFAULT_RULES, Rules
@@ -155,7 +155,8 @@ def _carrier_points_in_reach(towers: DataFrame, structures: DataFrame, rules: Ru
     owners = [row.owner for row in crowds.select("owner").distinct().collect()]
     sparse = salted_join(points, crowds, cube, "left_anti", ["structure_order"]) if owners else points
     found = together(towers.sparkSession, *[partial(search_crowds, owner) for owner in owners])
-    pairs = within_radius(join_cells(searching, sparse), radius)
+    # The crowd test has bounded the points in a cube, so only the towers are left to count.
+    pairs = within_radius(salted_join(searching, sparse, CELL, spread_by=["site_no"]), radius)
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found, pairs)
 
 
