@@ -66,15 +66,20 @@ def decode(
     whose ``file_id`` it lists are opened, and its other columns are added. ``spark`` is as for ``materialize``.
     """
 
-    def store(own: Sequence[ExportKind]) -> DataFrame:
-        opened = with_values(_opened(files, own, True, carry, chosen), own)
+    def store(known: DataFrame, own: Sequence[ExportKind]) -> DataFrame:
+        opened = with_values(_opened(known, own, True, carry, chosen), own)
         stored = materialize(opened, spark, partition_by=["kind"] if len(own) > 1 else [])
         if "retracts" in stored.columns and not (retracted := stored.where("retracts")).isEmpty():
             retracted = materialize(retracted.selectExpr("file_id", "true AS is_retracted"))
             stored = look_up(stored, retracted, ["file_id"], ["row_no"]).where("is_retracted IS NULL OR row_no IS NULL")
         return stored.drop("retracts", "is_retracted")
 
-    return _united(together(files.sparkSession, *[partial(store, own) for own in _by_format(kinds)]))
+    formats = _by_format(kinds)
+    sources = [_known(files, own, chosen) for own in formats]
+    if len(formats) > 1 and "file_bytes" in files.columns:
+        # Any scan of the table holds its largest file, so the workbooks are taken out before both formats set off.
+        sources[-1] = materialize(sources[-1])
+    return _united(together(files.sparkSession, *[partial(store, *each) for each in zip(sources, formats)]))
 
 
 def verdicts(decoded: DataFrame) -> DataFrame:
@@ -90,7 +95,7 @@ def rejected_files(decoded: DataFrame) -> DataFrame:
 def validate(files: DataFrame) -> DataFrame:
     """The verdict on every file. Files that are no export get the status ``ignored`` and aren't opened."""
     ignored = with_kind(files).where("kind IS NULL").selectExpr(*FILE_COLUMNS, "'ignored' AS status")
-    checked = _united([*[_opened(files, own, keep_rows=False) for own in _by_format(KINDS)], ignored])
+    checked = _united([*[_opened(_known(files, own), own, keep_rows=False) for own in _by_format(KINDS)], ignored])
     return checked.select(*FILE_COLUMNS, "status", "missing_headers", "data_rows", "date_system")
 
 
@@ -152,6 +157,12 @@ def _united(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
+def _known(files: DataFrame, kinds: Sequence[ExportKind], chosen: DataFrame | None = None) -> DataFrame:
+    """The files of the given kinds. Nearly all that aren't ``chosen`` are dropped here, before any content is moved."""
+    known = with_kind(files, kinds).where("kind IS NOT NULL")
+    return known if chosen is None else KeyFilter(chosen, ["file_id"]).narrow(known)
+
+
 def _opened(
     files: DataFrame,
     kinds: Sequence[ExportKind],
@@ -159,17 +170,15 @@ def _opened(
     carry: Sequence[str] = (),
     chosen: DataFrame | None = None,
 ) -> DataFrame:
-    """The verdicts and cells of the files of one format. Files are chosen before any content is moved."""
-    known = with_kind(files, kinds).where("kind IS NOT NULL")
-    labels = known.select(*FILE_COLUMNS, *carry)
-    if chosen is not None:
-        known, labels = KeyFilter(chosen, ["file_id"]).narrow(known), labels.join(chosen, "file_id")
+    """The verdicts and cells of known files of one format."""
     if kinds[0].encoding:
-        return decode_csv(known, labels, kinds, keep_rows).withColumn("date_system", F.expr("int(NULL)"))
+        labels = files.select(*FILE_COLUMNS, *carry)
+        labels = labels if chosen is None else labels.join(chosen, "file_id")
+        return decode_csv(files, labels, kinds, keep_rows).withColumn("date_system", F.expr("int(NULL)"))
 
     # Opening a workbook costs far more than moving it, so workbooks are spread out. One core is left to the CSV files.
     content, tasks = "file_bytes" if "file_bytes" in files.columns else "path", task_count(files.sparkSession)
-    books = known.select(*FILE_COLUMNS, *carry, content).repartition(max(tasks - 1, 1), "file_id")
+    books = files.select(*FILE_COLUMNS, *carry, content).repartition(max(tasks - 1, 1), "file_id")
     books = books if chosen is None else books.join(chosen.hint("shuffle_hash"), "file_id")
     added = StructType.fromDDL(f"{_VERDICT}, retracts boolean, rows array<struct<{_ROW}>>")
     schema = StructType([*books.drop(content).schema.toNullable(), *added])
