@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_WORDS = 2**21
+# With more keys than this, the filter lets over half of the other rows through.
+MAX_USEFUL_KEYS = 32 * MAX_WORDS
 
 # A key's four bits are chosen by these parts of its hash, and its word by the lowest bits.
 _BIT_SHIFTS = (40, 46, 52, 58)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from idlemast.functions.dates import AsOf, display_date
 from idlemast.functions.text import quoted
 from idlemast.operators import enrich, proximity, vacancy
-from idlemast.operators.bloom import is_large, narrowed
+from idlemast.operators.bloom import MAX_USEFUL_KEYS, is_large, narrowed
 from idlemast.rules import DEFAULT_RULES, Rules
 from idlemast.schemas import ADDED_HEADERS, BACK_OFFICE_HEADERS, SITE_HEADERS, require_columns
 from idlemast.workspace import materialize
@@ -71,7 +71,8 @@ def enriched_sites(
     added = [inputs.deals, inputs.needs, inputs.decom, inputs.financials, inputs.neighbors]
     if any(map(is_large, added)):
         report = materialize(report)
-        added = [narrowed(rows, report, [*by, "site_no"]) for rows in added]
+        if report.count() <= MAX_USEFUL_KEYS:
+            added = [narrowed(rows, report, [*by, "site_no"]) for rows in added]
     deals, needs, decom, financials, neighbors = added
     report = enrich.with_open_deals(report, deals, rules, by)
     report = enrich.with_carrier_need(report, needs, rules, by)
