@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from idlemast.llm.batches import bounds_of
 from idlemast.llm.frames import packed
+from idlemast.operators.bloom import KeyFilter
 from idlemast.operators.graph import connected_components
 from idlemast.operators.keyed import first_per_group, join_summary
 from idlemast.workspace import materialize
@@ -51,7 +52,7 @@ def near_duplicate_groups(
 
     Texts without words share the fingerprint zero and are linked like any others. Repeated rows each get their row.
     A null id joins its group but names none, so a group of only null ids has a null ``component_id``. Columns
-    besides ``doc_id`` and ``text`` are ignored.
+    besides ``doc_id`` and ``text`` are ignored. A very long text is hashed whole, and an empty table stays empty.
     """
     prints = _fingerprints(docs, shingle_words)
     total = prints.count()
@@ -68,13 +69,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``, with all its columns.
 
-    It is the row with the smallest ``doc_id``, null ids last. A hash of the other values settles ties.
+    It is the row with the smallest ``doc_id``, null ids last. A hash of the other values settles ties. Only the texts
+    that may have to go are shuffled, as far as a Bloom filter of their keys can tell.
     """
-    grouped = _grouped_fingerprints(_fingerprints(docs, shingle_words), max_distance, bucket_size)
-    keepers = grouped.groupBy("group").agg(F.min("first").cast("string").alias("key"))
-    # With a plain key the join reuses the partitioning, so the texts are shuffled only once.
-    distinct = first_per_group(docs.select(_identity().cast("string").alias("key"), *packed(docs)), ["key"], ["tie"])
-    return distinct.join(keepers, "key").select("doc.*")
+    prints = _fingerprints(docs, shingle_words)
+    grouped = _grouped_fingerprints(prints, max_distance, bucket_size)
+    keepers = materialize(grouped.groupBy("group").agg(F.min("first").cast("string").alias("key")))
+    counted = prints.groupBy(F.col("identity").cast("string").alias("key")).count().join(keepers, "key", "left")
+    contested = KeyFilter(counted.where("count > 1 OR group IS NULL"), ["key"])
+    keyed = docs.select(_identity().cast("string").alias("key"), *packed(docs))
+    # With a plain key the join reuses the partitioning, so no text is shuffled twice.
+    winners = first_per_group(contested.narrow(keyed), ["key"], ["tie"]).join(keepers, "key")
+    return winners.select("doc.*").union(contested.rest(keyed).select("doc.*"))
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int = 4, bucket_size: int = 1024) -> DataFrame:
