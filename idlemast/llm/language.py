@@ -6,11 +6,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlemast.llm.batches import bounds_of, flat_bytes
+from idlemast.llm.batches import flat_bytes, slices
 from idlemast.llm.frames import with_fields
 from idlemast.llm.networks import PADDING, ByteTagger, descend
 from idlemast.operators.keyed import join_summary
@@ -22,9 +21,8 @@ _WINDOW_BYTES = 64
 _TRAINING_LANES = 64
 # The chance that a training lane turns to another text after a window. Half of those lanes also start afresh.
 _TURNOVER = 0.5
-# So many texts advance together, whose states then fit the processor's cache, with so many votes at most.
-_LANES = 512
-_VOTES_AT_ONCE = 2**24
+# Texts are read together until they have so many bytes times languages.
+_VOTES_AT_ONCE = 2**23
 
 
 @dataclass(frozen=True)
@@ -112,7 +110,7 @@ def with_language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("array<struct<lang: string, start: bigint, end: bigint>>")
     def label(texts: pa.Array) -> pa.Array:
-        return pa.array(_spans(model, texts), pa.list_(span))
+        return pa.array([_spans(model, own) for own in _labelled(model, texts)], pa.list_(span))
 
     return docs.withColumn("lang_spans", label(F.when(_has_letter(), F.col("text"))))
 
@@ -137,32 +135,23 @@ def _random_windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rng:
     return np.where(positions < ends, data.take(positions, mode="clip"), np.uint8(PADDING))
 
 
-def _labelled(model: LanguageModel, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For groups of texts of like size: their places, their bytes' probabilities, and the bounds between them."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    longest_first = np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes) if model.tagger else 0]
-    votes, first = bounds_of(sizes[longest_first]) * len(model.languages), 0
-    while first < len(longest_first):
-        fitting = np.searchsorted(votes, votes[first] + _VOTES_AT_ONCE) - 1
-        group = longest_first[first : np.clip(fitting, first + 1, first + _LANES)]
-        data, bounds = flat_bytes(texts.take(group))
-        yield group, model.tagger.read_texts(data, bounds), bounds
-        first += len(group)
+def _labelled(model: LanguageModel, texts: pa.Array) -> Iterator[np.ndarray]:
+    """For each text, its bytes' probabilities in shape (language, byte). Without a network no byte has any."""
+    for part in slices(texts, _VOTES_AT_ONCE // max(len(model.languages), 1)):
+        data, bounds = flat_bytes(part)
+        probabilities = model.tagger.read_texts(data, bounds) if model.tagger else np.empty((0, 0))
+        yield from (probabilities[:, start:end] for start, end in pairwise(bounds.tolist()))
 
 
 def _pooled(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     """Each text's mean probabilities; zeros for an empty one."""
-    pooled = np.zeros((len(texts), len(model.languages)))
-    for group, probabilities, bounds in _labelled(model, texts):
-        totals = np.array([np.add.reduceat(language, bounds[:-1], dtype=np.float64) for language in probabilities])
-        pooled[group] = (totals / totals.sum(0)).T
-    return pooled
-
-
-def _spans(model: LanguageModel, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
-    spans = [[] for _ in texts]
-    for group, probabilities, bounds in _labelled(model, texts):
-        for place, own in zip(group, np.split(probabilities.argmax(0), bounds[1:-1])):
-            cuts = [*np.flatnonzero(np.diff(own, prepend=-1)), len(own)]
-            spans[place] = [(model.languages[own[begin]], begin, end) for begin, end in pairwise(cuts)]
-    return spans
+    totals = np.zeros((len(texts), len(model.languages)))
+    for total, own in zip(totals, _labelled(model, texts)):
+        total[:] = [language.sum(dtype=np.float64) for language in own]
+    return totals / np.maximum(totals.sum(1, keepdims=True), 1e-9)
+
+
+def _spans(model: LanguageModel, probabilities: np.ndarray) -> list[tuple[str, int, int]]:
+    labels = probabilities.argmax(0) if probabilities.size else np.empty(0, int)
+    cuts = [*np.flatnonzero(np.diff(labels, prepend=-1)), len(labels)]
+    return [(model.languages[labels[begin]], begin, end) for begin, end in pairwise(cuts)]

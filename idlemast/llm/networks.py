@@ -1,6 +1,7 @@
 """The two small neural networks of the classifiers, with their gradients and their optimizer."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import pairwise, repeat
 
 import numpy as np
 
@@ -8,9 +9,15 @@ Weights = dict[str, np.ndarray]
 
 # This byte never occurs in UTF-8. It fills a training window that is longer than its text.
 PADDING = 0xFF
-# So many steps of all lanes are gathered at once.
+# So many lanes advance together, whose states then fit the processor's cache, by so many steps at a time.
+_LANES = 512
 _STRIDE = 64
 _BYTES_IN_CACHE = 2**14
+# A segment has half to all of so many bytes. These two change only the speed of reading, not its result.
+_SEGMENT = 2048
+_RUN_UP = 256
+# States that differ by no more than this differ by the rounding of single precision.
+_ROUNDING = 1e-5
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -93,22 +100,29 @@ class ByteTagger:
         return np.zeros((2, self.hidden, lanes), self.weights["state"].dtype)
 
     def read_texts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The probabilities, in shape (class, byte), for whole texts that lie in ``data`` with the longest first.
+        """The probabilities, in shape (class, byte), for the whole texts that lie in ``data`` between ``bounds``.
 
-        Each direction carries its state from one end of a text to the other. A lane closes when its text ends.
+        Each direction carries its state from one end of a text to the other. A long text still fills many lanes: its
+        segments start from states that are guessed by a short run-up. Every guess is then held against the state in
+        which the neighboring segment really ended, and a segment is read again until the two agree.
         """
-        sizes, state = np.diff(bounds), self.fresh_state(len(bounds) - 1)
-        # The last place takes the votes of the steps that run past the end of a text.
-        votes = np.zeros((len(data) + 1, len(self.weights["bias"])), state.dtype)
-        # As single values, whole rows are scattered several times faster.
-        rows = votes.view(f"V{votes[0].nbytes}")[:, 0]
-        for done in range(0, sizes.max(initial=0), _STRIDE):
-            lanes, steps = np.count_nonzero(sizes > done), np.arange(done, done + _STRIDE)[:, None]
-            places = np.stack([bounds[:lanes] + steps, bounds[1 : lanes + 1] - 1 - steps])
-            places = np.where(steps < sizes[:lanes], places, len(data))
-            cast, state = self._advance(data.take(places, mode="clip").swapaxes(0, 1), state[:, :, :lanes])
-            for own_places, own_votes in zip(places, cast.swapaxes(0, 1)):
-                rows[own_places] = (votes.take(own_places, axis=0) + own_votes).view(rows.dtype)[..., 0]
+        parts = [np.linspace(start, end, (end - start) // _SEGMENT + 2, dtype=int) for start, end in pairwise(bounds)]
+        edges = np.unique(np.concatenate([bounds, *parts]))
+        sizes, origins = np.diff(edges), np.stack([edges[:-1], edges[1:] - 1])
+        cuts, entered = np.flatnonzero(~np.isin(edges, bounds)), self.fresh_state(len(sizes))
+        run_ups = edges[cuts] + [[-_RUN_UP], [_RUN_UP - 1]], np.full(len(cuts), _RUN_UP), self.fresh_state(len(cuts))
+        entered[0][:, cuts], entered[1][:, cuts - 1] = self._read(data, *run_ups)
+
+        # The last place takes the votes of the steps that run past the end of a segment.
+        votes = np.zeros((len(data) + 1, len(self.weights["bias"])), entered.dtype)
+        ended, unread = entered.copy(), np.arange(len(sizes))
+        while len(unread):
+            ended[..., unread] = self._read(data, origins[:, unread], sizes[unread], entered[..., unread], votes)
+            handed = self.fresh_state(len(sizes))
+            handed[0][:, cuts], handed[1][:, cuts - 1] = ended[0][:, cuts - 1], ended[1][:, cuts]
+            unread = np.flatnonzero((np.abs(handed - entered) > _ROUNDING).any((0, 1)))[:_LANES]
+            for segment in unread:
+                entered[..., segment], votes[edges[segment] : edges[segment + 1]] = handed[..., segment], 0
         for some in np.array_split(votes, len(votes) // _BYTES_IN_CACHE + 1):
             some[:] = _softmax(np.add(some.T, self.weights["bias"], order="C")).T
         return votes[:-1].T
@@ -147,24 +161,49 @@ class ByteTagger:
             found["embedding"][:, unit] = np.bincount(symbols.ravel(), share, 256)
         return found
 
+    def _read(
+        self,
+        data: np.ndarray,
+        origins: np.ndarray,
+        sizes: np.ndarray,
+        state: np.ndarray,
+        votes: np.ndarray | None = None,
+    ) -> np.ndarray:
+        """Advance ``state`` over so many bytes from each direction's origin, and add the votes at their places."""
+        for lanes in np.array_split(np.argsort(-sizes, kind="stable"), len(sizes) // _LANES + 1):
+            for done in range(0, sizes[lanes].max(initial=0), _STRIDE):
+                lanes, steps = lanes[sizes[lanes] > done], np.arange(done, done + _STRIDE)[:, None]
+                is_past = steps >= sizes[lanes]
+                places = np.where(is_past, len(data), [origins[0, lanes] + steps, origins[1, lanes] - steps])
+                symbols = data.take(places, mode="clip").swapaxes(0, 1)
+                cast, state[..., lanes] = self._advance(symbols, state.take(lanes, axis=2), (~is_past).sum(1))
+                if votes is not None:
+                    # As single values, whole rows are scattered several times faster.
+                    rows = votes.view(f"V{votes[0].nbytes}")[:, 0]
+                    for own_places, own_votes in zip(places, cast.swapaxes(0, 1)):
+                        rows[own_places] = (votes.take(own_places, axis=0) + own_votes).view(rows.dtype)[..., 0]
+        return state
+
     def _forward(self, symbols: np.ndarray, state: np.ndarray, tape: list[tuple]) -> np.ndarray:
-        votes, state[:] = self._advance(symbols, state.copy(), tape)
+        votes, state[:] = self._advance(symbols, state.copy(), repeat(symbols.shape[2]), tape)
         return _softmax(_flip(votes[:, 0] + votes[::-1, 1]) + self.weights["bias"])
 
     def _advance(
-        self, symbols: np.ndarray, state: np.ndarray, tape: list[tuple] | None = None
+        self, symbols: np.ndarray, state: np.ndarray, open_lanes: Iterable[int], tape: list[tuple] | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each direction's votes in shape (position, direction, lane, class), and the last state.
 
-        With a ``tape``, every step is recorded on it, and padding leaves the state as it is.
+        Each step moves only so many of the first lanes as ``open_lanes`` says. With a ``tape``, every step is recorded
+        on it, and padding leaves the state as it is too.
         """
         weights, size = self.weights, self.hidden
         votes = np.empty((*symbols.shape, len(weights["bias"])), state.dtype)
         output = _flip(weights["output"]).copy()
-        for read, cast in zip(symbols, votes):
+        for read, cast, moving in zip(symbols, votes, open_lanes):
             embedded = weights["embedding"].take(read, axis=0)
             from_input, from_state = weights["input"] @ _flip(embedded), weights["state"] @ state
             gates = sigmoid(from_input[:, : 2 * size] + from_state[:, : 2 * size])
+            gates[:, size:, moving:] = 1
             if tape is not None:
                 np.maximum(gates[:, size:], (read == PADDING)[:, None], out=gates[:, size:])
             proposal = gates[:, :size] * from_state[:, 2 * size :]

@@ -3,7 +3,9 @@
 from collections.abc import Callable
 
 import numpy as np
+import pytest
 
+from idlemast.llm import networks
 from idlemast.llm.networks import PADDING, ByteTagger, TwoLayerNetwork
 
 
@@ -38,10 +40,16 @@ def test_a_byte_is_labelled_from_both_sides():
     assert plain != other_start and plain != other_end
 
 
-def test_texts_of_any_length_are_read_as_by_a_plain_network():
+@pytest.mark.parametrize("remembers_long", [False, True])
+def test_texts_of_any_length_are_read_as_by_a_plain_network(monkeypatch, remembers_long):
+    for name, value in {"_SEGMENT": 128, "_RUN_UP": 40, "_LANES": 4}.items():
+        monkeypatch.setattr(networks, name, value)
     rng = np.random.default_rng(0)
     tagger = ByteTagger(classes=3, hidden=4, rng=rng)
     weights = tagger.weights
+    if remembers_long:
+        # Update gates that are nearly shut make every run-up's guess wrong.
+        weights["embedding"][:, 0], weights["input"][:, 4:8, 0] = 1, 6
 
     def votes(text: np.ndarray, way: int) -> np.ndarray:
         state, cast = np.zeros(4), []
@@ -52,7 +60,7 @@ def test_texts_of_any_length_are_read_as_by_a_plain_network():
             cast.append(weights["output"][way] @ state)
         return np.array(cast)
 
-    sizes = [700, 129, 128, 65, 64, 64, 3, 1]
+    sizes = [1, 129, 1500, 128, 65, 64, 64, 3]
     texts = [rng.integers(0, 256, size).astype(np.uint8) for size in sizes]
     odds = np.exp(np.concatenate([votes(text, 0) + votes(text[::-1], 1)[::-1] for text in texts]).T + weights["bias"])
     assert np.allclose(tagger.read_texts(np.concatenate(texts), np.cumsum([0, *sizes])), odds / odds.sum(0), atol=1e-5)
