@@ -17,8 +17,8 @@ Encoded = tuple[np.ndarray, np.ndarray]
 
 _SLICE_BYTES = 2**19
 # So much text is split into words at once, and so many bytes of stems and their ids are remembered between splits.
-_SPLIT_BYTES = 2**23
-_LEXICON_BYTES = 2**24
+_SPLIT_BYTES = 2**22
+_LEXICON_BYTES = 2**23
 _PLAIN_LETTERS = ascii_lowercase + "".join(letter for letter in map(chr, range(0xDF, 0x100)) if letter.isalpha())
 _CLOSING_MARKS = ".,;:!?"
 _PROBE = f"The  cat's\tÉté, was\n\nNOT 12.5%!! a.b. e\u0301 ... {_PLAIN_LETTERS}{_CLOSING_MARKS} 漢字. \r\f\v end"
