@@ -79,7 +79,7 @@ def pack_documents(
         )
 
     schema = f"doc_id {dict(tokenized.dtypes)['doc_id']}, {_PIECES}"
-    shards = _sharded(tokenized, shard_tokens).repartition(_shard_count(statistics, shard_tokens), "shard")
+    shards = _sharded(tokenized, shard_tokens).repartitionById(_shard_count(statistics, shard_tokens), "shard")
     return shards.groupBy("shard").applyInArrow(pack_shard, schema)
 
 
@@ -178,7 +178,7 @@ def _sharded(tokenized: DataFrame, shard_tokens: int) -> DataFrame:
     width = F.greatest("tokens", F.lit(shard_tokens // _SHARD_DOCS))
     topics = tokenized.groupBy("topic").agg(F.sum(width).alias("extent"))
     placed = topics.withColumn("origin", F.sum("extent").over(earlier) - F.col("extent"))
-    shard = F.expr(f"(origin + pmod(xxhash64(fingerprint, repeat), extent)) div {shard_tokens:d} AS shard")
+    shard = F.expr(f"int((origin + pmod(xxhash64(fingerprint, repeat), extent)) div {shard_tokens:d}) AS shard")
     numbered = _with_repeats(tokenized, width, shard_tokens // _CROWDS_PER_SHARD)
     return numbered.join(F.broadcast(placed), "topic").select(shard, "doc_id", "fingerprint", "row", "ids")
 
