@@ -41,7 +41,8 @@ class Shard:
     """The postings of the documents whose token ids lie between ``bounds``.
 
     A query is a whole document, so it meets most postings of the common terms. Those are kept as rows with a cell for
-    every document, which add up many times faster than lists do. The form changes no score.
+    every document, which add up many times faster than lists do. Most long documents get cut and become seeds, so
+    their sums are taken together, as one matrix product. Neither changes a score.
     """
 
     def __init__(self, ids: np.ndarray, bounds: np.ndarray, corpus: CorpusStatistics) -> None:
@@ -61,6 +62,9 @@ class Shard:
         rows, spread = self._row_of.take(self._terms), np.zeros((len(common) + 1, self.size), np.float32)
         spread[rows, docs] = weights
         self._rows, self.candidates = spread[:-1], np.arange(self.size)
+        longest = np.argsort(-np.diff(bounds), kind="stable")[: min(self.size, _DENSE_CELLS // self.size) // 2]
+        queries = (self._rows.take(longest, axis=1) > 0).astype(np.float32)
+        self._ready_sums = dict(zip(longest.tolist(), queries.T @ self._rows))
 
         rare = np.flatnonzero(rows == len(common))
         by_term = rare[self._terms[rare].argsort(kind="stable")]
@@ -72,11 +76,13 @@ class Shard:
         terms = self._terms[self._doc_bounds[doc] : self._doc_bounds[doc + 1]]
         postings = ranges(self._posting_starts.take(terms), self._posting_counts.take(terms))
         scores = np.bincount(self._posting_docs.take(postings), self._posting_weights.take(postings), self.size)
+        scores = scores.astype(np.float32)
+        if doc in self._ready_sums:
+            return scores + self._ready_sums[doc]
         rows, sums = self._row_of.take(terms), np.zeros(len(self.candidates), np.float32)
         rows, step = rows[rows < len(self._rows)], _CELLS_IN_CACHE // (len(sums) + 1) + 1
         for start in range(0, len(rows), step):
             sums += self._rows.take(rows[start : start + step], axis=0).sum(0)
-        scores = scores.astype(np.float32)
         scores[self.candidates] += sums
         return scores
 

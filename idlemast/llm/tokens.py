@@ -1,9 +1,10 @@
 """Token ids for batches of texts, from a tokenizer file of the ``tokenizers`` library."""
 
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from itertools import chain
-from string import ascii_lowercase
+from string import ascii_lowercase, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,11 @@ Encoded = tuple[np.ndarray, np.ndarray]
 
 _SLICE_BYTES = 2**19
 # So much text is split into words at once, and so many bytes of stems and their ids are remembered between splits.
-_SPLIT_BYTES = 2**22
+_SPLIT_BYTES = 2**23
 _LEXICON_BYTES = 2**23
 _PLAIN_LETTERS = ascii_lowercase + "".join(letter for letter in map(chr, range(0xDF, 0x100)) if letter.isalpha())
-_CLOSING_MARKS = ".,;:!?"
-_PROBE = f"The  cat's\tÉté, was\n\nNOT 12.5%!! a.b. e\u0301 ... {_PLAIN_LETTERS}{_CLOSING_MARKS} 漢字. \r\f\v end"
+_MARKED = " ".join(f"ab{mark}{mark}" for mark in punctuation)
+_PROBE = f"The  cat's\tÉté, was\n\nNOT 12.5%!! a.b. e\u0301 ... {_PLAIN_LETTERS}.,;:!? {_MARKED} 漢字. \r\f\v end"
 
 
 class Lexicon:
@@ -103,8 +104,8 @@ class Encoder:
     def _words(self, words: pa.Array) -> Encoded:
         """Encode distinct words. A plain word is a stem of letters, shared by its spellings, and closing marks."""
         lowered = pc.ascii_lower(words)
-        is_plain = pc.match_substring_regex(lowered, f"^[{_PLAIN_LETTERS}]+[{_CLOSING_MARKS}]*$")
-        stems = pc.if_else(is_plain, pc.ascii_rtrim(lowered, _CLOSING_MARKS), "").dictionary_encode()
+        is_plain = pc.match_substring_regex(lowered, f"^[{_PLAIN_LETTERS}]+[{re.escape(punctuation)}]*$")
+        stems = pc.if_else(is_plain, pc.ascii_rtrim(lowered, punctuation), "").dictionary_encode()
         rests = pc.if_else(is_plain, pc.utf8_ltrim(lowered, _PLAIN_LETTERS), words).dictionary_encode()
         stem_ids, stem_bounds = self._lexicon.ids_of(stems.dictionary, self._stems)
         rest_ids, rest_bounds = self._whole(rests.dictionary)
