@@ -3,11 +3,16 @@
 import pytest
 
 from idlemast.llm import queries
+from idlemast.llm.prefix_trie import conversation_trie
 from tests.comparing import assert_rows, rows_of
 from tests.test_lost_work import losing_shuffle_output
 
 
-@pytest.mark.parametrize("query", [queries.near_duplicates, queries.source_mix, queries.packed_pieces])
+def trie_nodes(spark, data_dir: str):
+    return conversation_trie(spark.read.parquet(f"{data_dir}/conversations.parquet")).nodes
+
+
+@pytest.mark.parametrize("query", [queries.near_duplicates, queries.source_mix, queries.packed_pieces, trie_nodes])
 def test_a_query_survives_lost_shuffle_output(spark, many_tasks, sample_tables, tokenizer_dir, query):
     with losing_shuffle_output(spark, times=3, every_seconds=1.1):
         rows = query(spark, sample_tables).toArrow()
