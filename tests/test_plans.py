@@ -56,6 +56,7 @@ def test_the_key_filter_has_a_fixed_size_and_loses_no_key(spark, monkeypatch, ke
     wanted = bloom.KeyFilter(spark.range(keys), ["id"])
     passed = wanted.narrow(spark.range(100_000))
     assert passed.where(f"id < {keys}").count() == keys and passed.count() - keys <= most_strays
+    assert wanted.rest(spark.range(100_000)).count() == 100_000 - passed.count()
     assert wanted.narrow(spark.range(10).selectExpr("int(id) AS id")).count() == 10
 
 
