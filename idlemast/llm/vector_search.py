@@ -26,6 +26,7 @@ _QUERIES_AT_ONCE = 64
 _CODES_AT_ONCE = 1024
 _COMPONENTS_AT_ONCE = 2**17
 _PAIRS_AT_ONCE = 2**18
+_ESTIMATES_PER_TASK = 2**25
 
 # Makes rows of some queries, the ids in a block of the index, and the bounds of their inner products by query and id.
 Chooser = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch]
@@ -120,10 +121,12 @@ def search(
     spark, asked = queries.sparkSession, materialize(_usable(queries)).withColumnRenamed("vec_id", "query_id")
     dimensions, shared = len(index.quantizer.center), share(spark, index.quantizer)
     blocks = index.size * 16 * (dimensions + _QUERIES_AT_ONCE) // block_bytes + 1
-    query_blocks = max(asked.count() * 16 * dimensions // block_bytes + 1, task_count(spark) // blocks)
+    query_count = asked.count()
+    worthwhile_tasks = min(query_count * index.size // _ESTIMATES_PER_TASK, task_count(spark))
+    query_blocks = max(query_count * 16 * dimensions // block_bytes + 1, worthwhile_tasks // blocks)
     entries = index.entries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    codes = entries.withColumn("embedding", F.unhex(F.md5(F.col("embedding").cast("string"))))
-    codes = materialize(top_per_group(codes, ["embedding"], ["vec_id"], count + 1).drop("embedding", "place"))
+    codes = entries.withColumn("hash", F.xxhash64("embedding")).drop("embedding")
+    codes = materialize(top_per_group(codes, ["hash", "code"], ["vec_id"], count + 1).drop("hash", "place"))
 
     def scanned(rows: DataFrame, choose: Chooser, schema: str) -> DataFrame:
         own, every = f"pmod(xxhash64(query_id), {query_blocks})", "explode(sequence(0L, {} - 1))"
