@@ -12,7 +12,7 @@ from idlemast.plans import EXPORT_DAY
 from idlemast.plans.history.published import HISTORY, compare_series, publish_history
 from idlemast.plans.inputs import vacant_durations
 from idlemast.rules import DEFAULT_RULES, Rules
-from idlemast.sources.outputs import published_days, quarantine, require_same_rules
+from idlemast.sources.outputs import published_days, quarantine, require_same_rules, restore_days
 from idlemast.sources.tables import Tables
 from idlemast.workspace import output_folder, together
 
@@ -64,6 +64,7 @@ def report_backfill(
     tables = Tables(spark, data_dir)
     output = output_folder(spark, output_dir, "report_backfill")
     require_same_rules(spark, f"{output}/{HISTORY}", rules)
+    restore_days(spark, output, HISTORY)
     finished = published_days(spark, output, HISTORY) - set(redo)
     history = _history(tables, as_of, rules)
     if missing := [day for day in _report_dates(tables, as_of) if day not in finished]:

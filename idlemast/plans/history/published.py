@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from idlemast.operators import changes
 from idlemast.sources import folders
 from idlemast.sources.bucketed import bucket_count, bucketed_days, note_buckets, write_bucketed
-from idlemast.sources.outputs import publish, staged, staged_parts
+from idlemast.sources.outputs import finished_folder, publish, staged, staged_parts
 from idlemast.workspace import output_folder, together
 
 REPORT, HISTORY, CHANGES = "report", "vacancy_history", "report_changes"
@@ -83,6 +83,6 @@ def published_reports(
 
 def _folder_of(spark: SparkSession, published_dir: str, day: date) -> str:
     for name in (REPORT, HISTORY):
-        if folders.is_complete(spark, folder := f"{published_dir}/{name}/as_of={day}"):
+        if folder := finished_folder(spark, published_dir, f"{name}/as_of={day}"):
             return f"{folder}/{_BY_SITE}" if folders.exists(spark, f"{folder}/{_BY_SITE}") else folder
     raise FileNotFoundError(f"{published_dir} holds no finished report of {day}.")

@@ -3,13 +3,16 @@
 Each result has a subfolder of its own, ``<name>/as_of=<date>``. It is written under a hidden name and takes its
 place only once it is whole, so a rerun that fails leaves the earlier result as it was. A rerun that succeeds moves the
 earlier one to ``_replaced``, where readers don't see it. Nothing that was published is ever deleted.
+
+While the two change places the earlier one waits under ``_replacing``. Whatever lies there tells of a run that was
+killed at that moment: it is still read from there, and the next run puts it back. An output has one writer at a time.
 """
 
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
-from itertools import count
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +21,7 @@ from idlemast.sources import folders
 
 log = logging.getLogger(__name__)
 
-_REPLACED = "_replaced"
+_REPLACING, _REPLACED = "_replacing", "_replaced"
 
 
 def request_stamp(as_of: date) -> str:
@@ -42,6 +45,8 @@ def staged(spark: SparkSession, output_dir: str, name: str) -> Iterator[str]:
 @contextmanager
 def staged_parts(spark: SparkSession, output_dir: str, name: str, parts: Sequence[str]) -> Iterator[str]:
     """Like ``staged``, for one write that replaces several subfolders of ``name``. One that it leaves out is empty."""
+    for part in parts:
+        _end_replacement(spark, output_dir, f"{name}/{part}")
     staging = folders.Scratch(spark, output_dir, "_staging")
     try:
         yield staging.path
@@ -78,15 +83,32 @@ def published_days(spark: SparkSession, output_dir: str, name: str) -> set[date]
     return set(map(date.fromisoformat, folders.complete_partitions(spark, f"{output_dir}/{name}", "as_of")))
 
 
+def restore_days(spark: SparkSession, output_dir: str, name: str) -> None:
+    """Put back every day of the result ``name`` that a killed run had taken out of its place."""
+    for day in folders.complete_partitions(spark, f"{output_dir}/{_REPLACING}/{name}", "as_of"):
+        _end_replacement(spark, output_dir, f"{name}/as_of={day}")
+
+
+def finished_folder(spark: SparkSession, output_dir: str, name: str) -> str | None:
+    """Where the output ``name`` lies whole, if it was ever published. Nothing is moved, so any reader may ask."""
+    places = f"{output_dir}/{name}", f"{output_dir}/{_REPLACING}/{name}"
+    return next((folder for folder in places if folders.is_complete(spark, folder)), None)
+
+
 def _put_in_place(spark: SparkSession, finished: str, output_dir: str, name: str) -> None:
-    target, earlier = f"{output_dir}/{name}", None
+    target = f"{output_dir}/{name}"
     if folders.exists(spark, target):
-        shelves = (f"{output_dir}/{_REPLACED}/{name}/{number}" for number in count(1))
-        earlier = next(shelf for shelf in shelves if not folders.exists(spark, shelf))
-        folders.move(spark, target, earlier)
+        folders.move(spark, target, f"{output_dir}/{_REPLACING}/{name}")
     try:
         folders.move(spark, finished, target)
     finally:
-        if earlier and not folders.exists(spark, target):
-            folders.move(spark, earlier, target)
+        _end_replacement(spark, output_dir, name)
     log.info("Wrote %s", target)
+
+
+def _end_replacement(spark: SparkSession, output_dir: str, name: str) -> None:
+    """Shelve a waiting output if its successor has arrived, and else give it its place back."""
+    target, waiting = f"{output_dir}/{name}", f"{output_dir}/{_REPLACING}/{name}"
+    if folders.exists(spark, waiting):
+        places = chain([target], (f"{output_dir}/{_REPLACED}/{name}/{number}" for number in count(1)))
+        folders.move(spark, waiting, next(place for place in places if not folders.exists(spark, place)))

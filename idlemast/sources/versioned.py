@@ -1,7 +1,8 @@
 """Parquet tables that grow by numbered versions, for jobs that must survive a stop at any moment.
 
 A version is one subfolder, ``version=<n>``, and counts only once its write has finished. Writing the same
-number again repeats the write, which makes a replayed batch harmless. A table has one writer at a time.
+number again repeats the write, which makes a replayed batch harmless: the earlier write stays in force until the new
+one is whole, and is then kept under ``_replaced``. A table has one writer at a time.
 
 Every file is sorted by a hash bucket of the columns that the table is looked up by, in small pages. A reader that
 wants a few keys names their buckets, and Parquet's page index skips the rest.
@@ -9,6 +10,7 @@ wants a few keys names their buckets, and Parquet's page index skips the rest.
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from idlemast.operators.keyed import first_per_group
 from idlemast.sources import folders
+from idlemast.sources.outputs import staged
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +100,9 @@ class AppendTable:
     def _write(self, rows: DataFrame, subfolder: str) -> None:
         if self.lookup_by:
             rows = rows.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET)
-        rows.write.options(**_WRITE_OPTIONS).parquet(f"{self.path}/{subfolder}", mode="overwrite")
+        is_repeated = folders.exists(self.spark, target := f"{self.path}/{subfolder}")
+        with staged(self.spark, self.path, subfolder) if is_repeated else nullcontext(target) as folder:
+            rows.write.options(**_WRITE_OPTIONS).parquet(folder)
         self._written_schema = rows.schema
 
     def _bucket(self) -> Column:

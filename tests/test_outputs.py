@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from idlemast.plans.history.published import publish_history, publish_report
+from idlemast.plans.history.published import compare_reports, publish_history, publish_report
 from idlemast.sources import folders
 from idlemast.sources.csv_files import read_csv, write_csv
-from idlemast.sources.outputs import publish, published_days
+from idlemast.sources.outputs import publish, published_days, restore_days
+from idlemast.sources.versioned import AppendTable
 from tests.comparing import assert_rows
 
 DAY = date(2024, 9, 13)
@@ -73,3 +74,53 @@ def test_a_first_run_that_fails_publishes_nothing_and_an_output_may_be_made_from
     first = publish(towers(spark, 5), str(tmp_path), "table", DAY)
     publish(first.where("vacant_months < 2"), str(tmp_path), "table", DAY)
     assert_published(spark, f"{tmp_path}/table/as_of={DAY}", 2)
+
+
+def killed_after(moves: int, monkeypatch, write) -> None:
+    """Run ``write`` as if its process had died after so many renames."""
+    move, allowed = folders.move, iter(range(moves))
+
+    def move_while_alive(spark, source: str, target: str) -> None:
+        if next(allowed, None) is None:
+            raise OSError("killed")
+        move(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
+        patch.setattr(folders, "move", move_while_alive)
+        write()
+
+
+@pytest.mark.parametrize(("moves", "in_force"), [(0, 3), (1, 3), (2, 5)])
+def test_a_kill_between_any_two_renames_leaves_one_whole_report(spark, tmp_path, monkeypatch, moves, in_force):
+    output, older = str(tmp_path), date(2024, 5, 31)
+    publish_report(towers(spark, 1), output, older)
+    publish_report(towers(spark, 3), output, DAY)
+    killed_after(moves, monkeypatch, lambda: publish_report(towers(spark, 5), output, DAY))
+    assert_rows(compare_reports(spark, output, older, DAY).select("site_no"), [(f"{n}",) for n in range(1, in_force)])
+
+    with pytest.raises(Exception, match="disk full"):
+        publish_report(towers(spark, 9, "raise_error('disk full')"), output, DAY)
+    assert_published(spark, f"{output}/report/as_of={DAY}", in_force)
+    assert len(list(tmp_path.glob("_replaced/report/*/*"))) == (in_force == 5)
+
+
+def test_a_day_taken_out_by_a_killed_run_is_restored_but_not_one_that_was_withdrawn(spark, tmp_path, monkeypatch):
+    output, withdrawn = str(tmp_path), date(2024, 5, 31)
+    for day in (withdrawn, withdrawn, DAY):
+        publish(towers(spark, 3), output, "table", day)
+    (tmp_path / f"table/as_of={withdrawn}").rename(tmp_path / "withdrawn")
+    killed_after(1, monkeypatch, lambda: publish(towers(spark, 5), output, "table", DAY))
+    restore_days(spark, output, "table")
+    assert published_days(spark, output, "table") == {DAY}
+    assert_published(spark, f"{output}/table/as_of={DAY}", 3)
+
+
+def test_a_replayed_version_stays_in_force_until_its_repeat_is_whole(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path))
+    table.commit(towers(spark, 3), 0)
+    with pytest.raises(Exception, match="disk full"):
+        table.commit(towers(spark, 40, "if(id = 39, raise_error('disk full'), id)"), 0)
+    assert_rows(table.read().select("vacant_months"), [(0,), (1,), (2,)])
+    table.commit(towers(spark, 2), 0)
+    assert_rows(table.read().select("vacant_months"), [(0,), (1,)])
+    assert_published(spark, f"{tmp_path}/_replaced/version=0/1", 3)
