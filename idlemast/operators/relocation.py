@@ -4,7 +4,8 @@ Three things keep a crowded spot from yielding all its pairs. Of the towers or s
 earlier ones are always taken first, so points are matched with points, each with a place for every member, and the
 members are assigned by rank. Where distinct points are dense, the short moves are settled first, within a smaller
 radius, so that few points are left for the longer ones. And a neighborhood that is crowded even then, as when a cloud
-of towers faces a cloud of structures, is matched by a closest-pair search that lists no pairs at all.
+of towers faces a cloud of structures, is matched by a closest-pair search that lists no pairs at all. So is one in
+which equal distances make the members of a large stack take turns with others, and each has many partners.
 """
 
 from functools import partial, reduce
@@ -27,6 +28,9 @@ from idlemast.workspace import materialize, together
 CANDIDATES_PER_POINT = 16
 
 _MOVES_PER_TASK = 100_000
+_MOVE = ("site_no", "owner", "structure_order", "neighbor_no", "distance")
+_KEYS = {"left": "site_no", "right": "structure_order"}
+_OTHER = {"left": "right", "right": "left"}
 
 
 def relocation_matching(vacant: DataFrame, structures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -91,22 +95,28 @@ def _moves_among_crowds(towers: DataFrame, listings: DataFrame, up_to: float, ra
         homed = home_cells(members, up_to).withColumnsRenamed({f"other_{axis}": axis for axis in POSITION})
         return homed.select(*members.columns, _cube())
 
+    sides = towers, listings
     searching = located(search_cells(at_home(towers.where("left_rank = 1")).withColumnRenamed("cube", "a"), up_to))
     edges = searching.groupBy("a", _cube().alias("b")).agg(F.min(tile(up_to)).alias("tile"))
     neighborhoods = materialize(connected_components(edges).toDF("cube", "crowd"))
     loads = _loads(towers, listings, up_to).join(neighborhoods, "cube").groupBy("crowd").agg(_is_crowded())
     crowds = materialize(matching(neighborhoods, materialize(loads.where("is_crowded").select("crowd")), ["cube"]))
 
-    scattered, crowded = [], []
-    for members, side, key in ((towers, "left", "site_no"), (listings, "right", "structure_order")):
-        marked = look_up(at_home(members), crowds, ["cube"], [key])
-        scattered.append(marked.where("crowd IS NULL").select(*members.columns))
-        grouped = marked.where("crowd IS NOT NULL").withColumn("group", F.struct("owner", "crowd"))
-        crowded.append(grouped.select("group", F.col(key).alias(side), *POSITION))
-    steps = partial(_moves, *scattered, up_to, radius), partial(match_closest, *crowded, up_to, radius)
-    moves, closest = together(towers.sparkSession, *steps)
-    closest = closest.selectExpr("left AS site_no", "right AS structure_order", "distance")
-    return moves.union(closest.join(listings, "structure_order").select(*moves.columns))
+    marked = [look_up(at_home(members), crowds, ["cube"], [key]) for members, key in zip(sides, _KEYS.values())]
+    scattered = [members.where("crowd IS NULL").drop("cube", "crowd") for members in marked]
+    steps = partial(_moves, *scattered, up_to, radius), partial(_closest_moves, *marked, up_to, radius)
+    return DataFrame.unionByName(*together(towers.sparkSession, *steps))
+
+
+def _closest_moves(towers: DataFrame, listings: DataFrame, up_to: float, radius: float) -> DataFrame:
+    """The moves of the members that have a ``crowd``, none of whom has a partner outside it."""
+    group = F.struct("owner", "crowd").alias("group")
+    crowded = [
+        members.where("crowd IS NOT NULL").select(group, F.col(key).alias(end), *POSITION)
+        for members, (end, key) in zip((towers, listings), _KEYS.items())
+    ]
+    closest = match_closest(*crowded, up_to, radius).withColumnsRenamed(_KEYS)
+    return closest.join(listings.where("crowd IS NOT NULL"), "structure_order").select(*_MOVE)
 
 
 def _moves(towers: DataFrame, listings: DataFrame, up_to: float, radius: float) -> DataFrame:
@@ -116,8 +126,43 @@ def _moves(towers: DataFrame, listings: DataFrame, up_to: float, radius: float)
     points = pairs_within(offered, wanted, min(up_to + 2 * 10**-DECIMALS, radius), by=["owner"])
     points = points.drop(*POSITION).withColumn("miles", F.round("distance", DECIMALS))
     points = materialize(points.where(F.col("miles") <= F.round(F.lit(up_to), DECIMALS)))
-    pairs = _unstack_ties(points, points, towers, "left", "right", "site_no")
-    pairs = _unstack_ties(pairs, points, listings, "right", "left", "structure_order")
+    if (knots := materialize(_knots(points))).isEmpty():
+        return _moves_by_rank(points, towers, listings)
+
+    edges = points.select(_node("left").alias("a"), _node("right").alias("b"), "tile")
+    linked = materialize(connected_components(edges).toDF("node", "crowd"))
+    crowds = materialize(matching(linked, materialize(linked.join(knots, "node").select("crowd").distinct()), ["node"]))
+
+    def marked(rows: DataFrame, end: str, spread_by: str) -> DataFrame:
+        return look_up(rows.withColumn("node", _node(end)), crowds, ["node"], [spread_by]).drop("node")
+
+    plain = materialize(marked(points, "left", "structure_order").where("crowd IS NULL").drop("crowd"))
+    members = marked(towers, "left", "site_no"), marked(listings, "right", "structure_order")
+    steps = partial(_moves_by_rank, plain, towers, listings), partial(_closest_moves, *members, up_to, radius)
+    return DataFrame.unionByName(*together(towers.sparkSession, *steps))
+
+
+def _knots(points: DataFrame) -> DataFrame:
+    """The ``node`` of each large stack that a tie takes apart, and whose members would each have many partners."""
+    weighed, ends = points, []
+    for end, other in _OTHER.items():
+        parts = _tied_stacks(points, end).withColumnRenamed(f"{end}_free", f"{end}_parts")
+        weighed = weighed.join(parts, f"{end}_point", "left")
+        partners = F.expr(f"coalesce({other}_parts, 1) AS partners")
+        ends.append(F.struct(_node(end).alias("node"), F.col(f"{end}_parts").alias("parts"), partners))
+    stacks = weighed.select(F.inline(F.array(*ends))).where(F.col("parts") > CANDIDATES_PER_POINT).groupBy("node")
+    return stacks.agg(F.sum("partners").alias("total")).where(F.col("total") > CANDIDATES_PER_POINT).select("node")
+
+
+def _node(end: str) -> Column:
+    """A number for an end's point. A collision only has two neighborhoods searched together."""
+    return F.xxhash64(F.lit(end), f"{end}_point")
+
+
+def _moves_by_rank(points: DataFrame, towers: DataFrame, listings: DataFrame) -> DataFrame:
+    """Match the pairs of ``points``, each taking as many members as both ends have free, and name those members."""
+    pairs = _unstack_ties(points, points, towers, "left")
+    pairs = _unstack_ties(pairs, points, listings, "right")
     # An owner has no space in it, so this names one owner's places on a stack of towers.
     ends = pairs.selectExpr("*", "owner || ' ' || site_no AS left", "structure_order AS right")
     ranks = [f"{end}_last - {end}_free + step AS {end}_rank" for end in ("left", "right")]
@@ -129,7 +174,7 @@ def _moves(towers: DataFrame, listings: DataFrame, up_to: float, radius: float)
         .selectExpr("left_point", "right_point", *ranks, "distance")
         .join(towers.drop("owner"), ["left_point", "left_rank"])
         .join(listings, ["right_point", "right_rank"])
-        .select("site_no", "owner", "structure_order", "neighbor_no", "distance")
+        .select(*_MOVE)
     )
 
 
@@ -140,15 +185,20 @@ def _stacks(members: DataFrame, end: str, key: str) -> DataFrame:
     return materialize(ranked.withColumnsRenamed({"place": f"{end}_rank", "place_total": f"{end}_free"}))
 
 
-def _unstack_ties(pairs: DataFrame, points: DataFrame, members: DataFrame, end: str, other: str, key: str) -> DataFrame:
+def _tied_stacks(points: DataFrame, end: str) -> DataFrame:
+    """The point and the size of each stack that is exactly as far from some partner as another point is."""
+    tie = [f"{_OTHER[end]}_point", "miles"]
+    ties = points.groupBy(*tie).count().where("count > 1")
+    return points.where(f"{end}_free > 1").join(ties, tie, "left_semi").select(f"{end}_point", f"{end}_free").distinct()
+
+
+def _unstack_ties(pairs: DataFrame, points: DataFrame, members: DataFrame, end: str) -> DataFrame:
     """Add the rank of each end's last member, after replacing some stacks by their single members.
 
-    Where a point is equally far from two others, their members take turns by ``key``, so neither can be one end.
+    Where a point is equally far from two others, their members take turns by key, so neither can be one end.
     """
-    point, tie = f"{end}_point", [f"{other}_point", "miles"]
-    ties = points.groupBy(*tie).count().where("count > 1")
-    tied = points.where(f"{end}_free > 1").join(ties, tie, "left_semi").select(point).distinct()
-    singles = salted_join(members, tied, [point], "left_semi", [key])
+    point, key = f"{end}_point", _KEYS[end]
+    singles = salted_join(members, _tied_stacks(points, end).select(point), [point], "left_semi", [key])
     singles = materialize(singles.selectExpr(point, f"{key} AS single", f"{end}_rank AS single_rank"))
     replaced = {
         key: F.coalesce("single", key),

@@ -242,6 +242,33 @@ def test_two_facing_clouds_are_matched_without_their_pairs(spark):
     assert 600 <= max(joined) < 30 * 600
 
 
+def along_the_equator(spark, count: int, thousandths: str):
+    """Points at the longitudes that an expression of their id gives, and a hamlet far from them."""
+    points = spark.range(count).selectExpr("id", "0D AS latitude", f"({thousandths}) / 1000D AS longitude")
+    return points.union(crowd(spark, 12, 0.02, count).selectExpr("id + 5000", "latitude", "longitude"))
+
+
+@pytest.mark.parametrize(
+    ("tower_places", "structure_places"),
+    [("id % 2 * 2", "id % 2 * 2 + 1"), ("if(id = 7, 2, 0)", "if(id = 1, 1, -id / 200D)")],
+    ids=["stacks face stacks", "a stack faces single points"],
+)
+def test_tied_stacks_are_matched_without_their_pairs(spark, tower_places, structure_places):
+    towers = along_the_equator(spark, 400, tower_places)
+    structures = along_the_equator(spark, 600, structure_places).where("id % 4 > 0")
+    with rows_made(spark, "Join") as joined:
+        moves = relocation.relocation_matching(towers.withColumn("site_no", F.expr("string(id)")), listed(structures))
+    assert_rows(moves.select("site_no", "structure_order"), plain_moves(towers, structures))
+    assert 400 <= max(joined) < 30 * 400
+
+
+def test_the_members_of_small_tied_stacks_take_turns(spark):
+    towers = along_the_equator(spark, 24, "id % 3 * 2")
+    structures = along_the_equator(spark, 36, "id % 3 * 2 + 1").where("id % 4 > 0")
+    moves = relocation.relocation_matching(towers.withColumn("site_no", F.expr("string(id)")), listed(structures))
+    assert_rows(moves.select("site_no", "structure_order"), plain_moves(towers, structures))
+
+
 @pytest.mark.parametrize("per_task", [10_000, 280], ids=["in one task", "front by front"])
 def test_closest_pairs_are_exact_among_stacks_ties_and_points_out_of_reach(spark, monkeypatch, per_task):
     monkeypatch.setattr(closest_pairs, "MEMBERS_PER_TASK", per_task)
