@@ -15,7 +15,9 @@ from dataclasses import dataclass, replace
 from itertools import batched, chain, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,12 +117,15 @@ def build_trie(turns: DataFrame) -> Trie:
 def with_end_digests(trie: Trie) -> DataFrame:
     """The nodes with ``ends_sha256``: the SHA-256 of the ids that end there, ascending and joined by commas.
 
-    It tells whether two tries group their conversations alike. A hash can't be computed in parts, so a node's ids
-    stream through one task, in constant memory.
+    It tells whether two tries group their conversations alike. The ids are sorted and written out in ranges, so a node
+    at which very many end is shared by many tasks. A hash can't be computed in parts, so one task then reads that
+    node's finished lists in order, in constant memory.
     """
     ended = trie.members.where("ends").select("node", "conv_id")
-    in_order = ended.repartition("node").sortWithinPartitions("node", "conv_id")
-    digests = in_order.mapInArrow(_hash_ids, "node binary, ends_sha256 string")
+    in_ranges = ended.repartitionByRange("node", "conv_id").sortWithinPartitions("node", "conv_id")
+    lists = in_ranges.mapInArrow(_list_ids, f"{ended.schema.toNullable().toDDL()}, ids string")
+    in_order = lists.repartition("node").sortWithinPartitions("node", "conv_id")
+    digests = in_order.mapInArrow(_hash_lists, "node binary, ends_sha256 string")
     return trie.nodes.join(digests, "node", "left").fillna(hashlib.sha256().hexdigest(), "ends_sha256")
 
 
@@ -212,13 +217,21 @@ def _digest(content: Column) -> Column:
     return F.unhex(F.substring(F.sha2(content, 256), 1, 2 * _NAME_BYTES))
 
 
-def _hash_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def hashed(node: bytes, members: Iterator[tuple]) -> dict:
-        state = hashlib.sha256(str(next(members)[1]).encode())
-        for _, conv_id in members:
-            state.update(f",{conv_id}".encode())
+def _list_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each node of a sorted batch: its first ``conv_id`` there, and all its ``ids`` joined by commas."""
+    for batch in batches:
+        bounds = np.append(0, pc.run_end_encode(batch["node"]).run_ends)
+        lists = pa.ListArray.from_arrays(bounds, batch["conv_id"].cast(pa.string()))
+        yield batch.take(bounds[:-1]).append_column("ids", pc.binary_join(lists, ","))
+
+
+def _hash_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(node: bytes, lists: Iterator[tuple]) -> dict:
+        state = hashlib.sha256(next(lists)[1].encode())
+        for _, ids in lists:
+            state.update(f",{ids}".encode())
         return {"node": node, "ends_sha256": state.hexdigest()}
 
-    rows = chain.from_iterable(zip(batch["node"].tolist(), batch["conv_id"].tolist()) for batch in batches)
+    rows = chain.from_iterable(zip(batch["node"].tolist(), batch["ids"].tolist()) for batch in batches)
     for some in batched((hashed(*group) for group in groupby(rows, itemgetter(0))), 10_000):
         yield pa.RecordBatch.from_pylist(list(some))

@@ -11,6 +11,7 @@ from idlemast.operators import keyed
 from tests.comparing import assert_rows, records_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, table, with_clashing
 from tests.llm.plain import conversations_of, sha256, trie_of
+from tests.work_done import rows_made
 
 COLUMNS = "conv_id bigint, turn bigint, role string, text string"
 SHOWN = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
@@ -88,5 +89,17 @@ def test_conversations_without_turns_and_another_measure_of_tokens(spark):
     ]
 
 
+def test_the_ids_that_end_at_a_hot_node_are_listed_before_they_meet(spark, many_tasks, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
+    ids = [(number - 3000) * 10**12 for number in range(9000)]
+    said = ("0 AS turn", "'user' AS role", "if(id % 3 = 0, 'bye', 'hi') AS text")
+    trie = conversation_trie(spark.range(9000).selectExpr(f"(id - 3000) * {10**12} AS conv_id", *said))
+    with rows_made(spark, "MapInArrow") as made:
+        digests = rows_of(with_end_digests(trie).where("depth = 1").select("conv_id", "ends_sha256"))
+    groups = ids[::3], [conv_id for place, conv_id in enumerate(ids) if place % 3]
+    assert sorted(digests) == [(group[0], sha256(",".join(map(str, group)))) for group in groups]
+    assert 9000 / 500 <= max(made) < 40
+
+
 def test_an_empty_table(spark):
     assert rows_of(with_end_digests(conversation_trie(table(spark, [], COLUMNS)))) == []
