@@ -12,6 +12,7 @@ most, so neither a common opening nor an endless conversation gathers in one tas
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import batched, chain, groupby
 from operator import itemgetter
 
@@ -51,11 +52,14 @@ class Trie:
 
 @dataclass(frozen=True)
 class _Forest:
-    """Tries of equal height. A node's totals within its own trie are the sums of its ``shares``."""
+    """Tries of equal height. A node's totals within its own trie are the sums of its rows in all the ``shares``.
+
+    The top node of a trie has a single row, in the last of those tables, so a graft reads no earlier one.
+    """
 
     steps: DataFrame
     nodes: DataFrame
-    shares: DataFrame
+    shares: tuple[DataFrame, ...]
 
 
 def conversation_trie(conversations: DataFrame, tokens: Column | None = None) -> Trie:
@@ -104,7 +108,7 @@ def build_trie(turns: DataFrame) -> Trie:
         pieces = _with_turns(pieces.limit(0), blocks)
     forest = _forest(pieces, height, blocks, _band_digests(blocks, height))
 
-    totals = forest.shares.groupBy("node").agg(*_sums())
+    totals = reduce(DataFrame.unionByName, forest.shares).groupBy("node").agg(*_sums())
     nodes = materialize(forest.nodes.drop(*_TOTALS).join(totals, "node"))
     parents = nodes.where("n_children > 0").selectExpr("node AS parent", "conv_id AS parent_conv_id", "n_children AS n")
     linked = join_summary(nodes, parents, "parent", "n", total or 0, F.xxhash64("node"))
@@ -161,7 +165,9 @@ def _cut(pieces: DataFrame, half: int, digests: DataFrame | None) -> DataFrame:
 def _single_turns(pieces: DataFrame) -> _Forest:
     """Tries of one node each. A leaf counts itself, and a node saves its tokens for all members but one."""
     described = ["top AS depth", "name AS node", "nullif(root, X'') AS parent", "turns[0].tokens AS tokens"]
-    steps = materialize(pieces.selectExpr("conv_id", "length", *described))
+    # Conversations are stored by the hexadecimal digits of their last depth, so that tall grafts skip the short ones.
+    digits = "length(hex(length - 1)) AS digits"
+    steps = materialize(pieces.selectExpr("conv_id", "length", *described, digits), partition_by=["digits"])
     nodes = materialize(
         steps.groupBy("node", "parent", "depth", "tokens").agg(
             F.min("conv_id").alias("conv_id"),
@@ -171,7 +177,7 @@ def _single_turns(pieces: DataFrame) -> _Forest:
             F.expr("(count(*) - 1) * tokens AS saved_tokens"),
         )
     )
-    return _Forest(steps, nodes, nodes.select("node", "depth", "conv_id", *_TOTALS))
+    return _Forest(steps, nodes, (nodes.select("node", "depth", "conv_id", *_TOTALS),))
 
 
 def _graft(forest: _Forest, half: int) -> _Forest:
@@ -180,14 +186,18 @@ def _graft(forest: _Forest, half: int) -> _Forest:
     Those nodes lie on the path of any member of the lower trie, so its smallest member carries the totals up.
     """
     height, stretch = 2 * half, min(half, GRAFT_TURNS)
-    tops = forest.shares.where(f"depth % {height} = {half}").groupBy("node", "depth")
+    *settled, latest = forest.shares
     stretches = f"explode(sequence((depth - {half}) div {stretch}, depth div {stretch} - 1)) AS stretch"
-    carried = tops.agg(F.max("conv_id").alias("conv_id"), *_sums()).selectExpr("conv_id", stretches, *_TOTALS[1:])
-    above = forest.steps.where(f"depth % {height} < {half} AND length > depth - depth % {height} + {half}")
+    carried = latest.where(f"depth % {height} = {half}").selectExpr("conv_id", stretches, *_TOTALS[1:])
+    long_enough = forest.steps.where(F.col("digits") >= len(f"{half:x}"))
+    above = long_enough.where(f"depth % {height} < {half} AND length > depth - depth % {height} + {half}")
     is_parent = f"bigint(depth % {height} = {half - 1}) AS n_children"
     paths = above.selectExpr("conv_id", f"depth div {stretch} AS stretch", "node", "depth", is_parent)
-    credits = materialize(paths.join(carried, ["conv_id", "stretch"]).groupBy("node", "depth").agg(*_sums()))
-    return replace(forest, shares=forest.shares.unionByName(credits, allowMissingColumns=True))
+    credits = paths.join(carried, ["conv_id", "stretch"]).drop("stretch")
+    stays_on_top = F.expr(f"depth % {height} = 0")
+    credited = credits.unionByName(latest.where(stays_on_top)).groupBy("node", "depth")
+    grafted = materialize(credited.agg(F.min("conv_id").alias("conv_id"), *_sums()))
+    return replace(forest, shares=(*settled, latest.where(~stays_on_top), grafted))
 
 
 def _band_digests(blocks: DataFrame, height: int) -> dict[int, DataFrame]:

@@ -101,5 +101,16 @@ def test_the_ids_that_end_at_a_hot_node_are_listed_before_they_meet(spark, many_
     assert 9000 / 500 <= max(made) < 40
 
 
+def test_one_long_conversation_does_not_have_the_short_ones_read_again(spark):
+    def rows_scanned(longest: int) -> int:
+        short = spark.range(21_000).selectExpr("id div 7 AS conv_id", "id AS turn")
+        turns = short.union(spark.range(longest).selectExpr("-1L", "id"))
+        with rows_made(spark, "Scan parquet") as scanned:
+            conversation_trie(turns.selectExpr("*", "'user' AS role", "string(turn) AS text"))
+        return sum(scanned)
+
+    assert rows_scanned(60) < 1.05 * rows_scanned(15)
+
+
 def test_an_empty_table(spark):
     assert rows_of(with_end_digests(conversation_trie(table(spark, [], COLUMNS)))) == []
