@@ -1,14 +1,21 @@
 """Compare each whole export with the one before it, column by column, to catch a cut-off or recoded download."""
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 from datetime import date
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idlemast.functions.dates import place_among
 from idlemast.functions.text import quoted
+from idlemast.workspace import task_count
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_CELLS_PER_TASK = 2_000_000
 _MOVEMENT = ("new_values", "lost_values", "shift", "alert")
 
 
@@ -20,30 +27,34 @@ def export_drift(exports: DataFrame, days: Sequence[date], tolerance: float = 0.
     included, to give the earlier export's mix. ``alert`` is raised if the shift or the relative change in rows exceeds
     ``tolerance``, or if either export is empty, which leaves the shift null. The first day has no movement.
 
-    Only counts per value are shuffled, so a value that fills half an export costs no more than any other.
+    Only counts per value are shuffled, so a value that fills half an export sends one row for each batch that is read.
+    The tasks that compare them grow in number with the exports, so a column of ids doesn't make any of them larger.
     """
-    days = sorted(days)
+    spark, days = exports.sparkSession, sorted(days)
     profiled = {name: data_type for name, data_type in exports.dtypes if name not in ("src_order", "export_date")}
     values = [_value(quoted(name), data_type) for name, data_type in profiled.items()]
     placed = exports.withColumn("_place", place_among("export_date", days).cast("int")).where("_place > 0")
     sizes = dict(placed.groupBy("_place").count().collect())
     rows = f"array({', '.join(f'{sizes.get(place, 0)}L' for place in range(len(days) + 1))})"
 
-    counts = placed.selectExpr("_place", f"posexplode(array({', '.join(values)})) AS (number, value)")
-    counts = counts.groupBy("_place", "number", "value").count()
+    cells = placed.selectExpr("_place", *[f"{value} AS value_{number}" for number, value in enumerate(values)])
+    counts = cells.mapInArrow(_counts_per_batch, "_place int, value string, count bigint, number int")
+    # All days of a value meet in one task, so comparing them takes no further shuffle.
+    tasks = max(task_count(spark), sum(sizes.values()) * len(profiled) // _CELLS_PER_TASK + 1)
+    counts = counts.repartition(tasks, "number", "value")
     on_both_days = "stack(2, _place, count, 0L, _place + 1, 0L, count) AS (place, now, was)"
     seen = counts.selectExpr("number", "value", on_both_days)
     # An empty export still gets its rows.
-    blank = exports.sparkSession.range(1, len(days) + 1, numPartitions=1).selectExpr(
+    blank = spark.range(1, len(days) + 1, numPartitions=1).selectExpr(
         f"explode(sequence(0, {len(profiled) - 1}))", "string(NULL)", "int(id)", "0L", "0L"
     )
     moved = f"CAST(now AS decimal(18)) * {rows}[place - 1] - CAST(was AS decimal(18)) * {rows}[place]"
     has_grown = f"abs(row_count - earlier_rows) > CAST({tolerance} AS decimal(18, 9)) * earlier_rows"
     return (
         seen.where(f"place <= {len(days)}")
-        .union(blank)
-        .groupBy("place", "number", "value")
+        .groupBy("number", "value", "place")
         .agg(F.sum("now").alias("now"), F.sum("was").alias("was"))
+        .union(blank)
         .groupBy("place", "number")
         .agg(
             F.expr("sum(now) FILTER (WHERE value IS NULL) AS null_count"),
@@ -64,5 +75,15 @@ def export_drift(exports: DataFrame, days: Sequence[date], tolerance: float = 0.
     )
 
 
+def _counts_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each column's values by day, a batch at a time. A grouping would hold every id that its task reads."""
+    for batch in batches:
+        places, *columns = batch.columns
+        for number, column in enumerate(columns):
+            groups = pa.table({"_place": places, "value": column}).group_by(["_place", "value"], use_threads=False)
+            counts = groups.aggregate([([], "count_all")]).rename_columns({"count_all": "count"})
+            yield from counts.append_column("number", pa.repeat(number, len(counts)).cast("int32")).to_batches()
+
+
 def _value(column: str, data_type: str) -> str:
     return f"string(trunc(date({column}), 'month'))" if data_type.startswith("timestamp") else f"string({column})"

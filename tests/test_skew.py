@@ -8,8 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from idlemast import catalog
-from idlemast.operators import grid, keyed, ordered
+from idlemast.operators import drift, grid, keyed, ordered
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.work_done import rows_made
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -91,3 +92,29 @@ def test_jobs_give_the_same_rows_when_their_keys_are_cut(spark, odd_tables, monk
     monkeypatch.setattr(keyed, "SLICE_ROWS", 1)
     monkeypatch.setattr(grid, "_CELL_SLICE_ROWS", 3)
     assert_matches_sql(catalog.jobs()[name](spark, odd_tables), catalog.specification(name), odd_tables)
+
+
+@pytest.mark.parametrize("ids", [8000, 24_000])
+def test_larger_exports_are_compared_by_more_tasks_of_the_same_size(spark, monkeypatch, configure, ids):
+    monkeypatch.setattr(drift, "_CELLS_PER_TASK", 4000)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"})
+    first, second = date(2024, 1, 1), date(2024, 1, 2)
+    exports = spark.range(2 * ids, numPartitions=2).selectExpr(
+        f"date_add(DATE '{first}', int(id % 2)) AS export_date",
+        "id div 2 + id % 2 * 100 AS lease_id",
+        "if(id % 4 < 2, 'hot', NULL) AS site_no",
+    )
+    expected = [
+        (first, "lease_id", ids, 0, ids, None, None, None, None),
+        (first, "site_no", ids, ids // 2, 1, None, None, None, None),
+        (second, "lease_id", ids, 0, ids, 100, 100, 100 / ids, False),
+        (second, "site_no", ids, ids // 2, 1, 0, 0, 0.0, False),
+    ]
+    with (
+        rows_made(spark, "Exchange", "shuffle records written") as shuffled,
+        rows_made(spark, "Exchange", "number of partitions") as tasks,
+    ):
+        assert_rows(drift.export_drift(exports, [first, second]), expected)
+    assert max(sent / receivers for sent, receivers in zip(shuffled, tasks, strict=True)) < 2100
+    # Each id is shuffled once per export, and the hot tower and the nulls only as counts.
+    assert sum(shuffled) < 2.1 * ids
