@@ -4,7 +4,8 @@ Every stage reads whole texts, however long they are, ignores columns other than
 empty table of an empty one.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in no learned language, and fill in missing languages.
@@ -31,6 +34,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The languages are learned from the documents that name one. Texts that are null or have no letter go, and so do
     all texts if no document names a language. Repeated rows and null ids are judged like any others.
     """
+    _bound_batches(spark)
     docs = docs.select(*DOCUMENT_COLUMNS)
     return keep_identified(docs, fit_language_model(docs))
 
@@ -40,6 +44,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Repeated rows are copies, and so are all texts without a word.
     """
+    _bound_batches(spark)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=4, max_distance=4)
 
 
@@ -61,6 +66,7 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``row`` tells the repeats of a document apart.
     """
+    _bound_batches(spark)
     return pack_documents(docs, tokenizer_file(), END_ID, sequence_length=2048).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -88,12 +94,33 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         path = _finished_or_free(spark, f"{folder}/{name}")
         if not folders.is_complete(spark, path):
-            with scratch_scope(spark):
+            with scratch_scope(spark), _batch_scope(spark):
                 stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python about 2 MB at a time, unless the session has a bound of its own. A longer text goes whole.
+
+    By default a batch may have 64 MB, and both the executor and its Python worker hold copies of it.
+    A stage's result is computed after it returns, so the bound stays in the session.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2**21)
+
+
+@contextmanager
+def _batch_scope(spark: SparkSession) -> Iterator[None]:
+    """Take back the bound that a stage sets inside this block."""
+    chosen = spark.conf.get(_BATCH_BYTES, None)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_BATCH_BYTES)
+
+
 def _require_same_files(scan: DataFrame, folder: str) -> None:
     """Record a digest of the scanned files' names, sizes and times in ``folder``, or compare it with the one there."""
     file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")

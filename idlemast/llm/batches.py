@@ -21,6 +21,15 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(Parcel())
 
 
+def return_freed_memory() -> None:
+    """Hand what Arrow, NumPy and native libraries have freed back to the operating system.
+
+    Their allocators would keep it, each for itself, and Spark keeps a Python worker for the stages that follow.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts or binaries end to end, and the bounds between them. A null is empty."""
     filled = values.cast(pa.large_binary()).fill_null(b"")

@@ -1,6 +1,7 @@
 """One shard of a BM25 inverted index whose terms are token ids, scored with the statistics of the whole corpus."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -12,6 +13,7 @@ _LENGTH_WEIGHT = 0.75
 _DENSE_RARITY = 32
 _DENSE_CELLS = 2**24
 _CELLS_IN_CACHE = 2**17
+_TOKENS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -29,10 +31,17 @@ class CorpusStatistics:
 
 def term_counts(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each document's number, term and count of that term, ordered by document and term."""
-    shift, docs = 8 * ids.itemsize, len(bounds) - 1
-    numbers = np.arange(docs, dtype=np.uint32 if docs << shift < 2**32 else np.uint64)
-    pairs = np.repeat(numbers << shift, np.diff(bounds))
-    pairs |= ids
+    cuts = (np.flatnonzero(np.diff(bounds[:-1] // _TOKENS_AT_ONCE)) + 1).tolist()
+    parts = [_counts_between(ids, bounds, first, end) for first, end in pairwise([0, *cuts, len(bounds) - 1])]
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _counts_between(ids: np.ndarray, bounds: np.ndarray, first: int, end: int) -> tuple[np.ndarray, ...]:
+    """Count in a few documents only, since sorting takes many times the memory of the ids."""
+    shift = 8 * ids.itemsize
+    numbers = np.arange(first, end, dtype=np.uint32 if end << shift < 2**32 else np.uint64)
+    pairs = np.repeat(numbers << shift, np.diff(bounds[first : end + 1]))
+    pairs |= ids[bounds[first] : bounds[end]]
     distinct, counts = np.unique(pairs, return_counts=True)
     return (distinct >> shift).astype(np.int32), distinct.astype(ids.dtype), counts.astype(np.float32)
 

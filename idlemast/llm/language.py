@@ -1,7 +1,8 @@
 """Language identification by a bidirectional gated recurrent network over the bytes of a text."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlemast.llm.batches import flat_bytes, slices
+from idlemast.llm.batches import flat_bytes, return_freed_memory, slices
 from idlemast.llm.frames import with_fields
 from idlemast.llm.networks import PADDING, ByteTagger, descend
 from idlemast.operators.keyed import join_summary
@@ -110,7 +111,7 @@ def with_language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("array<struct<lang: string, start: bigint, end: bigint>>")
     def label(texts: pa.Array) -> pa.Array:
-        return pa.array([_spans(model, own) for own in _labelled(model, texts)], pa.list_(span))
+        return pa.array(list(_labelled(model, texts, partial(_spans, model))), pa.list_(span))
 
     return docs.withColumn("lang_spans", label(F.when(_has_letter(), F.col("text"))))
 
@@ -135,19 +136,25 @@ def _random_windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rng:
     return np.where(positions < ends, data.take(positions, mode="clip"), np.uint8(PADDING))
 
 
-def _labelled(model: LanguageModel, texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text, its bytes' probabilities in shape (language, byte). Without a network no byte has any."""
+def _labelled(model: LanguageModel, texts: pa.Array, summarize: Callable[[np.ndarray], list]) -> Iterator[list]:
+    """For each text, a summary of its bytes' probabilities in shape (language, byte). Without a network none has any.
+
+    Only summaries leave, so that the probabilities of some texts are freed before the next ones are read.
+    """
     for part in slices(texts, _VOTES_AT_ONCE // max(len(model.languages), 1)):
         data, bounds = flat_bytes(part)
         probabilities = model.tagger.read_texts(data, bounds) if model.tagger else np.empty((0, 0))
-        yield from (probabilities[:, start:end] for start, end in pairwise(bounds.tolist()))
+        for start, end in pairwise(bounds.tolist()):
+            yield summarize(probabilities[:, start:end])
+        del probabilities
+        return_freed_memory()
 
 
 def _pooled(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     """Each text's mean probabilities; zeros for an empty one."""
     totals = np.zeros((len(texts), len(model.languages)))
-    for total, own in zip(totals, _labelled(model, texts)):
-        total[:] = [language.sum(dtype=np.float64) for language in own]
+    for row, sums in enumerate(_labelled(model, texts, lambda own: [each.sum(dtype=np.float64) for each in own])):
+        totals[row] = sums
     return totals / np.maximum(totals.sum(1, keepdims=True), 1e-9)
 
 

@@ -6,6 +6,7 @@ index. A seed document opens a sequence, and its best unused neighbors fill it.
 sequence ends, and its rest seeds the next. Only a shard's last sequence needs padding.
 """
 
+import os
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from idlemast.llm.batches import binaries, bounds_of, flat_bytes, share, slices
+from idlemast.llm.batches import binaries, bounds_of, flat_bytes, return_freed_memory, share, slices
 from idlemast.llm.bm25 import CorpusStatistics, Shard, term_counts
 from idlemast.llm.tokens import Encoder
 from idlemast.operators.keyed import look_up
@@ -26,6 +27,7 @@ _TOPICS = 2**16
 _SHARD_DOCS = 2**13
 _CROWDS_PER_SHARD = 16
 _SLICE_BYTES = 2**19
+_BATCH_TOKENS = 2**19
 _PIECES = "row bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
@@ -56,27 +58,9 @@ def pack_documents(
     statistics = _statistics(tokenized, dtype, encoder.vocabulary_size)
     corpus = share(docs.sparkSession, statistics)
 
-    def pack_shard(members: pa.Table) -> pa.Table:
-        members = members.sort_by([(name, "ascending") for name in ("doc_id", "fingerprint", "row")])
-        data, bounds = flat_bytes(members["ids"].combine_chunks())
-        ids, bounds = data.view(dtype), bounds // dtype.itemsize
-        names = members["doc_id"].combine_chunks().dictionary_encode().indices.to_numpy(zero_copy_only=False)
-        shard = Shard(ids, bounds, corpus.value)
-        doc, start, length = np.array(list(fill(shard, np.diff(bounds), names, sequence_length))).T
-        laid = bounds_of(length)
-        runs = [ids[first : first + count] for first, count in zip((bounds[doc] + start).tolist(), length.tolist())]
-        return pa.table(
-            {
-                "doc_id": members["doc_id"].take(doc),
-                "row": members["row"].take(doc),
-                "start": start,
-                "length": length,
-                "doc_tokens": np.diff(bounds)[doc],
-                "sequence_id": (members["shard"][0].as_py() << 32) + laid[:-1] // sequence_length,
-                "offset": laid[:-1] % sequence_length,
-                "ids": binaries(np.concatenate(runs, dtype="<u4"), laid),
-            }
-        )
+    def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _pieces(batches, corpus.value, dtype, sequence_length)
+        return_freed_memory()
 
     schema = f"doc_id {dict(tokenized.dtypes)['doc_id']}, {_PIECES}"
     shards = _sharded(tokenized, shard_tokens).repartitionById(_shard_count(statistics, shard_tokens), "shard")
@@ -121,12 +105,43 @@ def fill(shard: Shard, sizes: np.ndarray, names: np.ndarray, sequence_length: in
         doc = int(np.where(used, -2, scores).argmax())
 
 
+def _pieces(
+    batches: Iterable[pa.RecordBatch], corpus: CorpusStatistics, dtype: np.dtype, sequence_length: int
+) -> Iterator[pa.RecordBatch]:
+    """One shard's pieces, a few at a time. Its index is freed before their ids are copied."""
+    members = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in ("doc_id", "fingerprint", "row")])
+    data, bounds = flat_bytes(members["ids"].combine_chunks())
+    ids, bounds, members = data.view(dtype), bounds // dtype.itemsize, members.drop_columns("ids")
+    return_freed_memory()
+    names = members["doc_id"].combine_chunks().dictionary_encode().indices.to_numpy(zero_copy_only=False)
+    doc, start, length = np.array(list(fill(Shard(ids, bounds, corpus), np.diff(bounds), names, sequence_length))).T
+    firsts, laid = bounds[doc] + start, bounds_of(length)[:-1]
+    pieces = pa.record_batch(
+        {
+            "doc_id": members["doc_id"].combine_chunks().take(doc),
+            "row": members["row"].combine_chunks().take(doc),
+            "start": start,
+            "length": length,
+            "doc_tokens": np.diff(bounds)[doc],
+            "sequence_id": (members["shard"][0].as_py() << 32) + laid // sequence_length,
+            "offset": laid % sequence_length,
+        }
+    )
+    step = max(_BATCH_TOKENS // sequence_length, 1)
+    for done in range(0, len(pieces), step):
+        some = slice(done, done + step)
+        runs = [ids[first : first + count] for first, count in zip(firsts[some].tolist(), length[some].tolist())]
+        yield pieces[some].append_column("ids", binaries(np.concatenate(runs, dtype="<u4"), bounds_of(length[some])))
+
+
 def _tokenized(docs: DataFrame, encoder: Encoder) -> DataFrame:
     """Per document its ``ids``, their number, its ``topic``, a ``fingerprint``, and a ``row`` for each repeat."""
     # A worker unpacks a broadcast once, so all its tasks use one encoder.
     shared = share(docs.sparkSession, encoder)
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core. The tokenizer would start a thread, with memory of its own, for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in batches:
             done = 0
             for ids, bounds in shared.value.encode(batch["text"]):
@@ -134,6 +149,7 @@ def _tokenized(docs: DataFrame, encoder: Encoder) -> DataFrame:
                 columns = [names, binaries(ids, bounds), np.diff(bounds), _topics(ids, bounds)]
                 yield pa.record_batch(columns, ["doc_id", "ids", "tokens", "topic"])
                 done += len(names)
+            return_freed_memory()
 
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     schema = f"doc_id {dict(texts.dtypes)['doc_id']}, ids binary, tokens bigint, topic int"

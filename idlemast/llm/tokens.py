@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from idlemast.llm.batches import bounds_of, ranges, slices
+from idlemast.llm.batches import bounds_of, ranges, return_freed_memory, slices
 
 # Token ids end to end, and the bounds between the texts that they come from.
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -85,6 +85,7 @@ class Encoder:
         return np.array(ids, self.dtype), np.array(bounds)
 
     def _by_word(self, texts: pa.Array) -> Iterator[Encoded]:
+        return_freed_memory()
         # Unlike Arrow's own pool, this one hands the large buffers back as soon as they are freed.
         pool = pa.system_memory_pool()
         split = [pc.ascii_split_whitespace(part, memory_pool=pool) for part in slices(texts, _SLICE_BYTES)]
@@ -92,9 +93,9 @@ class Encoder:
         # All chunks come back with the same dictionary.
         numbered = pc.dictionary_encode(pa.chunked_array([words.flatten() for words in split]), memory_pool=pool).chunks
         del split
-        pool.release_unused()
+        return_freed_memory()
         known, known_bounds = self._words(numbered[0].dictionary)
-        pa.default_memory_pool().release_unused()
+        return_freed_memory()
         # A word's start and length lie side by side, so that looking both up misses the cache only once.
         extents = np.column_stack([known_bounds[:-1], np.diff(known_bounds)]).astype(np.int32)
         for words, bounds in zip(numbered, word_bounds, strict=True):
@@ -109,6 +110,7 @@ class Encoder:
         rests = pc.if_else(is_plain, pc.utf8_ltrim(lowered, _PLAIN_LETTERS), words).dictionary_encode()
         stem_ids, stem_bounds = self._lexicon.ids_of(stems.dictionary, self._stems)
         rest_ids, rest_bounds = self._whole(rests.dictionary)
+        return_freed_memory()
         bounds = np.concatenate([stem_bounds[:-1], rest_bounds + len(stem_ids)])
         halves = np.column_stack([stems.indices.to_numpy(), rests.indices.to_numpy() + len(stems.dictionary)]).ravel()
         lengths = np.diff(bounds)[halves]
