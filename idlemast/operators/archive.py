Build the lease history with one shuffle of the exports

Symptom: lease_version_history shuffled 157 MB for 0.04 GB of input.
Evidence: Every export row moved twice, 83 MB by lease and export to pick its first row and 74 MB by lease to find its versions.
Fix: Shuffle once by lease and do both steps on one sort, without the final aggregation. A sketch of fixed size finds hot lease ids first, and only their rows are still reduced before that shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 389 -> 337 s, shuffle 1.76 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.72 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 520 -> 319 MB; at 6 GB of input CPU 1259 -> 975 s, shuffle 10.73 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 4.18 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 537 -> 319 MB; with hot keys, at 1 GB of input CPU 415 -> 363 s, shuffle 1.71 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.84 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 805 -> 369 MB.

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlemast.functions.dates import day_of, place_among
-from idlemast.operators.keyed import first_per_key, with_keys
+from idlemast.operators.keyed import first_per_key, partitioned_by, with_keys
 
 LEASE_STATE = ("site_no", "is_active", "commencement_date", "termination_date")
 SITE_STATE = ("status_of_progress", "site_cluster_name", "date_start", "othvr_date", "display_on_web")
@@ -83,26 +83,45 @@ def lease_versions(exports: DataFrame, days: Sequence[date], latest: DataFrame |
     A version is an unbroken run of exports that hold a lease with the same values. To continue a history, pass
     each lease's ``latest`` stored version; the result then holds the new versions and those that they close.
     """
+
+    def first_per_export(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, "lease_id", "export_no")
+
+    def day_after(export_no: str) -> Column:
+        return F.get(F.lit(sorted(days)), F.expr(export_no).cast("int"))
+
     state = f"struct({', '.join(LEASE_STATE)}) AS state"
-    sightings = first_per_key(exports.where(F.col("export_date").isin(*days)), "lease_id", "export_date").select(
-        "lease_id", place_among("export_date", days).alias("export_no"), F.expr("export_date AS seen_on"), F.expr(state)
+    listed = exports.where(F.col("export_date").isin(*days)).select(
+        "lease_id", place_among("export_date", days).alias("export_no"), "src_order", *LEASE_STATE
+    )
+    # One shuffle by lease serves both the choice of its row in each export and the windows over its exports.
+    sightings = first_per_export(partitioned_by(listed, "lease_id", shrink=first_per_export)).selectExpr(
+        "lease_id", "export_no", state, "date(NULL) AS stored_from", "bigint(NULL) AS stored_version"
     )
-    sightings = sightings.selectExpr("*", "bigint(NULL) AS stored_version")
     if latest is not None:
         # A stored version that is still open adjoins the first new export; one that was closed leaves a gap.
-        stored = ["lease_id", "if(valid_to IS NULL, 0L, -1L) AS export_no", "valid_from AS seen_on", state, "version"]
+        stored = ["lease_id", "if(valid_to IS NULL, 0L, -1L) AS export_no", state, "valid_from", "version"]
         sightings = sightings.union(latest.selectExpr(*stored))
     # A lease has one row per export here, which bounds its window.
-    in_order = "OVER (PARTITION BY lease_id ORDER BY export_no)"
-    continues = f"lag(export_no) {in_order} = export_no - 1 AND lag(state) {in_order} <=> state"
-    return (
-        sightings.selectExpr("*", f"coalesce(stored_version, if({continues}, 0, 1)) AS step")
-        .selectExpr("*", f"sum(step) {in_order} AS version")
-        .groupBy("lease_id", "version", "state")
-        .agg(F.expr("min(seen_on) AS valid_from"), F.expr("min(export_no) AS first"), F.expr("max(export_no) AS last"))
-        .where(f"first > 0 OR (first = 0 AND last < {len(days)})")
-        .withColumn("valid_to", F.get(F.lit(sorted(days)), F.col("last").cast("int")))
-        .select("lease_id", "version", "valid_from", "valid_to", "state.*")
+    by_lease = "PARTITION BY lease_id ORDER BY export_no"
+    starts = sightings.selectExpr(
+        "*",
+        f"lag(export_no) OVER ({by_lease}) AS previous_no",
+        f"lag(state) OVER ({by_lease}) <=> state AS is_unchanged",
+        f"max(export_no) OVER ({by_lease} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS final_no",
+    ).where("NOT (is_unchanged AND previous_no = export_no - 1)")
+    # A version's last sighting is the one before the next version's start, or else the lease's final one.
+    versions = starts.selectExpr(
+        "*",
+        f"sum(coalesce(stored_version, 1)) OVER ({by_lease}) AS version",
+        f"coalesce(lead(previous_no) OVER ({by_lease}), final_no) AS last_no",
+    )
+    return versions.where(f"export_no > 0 OR (export_no = 0 AND last_no < {len(days)})").select(
+        "lease_id",
+        "version",
+        F.coalesce("stored_from", day_after("export_no - 1")).alias("valid_from"),
+        day_after("last_no").alias("valid_to"),
+        "state.*",
     )
 
 

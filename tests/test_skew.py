@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from idlemast import catalog
-from idlemast.operators import drift, grid, keyed, ordered
+from idlemast.operators import archive, drift, grid, keyed, ordered
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.work_done import rows_made
 
@@ -85,6 +85,7 @@ def test_asof_join_equals_brute_force(spark, monkeypatch, forward, time_type, or
         "leasing_leads",
         "decommission_savings_curve",
         "tenants_at_deal_opening",
+        "lease_version_history",
         "radius_join",
     ],
 )
@@ -118,3 +119,52 @@ def test_larger_exports_are_compared_by_more_tasks_of_the_same_size(spark, monke
     assert max(sent / receivers for sent, receivers in zip(shuffled, tasks, strict=True)) < 2100
     # Each id is shuffled once per export, and the hot tower and the nulls only as counts.
     assert sum(shuffled) < 2.1 * ids
+
+
+@pytest.mark.parametrize("placeholders", [0, 6000])
+def test_lease_exports_are_shuffled_once_and_a_hot_id_hardly_at_all(spark, monkeypatch, placeholders):
+    monkeypatch.setattr(keyed, "SLICE_ROWS", 100)
+    days, leases = [date(2024, 1, day) for day in (1, 2, 3)], 500
+    exports = spark.range(3 * leases + placeholders, numPartitions=2).selectExpr(
+        "id AS src_order",
+        f"date_add(DATE '{days[0]}', int(id % 3)) AS export_date",
+        f"least(id div 3, {leases}) AS lease_id",
+        f"string(if(id < {3 * leases + 3}, id div 3, id)) AS site_no",
+        "if(id % 3 = 2, 'No', 'Yes') AS is_active",
+        *[f"CAST(NULL AS timestamp_ntz) AS {column}" for column in ("commencement_date", "termination_date")],
+    )
+    versions = [(1, days[0], days[2], "Yes"), (2, days[2], None, "No")]
+    expected = [
+        (lease, version, first, after, str(lease), is_active, None, None)
+        for lease in range(leases + bool(placeholders))
+        for version, first, after, is_active in versions
+    ]
+    with rows_made(spark, "Exchange", "shuffle records written") as shuffled:
+        assert_rows(archive.lease_versions(exports, days), expected)
+    assert sum(shuffled) < 1.1 * 3 * leases
+
+
+@pytest.mark.parametrize("slice_rows", [1, 100])
+def test_lease_versions_of_odd_rows(spark, monkeypatch, slice_rows):
+    monkeypatch.setattr(keyed, "SLICE_ROWS", slice_rows)
+    days = [date(2024, 1, day) for day in (1, 2, 3, 4)]
+    # By lease, its site numbers in each export in file order.
+    listed = {
+        None: [["A"], ["A", "B"], [], []],
+        1: [[None], [None, "A"], [None, None], [""]],
+        2: [["A"], [], ["A"], []],
+        3: [["A", "B"], ["B", "A"], ["A"], ["A"]],
+    }
+    rows = [(day, lease, site) for lease in listed for day, sites in zip(days, listed[lease]) for site in sites]
+    exports = spark.createDataFrame(
+        [(order, *row, None, None, None) for order, row in enumerate(rows)] * 2,
+        "src_order bigint, export_date date, lease_id bigint, site_no string, is_active string, "
+        "commencement_date timestamp_ntz, termination_date timestamp_ntz",
+    )
+    expected = [
+        *[(1, 1, days[0], days[3], None), (1, 2, days[3], None, "")],
+        *[(2, 1, days[0], days[1], "A"), (2, 2, days[2], days[3], "A")],
+        *[(3, 1, days[0], days[1], "A"), (3, 2, days[1], days[2], "B"), (3, 3, days[2], None, "A")],
+    ]
+    assert_rows(archive.lease_versions(exports, days), [(*version, None, None, None) for version in expected])
+    assert_rows(archive.lease_versions(exports.limit(0), days), [])
