@@ -43,17 +43,20 @@ def with_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.where(_all_present(keys))
 
 
-def partitioned_by(rows: DataFrame, key: str, shrink: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def partitioned_by(
+    rows: DataFrame, key: str, shrink: Callable[[DataFrame], DataFrame], source: DataFrame | None = None
+) -> DataFrame:
     """Shuffle ``rows`` by ``key`` once, for all later steps that group by it, alone or with further columns.
 
     Those steps then reduce nothing before the shuffle. So the rows of hot keys first go through ``shrink``, which
     must leave few rows for each key and must not change what the steps make of them. Null keys are left out.
 
     A sketch of fixed size finds the keys with over ``SLICE_ROWS`` rows, in one pass over their column. A key that it
-    misses holds less than 0.05% of the rows, and is only shuffled whole.
+    misses holds less than 0.05% of the rows, and is only shuffled whole. If the rows are costly to compute, name the
+    ``source`` that they were picked from, and the sketch reads that instead.
     """
-    rows = with_keys(rows, key)
-    counted = rows.selectExpr(f"inline(approx_top_k({key}, {MAX_HOT_KEYS}, {MAX_HOT_KEYS}))")
+    rows, source = with_keys(rows, key), with_keys(rows if source is None else source, key)
+    counted = source.selectExpr(f"inline(approx_top_k({key}, {MAX_HOT_KEYS}, {MAX_HOT_KEYS}))")
     if hot_keys := [hot for hot, _ in counted.where(f"count > {SLICE_ROWS}").collect()]:
         is_hot = F.col(key).isin(hot_keys)
         rows = rows.where(~is_hot).unionByName(shrink(rows.where(is_hot)))

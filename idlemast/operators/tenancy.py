@@ -10,7 +10,8 @@ from idlemast.functions.dates import day_of
 from idlemast.functions.money import total
 from idlemast.functions.text import or_none
 from idlemast.operators import enrich
-from idlemast.operators.keyed import first_per_group, first_per_key, with_keys
+from idlemast.operators.bloom import KeyFilter
+from idlemast.operators.keyed import first_per_group, first_per_key, partitioned_by, with_keys
 from idlemast.operators.ordered import asof_join
 from idlemast.rules import DEAL_WON, DEFAULT_RULES, Rules
 
@@ -21,16 +22,21 @@ def leased_towers(leases: DataFrame) -> DataFrame:
 
 
 def without_repeated_leases(leases: DataFrame) -> DataFrame:
-    """The first row of each ``lease_id``. Rows without an id can't be told apart and all stay."""
-    return first_per_group(leases, ["lease_id", F.expr("if(lease_id IS NULL, src_order, NULL)")])
+    """The first row of each ``lease_id``. Rows without an id can't be told apart and all stay.
+
+    The ids are counted on their own, so that whole rows are shuffled only where an id may be repeated.
+    """
+    identity = ["lease_id", F.expr("if(lease_id IS NULL, src_order, NULL)")]
+    repeated = KeyFilter(leases.groupBy(*identity).count().where("count > 1"), ["lease_id"])
+    return repeated.rest(leases).union(first_per_group(repeated.narrow(leases), identity))
 
 
-def occupancy_timeline(leases: DataFrame) -> DataFrame:
+def occupancy_timeline(leases: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """For each tower and ``day`` on which a lease starts or ends: the net ``change``, and the leases then ``running``.
 
     A lease occupies its tower from its first day up to, but not including, its termination day. Without one it
-    runs for ever if it is active, and is ignored otherwise. Changes are added up per day before the window, so
-    even the busiest tower's window holds no more than one row per calendar day.
+    runs for ever if it is active, and is ignored otherwise. Leases are shuffled once, by tower. The changes of a hot
+    tower are added up per day before that, which bounds its window. ``source`` is as for ``partitioned_by``.
     """
     terms = with_keys(leases, "site_no", "commencement_date").select(
         "site_no",
@@ -38,13 +44,15 @@ def occupancy_timeline(leases: DataFrame) -> DataFrame:
         day_of("termination_date").alias("end_day"),
         predicates.is_active().alias("active"),
     )
+    occupying = terms.where("end_day > first_day OR (end_day IS NULL AND active)")
+    occupying = occupying.selectExpr("site_no", "first_day", "end_day", "1L AS leases")
+    # The running sum takes in all changes of its day, so any one row can stand for that day.
+    in_order = "OVER (PARTITION BY site_no ORDER BY day)"
     return (
-        terms.where("end_day > first_day OR (end_day IS NULL AND active)")
-        .selectExpr("site_no", "stack(2, first_day, 1, end_day, -1) AS (day, change)")
-        .where("day IS NOT NULL")
-        .groupBy("site_no", "day")
-        .agg(F.expr("sum(change) AS change"))
-        .withColumn("running", F.expr("sum(change) OVER (PARTITION BY site_no ORDER BY day)"))
+        _changes(partitioned_by(occupying, "site_no", _netted_by_day, source))
+        .selectExpr("site_no", "day", f"sum(change) {in_order} AS running", f"lag(day) {in_order} AS previous_day")
+        .where("previous_day IS DISTINCT FROM day")
+        .selectExpr("site_no", "day", f"running - lag(running, 1, 0) {in_order} AS change", "running")
     )
 
 
@@ -213,10 +221,24 @@ def tenants_at_deal_opening(deals: DataFrame, leases: DataFrame) -> DataFrame:
     opened = with_keys(deals, "site_no", "opened_at").select(
         F.expr("src_order AS deal_order"), "site_no", day_of("opened_at").alias("day")
     )
-    timeline = occupancy_timeline(without_repeated_leases(leases)).selectExpr("*", "struct(day, running) AS since")
+    # A day on which as many leases start as end changes no answer.
+    timeline = occupancy_timeline(without_repeated_leases(leases), source=leases).where("change <> 0")
+    timeline = timeline.selectExpr("*", "struct(running, if(running = 0, day, NULL) AS emptied_on) AS since")
     return asof_join(opened, timeline, ["site_no"], "day", "since").selectExpr(
         "deal_order",
         "site_no",
         "coalesce(since.running, 0) AS running_leases",
-        "if(since.running = 0, bigint(datediff(day, since.day)), NULL) AS empty_days",
+        "bigint(datediff(day, since.emptied_on)) AS empty_days",
     )
+
+
+def _changes(terms: DataFrame) -> DataFrame:
+    """The ``day`` and ``change`` of each start and each end of a number of ``leases``."""
+    both_ends = "stack(2, first_day, leases, end_day, -leases) AS (day, change)"
+    return terms.selectExpr("site_no", both_ends).where("day IS NOT NULL")
+
+
+def _netted_by_day(terms: DataFrame) -> DataFrame:
+    """Terms that give the same timeline: for each tower and day one that holds its net change and never ends."""
+    netted = _changes(terms).groupBy("site_no", "day").agg(F.expr("sum(change) AS leases"))
+    return netted.selectExpr("site_no", "day AS first_day", "date(NULL) AS end_day", "leases")
