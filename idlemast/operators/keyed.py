Send deals to the lease timelines instead of shuffling both

Symptom: tenants_at_deal_opening wrote 28 MB of shuffle and read 31 MB for 0.02 GB of input.
Evidence: The lease timelines, already partitioned by tower, moved again with the deals by tower and salt (12 MB), although no tower had enough deals to need a salt. Counting the deals per tower wrote 2 MB more, which were read twice.
Fix: The as-of join finds hot keys with a sketch of fixed size and salts only those. All other deals go to the partitions that hold their timelines, and the number of those partitions grows with the input.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 285 -> 319 s, shuffle 0.64 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.64 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 185 -> 84 MB; at 6 GB of input CPU 734 -> 715 s, shuffle 3.79 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 3.75 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 294 -> 344 s, shuffle 0.59 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.72 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 168 -> 84 MB.

@@ -5,10 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from idlemast.workspace import materialize
+from idlemast.workspace import materialize, task_count
 
 SALT = "_salt"
 SLICE_ROWS = 50_000
+TASK_ROWS = 200_000
 MAX_SLICES = 10_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -43,24 +44,42 @@ def with_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.where(_all_present(keys))
 
 
+def hot_values(rows: DataFrame, key: Column) -> list:
+    """The values of ``key`` that over ``SLICE_ROWS`` rows share, ``MAX_HOT_KEYS`` of them at most.
+
+    A sketch of fixed size finds them in one pass, without a shuffle of the keys. One that it misses holds less than
+    0.05% of the rows.
+    """
+    counted = rows.select(key.alias("key")).selectExpr(f"inline(approx_top_k(key, {MAX_HOT_KEYS}, {MAX_HOT_KEYS}))")
+    return [hot for hot, _ in counted.where(f"count > {SLICE_ROWS}").collect()]
+
+
+def tasks_for(*tables: DataFrame) -> int:
+    """The partitions that leave a task about ``TASK_ROWS`` rows at most of these tables, which are counted."""
+    return max(task_count(tables[0].sparkSession), sum(table.count() for table in tables) // TASK_ROWS + 1)
+
+
 def partitioned_by(
-    rows: DataFrame, key: str, shrink: Callable[[DataFrame], DataFrame], source: DataFrame | None = None
+    rows: DataFrame,
+    key: str,
+    shrink: Callable[[DataFrame], DataFrame],
+    source: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Shuffle ``rows`` by ``key`` once, for all later steps that group by it, alone or with further columns.
 
     Those steps then reduce nothing before the shuffle. So the rows of hot keys first go through ``shrink``, which
     must leave few rows for each key and must not change what the steps make of them. Null keys are left out.
 
-    A sketch of fixed size finds the keys with over ``SLICE_ROWS`` rows, in one pass over their column. A key that it
-    misses holds less than 0.05% of the rows, and is only shuffled whole. If the rows are costly to compute, name the
-    ``source`` that they were picked from, and the sketch reads that instead.
+    A key that ``hot_values`` misses is only shuffled whole. If the rows are costly to compute, name the ``source``
+    that they were picked from, and hot keys are looked for there instead. ``tasks`` fixes the number of partitions, so
+    that another table can be dealt to the same ones.
     """
     rows, source = with_keys(rows, key), with_keys(rows if source is None else source, key)
-    counted = source.selectExpr(f"inline(approx_top_k({key}, {MAX_HOT_KEYS}, {MAX_HOT_KEYS}))")
-    if hot_keys := [hot for hot, _ in counted.where(f"count > {SLICE_ROWS}").collect()]:
+    if hot_keys := hot_values(source, F.col(key)):
         is_hot = F.col(key).isin(hot_keys)
         rows = rows.where(~is_hot).unionByName(shrink(rows.where(is_hot)))
-    return rows.repartition(key)
+    return rows.repartition(tasks, key) if tasks else rows.repartition(key)
 
 
 def matching(rows: DataFrame, wanted: DataFrame, spread_by: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from idlemast.operators.keyed import SALT, with_keys, with_salt
+from idlemast.operators.keyed import SALT, hot_values, with_keys, with_salt
 from idlemast.workspace import materialize
 
 Order = Sequence[str | Column]
@@ -66,22 +66,32 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, column: st
 
 
 def asof_join(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, event: str, forward: bool = False
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    event: str,
+    forward: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add to each row the ``event`` of its key that is latest at or before its ``time``.
 
     With ``forward`` it is the earliest at or after that time instead. Both tables have the key columns and
     ``time``. Of several events at one time the least wins. Null keys and times match nothing. No pairs are
     formed: rows and events are merged in time order, and each row looks back to the last event.
+
+    If ``time`` is a date and the events are already dealt by their keys to a number of ``tasks``, name that number.
+    The rows then go to the events, and only the events of hot keys are shuffled again.
     """
     candidates = with_keys(events, *keys, time, event).groupBy(*keys, time).agg(F.min(event).alias("_event"))
     order = [F.desc_nulls_first(time) if forward else F.asc_nulls_first(time), F.isnull("_event")]
     if dict(events.dtypes)[time] == "date":
+        is_hot = _has_hot_key(rows, candidates, keys)
         # A key has at most one event per calendar day, few enough to copy to each slice of a hot key's rows.
-        dealt, copied = with_salt(rows, candidates, keys, spread_by=rows.columns)
-        so_far = Window.partitionBy(*keys, SALT).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        merged = dealt.unionByName(copied, allowMissingColumns=True)
-        matched = merged.withColumn(event, F.last("_event", ignorenulls=True).over(so_far)).drop(SALT)
+        dealt, copied = with_salt(rows.where(is_hot), candidates.where(is_hot), keys, spread_by=rows.columns)
+        sliced = _with_last_event(dealt, copied, [*keys, SALT], order, event).drop(SALT)
+        others = rows.where(~is_hot).repartition(tasks, *keys) if tasks else rows.where(~is_hot)
+        matched = sliced.unionByName(_with_last_event(others, candidates.where(~is_hot), keys, order, event))
     else:
         # The hash lets a cut fall between rows that share their key and their time.
         merged = rows.unionByName(candidates, allowMissingColumns=True)
@@ -89,6 +99,20 @@ def asof_join(
     return matched.where("_event IS NULL").drop("_event")
 
 
+def _has_hot_key(rows: DataFrame, events: DataFrame, keys: Sequence[str]) -> Column:
+    """A test for either table of whether a key is hot in ``rows``. It is never null, and a null key can be hot too."""
+    # Equal keys have the same hash only in the same type.
+    shared = rows.select(*keys).union(events.select(*keys)).schema
+    hashed = F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in shared])
+    return hashed.isin(hot_values(rows, hashed))
+
+
+def _with_last_event(rows: DataFrame, events: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = rows.unionByName(events, allowMissingColumns=True)
+    return merged.withColumn(name, F.last("_event", ignorenulls=True).over(so_far))
+
+
 def _blocks(rows: DataFrame, keys: Sequence[str], order: Order, numbered: bool = False) -> DataFrame:
     blocks = rows.repartitionByRange(*keys, *order)
     if numbered:

@@ -11,7 +11,7 @@ from idlemast.functions.money import total
 from idlemast.functions.text import or_none
 from idlemast.operators import enrich
 from idlemast.operators.bloom import KeyFilter
-from idlemast.operators.keyed import first_per_group, first_per_key, partitioned_by, with_keys
+from idlemast.operators.keyed import first_per_group, first_per_key, partitioned_by, tasks_for, with_keys
 from idlemast.operators.ordered import asof_join
 from idlemast.rules import DEAL_WON, DEFAULT_RULES, Rules
 
@@ -31,12 +31,13 @@ def without_repeated_leases(leases: DataFrame) -> DataFrame:
     return repeated.rest(leases).union(first_per_group(repeated.narrow(leases), identity))
 
 
-def occupancy_timeline(leases: DataFrame, source: DataFrame | None = None) -> DataFrame:
+def occupancy_timeline(leases: DataFrame, source: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
     """For each tower and ``day`` on which a lease starts or ends: the net ``change``, and the leases then ``running``.
 
     A lease occupies its tower from its first day up to, but not including, its termination day. Without one it
     runs for ever if it is active, and is ignored otherwise. Leases are shuffled once, by tower. The changes of a hot
-    tower are added up per day before that, which bounds its window. ``source`` is as for ``partitioned_by``.
+    tower are added up per day before that, which bounds its window. ``source`` and ``tasks`` are as for
+    ``partitioned_by``.
     """
     terms = with_keys(leases, "site_no", "commencement_date").select(
         "site_no",
@@ -49,7 +50,7 @@ def occupancy_timeline(leases: DataFrame, source: DataFrame | None = None) -> Da
     # The running sum takes in all changes of its day, so any one row can stand for that day.
     in_order = "OVER (PARTITION BY site_no ORDER BY day)"
     return (
-        _changes(partitioned_by(occupying, "site_no", _netted_by_day, source))
+        _changes(partitioned_by(occupying, "site_no", _netted_by_day, source, tasks))
         .selectExpr("site_no", "day", f"sum(change) {in_order} AS running", f"lag(day) {in_order} AS previous_day")
         .where("previous_day IS DISTINCT FROM day")
         .selectExpr("site_no", "day", f"running - lag(running, 1, 0) {in_order} AS change", "running")
@@ -221,10 +222,11 @@ def tenants_at_deal_opening(deals: DataFrame, leases: DataFrame) -> DataFrame:
     opened = with_keys(deals, "site_no", "opened_at").select(
         F.expr("src_order AS deal_order"), "site_no", day_of("opened_at").alias("day")
     )
+    tasks = tasks_for(deals, leases)
     # A day on which as many leases start as end changes no answer.
-    timeline = occupancy_timeline(without_repeated_leases(leases), source=leases).where("change <> 0")
+    timeline = occupancy_timeline(without_repeated_leases(leases), source=leases, tasks=tasks).where("change <> 0")
     timeline = timeline.selectExpr("*", "struct(running, if(running = 0, day, NULL) AS emptied_on) AS since")
-    return asof_join(opened, timeline, ["site_no"], "day", "since").selectExpr(
+    return asof_join(opened, timeline, ["site_no"], "day", "since", tasks=tasks).selectExpr(
         "deal_order",
         "site_no",
         "coalesce(since.running, 0) AS running_leases",

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from idlemast import catalog
-from idlemast.operators import archive, drift, grid, keyed, ordered
+from idlemast.operators import archive, drift, grid, keyed, ordered, tenancy
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.work_done import rows_made
 
@@ -168,3 +168,84 @@ def test_lease_versions_of_odd_rows(spark, monkeypatch, slice_rows):
     ]
     assert_rows(archive.lease_versions(exports, days), [(*version, None, None, None) for version in expected])
     assert_rows(archive.lease_versions(exports.limit(0), days), [])
+
+
+@pytest.mark.parametrize("hot_deals", [0, 900])
+def test_deals_go_to_the_lease_timelines_which_are_not_shuffled_again(spark, monkeypatch, hot_deals):
+    monkeypatch.setattr(keyed, "SLICE_ROWS", 100)
+    monkeypatch.setattr(keyed, "TASK_ROWS", 200)
+    towers = 1000
+    leases = spark.range(towers, numPartitions=2).selectExpr(
+        "id AS src_order",
+        "id AS lease_id",
+        "string(id) AS site_no",
+        "'No' AS is_active",
+        "TIMESTAMP_NTZ '2024-01-01' AS commencement_date",
+        "TIMESTAMP_NTZ '2024-01-10' AS termination_date",
+    )
+    deals = spark.range(towers + hot_deals, numPartitions=2).selectExpr(
+        "id AS src_order",
+        f"string(if(id < {towers}, id, 0)) AS site_no",
+        "if(id % 2 = 0, TIMESTAMP_NTZ '2024-01-05', TIMESTAMP_NTZ '2024-01-13') AS opened_at",
+    )
+    expected = [(n, str(n if n < towers else 0), *((0, 3) if n % 2 else (1, None))) for n in range(towers + hot_deals)]
+    with (
+        rows_made(spark, "Exchange", "shuffle records written") as shuffled,
+        rows_made(spark, "Exchange", "number of partitions") as tasks,
+    ):
+        assert_rows(tenancy.tenants_at_deal_opening(deals, leases), expected)
+    # Each lease id, each lease and each deal moves once.
+    assert sum(shuffled) < 1.1 * (3 * towers + hot_deals)
+    assert max(tasks) >= (2 * towers + hot_deals) / keyed.TASK_ROWS
+
+
+@pytest.mark.parametrize(("slice_rows", "tasks"), [(1, 5), (4, 5), (4, None), (100, 5), (100, 3)])
+def test_asof_join_of_odd_rows_to_events_that_are_dealt_out(spark, monkeypatch, configure, slice_rows, tasks):
+    monkeypatch.setattr(keyed, "SLICE_ROWS", slice_rows)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    early, middle, late = (date(2024, 1, day) for day in (1, 2, 3))
+    events = [(1, middle, 7), (1, middle, 6), (1, late, None), (1, None, 1), (2, early, 8), (None, early, 9)]
+    matches = {1: [None, None, 6, 6], 2: [None, 8], 3: [None, None], None: [None] * 4}
+    expected = [(key, *match) for key in matches for match in zip([None, early, middle, late], matches[key])] * 2
+    left = spark.createDataFrame([row[:2] for row in expected], "key int, at date")
+    right = spark.createDataFrame(events * 2, "key bigint, at date, event int").repartition(5, "key")
+
+    def joined(rows, events):
+        return ordered.asof_join(rows, events, ["key"], "at", "event", tasks=tasks)
+
+    assert_rows(joined(left, right), expected)
+    assert_rows(joined(left, right.limit(0)), [(key, at, None) for key, at, _ in expected])
+    assert_rows(joined(left.limit(0), right), [])
+
+
+@pytest.mark.parametrize("slice_rows", [1, 100])
+def test_timelines_and_deals_of_odd_leases(spark, monkeypatch, slice_rows):
+    monkeypatch.setattr(keyed, "SLICE_ROWS", slice_rows)
+
+    def at(day):
+        return day and datetime(2024, 1, day, 9)
+
+    # A lease's id, tower, flag, first day and termination day, in file order.
+    terms = [
+        *[(1, "A", "No", 1, 5), (1, "B", "Yes", 1, None), (2, "A", "No", 5, 9)],
+        *[(None, "C", "Yes", 2, None), (None, "C", "Yes", 2, None), (3, None, "Yes", 1, None), (3, "C", "No", 1, 4)],
+        *[(4, "B", None, 1, None), (5, "B", "Yes", None, 3), (6, "B", "Yes", 3, 3), (7, "", "No", 1, 2)],
+    ]
+    leases = spark.createDataFrame(
+        [(order, *term[:3], at(term[3]), at(term[4])) for order, term in enumerate(terms)] * 2,
+        "src_order bigint, lease_id bigint, site_no string, is_active string, "
+        "commencement_date timestamp_ntz, termination_date timestamp_ntz",
+    )
+    changes = [("A", 1, 1, 1), ("A", 5, 0, 1), ("A", 9, -1, 0), ("C", 2, 2, 2), ("", 1, 1, 1), ("", 2, -1, 0)]
+    timeline = tenancy.occupancy_timeline(tenancy.without_repeated_leases(leases))
+    assert_rows(timeline, [(site, at(day).date(), *counts) for site, day, *counts in changes])
+
+    answers = {("A", 5): (1, None), ("A", 9): (0, 0), ("B", 4): (0, None), ("C", 2): (2, None), ("", 7): (0, 5)}
+    openings = [*answers, (None, 5), ("A", None)]
+    deals = spark.createDataFrame(
+        [(order, site, at(day)) for order, (site, day) in enumerate(openings)] * 2,
+        "src_order bigint, site_no string, opened_at timestamp_ntz",
+    )
+    expected = [(order, site, *answers[site, day]) for order, (site, day) in enumerate(answers)] * 2
+    assert_rows(tenancy.tenants_at_deal_opening(deals, leases), expected)
+    assert_rows(tenancy.tenants_at_deal_opening(deals, leases.limit(0)), [(*row[:2], 0, None) for row in expected])
